@@ -1,0 +1,39 @@
+"""Python values as Spark SQL literals."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+Value = str | int | float | date | None
+
+# The dollar sign is escaped so that Spark's ${variable} substitution never reads into a value.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def literal(value: Value) -> str:
+    """Return SQL for ``value``. A datetime is a wall-clock time without a zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return f"'{value.translate(_ESCAPES)}'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"No SQL literal for {type(value).__name__}")
+
+
+def literals(values: Iterable[Value]) -> str:
+    """Return the values as a comma-separated list of literals."""
+    return ", ".join(map(literal, values))
+
+
+def one_of(column: str, values: Iterable[Value]) -> str:
+    """True where ``column`` is among ``values``; false throughout when there are none."""
+    listed = literals(values)
+    return f"({column} IN ({listed}))" if listed else "false"

@@ -1,0 +1,73 @@
+"""A folder on any file system that Spark can reach, for bookkeeping too small to be a table."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """Keeps small JSON notes under a location and lends out scratch folders there."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._hadoop_path(location)
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._files.makeQualified(root).toString()
+
+    def exists(self, child: str) -> bool:
+        """Whether there is a file or folder at the relative path ``child``."""
+        return self._files.exists(self._path(child))
+
+    def is_empty(self) -> bool:
+        """Whether the location is absent or holds nothing."""
+        return not self.exists("") or not self._files.listStatusIterator(self._path("")).hasNext()
+
+    def read_note(self, name: str) -> Any:
+        """The value last written under ``name``. A missing or half-written note reads as None."""
+        path = self._note_path(name)
+        if not self._files.exists(path):
+            return None
+        stream = self._files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())["value"]
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a JSON value under ``name``."""
+        stream = self._files.create(self._note_path(name), True)
+        try:
+            stream.write(json.dumps({"value": value}).encode())
+        finally:
+            stream.close()
+
+    def remember(self, name: str, decide: Callable[[], Any]) -> Any:
+        """Call ``decide`` the first time, and give the same answer ever after, also after a restart."""
+        value = self.read_note(name)
+        if value is None:
+            value = decide()
+            self.write_note(name, value)
+        return value
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a new folder and yield its relative path. It is removed unless the block fails."""
+        child = f"_scratch/{uuid.uuid4().hex}"
+        made = self._path(child)
+        self._files.mkdirs(made)
+        yield child
+        self._files.delete(made, True)
+
+    def _path(self, child: str) -> Any:
+        return self._hadoop_path(f"{self.location}/{child}")
+
+    def _note_path(self, name: str) -> Any:
+        return self._path(f"_notes/{name}.json")

@@ -1,0 +1,174 @@
+"""Catalog tables with a declared schema, and the writes that jobs need on them."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from plaintmart.functions.literals import literal, one_of
+from plaintmart.operators.frames import Columns, ddl
+from plaintmart.operators.ranking import best_per_key
+from plaintmart.session import cached
+from plaintmart.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The column that names a table's folders; never null.
+
+    It is one of the table's own columns, or text ``derived`` from them that readers don't see.
+    """
+
+    column: str
+    derived: str | None = None
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """Where a table lives and what it holds."""
+
+    namespace: str
+    name: str
+    columns: Columns
+    partitioning: Partitioning | None = None
+
+
+class Table:
+    """A Parquet table of the warehouse. Opening it creates it if absent and keeps existing rows."""
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.spec = spec
+        self.name = f"{warehouse.namespace(spec.namespace)}.{spec.name}"
+        self._folder = f"{spec.namespace}/{spec.name}"
+        self._partition = spec.partitioning and spec.partitioning.column
+        self._derived = spec.partitioning and spec.partitioning.derived
+        self._schema = ddl({**spec.columns, self._partition: "string"} if self._derived else spec.columns)
+        self._declare()
+        self._pending = warehouse.folder.read_note(f"pending/{self._folder}")
+        self._finish_replacement()
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some partitions without touching the others."""
+        self._finish_replacement()
+        rows = self.spark.table(self.name)
+        if partitions is not None:
+            rows = rows.where(one_of(self._partition, sorted(partitions)))
+        return rows.drop(self._partition) if self._derived else rows.selectExpr(*self.spec.columns)
+
+    def partitions(self) -> set[str]:
+        """The partitions that the catalog lists. No file is read."""
+        self._finish_replacement()
+        return {row.partition.split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows. Once that has succeeded, further calls do nothing."""
+        if not self.warehouse.folder.read_note(f"written/{self._folder}"):
+            self.overwrite(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. Stored files are not rewritten."""
+        self._finish_replacement()
+        self._insert(self._shaped(rows), overwrite=False)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
+        self.append(rows.join(self.read(), list(key), "left_anti"))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` fall in, or all of a table without partitions.
+
+        A stop can leave them incomplete, so use ``replace`` unless a rerun can produce ``rows`` again.
+        """
+        self._finish_replacement()
+        self._insert(self._shaped(rows), overwrite=True)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of ``partitions``, or of the whole table, safely against a stop.
+
+        ``rows`` may read from this table, and must not fall in other partitions. They are written
+        aside in full, and a note is made, before any stored row goes. Whoever uses the table next
+        finishes a replacement that was cut off.
+        """
+        self._finish_replacement()
+        outgoing = []
+        if self._partition:
+            outgoing = sorted(name for name in self.partitions() if partitions is None or name in partitions)
+            if not outgoing:
+                self.overwrite(rows)
+                return
+        with self.warehouse.folder.scratch() as scratch:
+            self._shaped(rows).write.parquet(self.warehouse.path(scratch, "rows"))
+            self._set_pending({"rows": f"{scratch}/rows", "outgoing": outgoing})
+            self._finish_replacement()
+
+    def merge(self, rows: DataFrame, key: Sequence[str], order: str) -> None:
+        """Keep one row per key in a partitioned table: the first under ``order``, stored or new.
+
+        Only partitions that hold or receive one of the keys are rewritten. The outcome depends
+        neither on the order of merges nor on their being repeated.
+        """
+        rows = rows.selectExpr(*self.spec.columns)
+        if not self.partitions():
+            self.overwrite(best_per_key(rows, key, order))
+            return
+        with cached(best_per_key(rows, key, order)) as incoming:
+            contested = self.spark.table(self.name).join(incoming, list(key), "left_semi")
+            touched = self._partitions_of(contested.unionByName(self._shaped(incoming)))
+            if touched:
+                self.replace(best_per_key(self.read(touched).unionByName(incoming), key, order), touched)
+
+    def _declare(self) -> None:
+        has_files = self.warehouse.folder.exists(self._folder)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet"
+            f" {layout if self._partition else ''} LOCATION {literal(self.warehouse.path(self._folder))}"
+        )
+        if has_files:
+            if self._partition:
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(self.name)
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        """The rows as the catalog wants them: with the partition column last."""
+        columns = [column for column in self.spec.columns if column != self._partition]
+        if self._derived:
+            columns.append(f"cast({self._derived} AS string) AS {self._partition}")
+        elif self._partition:
+            columns.append(self._partition)
+        return rows.selectExpr(*columns)
+
+    def _partitions_of(self, shaped: DataFrame) -> set[str]:
+        return {row[0] for row in shaped.selectExpr(f"cast({self._partition} AS string)").distinct().collect()}
+
+    def _insert(self, shaped: DataFrame, overwrite: bool) -> None:
+        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
+        balanced = shaped.hint("rebalance", self._partition) if self._partition else shaped.hint("rebalance")
+        balanced.write.insertInto(self.name, overwrite)
+        self.spark.catalog.refreshTable(self.name)
+        self.warehouse.folder.remember(f"written/{self._folder}", lambda: True)
+
+    def _set_pending(self, replacement: dict | None) -> None:
+        self.warehouse.folder.write_note(f"pending/{self._folder}", replacement)
+        self._pending = replacement
+
+    def _finish_replacement(self) -> None:
+        if not self._pending:
+            return
+        rows = self.spark.read.schema(self._schema).parquet(self.warehouse.path(self._pending["rows"]))
+        self._insert(rows, overwrite=True)
+        if outgoing := set(self._pending["outgoing"]):
+            for emptied in outgoing - self._partitions_of(rows):
+                self._drop_partition(emptied)
+        self._set_pending(None)
+
+    def _drop_partition(self, value: str) -> None:
+        # Dropping alone would leave the files, and the next session would find them again.
+        partition = f"PARTITION ({self._partition} = {literal(value)})"
+        nulls = ", ".join("NULL" for column in self.spec.columns if column != self._partition)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {partition} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")

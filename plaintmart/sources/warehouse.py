@@ -1,0 +1,74 @@
+"""The storage location of a deployment and the catalog namespaces that describe it."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plaintmart.functions.literals import literal
+from plaintmart.session import shared_folder
+from plaintmart.sources.folder import Folder
+
+
+class Warehouse:
+    """Parquet tables under ``location/namespace/table``, known to the catalog as ``name_namespace.table``.
+
+    The files are the truth. Tables are declared again whenever the catalog lacks them, so jobs can
+    restart without a persistent metastore. One job at a time may write to a table.
+
+    A warehouse starts only in an empty location, so that it never overwrites files of other origin.
+    Without a ``location`` it is a new one in the cluster's shared folder, for one-off runs. It keeps
+    the ``name`` it was created with, which by default derives from the location.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, name: str | None = None):
+        if name is not None and not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+            raise ValueError(f"A warehouse name holds lower-case letters, digits and underscores, not {name!r}.")
+        self.spark = spark
+        self.folder = Folder(spark, location or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
+        self.name: str = self.folder.remember("warehouse", lambda: self._claim(name))
+        if name not in (None, self.name):
+            raise ValueError(f"The warehouse at {location} is called {self.name}, not {name}.")
+        self._declared: set[str] = set()
+        self._declaring = threading.Lock()
+
+    def path(self, *parts: str) -> str:
+        """The full path of something inside the warehouse."""
+        return "/".join([self.folder.location, *parts])
+
+    def namespace(self, namespace: str) -> str:
+        """Create the namespace if it is absent and return its name in the catalog."""
+        database = f"{self.name}_{namespace}"
+        with self._declaring:
+            if namespace not in self._declared:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path(namespace))}")
+                self._declared.add(namespace)
+        return database
+
+    def save(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
+        """Rebuild a derived table from ``rows`` and return it as stored."""
+        name = f"{self.namespace(namespace)}.{table}"
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self.path(namespace, table))
+        return self.spark.table(name)
+
+    def load(self, namespace: str, table: str) -> DataFrame:
+        """Read a table that ``save`` wrote, in this session or in another."""
+        name = f"{self.namespace(namespace)}.{table}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {literal(self.path(namespace, table))}")
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def publish_view(self, namespace: str, view: str, query: str) -> str:
+        """Create or redefine a view and return its name in the catalog."""
+        name = f"{self.namespace(namespace)}.{view}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return name
+
+    def _claim(self, name: str | None) -> str:
+        if not self.folder.is_empty() and not self.folder.exists("_notes"):
+            raise ValueError(f"{self.folder.location} holds other files. A warehouse needs a location of its own.")
+        return name or "complaints_" + hashlib.sha256(self.folder.location.encode()).hexdigest()[:12]
