@@ -8,6 +8,7 @@ from pyspark.sql.functions import expr
 from plaintmart.functions.calendar import DayRange
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.ratios import percent, ratio_exceeds
+from plaintmart.models.staging import received_within
 from plaintmart.operators.components import connected_components
 from plaintmart.operators.frames import fill_grid
 from plaintmart.operators.ranking import rank_by_count, top_per_group
@@ -21,7 +22,7 @@ MIN_TYPO_LENGTH = 10
 def monthly_trend(staged: DataFrame, calendar: DayRange) -> DataFrame:
     """Per company and month with a complaint: the count, the last twelve months' total and the rank."""
     counts = (
-        staged.where(f"{is_filled('company')} AND {calendar.covers('date_received')}")
+        received_within(staged.where(is_filled("company")), calendar)
         .groupBy("company", expr("trunc(date_received, 'month') AS month_start"))
         .agg(expr("count(*) AS complaint_count"))
     )
@@ -35,7 +36,8 @@ def trajectory(staged: DataFrame, earlier: DayRange, recent: DayRange) -> DataFr
     """Each company's share of the complaints in two spans, and whether it is improving or declining."""
     in_earlier, in_recent = earlier.covers("date_received"), recent.covers("date_received")
     counts = (
-        staged.where(f"{is_filled('company')} AND ({in_earlier} OR {in_recent})")
+        received_within(staged.where(is_filled("company")), DayRange(earlier.first, recent.last))
+        .where(f"{in_earlier} OR {in_recent}")
         .groupBy("company")
         .agg(expr(f"count_if({in_earlier}) AS earlier_count"), expr(f"count_if({in_recent}) AS recent_count"))
     )

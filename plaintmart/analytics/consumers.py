@@ -11,7 +11,7 @@ from plaintmart.functions.calendar import DayRange
 from plaintmart.functions.literals import literal
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.words import mentions
-from plaintmart.models.staging import HAS_USABLE_ID
+from plaintmart.models.staging import HAS_USABLE_ID, received_within
 
 PAIN_POINTS = ("rewards", "interest rate", "refinance", "foreclosure", "at work")
 
@@ -23,7 +23,7 @@ def keyword_trends(enriched: DataFrame, calendar: DayRange, keywords: Sequence[s
         for keyword in dict.fromkeys(keywords)
     )
     return (
-        enriched.where(f"has_narrative AND {calendar.covers('date_received')}")
+        received_within(enriched.where("has_narrative"), calendar)
         .groupBy("product_category", expr("trunc(date_received, 'quarter') AS quarter_start"))
         .agg(expr("count(*) AS narratives"), expr(f"map({mentioned}) AS mentioned"))
         .selectExpr("*", "explode(mentioned) AS (keyword, mentions)")

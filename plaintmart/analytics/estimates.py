@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from plaintmart.functions.calendar import DayRange
 from plaintmart.functions.parsing import is_filled, parse_day
-from plaintmart.models.staging import HAS_USABLE_ID
+from plaintmart.models.staging import HAS_USABLE_ID, received_within
 
 # 2^15 registers take at most 32 KiB and give a standard error below 0.6%.
 _SKETCH_LOG_SIZE = 15
@@ -24,7 +24,7 @@ def reach_sketches(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """Per category and year: the row count, and mergeable HyperLogLog sketches of ids, companies and ZIP codes."""
     sketches = (f"hll_sketch_agg({value}, {_SKETCH_LOG_SIZE}) AS {name}" for name, value in _SKETCHED.items())
     return (
-        enriched.where(calendar.covers("date_received"))
+        received_within(enriched, calendar)
         .groupBy("product_category", expr("year(date_received) AS year"))
         .agg(expr("count(*) AS row_count"), *map(expr, sketches))
     )
@@ -43,19 +43,15 @@ def forwarding_delay(raw: DataFrame) -> DataFrame:
 
     Delays are whole days, so their histogram is as small as a quantile sketch and gives exact answers.
     """
-    received = parse_day("date_received")
     group = "PARTITION BY submitted_via, year"
     quantiles = (f"min(days) FILTER (WHERE 100 * up_to >= {p} * total) AS p{p}_days" for p in (50, 90, 99))
     return (
         raw.where(HAS_USABLE_ID)
-        .selectExpr(
-            "submitted_via",
-            f"year({received}) AS year",
-            f"datediff({parse_day('date_sent_to_company')}, {received}) AS days",
-        )
-        .where("days >= 0")
+        .selectExpr("submitted_via", f"{parse_day('date_received')} AS received", "date_sent_to_company")
+        .selectExpr("*", "year(received) AS year", f"datediff({parse_day('date_sent_to_company')}, received) AS days")
         .groupBy("submitted_via", "year", "days")
-        .count()
+        .agg(expr("count_if(days >= 0) AS count"))
+        .where("count > 0")
         .selectExpr("*", f"sum(count) OVER ({group} ORDER BY days) AS up_to", f"sum(count) OVER ({group}) AS total")
         .groupBy("submitted_via", "year")
         .agg(expr("sum(count) AS complaint_count"), *map(expr, quantiles), expr("max(days) AS max_days"))

@@ -12,6 +12,7 @@ from plaintmart.functions.categories import CATEGORIES, has_keyword
 from plaintmart.functions.literals import literal, literals
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.ratios import per_100k, ratio_exceeds
+from plaintmart.models.staging import received_within
 from plaintmart.operators.frames import fill_grid
 from plaintmart.operators.ranking import label_runs
 from plaintmart.session import checkpoint
@@ -33,7 +34,7 @@ def rates_per_capita(staged: DataFrame, population: DataFrame, calendar: DayRang
     """Yearly complaints per 100,000 residents of each state, and its rank in that year."""
     rank = "rank() OVER (PARTITION BY year ORDER BY per_100k DESC)"
     return (
-        staged.where(f"state IS NOT NULL AND {calendar.covers('date_received')}")
+        received_within(staged.where("state IS NOT NULL"), calendar)
         .groupBy("state", expr("year(date_received) AS year"))
         .agg(expr("count(*) AS complaint_count"))
         .join(population, "state", "left")
@@ -46,7 +47,7 @@ def weekly_heatmap(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """One row per week and state, with a column of counts for each category."""
     cells = (f"count_if(product_category = {literal(name)}) AS {name.lower()}" for name in CATEGORIES)
     return (
-        enriched.where(calendar.covers("date_received"))
+        received_within(enriched, calendar)
         .groupBy(expr(WEEK_START), "state")
         .agg(*map(expr, cells), expr("count(*) AS total"))
     )
@@ -82,7 +83,7 @@ def campaign_signals(enriched: DataFrame, population: DataFrame, demand: DataFra
     """
     key = ["state", "product_category", "quarter_start"]
     complaints = (
-        enriched.where(quarters.covers("date_received"))
+        received_within(enriched, quarters)
         .groupBy("state", "product_category", expr("trunc(date_received, 'quarter') AS quarter_start"))
         .agg(expr("count(*) AS complaint_count"))
     )
@@ -171,7 +172,7 @@ def spike_episodes(
         PARTITION BY state, product_category ORDER BY unix_date(week_start)
         RANGE BETWEEN {7 * baseline_weeks:d} PRECEDING AND 7 PRECEDING"""
     spikes = (
-        enriched.where(f"{is_filled('state')} AND {calendar.covers('date_received')}")
+        received_within(enriched.where(is_filled("state")), calendar)
         .groupBy("state", "product_category", expr(WEEK_START))
         .count()
         .selectExpr("*", f"coalesce(sum(count) OVER ({weeks_before}), 0) AS count_before")

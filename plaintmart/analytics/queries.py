@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.analytics import companies, consumers, estimates, markets, trends
 from plaintmart.defaults import AS_OF
-from plaintmart.functions.calendar import calendar_until, finished_periods, twelve_months_before
+from plaintmart.functions.calendar import DayRange, calendar_until, finished_periods, twelve_months_before
 from plaintmart.models.queries import int_complaints_enriched, live_star_rows, stg_complaints
 from plaintmart.models.staging import enrich, stage
 from plaintmart.sources.inputs import read_input
@@ -49,7 +49,9 @@ def company_monthly_trend(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def company_trajectory(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Compare each company's share of complaints in the last twelve whole months with the twelve before."""
     recent = twelve_months_before(as_of)
-    return companies.trajectory(stg_complaints(spark, data_dir), twelve_months_before(recent.first), recent)
+    earlier = twelve_months_before(recent.first)
+    in_spans = DayRange(earlier.first, recent.last).covers_text("date_received")
+    return companies.trajectory(stage(read_input(spark, data_dir, "raw_complaints").where(in_spans)), earlier, recent)
 
 
 def company_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -12,6 +12,7 @@ from plaintmart.functions.categories import CATEGORIES
 from plaintmart.functions.literals import literals
 from plaintmart.functions.parsing import is_filled
 from plaintmart.models.dimensions import ISSUE
+from plaintmart.models.staging import received_within
 from plaintmart.operators.frames import fill_grid, literal_rows
 from plaintmart.session import checkpoint
 
@@ -25,7 +26,7 @@ def _categories(spark: SparkSession) -> DataFrame:
 def category_trends(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """Every category's count in every month, with its change and its mean over three months."""
     counts = (
-        enriched.where(calendar.covers("date_received"))
+        received_within(enriched, calendar)
         .groupBy("product_category", expr("trunc(date_received, 'month') AS month_start"))
         .agg(expr("count(*) AS complaint_count"))
     )
@@ -48,7 +49,7 @@ def category_trends(enriched: DataFrame, calendar: DayRange) -> DataFrame:
 
 def product_yearly_growth(staged: DataFrame, calendar: DayRange) -> DataFrame:
     """Every product's count in every year, with its growth and its share of that year."""
-    counts = staged.where(calendar.covers("date_received")).groupBy("product", expr("year(date_received) AS year"))
+    counts = received_within(staged, calendar).groupBy("product", expr("year(date_received) AS year"))
     return (
         counts.count()
         .groupBy("product")
@@ -77,7 +78,7 @@ def period_daily_rates(enriched: DataFrame, calendar: DayRange) -> DataFrame:
             ELSE 'other'
         END AS period"""
     counts = checkpoint(
-        enriched.where(calendar.covers("date_received"))
+        received_within(enriched, calendar)
         .groupBy("product_category", expr(period))
         .agg(expr("count(*) AS complaint_count"), expr("max(date_received) AS latest"))
     )
@@ -99,7 +100,7 @@ def seasonal_index(staged: DataFrame, whole_years: DayRange) -> DataFrame:
     totals = ", ".join(f"sum(quarters[{quarter - 1}])" for quarter in _QUARTERS)
     indices = ", ".join(f"avg(4D * quarters[{quarter - 1}] / year_count)" for quarter in _QUARTERS)
     return (
-        staged.where(f"{is_filled('product')} AND {whole_years.covers('date_received')}")
+        received_within(staged.where(is_filled("product")), whole_years)
         .groupBy("product", expr("year(date_received)"))
         .agg(expr(f"array({quarters}) AS quarters"), expr("count(*) AS year_count"))
         .groupBy("product")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import col
 
+from plaintmart.functions.calendar import DayRange
 from plaintmart.models.mart import Mart
 
 # The column of the wide rows behind each facet.
@@ -19,12 +20,14 @@ class Selection:
     """The ticked values of the three facets. Order, repeats and nulls in a list don't matter.
 
     Ticking nothing or everything on offer means no filter, which also keeps rows that are null in
-    the facet. Any other list keeps only rows with one of its values.
+    the facet. Any other list keeps only rows with one of its values. ``days`` narrows the rows
+    further, to those received in a date range.
     """
 
     categories: Collection[str] = ()
     years: Collection[int] = ()
     states: Collection[str] = ()
+    days: DayRange | None = None
 
     def active_filters(self, offers: Mapping[str, DataFrame]) -> dict[str, list]:
         """The lists that do filter, by column. ``offers`` holds, by column, rows with its values on offer."""
@@ -43,15 +46,15 @@ def _is_whole_offer(values: list, rows: DataFrame, column: str) -> bool:
     return offered.where(~col(column).isin(values)).isEmpty() and offered.distinct().count() == len(values)
 
 
-def _keep(star: DataFrame, filters: Mapping[str, list]) -> DataFrame:
+def _keep(star: DataFrame, filters: Mapping[str, list], days: DayRange | None) -> DataFrame:
     for column, values in filters.items():
         star = star.where(col(column).isin(values))
-    return star
+    return star.where(days.covers("full_date")) if days else star
 
 
 def filter_star(star: DataFrame, selection: Selection) -> DataFrame:
     """The wide rows that pass ``selection``. On offer are the values that occur in ``star``."""
-    return _keep(star, selection.active_filters(dict.fromkeys(FACET_COLUMNS.values(), star)))
+    return _keep(star, selection.active_filters(dict.fromkeys(FACET_COLUMNS.values(), star)), selection.days)
 
 
 def filter_mart(mart: Mart, selection: Selection) -> DataFrame:
@@ -67,7 +70,7 @@ def filter_mart(mart: Mart, selection: Selection) -> DataFrame:
     if years := filters.get("year"):
         # Said again on the fact's own key, the years let the scan skip row groups.
         mart = Mart(mart.dimensions, mart.fact.where(f"date_key BETWEEN {years[0]:d}0101 AND {years[-1]:d}1231"))
-    return _keep(mart.star(["dim_date", "dim_product", "dim_geography"]), filters)
+    return _keep(mart.star(["dim_date", "dim_product", "dim_geography"]), filters, selection.days)
 
 
 def offered_values(star: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ class DayRange:
         """SQL that is true when the date expression ``day`` lies in the range."""
         return f"({day} >= {literal(self.first)} AND {day} <= {literal(self.last)})"
 
+    def covers_text(self, text: str) -> str:
+        """The same for text that starts with a valid yyyy-MM-dd date. A scan can skip row groups by it."""
+        return f"({text} >= '{self.first}' AND {text} < '{self.last.isoformat()[:8]}{self.last.day + 1:02}')"
+
 
 # The first day that is loaded and reported on, and the most days that the calendar holds.
 FIRST_DAY = date(2020, 1, 1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from plaintmart.functions.literals import literal
 
 # The keywords of each category, in order of precedence.
@@ -22,9 +20,10 @@ def has_keyword(text: str, *keywords: str) -> str:
     return "(" + " OR ".join(f"contains(lower({text}), {literal(word.lower())})" for word in keywords) + ")"
 
 
-def category_of(product: str, rules: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS) -> str:
-    """The first category with a keyword in ``product``, else Other; never null."""
-    branches = " ".join(
-        f"WHEN {has_keyword(product, *keywords)} THEN {literal(category)}" for category, keywords in rules.items()
+def category_of(product: str, if_null: str | None = OTHER_CATEGORY) -> str:
+    """The first category with a keyword in ``product``, else Other. A null product gives ``if_null``."""
+    rules = " ".join(
+        f"WHEN {has_keyword(product, *keywords)} THEN {literal(category)}"
+        for category, keywords in CATEGORY_KEYWORDS.items()
     )
-    return f"CASE {branches} ELSE {literal(OTHER_CATEGORY)} END"
+    return f"CASE {rules} WHEN {product} IS NULL THEN {literal(if_null)} ELSE {literal(OTHER_CATEGORY)} END"

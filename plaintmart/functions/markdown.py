@@ -13,7 +13,11 @@ from plaintmart.functions.literals import literal
 Rewrite = tuple[str, str]
 
 # What follows a tag's name, through its closing bracket. Quoted values may hold brackets.
-_TAG_REST = r"""(?=[\s/>])(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+_QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
+_TAG_REST = rf"(?=[\s/>])(?:[^<>=]++|{_QUOTED_VALUE}|=)*+>"
+
+# Looks ahead for a link's target. It is in group 1, 2 or 3, depending on how it is quoted.
+_HREF = rf"""(?=(?:{_QUOTED_VALUE}|(?!\shref\s*=)[^<>])*+\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))"""
 
 # Elements whose edges separate words.
 _BLOCKS = (
@@ -46,12 +50,10 @@ def _element(names: str) -> str:
 _UNRENDERED: Rewrite = (rf"<(?:!--.*?(?:-->|\z)|(script|style){_TAG_REST}.*?(?:</\1\s*>|\z))", "")
 
 _PAGE_FURNITURE: tuple[Rewrite, ...] = (
-    (rf"{_opening('head')}{_up_to('head|body')}|{_element('title')}", ""),
+    (_element("head|title"), ""),
     *[(_element("nav|footer"), "<p>")] * _MAX_MENU_DEPTH,
 )
 
-_HREF = r"""(?=[^<>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))"""
-
 _MARKUP: tuple[Rewrite, ...] = (
     (r"\s{2,}+|[\t\n\f\r]", " "),
     (_element("b|strong"), "**$2**"),
@@ -61,7 +63,7 @@ _MARKUP: tuple[Rewrite, ...] = (
     (rf"{_opening('li')}(?: |{_opening('p|div')})*+", "\n- "),
     (_either_tag("br"), "\n"),
     (_either_tag(_BLOCKS), "\n\n"),
-    (_either_tag("li|td|th"), " "),
+    (f"(?:{_either_tag('li|td|th')} ?)++", " "),
     (rf"{_either_tag('[a-z][a-z0-9:_-]*+')}|<[!?][^<>]*+>", ""),
     (r" *+\n *+", "\n"),
     (r"\n{3,}+", "\n\n"),

@@ -31,14 +31,14 @@ _MAX_SHARE = 0.15
 _TERMS_SHOWN = 8
 _FACTOR_STEPS = 300
 _CELL = ["product_category", "quarter_start"]
-_LOADINGS = {"theme": "int", "terms": "string", "word": "string", "loading": "double"}
+_THEME_WORDS = {"theme": "int", "terms": "string", "word": "string"}
 
 
 def narrative_themes(enriched: DataFrame, calendar: DayRange, themes: int = 10) -> DataFrame:
     """One row per theme, category and quarter in which the theme's words occur.
 
     Themes are numbered from the most used, and ``terms`` lists a theme's leading words. ``mentions``
-    counts its words, each once per narrative. ``weight`` is its share of all themes in that category
+    counts its words, each once per narrative. ``weight`` is its share of all mentions in that category
     and quarter. Narratives outside the ``calendar`` help to find the themes and have a null quarter.
     """
     quarter = f"CASE WHEN {calendar.covers('date_received')} THEN trunc(date_received, 'quarter') END AS quarter_start"
@@ -49,13 +49,13 @@ def narrative_themes(enriched: DataFrame, calendar: DayRange, themes: int = 10)
             narratives.selectExpr(*_CELL, "explode(array_append(words, NULL)) AS word").groupBy(*_CELL, "word").count()
         )
         usage = _vocabulary(counts)
-        loadings = _theme_loadings(narratives, usage, themes) if len(usage) > 1 else []
+        theme_words = _theme_words(narratives, usage, themes) if len(usage) > 1 else []
 
     sizes = counts.where("word IS NULL").selectExpr("product_category AS category", "quarter_start AS quarter", "count")
     return (
-        counts.join(broadcast(literal_rows(enriched.sparkSession, _LOADINGS, loadings)), "word")
+        counts.join(broadcast(literal_rows(enriched.sparkSession, _THEME_WORDS, theme_words)), "word")
         .groupBy("theme", "terms", *_CELL)
-        .agg(expr("sum(count) AS mentions"), expr("sum(count * loading) AS strength"))
+        .agg(expr("sum(count) AS mentions"))
         .join(sizes, expr("product_category = category AND quarter_start <=> quarter"))
         .selectExpr(
             "theme",
@@ -63,7 +63,7 @@ def narrative_themes(enriched: DataFrame, calendar: DayRange, themes: int = 10)
             *_CELL,
             "count AS narratives",
             "mentions",
-            f"round(strength / sum(strength) OVER (PARTITION BY {', '.join(_CELL)}), 9) AS weight",
+            f"mentions / sum(mentions) OVER (PARTITION BY {', '.join(_CELL)}) AS weight",
         )
     )
 
@@ -80,8 +80,8 @@ def _vocabulary(counts: DataFrame) -> dict[str, int]:
     return dict(telling.orderBy(col("uses").desc(), "word").limit(MAX_VOCABULARY).collect())
 
 
-def _theme_loadings(narratives: DataFrame, usage: dict[str, int], themes: int) -> list[Sequence]:
-    """Rows of ``_LOADINGS``: each word that belongs to a theme, under the theme on which it loads most."""
+def _theme_words(narratives: DataFrame, usage: dict[str, int], themes: int) -> list[Sequence]:
+    """Rows of ``_THEME_WORDS``: each word that belongs to a theme, under the theme on which it loads most."""
     vocabulary = list(usage)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="used")
     with cached(vectorizer.transform(narratives).select("used")) as vectors:
@@ -98,7 +98,7 @@ def _theme_loadings(narratives: DataFrame, usage: dict[str, int], themes: int) -
     for number, words in enumerate(members, start=1):
         ranked = sorted(words, key=lambda word: -loading[word].round(9))
         terms = ", ".join(vocabulary[word] for word in ranked[:_TERMS_SHOWN])
-        rows += [(number, terms, vocabulary[word], float(loading[word])) for word in ranked]
+        rows += [(number, terms, vocabulary[word]) for word in ranked]
     return rows
 
 

@@ -72,4 +72,4 @@ class CurrentComplaints:
         seeded = self._table.read().where("action != 'inserted'").selectExpr("complaint_id", "'updated' AS action")
         newest = best_per_key(hits, ["complaint_id"], _NEWEST_FIRST)
         changes = newest.join(seeded, "complaint_id", "left").fillna("inserted", "action")
-        self._table.merge(changes, ["complaint_id"], _NEWEST_FIRST)
+        self._table.merge(changes, ["complaint_id"], version=list(_ORIGIN))

@@ -81,7 +81,7 @@ def live_star(staged: DataFrame, calendar: DayRange) -> DataFrame:
         f"CASE WHEN {calendar.covers('date_received')} THEN date_received END AS full_date",
         "product",
         f"nvl2(product, {PRODUCT.natural_key['sub_product']}, NULL) AS sub_product",
-        f"nvl2(product, {category_of('product')}, NULL) AS product_category",
+        f"{category_of('product', if_null=None)} AS product_category",
         "company AS company_name",
         "state AS state_abbrev",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from plaintmart.functions.calendar import DayRange
 from plaintmart.functions.categories import category_of
@@ -59,14 +60,23 @@ def enrich(staged: DataFrame) -> DataFrame:
     return staged.selectExpr("*", _CATEGORY_COLUMN)
 
 
+def received_within(staged: DataFrame, span: DayRange) -> DataFrame:
+    """The staged rows received in ``span``.
+
+    Spark would push a plain filter below staging, and parse the date anew for each comparison.
+    A generated column stops that, so the date is parsed once.
+    """
+    parsed_once = staged.withColumn("date_received", expr("explode(array(date_received))"))
+    return parsed_once.where(span.covers("date_received"))
+
+
 def rejects(raw: DataFrame, calendar: DayRange) -> DataFrame:
     """The raw rows that staging drops or that get no day of the ``calendar``, with the ``reason``."""
-    day = parse_day("date_received")
     reason = f"""
         CASE
             WHEN NOT {HAS_USABLE_ID} THEN 'bad_id'
-            WHEN {day} IS NULL THEN 'bad_date'
-            WHEN NOT {calendar.covers(day)} THEN 'outside_calendar'
+            WHEN {parse_day("date_received")} IS NULL THEN 'bad_date'
+            WHEN NOT {calendar.covers_text("date_received")} THEN 'outside_calendar'
         END"""
     return raw.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
 

@@ -27,10 +27,11 @@ SECTION_TITLES = {"overview": "Overview", "entity": "Key entities", "theme": "Th
 _SUBJECT = ["section", "subject"]
 
 _HEADING = r"(?m)^#{1,6} .*+"
+_INLINE_MARKUP = r"\[([^\[\]]*+)]\([^()]*+\)|\*\*|`"
 _SENTENCE_BREAK = r"(?:\n|^|(?<=[.!?])\s)\s*+(?:[-*+>] |[0-9]++[.)] )?"
 _STATEMENT = r"^[^\s#]++(?: \S++){5}.*(?<=[.!])\z"
 _ENTITY = r"(?<=[\p{Ll},] )\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)*+"
-_WORD_PAIR = r"(?<!\p{L})(?=(\p{L}{3,}+ \p{L}{3,}+))"
+_WORD_PAIR = r"(?<![\p{L}-])(?=(\p{L}[\p{L}-]{2,}+ \p{L}[\p{L}-]{2,}+))"
 
 
 def digest_pages(pages: DataFrame, subjects_per_section: int = 15, statements_per_subject: int = 3) -> DataFrame:
@@ -91,7 +92,8 @@ def _read_pages(pages: DataFrame) -> DataFrame:
         in_section("entity", f"array_distinct(regexp_extract_all(prose, {literal(_ENTITY)}, 0))"),
         in_section("theme", themes),
     )
-    sentences = f"array_distinct(split(markdown, {literal(_SENTENCE_BREAK)}))"
+    plain_text = f"regexp_replace(markdown, {literal(_INLINE_MARKUP)}, '$1')"
+    sentences = f"array_distinct(split({plain_text}, {literal(_SENTENCE_BREAK)}))"
     return (
         pages.selectExpr("*", f"filter({sentences}, text -> text RLIKE {literal(_STATEMENT)}) AS statements")
         .selectExpr("*", "array_join(statements, ' ') AS prose")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,14 +13,13 @@ from plaintmart.functions.literals import literal
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.loading.reload import LoadOutcome, load_complaints
 from plaintmart.models.mart import build_mart
-from plaintmart.models.publishing import store_mart
+from plaintmart.models.publishing import open_mart, store_mart
 from plaintmart.models.staging import publish_staging_views
 from plaintmart.operators.frames import fill_grid, literal_rows, union_all
 from plaintmart.quality.checks import CheckResults, Models, run_checks
 from plaintmart.quality.suite import MODEL_CHECKS
 from plaintmart.sources.table import Partitioning, Table, TableSpec
-
-logger = logging.getLogger(__name__)
+from plaintmart.sources.warehouse import Warehouse
 
 CHECK_RESULTS = TableSpec(
     "audit",
@@ -60,23 +58,38 @@ class Refresh:
         return fill_grid(statuses, sizes, ["relation"]).selectExpr("*", f"{self.checks.ok} AS run_ok")
 
 
+def _sources_of_mart(raw: RawTable) -> dict[str, DataFrame]:
+    views = publish_staging_views(raw.warehouse, raw.name)
+    return {"raw_complaints": raw.read(), **{model: raw.warehouse.spark.table(name) for model, name in views.items()}}
+
+
+def publish_models(raw: RawTable, as_of: date) -> Models:
+    """Publish both views and a new build of the mart. Returns them by name, with the raw table."""
+    sources = _sources_of_mart(raw)
+    mart = store_mart(raw.warehouse, build_mart(sources["stg_complaints"], calendar_until(as_of)))
+    return {**sources, **mart.tables}
+
+
+def live_models(raw: RawTable) -> Models:
+    """What ``publish_models`` last returned, for a job that checks without building."""
+    return {**_sources_of_mart(raw), **open_mart(raw.warehouse).tables}
+
+
+def check_models(warehouse: Warehouse, models: Models, as_of: date) -> CheckResults:
+    """Run the declared checks, and keep their results and the verdict under the as-of date."""
+    results = run_checks(models, MODEL_CHECKS)
+    Table(warehouse, CHECK_RESULTS).overwrite(results.rows.selectExpr("*", f"{literal(as_of)} AS as_of"))
+    warehouse.folder.write_note(f"verdicts/{as_of}", {"run_ok": results.ok, "errors": results.errors})
+    return results
+
+
 def refresh(raw: RawTable, exports: DataFrame, as_of: date) -> Refresh:
     """Load, build and test, in that order. A stage that breaks stops the later ones.
 
     Every stage can be repeated, so after a stop the job is simply run again for the same date.
-    Checks run after publishing and leave the tables live. Their results are kept per as-of date,
-    and ``Refresh.checks.raise_on_error()`` turns an error into a failed job.
+    Checks run after publishing and leave the tables live. ``Refresh.checks.raise_on_error()``
+    turns an error into a failed job.
     """
-    warehouse = raw.warehouse
     load = load_complaints(raw, exports, as_of)
-
-    views = {model: warehouse.spark.table(name) for model, name in publish_staging_views(warehouse, raw.name).items()}
-    mart = store_mart(warehouse, build_mart(views["stg_complaints"], calendar_until(as_of)))
-
-    relations = {"raw_complaints": raw.read(), **views, **mart.tables}
-    checks = run_checks(relations, MODEL_CHECKS)
-    Table(warehouse, CHECK_RESULTS).overwrite(checks.rows.selectExpr("*", f"{literal(as_of)} AS as_of"))
-    warehouse.folder.write_note(f"refreshes/{as_of}", {"run_ok": checks.ok, "errors": checks.errors})
-    if not checks.ok:
-        logger.error("The refresh as of %s failed %d checks.", as_of, len(checks.errors))
-    return Refresh(load, relations, checks)
+    models = publish_models(raw, as_of)
+    return Refresh(load, models, check_models(raw.warehouse, models, as_of))

@@ -1,11 +1,17 @@
-"""Profiles of text columns, which show the blanks and padding that not-null checks let through."""
+"""Profiles of the incoming data, which show what the checks let through and what the rules make of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from plaintmart.functions.categories import CATEGORY_KEYWORDS, category_of, has_keyword
+from plaintmart.functions.literals import literal, literals
+from plaintmart.functions.parsing import is_filled, is_yes, parse_day
+from plaintmart.models.staging import HAS_USABLE_ID
 from plaintmart.operators.frames import literal_rows
+from plaintmart.sources.exports import member_of, read_members
+from plaintmart.sources.inputs import RAW_COLUMNS
 
 _DIGEST_LENGTH = 64
 _COUNTS = {
@@ -39,3 +45,56 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
     columns = literal_rows(table.sparkSession, {"column_name": "string"}, ([name] for name in table.columns))
     return columns.join(profiles, "column_name", "left").fillna(0, list(_COUNTS))
+
+
+def profile_members(exports: DataFrame) -> DataFrame:
+    """Per member of the hits and JSON type: how often it came, in which runs, and the raw column it feeds.
+
+    The load drops a member that it does not know, so a renamed one shows only here, with a null column.
+    """
+    columns = f"map({', '.join(literals([member_of(column), column]) for column in RAW_COLUMNS)})"
+    return (
+        read_members(exports)
+        .groupBy("member", "json_type")
+        .agg(expr("count(*) AS hits"), expr("min(run_at) AS first_run"), expr("max(run_at) AS last_run"))
+        .selectExpr("*", f"{columns}[member] AS raw_column")
+    )
+
+
+def profile_typing(raw: DataFrame) -> DataFrame:
+    """Per column that staging types and ``shape`` of its text: the rows, and how many staging accepts.
+
+    Accepted means a usable id, a valid date, or a flag that comes out true. A shape has 9 for each digit.
+    """
+
+    def masked(text: str) -> str:
+        return f"translate({text}, '012345678', '999999999')"
+
+    narrative = "consumer_complaint_narrative"
+    shape_and_rule = {
+        "complaint_id": (masked("complaint_id"), HAS_USABLE_ID),
+        "date_received": (masked("date_received"), f"{parse_day('date_received')} IS NOT NULL"),
+        "timely_response": ("timely_response", is_yes("timely_response")),
+        "consumer_disputed": ("consumer_disputed", is_yes("consumer_disputed")),
+        narrative: (f"if(trim({narrative}) != '', 'text', left({narrative}, 1))", is_filled(narrative)),
+    }
+    cells = ", ".join(f"{literal(column)}, {shape}, {rule}" for column, (shape, rule) in shape_and_rule.items())
+    return (
+        raw.selectExpr(f"stack({len(shape_and_rule)}, {cells}) AS (column_name, shape, is_accepted)")
+        .groupBy("column_name", "shape")
+        .agg(expr("count(*) AS row_count"), expr("count_if(is_accepted) AS accepted_count"))
+    )
+
+
+def profile_categories(staged: DataFrame) -> DataFrame:
+    """Per product: its complaints, the category it gets, and those whose keywords it also holds but that lose."""
+    matches = ", ".join(
+        f"if({has_keyword('product', *keywords)} AND product_category != {literal(name)}, {literal(name)}, NULL)"
+        for name, keywords in CATEGORY_KEYWORDS.items()
+    )
+    return (
+        staged.groupBy("product")
+        .agg(expr("count(*) AS complaint_count"))
+        .selectExpr("*", f"{category_of('product')} AS product_category")
+        .selectExpr("*", f"concat_ws(', ', {matches}) AS overruled_categories")
+    )

@@ -11,8 +11,7 @@ from plaintmart.functions.calendar import calendar_until
 from plaintmart.models.mart import build_mart
 from plaintmart.models.queries import stg_complaints
 from plaintmart.models.staging import rejects
-from plaintmart.quality import checks
-from plaintmart.quality.profile import profile_columns
+from plaintmart.quality import checks, profile
 from plaintmart.quality.suite import MODEL_CHECKS, checked_models
 from plaintmart.sources.inputs import read_input
 from plaintmart.sources.warehouse import Warehouse
@@ -57,4 +56,19 @@ def staging_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF, loc
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls, blanks, padded and distinct values of every raw column."""
-    return profile_columns(read_input(spark, data_dir, "raw_complaints"))
+    return profile.profile_columns(read_input(spark, data_dir, "raw_complaints"))
+
+
+def export_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which members the source sends, in which JSON types, to notice when its format drifts."""
+    return profile.profile_members(read_input(spark, data_dir, "api_exports"))
+
+
+def raw_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the spellings of ids, dates and flags in the raw table, and how many of each staging accepts."""
+    return profile.profile_typing(read_input(spark, data_dir, "raw_complaints"))
+
+
+def category_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the category of each product, and where only the order of the keyword rules decided it."""
+    return profile.profile_categories(stg_complaints(spark, data_dir))

@@ -39,12 +39,13 @@ _STRICT_JSON = (
 )
 
 
-def _member(column: str) -> str:
+def member_of(column: str) -> str:
+    """The source's name for a raw column."""
     return RENAMED_MEMBERS.get(column, column)
 
 
 def _hits_type(columns: Iterable[str], value_type: str) -> str:
-    members = ", ".join(f"{_member(column)}: {value_type}" for column in columns)
+    members = ", ".join(f"{member_of(column)}: {value_type}" for column in columns)
     return f"array<struct<_source: struct<{members}>>>"
 
 
@@ -74,22 +75,27 @@ _STATUS = rf"""
     END"""
 
 
+def _with_status(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each file's ``status``, and the ``texts`` of the given columns in each of its hits."""
+    return (
+        exports.selectExpr("*", f"{_read_body(_hits_type(columns, 'string'))} AS envelope")
+        .selectExpr("*", f"{_is_intact('envelope')} AS fits", "get(envelope.parts, 0)._source AS texts")
+        .selectExpr(*FILE_COLUMNS, "body", "texts", f"{_STATUS} AS status")
+    )
+
+
 def parse_files(exports: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """One row per file with its ``status``, its ``hit_count`` and its ``hits``, for ``unwrap_hits``.
 
     Only a bad file keeps its ``body``. Members outside ``columns`` are checked but not decoded.
     """
-    read = (
-        exports.selectExpr("*", f"{_read_body(_hits_type(columns, 'string'))} AS envelope")
-        .selectExpr("*", f"{_is_intact('envelope')} AS fits", "get(envelope.parts, 0)._source AS texts")
-        .selectExpr(*FILE_COLUMNS, "body", "texts", f"{_STATUS} AS status")
-    )
     # Text alone cannot tell 0 from "0". Files that hold such a value are also read with JSON types.
     is_ambiguous = " OR ".join(
-        f"arrays_overlap(texts.{_member(column)}, array({_AMBIGUOUS_TEXTS}))" for column in columns
+        f"arrays_overlap(texts.{member_of(column)}, array({_AMBIGUOUS_TEXTS}))" for column in columns
     )
     typed = f"CASE WHEN {is_ambiguous} THEN from_json(body, '{_hits_type(columns, 'variant')}')._source END"
-    return read.selectExpr("*", f"coalesce({typed}, array()) AS typed").selectExpr(
+    read = _with_status(exports, columns).selectExpr("*", f"coalesce({typed}, array()) AS typed")
+    return read.selectExpr(
         *FILE_COLUMNS,
         "status",
         "CASE status WHEN 'ok' THEN array_size(texts) WHEN 'empty' THEN 0 END AS hit_count",
@@ -107,7 +113,7 @@ def judge_files(exports: DataFrame) -> DataFrame:
 
 
 def _raw_text(column: str) -> str:
-    text, typed = f"hit.texts.{_member(column)}", f"hit.typed.{_member(column)}"
+    text, typed = f"hit.texts.{member_of(column)}", f"hit.typed.{member_of(column)}"
     return f"""
         CASE
             WHEN {text} IN ({_AMBIGUOUS_TEXTS}) AND schema_of_variant({typed}) != 'STRING'
@@ -134,6 +140,25 @@ def read_hits(exports: DataFrame, columns: Sequence[str] = RAW_COLUMNS, keep_hit
     return unwrap_hits(parse_files(exports, columns), columns, keep_hitless)
 
 
+def read_members(exports: DataFrame) -> DataFrame:
+    """One row per ``member``, known or not, of every hit in the 'ok' files, with its ``json_type``."""
+    sources = "CASE WHEN status = 'ok' THEN from_json(body, 'array<struct<_source: map<string, variant>>>')._source END"
+    json_type = """
+        CASE split_part(schema_of_variant(value), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
+            ELSE if(value IS NULL OR is_variant_null(value), 'null', 'number')
+        END"""
+    return (
+        _with_status(exports, RAW_COLUMNS[:1])
+        .selectExpr(*FILE_COLUMNS, f"explode_outer({sources}) AS source")
+        .selectExpr(*FILE_COLUMNS, "explode(source) AS (member, value)")
+        .selectExpr(*FILE_COLUMNS, "member", f"{json_type} AS json_type")
+    )
+
+
 def judge_exports(files: DataFrame) -> DataFrame:
     """One row per export of the judged files, saying whether it is ``sound``."""
     return files.groupBy(*EXPORT_KEY).agg(expr(f"bool_and({IS_GOOD_FILE}) AS sound"))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,9 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(location)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        if is_instance_of(spark.sparkContext._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # A checksum kept in a second file would make a half-written note unreadable.
+            self._files = self._files.getRawFileSystem()
         self.location: str = self._files.makeQualified(root).toString()
 
     def exists(self, child: str) -> bool:

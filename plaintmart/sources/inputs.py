@@ -67,15 +67,25 @@ SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares a pass over the file footers."""
-    return spark.read.schema(ddl(SCHEMAS[table])).parquet(f"{data_dir}/{table}.parquet")
+def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet files with the declared schema of ``table``, which spares a pass over their footers."""
+    return spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of its files, taking up new ones as they appear."""
+def stream_path(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a folder of Parquet files as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table of a data folder."""
+    return read_path(spark, f"{data_dir}/{table}.parquet", table)
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read an input table of a data folder as a stream, taking up new files as they appear."""
     # A file stream takes a single file only as a pattern, and the braces make the name one.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return stream_path(spark, f"{data_dir}/{{{table}.parquet}}", table, files_per_batch)

@@ -34,6 +34,14 @@ class TableSpec:
     columns: Columns
     partitioning: Partitioning | None = None
 
+    @property
+    def stored_columns(self) -> Columns:
+        """The columns as the catalog has them: with the partition column, and that one last."""
+        columns = dict(self.columns)
+        if self.partitioning:
+            columns[self.partitioning.column] = columns.pop(self.partitioning.column, "string")
+        return columns
+
 
 class Table:
     """A Parquet table of the warehouse. Opening it creates it if absent and keeps existing rows."""
@@ -46,7 +54,7 @@ class Table:
         self._folder = f"{spec.namespace}/{spec.name}"
         self._partition = spec.partitioning and spec.partitioning.column
         self._derived = spec.partitioning and spec.partitioning.derived
-        self._schema = ddl({**spec.columns, self._partition: "string"} if self._derived else spec.columns)
+        self._schema = ddl(spec.stored_columns)
         self._declare()
         self._pending = warehouse.folder.read_note(f"pending/{self._folder}")
         self._finish_replacement()
@@ -105,21 +113,26 @@ class Table:
             self._set_pending({"rows": f"{scratch}/rows", "outgoing": outgoing})
             self._finish_replacement()
 
-    def merge(self, rows: DataFrame, key: Sequence[str], order: str) -> None:
-        """Keep one row per key in a partitioned table: the first under ``order``, stored or new.
+    def merge(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+        """Keep one row per key in a partitioned table: the one with the highest ``version``, null lowest.
 
-        Only partitions that hold or receive one of the keys are rewritten. The outcome depends
-        neither on the order of merges nor on their being repeated.
+        Winners are found on the key and version columns alone, and only the partitions that gain or
+        lose a row are rewritten. Merges may come in any order, and a repeated one writes nothing.
         """
-        rows = rows.selectExpr(*self.spec.columns)
+        newest = best_per_key(self._shaped(rows), key, ", ".join(f"{column} DESC" for column in version))
         if not self.partitions():
-            self.overwrite(best_per_key(rows, key, order))
+            self._insert(newest, overwrite=True)
             return
-        with cached(best_per_key(rows, key, order)) as incoming:
-            contested = self.spark.table(self.name).join(incoming, list(key), "left_semi")
-            touched = self._partitions_of(contested.unionByName(self._shaped(incoming)))
-            if touched:
-                self.replace(best_per_key(self.read(touched).unionByName(incoming), key, order), touched)
+        versions = f"struct({', '.join(version)})"
+        stored = self.spark.table(self.name).selectExpr(
+            *key, f"{versions} AS stored_version", f"{self._partition} AS stored_in"
+        )
+        contested = newest.join(stored, list(key), "left")
+        with cached(contested.where(f"stored_version IS NULL OR {versions} > stored_version")) as winners:
+            moves = winners.selectExpr(f"explode(array({self._partition}, stored_in)) AS {self._partition}")
+            if touched := self._partitions_of(moves.dropna()):
+                unchanged = self.read(touched).join(winners, list(key), "left_anti")
+                self.replace(unchanged.unionByName(winners.selectExpr(*self.spec.columns)), touched)
 
     def _declare(self) -> None:
         has_files = self.warehouse.folder.exists(self._folder)
@@ -134,12 +147,9 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        """The rows as the catalog wants them: with the partition column last."""
-        columns = [column for column in self.spec.columns if column != self._partition]
+        columns = list(self.spec.stored_columns)
         if self._derived:
-            columns.append(f"cast({self._derived} AS string) AS {self._partition}")
-        elif self._partition:
-            columns.append(self._partition)
+            columns[-1] = f"cast({self._derived} AS string) AS {self._partition}"
         return rows.selectExpr(*columns)
 
     def _partitions_of(self, shaped: DataFrame) -> set[str]:

@@ -6,6 +6,7 @@ import hashlib
 import re
 import threading
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,8 @@ class Warehouse:
         with self._declaring:
             if namespace not in self._declared:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path(namespace))}")
+                if unquote(self.spark.catalog.getDatabase(database).locationUri) != self.path(namespace):
+                    raise ValueError(f"The catalog has {database} at another location. Choose another warehouse name.")
                 self._declared.add(namespace)
         return database
 

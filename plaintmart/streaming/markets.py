@@ -82,7 +82,7 @@ def start_threshold_alerts(
         with cached(changed):
             changed.count()
             alerts = fired_alerts(changed, rules, population)
-            table.merge(alerts, ["rule_id", "state", "week_start"], "complaint_count DESC")
+            table.merge(alerts, ["rule_id", "state", "week_start"], version=["complaint_count"])
 
     return start_stream(warehouse, "threshold_alerts", weekly_counts, write, every, output_mode="update")
 
@@ -105,6 +105,6 @@ def start_market_windows(warehouse: Warehouse, raw: DataFrame, every: str | None
     )
 
     def write(changed: DataFrame, _: int) -> None:
-        table.merge(changed, ["window_start", "state", "product_category"], "complaint_count DESC")
+        table.merge(changed, ["window_start", "state", "product_category"], version=["complaint_count"])
 
     return start_stream(warehouse, "market_windows", windows, write, every, output_mode="update")

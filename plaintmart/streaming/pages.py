@@ -42,6 +42,6 @@ class CurrentPages:
         )
 
         def write(batch: DataFrame, _: int) -> None:
-            self._table.merge(batch, ["url"], "scraped_at DESC, fetch_id DESC")
+            self._table.merge(batch, ["url"], version=["scraped_at", "fetch_id"])
 
         return start_stream(self._table.warehouse, "page_upserts", good, write, every)
