@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import DayRange
+from plaintmart.functions.calendar import DayRange, received_in
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.ratios import percent, ratio_exceeds
 from plaintmart.models.staging import received_within
 from plaintmart.operators.components import connected_components
-from plaintmart.operators.frames import fill_grid
-from plaintmart.operators.ranking import rank_by_count, top_per_group
+from plaintmart.operators.frames import count_by, fill_grid
+from plaintmart.operators.ranking import rank_by_count, rank_known, top_per_group
 from plaintmart.operators.spelling import one_edit_links
 from plaintmart.session import checkpoint
 
@@ -21,14 +21,11 @@ MIN_TYPO_LENGTH = 10
 
 def monthly_trend(staged: DataFrame, calendar: DayRange) -> DataFrame:
     """Per company and month with a complaint: the count, the last twelve months' total and the rank."""
-    counts = (
-        received_within(staged.where(is_filled("company")), calendar)
-        .groupBy("company", expr("trunc(date_received, 'month') AS month_start"))
-        .agg(expr("count(*) AS complaint_count"))
-    )
-    twelve_months = "PARTITION BY company ORDER BY year(month_start) * 12 + month(month_start) RANGE 11 PRECEDING"
-    return rank_by_count(counts, ["month_start"], "complaint_count", "month_rank").selectExpr(
-        *counts.columns, f"sum(complaint_count) OVER ({twelve_months}) AS trailing_12_count", "month_rank"
+    counts = count_by(received_within(staged.where(is_filled("company")), calendar), "company", received_in("month"))
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    twelve_months = Window.partitionBy("company").orderBy(month_number).rangeBetween(-11, 0)
+    return rank_by_count(counts, ["month_start"], "complaint_count", "month_rank").select(
+        *counts.columns, F.sum("complaint_count").over(twelve_months).alias("trailing_12_count"), "month_rank"
     )
 
 
@@ -37,27 +34,24 @@ def trajectory(staged: DataFrame, earlier: DayRange, recent: DayRange) -> DataFr
     in_earlier, in_recent = earlier.covers("date_received"), recent.covers("date_received")
     counts = (
         received_within(staged.where(is_filled("company")), DayRange(earlier.first, recent.last))
-        .where(f"{in_earlier} OR {in_recent}")
+        .where(in_earlier | in_recent)
         .groupBy("company")
-        .agg(expr(f"count_if({in_earlier}) AS earlier_count"), expr(f"count_if({in_recent}) AS recent_count"))
+        .agg(F.count_if(in_earlier).alias("earlier_count"), F.count_if(in_recent).alias("recent_count"))
     )
     # An empty span counts as 1, which makes all of its shares 0.
-    totals = counts.selectExpr(
-        "struct(greatest(sum(earlier_count), 1) AS earlier, greatest(sum(recent_count), 1) AS recent)"
-    )
+    totals = F.struct(*(F.greatest(F.sum(f"{span}_count"), F.lit(1)).alias(span) for span in ("earlier", "recent")))
     before, after = ("earlier_count", "total.earlier"), ("recent_count", "total.recent")
-    verdict = f"""
-        CASE
-            WHEN earlier_count = 0 THEN 'new'
-            WHEN {ratio_exceeds(*before, *after)} THEN 'improving'
-            WHEN {ratio_exceeds(*after, *before)} THEN 'declining'
-            ELSE 'steady'
-        END AS verdict"""
-    return counts.withColumn("total", totals.scalar()).selectExpr(
-        "* EXCEPT (total)",
-        "earlier_count / total.earlier AS earlier_share",
-        "recent_count / total.recent AS recent_share",
-        verdict,
+    verdict = (
+        F.when(F.col("earlier_count") == 0, "new")
+        .when(ratio_exceeds(before, after), "improving")
+        .when(ratio_exceeds(after, before), "declining")
+        .otherwise("steady")
+    )
+    return counts.withColumn("total", counts.select(totals).scalar()).select(
+        *counts.columns,
+        F.try_divide(*before).alias("earlier_share"),
+        F.try_divide(*after).alias("recent_share"),
+        verdict.alias("verdict"),
     )
 
 
@@ -66,70 +60,59 @@ def scorecard(star: DataFrame) -> DataFrame:
 
     One pass counts each company's complaints twice: by product, and by state.
     """
+    flags = {"timely": "timely_response", "disputed": "consumer_disputed", "narrative": "has_narrative"}
+    by_product, by_state = ["company_name", "product"], ["company_name", "state_abbrev"]
     breakdowns = (
-        star.where("company_name IS NOT NULL")
-        .groupingSets(
-            [["company_name", "product"], ["company_name", "state_abbrev"]], "company_name", "product", "state_abbrev"
-        )
+        star.where(F.isnotnull("company_name"))
+        .groupingSets([by_product, by_state], "company_name", "product", "state_abbrev")
         .agg(
-            expr("grouping(product) = 0 AS by_product"),
-            expr("count(*) AS complaints"),
-            expr("count_if(timely_response) AS timely"),
-            expr("count_if(consumer_disputed) AS disputed"),
-            expr("count_if(has_narrative) AS narrative"),
-            expr("min(full_date) AS first_date"),
-            expr("max(full_date) AS last_date"),
+            (F.grouping("product") == 0).alias("is_by_product"),
+            F.count("*").alias("complaint_count"),
+            *(F.count_if(flag).alias(name) for name, flag in flags.items()),
+            F.min("full_date").alias("first_date"),
+            F.max("full_date").alias("last_date"),
         )
     )
 
-    def total(count: str) -> str:
-        return f"sum(if(by_product, {count}, 0))"
+    def total(count: str) -> Column:
+        return F.sum(F.when(F.col("is_by_product"), F.col(count)))
 
     return breakdowns.groupBy("company_name").agg(
-        expr(f"{total('complaints')} AS complaint_count"),
-        *(
-            expr(f"{percent(total(flag), total('complaints'))} AS pct_{flag}")
-            for flag in ("timely", "disputed", "narrative")
-        ),
-        expr("count_if(state_abbrev != '') AS states"),
-        expr("min(first_date) AS first_date"),
-        expr("max(last_date) AS last_date"),
-        expr("(min(struct(-complaints, product)) FILTER (WHERE product != '')).product AS top_product"),
+        total("complaint_count").alias("complaint_count"),
+        *(percent(total(name), total("complaint_count")).alias(f"pct_{name}") for name in flags),
+        F.count_if(is_filled("state_abbrev")).alias("states"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min_by("product", F.when(is_filled("product"), _most_frequent_first("product"))).alias("top_product"),
     )
 
 
 def top_by_product(staged: DataFrame, limit: int = 5) -> DataFrame:
     """Each product's most complained-about companies, with their own and their cumulative share."""
-    counts = (
-        staged.where(is_filled("product", "company"))
-        .groupBy("product", "company")
-        .agg(expr("count(*) AS complaint_count"))
-    )
-    totals = counts.groupBy("product").agg(expr("sum(complaint_count) AS total"))
-    leaders = top_per_group(counts, ["product"], "complaint_count DESC, company", limit)
-    return leaders.join(totals, "product").selectExpr(
+    counts = count_by(staged.where(is_filled("product", "company")), "product", "company")
+    count, total = F.col("complaint_count"), F.col("total")
+    leaders = top_per_group(counts, ["product"], [count.desc(), "company"], limit)
+    return leaders.join(counts.groupBy("product").agg(F.sum(count).alias("total")), "product").select(
         "product",
         "position",
         "company",
-        "complaint_count",
-        "complaint_count / total AS share",
-        "sum(complaint_count) OVER (PARTITION BY product ORDER BY position) / total AS cumulative_share",
+        count,
+        (count / total).alias("share"),
+        (F.sum(count).over(Window.partitionBy("product").orderBy("position")) / total).alias("cumulative_share"),
     )
 
 
 def per_loan_volume(staged: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Complaints per billion dollars lent, for each company and year that reports its lending."""
-    lent = (
-        volumes.distinct().groupBy("company", "report_year").agg(expr("sum(loan_volume_usd) AS loan_volume_usd"))
-    )
-    counts = staged.groupBy("company", expr("year(date_received) AS report_year")).agg(
-        expr("count(*) AS complaint_count")
-    )
-    rank = "rank() OVER (PARTITION BY report_year ORDER BY per_billion DESC)"
+    """Complaints per billion dollars lent, for each company and year that reports its lending.
+
+    Only large firms report, so ``volumes`` bounds what is ranked, whatever the number of companies.
+    """
+    key, volume = ["company", "report_year"], F.col("loan_volume_usd")
+    lent = volumes.distinct().groupBy(*key).agg(F.sum(volume).alias("loan_volume_usd"))
     return (
-        fill_grid(counts, lent, ["company", "report_year"])
-        .selectExpr("*", "CASE WHEN loan_volume_usd > 0 THEN 1e9 * complaint_count / loan_volume_usd END AS per_billion")
-        .selectExpr("*", f"nvl2(per_billion, {rank}, NULL) AS year_rank")
+        fill_grid(count_by(staged, "company", F.year("date_received").alias("report_year")), lent, key)
+        .withColumn("per_billion", F.when(volume > 0, 1e9 * F.col("complaint_count") / volume))
+        .withColumn("year_rank", rank_known("per_billion", "report_year"))
     )
 
 
@@ -140,25 +123,25 @@ def name_groups(staged: DataFrame) -> DataFrame:
     forms are equal, or long enough and one edit apart, through a chain of any length.
     """
     names = checkpoint(
-        staged.where("company IS NOT NULL")
-        .groupBy(expr("company AS company_name"))
-        .agg(expr("count(*) AS complaint_count"))
-        .selectExpr(
-            "*",
-            "lower(regexp_replace(company_name, '[^A-Za-z0-9]+', '')) AS form",
-            "monotonically_increasing_id() AS name_id",
-        )
+        count_by(staged.where(F.isnotnull("company")), F.col("company").alias("company_name"))
+        .withColumn("form", F.lower(F.regexp_replace("company_name", "[^A-Za-z0-9]+", "")))
+        .withColumn("name_id", F.monotonically_increasing_id())
     )
-    forms = names.where("form != ''").groupBy("form").agg(expr("min(name_id) AS node"))
-    components = connected_components(one_edit_links(forms.where(f"length(form) >= {MIN_TYPO_LENGTH}")))
+    forms = names.where(is_filled("form")).groupBy("form").agg(F.min("name_id").alias("node"))
+    components = connected_components(one_edit_links(forms.where(F.length("form") >= MIN_TYPO_LENGTH)))
     members = checkpoint(
-        names.join(forms.join(components, "node", "left"), "form", "left").selectExpr(
-            "company_name", "complaint_count", "coalesce(component, node, name_id) AS group_id"
+        names.join(forms.join(components, "node", "left"), "form", "left").select(
+            "company_name", "complaint_count", F.coalesce("component", "node", "name_id").alias("group_id")
         )
     )
     groups = members.groupBy("group_id").agg(
-        expr("min(struct(-complaint_count, company_name)).company_name AS group_name"),
-        expr("count(*) AS group_size"),
-        expr("sum(complaint_count) AS group_complaints"),
+        F.min_by("company_name", _most_frequent_first("company_name")).alias("group_name"),
+        F.count("*").alias("group_size"),
+        F.sum("complaint_count").alias("group_complaints"),
     )
-    return members.join(groups, "group_id").drop("group_id")
+    # Stored, the groups enter the join as a plain side, so that a huge group can be split over tasks.
+    return members.join(checkpoint(groups), "group_id").drop("group_id")
+
+
+def _most_frequent_first(label: str) -> Column:
+    return F.struct(-F.col("complaint_count"), label)

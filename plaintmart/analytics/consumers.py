@@ -4,32 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import DayRange
-from plaintmart.functions.literals import literal
+from plaintmart.functions.calendar import DayRange, received_in
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.words import mentions
-from plaintmart.models.staging import HAS_USABLE_ID, received_within
+from plaintmart.models.staging import has_usable_id, received_within
+from plaintmart.operators.frames import count_by
 
 PAIN_POINTS = ("rewards", "interest rate", "refinance", "foreclosure", "at work")
 
 
 def keyword_trends(enriched: DataFrame, calendar: DayRange, keywords: Sequence[str] = PAIN_POINTS) -> DataFrame:
     """Per category, quarter and keyword: the share of narratives that mention it."""
-    mentioned = ", ".join(
-        f"{literal(keyword)}, count_if({mentions('consumer_complaint_narrative', keyword)})"
-        for keyword in dict.fromkeys(keywords)
-    )
+    keywords = list(dict.fromkeys(keywords))
+    counts = F.array(*(F.count_if(mentions("consumer_complaint_narrative", keyword)) for keyword in keywords))
     return (
         received_within(enriched.where("has_narrative"), calendar)
-        .groupBy("product_category", expr("trunc(date_received, 'quarter') AS quarter_start"))
-        .agg(expr("count(*) AS narratives"), expr(f"map({mentioned}) AS mentioned"))
-        .selectExpr("*", "explode(mentioned) AS (keyword, mentions)")
-        .selectExpr(
-            "product_category", "quarter_start", "keyword", "narratives", "mentions", "mentions / narratives AS share"
-        )
+        .groupBy("product_category", received_in("quarter"))
+        .agg(F.count("*").alias("narratives"), F.map_from_arrays(F.lit(keywords), counts).alias("mentioned"))
+        .select("*", F.explode("mentioned").alias("keyword", "mentions"))
+        .select("product_category", "quarter_start", "keyword", "narratives", "mentions")
+        .withColumn("share", F.col("mentions") / F.col("narratives"))
     )
 
 
@@ -38,16 +35,16 @@ def tagged_group_mix(raw: DataFrame) -> DataFrame:
 
     Tag lists are split after counting, once per distinct list. The null tag stands for everyone.
     """
-    tags = "array_remove(array_distinct(transform(split(coalesce(tags, ''), ','), piece -> trim(piece))), '')"
+    pieces = F.transform(F.split(F.coalesce("tags", F.lit("")), ","), lambda piece: F.trim(piece))
+    tags = F.array_remove(F.array_distinct(pieces), "")
+    count, share = F.col("complaint_count"), F.col("group_share")
     return (
-        raw.where(f"{is_filled('product')} AND {HAS_USABLE_ID}")
-        .groupBy("tags", "product")
-        .count()
-        .selectExpr("product", "count", f"explode(array_append({tags}, NULL)) AS tag")
+        count_by(raw.where(is_filled("product") & has_usable_id()), "tags", "product")
+        .withColumn("tag", F.explode(F.array_append(tags, None)))
         .groupBy("tag", "product")
-        .agg(expr("sum(count) AS complaint_count"))
-        .selectExpr("*", "complaint_count / sum(complaint_count) OVER (PARTITION BY tag) AS group_share")
-        .selectExpr("*", "max(if(tag IS NULL, group_share, NULL)) OVER (PARTITION BY product) AS overall_share")
-        .where("tag IS NOT NULL")
-        .selectExpr("*", "group_share / overall_share AS lift")
+        .agg(F.sum(count).alias("complaint_count"))
+        .withColumn("group_share", count / F.sum(count).over(Window.partitionBy("tag")))
+        .withColumn("overall_share", F.max(F.when(F.isnull("tag"), share)).over(Window.partitionBy("product")))
+        .where(F.isnotnull("tag"))
+        .withColumn("lift", share / F.col("overall_share"))
     )

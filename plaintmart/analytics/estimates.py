@@ -2,40 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
 from plaintmart.functions.parsing import is_filled, parse_day
-from plaintmart.models.staging import HAS_USABLE_ID, received_within
+from plaintmart.models.staging import received_within, stage
+from plaintmart.operators.frames import count_by
 
 # 2^15 registers take at most 32 KiB and give a standard error below 0.6%.
 _SKETCH_LOG_SIZE = 15
-_SKETCHED = {
-    "complaint_ids": "complaint_id",
-    "companies": "nullif(company, '')",
-    "zip_codes": "nullif(zip_code, '')",
-}
+_SKETCHED = {"complaint_ids": "complaint_id", "companies": "company", "zip_codes": "zip_code"}
+
+_PERCENTILES = (50, 90, 99)
 
 SAMPLE_ONE_IN = 10
 
 
 def reach_sketches(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """Per category and year: the row count, and mergeable HyperLogLog sketches of ids, companies and ZIP codes."""
-    sketches = (f"hll_sketch_agg({value}, {_SKETCH_LOG_SIZE}) AS {name}" for name, value in _SKETCHED.items())
+    sketches = (F.hll_sketch_agg(column, _SKETCH_LOG_SIZE).alias(name) for name, column in _SKETCHED.items())
     return (
         received_within(enriched, calendar)
-        .groupBy("product_category", expr("year(date_received) AS year"))
-        .agg(expr("count(*) AS row_count"), *map(expr, sketches))
+        .replace("", None, ["company", "zip_code"])
+        .groupBy("product_category", F.year("date_received").alias("year"))
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Distinct counts per category and year, and over all years under a null year, from the sketches alone."""
-    estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in _SKETCHED)
-    return sketches.groupingSets([["product_category", "year"], ["product_category"]], "product_category", "year").agg(
-        expr("sum(row_count) AS row_count"), *map(expr, estimates)
-    )
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED)
+    groups = sketches.groupingSets([["product_category", "year"], ["product_category"]], "product_category", "year")
+    return groups.agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
 def forwarding_delay(raw: DataFrame) -> DataFrame:
@@ -43,28 +42,32 @@ def forwarding_delay(raw: DataFrame) -> DataFrame:
 
     Delays are whole days, so their histogram is as small as a quantile sketch and gives exact answers.
     """
-    group = "PARTITION BY submitted_via, year"
-    quantiles = (f"min(days) FILTER (WHERE 100 * up_to >= {p} * total) AS p{p}_days" for p in (50, 90, 99))
+    group, days = Window.partitionBy("submitted_via", "year"), F.col("days")
+    # Missing and negative delays are left out by count. A filter would parse both dates once more.
+    histogram = (
+        stage(raw, carry=["date_sent_to_company"])
+        .withColumn("days", F.datediff(parse_day("date_sent_to_company"), "date_received"))
+        .groupBy("submitted_via", F.year("date_received").alias("year"), days)
+        .agg(F.count_if(days >= 0).alias("complaints"))
+        .where(F.col("complaints") > 0)
+    )
+    quantiles = (
+        F.min(F.when(100 * F.col("up_to") >= percentile * F.col("total"), days)).alias(f"p{percentile}_days")
+        for percentile in _PERCENTILES
+    )
+    complaints = F.sum("complaints")
     return (
-        raw.where(HAS_USABLE_ID)
-        .selectExpr("submitted_via", f"{parse_day('date_received')} AS received", "date_sent_to_company")
-        .selectExpr("*", "year(received) AS year", f"datediff({parse_day('date_sent_to_company')}, received) AS days")
-        .groupBy("submitted_via", "year", "days")
-        .agg(expr("count_if(days >= 0) AS count"))
-        .where("count > 0")
-        .selectExpr("*", f"sum(count) OVER ({group} ORDER BY days) AS up_to", f"sum(count) OVER ({group}) AS total")
+        histogram.withColumns({"up_to": complaints.over(group.orderBy(days)), "total": complaints.over(group)})
         .groupBy("submitted_via", "year")
-        .agg(expr("sum(count) AS complaint_count"), *map(expr, quantiles), expr("max(days) AS max_days"))
+        .agg(complaints.alias("complaint_count"), *quantiles, F.max(days).alias("max_days"))
     )
 
 
 def frequent_pairs(staged: DataFrame, one_in: int = 200) -> DataFrame:
     """The company and issue pairs that hold at least one in ``one_in`` complaints, with exact counts."""
-    counts = (
-        staged.where(is_filled("company", "issue")).groupBy("company", "issue").agg(expr("count(*) AS estimated_count"))
-    )
-    total = counts.selectExpr("sum(estimated_count)").scalar()
-    return counts.withColumn("total_count", total).where(f"estimated_count * {one_in:d} >= total_count")
+    counts = count_by(staged.where(is_filled("company", "issue")), "company", "issue", name="estimated_count")
+    total = counts.select(F.sum("estimated_count")).scalar()
+    return counts.withColumn("total_count", total).where(F.col("estimated_count") * one_in >= F.col("total_count"))
 
 
 def sample_rows(scan: DataFrame, seed: int = 0) -> DataFrame:
@@ -73,15 +76,16 @@ def sample_rows(scan: DataFrame, seed: int = 0) -> DataFrame:
     A row's lot is cast from its place in its file. Copies of a row are thus drawn independently,
     and neither a retried task nor a cluster of another size draws other rows.
     """
-    lot = f"xxhash64({seed:d}, _metadata.file_name, _metadata.file_size, _metadata.row_index)"
-    return scan.where(f"pmod({lot}, {SAMPLE_ONE_IN}) = 0")
+    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return scan.where(F.pmod(lot, SAMPLE_ONE_IN) == 0)
 
 
 def preview_kpis(sample: DataFrame) -> DataFrame:
     """Each category's estimated size and headline percentages, from sampled enriched rows."""
+    rows = F.count("*")
     return sample.groupBy("product_category").agg(
-        expr("count(*) AS sample_rows"),
-        expr(f"{SAMPLE_ONE_IN} * count(*) AS estimated_count"),
-        expr("100D * count_if(consumer_disputed) / count(*) AS pct_disputed"),
-        expr("100D * count_if(timely_response) / count(*) AS pct_timely"),
+        rows.alias("sample_rows"),
+        (SAMPLE_ONE_IN * rows).alias("estimated_count"),
+        (100.0 * F.count_if("consumer_disputed") / rows).alias("pct_disputed"),
+        (100.0 * F.count_if("timely_response") / rows).alias("pct_timely"),
     )

@@ -4,160 +4,103 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import DayRange, period_starts
-from plaintmart.functions.categories import CATEGORIES, has_keyword
-from plaintmart.functions.literals import literal, literals
+from plaintmart.functions.calendar import DayRange, day_literal, every_period, received_in
+from plaintmart.functions.categories import counts_by_category, every_category
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.ratios import per_100k, ratio_exceeds
 from plaintmart.models.staging import received_within
-from plaintmart.operators.frames import fill_grid
-from plaintmart.operators.ranking import label_runs
-from plaintmart.session import checkpoint
-
-WEEK_START = "trunc(date_received, 'week') AS week_start"
-IS_MORTGAGE = has_keyword("product", "mortgage")
-
-# Days from a rate announcement: the span before it, and the span in which borrowers feel it.
-DAYS_BEFORE = range(-31, 0)
-DAYS_AFTER = range(30, 61)
+from plaintmart.operators.frames import count_by, fill_grid, named
+from plaintmart.operators.ranking import label_runs, rank_known
 
 
 def markets_of(population: DataFrame) -> DataFrame:
     """The states with residents: the only ones for which a rate exists."""
-    return population.where("population > 0")
+    return population.where(F.col("population") > 0)
 
 
 def rates_per_capita(staged: DataFrame, population: DataFrame, calendar: DayRange) -> DataFrame:
     """Yearly complaints per 100,000 residents of each state, and its rank in that year."""
-    rank = "rank() OVER (PARTITION BY year ORDER BY per_100k DESC)"
+    counted = received_within(staged.where(F.isnotnull("state")), calendar)
     return (
-        received_within(staged.where("state IS NOT NULL"), calendar)
-        .groupBy("state", expr("year(date_received) AS year"))
-        .agg(expr("count(*) AS complaint_count"))
+        count_by(counted, "state", F.year("date_received").alias("year"))
         .join(population, "state", "left")
-        .selectExpr("*", f"{per_100k('complaint_count', 'population')} AS per_100k")
-        .selectExpr("*", f"nvl2(per_100k, {rank}, NULL) AS rate_rank")
+        .withColumn("per_100k", per_100k("complaint_count", "population"))
+        .withColumn("rate_rank", rank_known("per_100k", "year"))
     )
 
 
 def weekly_heatmap(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """One row per week and state, with a column of counts for each category."""
-    cells = (f"count_if(product_category = {literal(name)}) AS {name.lower()}" for name in CATEGORIES)
-    return (
-        received_within(enriched, calendar)
-        .groupBy(expr(WEEK_START), "state")
-        .agg(*map(expr, cells), expr("count(*) AS total"))
-    )
+    weeks = received_within(enriched, calendar).groupBy(received_in("week"), "state")
+    return weeks.agg(*named(**counts_by_category(), total=F.count("*")))
 
 
 def above_average(staged: DataFrame, population: DataFrame, min_z_score: float = 2.0) -> DataFrame:
     """The markets and products with significantly more complaints than the national rate gives them."""
     markets = markets_of(population)
+    count, expected = F.col("complaint_count"), F.col("expected_count")
     return (
-        staged.where(is_filled("product"))
-        .groupBy("state", "product")
-        .agg(expr("count(*) AS complaint_count"))
+        count_by(staged.where(is_filled("product")), "state", "product")
         .join(markets, "state")
-        .withColumn("residents", markets.selectExpr("sum(population)").scalar())
-        .selectExpr("*", "cast(sum(complaint_count) OVER (PARTITION BY product) AS double) AS national_count")
-        .selectExpr(
+        .withColumn("residents", markets.select(F.sum("population")).scalar())
+        .withColumn("national_count", F.sum(count).over(Window.partitionBy("product")).cast("double"))
+        .select(
             "state",
             "product",
-            "complaint_count",
-            f"{per_100k('complaint_count', 'population')} AS per_100k",
-            f"{per_100k('national_count', 'residents')} AS national_per_100k",
-            "national_count * population / residents AS expected_count",
-            "(complaint_count - expected_count) / sqrt(expected_count) AS z_score",
+            count,
+            per_100k("complaint_count", "population").alias("per_100k"),
+            per_100k("national_count", "residents").alias("national_per_100k"),
+            (F.col("national_count") * F.col("population") / F.col("residents")).alias("expected_count"),
         )
-        .where(f"z_score > {literal(min_z_score)}")
+        .withColumn("z_score", (count - expected) / F.sqrt(expected))
+        .where(F.col("z_score") > min_z_score)
     )
 
 
 def campaign_signals(enriched: DataFrame, population: DataFrame, demand: DataFrame, quarters: DayRange) -> DataFrame:
     """The budget rule for every market, category and quarter: above baseline, rising and much searched for.
 
-    The first of the ``quarters`` only serves as the predecessor of the second.
+    The first of the ``quarters`` only serves as the predecessor of the second. A line of ``demand``
+    that was delivered again counts once.
     """
     key = ["state", "product_category", "quarter_start"]
-    complaints = (
-        received_within(enriched, quarters)
-        .groupBy("state", "product_category", expr("trunc(date_received, 'quarter') AS quarter_start"))
-        .agg(expr("count(*) AS complaint_count"))
-    )
+    complaints = count_by(received_within(enriched, quarters), "state", "product_category", received_in("quarter"))
     searches = (
         demand.where(quarters.covers("search_day"))
-        .selectExpr("line_id", "state", "product_category", "trunc(search_day, 'quarter') AS quarter_start", "searches")
+        .withColumn("quarter_start", F.trunc("search_day", "quarter"))
+        .select("line_id", *key, "searches")
         .distinct()
         .groupBy(*key)
-        .agg(expr("sum(searches) AS searches"))
-    )
-    grid = (
-        markets_of(population)
-        .selectExpr("*", f"explode(array({literals(CATEGORIES)})) AS product_category")
-        .selectExpr("*", f"explode({period_starts(quarters, 'quarter')}) AS quarter_start")
+        .agg(F.sum("searches").alias("searches"))
     )
-    nation = "OVER (PARTITION BY product_category, quarter_start)"
+    grid = markets_of(population).select("*", every_category()).select("*", every_period(quarters, "quarter"))
+
+    nation = Window.partitionBy("product_category", "quarter_start")
+    by_quarter = Window.partitionBy("state", "product_category").orderBy("quarter_start")
+    context = {
+        "residents": F.sum("population").over(nation),
+        "all_complaints": F.sum("complaint_count").over(nation),
+        "all_searches": F.sum("searches").over(nation),
+        "previous": F.lag("complaint_count").over(by_quarter),
+    }
     return (
         fill_grid(searches, fill_grid(complaints, grid, key), key)
-        .selectExpr(
-            "*",
-            f"sum(population) {nation} AS residents",
-            f"sum(complaint_count) {nation} AS all_complaints",
-            f"sum(searches) {nation} AS all_searches",
-            "lag(complaint_count) OVER (PARTITION BY state, product_category ORDER BY quarter_start) AS previous",
-        )
-        .where("previous IS NOT NULL")
-        .selectExpr(
+        .withColumns(context)
+        .where(F.isnotnull("previous"))
+        .select(
             *key,
             "complaint_count",
-            f"{per_100k('complaint_count', 'population')} AS per_100k",
-            f"{per_100k('all_complaints', 'residents')} AS baseline_per_100k",
+            per_100k("complaint_count", "population").alias("per_100k"),
+            per_100k("all_complaints", "residents").alias("baseline_per_100k"),
             "searches",
-            f"{ratio_exceeds('complaint_count', 'population', 'all_complaints', 'residents')} AS above_baseline",
-            "complaint_count > previous AS rising",
-            f"{ratio_exceeds('searches', 'population', 'all_searches', 'residents')} AS high_intent",
-            "above_baseline AND rising AND high_intent AS raise_budget",
-        )
-    )
-
-
-def rate_decision_impact(staged: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Each state's mortgage complaints before every rate announcement, and 30 to 60 days after it.
-
-    An announcement is expanded to its 62 days, which turns the range join into an equi-join on daily counts.
-    """
-    daily = checkpoint(
-        staged.where(f"{IS_MORTGAGE} AND {is_filled('state')} AND date_received IS NOT NULL")
-        .groupBy("state", "date_received")
-        .count()
-    )
-    counts = (
-        decisions.selectExpr("decided_on", f"explode(array({literals([*DAYS_BEFORE, *DAYS_AFTER])})) AS days_since")
-        .selectExpr("*", "date_add(decided_on, days_since) AS date_received")
-        .join(daily, "date_received")
-        .groupBy("decided_on", "state")
-        .agg(
-            expr("sum(count) FILTER (WHERE days_since < 0) AS before_count"),
-            expr("sum(count) FILTER (WHERE days_since > 0) AS after_count"),
+            ratio_exceeds(("complaint_count", "population"), ("all_complaints", "residents")).alias("above_baseline"),
+            (F.col("complaint_count") > F.col("previous")).alias("rising"),
+            ratio_exceeds(("searches", "population"), ("all_searches", "residents")).alias("high_intent"),
         )
-    )
-    observed = daily.selectExpr("struct(min(date_received) AS first_day, max(date_received) AS last_day)")
-    # There is at most one announcement per day, so the calendar bounds this list.
-    announcements = decisions.selectExpr("collect_list(struct(decided_on, change_bp))")
-    grid = (
-        daily.select("state")
-        .distinct()
-        .withColumns({"announcements": announcements.scalar(), "observed": observed.scalar()})
-        .selectExpr("state", "observed", "inline(announcements)")
-    )
-    return fill_grid(counts, grid, ["decided_on", "state"]).selectExpr(
-        "* EXCEPT (observed)",
-        "try_divide(after_count, before_count) AS lift",
-        f"""date_add(decided_on, {DAYS_BEFORE[0]}) >= observed.first_day
-            AND date_add(decided_on, {DAYS_AFTER[-1]}) <= observed.last_day AS complete""",
+        .withColumn("raise_budget", F.col("above_baseline") & F.col("rising") & F.col("high_intent"))
     )
 
 
@@ -168,28 +111,23 @@ def spike_episodes(
 
     A week is judged only once its whole baseline lies within the calendar.
     """
-    weeks_before = f"""
-        PARTITION BY state, product_category ORDER BY unix_date(week_start)
-        RANGE BETWEEN {7 * baseline_weeks:d} PRECEDING AND 7 PRECEDING"""
+    market, count = ["state", "product_category"], F.col("complaint_count")
+    weeks_before = Window.partitionBy(*market).orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -7)
     spikes = (
-        received_within(enriched.where(is_filled("state")), calendar)
-        .groupBy("state", "product_category", expr(WEEK_START))
-        .count()
-        .selectExpr("*", f"coalesce(sum(count) OVER ({weeks_before}), 0) AS count_before")
-        .where(
-            f"""week_start >= {literal(calendar.first + timedelta(weeks=baseline_weeks))}
-                AND count >= {min_count:d} AND count * {baseline_weeks:d} > {factor:d} * count_before"""
-        )
+        count_by(received_within(enriched.where(is_filled("state")), calendar), *market, received_in("week"))
+        .withColumn("count_before", F.zeroifnull(F.sum(count).over(weeks_before)))
+        .where(F.col("week_start") >= day_literal(calendar.first + timedelta(weeks=baseline_weeks)))
+        .where((count >= min_count) & (count * baseline_weeks > factor * F.col("count_before")))
     )
     return (
-        label_runs(spikes, ["state", "product_category"], "week_start", step_days=7)
-        .groupBy("state", "product_category", "run")
+        label_runs(spikes, market, "week_start", step_days=7)
+        .groupBy(*market, "run")
         .agg(
-            expr("min(week_start) AS first_week"),
-            expr("max(week_start) AS last_week"),
-            expr("sum(count) AS complaint_count"),
-            expr("max(count) AS peak_count"),
-            expr(f"min_by(count_before, week_start) / {baseline_weeks:d} AS baseline"),
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.sum(count).alias("complaint_count"),
+            F.max(count).alias("peak_count"),
+            (F.min_by("count_before", "week_start") / baseline_weeks).alias("baseline"),
         )
         .drop("run")
     )

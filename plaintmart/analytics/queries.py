@@ -1,4 +1,8 @@
-"""The analyses as named queries over a data folder."""
+"""The analyses as named queries over a data folder.
+
+They count staged complaints, repeats included, and compare text exactly. Those that take ``as_of``
+cover the reporting calendar up to that day. Weeks start on Monday, and tied values share a rank.
+"""
 
 from __future__ import annotations
 
@@ -7,47 +11,72 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintmart.analytics import companies, consumers, estimates, markets, trends
+from plaintmart.analytics import companies, consumers, estimates, markets, mortgages, trends
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import DayRange, calendar_until, finished_periods, twelve_months_before
 from plaintmart.models.queries import int_complaints_enriched, live_star_rows, stg_complaints
 from plaintmart.models.staging import enrich, stage
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 
 def category_trends(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Show month by month whether each category's volume is going up or down."""
+    """Show month by month whether each category's volume is going up or down.
+
+    One row per category and month, empty ones too, with the change from the month before and a
+    three-month mean. A month that is still under way is not adjusted.
+    """
     return trends.category_trends(int_complaints_enriched(spark, data_dir), calendar_until(as_of))
 
 
 def product_yearly_growth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give each product's yearly complaints, growth and share of the year."""
+    """Give each product's yearly complaints, growth and share of the year.
+
+    One row per product and year, empty ones too. Growth is null after a year without complaints.
+    """
     return trends.product_yearly_growth(stg_complaints(spark, data_dir), calendar_until(as_of))
 
 
 def period_daily_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Compare the economic periods as complaints per day, for each category."""
+    """Compare the economic periods as complaints per day, for each category.
+
+    The periods differ in length, so plain counts mislead. Days are counted up to the latest
+    complaint, and ``lift`` sets a period's rate against that of all other times.
+    """
     return trends.period_daily_rates(int_complaints_enriched(spark, data_dir), calendar_until(as_of))
 
 
 def seasonal_index(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Show in which quarter each product peaks, over all finished years."""
-    return trends.seasonal_index(stg_complaints(spark, data_dir), finished_periods(as_of, months=12))
+    """Show in which quarter each product peaks, over all finished years.
+
+    An index of 1 is an even quarter, and a product's four indices sum to 4. Every year weighs the same.
+    """
+    return trends.seasonal_index(stg_complaints(spark, data_dir), finished_periods(as_of, "year"))
 
 
 def issue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each product's complaints down by issue and sub-issue."""
+    """Break each product's complaints down by issue and sub-issue.
+
+    One row per product, issue and sub-issue, with the sub-issue's share of its issue, and the issue's
+    share and rank within the product.
+    """
     return trends.issue_shares(stg_complaints(spark, data_dir))
 
 
 def company_monthly_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Track every company's monthly complaints, twelve-month total and rank."""
+    """Track every company's monthly complaints, twelve-month total and rank.
+
+    One row per named company and month in which it has a complaint.
+    """
     return companies.monthly_trend(stg_complaints(spark, data_dir), calendar_until(as_of))
 
 
 def company_trajectory(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Compare each company's share of complaints in the last twelve whole months with the twelve before."""
+    """Compare each company's share of complaints in the last twelve whole months with the twelve before.
+
+    Shares cancel out the growth of the whole market. The ``verdict`` is 'new', 'improving' when the
+    share fell, 'declining' when it rose, or 'steady'.
+    """
     recent = twelve_months_before(as_of)
     earlier = twelve_months_before(recent.first)
     in_spans = DayRange(earlier.first, recent.last).covers_text("date_received")
@@ -55,83 +84,130 @@ def company_trajectory(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def company_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Sum up each company: volume, timeliness, disputes, reach and leading product."""
+    """Sum up each company: volume, timeliness, disputes, reach and leading product.
+
+    Percentages are rounded as on the dashboard. Reach is the number of ``states`` and the first and last day.
+    """
     return companies.scorecard(live_star_rows(spark, data_dir, as_of))
 
 
 def top_companies_by_product(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Name each product's most complained-about companies and the share they hold."""
+    """Name each product's most complained-about companies and the share they hold.
+
+    Ties go to the name that sorts first, so no product has more than ``limit`` rows.
+    """
     return companies.top_by_product(stg_complaints(spark, data_dir), limit)
 
 
 def complaints_per_loan_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each company's yearly complaints against the dollars it lent."""
+    """Set each company's yearly complaints against the dollars it lent.
+
+    One row per reporting company and year, over all its business lines, ranked by ``per_billion``.
+    """
     return companies.per_loan_volume(stg_complaints(spark, data_dir), read_input(spark, data_dir, "company_volumes"))
 
 
 def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of each company, so that its complaints can be counted together."""
+    """Group the spellings of each company, so that its complaints can be counted together.
+
+    One row per name as reported, with the name, size and complaints of its group. Case, punctuation,
+    spacing and single typos don't separate names.
+    """
     return companies.name_groups(stg_complaints(spark, data_dir))
 
 
 def state_rates_per_capita(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give each state's yearly complaints per 100,000 residents."""
+    """Give each state's yearly complaints per 100,000 residents.
+
+    Large states then don't lead by size alone. A code without residents has no rate and no rank.
+    """
     population = read_input(spark, data_dir, "state_population")
     return markets.rates_per_capita(stg_complaints(spark, data_dir), population, calendar_until(as_of))
 
 
 def state_category_heatmap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Lay out weekly complaints by state and category as a grid."""
+    """Lay out weekly complaints by state and category as a grid.
+
+    One row per week and state with a complaint, with a column for each category and their ``total``.
+    """
     return markets.weekly_heatmap(int_complaints_enriched(spark, data_dir), calendar_until(as_of))
 
 
 def above_average_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the states whose rate for a product lies significantly above the nation's."""
+    """Find the states whose rate for a product lies significantly above the nation's.
+
+    ``z_score`` is the excess over the expected count in Poisson standard deviations, and must be above 2.
+    """
     return markets.above_average(stg_complaints(spark, data_dir), read_input(spark, data_dir, "state_population"))
 
 
 def campaign_signals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Say for each market, category and finished quarter whether to raise its budget."""
+    """Say for each market, category and finished quarter whether to raise its budget.
+
+    ``raise_budget`` is true when complaints per resident are above the national baseline, their
+    count rose since the quarter before, and searches per resident are above the nation's too.
+    """
     return markets.campaign_signals(
         int_complaints_enriched(spark, data_dir),
         read_input(spark, data_dir, "state_population"),
         read_input(spark, data_dir, "search_demand"),
-        finished_periods(as_of, months=3),
+        finished_periods(as_of, "quarter"),
     )
 
 
 def rate_decision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by state how mortgage complaints moved after each rate announcement."""
-    return markets.rate_decision_impact(stg_complaints(spark, data_dir), read_input(spark, data_dir, "rate_decisions"))
+    """Measure by state how mortgage complaints moved after each rate announcement.
+
+    ``lift`` sets the days 30 to 60 after an announcement against the 31 days before it. It deserves
+    trust only where the data covers both spans, which ``complete`` says.
+    """
+    decisions = read_input(spark, data_dir, "rate_decisions")
+    return mortgages.rate_decision_impact(stg_complaints(spark, data_dir), decisions)
 
 
 def state_spike_episodes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Detect weekly spikes per state and category, joined into episodes."""
+    """Detect weekly spikes per state and category, joined into episodes.
+
+    A spike week has at least 3 complaints and over twice the mean of the eight weeks before. One row
+    per run of such weeks, with its total, its peak and the baseline at its start.
+    """
     return markets.spike_episodes(int_complaints_enriched(spark, data_dir), calendar_until(as_of))
 
 
 def narrative_keyword_trends(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = consumers.PAIN_POINTS, as_of: date = AS_OF
 ) -> DataFrame:
-    """Follow by quarter and category how often narratives mention known pain points."""
+    """Follow by quarter and category how often narratives mention known pain points.
+
+    A keyword must stand alone, in any letter case, and counts once per narrative.
+    """
     return consumers.keyword_trends(int_complaints_enriched(spark, data_dir), calendar_until(as_of), keywords)
 
 
 def tagged_group_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which products weigh more on a tagged consumer group than on everyone."""
+    """Show which products weigh more on a tagged consumer group than on everyone.
+
+    One row per tag and product. A ``lift`` above 1 means that the group complains about it more than others do.
+    """
     return consumers.tagged_group_mix(read_input(spark, data_dir, "raw_complaints"))
 
 
 def approx_company_reach(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None
 ) -> DataFrame:
-    """Store mergeable sketches per category and year, and estimate distinct ids, companies and ZIP codes."""
+    """Store mergeable sketches per category and year, and estimate distinct ids, companies and ZIP codes.
+
+    Rows with a null year cover all years. They come from merging the stored sketches, not from another scan.
+    """
     sketches = estimates.reach_sketches(int_complaints_enriched(spark, data_dir), calendar_until(as_of))
     return estimates.estimate_reach(Warehouse(spark, location).save("summary", "reach_sketches", sketches))
 
 
 def approx_forwarding_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the median and tail of the days until a complaint reaches the company."""
+    """Give the median and tail of the days until a complaint reaches the company.
+
+    One row per channel and year received. Missing and negative delays are left out.
+    """
     return estimates.forwarding_delay(read_input(spark, data_dir, "raw_complaints"))
 
 
@@ -141,6 +217,9 @@ def frequent_company_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_kpi_preview(spark: SparkSession, data_dir: str, seed: int = 0, location: str | None = None) -> DataFrame:
-    """Store a random tenth of the complaints and preview each category's headline figures from it."""
+    """Store a random tenth of the complaints and preview each category's headline figures from it.
+
+    The same input and ``seed`` always give the same sample.
+    """
     sample = enrich(stage(estimates.sample_rows(read_input(spark, data_dir, "raw_complaints"), seed)))
     return estimates.preview_kpis(Warehouse(spark, location).save("summary", "complaint_sample", sample))

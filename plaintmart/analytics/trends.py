@@ -4,139 +4,113 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import COVID_PERIOD, RATE_HIKE_PERIOD, DayRange, period_starts
-from plaintmart.functions.categories import CATEGORIES
-from plaintmart.functions.literals import literals
+from plaintmart.functions.calendar import COVID_PERIOD, RATE_HIKE_PERIOD, DayRange, every_period, received_in
+from plaintmart.functions.categories import CATEGORIES, every_category
 from plaintmart.functions.parsing import is_filled
-from plaintmart.models.dimensions import ISSUE
+from plaintmart.models.dimensions import with_members
 from plaintmart.models.staging import received_within
-from plaintmart.operators.frames import fill_grid, literal_rows
+from plaintmart.operators.frames import count_by, fill_grid, literal_rows
 from plaintmart.session import checkpoint
 
-_QUARTERS = range(1, 5)
-
-
-def _categories(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, {"product_category": "string"}, ([category] for category in CATEGORIES))
+_QUARTERS = (1, 2, 3, 4)
 
 
 def category_trends(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """Every category's count in every month, with its change and its mean over three months."""
-    counts = (
-        received_within(enriched, calendar)
-        .groupBy("product_category", expr("trunc(date_received, 'month') AS month_start"))
-        .agg(expr("count(*) AS complaint_count"))
-    )
-    months = f"explode({period_starts(calendar, 'month')}) AS month_start"
-    grid = _categories(enriched.sparkSession).selectExpr("*", months)
-    by_month = "OVER (PARTITION BY product_category ORDER BY month_start)"
+    counts = count_by(received_within(enriched, calendar), "product_category", received_in("month"))
+    categories = literal_rows(enriched.sparkSession, {"product_category": "string"}, ([name] for name in CATEGORIES))
+    grid = categories.select("*", every_period(calendar, "month"))
+
+    count, change = F.col("complaint_count"), F.col("month_change")
+    by_month = Window.partitionBy("product_category").orderBy("month_start")
+    one_back, two_back = F.lag(count).over(by_month), F.lag(count, 2).over(by_month)
     return (
         fill_grid(counts, grid, ["product_category", "month_start"])
-        .selectExpr(
-            "*", f"lag(complaint_count) {by_month} AS one_back", f"lag(complaint_count, 2) {by_month} AS two_back"
-        )
-        .selectExpr(
-            "* EXCEPT (one_back, two_back)",
-            "complaint_count - one_back AS month_change",
-            "CASE sign(month_change) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'flat' END AS direction",
-            "(complaint_count + one_back + two_back) / 3 AS moving_avg_3",
-        )
+        .withColumn("month_change", count - one_back)
+        .withColumn("direction", F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat"))
+        .withColumn("moving_avg_3", (count + one_back + two_back) / 3)
     )
 
 
 def product_yearly_growth(staged: DataFrame, calendar: DayRange) -> DataFrame:
     """Every product's count in every year, with its growth and its share of that year."""
-    counts = received_within(staged, calendar).groupBy("product", expr("year(date_received) AS year"))
+    counts = count_by(received_within(staged, calendar), "product", F.year("date_received").alias("year"))
+    year, count, previous = F.col("year"), F.col("complaint_count"), F.col("previous_count")
+    # The calendar bounds both maps.
+    by_year = F.map_from_entries(F.collect_list(F.struct(year, count)))
+    totals = counts.groupBy(year).agg(F.sum(count).alias("complaint_count")).select(by_year).scalar()
+    own = F.col("own")
     return (
-        counts.count()
-        .groupBy("product")
-        .agg(expr("map_from_entries(collect_list(struct(year, count))) AS by_year"))
-        .selectExpr("*", f"explode(cast(array({literals(calendar.years)}) AS array<int>)) AS year")
-        .selectExpr(
-            "product",
-            "year",
-            "coalesce(by_year[year], 0) AS complaint_count",
-            f"CASE WHEN year > {calendar.first.year} THEN coalesce(by_year[year - 1], 0) END AS previous_count",
-        )
-        .selectExpr(
-            "*",
-            "try_divide(100D * (complaint_count - previous_count), previous_count) AS growth_pct",
-            "try_divide(100D * complaint_count, sum(complaint_count) OVER (PARTITION BY year)) AS share_pct",
-        )
+        counts.groupBy("product")
+        .agg(by_year.alias("own"))
+        .withColumn("year", F.explode(F.lit(list(calendar.years)).cast("array<int>")))
+        .withColumn("complaint_count", F.zeroifnull(own[year]))
+        .withColumn("previous_count", F.when(year > calendar.first.year, F.zeroifnull(own[year - 1])))
+        .withColumn("growth_pct", F.try_divide(100.0 * (count - previous), previous))
+        .withColumn("share_pct", 100.0 * count / totals[year])
+        .drop("own")
     )
 
 
 def period_daily_rates(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """Complaints per observed day by category and economic period, and their lift over other times."""
-    period = f"""
-        CASE
-            WHEN {COVID_PERIOD.covers("date_received")} THEN 'covid'
-            WHEN {RATE_HIKE_PERIOD.covers("date_received")} THEN 'rate_hike'
-            ELSE 'other'
-        END AS period"""
+    period = (
+        F.when(COVID_PERIOD.covers("date_received"), "covid")
+        .when(RATE_HIKE_PERIOD.covers("date_received"), "rate_hike")
+        .otherwise("other")
+    )
     counts = checkpoint(
         received_within(enriched, calendar)
-        .groupBy("product_category", expr(period))
-        .agg(expr("count(*) AS complaint_count"), expr("max(date_received) AS latest"))
+        .groupBy("product_category", period.alias("period"))
+        .agg(F.count("*").alias("complaint_count"), F.max("date_received").alias("latest"))
     )
-    observed = DayRange(calendar.first, counts.selectExpr("max(latest)").collect()[0][0] or date.min)
-    covid, rate_hike = observed.overlap(COVID_PERIOD).length, observed.overlap(RATE_HIKE_PERIOD).length
-    days = f"'covid', {covid}, 'rate_hike', {rate_hike}, 'other', {observed.length - covid - rate_hike}"
-    grid = _categories(enriched.sparkSession).selectExpr("*", f"stack(3, {days}) AS (period, days)")
-    usual_rate = "max(if(period = 'other', per_day, NULL)) OVER (PARTITION BY product_category)"
+    [(latest,)] = counts.select(F.max("latest")).collect()
+    observed = DayRange(calendar.first, latest or date.min)
+    days = {"covid": observed.overlap(COVID_PERIOD).length, "rate_hike": observed.overlap(RATE_HIKE_PERIOD).length}
+    days["other"] = observed.length - sum(days.values())
+    periods = literal_rows(enriched.sparkSession, {"period": "string", "days": "int"}, days.items())
+
+    usual = F.max(F.when(F.col("period") == "other", F.col("per_day"))).over(Window.partitionBy("product_category"))
     return (
-        fill_grid(counts.drop("latest"), grid, ["product_category", "period"])
-        .selectExpr("*", "try_divide(complaint_count, days) AS per_day")
-        .selectExpr("*", f"try_divide(per_day, {usual_rate}) AS lift")
+        fill_grid(counts.drop("latest"), periods.select("*", every_category()), ["product_category", "period"])
+        .withColumn("per_day", F.try_divide("complaint_count", "days"))
+        .withColumn("lift", F.try_divide("per_day", usual))
     )
 
 
 def seasonal_index(staged: DataFrame, whole_years: DayRange) -> DataFrame:
     """Per product and quarter: the mean over the years of the quarter's count against an even spread."""
-    quarters = ", ".join(f"count_if(quarter(date_received) = {quarter})" for quarter in _QUARTERS)
-    totals = ", ".join(f"sum(quarters[{quarter - 1}])" for quarter in _QUARTERS)
-    indices = ", ".join(f"avg(4D * quarters[{quarter - 1}] / year_count)" for quarter in _QUARTERS)
+    per_quarter = [F.count_if(F.quarter("date_received") == quarter).alias(str(quarter)) for quarter in _QUARTERS]
+    by_size = Window.partitionBy("product").orderBy(F.desc("complaint_count"), "quarter")
     return (
         received_within(staged.where(is_filled("product")), whole_years)
-        .groupBy("product", expr("year(date_received)"))
-        .agg(expr(f"array({quarters}) AS quarters"), expr("count(*) AS year_count"))
-        .groupBy("product")
+        .groupBy("product", F.year("date_received").alias("year"))
+        .agg(F.count("*").alias("in_year"), *per_quarter)
+        .unpivot(["product", "year", "in_year"], None, "quarter", "in_quarter")
+        .groupBy("product", F.col("quarter").cast("int").alias("quarter"))
         .agg(
-            expr(f"array({totals}) AS totals"),
-            expr(f"array({indices}) AS indices"),
-            expr("cast(count(*) AS int) AS years"),
-        )
-        .selectExpr("*", f"explode(array({literals(_QUARTERS)})) AS quarter")
-        .selectExpr(
-            "product",
-            "quarter",
-            "totals[quarter - 1] AS complaint_count",
-            "years",
-            "indices[quarter - 1] AS seasonal_index",
-            "array_position(totals, array_max(totals)) = quarter AS is_peak",
+            F.sum("in_quarter").alias("complaint_count"),
+            F.count("*").cast("int").alias("years"),
+            F.avg(len(_QUARTERS) * F.col("in_quarter") / F.col("in_year")).alias("seasonal_index"),
         )
+        .withColumn("is_peak", F.row_number().over(by_size) == 1)
     )
 
 
 def issue_shares(staged: DataFrame) -> DataFrame:
     """Each sub-issue's share of its issue, and each issue's share and rank within its product."""
-    counts = (
-        staged.where("product IS NOT NULL AND issue IS NOT NULL")
-        .groupBy("product", "issue", expr(f"{ISSUE.natural_key['sub_issue']} AS sub_issue"))
-        .agg(expr("count(*) AS complaint_count"))
-    )
+    known = with_members(staged).where(F.isnotnull("product") & F.isnotnull("issue"))
+    counts = count_by(known, "product", "issue", "sub_issue")
+    issue_count, of_product = F.col("issue_count"), Window.partitionBy("product")
     issues = (
         counts.groupBy("product", "issue")
-        .agg(expr("sum(complaint_count) AS issue_count"))
-        .selectExpr(
-            "*",
-            "issue_count / sum(issue_count) OVER (PARTITION BY product) AS issue_share",
-            "rank() OVER (PARTITION BY product ORDER BY issue_count DESC) AS issue_rank",
-        )
+        .agg(F.sum("complaint_count").alias("issue_count"))
+        .withColumn("issue_share", issue_count / F.sum(issue_count).over(of_product))
+        .withColumn("issue_rank", F.rank().over(of_product.orderBy(issue_count.desc())))
     )
-    return counts.join(issues, ["product", "issue"]).selectExpr(
-        *counts.columns, "complaint_count / issue_count AS share_of_issue", "issue_share", "issue_rank"
+    return counts.join(issues, ["product", "issue"]).select(
+        *counts.columns, (F.col("complaint_count") / issue_count).alias("share_of_issue"), "issue_share", "issue_rank"
     )

@@ -26,8 +26,8 @@ from plaintmart.quality.checks import ChecksFailedError
 from plaintmart.session import build_session
 from plaintmart.sources.inputs import read_path, stream_path
 from plaintmart.sources.responses import LAYOUT, read_responses
-from plaintmart.sources.table import Table
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Table
+from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.day_replacement import start_day_replacement
 
 logger = logging.getLogger("plaintmart")

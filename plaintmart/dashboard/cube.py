@@ -2,80 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plaintmart.dashboard.panels import NO_CATEGORY, leading_category
 from plaintmart.dashboard.selection import FACET_COLUMNS
-from plaintmart.functions.literals import literals
 from plaintmart.functions.ratios import percent
 from plaintmart.session import checkpoint
 
-_LISTS = ["categories", "years", "states"]
+_LISTS = ("categories", "years", "states")
+_FLAGS = ("all_categories", "all_years", "all_states")
 _COUNTS = ("complaint_count", "disputed_count", "timely_count")
 
+# What stands in a join key for a facet that is summed over. The flags keep it apart from real values.
+_ANY_YEAR, _ANY_STATE = 0, ""
+
 
 def facet_cube(star: DataFrame) -> DataFrame:
     """Counts by each subset of the facets. An ``all_*`` flag tells a subtotal from a group of nulls.
 
     The finest cells are counted first, so the eightfold expansion touches cells, not complaints.
     """
-    cells = star.groupBy(*FACET_COLUMNS.values()).agg(
-        expr("count(*) AS complaint_count"),
-        expr("count_if(consumer_disputed) AS disputed_count"),
-        expr("count_if(timely_response) AS timely_count"),
-    )
-    flags = {f"all_{name}": column for name, column in zip(_LISTS, FACET_COLUMNS.values(), strict=True)}
-    return (
-        cells.cube(*FACET_COLUMNS.values())
-        .agg(
-            *(expr(f"grouping({column}) = 1 AS {flag}") for flag, column in flags.items()),
-            *(expr(f"sum({count}) AS {count}") for count in _COUNTS),
-        )
-        .selectExpr(*flags, *flags.values(), *_COUNTS)
+    facets = list(FACET_COLUMNS.values())
+    cells = star.groupBy(*facets).agg(
+        F.count("*").alias("complaint_count"),
+        F.count_if("consumer_disputed").alias("disputed_count"),
+        F.count_if("timely_response").alias("timely_count"),
     )
+    flags = [(F.grouping(facet) == 1).alias(flag) for flag, facet in zip(_FLAGS, facets, strict=True)]
+    return cells.cube(*facets).agg(*flags, *_summed_counts()).select(*_FLAGS, *facets, *_COUNTS)
 
 
 def answer_selections(cube: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline figures for every row of ``selections``, from a stored or checkpointed ``cube``.
 
-    Equal settings are answered once. A setting looks up its years and states in the cube by key,
-    taking the subtotal where a list does not filter, so it never meets cells that it does not need.
+    Equal settings are answered once, under a digest of their lists.
     """
-    as_sets = selections.selectExpr(
-        "selection_id",
-        *(f"sort_array(array_distinct(array_compact(coalesce({name}, array())))) AS {name}" for name in _LISTS),
-    ).selectExpr("*", "sha2(to_json(struct(categories, years, states)), 256) AS setting")
-    settings = checkpoint(_resolve(as_sets.drop("selection_id").distinct(), cube))
-
-    wanted = settings.selectExpr(
-        "setting", "categories", "states", "all_categories", "all_years", "all_states", "explode(years) AS year"
-    ).selectExpr("* EXCEPT (states)", "explode(states) AS state_abbrev")
-    cells = (
-        cube.where("NOT all_categories")
-        .withColumns({"year": expr("if(all_years, 0, year)"), "state_abbrev": expr("if(all_states, '', state_abbrev)")})
-        .drop("all_categories")
-    )
-    figures = (
-        wanted.join(cells, ["all_years", "year", "all_states", "state_abbrev"])
-        .where("all_categories OR array_contains(categories, product_category)")
-        .groupBy("setting", "product_category")
-        .agg(*(expr(f"sum({count}) AS {count}") for count in _COUNTS))
-        .groupBy("setting")
-        .agg(
-            expr("sum(complaint_count) AS total_complaints"),
-            expr(f"{percent('sum(disputed_count)', 'sum(complaint_count)')} AS pct_disputed"),
-            expr(f"{percent('sum(timely_count)', 'sum(complaint_count)')} AS pct_timely"),
-            expr(f"{leading_category('complaint_count')} AS top_category"),
-        )
-    )
-    active = " + ".join(f"if(all_{name}, 0, 1)" for name in _LISTS)
-    answers = settings.selectExpr("setting", f"{active} AS active_filters").join(figures, "setting", "left")
-    return (
-        as_sets.select("selection_id", "setting")
-        .join(answers.fillna({"total_complaints": 0, "top_category": NO_CATEGORY}), "setting")
-        .drop("setting")
+    as_sets = {name: F.sort_array(F.array_distinct(F.array_compact(F.coalesce(name, F.array())))) for name in _LISTS}
+    requests = selections.withColumns(as_sets).withColumn("setting", F.sha2(F.to_json(F.struct(*_LISTS)), 256))
+    settings = checkpoint(_resolve(requests.select("setting", *_LISTS).distinct(), cube))
+
+    active_filters = sum((~F.col(flag)).cast("int") for flag in _FLAGS)
+    answers = (
+        settings.select("setting", active_filters.alias("active_filters"))
+        .join(_figures(settings, cube), "setting", "left")
+        .fillna({"total_complaints": 0, "top_category": NO_CATEGORY})
     )
+    # Stored, the answers enter the join as a plain side, so that a hot setting can be split over tasks.
+    return requests.select("selection_id", "setting").join(checkpoint(answers), "setting").drop("setting")
+
+
+def _summed_counts() -> list[Column]:
+    return [F.sum(count).alias(count) for count in _COUNTS]
 
 
 def _resolve(settings: DataFrame, cube: DataFrame) -> DataFrame:
@@ -84,28 +62,52 @@ def _resolve(settings: DataFrame, cube: DataFrame) -> DataFrame:
     The rules bound the categories on offer and the calendar the years, so both are collected. State
     codes are free text, so a list of them is compared with the offer by a join.
     """
-    offered_states = cube.where("all_categories AND all_years AND state_abbrev IS NOT NULL").select("state_abbrev")
-    offer = cube.selectExpr(
-        "sort_array(collect_set(product_category)) AS categories",
-        "sort_array(collect_set(year)) AS years",
-        "count(state_abbrev) FILTER (WHERE all_categories AND all_years) AS state_count",
-    ).collect()[0]
-    complete = (
-        settings.where(f"size(states) = {offer.state_count}")
-        .selectExpr("setting", "explode(states) AS state_abbrev")
-        .join(offered_states, "state_abbrev", "left_semi")
+    is_offered_state = F.col("all_categories") & F.col("all_years") & F.isnotnull("state_abbrev")
+    [(categories, years, state_count)] = cube.select(
+        F.collect_set("product_category"), F.collect_set("year"), F.count_if(is_offered_state)
+    ).collect()
+    all_categories, all_years = F.lit(sorted(categories)), F.lit(sorted(years))
+    ticked_states = (
+        settings.where(F.size("states") == state_count)
+        .select("setting", F.explode("states").alias("state_abbrev"))
+        .join(cube.where(is_offered_state), "state_abbrev", "left_semi")
         .groupBy("setting")
-        .agg(expr(f"count(*) = {offer.state_count} AS has_every_state"))
+        .agg(F.count("*").alias("offered_states"))
     )
-    flagged = settings.join(complete, "setting", "left").selectExpr(
-        "* EXCEPT (has_every_state)",
-        f"size(categories) = 0 OR categories = array({literals(offer.categories)}) AS all_categories",
-        f"size(years) = 0 OR years = array({literals(offer.years)}) AS all_years",
-        "size(states) = 0 OR has_every_state <=> true AS all_states",
-    )
-    return flagged.withColumns(
-        {
-            "years": expr(f"if(all_years, array(0), array_intersect(years, array({literals(offer.years)})))"),
-            "states": expr("if(all_states, array(''), states)"),
-        }
+    flags = {
+        "all_categories": (F.size("categories") == 0) | (F.col("categories") == all_categories),
+        "all_years": (F.size("years") == 0) | (F.col("years") == all_years),
+        "all_states": (F.size("states") == 0) | F.col("offered_states").eqNullSafe(state_count),
+    }
+    keys = {
+        "years": F.when(F.col("all_years"), F.lit([_ANY_YEAR])).otherwise(F.array_intersect("years", all_years)),
+        "states": F.when(F.col("all_states"), F.lit([_ANY_STATE])).otherwise(F.col("states")),
+    }
+    return settings.join(ticked_states, "setting", "left").withColumns(flags).withColumns(keys).drop("offered_states")
+
+
+def _figures(settings: DataFrame, cube: DataFrame) -> DataFrame:
+    """The figures of each setting that matches a complaint.
+
+    A setting looks up its years and states in the cube by key, so it never meets cells that it does not need.
+    """
+    wanted = settings.withColumn("year", F.explode("years")).withColumn("state_abbrev", F.explode("states"))
+    keys = {
+        "year": F.when(F.col("all_years"), _ANY_YEAR).otherwise(F.col("year")),
+        "state_abbrev": F.when(F.col("all_states"), _ANY_STATE).otherwise(F.col("state_abbrev")),
+    }
+    cells = cube.where(~F.col("all_categories")).drop("all_categories").withColumns(keys)
+    total = F.sum("complaint_count")
+    return (
+        wanted.join(cells, ["all_years", "year", "all_states", "state_abbrev"])
+        .where(F.col("all_categories") | F.array_contains("categories", F.col("product_category")))
+        .groupBy("setting", "product_category")
+        .agg(*_summed_counts())
+        .groupBy("setting")
+        .agg(
+            total.alias("total_complaints"),
+            percent(F.sum("disputed_count"), total).alias("pct_disputed"),
+            percent(F.sum("timely_count"), total).alias("pct_timely"),
+            leading_category().alias("top_category"),
+        )
     )

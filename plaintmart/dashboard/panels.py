@@ -1,147 +1,142 @@
 """The seven reports of the dashboard. Each takes wide rows that are already filtered.
 
-Ties in a top list go to the label that sorts first, null last.
+Null is a group like any other. Ties in a top list go to the label that sorts first, null last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import col, expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal
 from plaintmart.functions.ratios import percent
 from plaintmart.functions.states import state_name
-from plaintmart.operators.frames import literal_rows
+from plaintmart.operators.frames import count_by, literal_rows, named
 
 TOP_LIST_LENGTH = 10
 NO_CATEGORY = "N/A"
 
 # The labels of the economic periods on the chart.
-_PERIOD_LABEL = """
-    CASE
-        WHEN is_covid_period THEN 'COVID Period (Mar 2020 – Jun 2021)'
-        WHEN is_rate_hike_period THEN 'Rate Hike Period (Mar 2022 – Jul 2023)'
-        ELSE 'Other Period'
-    END"""
-_MONTH_LABEL = "concat(year, '-', lpad(month, 2, '0'))"
-
-
-def _largest_first(counts: DataFrame, label: str) -> DataFrame:
-    return counts.orderBy(col("complaint_count").desc(), col(label).asc_nulls_last())
-
-
-def _count_by(star: DataFrame, *labels: str) -> DataFrame:
-    return star.groupBy(*map(expr, labels)).agg(expr("count(*) AS complaint_count"))
+COVID_LABEL = "COVID Period (Mar 2020 – Jun 2021)"
+RATE_HIKE_LABEL = "Rate Hike Period (Mar 2022 – Jul 2023)"
+OTHER_PERIOD_LABEL = "Other Period"
 
 
 def kpi_summary(star: DataFrame) -> DataFrame:
     """One row: the number of complaints, and the percentages disputed and answered on time."""
-    return star.selectExpr(
-        "count(*) AS total_complaints",
-        f"{percent('count_if(consumer_disputed)', 'count(*)')} AS pct_disputed",
-        f"{percent('count_if(timely_response)', 'count(*)')} AS pct_timely",
+    return star.select(
+        F.count("*").alias("total_complaints"),
+        _percent_with("consumer_disputed").alias("pct_disputed"),
+        _percent_with("timely_response").alias("pct_timely"),
     )
 
 
-def leading_category(count: str) -> str:
-    """An aggregate over rows per ``product_category``: the one with the highest ``count``, or N/A."""
-    leader = f"min(struct(-{count}, product_category IS NULL, product_category)).product_category"
-    return f"if(count({count}) = 0, {literal(NO_CATEGORY)}, {leader})"
-
-
 def top_category(star: DataFrame) -> DataFrame:
-    """One row: the category with the most complaints, and their number. Null can win."""
-    return _count_by(star, "product_category").selectExpr(
-        f"{leading_category('complaint_count')} AS product_category", "coalesce(max(complaint_count), 0) AS cnt"
+    """One row: the category with the most complaints, and their number."""
+    return count_by(star, "product_category").select(
+        leading_category().alias("product_category"), F.zeroifnull(F.max("complaint_count")).alias("cnt")
     )
 
 
 def monthly_volume(star: DataFrame) -> DataFrame:
     """Complaints per month that has any, in time order. Undated ones form a last row of nulls."""
-    months = _count_by(star, "year", "month").selectExpr("*", f"{_MONTH_LABEL} AS period")
-    return months.orderBy(col("period").asc_nulls_last())
+    return count_by(star, "year", "month").withColumn("period", _month_label()).orderBy(F.asc_nulls_last("period"))
 
 
 def top_products(star: DataFrame) -> DataFrame:
     """The products with the most complaints, across sub-products."""
-    return _largest_first(_count_by(star, "product"), "product").limit(TOP_LIST_LENGTH)
+    return _largest_first(count_by(star, "product"), "product").limit(TOP_LIST_LENGTH)
 
 
 def complaints_by_state(star: DataFrame) -> DataFrame:
     """Complaints per state code, largest first."""
-    states = _count_by(star, "state_abbrev").selectExpr(
-        "state_abbrev", f"{state_name('state_abbrev')} AS state_name", "complaint_count"
+    states = count_by(star, "state_abbrev").select(
+        "state_abbrev", state_name("state_abbrev").alias("state_name"), "complaint_count"
     )
     return _largest_first(states, "state_abbrev")
 
 
 def response_breakdown(star: DataFrame) -> DataFrame:
-    """The most frequent company responses, each with the percentage that came on time."""
+    """The most frequent company responses other than null, each with the percentage that came on time."""
     responses = (
-        star.where("company_response IS NOT NULL")
+        star.where(F.isnotnull("company_response"))
         .groupBy("company_response")
-        .agg(
-            expr("count(*) AS complaint_count"),
-            expr(f"{percent('count_if(timely_response)', 'count(*)')} AS timely_rate"),
-        )
+        .agg(F.count("*").alias("complaint_count"), _percent_with("timely_response").alias("timely_rate"))
     )
     return _largest_first(responses, "company_response").limit(TOP_LIST_LENGTH)
 
 
 def economic_period_volume(star: DataFrame) -> DataFrame:
     """Complaints per economic period, largest first and not adjusted for its length."""
-    return _largest_first(_count_by(star, f"{_PERIOD_LABEL} AS period"), "period")
-
-
-# For answering all panels at once: what each one groups by, and how many rows it shows.
-_PANEL_LABELS = {
-    "kpi_summary": "cast(NULL AS string)",
-    "top_category": "product_category",
-    "monthly_volume": _MONTH_LABEL,
-    "top_products": "product",
-    "complaints_by_state": "state_abbrev",
-    "response_breakdown": "company_response",
-    "economic_period_volume": _PERIOD_LABEL,
-}
-_PANEL_LENGTHS = {
-    "kpi_summary": 1,
-    "top_category": 1,
-    "top_products": TOP_LIST_LENGTH,
-    "response_breakdown": TOP_LIST_LENGTH,
-}
+    return _largest_first(count_by(star, _period_label().alias("period")), "period")
 
 
 def all_panels(star: DataFrame) -> DataFrame:
     """The rows of all seven reports, by ``panel`` and ``position``, from a single pass over ``star``."""
+    flags = ["timely_response", "consumer_disputed"]
+    labels = named(
+        kpi_summary=F.lit(None).cast("string"),
+        top_category=F.col("product_category"),
+        monthly_volume=_month_label(),
+        top_products=F.col("product"),
+        complaints_by_state=F.col("state_abbrev"),
+        response_breakdown=F.col("company_response"),
+        economic_period_volume=_period_label(),
+    )
+    panel, count = F.col("panel"), F.col("complaint_count")
     counts = (
-        star.selectExpr(
-            "timely_response", "consumer_disputed", *(f"{label} AS {panel}" for panel, label in _PANEL_LABELS.items())
-        )
-        .unpivot(["timely_response", "consumer_disputed"], None, "panel", "label")
+        star.select(*flags, *labels)
+        .unpivot(flags, None, "panel", "label")
         .groupBy("panel", "label")
-        .agg(
-            expr("count(*) AS complaint_count"),
-            expr("count_if(timely_response) AS timely"),
-            expr("count_if(consumer_disputed) AS disputed"),
-        )
-        .where("panel != 'response_breakdown' OR label IS NOT NULL")
+        .agg(F.count("*").alias("complaint_count"), *(F.count_if(flag).alias(flag) for flag in flags))
+        .where((panel != "response_breakdown") | F.isnotnull("label"))
     )
     # The headline always has its rows. These stand-ins sort after any real row and are then cut off.
     stand_ins = literal_rows(
         star.sparkSession, dict(counts.dtypes), [("kpi_summary", None, 0, 0, 0), ("top_category", NO_CATEGORY, 0, 0, 0)]
     )
-    order = "if(panel = 'monthly_volume', 0, complaint_count) DESC, label NULLS LAST"
-    length = " ".join(f"WHEN {literal(panel)} THEN {rows}" for panel, rows in _PANEL_LENGTHS.items())
+
+    order = [F.when(panel != "monthly_volume", count).desc(), F.asc_nulls_last("label")]
+    length = (
+        F.when(panel.isin("kpi_summary", "top_category"), 1)
+        .when(panel.isin("top_products", "response_breakdown"), TOP_LIST_LENGTH)
+        .otherwise(F.col("position"))
+    )
+    pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in flags)
     return (
         counts.union(stand_ins)
-        .selectExpr(
-            "panel",
-            f"row_number() OVER (PARTITION BY panel ORDER BY {order}) AS position",
+        .select(
+            panel,
+            F.row_number().over(Window.partitionBy(panel).orderBy(*order)).alias("position"),
             "label",
-            "complaint_count",
-            f"""CASE WHEN panel IN ('kpi_summary', 'response_breakdown')
-                THEN {percent("timely", "complaint_count")} END AS pct_timely""",
-            f"CASE WHEN panel = 'kpi_summary' THEN {percent('disputed', 'complaint_count')} END AS pct_disputed",
+            count,
+            F.when(panel.isin("kpi_summary", "response_breakdown"), pct_timely).alias("pct_timely"),
+            F.when(panel == "kpi_summary", pct_disputed).alias("pct_disputed"),
         )
-        .where(f"position <= CASE panel {length} ELSE position END")
+        .where(F.col("position") <= length)
     )
+
+
+def leading_category() -> Column:
+    """An aggregate over rows per ``product_category``: the one with the highest ``complaint_count``, or N/A."""
+    order = F.struct(-F.col("complaint_count"), F.isnull("product_category"), "product_category")
+    return F.when(F.count("*") == 0, NO_CATEGORY).otherwise(F.min_by("product_category", order))
+
+
+def _percent_with(flag: str) -> Column:
+    return percent(F.count_if(flag), F.count("*"))
+
+
+def _month_label() -> Column:
+    return F.concat(F.col("year").cast("string"), F.lit("-"), F.lpad("month", 2, "0"))
+
+
+def _period_label() -> Column:
+    return (
+        F.when(F.col("is_covid_period"), COVID_LABEL)
+        .when(F.col("is_rate_hike_period"), RATE_HIKE_LABEL)
+        .otherwise(OTHER_PERIOD_LABEL)
+    )
+
+
+def _largest_first(counts: DataFrame, label: str) -> DataFrame:
+    return counts.orderBy(F.desc("complaint_count"), F.asc_nulls_last(label))

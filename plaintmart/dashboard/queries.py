@@ -1,4 +1,8 @@
-"""The dashboard's reports as named queries over a data folder."""
+"""The dashboard's reports as named queries over a data folder.
+
+They count the wide rows of the star join, repeats included, that pass a ``Selection``. A single
+report derives those rows straight from the raw table, which is cheaper than building a mart for it.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from plaintmart.models.publishing import store_mart
 from plaintmart.models.queries import live_star_rows, stg_complaints
 from plaintmart.session import checkpoint
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 NO_FILTER = Selection()
 BANKING_AND_DEBT = Selection(categories=("Banking", "Debt"), states=("CA", "FL", "GA", "NY", "TX", ""))
@@ -28,7 +32,10 @@ def _selected(spark: SparkSession, data_dir: str, selection: Selection, as_of: d
 
 
 def filter_options(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the values on offer for the category, year and state filters."""
+    """List the values on offer for the category, year and state filters.
+
+    One row per ``facet`` and non-null ``value`` that has a complaint, numbered in ascending order.
+    """
     return offered_values(live_star_rows(spark, data_dir, as_of))
 
 
@@ -36,7 +43,7 @@ def facet_filter(
     spark: SparkSession, data_dir: str, selection: Selection = BANKING_AND_DEBT, as_of: date = AS_OF
 ) -> DataFrame:
     """List the complaints behind a filter setting."""
-    return _selected(spark, data_dir, selection, as_of).selectExpr(
+    return _selected(spark, data_dir, selection, as_of).select(
         "complaint_id",
         "full_date",
         "year",
@@ -49,21 +56,24 @@ def facet_filter(
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF) -> DataFrame:
-    """Give the headline: total complaints, and the percentages disputed and answered on time."""
+    """Give the headline: total complaints, and the percentages disputed and answered on time.
+
+    Percentages are rounded half up to one decimal, and are null when there is no complaint.
+    """
     return panels.kpi_summary(_selected(spark, data_dir, selection, as_of))
 
 
 def top_category(
     spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
 ) -> DataFrame:
-    """Name the category with the most complaints."""
+    """Name the category with the most complaints, or N/A when there are none."""
     return panels.top_category(_selected(spark, data_dir, selection, as_of))
 
 
 def monthly_volume(
     spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
 ) -> DataFrame:
-    """Count complaints per calendar month."""
+    """Count complaints per calendar month. Empty months are absent, and undated complaints form a null month."""
     return panels.monthly_volume(_selected(spark, data_dir, selection, as_of))
 
 
@@ -77,7 +87,7 @@ def top_products(
 def complaints_by_state(
     spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
 ) -> DataFrame:
-    """Count complaints per state."""
+    """Count complaints per state code, for the map. Those without a state form a row of nulls."""
     return panels.complaints_by_state(_selected(spark, data_dir, selection, as_of))
 
 
@@ -102,18 +112,27 @@ def dashboard_refresh(
     as_of: date = AS_OF,
     location: str | None = None,
 ) -> DataFrame:
-    """Store the mart and answer all seven panels from it for one filter setting."""
+    """Store the mart and answer all seven panels from it for one filter setting.
+
+    One row per ``panel`` and ``position``, with its ``label``, its count and any percentages that the panel shows.
+    """
     mart = build_mart(stg_complaints(spark, data_dir), calendar_until(as_of))
     return panels.all_panels(filter_mart(store_mart(Warehouse(spark, location), mart), selection))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
-    """Store the counts for every combination of the three facets, with subtotals."""
+    """Store the counts for every combination of the three facets, with subtotals.
+
+    Filtered figures can then be summed from this table, without a pass over the complaints.
+    """
     cube = facet_cube(live_star_rows(spark, data_dir, as_of))
     return Warehouse(spark, location).save("summary", "dashboard_cube", cube)
 
 
 def selection_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give the headline figures for every filter setting that users sent."""
+    """Give the headline figures for every filter setting that users sent.
+
+    One row per ``selection_id``, with the number of its lists that do filter and the leading category.
+    """
     cube = checkpoint(facet_cube(live_star_rows(spark, data_dir, as_of)))
     return answer_selections(cube, read_input(spark, data_dir, "filter_selections"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import col
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
-from plaintmart.models.mart import Mart
+from plaintmart.models.mart import FACT_YEAR, Mart
 
 # The column of the wide rows behind each facet.
 FACET_COLUMNS = {"category": "product_category", "year": "year", "state": "state_abbrev"}
@@ -40,46 +40,47 @@ class Selection:
         }
 
 
-def _is_whole_offer(values: list, rows: DataFrame, column: str) -> bool:
-    offered = rows.select(column).dropna()
-    # The search for an unticked value usually ends within the first file.
-    return offered.where(~col(column).isin(values)).isEmpty() and offered.distinct().count() == len(values)
-
-
-def _keep(star: DataFrame, filters: Mapping[str, list], days: DayRange | None) -> DataFrame:
-    for column, values in filters.items():
-        star = star.where(col(column).isin(values))
-    return star.where(days.covers("full_date")) if days else star
-
-
 def filter_star(star: DataFrame, selection: Selection) -> DataFrame:
     """The wide rows that pass ``selection``. On offer are the values that occur in ``star``."""
     return _keep(star, selection.active_filters(dict.fromkeys(FACET_COLUMNS.values(), star)), selection.days)
 
 
 def filter_mart(mart: Mart, selection: Selection) -> DataFrame:
-    """The wide rows of a stored mart that pass ``selection``, without the company, which no panel reads."""
-    tables = mart.tables
+    """The wide rows of a mart that pass ``selection``, without the company, which no panel reads."""
     filters = selection.active_filters(
         {
-            "product_category": tables["dim_product"],
-            "year": mart.star(["dim_date"]),
-            "state_abbrev": tables["dim_geography"],
+            "product_category": mart.dimensions["dim_product"].rows,
+            "year": mart.fact_with_year.withColumnRenamed(FACT_YEAR, "year"),
+            "state_abbrev": mart.dimensions["dim_geography"].rows,
         }
     )
-    if years := filters.get("year"):
-        # Said again on the fact's own key, the years let the scan skip row groups.
-        mart = Mart(mart.dimensions, mart.fact.where(f"date_key BETWEEN {years[0]:d}0101 AND {years[-1]:d}1231"))
+    if years := filters.pop("year", None):
+        mart = mart.of_years(years)
+    if selection.days:
+        mart = mart.of_years(selection.days.years)
     return _keep(mart.star(["dim_date", "dim_product", "dim_geography"]), filters, selection.days)
 
 
 def offered_values(star: DataFrame) -> DataFrame:
     """One row per ``facet`` and ``value`` that occurs, with its ``position`` in the facet's list."""
-    combinations = star.selectExpr(*(f"{column} AS {facet}" for facet, column in FACET_COLUMNS.items())).distinct()
     return (
-        combinations.selectExpr(*(f"cast({facet} AS string)" for facet in FACET_COLUMNS))
+        star.select(*FACET_COLUMNS.values())
+        .distinct()
+        .select(*(F.col(column).cast("string").alias(facet) for facet, column in FACET_COLUMNS.items()))
         .unpivot([], None, "facet", "value")
         .dropna()
         .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY facet ORDER BY value) AS position")
+        .withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("value")))
     )
+
+
+def _is_whole_offer(values: list, rows: DataFrame, column: str) -> bool:
+    offered = rows.select(column).dropna()
+    # The search for an unticked value usually ends within the first file.
+    return offered.where(~F.col(column).isin(values)).isEmpty() and offered.distinct().count() == len(values)
+
+
+def _keep(star: DataFrame, filters: Mapping[str, list], days: DayRange | None) -> DataFrame:
+    for column, values in filters.items():
+        star = star.where(F.col(column).isin(values))
+    return star.where(days.covers("full_date")) if days else star

@@ -1,5 +1 @@
-"""Scalar business rules, each stated once as Spark SQL text.
-
-Text serves ``selectExpr``, ``where`` and view definitions alike, and is evaluated inside the JVM.
-Arguments are column names or SQL expressions.
-"""
+"""Scalar business rules as column expressions. All of them run inside the JVM."""

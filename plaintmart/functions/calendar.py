@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from plaintmart.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def day_literal(day: date) -> Column:
+    """The day as a constant. Unlike ``lit``, this also holds for the early years that junk dates can have."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def time_literal(moment: datetime) -> Column:
+    """The wall-clock time as a constant. Unlike ``lit``, this does not involve the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def is_one_of_days(day: str, days: Collection[date]) -> Column:
+    """True when the date or yyyy-MM-dd expression ``day`` is among ``days``.
+
+    ``isin`` would call the JVM several times per value, and a load can name thousands of days.
+    """
+    listed = ", ".join(f"'{one.isoformat()}'" for one in sorted(days))
+    return F.expr(f"{day} IN ({listed})") if days else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -32,13 +53,15 @@ class DayRange:
         """The days in both ranges."""
         return DayRange(max(self.first, other.first), min(self.last, other.last))
 
-    def covers(self, day: str) -> str:
-        """SQL that is true when the date expression ``day`` lies in the range."""
-        return f"({day} >= {literal(self.first)} AND {day} <= {literal(self.last)})"
+    def covers(self, day: Column | str) -> Column:
+        """True when the date ``day`` lies in the range."""
+        day = F.col(day) if isinstance(day, str) else day
+        return day.between(day_literal(self.first), day_literal(self.last))
 
-    def covers_text(self, text: str) -> str:
+    def covers_text(self, text: str) -> Column:
         """The same for text that starts with a valid yyyy-MM-dd date. A scan can skip row groups by it."""
-        return f"({text} >= '{self.first}' AND {text} < '{self.last.isoformat()[:8]}{self.last.day + 1:02}')"
+        after_last = f"{self.last.isoformat()[:8]}{self.last.day + 1:02}"
+        return (F.col(text) >= self.first.isoformat()) & (F.col(text) < after_last)
 
 
 # The first day that is loaded and reported on, and the most days that the calendar holds.
@@ -49,36 +72,42 @@ MAX_CALENDAR_DAYS = 3650
 COVID_PERIOD = DayRange(date(2020, 3, 1), date(2021, 6, 30))
 RATE_HIKE_PERIOD = DayRange(date(2022, 3, 1), date(2023, 7, 31))
 
+_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+
 
 def calendar_until(as_of: date) -> DayRange:
     """The days of the reporting calendar on ``as_of``."""
     return DayRange(FIRST_DAY, min(as_of, FIRST_DAY + timedelta(MAX_CALENDAR_DAYS - 1)))
 
 
-def date_key(day: str) -> str:
+def date_key(day: str) -> Column:
     """The day as the integer yyyymmdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def date_attributes(day: str) -> dict[str, str]:
-    """What reports know about a day, by column name."""
+def date_attributes(day: str) -> dict[str, Column]:
+    """What reports know about a day, by column name. Weeks are ISO weeks."""
     return {
-        "year": f"year({day})",
-        "quarter": f"quarter({day})",
-        "month": f"month({day})",
-        "month_name": f"date_format({day}, 'MMMM')",
-        "week_of_year": f"weekofyear({day})",
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "week_of_year": F.weekofyear(day),
         "is_covid_period": COVID_PERIOD.covers(day),
         "is_rate_hike_period": RATE_HIKE_PERIOD.covers(day),
     }
 
 
-def period_starts(span: DayRange, unit: str) -> str:
-    """An array with the first day of every 'month' or 'quarter' that ``span`` touches."""
-    if not span.length:
-        return "cast(array() AS array<date>)"
-    months = {"month": 1, "quarter": 3}[unit]
-    return f"sequence(trunc({literal(span.first)}, '{unit}'), {literal(span.last)}, INTERVAL {months} MONTH)"
+def received_in(unit: str) -> Column:
+    """The first day of the 'week', 'month' or 'quarter' of ``date_received``, named as in ``week_start``."""
+    return F.trunc("date_received", unit).alias(f"{unit}_start")
+
+
+def every_period(span: DayRange, unit: str) -> Column:
+    """Repeats a row for each 'month' or 'quarter' that ``span`` touches, under the name of ``received_in``."""
+    first, last = F.trunc(day_literal(span.first), unit), day_literal(span.last)
+    starts = F.sequence(first, last, F.make_ym_interval(months=F.lit(_MONTHS_IN[unit]))) if span.length else F.array()
+    return F.explode(starts.cast("array<date>")).alias(f"{unit}_start")
 
 
 def months_before(day: date, months: int) -> date:
@@ -87,9 +116,9 @@ def months_before(day: date, months: int) -> date:
     return date(year, month + 1, 1)
 
 
-def finished_periods(as_of: date, months: int) -> DayRange:
-    """The calendar up to the quarter (3) or year (12) that is under way on ``as_of``."""
-    return DayRange(FIRST_DAY, months_before(as_of, (as_of.month - 1) % months) - timedelta(1))
+def finished_periods(as_of: date, unit: str) -> DayRange:
+    """The calendar up to the 'quarter' or 'year' that is under way on ``as_of``."""
+    return DayRange(FIRST_DAY, months_before(as_of, (as_of.month - 1) % _MONTHS_IN[unit]) - timedelta(1))
 
 
 def twelve_months_before(day: date) -> DayRange:

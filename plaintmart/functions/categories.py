@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from plaintmart.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The keywords of each category, in order of precedence.
 CATEGORY_KEYWORDS = {
@@ -15,15 +16,31 @@ OTHER_CATEGORY = "Other"
 CATEGORIES = (*CATEGORY_KEYWORDS, OTHER_CATEGORY)
 
 
-def has_keyword(text: str, *keywords: str) -> str:
-    """True when a keyword occurs anywhere in ``text``, in any letter case."""
-    return "(" + " OR ".join(f"contains(lower({text}), {literal(word.lower())})" for word in keywords) + ")"
+def _keyword_sql(product: str, category: str) -> str:
+    return " OR ".join(f"contains(lower({product}), '{keyword}')" for keyword in CATEGORY_KEYWORDS[category])
 
 
-def category_of(product: str, if_null: str | None = OTHER_CATEGORY) -> str:
-    """The first category with a keyword in ``product``, else Other. A null product gives ``if_null``."""
-    rules = " ".join(
-        f"WHEN {has_keyword(product, *keywords)} THEN {literal(category)}"
-        for category, keywords in CATEGORY_KEYWORDS.items()
-    )
-    return f"CASE {rules} WHEN {product} IS NULL THEN {literal(if_null)} ELSE {literal(OTHER_CATEGORY)} END"
+def category_sql(product: str) -> str:
+    """The rule of ``category_of`` as SQL text, which the published enriched view needs."""
+    rules = " ".join(f"WHEN {_keyword_sql(product, category)} THEN '{category}'" for category in CATEGORY_KEYWORDS)
+    return f"CASE {rules} ELSE '{OTHER_CATEGORY}' END"
+
+
+def category_of(product: str) -> Column:
+    """The first category with a keyword anywhere in ``product``, in any letter case; else Other, also for null."""
+    return F.expr(category_sql(product))
+
+
+def has_keyword_of(product: str, category: str) -> Column:
+    """True when ``product`` holds a keyword of ``category``, whether or not an earlier category wins."""
+    return F.expr(_keyword_sql(product, category))
+
+
+def every_category() -> Column:
+    """Repeats a row once for each category, as ``product_category``."""
+    return F.explode(F.lit(list(CATEGORIES))).alias("product_category")
+
+
+def counts_by_category() -> dict[str, Column]:
+    """Aggregates that count the rows of each ``product_category``, by its name in lower case."""
+    return {category.lower(): F.count_if(F.col("product_category") == category) for category in CATEGORIES}

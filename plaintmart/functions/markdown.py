@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from plaintmart.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Rewrite = tuple[str, str]
 
@@ -74,24 +75,24 @@ _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&copy;": "©", "&middot;"
 _WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def _rewrite(text: str, rewrites: Iterable[Rewrite]) -> str:
+def _rewrite(text: Column, rewrites: Iterable[Rewrite]) -> Column:
     for pattern, replacement in rewrites:
-        text = f"regexp_replace({text}, {literal('(?is)' + pattern)}, {literal(replacement)})"
+        text = F.regexp_replace(text, f"(?is){pattern}", replacement)
     return text
 
 
-def _plain_text(text: str) -> str:
+def _plain_text(text: Column) -> Column:
     for entity, character in _ENTITIES.items():
-        text = f"replace({text}, {literal(entity)}, {literal(character)})"
-    return f"coalesce(btrim({text}, {literal(_WHITE_SPACE)}), '')"
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return F.coalesce(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
 
 
-def html_title(html: str) -> str:
+def html_title(html: str) -> Column:
     """The text of the first title element, or '' without one."""
-    pattern = literal("(?is)" + _element("title"))
-    return _plain_text(f"regexp_extract({_rewrite(html, [_UNRENDERED])}, {pattern}, 2)")
+    rendered = _rewrite(F.col(html), [_UNRENDERED])
+    return _plain_text(F.regexp_extract(rendered, f"(?is){_element('title')}", 2))
 
 
-def html_to_markdown(html: str) -> str:
+def html_to_markdown(html: str) -> Column:
     """The content of a page as Markdown, without its head, menus and footer; '' for null."""
-    return _plain_text(_rewrite(html, [_UNRENDERED, *_PAGE_FURNITURE, *_MARKUP]))
+    return _plain_text(_rewrite(F.col(html), [_UNRENDERED, *_PAGE_FURNITURE, *_MARKUP]))

@@ -1,26 +1,55 @@
-"""Typing of raw text. No value makes these fail: what does not parse becomes null."""
+"""Typing of raw text. No value makes these rules fail: what does not parse becomes null.
+
+The published staging view needs the rules as SQL text, so each is stated once in a ``*_sql``
+function and wrapped as a ``Column`` for the jobs. All of them take column names.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Spark's casts are more lenient than the feed's formats ('2024' is a date to them), and a failed
 # cast costs an exception, so a pattern admits the text first.
-_INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
+_INTEGER = r"^\s*+[+-]?[0-9]++\s*+\z"
 _LEADING_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def parse_id(text: str) -> str:
-    """A 64-bit integer from an optional sign and ASCII digits, with white space around them."""
+def id_sql(text: str) -> str:
+    """The rule of ``parse_id``."""
     return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint) END"
 
 
-def parse_day(text: str) -> str:
-    """The date in the first ten characters, as yyyy-MM-dd. Time and offset are ignored."""
+def day_sql(text: str) -> str:
+    """The rule of ``parse_day``."""
     return f"CASE WHEN {text} RLIKE r'{_LEADING_DATE}' THEN try_cast(left({text}, 10) AS date) END"
 
 
-def is_yes(text: str) -> str:
-    """True for 'yes' in any letter case, untrimmed; false for all else, null included."""
+def yes_sql(text: str) -> str:
+    """The rule of ``is_yes``."""
     return f"(lower({text}) <=> 'yes')"
 
 
-def is_filled(*texts: str) -> str:
+def filled_sql(text: str) -> str:
+    """The rule of ``is_filled``."""
+    return f"({text} IS NOT NULL AND {text} != '')"
+
+
+def parse_id(text: str) -> Column:
+    """A 64-bit integer from an optional sign and ASCII digits, with white space allowed around them."""
+    return F.expr(id_sql(text))
+
+
+def parse_day(text: str) -> Column:
+    """The date in the first ten characters, as yyyy-MM-dd. Time and offset are ignored."""
+    return F.expr(day_sql(text))
+
+
+def is_yes(text: str) -> Column:
+    """True for 'yes' in any letter case, untrimmed; false for all else, null included."""
+    return F.expr(yes_sql(text))
+
+
+def is_filled(*texts: str) -> Column:
     """True when none of the texts is null or empty; never null. White space counts as text."""
-    return "(" + " AND ".join(f"{text} IS NOT NULL AND {text} != ''" for text in texts) + ")"
+    return F.expr(" AND ".join(map(filled_sql, texts)))

@@ -1,19 +1,27 @@
-"""Arithmetic on counts that floating point would get subtly wrong."""
+"""Arithmetic on counts that plain floating point would get subtly wrong."""
 
+from __future__ import annotations
 
-def percent(part: str, whole: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def percent(part: Column, whole: Column) -> Column:
     """``part`` of ``whole`` in percent, rounded once, half up, to one decimal; null if ``whole`` is 0.
 
     Integer division keeps the tie in 23 of 80 (28.75), which a double sees just below the half.
     """
-    return f"(((2000 * ({part}) + ({whole})) DIV nullif(2 * ({whole}), 0)) / 10D)"
+    tenths = F.call_function("div", 2000 * part + whole, F.nullifzero(2 * whole))
+    return tenths / 10
 
 
-def per_100k(count: str, population: str) -> str:
+def per_100k(count: str, population: str) -> Column:
     """``count`` per 100,000 residents; null unless the population is above 0."""
-    return f"CASE WHEN {population} > 0 THEN 100000D * {count} / {population} END"
+    residents = F.col(population)
+    return F.when(residents > 0, 100_000.0 * F.col(count) / residents)
 
 
-def ratio_exceeds(part: str, whole: str, other_part: str, other_whole: str) -> str:
-    """True when part / whole is above other_part / other_whole, exactly. Both wholes are positive."""
-    return f"(cast({part} AS decimal(19)) * {other_whole} > cast({other_part} AS decimal(19)) * {whole})"
+def ratio_exceeds(ratio: tuple[str, str], other: tuple[str, str]) -> Column:
+    """Whether one (part, whole) pair of columns is the greater fraction, exactly. Both wholes are positive."""
+    (part, whole), (other_part, other_whole) = ratio, other
+    return F.col(part).cast("decimal(19)") * F.col(other_whole) > F.col(other_part).cast("decimal(19)") * F.col(whole)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from plaintmart.functions.literals import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 OTHER_REGION = "Other"
 
@@ -80,15 +81,16 @@ STATE_NAMES = {code: name for states in STATES_BY_REGION.values() for code, name
 STATE_REGIONS = {code: region for region, states in STATES_BY_REGION.items() for code in states}
 
 
-def _look_up(table: Mapping[str, str], code: str) -> str:
-    return f"map_from_arrays(array({literals(table)}), array({literals(table.values())}))[{code}]"
+def _look_up(table: Mapping[str, str], code: str) -> Column:
+    entries = ",".join(f"{key}:{value}" for key, value in table.items())
+    return F.str_to_map(F.lit(entries))[F.col(code)]
 
 
-def state_name(code: str) -> str:
+def state_name(code: str) -> Column:
     """The full name of the state. An unlisted code is its own name."""
-    return f"coalesce({_look_up(STATE_NAMES, code)}, {code})"
+    return F.coalesce(_look_up(STATE_NAMES, code), code)
 
 
-def state_region(code: str) -> str:
-    """The region of the state: Other for an unlisted code, null for a null one."""
-    return f"nvl2({code}, coalesce({_look_up(STATE_REGIONS, code)}, {literal(OTHER_REGION)}), NULL)"
+def state_region(code: str) -> Column:
+    """The region of the state, and Other for anything that is not a listed code."""
+    return F.coalesce(_look_up(STATE_REGIONS, code), F.lit(OTHER_REGION))

@@ -5,24 +5,40 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from plaintmart.functions.literals import literal
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What separates words, besides the space.
+_SEPARATORS = '\n\r\t.,;:!?"()'
 
 
 def _standing_alone(phrases: Iterable[str]) -> str:
     """A pattern for the phrases in any ASCII letter case, with no ASCII letter or digit on either side."""
-    return literal(f"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, phrases))})(?![a-z0-9])")
+    return f"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, phrases))})(?![a-z0-9])"
 
 
-def mentions(text: str, phrase: str) -> str:
+def mentions(text: str, phrase: str) -> Column:
     """True when ``phrase`` stands alone in ``text``. A plain search first spares most texts the pattern."""
-    return f"(contains(lower({text}), {literal(phrase.lower())}) AND {text} RLIKE {_standing_alone([phrase])})"
+    return F.lower(text).contains(phrase.lower()) & F.col(text).rlike(_standing_alone([phrase]))
 
 
-def occurrences(text: str, words: Iterable[str]) -> str:
+def occurrences(text: str, words: Iterable[str]) -> Column:
     """An array with one lower-case element for each time that one of the ``words`` stands alone in ``text``."""
-    return f"transform(regexp_extract_all({text}, {_standing_alone(words)}, 0), found -> lower(found))"
+    return F.transform(F.regexp_extract_all(text, F.lit(_standing_alone(words)), 0), F.lower)
+
+
+def words_of(text: str) -> Column:
+    """The pieces of ``text`` between white space and punctuation, in lower case and in order.
+
+    Plain replacements and a split on one character cost a fraction of what a regular expression does.
+    """
+    spaced, space = F.lower(text), F.lit(" ")
+    for separator in _SEPARATORS:
+        spaced = F.replace(spaced, F.lit(separator), space)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def letter_runs(text: str, min_length: int = 1) -> str:
-    """The runs of letters in ``text``, in lower case and in order."""
-    return rf"regexp_extract_all(lower({text}), r'\p{{L}}{{{min_length:d},}}+', 0)"
+def stop_words() -> Column:
+    """An array of the English words that say nothing about a subject."""
+    return F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")

@@ -8,9 +8,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from plaintmart.operators.lookups import Lookup
 from plaintmart.session import checkpoint
 
 FEATURES = ["company_response", "product_category", "submitted_via", "timely_response", "has_narrative"]
@@ -32,40 +33,44 @@ class DisputeModel:
     """
 
     regression: PipelineModel | None
-    company_offsets: DataFrame
+    company_offsets: Lookup
 
     @classmethod
     def fit(cls, enriched: DataFrame) -> DisputeModel:
         """Learn from ``consumer_disputed``. The complaints are read once; the fit iterates over their counts."""
-        tallies = [expr("count(*) AS complaints"), expr("count_if(consumer_disputed) AS disputes")]
+        tallies = [F.count("*").alias("complaints"), F.count_if("consumer_disputed").alias("disputes")]
         cells = checkpoint(enriched.groupBy("company", *FEATURES).agg(*tallies))
         regression = _fit_regression(cells)
-        offset = f"sum(disputes - complaints * p) / (sum(complaints * p * (1 - p)) + {_COMPANY_PENALTY}D)"
-        offsets = (
-            _with_log_odds(cells.where("company IS NOT NULL"), regression)
-            .selectExpr("*", "1 / (1 + exp(-log_odds)) AS p")
-            .groupBy("company")
-            .agg(expr(f"{offset} AS company_offset"))
-        )
-        return cls(regression, offsets)
+
+        chance = _logistic(F.col("log_odds"))
+        expected = F.col("complaints") * chance
+        offset = F.sum(F.col("disputes") - expected) / (F.sum(expected * (1 - chance)) + _COMPANY_PENALTY)
+        companies = _with_log_odds(cells.where(F.isnotnull("company")), regression).groupBy("company")
+        return cls(regression, Lookup.measured(companies.agg(offset.alias("company_offset")), "company"))
 
     def score(self, enriched: DataFrame) -> DataFrame:
         """Add ``risk``, between 0 and 1. Missing and unseen values simply add nothing to the odds."""
-        risk = "round(1 / (1 + exp(-log_odds - coalesce(company_offset, 0))), 9) AS risk"
-        scored = _with_log_odds(enriched, self.regression).join(self.company_offsets, "company", "left")
-        return scored.selectExpr(*enriched.columns, risk)
+        risk = F.round(_logistic(F.col("log_odds") + F.zeroifnull("company_offset")), 9)
+        scored = _with_log_odds(enriched, self.regression).join(self.company_offsets.for_join(), "company", "left")
+        return scored.select(*enriched.columns, risk.alias("risk"))
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _fit_regression(cells: DataFrame) -> PipelineModel | None:
-    complaints = cells.selectExpr("sum(complaints)").collect()[0][0]
+    """Fit on two weighted examples per combination of features. Without complaints there is no model."""
+    [(complaints,)] = cells.select(F.sum("complaints")).collect()
     if not complaints:
         return None
-    labels = f"stack(2, 1D, disputes + {_TRACE_WEIGHT}D, 0D, complaints - disputes + {_TRACE_WEIGHT}D)"
+    by_label = F.array(F.sum("complaints") - F.sum("disputes"), F.sum("disputes"))
     examples = checkpoint(
         cells.groupBy(*FEATURES)
-        .agg(expr("sum(complaints) AS complaints"), expr("sum(disputes) AS disputes"))
+        .agg(by_label.alias("by_label"))
         .sortWithinPartitions(*FEATURES)
-        .selectExpr(*FEATURES, f"{labels} AS (label, weight)")
+        .select(*FEATURES, F.posexplode("by_label").alias("label", "weight"))
+        .withColumn("weight", F.col("weight") + _TRACE_WEIGHT)
     )
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = LogisticRegression(
@@ -76,5 +81,5 @@ def _fit_regression(cells: DataFrame) -> PipelineModel | None:
 
 def _with_log_odds(rows: DataFrame, regression: PipelineModel | None) -> DataFrame:
     if regression is None:
-        return rows.selectExpr("*", "0D AS log_odds")
-    return regression.transform(rows).withColumn("log_odds", vector_to_array(expr("rawPrediction"))[1])
+        return rows.withColumn("log_odds", F.lit(0.0))
+    return regression.transform(rows).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])

@@ -11,13 +11,12 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.analytics.markets import DAYS_AFTER, IS_MORTGAGE
-from plaintmart.functions.calendar import DayRange, months_before
-from plaintmart.functions.literals import literals
-from plaintmart.operators.frames import fill_grid
+from plaintmart.analytics.mortgages import DAYS_AFTER, is_mortgage
+from plaintmart.functions.calendar import DayRange, day_literal, months_before
+from plaintmart.operators.frames import count_by, fill_grid
 from plaintmart.session import checkpoint, concurrently
 
 RECENT_DAYS = 31
@@ -42,60 +41,63 @@ def forecast_mortgage_volume(
 ) -> DataFrame:
     """Per state and origin: the recent count, the forecast, and the actual count once it is known."""
     states = states.select("state")
-    counts = checkpoint(
-        staged.groupBy(expr(f"CASE WHEN {IS_MORTGAGE} THEN state END AS state"), "date_received").count()
-    )
+    # Other complaints count under a null state. They only tell how far the data reaches.
+    counts = checkpoint(count_by(staged, F.when(is_mortgage(), F.col("state")).alias("state"), "date_received"))
     daily = counts.join(states, "state", "left_semi")
 
-    # Both series have at most one row per day of this span.
+    all_origins = F.array(*map(day_literal, origins))
+    forecasts = F.map_from_arrays(all_origins, F.lit(np.array(_national_forecasts(daily, decisions, origins))))
+    grid = states.select("state", F.explode(forecasts).alias("origin", "national"))
+    by_origin = _state_counts(daily.withColumn("origin", F.explode(all_origins)))
+
+    is_known = F.date_add("origin", DAYS_AFTER[-1]) <= counts.select(F.max("date_received")).scalar()
+    share = F.col("usual_count") / F.greatest(F.sum("usual_count").over(Window.partitionBy("origin")), F.lit(1))
+    return fill_grid(by_origin, grid, ["state", "origin"]).select(
+        "state",
+        "origin",
+        "recent_count",
+        F.when(is_known, F.col("coming_count")).alias("actual_count"),
+        (F.col("national") * share).alias("predicted_count"),
+    )
+
+
+def _national_forecasts(daily: DataFrame, decisions: DataFrame, origins: Sequence[date]) -> list[float]:
+    """One forecast per origin. Both series that it rests on have at most one value per day of ``history``."""
     history = DayRange(min(origins) - timedelta(_HISTORY_DAYS + DAYS_AFTER[-1]), max(origins))
     nation, changes = concurrently(
-        staged.sparkSession,
-        daily.where(history.covers("date_received")).groupBy("date_received").sum("count").collect,
+        daily.sparkSession,
+        daily.where(history.covers("date_received")).groupBy("date_received").sum("complaint_count").collect,
         decisions.where(history.covers("decided_on")).select("decided_on", "change_bp").collect,
     )
-    totals = ", ".join(literals([origin, national_forecast(dict(nation), dict(changes), origin)]) for origin in origins)
-
-    grid = states.selectExpr("state", f"explode(map({totals})) AS (origin, national)")
-    is_known = f"date_add(origin, {DAYS_AFTER[-1]}) <= latest"
-    return (
-        fill_grid(_state_counts(daily, origins), grid, ["state", "origin"])
-        .withColumn("latest", counts.selectExpr("max(date_received)").scalar())
-        .selectExpr(
-            "state",
-            "origin",
-            "recent_count",
-            f"CASE WHEN {is_known} THEN coming_count END AS actual_count",
-            "national * usual_count / greatest(sum(usual_count) OVER (PARTITION BY origin), 1) AS predicted_count",
-        )
-    )
+    return [national_forecast(dict(nation), dict(changes), origin) for origin in origins]
 
 
-def _state_counts(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """Per state and origin: the recent count, the count to be forecast, and the usual count.
+def _state_counts(daily: DataFrame) -> DataFrame:
+    """Per state and ``origin``: the recent count, the count to be forecast, and the usual count.
 
     For the last, each block is capped near three times the median block, so that a past burst
     does not inflate the state's share for years.
     """
-    median = f"coalesce(get(sort_array(blocks, false), {_BLOCKS // 2}), 0)"
+    age, count = F.datediff("origin", "date_received"), F.col("complaint_count")
+    median = F.zeroifnull(F.get(F.sort_array("blocks", asc=False), _BLOCKS // 2))
+    usual = F.aggregate("blocks", F.lit(0).cast("bigint"), lambda total, block: total + F.least(block, "cap"))
     return (
-        daily.selectExpr("*", f"explode(array({literals(origins)})) AS origin")
-        .selectExpr("state", "origin", "count", "datediff(origin, date_received) AS age")
-        .where(f"age BETWEEN {-DAYS_AFTER[-1]} AND {_BLOCKS * _BLOCK_DAYS - 1}")
-        .groupBy("state", "origin", expr(f"floor(age / {_BLOCK_DAYS}) AS block"))
+        daily.where(age.between(-DAYS_AFTER[-1], _BLOCKS * _BLOCK_DAYS - 1))
+        .groupBy("state", "origin", F.floor(age / _BLOCK_DAYS).alias("block"))
         .agg(
-            expr("sum(count) AS count"),
-            expr(f"sum(count) FILTER (WHERE age BETWEEN 0 AND {RECENT_DAYS - 1}) AS recent"),
-            expr(f"sum(count) FILTER (WHERE age <= {-DAYS_AFTER[0]}) AS coming"),
+            F.sum(count).alias("complaint_count"),
+            F.sum(F.when(age.between(0, RECENT_DAYS - 1), count)).alias("recent"),
+            F.sum(F.when(age <= -DAYS_AFTER[0], count)).alias("coming"),
         )
         .groupBy("state", "origin")
         .agg(
-            expr("sum(recent) AS recent_count"),
-            expr("sum(coming) AS coming_count"),
-            expr("collect_list(count) FILTER (WHERE block >= 0) AS blocks"),
+            F.sum("recent").alias("recent_count"),
+            F.sum("coming").alias("coming_count"),
+            F.collect_list(F.when(F.col("block") >= 0, count)).alias("blocks"),
         )
-        .selectExpr("*", f"3 * {median} + 3 AS cap")
-        .selectExpr("* EXCEPT (blocks, cap)", "aggregate(blocks, 0L, (sum, n) -> sum + least(n, cap)) AS usual_count")
+        .withColumn("cap", 3 * median + 3)
+        .withColumn("usual_count", usual)
+        .drop("blocks", "cap")
     )
 
 

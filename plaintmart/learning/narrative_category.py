@@ -1,46 +1,89 @@
-"""The product category, predicted from nothing but the consumer's narrative."""
+"""The product category, predicted from nothing but the consumer's narrative.
+
+The model is multinomial naive Bayes. Training is one word count, and predicting is a join of words
+to their weights and a sum, all in generated code. That is several times faster than building a
+feature vector for each narrative.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plaintmart.functions.categories import CATEGORIES
+from plaintmart.functions.words import words_of
+from plaintmart.operators.frames import count_by, spread
+from plaintmart.session import checkpoint
 
-from plaintmart.functions.literals import literals
-from plaintmart.functions.words import letter_runs
+# The model knows the most used words, each by a 64-bit hash, so its size is bounded whatever the input.
+MAX_VOCABULARY = 1 << 18
 
-_HASH_BUCKETS = 1 << 16
+_NARRATIVE = "consumer_complaint_narrative"
+_SMOOTHING = 0.1
 
-# Most buckets are empty, and heavier smoothing would drown the words of the smaller categories.
-_SMOOTHING = 0.01
+# Weights are whole numbers, so that their sum does not depend on the order of adding.
+_WEIGHT_SCALE = 10_000
 
 
 @dataclass(frozen=True)
 class NarrativeClassifier:
-    """Multinomial naive Bayes on hashed word counts: one pass to train, and a model of fixed size."""
+    """The ``categories`` seen in training, and per word its log likelihood in a column for each.
+
+    Every narrative also holds the null word once, whose weights are the categories' log priors.
+    """
 
     categories: tuple[str, ...]
-    model: NaiveBayesModel | None
+    weights: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> NarrativeClassifier:
         """Learn ``product_category`` from enriched complaints that have a narrative."""
-        categories = tuple(sorted(row[0] for row in labelled.select("product_category").distinct().collect()))
-        if not categories:
-            return cls((), None)
-        label = f"array_position(array({literals(categories)}), product_category) - 1D AS label"
-        return cls(categories, NaiveBayes(smoothing=_SMOOTHING).fit(_with_word_counts(labelled.selectExpr("*", label))))
+        words = _words(labelled, F.col("product_category"))
+        is_prior, uses = F.col("word") == F.xxhash64(F.lit(None)), F.col("uses")
+        in_category = (F.sum(F.when(F.col("product_category") == name, uses)).alias(name) for name in CATEGORIES)
+        counts = checkpoint(
+            count_by(words, "word", "product_category", name="uses")
+            .groupBy("word")
+            .agg(F.sum(uses).alias("uses"), *in_category)
+            .orderBy(is_prior.desc(), uses.desc(), "word")
+            .limit(MAX_VOCABULARY)
+            .fillna(0)
+        )
+        smoothed = {name: F.col(name) + F.when(is_prior, 0).otherwise(_SMOOTHING) for name in CATEGORIES}
+        sums = counts.groupBy(is_prior).agg(*(F.sum(count).alias(name) for name, count in smoothed.items()))
+        totals = {row[0]: row.asDict() for row in sums.collect()}
+        narratives, all_words = totals.get(True, {}), totals.get(False, {})
+
+        def weight(category: str) -> Column:
+            total = F.when(is_prior, narratives[category]).otherwise(all_words.get(category))
+            return (F.log(smoothed[category] / total) * _WEIGHT_SCALE).cast("bigint").alias(category)
+
+        categories = tuple(category for category in CATEGORIES if narratives.get(category))
+        return cls(categories, counts.select("word", *map(weight, categories)))
 
     def predict(self, complaints: DataFrame) -> DataFrame:
-        """Add ``predicted_category``: one seen in training, or null if there was nothing to train on."""
-        if self.model is None:
-            return complaints.selectExpr("*", "cast(NULL AS string) AS predicted_category")
-        category = f"array({literals(self.categories)})[cast(prediction AS int)] AS predicted_category"
-        return self.model.transform(_with_word_counts(complaints)).selectExpr(*complaints.columns, category)
+        """Add ``predicted_category``: one seen in training, or null if there was nothing to train on.
+
+        Copies of a narrative are scored together under its digest, so no text is shuffled.
+        """
+        if not self.categories:
+            return complaints.withColumn("predicted_category", F.lit(None).cast("string"))
+        digest = F.unhex(F.md5(_NARRATIVE)).alias("digest")
+        scores = F.array(*(F.struct(F.sum(name).alias("score"), F.lit(name).alias("name")) for name in self.categories))
+        predictions = checkpoint(
+            _words(complaints, digest)
+            .join(F.broadcast(self.weights), "word")
+            .groupBy("digest")
+            .agg(F.array_max(scores)["name"].alias("predicted_category"))
+        )
+        predicted = complaints.select("*", digest).join(predictions, "digest", "left")
+        return predicted.select(*complaints.columns, "predicted_category")
 
 
-def _with_word_counts(complaints: DataFrame) -> DataFrame:
-    words = complaints.selectExpr("*", f"{letter_runs('consumer_complaint_narrative')} AS words")
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS).transform(words)
+def _words(complaints: DataFrame, owner: Column) -> DataFrame:
+    """One row with the hashed ``word`` for each word of each narrative, and one for its null word."""
+    narratives = spread(complaints.select(owner, _NARRATIVE))
+    words = narratives.withColumn("word", F.explode_outer(F.array_append(words_of(_NARRATIVE), None)))
+    return words.withColumn("word", F.xxhash64("word")).drop(_NARRATIVE)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaintmart.defaults import AS_OF
-from plaintmart.functions.calendar import calendar_until
-from plaintmart.functions.literals import literal
+from plaintmart.functions.calendar import calendar_until, day_literal
 from plaintmart.functions.parsing import is_filled
 from plaintmart.learning import themes
 from plaintmart.learning.dispute_risk import DisputeModel
@@ -17,24 +17,33 @@ from plaintmart.learning.narrative_category import NarrativeClassifier
 from plaintmart.learning.segments import market_profiles, segment_markets
 from plaintmart.learning.timeliness import adjusted_timeliness
 from plaintmart.models.queries import int_complaints_enriched, stg_complaints
-from plaintmart.operators.frames import spread
 from plaintmart.sources.inputs import read_input
 
 TRAINED_BEFORE = date(2025, 1, 1)
 
 
 def adjusted_company_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare companies' timeliness after allowing for their products and for how few complaints they have."""
+    """Compare companies' timeliness after allowing for their products and for how few complaints they have.
+
+    One row per company, with its plain ``timely_rate`` and the ``adjusted_rate``, which is not clipped to 1.
+    """
     return adjusted_timeliness(stg_complaints(spark, data_dir))
 
 
 def market_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Cluster three-digit ZIP areas by their mix of categories, so that similar ones can share a campaign."""
+    """Cluster three-digit ZIP areas by their mix of categories, so that similar ones can share a campaign.
+
+    One row per area with at least ten complaints: its five shares, its segment and its distance from the centre.
+    """
     return segment_markets(market_profiles(int_complaints_enriched(spark, data_dir)), segments)
 
 
 def mortgage_volume_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Forecast each state's mortgage complaints from the last 24 month ends, beside what then happened."""
+    """Forecast each state's mortgage complaints from the last 24 month ends, beside what then happened.
+
+    ``predicted_count`` and ``actual_count`` cover the days 30 to 60 after the ``origin``.
+    ``recent_count``, of the 31 days up to it, is the naive forecast to beat.
+    """
     return forecast_mortgage_volume(
         stg_complaints(spark, data_dir),
         read_input(spark, data_dir, "rate_decisions"),
@@ -44,29 +53,36 @@ def mortgage_volume_forecast(spark: SparkSession, data_dir: str, as_of: date = A
 
 
 def dispute_risk_model(spark: SparkSession, data_dir: str, trained_before: date = TRAINED_BEFORE) -> DataFrame:
-    """Learn from earlier complaints which ones get disputed, and score the later ones."""
+    """Learn from earlier complaints which ones get disputed, and score the later ones.
+
+    A high ``risk`` marks a consumer who may be ready to switch provider. Undated complaints are not used.
+    """
     enriched = int_complaints_enriched(spark, data_dir)
-    model = DisputeModel.fit(enriched.where(f"date_received < {literal(trained_before)}"))
-    return model.score(enriched.where(f"date_received >= {literal(trained_before)}")).selectExpr(
-        "complaint_id", "date_received", "company_response", "consumer_disputed", "risk"
-    )
+    is_earlier = F.col("date_received") < day_literal(trained_before)
+    scored = DisputeModel.fit(enriched.where(is_earlier)).score(enriched.where(~is_earlier))
+    return scored.select("complaint_id", "date_received", "company_response", "consumer_disputed", "risk")
 
 
 def narrative_category_model(spark: SparkSession, data_dir: str, trained_before: date = TRAINED_BEFORE) -> DataFrame:
-    """Learn categories from earlier narratives, and predict them for later, undated and productless ones."""
-    narratives = int_complaints_enriched(spark, data_dir).where("has_narrative")
-    is_labelled = is_filled("product")
-    is_training = f"({is_labelled} AND (date_received < {literal(trained_before)}) <=> true)"
-    classifier = NarrativeClassifier.fit(spread(narratives.where(is_training)))
-    return classifier.predict(spread(narratives.where(f"NOT {is_training}"))).selectExpr(
-        "complaint_id",
-        "date_received",
-        f"CASE WHEN {is_labelled} THEN product_category END AS product_category",
-        "predicted_category",
+    """Learn categories from earlier narratives, and predict them for later, undated and productless ones.
+
+    ``product_category`` is what the keyword rules say, to cross-check them; it is null without a product.
+    """
+    narratives = (
+        int_complaints_enriched(spark, data_dir)
+        .where("has_narrative")
+        .withColumn("product_category", F.when(is_filled("product"), F.col("product_category")))
+        .select("complaint_id", "date_received", "product_category", "consumer_complaint_narrative")
     )
+    is_earlier = (F.col("date_received") < day_literal(trained_before)).eqNullSafe(True)
+    is_training = is_earlier & F.isnotnull("product_category")
+    classifier = NarrativeClassifier.fit(narratives.where(is_training))
+    return classifier.predict(narratives.where(~is_training)).drop("consumer_complaint_narrative")
 
 
 def narrative_themes(spark: SparkSession, data_dir: str, count: int = 10, as_of: date = AS_OF) -> DataFrame:
-    """Discover recurring themes in the narratives, and follow their weight by quarter and category."""
-    narratives = spread(int_complaints_enriched(spark, data_dir).where("has_narrative"))
-    return themes.narrative_themes(narratives, calendar_until(as_of), count)
+    """Discover recurring themes in the narratives, and follow their weight by quarter and category.
+
+    One row per theme, category and quarter, with the theme's leading ``terms`` and its share of all mentions there.
+    """
+    return themes.narrative_themes(int_complaints_enriched(spark, data_dir), calendar_until(as_of), count)

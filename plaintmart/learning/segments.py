@@ -1,73 +1,58 @@
-"""Segments of local markets with a similar mix of complaint categories.
-
-A market is a three-digit ZIP prefix, so any number of complaints comes down to at most 1,000
-profiles. Only these are collected, to place the centres; all else happens on the cluster.
-"""
+"""Segments of local markets with a similar mix of complaint categories. A market is a three-digit ZIP prefix."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from plaintmart.functions.categories import CATEGORIES
-from plaintmart.functions.literals import literal
-from plaintmart.operators.frames import literal_rows
+from plaintmart.functions.categories import CATEGORIES, counts_by_category
 from plaintmart.session import checkpoint
 
-_SHARES = [category.lower() for category in CATEGORIES]
-_STARTS = 10
+SHARES = [category.lower() for category in CATEGORIES]
+
+_MAX_STARTS = 20
 _MAX_STEPS = 300
 
 
 def market_profiles(enriched: DataFrame, min_complaints: int = 10) -> DataFrame:
     """Per market with enough complaints: their number, and each category's share of them."""
-    shares = (f"count_if(product_category = {literal(name)}) / count(*) AS {name.lower()}" for name in CATEGORIES)
+    complaints = F.count("*")
+    shares = ((count / complaints).alias(name) for name, count in counts_by_category().items())
     return (
-        enriched.where("zip_code RLIKE '^[0-9]{3}'")
-        .groupBy(expr("left(zip_code, 3) AS zip3"))
-        .agg(expr("count(*) AS complaint_count"), *map(expr, shares))
-        .where(f"complaint_count >= {min_complaints:d}")
+        enriched.where(F.col("zip_code").rlike("^[0-9]{3}"))
+        .groupBy(F.substring("zip_code", 1, 3).alias("zip3"))
+        .agg(complaints.alias("complaint_count"), *shares)
+        .where(F.col("complaint_count") >= min_complaints)
     )
 
 
 def segment_markets(profiles: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Add each market's ``segment``, numbered from the largest, and its ``distance`` from that segment's centre."""
-    profiles = checkpoint(profiles)
-    markets = sorted(profiles.select("zip3", *_SHARES).collect())
-    labels = k_means(np.array([market[1:] for market in markets]), segments, seed) if markets else []
-    assigned = literal_rows(
-        profiles.sparkSession,
-        {"zip3": "string", "segment": "int"},
-        ((market.zip3, int(label) + 1) for market, label in zip(markets, labels, strict=True)),
-    )
-    squares = " + ".join(f"pow({share} - avg({share}) OVER (PARTITION BY segment), 2)" for share in _SHARES)
-    return profiles.join(broadcast(assigned), "zip3").selectExpr("*", f"sqrt({squares}) AS distance")
-
-
-def k_means(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """Labels from 0, largest cluster first. No cluster is empty, and equal points share a label."""
-    distinct, position, copies = np.unique(points, axis=0, return_inverse=True, return_counts=True)
-    clusters = min(clusters, len(distinct))
-    random = np.random.default_rng(seed)
-    fits = [_settle(distinct, copies, random.choice(distinct, clusters, replace=False)) for _ in range(_STARTS)]
-    _, labels = min(fits, key=lambda fit: fit[0])
-    by_size = np.argsort(-np.bincount(labels, copies), kind="stable")
-    return np.argsort(by_size)[labels][position]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration on distinct points. Returns the sum of squared distances and the labels."""
-    clusters = range(len(centres))
-    previous = None
-    for _ in range(_MAX_STEPS):
-        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-        labels, misfit = squares.argmin(axis=1), squares.min(axis=1)
-        for empty in np.setdiff1d(clusters, labels):
-            can_move = np.bincount(labels)[labels] > 1
-            labels[np.where(can_move, misfit, -1).argmax()] = empty
-        if np.array_equal(labels, previous):
-            break
-        previous = labels
-        centres = np.array([np.average(points[labels == c], axis=0, weights=weights[labels == c]) for c in clusters])
-    return float(weights @ misfit), labels
+    """Add each market's ``segment``, numbered from the largest, and its ``distance`` from that segment's centre.
+
+    No segment is empty, so there are fewer if the distinct profiles don't suffice. The same
+    profiles and ``seed`` always give the same rows.
+    """
+    # There are at most 1,000 markets. In two sorted slices, no order of arrival can change a sum.
+    profiles = checkpoint(profiles.repartition(2, "zip3").sortWithinPartitions("zip3"))
+    segments = min(segments, profiles.select(*SHARES).distinct().count())
+    assigned = _k_means(profiles, segments, seed) if segments > 1 else profiles.withColumn("segment", F.lit(1))
+
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    segment = Window.partitionBy("segment").orderBy("zip3").rowsBetween(*whole)
+    squares = sum((F.col(share) - F.avg(share).over(segment)) ** 2 for share in SHARES)
+    return assigned.withColumn("distance", F.sqrt(squares))
+
+
+def _k_means(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add ``segment``. Now and then a start leaves a cluster empty; the next seed is then tried."""
+    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
+    for start in range(_MAX_STARTS):
+        model = KMeans(k=segments, seed=seed + start, maxIter=_MAX_STEPS, tol=0.0).fit(points)
+        sizes = model.summary.clusterSizes
+        if all(sizes):
+            largest_first = sorted(range(segments), key=lambda cluster: -sizes[cluster])
+            number = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int")
+            return model.transform(points).select(*profiles.columns, number.alias("segment"))
+    raise RuntimeError(f"None of {_MAX_STARTS} starts gave {segments} segments.")

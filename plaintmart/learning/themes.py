@@ -10,16 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, col, expr
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
-from plaintmart.functions.literals import one_of
-from plaintmart.functions.words import letter_runs
-from plaintmart.operators.frames import literal_rows
-from plaintmart.session import cached, checkpoint
+from plaintmart.functions.words import stop_words, words_of
+from plaintmart.operators.frames import count_by, literal_rows, spread
+from plaintmart.session import checkpoint
 
 MAX_VOCABULARY = 1000
 
@@ -41,52 +41,53 @@ def narrative_themes(enriched: DataFrame, calendar: DayRange, themes: int = 10)
     counts its words, each once per narrative. ``weight`` is its share of all mentions in that category
     and quarter. Narratives outside the ``calendar`` help to find the themes and have a null quarter.
     """
-    quarter = f"CASE WHEN {calendar.covers('date_received')} THEN trunc(date_received, 'quarter') END AS quarter_start"
-    words = f"array_distinct({letter_runs('consumer_complaint_narrative', min_length=3)}) AS words"
-    with cached(enriched.where("has_narrative").selectExpr("product_category", quarter, words)) as narratives:
-        # Every narrative also counts under the null word, which so gives the number of narratives.
-        counts = checkpoint(
-            narratives.selectExpr(*_CELL, "explode(array_append(words, NULL)) AS word").groupBy(*_CELL, "word").count()
-        )
-        usage = _vocabulary(counts)
-        theme_words = _theme_words(narratives, usage, themes) if len(usage) > 1 else []
-
-    sizes = counts.where("word IS NULL").selectExpr("product_category AS category", "quarter_start AS quarter", "count")
+    quarter = F.when(calendar.covers("date_received"), F.trunc("date_received", "quarter")).alias("quarter_start")
+    texts = spread(enriched.where("has_narrative").select("product_category", quarter, "consumer_complaint_narrative"))
+    narratives = texts.select(*_CELL, F.array_distinct(words_of("consumer_complaint_narrative")).alias("words"))
+
+    # Every narrative also counts under the null word, which so gives the number of narratives.
+    words = narratives.withColumn("word", F.explode_outer(F.array_append("words", None)))
+    counts = checkpoint(count_by(words, *_CELL, "word", name="uses"))
+    sizes = counts.where(F.isnull("word")).drop("word").toDF("category", "quarter", "narratives")
+    [(total,)] = sizes.select(F.zeroifnull(F.sum("narratives"))).collect()
+
+    usage = _vocabulary(counts, total)
+    theme_words = _theme_words(_correlation(narratives, usage, total), usage, themes) if len(usage) > 1 else []
+    same_cell = (F.col("product_category") == F.col("category")) & F.col("quarter_start").eqNullSafe(F.col("quarter"))
+    weight = F.col("mentions") / F.sum("mentions").over(Window.partitionBy(*_CELL))
     return (
-        counts.join(broadcast(literal_rows(enriched.sparkSession, _THEME_WORDS, theme_words)), "word")
+        counts.join(F.broadcast(literal_rows(enriched.sparkSession, _THEME_WORDS, theme_words)), "word")
         .groupBy("theme", "terms", *_CELL)
-        .agg(expr("sum(count) AS mentions"))
-        .join(sizes, expr("product_category = category AND quarter_start <=> quarter"))
-        .selectExpr(
-            "theme",
-            "terms",
-            *_CELL,
-            "count AS narratives",
-            "mentions",
-            f"mentions / sum(mentions) OVER (PARTITION BY {', '.join(_CELL)}) AS weight",
-        )
+        .agg(F.sum("uses").alias("mentions"))
+        .join(sizes, same_cell)
+        .select("theme", "terms", *_CELL, "narratives", "mentions", weight.alias("weight"))
     )
 
 
-def _vocabulary(counts: DataFrame) -> dict[str, int]:
+def _vocabulary(counts: DataFrame, narratives: int) -> dict[str, int]:
     """The most used telling words, with the number of narratives that use each."""
-    narratives = counts.where("word IS NULL").selectExpr("sum(count)").scalar()
     telling = (
-        counts.where(f"NOT {one_of('word', StopWordsRemover.loadDefaultStopWords('english'))}")
-        .groupBy("word")
-        .agg(expr("sum(count) AS uses"))
-        .where((col("uses") >= _MIN_NARRATIVES) & (col("uses") / narratives).between(_MIN_SHARE, _MAX_SHARE))
+        counts.groupBy("word")
+        .agg(F.sum("uses").alias("uses"))
+        .where(F.col("uses").between(max(_MIN_NARRATIVES, _MIN_SHARE * narratives), _MAX_SHARE * narratives))
+        .where(F.col("word").rlike(r"^\p{L}{3,}+\z") & ~F.array_contains(stop_words(), F.col("word")))
     )
-    return dict(telling.orderBy(col("uses").desc(), "word").limit(MAX_VOCABULARY).collect())
+    return dict(telling.orderBy(F.desc("uses"), "word").limit(MAX_VOCABULARY).collect())
 
 
-def _theme_words(narratives: DataFrame, usage: dict[str, int], themes: int) -> list[Sequence]:
+def _correlation(narratives: DataFrame, usage: dict[str, int], total: int) -> np.ndarray:
+    """The correlation of the words' use, from one pass that counts how often any two come together."""
+    vectorizer = CountVectorizerModel.from_vocabulary(list(usage), inputCol="words", outputCol="used")
+    vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(narratives).select("used"))
+    together = RowMatrix(vectors, total, len(usage)).computeGramianMatrix().toArray() / total
+    share = together.diagonal()
+    deviation = np.sqrt(share * (1 - share))
+    return (together - np.outer(share, share)) / np.outer(deviation, deviation)
+
+
+def _theme_words(correlation: np.ndarray, usage: dict[str, int], themes: int) -> list[Sequence]:
     """Rows of ``_THEME_WORDS``: each word that belongs to a theme, under the theme on which it loads most."""
     vocabulary = list(usage)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="used")
-    with cached(vectorizer.transform(narratives).select("used")) as vectors:
-        correlation = Correlation.corr(vectors, "used").collect()[0][0].toArray()
-
     factors = factorise(word_affinity(correlation), themes)
     theme_of, loading = factors.argmax(axis=1), factors.max(axis=1)
     # A word with under a third of the loading of its theme's best word is background.

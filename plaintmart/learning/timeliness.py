@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from plaintmart.functions.parsing import is_filled
 from plaintmart.operators.effects import shrunken_effects
@@ -16,10 +16,14 @@ def adjusted_timeliness(staged: DataFrame, prior_complaints: float = PRIOR_COMPL
     """Each company's timely rate, plain and as the overall rate plus the company's own effect."""
     cells = (
         staged.where(is_filled("company", "product"))
-        .groupBy(expr("company AS unit"), expr("product AS level"))
-        .agg(expr("count(*) AS n"), expr("count_if(timely_response) AS total"))
+        .groupBy(F.col("company").alias("unit"), F.col("product").alias("level"))
+        .agg(F.count("*").alias("n"), F.count_if("timely_response").alias("total"))
     )
     companies = shrunken_effects(cells, prior_complaints)
-    return companies.withColumn("overall_rate", companies.selectExpr("sum(total) / sum(n)").scalar()).selectExpr(
-        "unit AS company", "n AS complaint_count", "total / n AS timely_rate", "overall_rate + effect AS adjusted_rate"
+    overall_rate = companies.select(F.sum("total") / F.sum("n")).scalar()
+    return companies.select(
+        F.col("unit").alias("company"),
+        F.col("n").alias("complaint_count"),
+        (F.col("total") / F.col("n")).alias("timely_rate"),
+        (overall_rate + F.col("effect")).alias("adjusted_rate"),
     )

@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import FIRST_DAY, DayRange
 from plaintmart.functions.parsing import parse_id
-from plaintmart.loading.raw_table import RECEIVED_DAY, latest_day, received_on
+from plaintmart.loading.raw_table import latest_day, received_day, received_on
 from plaintmart.loading.reload import load_window
 from plaintmart.models.dimensions import date_spine
-from plaintmart.models.staging import HAS_USABLE_ID
-from plaintmart.operators.frames import fill_grid, literal_rows
-from plaintmart.operators.ranking import best_per_key, label_runs
+from plaintmart.models.staging import has_usable_id
+from plaintmart.operators.frames import count_by, fill_grid, literal_rows
+from plaintmart.operators.ranking import label_runs, newest_per_key
 from plaintmart.session import checkpoint, concurrently
-from plaintmart.sources.exports import judge_files, latest_sound_runs, measure_exports, read_hits, source_rows
+from plaintmart.sources.exports import MISDATED, judge_exports, judge_files, latest_sound_runs, read_hits, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS
 
 
 def _stored_days(raw: DataFrame) -> tuple[DataFrame, date | None]:
     """The number of ``stored_rows`` per ``day``, and the latest day, from one scan."""
-    days = checkpoint(raw.groupBy(expr(f"{RECEIVED_DAY} AS day")).agg(expr("count(*) AS stored_rows")))
-    return days, days.selectExpr("max(day)").collect()[0][0]
+    days = checkpoint(count_by(raw, received_day().alias("day"), name="stored_rows"))
+    return days, days.select(F.max("day")).collect()[0][0]
 
 
 def _source_days(exports: DataFrame) -> DataFrame:
     """Per ``day``: the run and row count of its latest sound export, and how many exports are unsound."""
+    sound_run = F.when(F.col("sound"), F.col("run_at"))
     return (
-        measure_exports(exports)
-        .groupBy(expr("request_day AS day"))
+        judge_exports(judge_files(exports, MISDATED))
+        .groupBy(F.col("request_day").alias("day"))
         .agg(
-            expr("max(run_at) FILTER (WHERE sound) AS run_at"),
-            expr("max_by(dated_hits, run_at) FILTER (WHERE sound) AS source_rows"),
-            expr("count_if(NOT sound) AS unsound_exports"),
+            F.max(sound_run).alias("run_at"),
+            F.max_by("usable_hits", sound_run).alias("source_rows"),
+            F.count_if(~F.col("sound")).alias("unsound_exports"),
         )
     )
 
@@ -43,37 +44,32 @@ def plan_load(raw: DataFrame, exports: DataFrame, as_of: date) -> DataFrame:
     """One row per day of the next load's window, with the ``action``: 'keep', 'clear' or 'replace'."""
     stored, latest = _stored_days(raw)
     window = load_window(latest, as_of)
+    action = F.when(F.isnull("run_at"), "keep").when(F.col("source_rows") == 0, "clear").otherwise("replace")
     return (
-        date_spine(raw.sparkSession, window)
-        .toDF("day")
+        date_spine(raw.sparkSession, window, "day")
         .join(stored, "day", "left")
         .join(_source_days(exports.where(window.covers("request_day"))), "day", "left")
-        .selectExpr(
-            "day AS load_day",
-            "coalesce(stored_rows, 0) AS stored_rows",
-            "run_at",
-            "source_rows",
-            "coalesce(unsound_exports, 0) AS unsound_exports",
-            "CASE WHEN run_at IS NULL THEN 'keep' WHEN source_rows = 0 THEN 'clear' ELSE 'replace' END AS action",
-        )
+        .fillna(0, ["stored_rows", "unsound_exports"])
+        .withColumnRenamed("day", "load_day")
+        .withColumn("action", action)
     )
 
 
 def find_gaps(raw: DataFrame, exports: DataFrame, as_of: date) -> DataFrame:
     """One row per stretch of days without a stored row, with how many of them the exports can refill."""
     stored, latest = _stored_days(raw)
-    expected = date_spine(raw.sparkSession, DayRange(FIRST_DAY, min(latest or date.min, as_of))).toDF("day")
+    expected = date_spine(raw.sparkSession, DayRange(FIRST_DAY, min(latest or date.min, as_of)), "day")
     missing = expected.join(stored, "day", "left_anti")
     # The calendar bounds the missing days. Exports of all other days are never parsed.
-    refills = _source_days(exports.join(broadcast(missing.toDF("request_day")), "request_day", "left_semi"))
+    refills = _source_days(exports.join(F.broadcast(missing.toDF("request_day")), "request_day", "left_semi"))
     return (
         label_runs(missing.join(refills, "day", "left"), [], "day", step_days=1)
         .groupBy("run")
         .agg(
-            expr("min(day) AS gap_start"),
-            expr("max(day) AS gap_end"),
-            expr("cast(count(*) AS int) AS gap_days"),
-            expr("cast(count_if(source_rows > 0) AS int) AS refillable_days"),
+            F.min("day").alias("gap_start"),
+            F.max("day").alias("gap_end"),
+            F.count("*").cast("int").alias("gap_days"),
+            F.count_if(F.col("source_rows") > 0).cast("int").alias("refillable_days"),
         )
         .drop("run")
     )
@@ -86,36 +82,33 @@ def reconcile(raw: DataFrame, exports: DataFrame, as_of: date) -> DataFrame:
     """
     spark = raw.sparkSession
     latest, runs = concurrently(spark, lambda: latest_day(raw), lambda: latest_sound_runs(judge_files(exports)))
-    content = ", ".join(f"coalesce({column}, '')" for column in RAW_COLUMNS[2:])
-
-    def versions(rows: DataFrame, at_source: bool) -> DataFrame:
-        return rows.where(HAS_USABLE_ID).selectExpr(
-            f"{RECEIVED_DAY} AS request_day",
-            f"{parse_id('complaint_id')} AS complaint_id",
-            f"xxhash64({content}) AS content",
-            f"{at_source} AS at_source",
-        )
-
+    both_sides = (
+        raw.where(received_on(runs.keys()))
+        .withColumn("at_source", F.lit(False))
+        .unionByName(source_rows(exports, runs).selectExpr(*RAW_COLUMNS, "true AS at_source"))
+    )
+    fetched, stored, agrees = F.col("fetched"), F.col("stored"), F.col("agrees")
     counts = (
-        versions(raw.where(received_on(runs.keys())), at_source=False)
-        .union(versions(source_rows(exports, runs), at_source=True))
-        .groupBy("request_day", "complaint_id")
+        both_sides.where(has_usable_id())
+        .fillna("")
+        .withColumn("content", F.xxhash64(*RAW_COLUMNS[2:]))
+        .groupBy(received_day().alias("request_day"), parse_id("complaint_id"))
         .agg(
-            expr("bool_or(at_source) AS fetched"),
-            expr("bool_or(NOT at_source) AS stored"),
-            expr("min(content) = max(content) AS agrees"),
+            F.bool_or("at_source").alias("fetched"),
+            F.bool_or(~F.col("at_source")).alias("stored"),
+            (F.min("content") == F.max("content")).alias("agrees"),
         )
         .groupBy("request_day")
         .agg(
-            expr("count_if(NOT stored) AS missing"),
-            expr("count_if(NOT fetched) AS withdrawn"),
-            expr("count_if(stored AND fetched AND NOT agrees) AS changed"),
-            expr("count_if(stored AND fetched AND agrees) AS unchanged"),
+            F.count_if(~stored).alias("missing"),
+            F.count_if(~fetched).alias("withdrawn"),
+            F.count_if(stored & fetched & ~agrees).alias("changed"),
+            F.count_if(stored & fetched & agrees).alias("unchanged"),
         )
     )
     days = literal_rows(spark, {"request_day": "date"}, ([day] for day in runs))
     in_window = load_window(latest, as_of).covers("request_day")
-    return fill_grid(counts, days, ["request_day"]).selectExpr("*", f"{in_window} AS in_window")
+    return fill_grid(counts, days, ["request_day"]).withColumn("in_window", in_window)
 
 
 def response_spells(exports: DataFrame) -> DataFrame:
@@ -123,27 +116,20 @@ def response_spells(exports: DataFrame) -> DataFrame:
 
     Repeats within a run are reduced first, so the windows see at most one row per id and run.
     """
-    hits = read_hits(exports, ["complaint_id", "company_response_to_consumer"]).where(HAS_USABLE_ID)
-    observations = best_per_key(
-        hits.selectExpr(
-            f"{parse_id('complaint_id')} AS complaint_id",
-            "company_response_to_consumer AS company_response",
-            "run_at",
-            "file_id",
-            "hit_index",
-        ),
-        ["complaint_id", "run_at"],
-        "file_id DESC, hit_index DESC",
+    hits = (
+        read_hits(exports, ["complaint_id", "company_response_to_consumer"])
+        .where(has_usable_id())
+        .withColumn("complaint_id", parse_id("complaint_id"))
+        .withColumnRenamed("company_response_to_consumer", "company_response")
     )
-    by_run = "OVER (PARTITION BY complaint_id ORDER BY run_at)"
+    of_complaint = Window.partitionBy("complaint_id")
+    by_run = of_complaint.orderBy("run_at")
     return (
-        observations.selectExpr("*", f"NOT company_response <=> lag(company_response) {by_run} AS starts_spell")
-        .selectExpr("*", f"cast(count_if(starts_spell) {by_run} AS int) AS version")
+        newest_per_key(hits, ["complaint_id", "run_at"], version=["file_id", "hit_index"])
+        .withColumn("starts_spell", ~F.col("company_response").eqNullSafe(F.lag("company_response").over(by_run)))
+        .withColumn("version", F.count_if("starts_spell").over(by_run).cast("int"))
         .groupBy("complaint_id", "version", "company_response")
-        .agg(expr("min(run_at) AS valid_from"), expr("count(*) AS observations"))
-        .selectExpr(
-            "* EXCEPT (observations)",
-            "lead(valid_from) OVER (PARTITION BY complaint_id ORDER BY version) AS valid_to",
-            "observations",
-        )
+        .agg(F.min("run_at").alias("valid_from"), F.count("*").alias("observations"))
+        .withColumn("valid_to", F.lead("valid_from").over(of_complaint.orderBy("version")))
+        .select("complaint_id", "version", "company_response", "valid_from", "valid_to", "observations")
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plaintmart.sources.inputs import SCHEMAS
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 
 LANDED_EXPORTS = TableSpec("landing", "api_exports", SCHEMAS["api_exports"], Partitioning("request_day"))
 

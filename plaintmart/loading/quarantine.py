@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal
-from plaintmart.sources.exports import IS_GOOD_FILE
+from plaintmart.session import checkpoint, concurrently
+from plaintmart.sources.exports import FILE_COLUMNS, HitFault, is_good_file, judge_files, read_hits
 from plaintmart.sources.inputs import SCHEMAS
-from plaintmart.sources.table import Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 
 _ORIGIN = {"file_id": "bigint", "hit_index": "int", "run_at": "timestamp_ntz", "request_day": "date"}
 
@@ -16,12 +17,21 @@ BAD_FILES = TableSpec("quarantine", "export_files", {**SCHEMAS["api_exports"], "
 REJECTED_HITS = TableSpec("quarantine", "export_hits", {**_ORIGIN, **SCHEMAS["raw_complaints"], "reason": "string"})
 
 
-def quarantine_bad_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Keep the bad ones of the judged ``files``, with body and status. Each is kept once, however often seen."""
-    Table(warehouse, BAD_FILES).append_new(files.where(f"NOT {IS_GOOD_FILE}"), ["file_id"])
+def vet_files(warehouse: Warehouse, exports: DataFrame, fault: HitFault | None = None) -> DataFrame:
+    """Judge the export files once and return the verdicts, as ``judge_files`` gives them.
 
+    Bad files go to ``BAD_FILES`` with body and status, and hits with the ``fault`` to
+    ``REJECTED_HITS`` with its reason. Each is kept once, however often it is seen.
+    """
+    files = checkpoint(judge_files(exports, fault))
+    writes = [lambda: Table(warehouse, BAD_FILES).append_new(files.where(~is_good_file()), ["file_id"])]
+    if fault:
+        writes.append(lambda: _quarantine_hits(warehouse, files, fault))
+    concurrently(warehouse.spark, *writes)
+    return files
 
-def quarantine_hits(warehouse: Warehouse, hits: DataFrame, reason: str) -> None:
-    """Keep the ``hits`` with their origin and the ``reason``. Each is kept once, however often seen."""
-    rejected = hits.selectExpr("*", f"{literal(reason)} AS reason")
+
+def _quarantine_hits(warehouse: Warehouse, files: DataFrame, fault: HitFault) -> None:
+    hits = read_hits(files.where("faulty_hits > 0").selectExpr(*FILE_COLUMNS, "body"))
+    rejected = hits.where(fault.in_hit()).withColumn("reason", F.lit(fault.reason))
     Table(warehouse, REJECTED_HITS).append_new(rejected, ["file_id", "hit_index", "reason"])

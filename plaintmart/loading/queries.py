@@ -1,6 +1,8 @@
 """Loading as named queries over a data folder.
 
-Those that store something do so in the warehouse at ``location``, or in a new one without it.
+Those that store something do so in the warehouse at ``location``, or in a new one without it. A
+warehouse that has no raw table yet takes over the folder's. The terms *file*, *export*, *sound*
+and *source rows* are explained in ``plaintmart.sources.exports``.
 """
 
 from __future__ import annotations
@@ -8,20 +10,22 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import col, expr
+from pyspark.sql import functions as F
 
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import DayRange
 from plaintmart.loading import audits
 from plaintmart.loading.landing import Landing
-from plaintmart.loading.raw_table import RECEIVED_DAY, RawTable
-from plaintmart.loading.reload import load_complaints, vet_files
+from plaintmart.loading.quarantine import vet_files
+from plaintmart.loading.raw_table import RawTable, received_period
+from plaintmart.loading.reload import load_complaints
 from plaintmart.loading.replay import replay_runs
 from plaintmart.loading.upsert import CurrentComplaints
+from plaintmart.operators.frames import count_by
 from plaintmart.session import checkpoint
 from plaintmart.sources.exports import EXPORT_KEY, judge_exports, latest_sound_runs, read_hits, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS, read_input
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 SCANNED_DAYS = DayRange(date(2026, 7, 10), date(2026, 8, 20))
 DELETED_DAYS = DayRange(date(2023, 1, 15), date(2023, 4, 10))
@@ -40,15 +44,21 @@ def _stored_raw(spark: SparkSession, data_dir: str, location: str | None) -> Raw
 
 
 def validate_exports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Judge every export file and quarantine the bad ones, so that none passes for an empty day."""
+    """Judge every export file and quarantine the bad ones, so that none passes for an empty day.
+
+    One row per file: its ``status``, its ``hit_count`` (null if it is bad) and whether its export is sound.
+    """
     files = vet_files(Warehouse(spark, location), _exports(spark, data_dir))
-    return files.join(judge_exports(files), EXPORT_KEY).selectExpr(
-        "file_id", "run_at", "request_day", "status", "hit_count", "sound AS export_sound"
+    return files.join(judge_exports(files), EXPORT_KEY).select(
+        "file_id", "run_at", "request_day", "status", "hit_count", F.col("sound").alias("export_sound")
     )
 
 
 def map_api_fields(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Turn each hit of the good export files into the 18 raw text columns; bad files are quarantined."""
+    """Turn each hit of the good export files into the 18 raw text columns; bad files are quarantined.
+
+    One row per ``file_id`` and ``hit_index``. Missing and falsy members become '', so no text is null.
+    """
     exports = _exports(spark, data_dir)
     vet_files(Warehouse(spark, location), exports)
     return read_hits(exports).drop(*EXPORT_KEY)
@@ -57,7 +67,11 @@ def map_api_fields(spark: SparkSession, data_dir: str, location: str | None = No
 def scan_date_window(
     spark: SparkSession, data_dir: str, days: DayRange = SCANNED_DAYS, location: str | None = None
 ) -> DataFrame:
-    """Land the exports by request day and read back the complaints of a date range."""
+    """Land the exports by request day and read back the complaints of a date range.
+
+    One row per source row of the ``days``, with its request day and run. Only their folders are
+    read, and bad files among them are quarantined.
+    """
     warehouse = Warehouse(spark, location)
     landing = Landing(warehouse)
     landing.land(_exports(spark, data_dir))
@@ -67,14 +81,21 @@ def scan_date_window(
 
 
 def first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
-    """Create the raw table and fill it with the whole history that the exports hold."""
+    """Create the raw table and fill it with the whole history that the exports hold.
+
+    Returns the table: the source rows of every day from the first day of the calendar through ``as_of``.
+    """
     raw = RawTable(Warehouse(spark, location))
     load_complaints(raw, _exports(spark, data_dir), as_of)
     return raw.read()
 
 
 def incremental_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
-    """Reload the trailing window of the stored raw table, and return the table."""
+    """Reload the trailing window of the stored raw table, and return the whole table.
+
+    The window starts a week before the latest stored day. Each of its days with a sound export is
+    replaced, which brings in new, corrected and withdrawn complaints. Older changes are missed.
+    """
     raw = _stored_raw(spark, data_dir, location)
     load_complaints(raw, _exports(spark, data_dir), as_of)
     return raw.read()
@@ -83,54 +104,90 @@ def incremental_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, lo
 def delete_window(
     spark: SparkSession, data_dir: str, days: DayRange = DELETED_DAYS, location: str | None = None
 ) -> DataFrame:
-    """Remove a date range from the stored raw table, and return what is left."""
+    """Remove a date range from the stored raw table, and return what is left.
+
+    Both ends count in full, whatever the time of day. Rows without a valid date stay.
+    """
     raw = _stored_raw(spark, data_dir, location)
     raw.delete(days)
     return raw.read()
 
 
 def append_raw(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Append the latest run's hits to the stored raw table, and count its months before and after."""
-    raw = RawTable(_stored_raw(spark, data_dir, location).warehouse)
-    month = expr(f"nvl2({RECEIVED_DAY}, left(date_received, 7), NULL) AS received_month")
-    before = checkpoint(raw.read().groupBy(month).count()).toDF("earlier_month", "rows_before")
+    """Append the latest run's hits to the stored raw table, and count its months before and after.
 
-    exports = _exports(spark, data_dir)
-    raw.append(read_hits(exports.where(col("run_at") == exports.selectExpr("max(run_at)").scalar())))
+    Nothing is replaced or deduplicated; ``distinct_ids`` below ``rows_after`` shows the repeats.
+    Rows without a valid date count under a null month.
+    """
+    warehouse = _stored_raw(spark, data_dir, location).warehouse
+    # Opened anew, as by a later job: the table is created only if it is absent, and keeps its rows.
+    raw = RawTable(warehouse)
+    month = received_period("month")
+    before = checkpoint(count_by(raw.read(), month.alias("earlier_month"), name="rows_before"))
 
-    after = raw.read().groupBy(month).agg(expr("count(*) AS rows_after"), expr("count(DISTINCT complaint_id) AS ids"))
-    return after.join(before, expr("received_month <=> earlier_month"), "left").selectExpr(
-        "received_month", "coalesce(rows_before, 0) AS rows_before", "rows_after", "ids AS distinct_ids"
+    exports = _exports(spark, data_dir)
+    raw.append(read_hits(exports.where(F.col("run_at") == exports.select(F.max("run_at")).scalar())))
+
+    return (
+        raw.read()
+        .groupBy(month.alias("received_month"))
+        .agg(F.count("*").alias("rows_after"), F.count_distinct("complaint_id").alias("distinct_ids"))
+        .join(before, F.col("received_month").eqNullSafe(F.col("earlier_month")), "left")
+        .fillna(0, "rows_before")
+        .select("received_month", "rows_before", "rows_after", "distinct_ids")
     )
 
 
 def replay_load_runs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Catch up on missed loads in the order of their runs, and return the run log."""
+    """Catch up on missed loads in the order of their runs, and return the run log.
+
+    One row per run: its window, the days it replaced, the rows it deleted and inserted, and the
+    size of the table after it.
+    """
     return replay_runs(_stored_raw(spark, data_dir, location), _exports(spark, data_dir))
 
 
 def upsert_complaints(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the fetched records into the stored complaints, leaving one current row per id."""
-    complaints = CurrentComplaints(Warehouse(spark, location)).seed(_raw(spark, data_dir))
-    complaints.merge(_exports(spark, data_dir))
+    """Merge the fetched records into the stored complaints, leaving one current row per id.
+
+    The latest hit of an id wins, and any hit beats a raw row. ``action`` says whether the id was
+    'inserted', 'updated' or 'kept'.
+    """
+    complaints = CurrentComplaints(Warehouse(spark, location))
+    complaints.merge(_exports(spark, data_dir), baseline=_raw(spark, data_dir))
     return complaints.read()
 
 
 def load_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Show, day by day, what the next incremental load would do."""
+    """Show, day by day, what the next incremental load would do, without changing anything.
+
+    A day is kept if it has no sound export, cleared if that export is empty, and else replaced.
+    """
     return audits.plan_load(_raw(spark, data_dir), _exports(spark, data_dir), as_of)
 
 
 def load_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Find stretches of days without stored complaints, and whether exports can refill them."""
+    """Find stretches of days without stored complaints, and whether exports can refill them.
+
+    One row per gap before the latest stored day. ``refillable_days`` counts its days with source rows.
+    """
     return audits.find_gaps(_raw(spark, data_dir), _exports(spark, data_dir), as_of)
 
 
 def reconcile_source(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Compare the raw table with the source day by day, to see what the trailing window misses."""
+    """Compare the raw table with the source day by day, to see what the trailing window misses.
+
+    One row per day with a sound export, counting distinct ids: ``missing`` from the table,
+    ``withdrawn`` at the source, ``changed`` or ``unchanged``. Null equals '' here. Differences on a
+    day that is not ``in_window`` stay after the next load.
+    """
     return audits.reconcile(_raw(spark, data_dir), _exports(spark, data_dir), as_of)
 
 
 def response_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover from overlapping exports how each complaint's company response changed."""
+    """Recover from overlapping exports how each complaint's company response changed.
+
+    One row per complaint and ``version`` of its response, valid from the first run that showed it
+    until the run that showed another. The raw table keeps only the last.
+    """
     return audits.response_spells(_exports(spark, data_dir))

@@ -5,35 +5,43 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import DayRange
-from plaintmart.functions.literals import one_of
+from plaintmart.functions.calendar import DayRange, is_one_of_days
 from plaintmart.functions.parsing import parse_day
 from plaintmart.sources.inputs import RAW_COLUMNS, SCHEMAS
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
-
-RECEIVED_DAY = parse_day("date_received")
+from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 
 # How many leading characters of a date name its partition.
 GRAINS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 _UNDATED = "undated"
 
 
-def received_periods(grain: str) -> Partitioning:
+def received_day() -> Column:
+    """The day on which a raw row was received; null unless its date is valid."""
+    return parse_day("date_received")
+
+
+def received_period(grain: str) -> Column:
+    """The 'month' or 'day' in which a raw row was received, as ISO text; null unless its date is valid."""
+    return F.when(received_day().isNotNull(), F.substring("date_received", 1, GRAINS[grain]))
+
+
+def by_received_period(grain: str) -> Partitioning:
     """Partitions by the month or day received, with one more for rows without a valid date."""
-    return Partitioning("received_period", f"nvl2({RECEIVED_DAY}, left(date_received, {GRAINS[grain]}), '{_UNDATED}')")
+    return Partitioning("received_period", lambda: F.coalesce(received_period(grain), F.lit(_UNDATED)))
 
 
-def received_on(days: Collection[date]) -> str:
-    """SQL that is true for a raw row received on one of the ``days``, and false for all others."""
-    return one_of("coalesce(left(date_received, 10), '')", sorted(day.isoformat() for day in days))
+def received_on(days: Collection[date]) -> Column:
+    """True for a raw row received on one of the ``days``, and false for all others."""
+    return is_one_of_days("coalesce(left(date_received, 10), '')", days)
 
 
 def latest_day(raw: DataFrame) -> date | None:
     """The latest valid received day among raw rows. Junk dates play no part."""
-    return raw.selectExpr(f"max({RECEIVED_DAY})").collect()[0][0]
+    return raw.select(F.max(received_day())).collect()[0][0]
 
 
 class RawTable:
@@ -47,7 +55,7 @@ class RawTable:
         if grain not in GRAINS:
             raise ValueError(f"The grain is one of {', '.join(GRAINS)}, not {grain!r}.")
         self.grain: str = warehouse.folder.remember("raw_grain", lambda: grain)
-        spec = TableSpec("raw", "complaints", SCHEMAS["raw_complaints"], received_periods(self.grain))
+        spec = TableSpec("raw", "complaints", SCHEMAS["raw_complaints"], by_received_period(self.grain))
         self._table = Table(warehouse, spec)
         self.warehouse = warehouse
         self.name = self._table.name
@@ -80,7 +88,7 @@ class RawTable:
         """Let the ``days`` hold exactly those of ``rows`` that were received on them."""
         periods, replaced = self._periods(days), received_on(days)
         if periods:
-            kept = self._table.read(periods).where(f"NOT {replaced}")
+            kept = self._table.read(periods & self._table.partitions()).where(~replaced)
             self._table.replace(kept.union(rows.where(replaced).selectExpr(*RAW_COLUMNS)), periods)
 
     def delete(self, window: DayRange) -> None:
@@ -89,7 +97,7 @@ class RawTable:
         periods = {period for period in self._table.partitions() - {_UNDATED} if first <= period <= last}
         if window.length and periods:
             # Partitions inside the window go unread: only the two at its ends can have survivors.
-            kept = self._table.read({first, last}).where(f"NOT {window.covers(RECEIVED_DAY)}")
+            kept = self._table.read({first, last}).where(~window.covers(received_day()))
             self._table.replace(kept, periods)
 
     def _period(self, day: date) -> str:

@@ -1,4 +1,4 @@
-"""The scheduled load: fetch a trailing window again, so that late and corrected complaints arrive."""
+"""The scheduled load: take a trailing window again, so that late and corrected complaints arrive."""
 
 from __future__ import annotations
 
@@ -9,20 +9,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from plaintmart.functions.calendar import FIRST_DAY, DayRange
-from plaintmart.loading.quarantine import quarantine_bad_files, quarantine_hits
+from plaintmart.loading.quarantine import vet_files
 from plaintmart.loading.raw_table import RawTable, latest_day, received_on
-from plaintmart.session import cached, checkpoint, concurrently
-from plaintmart.sources.exports import (
-    IS_ON_REQUEST_DAY,
-    ChosenRuns,
-    judge_files,
-    latest_sound_runs,
-    of_exports,
-    read_hits,
-    source_rows,
-)
+from plaintmart.sources.exports import MISDATED, judge_files, latest_sound_runs, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS
-from plaintmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -44,37 +34,20 @@ def load_window(latest_stored: date | None, as_of: date) -> DayRange:
     return DayRange(max(latest_stored, date.min + OVERLAP) - OVERLAP, as_of)
 
 
-def vet_files(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
-    """Judge the export files once, quarantine the bad ones and return the verdicts."""
-    files = checkpoint(judge_files(exports))
-    quarantine_bad_files(warehouse, files)
-    return files
-
-
-def apply_exports(raw: RawTable, exports: DataFrame, runs: ChosenRuns) -> None:
-    """Replace each day in ``runs`` by the hits of its chosen export, quarantining those of another date."""
-    with cached(read_hits(of_exports(exports, runs))) as hits:
-        concurrently(
-            raw.warehouse.spark,
-            lambda: quarantine_hits(raw.warehouse, hits.where(f"NOT {IS_ON_REQUEST_DAY}"), "misdated"),
-            lambda: raw.replace_days(runs.keys(), hits.where(IS_ON_REQUEST_DAY)),
-        )
-
-
 def load_complaints(raw: RawTable, exports: DataFrame, as_of: date) -> LoadOutcome:
     """Reload the window of ``raw`` from ``exports``. An empty table gets its whole history.
 
     Exports are judged before any stored row goes, and a day without a sound export keeps its rows.
-    The window is fixed when an as-of date is first loaded. A restart therefore finishes the same
-    window, although the load itself moves the latest stored day.
+    Bad files and misdated hits are quarantined. The window is fixed when an as-of date is first
+    loaded, so a restart finishes the same window although the load moves the latest stored day.
     """
     start = raw.warehouse.folder.remember(
         f"load_windows/{as_of}", lambda: load_window(raw.latest_day(), as_of).first.isoformat()
     )
     window = DayRange(date.fromisoformat(start), as_of)
     exports = exports.where(window.covers("request_day"))
-    runs = latest_sound_runs(vet_files(raw.warehouse, exports))
-    apply_exports(raw, exports, runs)
+    runs = latest_sound_runs(vet_files(raw.warehouse, exports, MISDATED))
+    raw.replace_days(runs.keys(), source_rows(exports, runs))
     logger.info("Replaced %d of the %d days from %s through %s.", len(runs), window.length, window.first, window.last)
     return LoadOutcome(window, tuple(sorted(runs)))
 
@@ -83,5 +56,4 @@ def preview_load(raw: DataFrame, exports: DataFrame, as_of: date) -> DataFrame:
     """The rows that ``load_complaints`` would leave in a table holding ``raw``. Nothing is written."""
     exports = exports.where(load_window(latest_day(raw), as_of).covers("request_day"))
     runs = latest_sound_runs(judge_files(exports))
-    fresh = checkpoint(source_rows(exports, runs).selectExpr(*RAW_COLUMNS))
-    return raw.where(f"NOT {received_on(runs.keys())}").unionByName(fresh)
+    return raw.where(~received_on(runs.keys())).unionByName(source_rows(exports, runs).selectExpr(*RAW_COLUMNS))

@@ -9,15 +9,16 @@ from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import one_of
-from plaintmart.loading.raw_table import RECEIVED_DAY, RawTable
-from plaintmart.loading.reload import apply_exports, load_window, vet_files
+from plaintmart.functions.calendar import time_literal
+from plaintmart.loading.quarantine import vet_files
+from plaintmart.loading.raw_table import RawTable, received_day
+from plaintmart.loading.reload import load_window
 from plaintmart.operators.frames import literal_rows
 from plaintmart.session import concurrently
-from plaintmart.sources.exports import measure_exports
-from plaintmart.sources.table import Table, TableSpec
+from plaintmart.sources.exports import MISDATED, judge_exports, source_rows
+from plaintmart.storage.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -67,17 +68,17 @@ def replay_runs(raw: RawTable, exports: DataFrame, runs_per_commit: int = 31) ->
 
 
 def _decide(raw: RawTable, exports: DataFrame, runs: Sequence[datetime]) -> _Commit:
-    exports = exports.where(one_of("run_at", runs))
-    stored_days, sound_exports, _ = concurrently(
+    """Work out the window and effect of each run. Only one count per day, and per run and day, is collected."""
+    exports = exports.where(F.col("run_at").isin(*map(time_literal, runs)))
+    stored_days, sound_exports = concurrently(
         raw.warehouse.spark,
-        raw.read().groupBy(expr(RECEIVED_DAY)).count().collect,
-        measure_exports(exports).where("sound").collect,
-        lambda: vet_files(raw.warehouse, exports),
+        raw.read().groupBy(received_day()).count().collect,
+        lambda: judge_exports(vet_files(raw.warehouse, exports, MISDATED)).where("sound").collect(),
     )
     stored: dict[date | None, int] = dict(stored_days)
     offered: dict[datetime, dict[date, int]] = defaultdict(dict)
     for export in sound_exports:
-        offered[export.run_at][export.request_day] = export.dated_hits
+        offered[export.run_at][export.request_day] = export.usable_hits
 
     commit = _Commit()
     for run_at in runs:
@@ -94,7 +95,7 @@ def _decide(raw: RawTable, exports: DataFrame, runs: Sequence[datetime]) -> _Com
 
 def _carry_out(commit: _Commit, raw: RawTable, exports: DataFrame, log: Table) -> None:
     runs = {date.fromisoformat(day): datetime.fromisoformat(run_at) for day, run_at in commit.run_by_day.items()}
-    apply_exports(raw, exports, runs)
+    raw.replace_days(runs.keys(), source_rows(exports, runs))
     log.append_new(literal_rows(log.spark, RUN_LOG.columns, commit.log_rows), ["run_at"])
     raw.warehouse.folder.write_note(_UNFINISHED_NOTE, None)
     logger.info("Replayed %d runs, which replaced %d days.", len(commit.log_rows), len(runs))

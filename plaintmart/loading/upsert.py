@@ -3,37 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaintmart.functions.parsing import parse_id
-from plaintmart.loading.quarantine import quarantine_bad_files, quarantine_hits
-from plaintmart.loading.raw_table import received_periods
-from plaintmart.models.staging import HAS_USABLE_ID
-from plaintmart.operators.ranking import best_per_key
-from plaintmart.session import cached, concurrently
-from plaintmart.sources.exports import parse_files, unwrap_hits
+from plaintmart.loading.quarantine import vet_files
+from plaintmart.loading.raw_table import by_received_period
+from plaintmart.models.staging import has_usable_id
+from plaintmart.operators.ranking import newest_per_key
+from plaintmart.session import concurrently
+from plaintmart.sources.exports import BAD_ID, read_hits
 from plaintmart.sources.inputs import RAW_COLUMNS, SCHEMAS
-from plaintmart.sources.table import Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
-
-_TEXT_COLUMNS = RAW_COLUMNS[1:]
-_KEYED_COLUMNS = (f"{parse_id('complaint_id')} AS complaint_id", *_TEXT_COLUMNS)
+from plaintmart.storage.table import Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 
 # Where a row came from. It is null for a row that no hit has replaced, which so loses to any hit.
 _ORIGIN = {"run_at": "timestamp_ntz", "file_id": "bigint", "hit_index": "int"}
-_NEWEST_FIRST = ", ".join(f"{column} DESC" for column in _ORIGIN)
+_KEY = ["complaint_id"]
 
 CURRENT_COMPLAINTS = TableSpec(
     "raw",
     "current_complaints",
     {**SCHEMAS["raw_complaints"], "complaint_id": "bigint", "action": "string", **_ORIGIN},
-    received_periods("month"),
+    by_received_period("month"),
 )
 
 
 class CurrentComplaints:
     """Complaints keyed by parsed id. No id is ever deleted.
 
-    ``action`` tells how a row relates to the table's starting point: 'kept', 'updated' or 'inserted'.
+    ``action`` tells how a row relates to the table's baseline: 'kept', 'updated' or 'inserted'.
     Rows remember their origin, so exports may be merged in any order and more than once.
     """
 
@@ -45,31 +43,28 @@ class CurrentComplaints:
         """The current row of each complaint, and its ``action``."""
         return self._table.read().drop(*_ORIGIN)
 
-    def seed(self, raw: DataFrame) -> CurrentComplaints:
-        """Start from raw rows. They carry no version, so of several for one id the greatest is taken."""
-        greatest_first = ", ".join(f"{column} DESC" for column in _TEXT_COLUMNS)
-        rows = best_per_key(raw.where(HAS_USABLE_ID).selectExpr(*_KEYED_COLUMNS), ["complaint_id"], greatest_first)
-        no_origin = [f"cast(NULL AS {data_type}) AS {column}" for column, data_type in _ORIGIN.items()]
-        concurrently(
-            self._warehouse.spark,
-            lambda: self._table.seed(rows.selectExpr("*", "'kept' AS action", *no_origin)),
-            lambda: self._warehouse.save("quarantine", "unkeyed_complaints", raw.where(f"NOT {HAS_USABLE_ID}")),
-        )
-        return self
-
-    def merge(self, exports: DataFrame) -> None:
-        """Merge the hits of all good files. Bad files and hits without a usable id are quarantined."""
-        with cached(parse_files(exports)) as files:
-            hits = unwrap_hits(files)
-            concurrently(
-                self._warehouse.spark,
-                lambda: quarantine_bad_files(self._warehouse, files),
-                lambda: quarantine_hits(self._warehouse, hits.where(f"NOT {HAS_USABLE_ID}"), "bad_id"),
-                lambda: self._merge_hits(hits.where(HAS_USABLE_ID).selectExpr(*_KEYED_COLUMNS, *_ORIGIN)),
-            )
-
-    def _merge_hits(self, hits: DataFrame) -> None:
-        seeded = self._table.read().where("action != 'inserted'").selectExpr("complaint_id", "'updated' AS action")
-        newest = best_per_key(hits, ["complaint_id"], _NEWEST_FIRST)
-        changes = newest.join(seeded, "complaint_id", "left").fillna("inserted", "action")
-        self._table.merge(changes, ["complaint_id"], version=list(_ORIGIN))
+    def merge(self, exports: DataFrame, baseline: DataFrame | None = None) -> None:
+        """Merge the hits of all good files. Bad files and rows without a usable id are quarantined.
+
+        A new table starts from the raw rows of ``baseline``. They take part in its first merge, so
+        that history is written once. They carry no version: of several for one id, the greatest stays.
+        """
+        hits = newest_per_key(_keyed(read_hits(exports)), _KEY, list(_ORIGIN))
+        steps = [lambda: vet_files(self._warehouse, exports, BAD_ID)]
+        if baseline is not None and self._table.is_new:
+            kept, unkeyed = _keyed(baseline).withColumn("action", F.lit("kept")), baseline.where(~has_usable_id())
+            rows = _with_action(hits, kept).unionByName(kept, allowMissingColumns=True)
+            steps.append(lambda: self._warehouse.save("quarantine", "unkeyed_complaints", unkeyed.hint("rebalance")))
+        else:
+            rows = _with_action(hits, self._table.read().where(F.col("action") != "inserted"))
+        steps.append(lambda: self._table.merge(rows, _KEY, version=list(_ORIGIN), ties=RAW_COLUMNS[1:]))
+        concurrently(self._warehouse.spark, *steps)
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.where(has_usable_id()).withColumn("complaint_id", parse_id("complaint_id"))
+
+
+def _with_action(hits: DataFrame, baseline: DataFrame) -> DataFrame:
+    known = baseline.select(*_KEY).distinct().withColumn("action", F.lit("updated"))
+    return hits.join(known, _KEY, "left").fillna("inserted", "action")

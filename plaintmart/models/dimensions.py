@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import DayRange, date_attributes, date_key
+from plaintmart.functions.calendar import DayRange, date_attributes, date_key, day_literal
 from plaintmart.functions.categories import category_of
-from plaintmart.functions.literals import literal
 from plaintmart.functions.states import state_name, state_region
 from plaintmart.operators.lookups import Lookup
-from plaintmart.operators.numbering import NaturalKey, number_members
+from plaintmart.operators.numbering import number_members
+
+UNKNOWN = "Unknown"
 
 _DATE_ROW_BYTES = 128
 
@@ -21,57 +23,64 @@ _DATE_ROW_BYTES = 128
 class Dimension:
     """A dimension whose members come from the complaints.
 
-    ``natural_key`` gives its identifying columns as expressions on a staged row, and
-    ``attributes`` the columns that follow from those.
+    The ``natural_key`` columns, as ``with_members`` names them, identify a member. A complaint that
+    is null in the first of them has none. The ``attributes`` are functions of that first column.
     """
 
     name: str
     key: str
-    natural_key: NaturalKey
-    attributes: tuple[str, ...] = ()
+    natural_key: tuple[str, ...]
+    attributes: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Add the attributes. They are null in a row without a member."""
+        member = self.natural_key[0]
+        described = (F.when(F.isnotnull(member), rule(member)).alias(name) for name, rule in self.attributes.items())
+        return rows.select("*", *described)
 
-PRODUCT = Dimension(
-    "dim_product",
-    "product_key",
-    {"product": "product", "sub_product": "coalesce(sub_product, 'Unknown')"},
-    (f"{category_of('product')} AS product_category",),
-)
-COMPANY = Dimension("dim_company", "company_key", {"company_name": "company"})
+
+PRODUCT = Dimension("dim_product", "product_key", ("product", "sub_product"), {"product_category": category_of})
+COMPANY = Dimension("dim_company", "company_key", ("company_name",))
 GEOGRAPHY = Dimension(
-    "dim_geography",
-    "state_key",
-    {"state_abbrev": "state"},
-    (f"{state_name('state_abbrev')} AS state_name", f"{state_region('state_abbrev')} AS region"),
+    "dim_geography", "state_key", ("state_abbrev",), {"state_name": state_name, "region": state_region}
 )
-ISSUE = Dimension("dim_issue", "issue_key", {"issue": "issue", "sub_issue": "coalesce(sub_issue, 'Unknown')"})
+ISSUE = Dimension("dim_issue", "issue_key", ("issue", "sub_issue"))
 
 MEMBER_DIMENSIONS = (PRODUCT, COMPANY, GEOGRAPHY, ISSUE)
 DIMENSION_KEYS = {"dim_date": "date_key", **{dimension.name: dimension.key for dimension in MEMBER_DIMENSIONS}}
 
 
-def date_spine(spark: SparkSession, days: DayRange) -> DataFrame:
-    """One row per day of the range, as ``full_date``."""
-    return spark.range(0, days.length, numPartitions=1).selectExpr(
-        f"date_add({literal(days.first)}, cast(id AS int)) AS full_date"
-    )
+def with_members(staged: DataFrame) -> DataFrame:
+    """The staged rows with the natural keys of all dimensions.
+
+    Under a product or issue, a null sub-product or sub-issue becomes Unknown. '' stays a value of its own.
+    """
+    details = {
+        detail: F.when(F.isnotnull(main), F.coalesce(detail, F.lit(UNKNOWN)))
+        for main, detail in (PRODUCT.natural_key, ISSUE.natural_key)
+    }
+    return staged.withColumns(details).withColumnsRenamed({"company": "company_name", "state": "state_abbrev"})
+
+
+def date_spine(spark: SparkSession, days: DayRange, name: str) -> DataFrame:
+    """One row per day of the range, in a column called ``name``."""
+    offsets = spark.range(0, days.length, numPartitions=1)
+    return offsets.select(F.date_add(day_literal(days.first), F.col("id").cast("int")).alias(name))
 
 
 def date_dimension(spark: SparkSession, calendar: DayRange) -> Lookup:
     """The calendar with its yyyymmdd key, date parts and economic period flags."""
-    attributes = [f"{value} AS {name}" for name, value in date_attributes("full_date").items()]
-    rows = date_spine(spark, calendar).selectExpr(f"{date_key('full_date')} AS date_key", "full_date", *attributes)
-    return Lookup(rows, calendar.length * _DATE_ROW_BYTES)
+    days = date_spine(spark, calendar, "full_date").select(date_key("full_date").alias("date_key"), "full_date")
+    return Lookup(days.withColumns(date_attributes("full_date")), calendar.length * _DATE_ROW_BYTES)
 
 
 def member_dimensions(staged: DataFrame, wanted: Sequence[Dimension] = MEMBER_DIMENSIONS) -> dict[str, Lookup]:
     """Build the ``wanted`` dimensions, by name, in one pass over the staged complaints."""
-    numbered = number_members(staged, {dimension.key: dimension.natural_key for dimension in wanted})
-    built = {}
-    for dimension in wanted:
-        members = numbered[dimension.key]
-        built[dimension.name] = Lookup(members.rows.selectExpr("*", *dimension.attributes), members.size_bytes)
-    return built
+    numbered = number_members(with_members(staged), {dimension.key: dimension.natural_key for dimension in wanted})
+    return {
+        dimension.name: Lookup(dimension.describe(members.rows), members.size_bytes)
+        for dimension, members in zip(wanted, numbered.values(), strict=True)
+    }
 
 
 def all_dimensions(staged: DataFrame, calendar: DayRange) -> dict[str, Lookup]:

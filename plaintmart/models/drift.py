@@ -5,35 +5,30 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaintmart.models.dimensions import MEMBER_DIMENSIONS
 from plaintmart.operators.frames import union_all
 from plaintmart.operators.lookups import Lookup
 
+_MEMBER = ["dimension", "member", "sub_member"]
+
+
+def key_drift(old: Mapping[str, Lookup], new: Mapping[str, Lookup]) -> DataFrame:
+    """One row per member of either build, with both keys and the ``change`` between them."""
+    change = (
+        F.when(F.isnull("old_key"), "added")
+        .when(F.isnull("new_key"), "removed")
+        .when(F.col("old_key") == F.col("new_key"), "same")
+        .otherwise("renumbered")
+    )
+    return _members(old, "old_key").join(_members(new, "new_key"), _MEMBER, "full").withColumn("change", change)
+
 
 def _members(dimensions: Mapping[str, Lookup], key_name: str) -> DataFrame:
     listed = []
     for dimension in MEMBER_DIMENSIONS:
-        member, sub_member = [*dimension.natural_key, "''"][:2]
-        listed.append(
-            dimensions[dimension.name].rows.selectExpr(
-                f"'{dimension.name}' AS dimension",
-                f"{member} AS member",
-                f"{sub_member} AS sub_member",
-                f"{dimension.key} AS {key_name}",
-            )
-        )
+        member, sub_member = [*dimension.natural_key, F.lit("")][:2]
+        rows = dimensions[dimension.name].rows.select(F.lit(dimension.name), member, sub_member, dimension.key)
+        listed.append(rows.toDF(*_MEMBER, key_name))
     return union_all(listed)
-
-
-def key_drift(old: Mapping[str, Lookup], new: Mapping[str, Lookup]) -> DataFrame:
-    """One row per member of either build, with both keys and the ``change`` between them."""
-    change = """
-        CASE
-            WHEN old_key IS NULL THEN 'added'
-            WHEN new_key IS NULL THEN 'removed'
-            WHEN old_key = new_key THEN 'same'
-            ELSE 'renumbered'
-        END AS change"""
-    both = _members(old, "old_key").join(_members(new, "new_key"), ["dimension", "member", "sub_member"], "full")
-    return both.selectExpr("*", change)

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange, date_attributes, date_key
-from plaintmart.functions.categories import category_of
-from plaintmart.models.dimensions import DIMENSION_KEYS, GEOGRAPHY, MEMBER_DIMENSIONS, PRODUCT, all_dimensions
+from plaintmart.models.dimensions import (
+    DIMENSION_KEYS,
+    GEOGRAPHY,
+    MEMBER_DIMENSIONS,
+    PRODUCT,
+    all_dimensions,
+    with_members,
+)
 from plaintmart.operators.frames import union_all
 from plaintmart.operators.lookups import Lookup
 
 FACT = "fct_complaints"
 TABLE_KEYS = {**DIMENSION_KEYS, FACT: "complaint_id"}
 
-_FACT_DETAILS = ("submitted_via", "timely_response", "consumer_disputed", "has_narrative", "company_response")
+_FACT_DETAILS = {
+    "submitted_via": "string",
+    "timely_response": "boolean",
+    "consumer_disputed": "boolean",
+    "has_narrative": "boolean",
+    "company_response": "string",
+}
+FACT_SCHEMA = {"complaint_id": "bigint", **dict.fromkeys(DIMENSION_KEYS.values(), "int"), **_FACT_DETAILS}
+
+# The year of the date key, by which the fact is partitioned in storage.
+FACT_YEAR = "received_year"
 
 # What each dimension adds to a wide row. Reports don't use the issue dimension.
 _STAR_ATTRIBUTES = {
@@ -26,10 +44,7 @@ _STAR_ATTRIBUTES = {
     "dim_company": ("company_name",),
     "dim_geography": ("state_abbrev", "state_name", "region"),
 }
-
-
-def _star_columns(dimensions: Sequence[str]) -> list[str]:
-    return ["complaint_id", *_FACT_DETAILS, *(column for name in dimensions for column in _STAR_ATTRIBUTES[name])]
+_STAR_DIMENSIONS = tuple(_STAR_ATTRIBUTES)
 
 
 @dataclass(frozen=True)
@@ -37,14 +52,23 @@ class Mart:
     """One build of the star schema. Its keys agree with each other, and with no other build."""
 
     dimensions: Mapping[str, Lookup]
-    fact: DataFrame
+    fact_with_year: DataFrame
+
+    @property
+    def fact(self) -> DataFrame:
+        """One row per staged complaint, with its five keys."""
+        return self.fact_with_year.drop(FACT_YEAR)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
         """All six tables by name, the fact last."""
         return {**{name: lookup.rows for name, lookup in self.dimensions.items()}, FACT: self.fact}
 
-    def star(self, dimensions: Sequence[str] = tuple(_STAR_ATTRIBUTES)) -> DataFrame:
+    def of_years(self, years: Collection[int]) -> Mart:
+        """The mart with the facts of some years. In a stored mart, the files of other years go unread."""
+        return Mart(self.dimensions, self.fact_with_year.where(F.col(FACT_YEAR).isin(*years)))
+
+    def star(self, dimensions: Sequence[str] = _STAR_DIMENSIONS) -> DataFrame:
         """One wide row per fact row. A null key leaves that dimension's columns null.
 
         Spark does not remove an unused join, so name only the ``dimensions`` that are read.
@@ -52,21 +76,20 @@ class Mart:
         wide = self.fact
         for name in dimensions:
             wide = wide.join(self.dimensions[name].for_join(), DIMENSION_KEYS[name], "left")
-        return wide.selectExpr(*_star_columns(dimensions))
+        return _star_columns(wide, dimensions)
 
 
 def build_mart(staged: DataFrame, calendar: DayRange) -> Mart:
-    """Build the dimensions now and declare the fact on them: exactly one row per staged row."""
+    """Build the dimensions now and declare the fact on them: exactly one row per staged row.
+
+    The date key follows from the date itself, so only four of the five keys take a join.
+    """
     dimensions = all_dimensions(staged, calendar)
-    fact = staged.selectExpr(
-        "complaint_id",
-        f"CASE WHEN {calendar.covers('date_received')} THEN {date_key('date_received')} END AS date_key",
-        *(f"{value} AS {name}" for dimension in MEMBER_DIMENSIONS for name, value in dimension.natural_key.items()),
-        *_FACT_DETAILS,
-    )
+    fact = _with_calendar_day(with_members(staged), calendar)
     for dimension in MEMBER_DIMENSIONS:
         fact = fact.join(dimensions[dimension.name].for_join(), list(dimension.natural_key), "left")
-    return Mart(dimensions, fact.selectExpr("complaint_id", *DIMENSION_KEYS.values(), *_FACT_DETAILS))
+    fact = fact.withColumns({"date_key": date_key("full_date"), FACT_YEAR: F.year("full_date")})
+    return Mart(dimensions, fact.selectExpr(*FACT_SCHEMA, FACT_YEAR))
 
 
 def live_star(staged: DataFrame, calendar: DayRange) -> DataFrame:
@@ -75,18 +98,8 @@ def live_star(staged: DataFrame, calendar: DayRange) -> DataFrame:
     Every attribute follows from the complaint's own values, so a report on raw data needs one
     scan and neither keys nor joins.
     """
-    members = staged.selectExpr(
-        "complaint_id",
-        *_FACT_DETAILS,
-        f"CASE WHEN {calendar.covers('date_received')} THEN date_received END AS full_date",
-        "product",
-        f"nvl2(product, {PRODUCT.natural_key['sub_product']}, NULL) AS sub_product",
-        f"{category_of('product', if_null=None)} AS product_category",
-        "company AS company_name",
-        "state AS state_abbrev",
-    )
-    dates = [f"{value} AS {name}" for name, value in date_attributes("full_date").items()]
-    return members.selectExpr("*", *dates, *GEOGRAPHY.attributes).selectExpr(*_star_columns(tuple(_STAR_ATTRIBUTES)))
+    dated = _with_calendar_day(with_members(staged), calendar).withColumns(date_attributes("full_date"))
+    return _star_columns(GEOGRAPHY.describe(PRODUCT.describe(dated)), _STAR_DIMENSIONS)
 
 
 def describe_mart(mart: Mart) -> DataFrame:
@@ -95,21 +108,31 @@ def describe_mart(mart: Mart) -> DataFrame:
     For the fact itself, ``linked_facts`` counts the rows that are found in all five dimensions.
     """
     keys = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"cast({TABLE_KEYS[name]} AS bigint) AS key")
+        rows.select(F.lit(name).alias("table_name"), F.col(TABLE_KEYS[name]).cast("bigint").alias("key"))
         for name, rows in mart.tables.items()
     )
     sizes = keys.groupBy("table_name").agg(
-        expr("count(*) AS row_count"),
-        expr("count(DISTINCT key) AS distinct_keys"),
-        expr("min(key) AS min_key"),
-        expr("max(key) AS max_key"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.min("key").alias("min_key"),
+        F.max("key").alias("max_key"),
     )
 
     found = mart.fact
     for name, key in DIMENSION_KEYS.items():
-        found = found.join(mart.dimensions[name].for_join().selectExpr(key, f"true AS {name}"), key, "left")
-    links = found.selectExpr(
-        *(f"count({name}) AS {name}" for name in DIMENSION_KEYS), f"count_if({' AND '.join(DIMENSION_KEYS)}) AS {FACT}"
-    ).unpivot([], None, "table_name", "linked_facts")
-
+        found = found.join(mart.dimensions[name].for_join().select(key, F.lit(True).alias(name)), key, "left")
+    links = (
+        found.withColumn(FACT, reduce(and_, map(F.col, DIMENSION_KEYS)))
+        .select(*(F.count_if(name).alias(name) for name in TABLE_KEYS))
+        .unpivot([], None, "table_name", "linked_facts")
+    )
     return sizes.join(links, "table_name", "right").fillna(0, ["row_count", "distinct_keys"])
+
+
+def _with_calendar_day(staged: DataFrame, calendar: DayRange) -> DataFrame:
+    return staged.withColumn("full_date", F.when(calendar.covers("date_received"), F.col("date_received")))
+
+
+def _star_columns(wide: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    attributes = [column for name in dimensions for column in _STAR_ATTRIBUTES[name]]
+    return wide.selectExpr("complaint_id", *_FACT_DETAILS, *attributes)

@@ -13,10 +13,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from plaintmart.models.mart import FACT, TABLE_KEYS, Mart
+from plaintmart.models.mart import FACT, FACT_SCHEMA, FACT_YEAR, TABLE_KEYS, Mart
+from plaintmart.operators.frames import ddl
 from plaintmart.operators.lookups import Lookup
 from plaintmart.session import concurrently
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 _NAMESPACES = ("mart_blue", "mart_green")
 
@@ -27,14 +28,6 @@ class _Build:
     namespace: str
     dimension_bytes: dict[str, int]
 
-    def mart(self, tables: Mapping[str, DataFrame]) -> Mart:
-        return Mart({name: Lookup(tables[name], size) for name, size in self.dimension_bytes.items()}, tables[FACT])
-
-
-def _live_build(warehouse: Warehouse) -> _Build | None:
-    notes = (warehouse.folder.read_note(f"builds/{namespace}") for namespace in _NAMESPACES)
-    return max((_Build(**note) for note in notes if note), key=lambda build: build.number, default=None)
-
 
 def store_mart(warehouse: Warehouse, mart: Mart) -> Mart:
     """Write the five dimensions, then the fact, and make them the live build. Returns it as stored.
@@ -47,16 +40,20 @@ def store_mart(warehouse: Warehouse, mart: Mart) -> Mart:
         namespace=next(name for name in _NAMESPACES if not live or name != live.namespace),
         dimension_bytes={name: lookup.size_bytes for name, lookup in mart.dimensions.items()},
     )
-    save = partial(warehouse.save, build.namespace)
-    dimensions = concurrently(
-        warehouse.spark, *(partial(save, name, lookup.rows) for name, lookup in mart.dimensions.items())
-    )
-    tables = {**dict(zip(mart.dimensions, dimensions, strict=True)), FACT: save(FACT, mart.fact)}
+
+    def save_dimension(name: str) -> tuple[str, Lookup]:
+        rows = warehouse.save(build.namespace, name, mart.dimensions[name].rows)
+        return name, Lookup(rows, build.dimension_bytes[name])
+
+    dimensions = dict(concurrently(warehouse.spark, *(partial(save_dimension, name) for name in mart.dimensions)))
+    # A split of the raw table spans few years, so the fact gets large files without a shuffle.
+    stored = Mart(dimensions, warehouse.save(build.namespace, FACT, mart.fact_with_year, partition_by=FACT_YEAR))
 
     warehouse.folder.write_note(f"builds/{build.namespace}", asdict(build))
-    for name in tables:
-        warehouse.publish_view("mart", name, f"SELECT * FROM {warehouse.namespace(build.namespace)}.{name}")
-    return build.mart(tables)
+    for name in TABLE_KEYS:
+        columns = ", ".join(FACT_SCHEMA) if name == FACT else "*"
+        warehouse.publish_view("mart", name, f"SELECT {columns} FROM {warehouse.namespace(build.namespace)}.{name}")
+    return stored
 
 
 def open_mart(warehouse: Warehouse) -> Mart:
@@ -64,7 +61,9 @@ def open_mart(warehouse: Warehouse) -> Mart:
     build = _live_build(warehouse)
     if build is None:
         raise LookupError(f"No mart has been published in {warehouse.path()}.")
-    return build.mart({name: warehouse.load(build.namespace, name) for name in TABLE_KEYS})
+    load = partial(warehouse.load, build.namespace)
+    dimensions = {name: Lookup(load(name), size_bytes) for name, size_bytes in build.dimension_bytes.items()}
+    return Mart(dimensions, load(FACT, ddl({**FACT_SCHEMA, FACT_YEAR: "int"})))
 
 
 def run_sql(mart: Mart, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -72,3 +71,8 @@ def run_sql(mart: Mart, query: str, parameters: Mapping[str, Any] | None = None)
     for name, rows in mart.tables.items():
         rows.createOrReplaceTempView(name)
     return mart.fact.sparkSession.sql(query, args=dict(parameters or {}))
+
+
+def _live_build(warehouse: Warehouse) -> _Build | None:
+    notes = (warehouse.folder.read_note(f"builds/{namespace}") for namespace in _NAMESPACES)
+    return max((_Build(**note) for note in notes if note), key=lambda build: build.number, default=None)

@@ -1,4 +1,8 @@
-"""The models as named queries over a data folder."""
+"""The models as named queries over a data folder.
+
+Text compares exactly throughout: case and spaces count, and '' is a value like any other.
+Dimension keys run from 1 without gaps, in the code point order of the members.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +11,17 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
-from plaintmart.models.dimensions import (
-    COMPANY,
-    GEOGRAPHY,
-    ISSUE,
-    PRODUCT,
-    Dimension,
-    date_dimension,
-    member_dimensions,
-)
+from plaintmart.models import dimensions
 from plaintmart.models.mart import Mart, build_mart, describe_mart, live_star
 from plaintmart.models.publishing import run_sql, store_mart
 from plaintmart.models.staging import enrich, stage
-from plaintmart.operators.frames import fill_grid
+from plaintmart.operators.frames import count_by, fill_grid
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 ISSUES_BY_REGION = """
     SELECT
@@ -45,45 +41,54 @@ ISSUES_BY_REGION_PARAMETERS = {"first_day": date(2022, 3, 1), "last_day": date(2
 
 
 def stg_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw complaints, dropping only rows without a usable id."""
+    """Type the raw complaints, dropping only rows without a usable id.
+
+    The id becomes an integer and the date a date, or null. Timely and disputed are true for 'yes'
+    in any letter case, and ``has_narrative`` for any narrative that is not empty. Repeats stay.
+    """
     return stage(read_input(spark, data_dir, "raw_complaints"))
 
 
 def int_complaints_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each staged complaint its product category."""
+    """Give each staged complaint its product category.
+
+    Keywords in the product decide, in the order Lending, Cards, Banking, Debt. The rest is Other.
+    """
     return enrich(stg_complaints(spark, data_dir))
 
 
-def _dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return member_dimensions(stg_complaints(spark, data_dir), [dimension])[dimension.name].rows
+def _dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:
+    return dimensions.member_dimensions(stg_complaints(spark, data_dir), [dimension])[dimension.name].rows
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each product and sub-product, and name its category."""
-    return _dimension(spark, data_dir, PRODUCT)
+    """Number each product and sub-product, and name its category. A null sub-product is Unknown."""
+    return _dimension(spark, data_dir, dimensions.PRODUCT)
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each company name, spelled as reported."""
-    return _dimension(spark, data_dir, COMPANY)
+    return _dimension(spark, data_dir, dimensions.COMPANY)
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each state code seen, and add its name and region."""
-    return _dimension(spark, data_dir, GEOGRAPHY)
+    """Number each state code seen, and add its name and region.
+
+    A code that is not listed is its own name, in region Other.
+    """
+    return _dimension(spark, data_dir, dimensions.GEOGRAPHY)
 
 
 def dim_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each issue and sub-issue."""
-    return _dimension(spark, data_dir, ISSUE)
+    """Number each issue and sub-issue. A null sub-issue is Unknown."""
+    return _dimension(spark, data_dir, dimensions.ISSUE)
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the date dimension with the number of complaints received on each of its days."""
-    days = date_dimension(spark, calendar_until(as_of)).rows
-    received = stg_complaints(spark, data_dir).groupBy(expr("date_received AS full_date"))
-    counts = fill_grid(received.agg(expr("count(*) AS complaint_count")), days, ["full_date"])
-    return counts.select(*days.columns, "complaint_count")
+    days = dimensions.date_dimension(spark, calendar_until(as_of)).rows
+    counts = count_by(stg_complaints(spark, data_dir), F.col("date_received").alias("full_date"))
+    return fill_grid(counts, days, ["full_date"]).select(*days.columns, "complaint_count")
 
 
 def _mart(spark: SparkSession, data_dir: str, as_of: date) -> Mart:
@@ -91,12 +96,18 @@ def _mart(spark: SparkSession, data_dir: str, as_of: date) -> Mart:
 
 
 def fct_complaints(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Resolve the five dimension keys of every staged complaint."""
+    """Resolve the five dimension keys of every staged complaint.
+
+    No row is lost. A key is null where the value is, and the date key also outside the calendar.
+    """
     return _mart(spark, data_dir, as_of).fact
 
 
 def star_join(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Widen the fact by its date, product, company and geography dimensions."""
+    """Widen the fact by its date, product, company and geography dimensions.
+
+    A null key leaves that dimension's columns null, so a complaint without a product has no category.
+    """
     return _mart(spark, data_dir, as_of).star()
 
 
@@ -106,7 +117,10 @@ def live_star_rows(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 
 def publish_mart(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
-    """Rebuild and store the star schema, and measure the stored tables."""
+    """Rebuild and store the star schema, and measure the stored tables.
+
+    One row per table: its size, the number and range of its keys, and the facts that link to it.
+    """
     return describe_mart(store_mart(Warehouse(spark, location), _mart(spark, data_dir, as_of)))
 
 

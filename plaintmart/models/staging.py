@@ -1,18 +1,22 @@
-"""The staging and enriched models: typed, categorised complaints, one per usable raw row."""
+"""The staging and enriched models: typed, categorised complaints, one per usable raw row.
+
+Both exist as functions on DataFrames and as catalog views, made from the same select lists.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
-from plaintmart.functions.categories import category_of
-from plaintmart.functions.parsing import is_filled, is_yes, parse_day, parse_id
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.functions.categories import category_of, category_sql
+from plaintmart.functions.parsing import day_sql, filled_sql, id_sql, parse_day, yes_sql
+from plaintmart.storage.warehouse import Warehouse
 
-HAS_USABLE_ID = f"({parse_id('complaint_id')} IS NOT NULL)"
+STAGED = "stg_complaints"
+ENRICHED = "int_complaints_enriched"
 
 STAGED_SCHEMA = {
     "complaint_id": "bigint",
@@ -34,17 +38,23 @@ STAGED_SCHEMA = {
 }
 ENRICHED_SCHEMA = {**STAGED_SCHEMA, "product_category": "string"}
 
-# The staged columns that are not simply the raw column of the same name.
+_HAS_USABLE_ID = f"{id_sql('complaint_id')} IS NOT NULL"
+
+# The staged columns that are not simply the raw column of the same name. The filter has vetted the id.
 _DERIVED = {
-    "complaint_id": parse_id("complaint_id"),
-    "date_received": parse_day("date_received"),
+    "complaint_id": "try_cast(complaint_id AS bigint)",
+    "date_received": day_sql("date_received"),
     "company_response": "company_response_to_consumer",
-    "timely_response": is_yes("timely_response"),
-    "consumer_disputed": is_yes("consumer_disputed"),
-    "has_narrative": is_filled("consumer_complaint_narrative"),
+    "timely_response": yes_sql("timely_response"),
+    "consumer_disputed": yes_sql("consumer_disputed"),
+    "has_narrative": filled_sql("consumer_complaint_narrative"),
 }
-_STAGED_COLUMNS = [f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in STAGED_SCHEMA]
-_CATEGORY_COLUMN = f"{category_of('product')} AS product_category"
+_SELECT_LIST = [f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in STAGED_SCHEMA]
+
+
+def has_usable_id() -> Column:
+    """True for a raw row that staging keeps: one whose id is a 64-bit integer."""
+    return F.expr(_HAS_USABLE_ID)
 
 
 def stage(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -52,12 +62,12 @@ def stage(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     Repeats stay, a bad date becomes null, and '' and null remain different values.
     """
-    return raw.where(HAS_USABLE_ID).selectExpr(*carry, *_STAGED_COLUMNS)
+    return raw.where(_HAS_USABLE_ID).selectExpr(*carry, *_SELECT_LIST)
 
 
 def enrich(staged: DataFrame) -> DataFrame:
     """Add ``product_category``, which is never null."""
-    return staged.selectExpr("*", _CATEGORY_COLUMN)
+    return staged.withColumn("product_category", category_of("product"))
 
 
 def received_within(staged: DataFrame, span: DayRange) -> DataFrame:
@@ -66,27 +76,25 @@ def received_within(staged: DataFrame, span: DayRange) -> DataFrame:
     Spark would push a plain filter below staging, and parse the date anew for each comparison.
     A generated column stops that, so the date is parsed once.
     """
-    parsed_once = staged.withColumn("date_received", expr("explode(array(date_received))"))
-    return parsed_once.where(span.covers("date_received"))
+    return staged.withColumn("date_received", F.explode(F.array("date_received"))).where(span.covers("date_received"))
 
 
 def rejects(raw: DataFrame, calendar: DayRange) -> DataFrame:
-    """The raw rows that staging drops or that get no day of the ``calendar``, with the ``reason``."""
-    reason = f"""
-        CASE
-            WHEN NOT {HAS_USABLE_ID} THEN 'bad_id'
-            WHEN {parse_day("date_received")} IS NULL THEN 'bad_date'
-            WHEN NOT {calendar.covers_text("date_received")} THEN 'outside_calendar'
-        END"""
-    return raw.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    """The raw rows that staging drops or that get no day of the ``calendar``, with the first ``reason``."""
+    reason = (
+        F.when(~has_usable_id(), "bad_id")
+        .when(parse_day("date_received").isNull(), "bad_date")
+        .when(~calendar.covers_text("date_received"), "outside_calendar")
+    )
+    return raw.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def publish_staging_views(warehouse: Warehouse, raw_table: str) -> dict[str, str]:
     """Publish both models as views that follow ``raw_table``. Returns their catalog names by model."""
     staged = warehouse.publish_view(
-        "staging", "stg_complaints", f"SELECT {', '.join(_STAGED_COLUMNS)} FROM {raw_table} WHERE {HAS_USABLE_ID}"
+        "staging", STAGED, f"SELECT {', '.join(_SELECT_LIST)} FROM {raw_table} WHERE {_HAS_USABLE_ID}"
     )
     enriched = warehouse.publish_view(
-        "staging", "int_complaints_enriched", f"SELECT *, {_CATEGORY_COLUMN} FROM {staged}"
+        "staging", ENRICHED, f"SELECT *, {category_sql('product')} AS product_category FROM {staged}"
     )
-    return {"stg_complaints": staged, "int_complaints_enriched": enriched}
+    return {STAGED: staged, ENRICHED: enriched}

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plaintmart.session import checkpoint
 
@@ -18,36 +16,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of steps grows with the logarithm of the largest component. A hub's neighbours are
     reduced before the shuffle, never listed. The label is some node of the component.
     """
-    edges = _proper_edges(links)
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
-    steps = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        moves = _moves(edges, step)
+    edges = _proper_edges(links, "a", "b")
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        moves = _moves(edges, seed=len(steps))
         steps.append(moves)
-        edges = _proper_edges(
-            edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b").select("new_a", "new_b")
-        )
+        moved = edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
+        edges = _proper_edges(moved, "new_a", "new_b")
 
     # Later steps are smaller, so composing backwards touches the full node list only once.
+    labels = edges.toDF("node", "component")
     for moves in reversed(steps):
-        labels = moves.join(labels.toDF("target", "component"), "target", "left").selectExpr(
-            "node", "coalesce(component, target) AS component"
+        labels = moves.join(labels.toDF("target", "component"), "target", "left").select(
+            "node", F.coalesce("component", "target").alias("component")
         )
     return labels
 
 
-def _proper_edges(links: DataFrame) -> DataFrame:
-    return checkpoint(
-        links.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
+def _proper_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    ends = links.select(F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b"))
+    return checkpoint(ends.where("a != b").distinct())
+
+
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``target`` it moves to: itself or the neighbour with the least hash."""
 
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-def _moves(edges: DataFrame, step: int) -> DataFrame:
-    preferred = f"if(xxhash64({step}, a) <= xxhash64({step}, b), a, b)"
-    return checkpoint(
-        edges.selectExpr("explode(array(a, b)) AS node", f"{preferred} AS candidate")
-        .groupBy("node")
-        .agg(expr(f"min_by(candidate, xxhash64({step}, candidate)) AS target"))
-    )
+    preferred = F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("candidate"))
+    return checkpoint(offers.groupBy("node").agg(F.min_by("candidate", lot("candidate")).alias("target")))

@@ -10,10 +10,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal
 from plaintmart.operators.frames import literal_rows
 from plaintmart.session import checkpoint
 
@@ -27,7 +26,7 @@ def shrunken_effects(cells: DataFrame, penalty: float, max_direct_levels: int =
     """Return ``unit``, ``n``, ``total`` and ``effect`` for ``cells(unit, level, n, total)``.
 
     A cell holds the number of rows and the sum of their outcomes. Up to ``max_direct_levels`` the
-    system is summed in one pass and solved directly; beyond, by conjugate gradients on DataFrames.
+    normal equations are summed in one pass and solved directly; beyond, by conjugate gradients on DataFrames.
     """
     cells = checkpoint(cells)
     levels = [row.level for row in cells.select("level").distinct().limit(max_direct_levels + 1).collect()]
@@ -35,80 +34,77 @@ def shrunken_effects(cells: DataFrame, penalty: float, max_direct_levels: int =
         values = _solve_directly(cells, sorted(levels), penalty)
     else:
         values = _solve_iteratively(cells, penalty)
+    unexplained = F.col("total") - F.col("n") * F.col("value")
     return (
         cells.join(values, "level")
         .groupBy("unit")
-        .agg(
-            expr("sum(n) AS n"),
-            expr("sum(total) AS total"),
-            expr(f"sum(total - n * value) / (sum(n) + {literal(penalty)}) AS effect"),
-        )
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), _shrunken_mean(unexplained, penalty))
     )
 
 
+def _shrunken_mean(amount: Column, penalty: float) -> Column:
+    return (F.sum(amount) / (F.sum("n") + penalty)).alias("effect")
+
+
 def _solve_directly(cells: DataFrame, levels: list[str], penalty: float) -> DataFrame:
+    """The ``value`` of each ``level``. A unit has at most one cell per level, which bounds its lists."""
     spark, size = cells.sparkSession, len(levels)
     indexes = literal_rows(spark, {"index": "int", "level": "string"}, enumerate(levels))
-    sums = (
-        cells.join(broadcast(indexes), "level")
+    dense_mix = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda index: F.zeroifnull(F.col("mix")[index]))
+    weight = F.col("n") / (F.col("unit_n") + penalty)
+    equations = (
+        cells.join(F.broadcast(indexes), "level")
         .groupBy("unit")
         .agg(
-            expr("map_from_entries(collect_list(struct(index, n))) AS mix"),
-            expr(f"1 / (sum(n) + {literal(penalty)}) AS shrink"),
-            expr("sum(total) AS unit_total"),
-            expr("collect_list(struct(index, n, total)) AS cells"),
+            F.collect_list(F.struct("index", "n", "total")).alias("cells"),
+            F.sum("n").alias("unit_n"),
+            F.sum("total").alias("unit_total"),
         )
-        .withColumn("mix", array_to_vector(expr(f"transform(sequence(0, {size - 1}), i -> coalesce(mix[i], 0))")))
-        .selectExpr("mix", "shrink", "unit_total", "inline(cells)")
+        .withColumn("mix", F.map_from_arrays("cells.index", "cells.n"))
+        .withColumn("mix", array_to_vector(dense_mix))
+        .select("mix", "unit_n", "unit_total", F.inline("cells"))
         .groupBy("index")
-        .agg(
-            expr("sum(n) AS n"),
-            expr("sum(total - n * shrink * unit_total) AS target"),
-            Summarizer.sum(expr("mix"), expr("n * shrink")).alias("shared"),
-        )
+        .agg(F.sum("n"), F.sum(F.col("total") - weight * F.col("unit_total")), Summarizer.sum(F.col("mix"), weight))
     )
     matrix, target = np.zeros((size, size)), np.zeros(size)
-    for index, n, level_target, shared in sums.collect():
+    for index, level_rows, level_target, shared in equations.collect():
         matrix[index] = -shared.toArray()
-        matrix[index, index] += n
+        matrix[index, index] += level_rows
         target[index] = level_target
     solution = zip(levels, np.linalg.solve(matrix, target).tolist(), strict=True)
-    return broadcast(literal_rows(spark, {"level": "string", "value": "double"}, solution))
+    return F.broadcast(literal_rows(spark, {"level": "string", "value": "double"}, solution))
 
 
-def _absorbed(cells: DataFrame, weighted: DataFrame, amount: str, penalty: float) -> DataFrame:
+def _absorbed(cells: DataFrame, weighted: DataFrame, amount: Column, penalty: float) -> DataFrame:
     """Per level: how much of ``amount``, a value of the ``weighted`` cells, the unit effects take up."""
-    effects = weighted.groupBy("unit").agg(expr(f"sum({amount}) / (sum(n) + {literal(penalty)}) AS effect"))
-    return cells.join(effects, "unit").groupBy("level").agg(expr("sum(n * effect) AS absorbed"))
+    effects = weighted.groupBy("unit").agg(_shrunken_mean(amount, penalty))
+    return cells.join(effects, "unit").groupBy("level").agg(F.sum(F.col("n") * F.col("effect")).alias("absorbed"))
 
 
 def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients, preconditioned by each level's number of rows."""
+    size, value, residual, direction, response = map(F.col, ["size", "value", "residual", "direction", "response"])
 
-    def total(frame: DataFrame, term: str) -> float:
-        return frame.selectExpr(f"sum({term})").collect()[0][0]
+    def total(frame: DataFrame, term: Column) -> float:
+        return frame.select(F.sum(term)).collect()[0][0]
 
     state = checkpoint(
         cells.groupBy("level")
-        .agg(expr("sum(n) AS size"), expr("sum(total) AS total"))
-        .join(_absorbed(cells, cells, "total", penalty), "level")
-        .selectExpr("level", "size", "0D AS value", "total - absorbed AS residual", "residual / size AS direction")
+        .agg(F.sum("n").alias("size"), F.sum("total").alias("total"))
+        .join(_absorbed(cells, cells, F.col("total"), penalty), "level")
+        .select("level", "size", F.lit(0.0).alias("value"), (F.col("total") - F.col("absorbed")).alias("residual"))
+        .withColumn("direction", residual / size)
     )
-    error = total(state, "residual * residual / size")
+    error = total(state, residual * residual / size)
     goal = error * _RELATIVE_RESIDUAL**2
     for _ in range(_MAX_STEPS):
         if error <= goal:
             return state.select("level", "value")
         directed = cells.join(state.select("level", "direction"), "level")
-        state = checkpoint(
-            state.join(_absorbed(cells, directed, "n * direction", penalty), "level").selectExpr(
-                "* EXCEPT (absorbed)", "size * direction - absorbed AS response"
-            )
-        )
-        step = literal(error / total(state, "direction * response"))
-        state = state.withColumns(
-            {"value": expr(f"value + {step} * direction"), "residual": expr(f"residual - {step} * response")}
-        ).drop("response")
-        previous, error = error, total(state, "residual * residual / size")
-        state = state.withColumn("direction", expr(f"residual / size + {literal(error / previous)} * direction"))
+        state = state.join(_absorbed(cells, directed, F.col("n") * direction, penalty), "level")
+        state = checkpoint(state.withColumn("response", size * direction - F.col("absorbed")).drop("absorbed"))
+        step = error / total(state, direction * response)
+        state = state.withColumns({"value": value + step * direction, "residual": residual - step * response})
+        previous, error = error, total(state, residual * residual / size)
+        state = state.withColumn("direction", residual / size + error / previous * direction)
     raise RuntimeError(f"The levels did not converge in {_MAX_STEPS} steps.")

@@ -1,13 +1,14 @@
-"""Small declared tables, zero-filled grids and the spreading of compute-heavy input."""
+"""Everyday steps on DataFrames: small declared tables, counts, zero-filled grids and spreading."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
@@ -17,13 +18,16 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def named(**columns: Column) -> list[Column]:
+    """The columns under their keyword names, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence[Any]]) -> DataFrame:
-    """A frame of a few given rows. They travel inside the plan, so no Python worker is started."""
-    document = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=lambda when: when.isoformat())
-    return spark.sql(
-        f"SELECT inline(from_json(:rows, 'array<struct<{ddl(columns)}>>', map('mode', 'FAILFAST')))",
-        args={"rows": document},
-    )
+    """A frame of a few given rows. They reach the JVM through Arrow, so no Python worker is started."""
+    rows = list(rows)
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(columns)})
+    return spark.createDataFrame(table, ddl(columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,13 +35,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
+def count_by(frame: DataFrame, *keys: Column | str, name: str = "complaint_count") -> DataFrame:
+    """The number of rows for each combination of ``keys`` that occurs."""
+    return frame.groupBy(*keys).count().withColumnRenamed("count", name)
+
+
 def fill_grid(counts: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``grid`` row, with the other columns of ``counts``, or 0 where it has no row."""
     measures = [column for column in counts.columns if column not in keys]
     return grid.join(counts, list(keys), "left").fillna(0, measures)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than that. Large input is left unshuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out evenly to all cores, ahead of costly work on each row.
+
+    A scan with no more splits than cores runs in one wave, which lasts as long as its fullest
+    split. Larger input balances itself and is left unshuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -5,9 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plaintmart.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a row takes in a hash table besides the text of its key.
+ROW_OVERHEAD_BYTES = 96
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -16,6 +22,13 @@ class Lookup:
     rows: DataFrame
     size_bytes: int
 
+    @classmethod
+    def measured(cls, rows: DataFrame, key: str) -> Lookup:
+        """Compute ``rows`` once and measure them. Apart from the text ``key``, they hold a few numbers."""
+        rows = checkpoint(rows)
+        [(size_bytes,)] = rows.select(F.sum(F.octet_length(key) + ROW_OVERHEAD_BYTES)).collect()
+        return cls(rows, size_bytes or 0)
+
     def for_join(self) -> DataFrame:
         """The rows as the right side of a join.
 

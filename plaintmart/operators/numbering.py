@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal
-from plaintmart.operators.lookups import Lookup
+from plaintmart.operators.lookups import ROW_OVERHEAD_BYTES, Lookup
 from plaintmart.session import checkpoint
 
-NaturalKey = Mapping[str, str]
+NaturalKeys = Mapping[str, Sequence[str]]
 
-_ROW_OVERHEAD_BYTES = 96
 
-
-def number_members(frame: DataFrame, natural_keys: Mapping[str, NaturalKey]) -> dict[str, Lookup]:
+def number_members(frame: DataFrame, natural_keys: NaturalKeys) -> dict[str, Lookup]:
     """Number the distinct members of several dimensions from 1, in one pass over ``frame``.
 
-    ``natural_keys`` maps each surrogate key's name to the text expressions, by output name, that
-    identify and order its members. A row whose first expression is null has no member.
+    ``natural_keys`` maps each surrogate key's name to the text columns that identify and order its
+    members. A row that is null in the first of them has no member.
 
     The members are range-sorted over the cluster and checkpointed, which fixes the position of
     each within its slice. Only the slices' sizes are collected, to turn positions into keys.
@@ -29,43 +27,41 @@ def number_members(frame: DataFrame, natural_keys: Mapping[str, NaturalKey]) ->
     ordered = checkpoint(
         _distinct_members(frame, natural_keys, parts)
         .orderBy("key_name", *parts)
-        .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place")
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    text_bytes = " + ".join(f"coalesce(octet_length({part}), 0)" for part in parts)
     slices = (
         ordered.groupBy("key_name", "slice")
         .agg(
-            expr("count(*) AS members"),
-            expr("min(place) AS first_place"),
-            expr(f"sum({_ROW_OVERHEAD_BYTES} + {text_bytes}) AS size_bytes"),
+            F.count("*").alias("members"),
+            F.min("place").alias("first_place"),
+            F.sum(F.octet_length(F.concat_ws("", *parts)) + ROW_OVERHEAD_BYTES).alias("size_bytes"),
         )
         .collect()
     )
 
     numbered = {}
-    for key_name, natural_key in natural_keys.items():
+    for key_name, columns in natural_keys.items():
         own = [row for row in slices if row.key_name == key_name]
-        rows = ordered.where(f"key_name = {literal(key_name)}").selectExpr(
-            f"cast(place + {_shifts(own)}[slice] AS int) AS {key_name}",
-            *(f"{part} AS {name}" for part, name in zip(parts, natural_key, strict=False)),
-        )
-        numbered[key_name] = Lookup(rows, sum(row.size_bytes for row in own))
+        key = (F.col("place") + F.lit(_shifts(own))[F.col("slice")]).cast("int")
+        rows = ordered.where(F.col("key_name") == key_name).select(key, *parts[: len(columns)])
+        numbered[key_name] = Lookup(rows.toDF(key_name, *columns), sum(row.size_bytes for row in own))
     return numbered
 
 
-def _distinct_members(frame: DataFrame, natural_keys: Mapping[str, NaturalKey], parts: list[str]) -> DataFrame:
+def _distinct_members(frame: DataFrame, natural_keys: NaturalKeys, parts: Sequence[str]) -> DataFrame:
+    """The members of all dimensions below each other, as ``key_name`` and the ``parts`` of the natural key."""
     cells = []
-    for key_name, natural_key in natural_keys.items():
-        padding = ["''"] * (len(parts) - len(natural_key))
-        cells += [literal(key_name), *natural_key.values(), *padding]
-    stacked = frame.selectExpr(f"stack({len(natural_keys)}, {', '.join(cells)}) AS (key_name, {', '.join(parts)})")
-    return stacked.where(f"{parts[0]} IS NOT NULL").distinct()
+    for key_name, columns in natural_keys.items():
+        cells += [F.lit(key_name), *columns, *[F.lit("")] * (len(parts) - len(columns))]
+    stacked = frame.select(F.stack(F.lit(len(natural_keys)), *cells).alias("key_name", *parts))
+    return stacked.where(F.isnotnull(parts[0])).distinct()
 
 
-def _shifts(slices: list[Row]) -> str:
-    """An array, indexed by slice, of what to add to a member's place to get its key."""
-    shifts, next_key = {}, 1
+def _shifts(slices: Sequence[Row]) -> np.ndarray:
+    """By slice number: what to add to a member's place to get its key."""
+    shifts = np.zeros(max((row.slice for row in slices), default=0) + 1, dtype=np.int64)
+    next_key = 1
     for row in sorted(slices, key=lambda row: row.slice):
         shifts[row.slice] = next_key - row.first_place
         next_key += row.members
-    return "array(" + ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1)) + ")"
+    return shifts

@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from plaintmart.operators.frames import count_by
 
-def top_per_group(frame: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
+Order = Sequence[Column | str]
+
+
+def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group under ``order``, numbered in ``position``.
 
     Spark applies the limit on both sides of the shuffle, so each input split sends at most
     ``limit`` rows of even the largest group.
     """
-    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS position"
-    return frame.selectExpr("*", position).where(f"position <= {limit:d}")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def newest_per_key(frame: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """One whole row per key: the one that is highest in the ``version`` columns, null lowest."""
+    return top_per_group(frame, key, [F.desc(column) for column in version], 1).drop("position")
 
 
-def best_per_key(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """One whole row per key: the first under ``order``."""
-    return top_per_group(frame, key, order, 1).drop("position")
+def rank_known(value: str, group: str) -> Column:
+    """1 plus the number of rows of a small group with a higher ``value``; null where the value is null."""
+    return F.when(F.isnotnull(value), F.rank().over(Window.partitionBy(group).orderBy(F.desc(value))))
 
 
 def rank_by_count(frame: DataFrame, group: Sequence[str], count: str, name: str) -> DataFrame:
@@ -29,12 +38,8 @@ def rank_by_count(frame: DataFrame, group: Sequence[str], count: str, name: str)
     ``rank()`` would sort each group in one task. This sorts only its distinct counts, of which
     a group that sums to n has at most sqrt(2n), and joins their ranks back.
     """
-    ahead = f"sum(tied) OVER (PARTITION BY {', '.join(group)} ORDER BY {count} DESC) - tied"
-    ranks = (
-        frame.groupBy(*group, count)
-        .agg(expr("count(*) AS tied"))
-        .selectExpr(*group, count, f"cast(1 + {ahead} AS int) AS {name}")
-    )
+    ahead = F.sum("tied").over(Window.partitionBy(*group).orderBy(F.desc(count))) - F.col("tied")
+    ranks = count_by(frame, *group, count, name="tied").select(*group, count, (ahead + 1).cast("int").alias(name))
     return frame.join(ranks, [*group, count])
 
 
@@ -43,7 +48,5 @@ def label_runs(frame: DataFrame, group: Sequence[str], day: str, step_days: int)
 
     A group has at most one row per day, so the calendar bounds what one task sorts.
     """
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    return frame.selectExpr(
-        "*", f"date_sub({day}, {step_days:d} * row_number() OVER ({partition} ORDER BY {day})) AS run"
-    )
+    steps = F.row_number().over(Window.partitionBy(*group).orderBy(day))
+    return frame.withColumn("run", F.date_sub(day, steps * step_days))

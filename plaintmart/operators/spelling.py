@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
@@ -14,9 +15,13 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     A pattern has at most one form per character of the alphabet, plus one, so none can be hot.
     Patterns are shuffled as 128-bit digests, whatever the length of the form.
     """
-    patterns = (
-        forms.selectExpr("node", "form", "explode(sequence(0, length(form))) AS kept")
-        .selectExpr("*", "explode(if(kept < length(form), array(0, 1), array(0))) AS hidden")
-        .selectExpr("node", "unhex(md5(concat(left(form, kept), '?', substr(form, kept + hidden + 1)))) AS pattern")
+    kept, hidden = F.col("kept"), F.col("hidden")
+    pattern = F.concat(F.left("form", kept), F.lit("?"), F.substr("form", kept + hidden + 1))
+    return (
+        forms.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("form"))))
+        .withColumn("hidden", F.explode(F.lit([0, 1])))
+        .where(kept + hidden <= F.length("form"))
+        .select("node", F.unhex(F.md5(pattern)).alias("pattern"))
+        .select(F.min("node").over(Window.partitionBy("pattern")).alias("a"), F.col("node").alias("b"))
+        .where("a != b")
     )
-    return patterns.selectExpr("min(node) OVER (PARTITION BY pattern) AS a", "node AS b").where("a != b")

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from itertools import groupby
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal, literals
-from plaintmart.operators.frames import spread
+from plaintmart.functions.parsing import is_filled
+from plaintmart.functions.words import stop_words
+from plaintmart.operators.frames import count_by, spread
 from plaintmart.operators.ranking import top_per_group
 from plaintmart.session import checkpoint
 
@@ -40,32 +40,28 @@ def digest_pages(pages: DataFrame, subjects_per_section: int = 15, statements_pe
     Subjects rank by ``page_count``, and a subject's statements by ``supporting_pages``: how many
     of its pages make them.
     """
-    read = checkpoint(_read_pages(spread(pages.where("markdown != ''"))))
-    mentions = read.selectExpr("url", "statements", "inline(subjects)")
-    leading = checkpoint(
-        top_per_group(
-            mentions.groupBy(*_SUBJECT).agg(expr("count(*) AS page_count")),
-            ["section"],
-            f"page_count DESC, subject != {literal(ALL_PAGES)}, subject",
-            subjects_per_section,
-        )
-    )
-    is_relevant = "section = 'overview' OR contains(if(section = 'theme', lower(statement), statement), subject)"
+    read = checkpoint(_read_pages(spread(pages.where(is_filled("markdown")))))
+    mentions = read.select("url", "statements", F.inline("subjects"))
+    by_reach = [F.desc("page_count"), F.col("subject") != ALL_PAGES, "subject"]
+    page_counts = count_by(mentions, *_SUBJECT, name="page_count")
+    leading = top_per_group(page_counts, ["section"], by_reach, subjects_per_section)
+
+    section, statement = F.col("section"), F.col("statement")
+    names_subject = F.when(section == "theme", F.lower(statement)).otherwise(statement).contains(F.col("subject"))
     statements = (
-        mentions.join(broadcast(leading), _SUBJECT)
-        .selectExpr("* EXCEPT (statements)", "explode(statements) AS statement")
-        .where(is_relevant)
-        .groupBy(*leading.columns, "statement")
-        .agg(expr("count(*) AS supporting_pages"), expr("min(url) AS source_url"))
-        .withColumnRenamed("position", "subject_rank")
+        mentions.join(F.broadcast(leading), _SUBJECT)
+        .withColumn("statement", F.explode("statements"))
+        .where((section == "overview") | names_subject)
+        .groupBy(*_SUBJECT, "page_count", F.col("position").alias("subject_rank"), statement)
+        .agg(F.count("*").alias("supporting_pages"), F.min("url").alias("source_url"))
     )
-    return top_per_group(statements, _SUBJECT, "supporting_pages DESC, statement", statements_per_subject).selectExpr(
-        "section",
+    return top_per_group(statements, _SUBJECT, [F.desc("supporting_pages"), statement], statements_per_subject).select(
+        section,
         "subject_rank",
         "subject",
         "page_count",
-        "position AS statement_rank",
-        "statement",
+        F.col("position").alias("statement_rank"),
+        statement,
         "supporting_pages",
         "source_url",
     )
@@ -73,34 +69,30 @@ def digest_pages(pages: DataFrame, subjects_per_section: int = 15, statements_pe
 
 def _read_pages(pages: DataFrame) -> DataFrame:
     """Per page: its distinct ``statements`` and the distinct ``subjects`` that it covers."""
-
-    def word_pairs(text: str) -> str:
-        return f"regexp_extract_all(lower({text}), {literal(_WORD_PAIR)}, 1)"
-
-    def in_section(section: str, subjects: str) -> str:
-        return f"transform({subjects}, name -> struct({literal(section)} AS section, name AS subject))"
-
-    headings = f"array_join(regexp_extract_all(markdown, {literal(_HEADING)}, 0), '.')"
-    stop_words = f"array({literals(StopWordsRemover.loadDefaultStopWords('english'))})"
-    themes = f"""
-        filter(
-            array_intersect({word_pairs(headings)}, {word_pairs("prose")}),
-            pair -> NOT arrays_overlap(split(pair, ' '), {stop_words})
-        )"""
-    subjects = (
-        in_section("overview", f"array_compact(array({literal(ALL_PAGES)}, lower(try_parse_url(url, 'HOST'))))"),
-        in_section("entity", f"array_distinct(regexp_extract_all(prose, {literal(_ENTITY)}, 0))"),
-        in_section("theme", themes),
+    sentences = F.array_distinct(F.split(F.regexp_replace("markdown", _INLINE_MARKUP, "$1"), _SENTENCE_BREAK))
+    headings = F.array_join(_matches("markdown", _HEADING), ".")
+    phrases = F.array_intersect(*(_matches(F.lower(text), _WORD_PAIR, group=1) for text in (headings, "prose")))
+    site = F.lower(F.try_parse_url("url", F.lit("HOST")))
+    subjects = F.concat(
+        _in_section("overview", F.array_compact(F.array(F.lit(ALL_PAGES), site))),
+        _in_section("entity", F.array_distinct(_matches("prose", _ENTITY))),
+        _in_section("theme", F.filter(phrases, lambda phrase: ~F.arrays_overlap(F.split(phrase, " "), stop_words()))),
     )
-    plain_text = f"regexp_replace(markdown, {literal(_INLINE_MARKUP)}, '$1')"
-    sentences = f"array_distinct(split({plain_text}, {literal(_SENTENCE_BREAK)}))"
     return (
-        pages.selectExpr("*", f"filter({sentences}, text -> text RLIKE {literal(_STATEMENT)}) AS statements")
-        .selectExpr("*", "array_join(statements, ' ') AS prose")
-        .selectExpr("url", "statements", f"concat({', '.join(subjects)}) AS subjects")
+        pages.withColumn("statements", F.filter(sentences, lambda sentence: sentence.rlike(_STATEMENT)))
+        .withColumn("prose", F.array_join("statements", " "))
+        .select("url", "statements", subjects.alias("subjects"))
     )
 
 
+def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def _in_section(section: str, subjects: Column) -> Column:
+    return F.transform(subjects, lambda subject: F.struct(F.lit(section).alias("section"), subject.alias("subject")))
+
+
 def render_digest(digest: DataFrame) -> str:
     """The digest as a Markdown document. Its size is fixed by the two limits of ``digest_pages``."""
     sections = list(SECTION_TITLES)

@@ -13,8 +13,8 @@ from plaintmart.pages import snapshot
 from plaintmart.pages.digest import digest_pages
 from plaintmart.pages.search import search_pages
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.table import Table
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Table
+from plaintmart.storage.warehouse import Warehouse
 
 RESEARCH_QUESTIONS = ("mortgage refinance", "card rewards interest", "collection calls work")
 
@@ -24,7 +24,11 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_markdown(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Convert stored HTML pages to a title and a Markdown body, and store them."""
+    """Convert stored HTML pages to a title and a Markdown body, and store them.
+
+    Headings, paragraphs, lists, links and emphasis are kept. Head, scripts, styles, menus, footers
+    and comments go. A page without HTML gets '' for both.
+    """
     converted = snapshot.convert_pages(spread(read_input(spark, data_dir, "pages")))
     return Warehouse(spark, location).save("raw", "converted_pages", converted)
 
@@ -32,7 +36,10 @@ def pages_to_markdown(spark: SparkSession, data_dir: str, location: str | None =
 def page_snapshot_load(
     spark: SparkSession, data_dir: str, scraped_at: datetime = SCRAPED_AT, location: str | None = None
 ) -> DataFrame:
-    """Replace the stored page snapshot by the latest scrape, and return the table."""
+    """Replace the stored page snapshot by the latest scrape, and return the table.
+
+    One row per fetched URL, from its latest fetch even if that failed. A missing title or body is ''.
+    """
     table = Table(Warehouse(spark, location), snapshot.SNAPSHOT)
     table.seed(read_input(spark, data_dir, "scraped_content"))
     snapshot.load_snapshot(table, _fetches(spark, data_dir), scraped_at)
@@ -45,16 +52,22 @@ def page_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which pages the new scrape adds, drops, edits or would empty."""
+    """Say which pages the new scrape adds, drops, edits or would empty.
+
+    One row per URL on either side. ``change`` is 'added', 'removed', 'emptied', 'edited', 'retitled' or 'same'.
+    """
     return snapshot.page_changes(read_input(spark, data_dir, "scraped_content"), _fetches(spark, data_dir))
 
 
 def page_search(spark: SparkSession, data_dir: str, questions: Sequence[str] = RESEARCH_QUESTIONS) -> DataFrame:
-    """Find the ten scraped pages most relevant to each research question."""
+    """Find the ten scraped pages most relevant to each research question, by TF-IDF."""
     return search_pages(spread(_fetches(spark, data_dir)), questions)
 
 
 def knowledge_digest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Condense the scraped pages into an overview, key entities and themes that cite their sources."""
+    """Condense the scraped pages into an overview, key entities and themes that cite their sources.
+
+    One row per ``section``, ``subject`` and quoted ``statement``, with the URL of a page that makes it.
+    """
     pages = snapshot.latest_fetches(_fetches(spark, data_dir), "markdown")
     return Warehouse(spark, location).save("summary", "knowledge_digest", digest_pages(pages))

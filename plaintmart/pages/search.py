@@ -6,10 +6,10 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import functions as F
 
 from plaintmart.functions.words import occurrences
-from plaintmart.operators.frames import literal_rows
+from plaintmart.operators.frames import count_by, literal_rows
 from plaintmart.operators.ranking import top_per_group
 from plaintmart.pages.snapshot import latest_fetches
 from plaintmart.session import checkpoint
@@ -19,26 +19,27 @@ def search_pages(fetches: DataFrame, questions: Sequence[str], limit: int = 10)
     """The best pages for each question. Words are runs of ASCII letters and digits, in any case.
 
     A page scores (1 + ln t) * ln(1 + N / d) for each word of the question that it holds t times,
-    when d of the N pages hold it. Only the words asked for leave the scan.
+    when d of the N pages hold it. Scores that agree to six decimals tie, and go by URL. Only the
+    words asked for leave the scan.
     """
     asked = sorted({(question, word) for question in questions for word in re.findall("[a-z0-9]+", question.lower())})
     if not asked:
         raise ValueError("At least one question must hold a word.")
     found = occurrences("markdown", sorted({word for _, word in asked}))
-    pages = checkpoint(latest_fetches(fetches, "title", f"{found} AS found"))
+    pages = checkpoint(latest_fetches(fetches, "title", found.alias("found")))
 
-    counts = pages.selectExpr("url", "title", "explode(found) AS word").groupBy("url", "title", "word").count()
+    counts = count_by(pages.withColumn("word", F.explode("found")), "url", "title", "word", name="times")
+    rarity = F.log(1 + pages.select(F.count("*")).scalar() / F.col("pages_with_word"))
     weights = (
-        counts.groupBy("word")
-        .agg(expr("count(*) AS pages_with_word"))
-        .withColumn("pages", pages.selectExpr("count(*)").scalar())
+        count_by(counts, "word", name="pages_with_word")
+        .select("word", rarity.alias("rarity"))
         .join(literal_rows(fetches.sparkSession, {"question": "string", "word": "string"}, asked), "word")
     )
     # The weights have one row per word of a question, however many pages there are.
     scores = (
-        counts.join(broadcast(weights), "word")
+        counts.join(F.broadcast(weights), "word")
         .groupBy("question", "url", "title")
-        .agg(expr("sum((1 + ln(count)) * ln(1 + pages / pages_with_word)) AS score"))
+        .agg(F.sum((1 + F.log("times")) * F.col("rarity")).alias("score"))
     )
-    best = top_per_group(scores, ["question"], "round(score, 6) DESC, url", limit)
-    return best.selectExpr("question", "position", "url", "title", "score")
+    best = top_per_group(scores, ["question"], [F.round("score", 6).desc(), "url"], limit)
+    return best.select("question", "position", "url", "title", "score")

@@ -5,43 +5,46 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal
+from plaintmart.functions.calendar import time_literal
 from plaintmart.functions.markdown import html_title, html_to_markdown
-from plaintmart.operators.ranking import best_per_key
+from plaintmart.operators.ranking import newest_per_key
 from plaintmart.sources.inputs import SCHEMAS
-from plaintmart.sources.table import Table, TableSpec
+from plaintmart.storage.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
 SNAPSHOT = TableSpec("raw", "scraped_content", SCHEMAS["scraped_content"])
-FETCHED_TITLE = "coalesce(metadata.title, '') AS title"
 
 _TITLE_PREFIX_LENGTH = 60
+_FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
 def convert_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by its ``title`` and its content as ``markdown``."""
-    return pages.selectExpr(
-        "* EXCEPT (html)", f"{html_title('html')} AS title", f"{html_to_markdown('html')} AS markdown"
-    )
+    return pages.withColumns({"title": html_title("html"), "markdown": html_to_markdown("html")}).drop("html")
+
+
+def fetched_pages(fetches: DataFrame) -> DataFrame:
+    """Each fetch with its ``title`` and ``markdown``, which are '' where missing."""
+    return fetches.select("url", "metadata.title", "markdown", *_FETCH_ORDER).fillna("", ["title", "markdown"])
 
 
-def latest_fetches(fetches: DataFrame, *columns: str) -> DataFrame:
+def latest_fetches(fetches: DataFrame, *columns: Column | str) -> DataFrame:
     """Per ``url``, the ``columns`` of its latest fetch, even a failed one.
 
-    They are expressions on ``title`` and ``markdown``, which are '' where missing. They are
-    evaluated before the shuffle, so a job that needs only a fact about the body does not move it.
+    They are expressions on ``title`` and ``markdown``, and are evaluated before the shuffle. A job
+    that needs only a fact about the body therefore does not move it.
     """
-    pages = fetches.selectExpr("url", "fetched_at", "fetch_id", FETCHED_TITLE, "coalesce(markdown, '') AS markdown")
-    versions = pages.selectExpr("url", "fetched_at", "fetch_id", *columns)
-    return best_per_key(versions, ["url"], "fetched_at DESC, fetch_id DESC").drop("fetched_at", "fetch_id")
+    versions = fetched_pages(fetches).select("url", *_FETCH_ORDER, *columns)
+    return newest_per_key(versions, ["url"], _FETCH_ORDER).drop(*_FETCH_ORDER)
 
 
 def page_snapshot(fetches: DataFrame, scraped_at: datetime) -> DataFrame:
     """The snapshot rows of a scrape. All carry the same run time, in UTC."""
-    return latest_fetches(fetches, "title", "markdown").selectExpr("*", f"{literal(scraped_at)} AS scraped_at")
+    return latest_fetches(fetches, "title", "markdown").withColumn("scraped_at", time_literal(scraped_at))
 
 
 def load_snapshot(table: Table, fetches: DataFrame, scraped_at: datetime) -> int:
@@ -54,26 +57,22 @@ def load_snapshot(table: Table, fetches: DataFrame, scraped_at: datetime) -> int
 
 def load_summary(fetches: DataFrame) -> DataFrame:
     """Per page of the scrape: the length of its body and the start of its title, and the number of pages."""
-    pages = latest_fetches(
-        fetches, "length(markdown) AS n_chars", f"left(title, {_TITLE_PREFIX_LENGTH}) AS title_prefix"
-    )
-    return pages.withColumn("rows_loaded", fetches.selectExpr("count(DISTINCT url)").scalar())
+    title_prefix = F.substring("title", 1, _TITLE_PREFIX_LENGTH).alias("title_prefix")
+    pages = latest_fetches(fetches, F.length("markdown").alias("n_chars"), title_prefix)
+    return pages.withColumn("rows_loaded", fetches.select(F.count_distinct("url")).scalar())
 
 
 def page_changes(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     """What loading ``fetches`` would do to each page. Bodies are compared by digest, not shuffled."""
-
-    def version(age: str) -> list[str]:
-        return [f"title AS {age}_title", f"sha2(markdown, 256) AS {age}_body", f"length(markdown) AS {age}_chars"]
-
-    change = """
-        CASE
-            WHEN old_chars IS NULL THEN 'added'
-            WHEN new_chars IS NULL THEN 'removed'
-            WHEN new_chars = 0 AND old_chars > 0 THEN 'emptied'
-            WHEN new_body != old_body THEN 'edited'
-            WHEN new_title != old_title THEN 'retitled'
-            ELSE 'same'
-        END AS change"""
-    both = stored.selectExpr("url", *version("old")).join(latest_fetches(fetches, *version("new")), "url", "full")
-    return both.selectExpr("url", change, "old_chars", "new_chars")
+    version = F.struct("title", F.sha2("markdown", 256).alias("body"), F.length("markdown").alias("chars"))
+    old, new = F.col("old"), F.col("new")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when((new["chars"] == 0) & (old["chars"] > 0), "emptied")
+        .when(new["body"] != old["body"], "edited")
+        .when(new["title"] != old["title"], "retitled")
+        .otherwise("same")
+    )
+    both = stored.select("url", version.alias("old")).join(latest_fetches(fetches, version.alias("new")), "url", "full")
+    return both.select("url", change.alias("change"), old["chars"].alias("old_chars"), new["chars"].alias("new_chars"))

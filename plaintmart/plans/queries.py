@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
-from plaintmart.functions.literals import literal
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.loading.reload import preview_load
 from plaintmart.models.dimensions import DIMENSION_KEYS, all_dimensions, member_dimensions
@@ -19,19 +19,21 @@ from plaintmart.models.staging import publish_staging_views, stage
 from plaintmart.operators.frames import union_all
 from plaintmart.operators.lookups import Lookup
 from plaintmart.plans.refresh import refresh
-from plaintmart.quality.checks import orphan_rows
+from plaintmart.quality.failures import orphan_rows
 from plaintmart.session import checkpoint, concurrently
 from plaintmart.sources.exports import read_hits
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 
 def daily_refresh(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the exports, rebuild the models and run the checks; return one summary row per relation.
+    """Run the scheduled job: load the exports, rebuild the models and run the checks.
 
-    A new warehouse starts from the folder's raw table. With ``strict``, a check in error raises.
+    One row per relation, with its size, its checks by status and ``run_ok``. A new warehouse starts
+    from the folder's raw table. A check in error is logged and recorded in the warehouse; with
+    ``strict`` it also raises ``ChecksFailedError``. The new tables are live either way.
     """
     raw = RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
     run = refresh(raw, read_input(spark, data_dir, "api_exports"), as_of)
@@ -41,19 +43,21 @@ def daily_refresh(
 
 
 def publish_views(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish the staging and enriched views, and measure them before and after new hits reach the raw table."""
+    """Publish the staging and enriched models as views that follow the raw table without a rebuild.
+
+    One row per view and ``phase``: its figures before, and after all fetched hits are appended to the table.
+    """
     raw = RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
     views = publish_staging_views(raw.warehouse, raw.name)
+    figures = [
+        F.count("*").alias("row_count"),
+        F.count_distinct("complaint_id").alias("distinct_ids"),
+        F.max("date_received").alias("latest_date"),
+    ]
 
     def measure(phase: str) -> DataFrame:
         return union_all(
-            spark.table(name).selectExpr(
-                f"{literal(model)} AS view_name",
-                f"{literal(phase)} AS phase",
-                "count(*) AS row_count",
-                "count(DISTINCT complaint_id) AS distinct_ids",
-                "max(date_received) AS latest_date",
-            )
+            spark.table(name).select(F.lit(model).alias("view_name"), F.lit(phase).alias("phase"), *figures)
             for model, name in views.items()
         )
 
@@ -68,7 +72,10 @@ def _staged_after_load(spark: SparkSession, data_dir: str, as_of: date) -> DataF
 
 
 def surrogate_key_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Map each dimension member's key before the next load to its key after it."""
+    """Map each dimension member's key before the next load to its key after it.
+
+    A new member renumbers all later ones. ``change`` is 'added', 'removed', 'same' or 'renumbered'.
+    """
     old, new = concurrently(
         spark,
         lambda: member_dimensions(stg_complaints(spark, data_dir)),
@@ -78,11 +85,14 @@ def surrogate_key_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def check_relationships(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Find the keys of the next load's fact that the dimensions of the previous build lack."""
+    """Find the keys of the next load's fact that the dimensions of the previous build lack.
+
+    This is what breaks when a reader mixes two builds. One row per fact row and key without a parent.
+    """
 
     def previous_dimensions() -> dict[str, Lookup]:
         staged = stg_complaints(spark, data_dir)
-        built_on = staged.selectExpr("max(date_received)").collect()[0][0]
+        [(built_on,)] = staged.select(F.max("date_received")).collect()
         return all_dimensions(staged, calendar_until(built_on or date.min))
 
     parents, mart = concurrently(

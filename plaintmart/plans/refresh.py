@@ -6,35 +6,23 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from plaintmart.functions.calendar import calendar_until
-from plaintmart.functions.literals import literal
+from plaintmart.functions.calendar import calendar_until, day_literal
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.loading.reload import LoadOutcome, load_complaints
 from plaintmart.models.mart import build_mart
 from plaintmart.models.publishing import open_mart, store_mart
-from plaintmart.models.staging import publish_staging_views
-from plaintmart.operators.frames import fill_grid, literal_rows, union_all
-from plaintmart.quality.checks import CheckResults, Models, run_checks
-from plaintmart.quality.suite import MODEL_CHECKS
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
-
-CHECK_RESULTS = TableSpec(
-    "audit",
-    "check_results",
-    {
-        "model": "string",
-        "column_name": "string",
-        "check_name": "string",
-        "severity": "string",
-        "failures": "bigint",
-        "status": "string",
-        "as_of": "date",
-    },
-    Partitioning("as_of"),
-)
+from plaintmart.models.staging import STAGED, publish_staging_views
+from plaintmart.operators.frames import count_by, fill_grid, literal_rows, union_all
+from plaintmart.quality.checks import RESULT_COLUMNS, CheckResults, Models
+from plaintmart.quality.suite import run_suite
+from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
+
+CHECK_RESULTS = TableSpec("audit", "check_results", {**RESULT_COLUMNS, "as_of": "date"}, Partitioning("as_of"))
+
+_STATUS_COUNTS = {"checks_passed": "pass", "checks_warned": "warn", "checks_failed": "error"}
 
 
 @dataclass(frozen=True)
@@ -48,25 +36,30 @@ class Refresh:
     def summary(self) -> DataFrame:
         """One row per relation with its size and its checks by status, and the verdict on the run."""
         names = literal_rows(self.checks.rows.sparkSession, {"relation": "string"}, ([name] for name in self.relations))
-        rows = union_all(rows.selectExpr(f"{literal(name)} AS relation") for name, rows in self.relations.items())
-        sizes = fill_grid(rows.groupBy("relation").agg(expr("count(*) AS row_count")), names, ["relation"])
-        statuses = self.checks.rows.groupBy(expr("model AS relation")).agg(
-            expr("cast(count_if(status = 'pass') AS int) AS checks_passed"),
-            expr("cast(count_if(status = 'warn') AS int) AS checks_warned"),
-            expr("cast(count_if(status = 'error') AS int) AS checks_failed"),
+        labels = union_all(rows.select(F.lit(name).alias("relation")) for name, rows in self.relations.items())
+        sizes = fill_grid(count_by(labels, "relation", name="row_count"), names, ["relation"])
+        statuses = self.checks.rows.groupBy(F.col("model").alias("relation")).agg(
+            *(F.count_if(F.col("status") == status).cast("int").alias(name) for name, status in _STATUS_COUNTS.items())
         )
-        return fill_grid(statuses, sizes, ["relation"]).selectExpr("*", f"{self.checks.ok} AS run_ok")
+        return fill_grid(statuses, sizes, ["relation"]).withColumn("run_ok", F.lit(self.checks.ok))
 
 
-def _sources_of_mart(raw: RawTable) -> dict[str, DataFrame]:
-    views = publish_staging_views(raw.warehouse, raw.name)
-    return {"raw_complaints": raw.read(), **{model: raw.warehouse.spark.table(name) for model, name in views.items()}}
+def refresh(raw: RawTable, exports: DataFrame, as_of: date) -> Refresh:
+    """Load, build and test, in that order. A stage that breaks stops the later ones.
+
+    Every stage can be repeated, so after a stop the job is simply run again for the same date.
+    Checks run after publishing and leave the tables live. ``Refresh.checks.raise_on_error()``
+    turns an error into a failed job.
+    """
+    load = load_complaints(raw, exports, as_of)
+    models = publish_models(raw, as_of)
+    return Refresh(load, models, check_models(raw.warehouse, models, as_of))
 
 
 def publish_models(raw: RawTable, as_of: date) -> Models:
     """Publish both views and a new build of the mart. Returns them by name, with the raw table."""
     sources = _sources_of_mart(raw)
-    mart = store_mart(raw.warehouse, build_mart(sources["stg_complaints"], calendar_until(as_of)))
+    mart = store_mart(raw.warehouse, build_mart(sources[STAGED], calendar_until(as_of)))
     return {**sources, **mart.tables}
 
 
@@ -77,19 +70,12 @@ def live_models(raw: RawTable) -> Models:
 
 def check_models(warehouse: Warehouse, models: Models, as_of: date) -> CheckResults:
     """Run the declared checks, and keep their results and the verdict under the as-of date."""
-    results = run_checks(models, MODEL_CHECKS)
-    Table(warehouse, CHECK_RESULTS).overwrite(results.rows.selectExpr("*", f"{literal(as_of)} AS as_of"))
+    results = run_suite(models)
+    Table(warehouse, CHECK_RESULTS).overwrite(results.rows.withColumn("as_of", day_literal(as_of)))
     warehouse.folder.write_note(f"verdicts/{as_of}", {"run_ok": results.ok, "errors": results.errors})
     return results
 
 
-def refresh(raw: RawTable, exports: DataFrame, as_of: date) -> Refresh:
-    """Load, build and test, in that order. A stage that breaks stops the later ones.
-
-    Every stage can be repeated, so after a stop the job is simply run again for the same date.
-    Checks run after publishing and leave the tables live. ``Refresh.checks.raise_on_error()``
-    turns an error into a failed job.
-    """
-    load = load_complaints(raw, exports, as_of)
-    models = publish_models(raw, as_of)
-    return Refresh(load, models, check_models(raw.warehouse, models, as_of))
+def _sources_of_mart(raw: RawTable) -> dict[str, DataFrame]:
+    views = publish_staging_views(raw.warehouse, raw.name)
+    return {"raw_complaints": raw.read(), **{model: raw.warehouse.spark.table(name) for model, name in views.items()}}

@@ -1,24 +1,30 @@
-"""Four kinds of data check, as one summary or as lists of what fails."""
+"""Four kinds of data check, and the run that counts the failures of many at once."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal, literals, one_of
 from plaintmart.operators.frames import literal_rows, union_all
-from plaintmart.operators.lookups import Lookup
-from plaintmart.session import checkpoint
 
 logger = logging.getLogger(__name__)
 
 Models = Mapping[str, DataFrame]
 
+RESULT_COLUMNS = {
+    "model": "string",
+    "column_name": "string",
+    "check_name": "string",
+    "severity": "string",
+    "failures": "bigint",
+    "status": "string",
+}
+
 
 class ChecksFailedError(RuntimeError):
     """At least one check of severity 'error' found failures."""
@@ -33,6 +39,15 @@ class Kind(StrEnum):
     RELATIONSHIPS = "relationships"
 
 
+# Which figure of a check's tally is its number of failures.
+_FAILURES = {
+    Kind.NOT_NULL: "unmatched_rows",
+    Kind.UNIQUE: "repeated_values",
+    Kind.ACCEPTED_VALUES: "distinct_values",
+    Kind.RELATIONSHIPS: "unmatched_rows",
+}
+
+
 @dataclass(frozen=True)
 class Check:
     """One demand on one column. With ``severity`` 'warn' a failure does not fail the run.
@@ -48,10 +63,21 @@ class Check:
     accepted: tuple[str, ...] = ()
     parent: str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.kind}({self.model}.{self.column})"
+
+    def is_suspect(self) -> Column:
+        """True for a row that fails the check, or that may fail it in view of other rows."""
+        if self.kind is Kind.NOT_NULL:
+            return F.isnull(self.column)
+        if self.kind is Kind.ACCEPTED_VALUES:
+            return ~F.col(self.column).isin(*self.accepted)
+        return F.isnotnull(self.column)
+
 
 @dataclass(frozen=True)
 class CheckResults:
-    """One row per check with its ``failures`` and ``status``, and the names of those in error."""
+    """One row of ``RESULT_COLUMNS`` per check, and the names of those in error."""
 
     rows: DataFrame
     errors: tuple[str, ...]
@@ -67,124 +93,56 @@ class CheckResults:
             raise ChecksFailedError(f"Data checks failed: {', '.join(self.errors)}")
 
 
-def run_checks(models: Models, checks: Sequence[Check]) -> CheckResults:
+def run_checks(models: Models, checks: Sequence[Check], extended_by: Mapping[str, str] | None = None) -> CheckResults:
     """Run every check, whatever the others find, in one scan of each model.
 
     ``failures`` counts rows for not-null and relationship checks, and distinct values for the others.
+    A model that is ``extended_by`` another, which only adds columns to it, is checked in that one's scan.
     """
-    declared = literal_rows(
-        models[checks[0].model].sparkSession,
-        {"check_id": "int", **dict.fromkeys(["model", "column_name", "check_name", "severity"], "string")},
-        ((number, check.model, check.column, check.kind, check.severity) for number, check in enumerate(checks)),
-    )
-    failures = f"""
-        CASE check_name
-            WHEN '{Kind.UNIQUE}' THEN repeated_values
-            WHEN '{Kind.ACCEPTED_VALUES}' THEN distinct_values
-            ELSE unmatched_rows
-        END"""
-    rows = checkpoint(
-        declared.join(_tally(models, checks), "check_id", "left")
-        .selectExpr("model", "column_name", "check_name", "severity", f"coalesce({failures}, 0) AS failures")
-        .selectExpr("*", "if(failures = 0, 'pass', severity) AS status")
-    )
-    errors = []
-    for row in rows.where("failures > 0").collect():
-        name = f"{row.check_name}({row.model}.{row.column_name})"
-        logger.log(logging.ERROR if row.status == "error" else logging.WARNING, "%s: %d failures", name, row.failures)
-        if row.status == "error":
-            errors.append(name)
-    return CheckResults(rows, tuple(errors))
-
+    scanned = [replace(check, model=(extended_by or {}).get(check.model, check.model)) for check in checks]
+    counted = _count_failures(models, list(dict.fromkeys(scanned)))
 
-def _evidence(check: Check) -> str:
-    """The value that a row hands in for a check, or null if the row cannot fail it."""
-    if check.kind is Kind.NOT_NULL:
-        return f"CASE WHEN {check.column} IS NULL THEN '' END"
-    if check.kind is Kind.ACCEPTED_VALUES:
-        return f"CASE WHEN NOT {one_of(check.column, check.accepted)} THEN {check.column} END"
-    return check.column
+    rows, errors = [], []
+    for check, failures in zip(checks, map(counted.get, scanned), strict=True):
+        status = check.severity if failures else "pass"
+        rows.append((check.model, check.column, check.kind.value, check.severity, failures, status))
+        if failures:
+            logger.log(logging.ERROR if status == "error" else logging.WARNING, "%s: %d failures", check, failures)
+        if status == "error":
+            errors.append(str(check))
+    return CheckResults(literal_rows(models[checks[0].model].sparkSession, RESULT_COLUMNS, rows), tuple(errors))
 
 
-def _tally(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """Count the evidence of all checks in a single aggregation.
+def _count_failures(models: Models, checks: Sequence[Check]) -> dict[Check, int]:
+    """Tally the suspect values of all checks in a single aggregation. One row per check is collected.
 
-    Parents hand in their keys under the same check id, so relationships need no join, and equal
-    values are merged before the shuffle however often they occur.
+    Parents hand in their keys under the same check, so relationships need no join, and equal values
+    are merged before the shuffle however often they occur.
     """
     handed_in = []
     for name, rows in models.items():
-        cells = [f"{number}, false, cast({_evidence(c)} AS string)" for number, c in enumerate(checks) if c.model == name]
-        cells += [f"{number}, true, cast({c.column} AS string)" for number, c in enumerate(checks) if c.parent == name]
-        if cells:
-            handed_in.append(rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (check_id, is_parent, value)"))
-    return (
+        suspects = {number: _suspect_value(check) for number, check in enumerate(checks) if check.model == name}
+        keys = {number: F.col(check.column) for number, check in enumerate(checks) if check.parent == name}
+        for values, is_parent in [(suspects, False), (keys, True)]:
+            if values:
+                texts = rows.select(*(value.cast("string").alias(str(number)) for number, value in values.items()))
+                handed_in.append(texts.unpivot([], None, "number", "value").withColumn("is_parent", F.lit(is_parent)))
+    tallies = (
         union_all(handed_in)
-        .where("value IS NOT NULL")
-        .groupBy("check_id", "value")
-        .agg(expr("count_if(NOT is_parent) AS records"), expr("bool_or(is_parent) AS has_parent"))
-        .groupBy("check_id")
+        .where(F.isnotnull("value"))
+        .groupBy("number", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("records"), F.bool_or("is_parent").alias("has_parent"))
+        .groupBy("number")
         .agg(
-            expr("count(*) AS distinct_values"),
-            expr("count_if(records > 1) AS repeated_values"),
-            expr("sum(records) FILTER (WHERE NOT has_parent) AS unmatched_rows"),
-        )
-    )
-
-
-def _of_kind(checks: Iterable[Check], kind: Kind) -> list[Check]:
-    return [check for check in checks if check.kind is kind]
-
-
-def null_rows(models: Models, checks: Iterable[Check], row_id: str) -> DataFrame:
-    """One row per not-null check and failing row, traced by ``row_id`` where the model has that column."""
-    not_null = _of_kind(checks, Kind.NOT_NULL)
-    failing = []
-    for model in dict.fromkeys(check.model for check in not_null):
-        rows, own = models[model], [check for check in not_null if check.model == model]
-        cells = ", ".join(f"{literals([check.column, check.severity])}, {check.column} IS NULL" for check in own)
-        failing.append(
-            rows.where(" OR ".join(f"{check.column} IS NULL" for check in own)).selectExpr(
-                f"{literal(model)} AS model",
-                f"stack({len(own)}, {cells}) AS (column_name, severity, fails)",
-                row_id if row_id in rows.columns else f"NULL AS {row_id}",
-            )
+            F.count("*").alias("distinct_values"),
+            F.count_if(F.col("records") > 1).alias("repeated_values"),
+            F.sum(F.when(F.col("has_parent"), 0).otherwise(F.col("records"))).alias("unmatched_rows"),
         )
-    return union_all(failing).where("fails").drop("fails")
-
-
-def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
-    counts = rows.where(f"{check.column} IS NOT NULL").groupBy(check.column).count()
-    return counts.selectExpr(
-        f"{literal(check.model)} AS model",
-        f"{literal(check.column)} AS column_name",
-        f"{check.column} AS value",
-        "count AS n_records",
     )
+    found = {checks[int(tally.number)]: tally for tally in tallies.collect()}
+    return {check: found[check][_FAILURES[check.kind]] if check in found else 0 for check in checks}
 
 
-def repeated_values(models: Models, checks: Iterable[Check]) -> DataFrame:
-    """One row per unique check and value that occurs more than once."""
-    counts = (_value_counts(models[check.model], check) for check in _of_kind(checks, Kind.UNIQUE))
-    return union_all(counts).where("n_records > 1")
-
-
-def unaccepted_values(models: Models, checks: Iterable[Check]) -> DataFrame:
-    """One row per accepted-values check and value outside its list."""
-    return union_all(
-        _value_counts(models[check.model].where(f"NOT {one_of(check.column, check.accepted)}"), check)
-        for check in _of_kind(checks, Kind.ACCEPTED_VALUES)
-    )
-
-
-def orphan_rows(child: DataFrame, parents: Mapping[str, Lookup], row_id: str) -> DataFrame:
-    """One row per child row and non-null key that its parent lacks. ``parents`` is keyed by column name."""
-    known = Lookup(
-        union_all(
-            parent.rows.selectExpr(f"{literal(key)} AS column_name", f"{key} AS key_value")
-            for key, parent in parents.items()
-        ),
-        sum(parent.size_bytes for parent in parents.values()),
-    )
-    used = child.unpivot(row_id, list(parents), "column_name", "key_value").where("key_value IS NOT NULL")
-    return used.join(known.for_join(), ["column_name", "key_value"], "left_anti")
+def _suspect_value(check: Check) -> Column:
+    """What a row hands in for a check, or null if it cannot fail it."""
+    return F.when(check.is_suspect(), F.lit("") if check.kind is Kind.NOT_NULL else F.col(check.column))

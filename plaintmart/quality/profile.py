@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.categories import CATEGORY_KEYWORDS, category_of, has_keyword
-from plaintmart.functions.literals import literal, literals
+from plaintmart.functions.categories import CATEGORY_KEYWORDS, has_keyword_of
 from plaintmart.functions.parsing import is_filled, is_yes, parse_day
-from plaintmart.models.staging import HAS_USABLE_ID
-from plaintmart.operators.frames import literal_rows
-from plaintmart.sources.exports import member_of, read_members
+from plaintmart.models.staging import enrich, has_usable_id
+from plaintmart.operators.frames import count_by, literal_rows, named
+from plaintmart.sources.bodies import member_of
+from plaintmart.sources.exports import read_members
 from plaintmart.sources.inputs import RAW_COLUMNS
 
 _DIGEST_LENGTH = 64
-_COUNTS = {
-    "row_count": "sum(records)",
-    "null_count": "sum(records) FILTER (WHERE value IS NULL)",
-    "blank_count": "sum(records) FILTER (WHERE value = '')",
-    "padded_count": "sum(records) FILTER (WHERE is_padded)",
-    "distinct_count": "count(value)",
-}
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -29,22 +22,25 @@ def profile_columns(table: DataFrame) -> DataFrame:
     Long values are shuffled as their SHA-256 digest. Shorter ones stand for themselves, and so
     cannot be taken for a digest.
     """
-    values = (
-        table.unpivot([], None, "column_name", "text")
-        .selectExpr(
-            "column_name",
-            f"if(octet_length(text) < {_DIGEST_LENGTH}, text, sha2(text, 256)) AS value",
-            "length(text) AS length",
-            "startswith(text, ' ') OR endswith(text, ' ') AS is_padded",
-        )
-        .groupBy("column_name", "value", "length", "is_padded")
-        .agg(expr("count(*) AS records"))
-    )
-    profiles = values.groupBy("column_name").agg(
-        *(expr(f"{count} AS {name}") for name, count in _COUNTS.items()), expr("max(length) AS max_length")
+    text, records = F.col("text"), F.col("records")
+    values = count_by(
+        table.unpivot([], None, "column_name", "text"),
+        "column_name",
+        F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256)).alias("value"),
+        F.length(text).alias("length"),
+        (text.startswith(" ") | text.endswith(" ")).alias("is_padded"),
+        name="records",
     )
+    counts = {
+        "row_count": F.sum(records),
+        "null_count": F.sum(F.when(F.isnull("value"), records)),
+        "blank_count": F.sum(F.when(F.col("value") == "", records)),
+        "padded_count": F.sum(F.when(F.col("is_padded"), records)),
+        "distinct_count": F.count("value"),
+    }
+    profiles = values.groupBy("column_name").agg(*named(**counts, max_length=F.max("length")))
     columns = literal_rows(table.sparkSession, {"column_name": "string"}, ([name] for name in table.columns))
-    return columns.join(profiles, "column_name", "left").fillna(0, list(_COUNTS))
+    return columns.join(profiles, "column_name", "left").fillna(0, list(counts))
 
 
 def profile_members(exports: DataFrame) -> DataFrame:
@@ -52,12 +48,12 @@ def profile_members(exports: DataFrame) -> DataFrame:
 
     The load drops a member that it does not know, so a renamed one shows only here, with a null column.
     """
-    columns = f"map({', '.join(literals([member_of(column), column]) for column in RAW_COLUMNS)})"
+    column_of = F.create_map(*(F.lit(name) for column in RAW_COLUMNS for name in (member_of(column), column)))
     return (
         read_members(exports)
         .groupBy("member", "json_type")
-        .agg(expr("count(*) AS hits"), expr("min(run_at) AS first_run"), expr("max(run_at) AS last_run"))
-        .selectExpr("*", f"{columns}[member] AS raw_column")
+        .agg(F.count("*").alias("hits"), F.min("run_at").alias("first_run"), F.max("run_at").alias("last_run"))
+        .withColumn("raw_column", column_of[F.col("member")])
     )
 
 
@@ -67,34 +63,30 @@ def profile_typing(raw: DataFrame) -> DataFrame:
     Accepted means a usable id, a valid date, or a flag that comes out true. A shape has 9 for each digit.
     """
 
-    def masked(text: str) -> str:
-        return f"translate({text}, '012345678', '999999999')"
+    def masked(text: str) -> Column:
+        return F.translate(text, "012345678", "999999999")
 
     narrative = "consumer_complaint_narrative"
+    narrative_shape = F.when(F.trim(narrative) != "", "text").otherwise(F.substring(narrative, 1, 1))
     shape_and_rule = {
-        "complaint_id": (masked("complaint_id"), HAS_USABLE_ID),
-        "date_received": (masked("date_received"), f"{parse_day('date_received')} IS NOT NULL"),
-        "timely_response": ("timely_response", is_yes("timely_response")),
-        "consumer_disputed": ("consumer_disputed", is_yes("consumer_disputed")),
-        narrative: (f"if(trim({narrative}) != '', 'text', left({narrative}, 1))", is_filled(narrative)),
+        "complaint_id": (masked("complaint_id"), has_usable_id()),
+        "date_received": (masked("date_received"), parse_day("date_received").isNotNull()),
+        "timely_response": (F.col("timely_response"), is_yes("timely_response")),
+        "consumer_disputed": (F.col("consumer_disputed"), is_yes("consumer_disputed")),
+        narrative: (narrative_shape, is_filled(narrative)),
     }
-    cells = ", ".join(f"{literal(column)}, {shape}, {rule}" for column, (shape, rule) in shape_and_rule.items())
+    cells = [cell for column, (shape, rule) in shape_and_rule.items() for cell in (F.lit(column), shape, rule)]
     return (
-        raw.selectExpr(f"stack({len(shape_and_rule)}, {cells}) AS (column_name, shape, is_accepted)")
+        raw.select(F.stack(F.lit(len(shape_and_rule)), *cells).alias("column_name", "shape", "is_accepted"))
         .groupBy("column_name", "shape")
-        .agg(expr("count(*) AS row_count"), expr("count_if(is_accepted) AS accepted_count"))
+        .agg(F.count("*").alias("row_count"), F.count_if("is_accepted").alias("accepted_count"))
     )
 
 
 def profile_categories(staged: DataFrame) -> DataFrame:
     """Per product: its complaints, the category it gets, and those whose keywords it also holds but that lose."""
-    matches = ", ".join(
-        f"if({has_keyword('product', *keywords)} AND product_category != {literal(name)}, {literal(name)}, NULL)"
-        for name, keywords in CATEGORY_KEYWORDS.items()
-    )
-    return (
-        staged.groupBy("product")
-        .agg(expr("count(*) AS complaint_count"))
-        .selectExpr("*", f"{category_of('product')} AS product_category")
-        .selectExpr("*", f"concat_ws(', ', {matches}) AS overruled_categories")
-    )
+    overruled = [
+        F.when(has_keyword_of("product", category) & (F.col("product_category") != category), category)
+        for category in CATEGORY_KEYWORDS
+    ]
+    return enrich(count_by(staged, "product")).withColumn("overruled_categories", F.concat_ws(", ", *overruled))

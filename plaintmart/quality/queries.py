@@ -1,4 +1,4 @@
-"""Data checks as named queries over a data folder."""
+"""Data checks and profiles as named queries over a data folder. ``plaintmart.quality.suite`` declares the checks."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from plaintmart.functions.calendar import calendar_until
 from plaintmart.models.mart import build_mart
 from plaintmart.models.queries import stg_complaints
 from plaintmart.models.staging import rejects
-from plaintmart.quality import checks, profile
-from plaintmart.quality.suite import MODEL_CHECKS, checked_models
+from plaintmart.quality import failures, profile
+from plaintmart.quality.checks import Models
+from plaintmart.quality.suite import MODEL_CHECKS, checked_models, run_suite
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 
-def _models(spark: SparkSession, data_dir: str, as_of: date) -> checks.Models:
+def _models(spark: SparkSession, data_dir: str, as_of: date) -> Models:
     staged = stg_complaints(spark, data_dir)
     return checked_models(staged, build_mart(staged, calendar_until(as_of)))
 
@@ -25,37 +26,44 @@ def _models(spark: SparkSession, data_dir: str, as_of: date) -> checks.Models:
 def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, strict: bool = False) -> DataFrame:
     """Run all declared checks on the models and say which pass, warn or fail.
 
-    Errors are logged. With ``strict`` they also raise, once all checks have run.
+    One row per check, with its number of ``failures``. Errors are logged. With ``strict`` they also
+    raise ``ChecksFailedError``, once all checks have run; warnings never do.
     """
-    results = checks.run_checks(_models(spark, data_dir, as_of), MODEL_CHECKS)
+    results = run_suite(_models(spark, data_dir, as_of))
     if strict:
         results.raise_on_error()
     return results.rows
 
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the rows that fail a not-null check, with their complaint id."""
-    return checks.null_rows(_models(spark, data_dir, as_of), MODEL_CHECKS, "complaint_id")
+    """List the rows that fail a not-null check, with their complaint id. A row appears once per failed check."""
+    return failures.null_rows(_models(spark, data_dir, as_of), MODEL_CHECKS, "complaint_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the key values that occur more than once in a model."""
-    return checks.repeated_values(_models(spark, data_dir, as_of), MODEL_CHECKS)
+    """List the key values that occur more than once in a model, with their number of rows."""
+    return failures.repeated_values(_models(spark, data_dir, as_of), MODEL_CHECKS)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the state codes and categories outside their allowed lists."""
-    return checks.unaccepted_values(checked_models(stg_complaints(spark, data_dir)), MODEL_CHECKS)
+    """List the state codes and categories outside their allowed lists, with their number of rows."""
+    return failures.unaccepted_values(checked_models(stg_complaints(spark, data_dir)), MODEL_CHECKS)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
-    """Quarantine the raw rows that staging drops or leaves without a calendar day, with the reason."""
+    """Quarantine the raw rows that staging drops or leaves without a calendar day.
+
+    They keep all their columns and get a ``reason``: 'bad_id', 'bad_date' or 'outside_calendar'.
+    """
     rows = rejects(read_input(spark, data_dir, "raw_complaints"), calendar_until(as_of))
     return Warehouse(spark, location).save("quarantine", "staging_rejects", rows.hint("rebalance"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls, blanks, padded and distinct values of every raw column."""
+    """Count the nulls, blanks, padded and distinct values of every raw column.
+
+    The load stores '' for a missing value, which passes every not-null check and shows only here.
+    """
     return profile.profile_columns(read_input(spark, data_dir, "raw_complaints"))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from plaintmart.functions.categories import CATEGORIES
 from plaintmart.functions.states import STATE_NAMES
 from plaintmart.models.mart import FACT, Mart
-from plaintmart.models.staging import enrich
-from plaintmart.quality.checks import Check, Kind
+from plaintmart.models.staging import ENRICHED, STAGED, enrich
+from plaintmart.quality.checks import Check, CheckResults, Kind, Models, run_checks
 
 
 def _primary_key(model: str, column: str) -> tuple[Check, ...]:
@@ -28,13 +28,13 @@ def _dimension(model: str, key: str, label: str) -> tuple[Check, ...]:
 
 # Consumers may leave out their state and the company, so checks on those two only warn.
 MODEL_CHECKS = (
-    *_primary_key("stg_complaints", "complaint_id"),
-    Check("stg_complaints", "date_received", Kind.NOT_NULL),
-    Check("stg_complaints", "product", Kind.NOT_NULL),
-    Check("stg_complaints", "state", Kind.ACCEPTED_VALUES, "warn", accepted=tuple(STATE_NAMES)),
-    *_primary_key("int_complaints_enriched", "complaint_id"),
-    Check("int_complaints_enriched", "product_category", Kind.NOT_NULL),
-    Check("int_complaints_enriched", "product_category", Kind.ACCEPTED_VALUES, accepted=CATEGORIES),
+    *_primary_key(STAGED, "complaint_id"),
+    Check(STAGED, "date_received", Kind.NOT_NULL),
+    Check(STAGED, "product", Kind.NOT_NULL),
+    Check(STAGED, "state", Kind.ACCEPTED_VALUES, "warn", accepted=tuple(STATE_NAMES)),
+    *_primary_key(ENRICHED, "complaint_id"),
+    Check(ENRICHED, "product_category", Kind.NOT_NULL),
+    Check(ENRICHED, "product_category", Kind.ACCEPTED_VALUES, accepted=CATEGORIES),
     *_dimension("dim_date", "date_key", "full_date"),
     *_dimension("dim_product", "product_key", "product"),
     *_dimension("dim_company", "company_key", "company_name"),
@@ -49,6 +49,11 @@ MODEL_CHECKS = (
 )
 
 
-def checked_models(staged: DataFrame, mart: Mart | None = None) -> dict[str, DataFrame]:
+def checked_models(staged: DataFrame, mart: Mart | None = None) -> Models:
     """The staging and enriched models, and the tables of ``mart``, under the names that the checks use."""
-    return {"stg_complaints": staged, "int_complaints_enriched": enrich(staged), **(mart.tables if mart else {})}
+    return {STAGED: staged, ENRICHED: enrich(staged), **(mart.tables if mart else {})}
+
+
+def run_suite(models: Models) -> CheckResults:
+    """Run all ``MODEL_CHECKS``. Both views are checked in one scan of the raw table."""
+    return run_checks(models, MODEL_CHECKS, extended_by={STAGED: ENRICHED})

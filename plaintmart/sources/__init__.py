@@ -1 +1 @@
-"""Reading the input tables and JSON exports, and storing tables in the warehouse."""
+"""What comes in: the input tables with their declared schemas, and the source's JSON responses."""

@@ -1,189 +1,123 @@
-"""Judging and unwrapping the JSON responses of the complaint source.
+"""Judging the fetched files of the complaint source, and unwrapping their hits.
 
-A *file* is one response: an array of *hits*, each holding a complaint under ``_source``. An
-*export* is all files that one run fetched for one request day. It is *sound* when none of its
-files is bad. A day's *source rows* are the hits of its latest sound export that carry that date.
+A *file* is one response. An *export* is all files that one run fetched for one request day. It is
+*sound* when none of its files is bad. A day's *source rows* are the hits of its latest sound
+export that carry that date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literals, one_of
+from plaintmart.functions.calendar import is_one_of_days
+from plaintmart.functions.parsing import id_sql
 from plaintmart.operators.frames import literal_rows
+from plaintmart.sources.bodies import parse_bodies
 from plaintmart.sources.inputs import RAW_COLUMNS
 
+# For each day, the run whose export counts.
 ChosenRuns = Mapping[date, datetime]
 
 EXPORT_KEY = ["request_day", "run_at"]
 FILE_COLUMNS = ("file_id", "run_at", "request_day")
-IS_GOOD_FILE = "status IN ('ok', 'empty')"
-IS_ON_REQUEST_DAY = "startswith(date_received, cast(request_day AS string))"
 
-# The raw columns that the source calls by another name.
-RENAMED_MEMBERS = {
-    "consumer_complaint_narrative": "complaint_what_happened",
-    "company_response_to_consumer": "company_response",
-    "timely_response": "timely",
-}
 
-# How true and the falsy JSON values read as text. The same text can also come from a JSON string.
-_AMBIGUOUS_TEXTS = literals(["true", "false", "0", "0.0", "-0.0", "[]", "{}"])
+@dataclass(frozen=True)
+class HitFault:
+    """A ``reason`` to set a hit aside. ``condition`` gives the SQL that finds it in the text of ``column``."""
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
-)
+    reason: str
+    column: str
+    condition: Callable[[str], str]
 
+    def in_hit(self) -> Column:
+        """True for an unwrapped hit with the fault."""
+        return F.expr(self.condition(self.column))
 
-def member_of(column: str) -> str:
-    """The source's name for a raw column."""
-    return RENAMED_MEMBERS.get(column, column)
+    def count_in_file(self) -> Column:
+        """How many ``hits`` of a parsed file have the fault."""
+        return F.expr(f"array_size(filter(hits.{self.column}, text -> {self.condition('text')}))")
 
 
-def _hits_type(columns: Iterable[str], value_type: str) -> str:
-    members = ", ".join(f"{member_of(column)}: {value_type}" for column in columns)
-    return f"array<struct<_source: struct<{members}>>>"
+MISDATED = HitFault("misdated", "date_received", lambda text: f"NOT startswith({text}, string(request_day))")
+BAD_ID = HitFault("bad_id", "complaint_id", lambda text: f"{id_sql(text)} IS NULL")
 
 
-def _read_body(data_type: str) -> str:
-    """Read the body as ``parts[0]`` of an envelope.
+def is_good_file() -> Column:
+    """True for a judged file that can be trusted, even if it holds no hits."""
+    return F.col("status").isin("ok", "empty")
 
-    Spark stops after the first JSON value and ignores what trails it. The end of the envelope can
-    be reached only through exactly one complete value.
-    """
-    envelope = """concat('{"parts":[', body, ',null],"complete":true}')"""
-    return f"from_json({envelope}, 'parts array<{data_type}>, complete boolean, unreadable string', {_STRICT_JSON})"
-
-
-def _is_intact(envelope: str) -> str:
-    return f"({envelope}.unreadable IS NULL AND {envelope}.complete <=> true AND array_size({envelope}.parts) <=> 2)"
-
-
-# A body that fits the declared shape is read once. Only the others are read again, as any JSON.
-_STATUS = rf"""
-    CASE
-        WHEN fits AND coalesce(array_size(texts), 0) = 0 THEN 'empty'
-        WHEN fits AND forall(texts, source -> source IS NOT NULL) THEN 'ok'
-        WHEN body IS NULL OR body RLIKE r'^[ \t\n\r]*\z' THEN 'no_body'
-        WHEN NOT forall(array({_read_body("string")}), loose -> {_is_intact("loose")}) THEN 'bad_json'
-        WHEN body RLIKE r'^[ \t\n\r]*\[' THEN 'bad_hit'
-        ELSE 'not_array'
-    END"""
-
-
-def _with_status(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each file's ``status``, and the ``texts`` of the given columns in each of its hits."""
-    return (
-        exports.selectExpr("*", f"{_read_body(_hits_type(columns, 'string'))} AS envelope")
-        .selectExpr("*", f"{_is_intact('envelope')} AS fits", "get(envelope.parts, 0)._source AS texts")
-        .selectExpr(*FILE_COLUMNS, "body", "texts", f"{_STATUS} AS status")
-    )
 
+def judge_files(exports: DataFrame, fault: HitFault | None = None) -> DataFrame:
+    """One row per file with its ``status``, its ``hit_count`` and the number of ``faulty_hits``.
 
-def parse_files(exports: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """One row per file with its ``status``, its ``hit_count`` and its ``hits``, for ``unwrap_hits``.
-
-    Only a bad file keeps its ``body``. Members outside ``columns`` are checked but not decoded.
+    The counts are null for a bad file. Only a bad file, or one with a faulty hit, keeps its ``body``.
     """
-    # Text alone cannot tell 0 from "0". Files that hold such a value are also read with JSON types.
-    is_ambiguous = " OR ".join(
-        f"arrays_overlap(texts.{member_of(column)}, array({_AMBIGUOUS_TEXTS}))" for column in columns
-    )
-    typed = f"CASE WHEN {is_ambiguous} THEN from_json(body, '{_hits_type(columns, 'variant')}')._source END"
-    read = _with_status(exports, columns).selectExpr("*", f"coalesce({typed}, array()) AS typed")
-    return read.selectExpr(
+    parsed = parse_bodies(exports, [fault.column if fault else RAW_COLUMNS[0]])
+    faulty_hits = fault.count_in_file() if fault else F.when(is_good_file(), 0)
+    return parsed.withColumn("faulty_hits", faulty_hits).select(
         *FILE_COLUMNS,
         "status",
-        "CASE status WHEN 'ok' THEN array_size(texts) WHEN 'empty' THEN 0 END AS hit_count",
-        f"CASE WHEN NOT {IS_GOOD_FILE} THEN body END AS body",
-        "CASE WHEN status = 'ok' THEN arrays_zip(texts, typed) END AS hits",
+        F.array_size("hits").alias("hit_count"),
+        "faulty_hits",
+        F.when(~is_good_file() | (F.col("faulty_hits") > 0), F.col("body")).alias("body"),
     )
 
 
-def judge_files(exports: DataFrame) -> DataFrame:
-    """One row per file with its ``status`` and ``hit_count``, and the ``body`` of a bad one.
-
-    Good files are 'ok' or 'empty'; bad ones 'no_body', 'bad_json', 'not_array' or 'bad_hit'.
-    """
-    return parse_files(exports, RAW_COLUMNS[:1]).drop("hits")
-
-
-def _raw_text(column: str) -> str:
-    text, typed = f"hit.texts.{member_of(column)}", f"hit.typed.{member_of(column)}"
-    return f"""
-        CASE
-            WHEN {text} IN ({_AMBIGUOUS_TEXTS}) AND schema_of_variant({typed}) != 'STRING'
-            THEN if({text} = 'true', 'True', '')
-            ELSE coalesce({text}, '')
-        END AS {column}"""
-
-
-def unwrap_hits(files: DataFrame, columns: Sequence[str] = RAW_COLUMNS, keep_hitless: bool = False) -> DataFrame:
-    """One row per hit of the parsed 'ok' files, with its origin and its raw text ``columns``.
+def read_hits(exports: DataFrame, columns: Sequence[str] = RAW_COLUMNS, keep_hitless: bool = False) -> DataFrame:
+    """One row per hit of the 'ok' files: its file, its ``hit_index`` there and its raw text ``columns``.
 
-    Missing, null and falsy members become '', and true becomes 'True'. With ``keep_hitless`` every
-    other file also gives a row, with a null ``hit_index``, and all rows carry the file's ``status``.
+    With ``keep_hitless`` every other file also gives a row, with a null ``hit_index``, and all rows
+    carry the file's ``status``.
     """
     # An inner explode would make Spark filter on the array first, and so parse each body twice.
-    hits = files.selectExpr(*FILE_COLUMNS, "status", "posexplode_outer(hits) AS (hit_index, hit)").selectExpr(
-        *FILE_COLUMNS, "status", "hit_index", *map(_raw_text, columns)
+    hits = (
+        parse_bodies(exports, columns)
+        .selectExpr(*FILE_COLUMNS, "status", "posexplode_outer(hits) AS (hit_index, hit)")
+        .selectExpr(*FILE_COLUMNS, "status", "hit_index", "hit.*")
     )
     return hits if keep_hitless else hits.where("hit_index IS NOT NULL").drop("status")
 
 
-def read_hits(exports: DataFrame, columns: Sequence[str] = RAW_COLUMNS, keep_hitless: bool = False) -> DataFrame:
-    """Parse and unwrap in one go. See ``unwrap_hits``."""
-    return unwrap_hits(parse_files(exports, columns), columns, keep_hitless)
-
-
 def read_members(exports: DataFrame) -> DataFrame:
     """One row per ``member``, known or not, of every hit in the 'ok' files, with its ``json_type``."""
-    sources = "CASE WHEN status = 'ok' THEN from_json(body, 'array<struct<_source: map<string, variant>>>')._source END"
-    json_type = """
-        CASE split_part(schema_of_variant(value), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE if(value IS NULL OR is_variant_null(value), 'null', 'number')
-        END"""
+    sources = F.from_json("body", "array<struct<_source: map<string, variant>>>")["_source"]
+    spark_type = F.lower(F.substring_index(F.schema_of_variant("value"), "<", 1))
+    json_type = (
+        F.when(F.isnull("value") | F.is_variant_null("value"), "null")
+        .when(F.col("spark_type").isin("string", "boolean", "array", "object"), F.col("spark_type"))
+        .otherwise("number")
+    )
     return (
-        _with_status(exports, RAW_COLUMNS[:1])
-        .selectExpr(*FILE_COLUMNS, f"explode_outer({sources}) AS source")
-        .selectExpr(*FILE_COLUMNS, "explode(source) AS (member, value)")
-        .selectExpr(*FILE_COLUMNS, "member", f"{json_type} AS json_type")
+        parse_bodies(exports, RAW_COLUMNS[:1])
+        .select(*FILE_COLUMNS, F.explode_outer(F.when(F.col("status") == "ok", sources)).alias("source"))
+        .select(*FILE_COLUMNS, F.explode("source").alias("member", "value"))
+        .withColumn("spark_type", spark_type)
+        .select(*FILE_COLUMNS, "member", json_type.alias("json_type"))
     )
 
 
 def judge_exports(files: DataFrame) -> DataFrame:
-    """One row per export of the judged files, saying whether it is ``sound``."""
-    return files.groupBy(*EXPORT_KEY).agg(expr(f"bool_and({IS_GOOD_FILE}) AS sound"))
-
-
-def measure_exports(exports: DataFrame) -> DataFrame:
-    """One row per export: whether it is ``sound``, and how many ``dated_hits`` carry its request day."""
-    return (
-        read_hits(exports, ["date_received"], keep_hitless=True)
-        .groupBy(*EXPORT_KEY)
-        .agg(expr(f"bool_and({IS_GOOD_FILE}) AS sound"), expr(f"count_if({IS_ON_REQUEST_DAY}) AS dated_hits"))
+    """One row per export of the judged files: whether it is ``sound``, and its ``usable_hits``."""
+    return files.groupBy(*EXPORT_KEY).agg(
+        F.bool_and(is_good_file()).alias("sound"),
+        F.sum(F.col("hit_count") - F.col("faulty_hits")).alias("usable_hits"),
     )
 
 
 def latest_sound_runs(files: DataFrame) -> ChosenRuns:
     """The run of the latest sound export of each day that has one, from the judged files."""
-    return dict(judge_exports(files).where("sound").groupBy("request_day").agg(expr("max(run_at)")).collect())
-
-
-def of_exports(rows: DataFrame, runs: ChosenRuns) -> DataFrame:
-    """The rows that belong to the chosen exports. With one per day, the calendar bounds the broadcast."""
-    chosen = literal_rows(rows.sparkSession, {"request_day": "date", "run_at": "timestamp_ntz"}, runs.items())
-    return rows.where(one_of("request_day", runs)).join(broadcast(chosen), EXPORT_KEY, "left_semi")
+    return dict(judge_exports(files).where("sound").groupBy("request_day").agg(F.max("run_at")).collect())
 
 
 def source_rows(exports: DataFrame, runs: ChosenRuns) -> DataFrame:
     """The hits of the chosen exports that carry their request day. Other exports are not parsed."""
-    return read_hits(of_exports(exports, runs)).where(IS_ON_REQUEST_DAY)
+    # With one chosen export per day, the calendar bounds the broadcast.
+    chosen = literal_rows(exports.sparkSession, {"request_day": "date", "run_at": "timestamp_ntz"}, runs.items())
+    files = exports.where(is_one_of_days("request_day", runs)).join(F.broadcast(chosen), EXPORT_KEY, "left_semi")
+    return read_hits(files).where(~MISDATED.in_hit())

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal
 from plaintmart.operators.frames import literal_rows
 from plaintmart.sources.exports import FILE_COLUMNS
 
 LAYOUT = "RUN/REQUEST_DAY/FILE_ID.json, such as 20260809T060000/2026-08-01/17.json"
 
-_PATH = literal(r"/(\d{8}T\d{6})/(\d{4}-\d\d-\d\d)/(\d+)\.json$")
-_ORIGIN = (
-    f"""CASE WHEN path RLIKE {_PATH} THEN cast(regexp_extract(path, {_PATH}, 3) AS bigint)
-        ELSE raise_error(concat(path, ' is not laid out as {LAYOUT}')) END AS file_id""",
-    f"to_timestamp_ntz(replace(regexp_extract(path, {_PATH}, 1), 'T'), 'yyyyMMddHHmmss') AS run_at",
-    f"cast(regexp_extract(path, {_PATH}, 2) AS date) AS request_day",
-)
+_PATH = r"/(\d{8}T\d{6})/(\d{4}-\d\d-\d\d)/(\d+)\.json$"
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +20,17 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     so such a file is added from the listing, with an empty body.
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
-    read = files.selectExpr(*_ORIGIN, "cast(content AS string) AS body")
+    read = files.select(*_origin(), F.col("content").cast("string").alias("body"))
     listed = literal_rows(spark, {"path": "string"}, ([path] for path in files.inputFiles() if path.endswith(".json")))
-    return read.union(listed.selectExpr(*_ORIGIN, "'' AS body").join(read, list(FILE_COLUMNS), "left_anti"))
+    return read.union(listed.select(*_origin(), F.lit("")).join(read, list(FILE_COLUMNS), "left_anti"))
+
+
+def _origin() -> list[Column]:
+    """The ``FILE_COLUMNS`` from a file's ``path``. A path of another layout fails the job."""
+    run, day, file_id = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
+    misplaced = F.raise_error(F.concat("path", F.lit(f" is not laid out as {LAYOUT}")))
+    return [
+        F.when(F.col("path").rlike(_PATH), file_id.cast("bigint")).otherwise(misplaced).alias("file_id"),
+        F.to_timestamp_ntz(run, F.lit("yyyyMMdd'T'HHmmss")).alias("run_at"),
+        day.cast("date").alias("request_day"),
+    ]

@@ -1,38 +1,48 @@
-"""Catalog tables with a declared schema, and the writes that jobs need on them."""
+"""Catalog tables with a declared schema, and the writes that jobs need on them.
+
+Parquet tables have no row-level delete, so every change is an append or one of Spark's dynamic
+partition overwrites.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plaintmart.functions.literals import literal, one_of
 from plaintmart.operators.frames import Columns, ddl
-from plaintmart.operators.ranking import best_per_key
-from plaintmart.session import cached
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.operators.ranking import newest_per_key
+from plaintmart.session import cached, concurrently
+from plaintmart.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """The column that names a table's folders; never null.
 
-    It is one of the table's own columns, or text ``derived`` from them that readers don't see.
+    It is one of the table's own columns, or text that ``derive`` computes from them and readers don't see.
     """
 
     column: str
-    derived: str | None = None
+    derive: Callable[[], Column] | None = None
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives and what it holds."""
+    """Where a table lives and what it holds.
+
+    Writes are rebalanced, which gathers a small partition into one file and splits a hot one over
+    many tasks. A table whose input already comes in well-sized splits can do without that shuffle.
+    """
 
     namespace: str
     name: str
     columns: Columns
     partitioning: Partitioning | None = None
+    rebalance: bool = True
 
     @property
     def stored_columns(self) -> Columns:
@@ -53,28 +63,34 @@ class Table:
         self.name = f"{warehouse.namespace(spec.namespace)}.{spec.name}"
         self._folder = f"{spec.namespace}/{spec.name}"
         self._partition = spec.partitioning and spec.partitioning.column
-        self._derived = spec.partitioning and spec.partitioning.derived
+        self._derive = spec.partitioning and spec.partitioning.derive
         self._schema = ddl(spec.stored_columns)
         self._declare()
         self._pending = warehouse.folder.read_note(f"pending/{self._folder}")
         self._finish_replacement()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    @property
+    def is_new(self) -> bool:
+        """Whether no write to the table has succeeded yet."""
+        return not self.warehouse.folder.read_note(f"written/{self._folder}")
+
+    def read(self, partitions: Collection[str | int] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions without touching the others."""
         self._finish_replacement()
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(one_of(self._partition, sorted(partitions)))
-        return rows.drop(self._partition) if self._derived else rows.selectExpr(*self.spec.columns)
+            rows = rows.where(F.col(self._partition).isin(sorted(partitions)))
+        return rows.selectExpr(*self.spec.columns)
 
     def partitions(self) -> set[str]:
         """The partitions that the catalog lists. No file is read."""
         self._finish_replacement()
-        return {row.partition.split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {unquote(row.partition.split("=", 1)[1]) for row in listed}
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. Once that has succeeded, further calls do nothing."""
-        if not self.warehouse.folder.read_note(f"written/{self._folder}"):
+        if self.is_new:
             self.overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
@@ -84,7 +100,8 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
-        self.append(rows.join(self.read(), list(key), "left_anti"))
+        has_files = self.warehouse.folder.exists(self._folder)
+        self.append(rows.join(self.read(), list(key), "left_anti") if has_files else rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall in, or all of a table without partitions.
@@ -113,23 +130,23 @@ class Table:
             self._set_pending({"rows": f"{scratch}/rows", "outgoing": outgoing})
             self._finish_replacement()
 
-    def merge(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+    def merge(self, rows: DataFrame, key: Sequence[str], version: Sequence[str], ties: Sequence[str] = ()) -> None:
         """Keep one row per key in a partitioned table: the one with the highest ``version``, null lowest.
 
-        Winners are found on the key and version columns alone, and only the partitions that gain or
-        lose a row are rewritten. Merges may come in any order, and a repeated one writes nothing.
+        Among ``rows`` of the same key and version, the highest in the ``ties`` columns is taken.
+        Stored rows compete by their key and version columns alone, and only the partitions that gain
+        or lose a row are rewritten. Merges may come in any order, and a repeated one writes nothing.
         """
-        newest = best_per_key(self._shaped(rows), key, ", ".join(f"{column} DESC" for column in version))
+        newest = newest_per_key(self._shaped(rows), key, [*version, *ties])
         if not self.partitions():
             self._insert(newest, overwrite=True)
             return
-        versions = f"struct({', '.join(version)})"
-        stored = self.spark.table(self.name).selectExpr(
-            *key, f"{versions} AS stored_version", f"{self._partition} AS stored_in"
+        stored = self.spark.table(self.name).select(
+            *key, F.struct(*version).alias("stored_version"), F.col(self._partition).alias("stored_in")
         )
-        contested = newest.join(stored, list(key), "left")
-        with cached(contested.where(f"stored_version IS NULL OR {versions} > stored_version")) as winners:
-            moves = winners.selectExpr(f"explode(array({self._partition}, stored_in)) AS {self._partition}")
+        wins = F.isnull("stored_version") | (F.struct(*version) > F.col("stored_version"))
+        with cached(newest.join(stored, list(key), "left").where(wins)) as winners:
+            moves = winners.select(F.explode(F.array(self._partition, "stored_in")).alias(self._partition))
             if touched := self._partitions_of(moves.dropna()):
                 unchanged = self.read(touched).join(winners, list(key), "left_anti")
                 self.replace(unchanged.unionByName(winners.selectExpr(*self.spec.columns)), touched)
@@ -139,7 +156,8 @@ class Table:
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet"
-            f" {layout if self._partition else ''} LOCATION {literal(self.warehouse.path(self._folder))}"
+            f" {layout if self._partition else ''} LOCATION :path",
+            {"path": self.warehouse.path(self._folder)},
         )
         if has_files:
             if self._partition:
@@ -147,18 +165,18 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        columns = list(self.spec.stored_columns)
-        if self._derived:
-            columns[-1] = f"cast({self._derived} AS string) AS {self._partition}"
-        return rows.selectExpr(*columns)
+        """The stored columns of ``rows``, in the catalog's order."""
+        if self._derive:
+            rows = rows.withColumn(self._partition, self._derive().cast("string"))
+        return rows.selectExpr(*self.spec.stored_columns)
 
     def _partitions_of(self, shaped: DataFrame) -> set[str]:
-        return {row[0] for row in shaped.selectExpr(f"cast({self._partition} AS string)").distinct().collect()}
+        return {str(value) for (value,) in shaped.select(self._partition).distinct().collect()}
 
     def _insert(self, shaped: DataFrame, overwrite: bool) -> None:
-        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        balanced = shaped.hint("rebalance", self._partition) if self._partition else shaped.hint("rebalance")
-        balanced.write.insertInto(self.name, overwrite)
+        if self.spec.rebalance:
+            shaped = shaped.hint("rebalance", self._partition) if self._partition else shaped.hint("rebalance")
+        shaped.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
         self.warehouse.folder.remember(f"written/{self._folder}", lambda: True)
 
@@ -167,18 +185,23 @@ class Table:
         self._pending = replacement
 
     def _finish_replacement(self) -> None:
+        """Copy the rows that were written aside into the table, and drop the partitions left without any."""
         if not self._pending:
             return
         rows = self.spark.read.schema(self._schema).parquet(self.warehouse.path(self._pending["rows"]))
-        self._insert(rows, overwrite=True)
-        if outgoing := set(self._pending["outgoing"]):
-            for emptied in outgoing - self._partitions_of(rows):
-                self._drop_partition(emptied)
+        outgoing = set(self._pending["outgoing"])
+        _, refilled = concurrently(
+            self.spark,
+            lambda: self._insert(rows, overwrite=True),
+            lambda: self._partitions_of(rows) if outgoing else set(),
+        )
+        for emptied in outgoing - refilled:
+            self._drop_partition(emptied)
         self._set_pending(None)
 
     def _drop_partition(self, value: str) -> None:
         # Dropping alone would leave the files, and the next session would find them again.
-        partition = f"PARTITION ({self._partition} = {literal(value)})"
+        partition = f"PARTITION ({self._partition} = :value)"
         nulls = ", ".join("NULL" for column in self.spec.columns if column != self._partition)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {partition} SELECT {nulls} WHERE false", {"value": value})
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})

@@ -10,9 +10,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintmart.functions.literals import literal
 from plaintmart.session import shared_folder
-from plaintmart.sources.folder import Folder
+from plaintmart.storage.folder import Folder
 
 
 class Warehouse:
@@ -43,27 +42,24 @@ class Warehouse:
 
     def namespace(self, namespace: str) -> str:
         """Create the namespace if it is absent and return its name in the catalog."""
-        database = f"{self.name}_{namespace}"
+        database, path = f"{self.name}_{namespace}", self.path(namespace)
         with self._declaring:
             if namespace not in self._declared:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path(namespace))}")
-                if unquote(self.spark.catalog.getDatabase(database).locationUri) != self.path(namespace):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": path})
+                if unquote(self.spark.catalog.getDatabase(database).locationUri) != path:
                     raise ValueError(f"The catalog has {database} at another location. Choose another warehouse name.")
                 self._declared.add(namespace)
         return database
 
-    def save(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
+    def save(self, namespace: str, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Rebuild a derived table from ``rows`` and return it as stored."""
-        name = f"{self.namespace(namespace)}.{table}"
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self.path(namespace, table))
+        name, path = f"{self.namespace(namespace)}.{table}", self.path(namespace, table)
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=partition_by, path=path)
         return self.spark.table(name)
 
-    def load(self, namespace: str, table: str) -> DataFrame:
-        """Read a table that ``save`` wrote, in this session or in another."""
-        name = f"{self.namespace(namespace)}.{table}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {literal(self.path(namespace, table))}")
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+    def load(self, namespace: str, table: str, schema: str | None = None) -> DataFrame:
+        """Read a table that ``save`` wrote, in any session. A partitioned one may lack files, so give its schema."""
+        return self.spark.read.load(self.path(namespace, table), "parquet", schema)
 
     def publish_view(self, namespace: str, view: str, query: str) -> str:
         """Create or redefine a view and return its name in the catalog."""

@@ -2,38 +2,30 @@
 
 An export that looks sound can be voided by a file that is still to come. The day must then fall
 back on an earlier export, or on the rows it had before the stream. So the job keeps all three:
-a ledger of verdicts, the hits of every export, and each day's original rows.
+a ledger of verdicts, the files of every export, and each day's original rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaintmart.functions.literals import one_of
-from plaintmart.loading.quarantine import quarantine_bad_files, quarantine_hits
+from plaintmart.loading.quarantine import vet_files
 from plaintmart.loading.raw_table import RawTable, received_on
-from plaintmart.session import cached, concurrently
-from plaintmart.sources.exports import (
-    EXPORT_KEY,
-    IS_ON_REQUEST_DAY,
-    judge_exports,
-    of_exports,
-    parse_files,
-    unwrap_hits,
-)
+from plaintmart.session import concurrently
+from plaintmart.sources.exports import EXPORT_KEY, MISDATED, judge_exports, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS, SCHEMAS
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.streaming.runner import start_stream
-
-_EXPORT = {"request_day": "date", "run_at": "timestamp_ntz"}
-_BATCH = {"batch_id": "bigint"}
-_RAW = SCHEMAS["raw_complaints"]
+from plaintmart.storage.table import Table, TableSpec
+from plaintmart.streaming.runner import batch_table, of_batch, start_stream
 
-LEDGER = TableSpec("stream", "export_ledger", {**_EXPORT, "sound": "boolean", **_BATCH})
-EXPORT_HITS = TableSpec("stream", "export_hits", {**_EXPORT, **_RAW, **_BATCH}, Partitioning("batch_id"))
-ORIGINAL_ROWS = TableSpec("stream", "original_rows", {**_RAW, **_BATCH}, Partitioning("batch_id"))
+LEDGER = TableSpec(
+    "stream",
+    "export_ledger",
+    {"request_day": "date", "run_at": "timestamp_ntz", "sound": "boolean", "batch_id": "bigint"},
+)
+EXPORT_FILES = batch_table("stream", "export_files", SCHEMAS["api_exports"])
+ORIGINAL_ROWS = batch_table("stream", "original_rows", SCHEMAS["raw_complaints"])
 
 _ORIGINALS_NOTE = "day_replacement/originals_saved_by"
 
@@ -50,54 +42,39 @@ class DayReplacement:
         self._raw = raw
         self._warehouse = raw.warehouse
         self._ledger = Table(raw.warehouse, LEDGER)
-        self._hits = Table(raw.warehouse, EXPORT_HITS)
+        self._files = Table(raw.warehouse, EXPORT_FILES)
         self._originals = Table(raw.warehouse, ORIGINAL_ROWS)
 
     def apply(self, exports: DataFrame, batch_id: int) -> None:
         """Record the files, then rewrite the days that they concern."""
-        self._record(exports, batch_id)
+        concurrently(
+            self._warehouse.spark,
+            lambda: self._files.overwrite(of_batch(exports, batch_id)),
+            lambda: self._record_verdicts(exports, batch_id),
+        )
         days = self._standings(batch_id)
         self._save_originals([day for day in days if day.first_batch == batch_id], batch_id)
+        fetched = self._fetched_rows([day for day in days if day.winner])
+        restored = self._original_rows([day for day in days if not day.winner])
+        self._raw.replace_days([day.request_day for day in days], fetched.unionByName(restored))
 
-        served = [day for day in days if day.winner]
-        fetched = of_exports(
-            self._hits.read().where(one_of("batch_id", {batch for day in served for batch in day.winner.batches})),
-            {day.request_day: day.winner.run_at for day in served},
-        )
-        unserved = [day for day in days if not day.winner]
-        restored = (
-            self._originals.read()
-            .where(one_of("batch_id", {day.first_batch for day in unserved}))
-            .where(received_on([day.request_day for day in unserved]))
-        )
-        rows = fetched.selectExpr(*RAW_COLUMNS).unionByName(restored.drop("batch_id"))
-        self._raw.replace_days([day.request_day for day in days], rows)
-
-    def _record(self, exports: DataFrame, batch_id: int) -> None:
-        batch = f"{batch_id}L AS batch_id"
-        with cached(parse_files(exports)) as files:
-            hits = unwrap_hits(files)
-            concurrently(
-                self._warehouse.spark,
-                lambda: self._ledger.append(judge_exports(files).selectExpr("*", batch)),
-                lambda: self._hits.overwrite(hits.where(IS_ON_REQUEST_DAY).selectExpr("*", batch)),
-                lambda: quarantine_bad_files(self._warehouse, files),
-                lambda: quarantine_hits(self._warehouse, hits.where(f"NOT {IS_ON_REQUEST_DAY}"), "misdated"),
-            )
+    def _record_verdicts(self, exports: DataFrame, batch_id: int) -> None:
+        # A repeated batch adds the same rows again, which changes no standing.
+        self._ledger.append(of_batch(judge_exports(vet_files(self._warehouse, exports, MISDATED)), batch_id))
 
     def _standings(self, batch_id: int) -> list[Row]:
         """Per day of the batch: the batch that first met it, and the run and batches of its winning export."""
         return (
             self._ledger.read()
             .groupBy(*EXPORT_KEY)
-            .agg(expr("bool_and(sound) AS sound"), expr("collect_set(batch_id) AS batches"))
+            .agg(F.bool_and("sound").alias("sound"), F.collect_set("batch_id").alias("batches"))
             .groupBy("request_day")
             .agg(
-                expr("min(array_min(batches)) AS first_batch"),
-                expr("max(array_max(batches)) AS last_batch"),
-                expr("max_by(struct(run_at, batches), run_at) FILTER (WHERE sound) AS winner"),
+                F.min(F.array_min("batches")).alias("first_batch"),
+                F.max(F.array_max("batches")).alias("last_batch"),
+                F.max_by(F.struct("run_at", "batches"), F.when(F.col("sound"), F.col("run_at"))).alias("winner"),
             )
-            .where(f"last_batch = {batch_id}")
+            .where(F.col("last_batch") == batch_id)
             .collect()
         )
 
@@ -105,6 +82,13 @@ class DayReplacement:
         # A repeated batch must not save again: the days may hold fetched rows by then.
         notes = self._warehouse.folder
         if new_days and notes.read_note(_ORIGINALS_NOTE) != batch_id:
-            rows = self._raw.on_days([day.request_day for day in new_days])
-            self._originals.overwrite(rows.selectExpr("*", f"{batch_id}L AS batch_id"))
+            self._originals.overwrite(of_batch(self._raw.on_days([day.request_day for day in new_days]), batch_id))
             notes.write_note(_ORIGINALS_NOTE, batch_id)
+
+    def _fetched_rows(self, days: list[Row]) -> DataFrame:
+        files = self._files.read({batch for day in days for batch in day.winner.batches})
+        return source_rows(files, {day.request_day: day.winner.run_at for day in days}).selectExpr(*RAW_COLUMNS)
+
+    def _original_rows(self, days: list[Row]) -> DataFrame:
+        saved = self._originals.read({day.first_batch for day in days})
+        return saved.where(received_on([day.request_day for day in days])).drop("batch_id")

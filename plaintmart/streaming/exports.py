@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaintmart.functions.categories import category_of
 from plaintmart.functions.parsing import is_yes
-from plaintmart.loading.quarantine import quarantine_bad_files, quarantine_hits
-from plaintmart.models.staging import ENRICHED_SCHEMA, HAS_USABLE_ID, enrich, stage
-from plaintmart.session import cached, concurrently
-from plaintmart.sources.exports import EXPORT_KEY, IS_GOOD_FILE, IS_ON_REQUEST_DAY, parse_files, read_hits, unwrap_hits
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
-from plaintmart.streaming.runner import start_stream
-
-STAGED_HITS = TableSpec(
-    "staging",
-    "staged_hits",
-    {"file_id": "bigint", "hit_index": "int", **ENRICHED_SCHEMA, "batch_id": "bigint"},
-    Partitioning("batch_id"),
-)
+from plaintmart.loading.quarantine import vet_files
+from plaintmart.models.staging import ENRICHED_SCHEMA, enrich, has_usable_id, stage
+from plaintmart.session import concurrently
+from plaintmart.sources.exports import BAD_ID, EXPORT_KEY, MISDATED, is_good_file, read_hits
+from plaintmart.storage.table import Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
+from plaintmart.streaming.runner import batch_table, of_batch, start_stream
+
+STAGED_HITS = batch_table("staging", "staged_hits", {"file_id": "bigint", "hit_index": "int", **ENRICHED_SCHEMA})
 
 _COUNTS = ("complaint_count", "timely_count", "disputed_count")
 MONTHLY_VOLUME = TableSpec(
@@ -30,22 +25,16 @@ MONTHLY_VOLUME = TableSpec(
 
 
 def start_staging(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append every usable hit to ``STAGED_HITS``, typed and categorised, and quarantine the rest.
-
-    A batch has a partition of its own, which a repeat of the batch overwrites.
-    """
+    """Append every usable hit to ``STAGED_HITS``, typed and categorised, and quarantine the rest."""
     table = Table(warehouse, STAGED_HITS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_files(batch)) as files:
-            hits = unwrap_hits(files)
-            staged = enrich(stage(hits, carry=["file_id", "hit_index"]))
-            concurrently(
-                warehouse.spark,
-                lambda: table.overwrite(staged.selectExpr("*", f"{batch_id}L AS batch_id")),
-                lambda: quarantine_bad_files(warehouse, files),
-                lambda: quarantine_hits(warehouse, hits.where(f"NOT {HAS_USABLE_ID}"), "bad_id"),
-            )
+        staged = enrich(stage(read_hits(batch), carry=["file_id", "hit_index"]))
+        concurrently(
+            warehouse.spark,
+            lambda: table.overwrite(of_batch(staged, batch_id)),
+            lambda: vet_files(warehouse, batch, BAD_ID),
+        )
 
     return start_stream(warehouse, "staging", exports, write, every)
 
@@ -58,15 +47,16 @@ def start_monthly_volume(warehouse: Warehouse, exports: DataFrame, every: str |
     """
     table = Table(warehouse, MONTHLY_VOLUME)
     needed = ["complaint_id", "date_received", "product", "timely_response", "consumer_disputed"]
-    counted_category = f"CASE WHEN {IS_ON_REQUEST_DAY} AND {HAS_USABLE_ID} THEN {category_of('product')} END"
+    # Files without hits, and hits that don't count, are tallied under a null category.
+    category = F.when(~MISDATED.in_hit() & has_usable_id(), category_of("product"))
     tallies = (
         read_hits(exports, needed, keep_hitless=True)
-        .groupBy(*EXPORT_KEY, expr(f"{counted_category} AS product_category"))
+        .groupBy(*EXPORT_KEY, category.alias("product_category"))
         .agg(
-            expr(f"bool_and({IS_GOOD_FILE}) AS all_good"),
-            expr("count(*) AS complaint_count"),
-            expr(f"count_if({is_yes('timely_response')}) AS timely_count"),
-            expr(f"count_if({is_yes('consumer_disputed')}) AS disputed_count"),
+            F.bool_and(is_good_file()).alias("all_good"),
+            F.count("*").alias("complaint_count"),
+            F.count_if(is_yes("timely_response")).alias("timely_count"),
+            F.count_if(is_yes("consumer_disputed")).alias("disputed_count"),
         )
     )
 
@@ -78,10 +68,10 @@ def start_monthly_volume(warehouse: Warehouse, exports: DataFrame, every: str |
 
 def _monthly_volume(tallies: DataFrame) -> DataFrame:
     return (
-        tallies.selectExpr("*", "bool_and(all_good) OVER (PARTITION BY request_day, run_at) AS sound")
+        tallies.withColumn("sound", F.bool_and("all_good").over(Window.partitionBy(*EXPORT_KEY)))
         .where("sound")
-        .selectExpr("*", "max(run_at) OVER (PARTITION BY request_day) AS latest_run")
-        .where("run_at = latest_run AND product_category IS NOT NULL")
-        .groupBy(expr("left(cast(request_day AS string), 7) AS period"), "product_category")
-        .agg(*(expr(f"sum({count}) AS {count}") for count in _COUNTS))
+        .withColumn("latest_run", F.max("run_at").over(Window.partitionBy("request_day")))
+        .where((F.col("run_at") == F.col("latest_run")) & F.isnotnull("product_category"))
+        .groupBy(F.date_format("request_day", "yyyy-MM").alias("period"), "product_category")
+        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
     )

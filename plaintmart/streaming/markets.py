@@ -8,17 +8,18 @@ rows that it changed, and since counts never fall, the higher count is always th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaintmart.analytics.markets import WEEK_START, markets_of
-from plaintmart.functions.literals import literals
+from plaintmart.analytics.markets import markets_of
+from plaintmart.functions.calendar import received_in
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.ratios import per_100k
 from plaintmart.models.staging import enrich, stage
+from plaintmart.operators.frames import count_by
 from plaintmart.session import cached
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.runner import start_stream
 
 WINDOW_WEEKS = 4
@@ -34,7 +35,7 @@ ALERTS = TableSpec(
         "complaint_count": "bigint",
         "per_100k": "double",
     },
-    Partitioning("year", "year(week_start)"),
+    Partitioning("year", lambda: F.year("week_start")),
 )
 MARKET_WINDOWS = TableSpec(
     "summary",
@@ -48,7 +49,7 @@ MARKET_WINDOWS = TableSpec(
         "disputed_count": "bigint",
         "untimely_count": "bigint",
     },
-    Partitioning("year", "year(window_start)"),
+    Partitioning("year", lambda: F.year("window_start")),
 )
 
 
@@ -57,12 +58,16 @@ def fired_alerts(weekly_counts: DataFrame, rules: DataFrame, population: DataFra
 
     Each count is looked up twice by key: under its own state, and under null for rules on all states.
     """
-    rates = weekly_counts.join(markets_of(population), "state").selectExpr(
-        "*", f"{per_100k('complaint_count', 'population')} AS per_100k", "explode(array(state, NULL)) AS scope"
+    limits = rules.withColumnsRenamed({"product_category": "ruled_category", "state": "ruled_state"})
+    covers = (F.col("product_category") == F.col("ruled_category")) & F.col("scope").eqNullSafe(F.col("ruled_state"))
+    return (
+        weekly_counts.join(markets_of(population), "state")
+        .withColumn("per_100k", per_100k("complaint_count", "population"))
+        .withColumn("scope", F.explode(F.array("state", F.lit(None))))
+        .join(limits, covers)
+        .where(F.col("per_100k") > F.col("max_per_100k"))
+        .select(*ALERTS.columns)
     )
-    limits = rules.selectExpr("rule_id", "product_category AS ruled_category", "state AS ruled_state", "max_per_100k")
-    covered = rates.join(limits, expr("product_category = ruled_category AND scope <=> ruled_state"))
-    return covered.where("per_100k > max_per_100k").selectExpr(*ALERTS.columns)
 
 
 def start_threshold_alerts(
@@ -70,12 +75,8 @@ def start_threshold_alerts(
 ) -> StreamingQuery:
     """Keep ``ALERTS`` current. An alert whose week gains complaints is updated, not repeated."""
     table = Table(warehouse, ALERTS)
-    weekly_counts = (
-        enrich(stage(raw))
-        .where("state IS NOT NULL AND date_received IS NOT NULL")
-        .groupBy("state", "product_category", expr(WEEK_START))
-        .agg(expr("count(*) AS complaint_count"))
-    )
+    placed = enrich(stage(raw)).where(F.isnotnull("state") & F.isnotnull("date_received"))
+    weekly_counts = count_by(placed, "state", "product_category", received_in("week"))
 
     def write(changed: DataFrame, _: int) -> None:
         # The state is committed only when the batch is read in full, which a join with no rules would skip.
@@ -90,18 +91,18 @@ def start_threshold_alerts(
 def start_market_windows(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``MARKET_WINDOWS`` current: four-week counts per state and category, starting every Monday."""
     table = Table(warehouse, MARKET_WINDOWS)
+    week = F.trunc("date_received", "week")
     windows = (
         enrich(stage(raw))
-        .where(f"{is_filled('state')} AND date_received IS NOT NULL")
-        .selectExpr("state", "product_category", "consumer_disputed", "timely_response", WEEK_START)
-        .selectExpr("*", f"explode(array({literals(range(WINDOW_WEEKS))})) AS weeks_in")
-        .groupBy(expr("date_sub(week_start, 7 * weeks_in) AS window_start"), "state", "product_category")
+        .where(is_filled("state") & F.isnotnull("date_received"))
+        .withColumn("window_start", F.explode(F.array(*(week - 7 * weeks for weeks in range(WINDOW_WEEKS)))))
+        .groupBy("window_start", "state", "product_category")
         .agg(
-            expr("count(*) AS complaint_count"),
-            expr("count_if(consumer_disputed) AS disputed_count"),
-            expr("count_if(NOT timely_response) AS untimely_count"),
+            F.count("*").alias("complaint_count"),
+            F.count_if("consumer_disputed").alias("disputed_count"),
+            F.count_if(~F.col("timely_response")).alias("untimely_count"),
         )
-        .selectExpr("*", f"date_add(window_start, {7 * WINDOW_WEEKS - 1}) AS window_end")
+        .withColumn("window_end", F.date_add("window_start", 7 * WINDOW_WEEKS - 1))
     )
 
     def write(changed: DataFrame, _: int) -> None:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaintmart.functions.parsing import is_filled
-from plaintmart.pages.snapshot import FETCHED_TITLE
+from plaintmart.pages.snapshot import fetched_pages
 from plaintmart.sources.inputs import SCHEMAS
-from plaintmart.sources.table import Partitioning, Table, TableSpec
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.runner import start_stream
 
 
@@ -21,9 +22,9 @@ class CurrentPages:
     """
 
     def __init__(self, warehouse: Warehouse, buckets: int = 16):
-        buckets = warehouse.folder.remember("page_buckets", lambda: buckets)
+        fixed_buckets = warehouse.folder.remember("page_buckets", lambda: buckets)
         columns = {**SCHEMAS["scraped_content"], "fetch_id": "bigint"}
-        by_url = Partitioning("bucket", f"pmod(xxhash64(url), {buckets:d})")
+        by_url = Partitioning("bucket", lambda: F.pmod(F.xxhash64("url"), fixed_buckets))
         self._table = Table(warehouse, TableSpec("raw", "current_pages", columns, by_url))
 
     def read(self) -> DataFrame:
@@ -32,14 +33,12 @@ class CurrentPages:
 
     def seed(self, snapshot: DataFrame) -> CurrentPages:
         """Start from a stored snapshot. Its rows have no fetch id, so a fetch of the same time beats them."""
-        self._table.seed(snapshot.selectExpr("*", "cast(NULL AS bigint) AS fetch_id"))
+        self._table.seed(snapshot.withColumn("fetch_id", F.lit(None).cast("bigint")))
         return self
 
     def start_upserts(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge the good ones of a stream of fetches into the table."""
-        good = fetches.where(is_filled("markdown")).selectExpr(
-            "url", FETCHED_TITLE, "markdown", "fetched_at AS scraped_at", "fetch_id"
-        )
+        good = fetched_pages(fetches.where(is_filled("markdown"))).withColumnRenamed("fetched_at", "scraped_at")
 
         def write(batch: DataFrame, _: int) -> None:
             self._table.merge(batch, ["url"], version=["scraped_at", "fetch_id"])

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.sources.inputs import read_input, stream_input
-from plaintmart.sources.table import Table
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Table
+from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.day_replacement import start_day_replacement
 from plaintmart.streaming.exports import MONTHLY_VOLUME, STAGED_HITS, start_monthly_volume, start_staging
 from plaintmart.streaming.markets import ALERTS, MARKET_WINDOWS, start_market_windows, start_threshold_alerts
@@ -20,7 +20,10 @@ from plaintmart.streaming.pages import CurrentPages
 def incremental_stream(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Replace days of the stored raw table as their exports land."""
+    """Replace days of the stored raw table as their exports land.
+
+    Each day with a sound export ends up holding the source rows of its latest one, however old the day is.
+    """
     raw = RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
     start_day_replacement(raw, stream_input(spark, data_dir, "api_exports", files_per_batch)).awaitTermination()
     return raw.read()
@@ -29,7 +32,10 @@ def incremental_stream(
 def stream_staging(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parse, type and categorise export files as they land, keeping every usable hit with its origin."""
+    """Parse, type and categorise export files as they land, keeping every usable hit with its origin.
+
+    Nothing is replaced, so a complaint appears once for each time that it was fetched.
+    """
     warehouse = Warehouse(spark, location)
     start_staging(warehouse, stream_input(spark, data_dir, "api_exports", files_per_batch)).awaitTermination()
     return Table(warehouse, STAGED_HITS).read().drop("batch_id")
@@ -38,7 +44,10 @@ def stream_staging(
 def stream_monthly_volume(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep monthly counts per category current, taking back those of replaced exports."""
+    """Keep monthly counts per category current, taking back those of replaced exports.
+
+    One row per month and category, counting the source rows with a usable id, and the timely and disputed ones.
+    """
     warehouse = Warehouse(spark, location)
     start_monthly_volume(warehouse, stream_input(spark, data_dir, "api_exports", files_per_batch)).awaitTermination()
     return Table(warehouse, MONTHLY_VOLUME).read()
@@ -47,7 +56,11 @@ def stream_monthly_volume(
 def stream_threshold_alerts(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raise an alert when a state's weekly rate in a category passes an analyst's threshold."""
+    """Raise an alert when a state's weekly rate in a category passes an analyst's threshold.
+
+    One row per rule, state and week above the rule's complaints per 100,000 residents. A rule
+    without a state covers each state separately.
+    """
     warehouse = Warehouse(spark, location)
     start_threshold_alerts(
         warehouse,
@@ -61,7 +74,10 @@ def stream_threshold_alerts(
 def stream_market_windows(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep rolling four-week counts for every state and category."""
+    """Keep rolling four-week counts for every state and category.
+
+    A window starts every Monday, so each complaint counts in four, however late it arrives.
+    """
     warehouse = Warehouse(spark, location)
     start_market_windows(warehouse, stream_input(spark, data_dir, "raw_complaints", files_per_batch)).awaitTermination()
     return Table(warehouse, MARKET_WINDOWS).read()
@@ -70,7 +86,10 @@ def stream_market_windows(
 def stream_page_upsert(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the page table current from arriving fetches."""
+    """Keep the page table current from arriving fetches.
+
+    One row per URL. A fetch replaces it only if it has a body and is not older than the stored page.
+    """
     pages = CurrentPages(Warehouse(spark, location)).seed(read_input(spark, data_dir, "scraped_content"))
     pages.start_upserts(stream_input(spark, data_dir, "scrape_results", files_per_batch)).awaitTermination()
     return pages.read()

@@ -1,13 +1,16 @@
-"""Starting a stream whose batches are written by a function."""
+"""Starting a stream whose batches are written by a function, and tables that take such batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.operators.frames import Columns
+from plaintmart.storage.table import Partitioning, TableSpec
+from plaintmart.storage.warehouse import Warehouse
 
 
 def start_stream(
@@ -32,3 +35,13 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def batch_table(namespace: str, name: str, columns: Columns) -> TableSpec:
+    """A table with one partition per batch. Written by ``overwrite``, it holds a repeated batch only once."""
+    return TableSpec(namespace, name, {**columns, "batch_id": "bigint"}, Partitioning("batch_id"), rebalance=False)
+
+
+def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with their ``batch_id``."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -13,7 +13,6 @@ import re
 from functools import cache
 from pathlib import Path
 
-from plaintmart.functions.literals import literals
 from plaintmart.functions.states import STATE_NAMES, STATE_REGIONS
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -23,7 +22,7 @@ _READING = re.compile(r"^-- reading: (\w+) as (\w+)$", re.MULTILINE)
 @cache
 def statements() -> dict[str, str]:
     """The text of every statement, by name."""
-    states = ", ".join(f"({literals([code, name, STATE_REGIONS[code]])})" for code, name in STATE_NAMES.items())
+    states = ", ".join(f"('{code}', '{name}', '{STATE_REGIONS[code]}')" for code, name in STATE_NAMES.items())
     return {
         "listed_states": f"SELECT * FROM (VALUES {states}) AS listed (code, name, region)",
         **{path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")},

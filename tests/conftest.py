@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.session import build_session
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 
 STOP = "stopped by the test"
 

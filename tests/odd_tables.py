@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from plaintmart.sources.exports import RENAMED_MEMBERS
+from plaintmart.sources.bodies import RENAMED_MEMBERS
 from plaintmart.sources.inputs import SCHEMAS
 from tests.builders import add_file, export_file, fetch
 

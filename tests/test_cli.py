@@ -7,7 +7,7 @@ import pytest
 from plaintmart.catalog import named_queries
 from plaintmart.cli import main
 from plaintmart.loading.raw_table import RawTable
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.warehouse import Warehouse
 from tests.builders import add_file, complaint, export_file, fetch, values
 
 COMPLETE = {"product": "Mortgage", "issue": "Fees", "company": "Acme", "state": "CA"}

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from plaintmart.dashboard import panels
 from plaintmart.dashboard.selection import Selection, filter_mart, filter_star
@@ -49,6 +51,14 @@ def test_raw_and_mart_filter_alike(spark, mart, selection, kept):
     assert values(filter_mart(mart, selection), "complaint_id") == kept
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.text(), max_size=30))
+def test_any_text_in_a_filter_is_only_a_value(spark, texts):
+    states = [*texts, "it's", "\\'", "\\u0041", "50\\%", "${system:user.name}", "'); --"]
+    star = star_of(spark, [complaint(1, state=state) for state in [*states, "".join(states)]])
+    assert values(filter_star(star, Selection(states=states)), "state_abbrev") == sorted(states)
+
+
 def test_ties_go_to_the_first_label_and_null_comes_last(spark):
     products = [None, *(f"Product {letter}" for letter in "KJIHGFEDCBA")]
     star = star_of(spark, [complaint(1, product=product) for product in products])

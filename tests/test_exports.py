@@ -6,7 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
-from plaintmart.sources.exports import judge_files, latest_sound_runs, member_of, parse_files, read_hits, source_rows
+from plaintmart.sources.bodies import member_of, parse_bodies
+from plaintmart.sources.exports import BAD_ID, MISDATED, judge_files, latest_sound_runs, read_hits, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS
 from plaintmart.sources.responses import read_responses
 from tests.builders import complaint, export_file, frame, values
@@ -54,15 +55,30 @@ def corrupted_bodies() -> list[str | None]:
     return [*HITLESS_BODIES, *escapes, *cuts, *edits]
 
 
-@pytest.mark.parametrize("read", [judge_files, parse_files])
-def test_verdicts_agree_with_a_strict_json_reader(spark, read):
+def test_verdicts_agree_with_a_strict_json_reader(spark):
     bodies = corrupted_bodies()
-    for file in read(files_of(spark, bodies)).select("file_id", "status", "hit_count", "body").collect():
+    for file in judge_files(files_of(spark, bodies)).collect():
         body = bodies[file.file_id]
         assert (file.status, file.hit_count) == expected_verdict(body), body
         assert file.body == (None if file.status in ("ok", "empty") else body)
 
 
+def test_verdicts_are_the_same_when_all_members_are_decoded(spark):
+    bodies = corrupted_bodies()
+    files = parse_bodies(files_of(spark, bodies), RAW_COLUMNS)
+    for body, *verdict in files.selectExpr("body", "status", "array_size(hits)").collect():
+        assert tuple(verdict) == expected_verdict(body), body
+
+
+@pytest.mark.parametrize(("fault", "faulty_hits"), [(MISDATED, [0, 2, 0, None]), (BAD_ID, [0, 0, 3, None])])
+def test_a_good_file_keeps_its_body_only_for_the_sake_of_faulty_hits(spark, fault, faulty_hits):
+    misdated = [complaint(1, "2024-01-04"), complaint(2, None), complaint(3)]
+    unkeyed = [complaint("n/a"), complaint(None), {**complaint(4), "complaint_id": 0}, complaint("0")]
+    files = judge_files(files_of(spark, [[complaint(1)], misdated, unkeyed, "[{"]), fault).orderBy("file_id").collect()
+    assert [file.faulty_hits for file in files] == faulty_hits
+    assert [file.body is None for file in files] == [count == 0 for count in faulty_hits]
+
+
 def test_only_ok_files_give_hits(spark):
     bodies = corrupted_bodies()
     expected = [(number, hit) for number, body in enumerate(bodies) for hit in range(expected_verdict(body)[1] or 0)]

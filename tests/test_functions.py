@@ -7,21 +7,30 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from plaintmart.functions.calendar import DayRange, calendar_until, finished_periods, twelve_months_before
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from plaintmart.functions.calendar import (
+    DayRange,
+    calendar_until,
+    day_literal,
+    finished_periods,
+    is_one_of_days,
+    time_literal,
+    twelve_months_before,
+)
 from plaintmart.functions.categories import category_of
-from plaintmart.functions.literals import literal, literals, one_of
 from plaintmart.functions.parsing import is_filled, is_yes, parse_day, parse_id
 from plaintmart.functions.ratios import percent, ratio_exceeds
 from plaintmart.functions.states import STATES_BY_REGION, state_name, state_region
-from plaintmart.functions.words import letter_runs, mentions, occurrences
-from plaintmart.models.dimensions import date_dimension
+from plaintmart.functions.words import mentions, occurrences, words_of
+from plaintmart.models.dimensions import GEOGRAPHY, PRODUCT, date_dimension
 from tests.builders import values
 
 
-def assert_maps(spark, sql: str, expected: dict) -> None:
+def assert_maps(spark, rule: Column, expected: dict) -> None:
     texts = spark.createDataFrame(pa.table({"text": pa.array(expected, pa.string())}))
-    assert dict(texts.selectExpr("text", sql).collect()) == expected
+    assert dict(texts.select("text", rule).collect()) == expected
 
 
 def test_ids_are_signed_ascii_digits_that_fit_64_bits(spark):
@@ -55,26 +64,32 @@ def test_the_first_matching_category_wins(spark):
         None: "Other",
     }
     assert_maps(spark, category_of("text"), expected)
-    assert_maps(spark, category_of("text", if_null=None), {**expected, None: None})
 
 
 def test_unlisted_states_are_their_own_name_in_region_other(spark):
     assert [len(states) for states in STATES_BY_REGION.values()] == [11, 16, 12, 13, 3]
     assert_maps(spark, state_name("text"), {"MD": "Maryland", "GU": "GU", "ca": "ca", "": "", None: None})
-    assert_maps(spark, state_region("text"), {"MD": "Northeast", "PR": "South", "GU": "Other", None: None})
+    assert_maps(spark, state_region("text"), {"MD": "Northeast", "PR": "South", "GU": "Other", "": "Other"})
+
+
+def test_a_complaint_without_a_member_has_none_of_its_attributes(spark):
+    nulls = spark.sql("SELECT string(NULL) AS product, string(NULL) AS state_abbrev")
+    described = GEOGRAPHY.describe(PRODUCT.describe(nulls))
+    assert values(described, "product_category", "state_name", "region") == [(None, None, None)]
 
 
 def test_percentages_go_half_up_from_the_exact_fraction(spark):
     fractions = spark.range(1, 260).selectExpr("id AS whole", "explode(sequence(0, id)) AS part")
-    for whole, part, value in fractions.selectExpr("*", percent("part", "whole")).collect():
+    for whole, part, value in fractions.select("*", percent(F.col("part"), F.col("whole"))).collect():
         assert value == float((Decimal(100 * part) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP))
-    assert spark.sql(f"SELECT {percent('0L', '0L')}").first()[0] is None
+    assert spark.range(1).select(percent(F.col("id"), F.col("id"))).first()[0] is None
 
 
 def test_ratios_compare_beyond_the_precision_of_doubles(spark):
-    larger, smaller = (f"{2**62 + 1}L", f"{2**62}L"), (f"{2**62}L", f"{2**62}L")
-    compared = [ratio_exceeds(*larger, *smaller), ratio_exceeds(*smaller, *larger), ratio_exceeds(*larger, *larger)]
-    assert tuple(spark.sql(f"SELECT {', '.join(compared)}").first()) == (True, False, False)
+    numbers = spark.sql("SELECT :huge AS huge, :huge + 1 AS next", {"huge": 2**62})
+    larger, smaller = ("next", "huge"), ("huge", "huge")
+    compared = [ratio_exceeds(larger, smaller), ratio_exceeds(smaller, larger), ratio_exceeds(larger, larger)]
+    assert tuple(numbers.select(compared).first()) == (True, False, False)
 
 
 def test_phrases_must_stand_alone(spark):
@@ -84,21 +99,19 @@ def test_phrases_must_stand_alone(spark):
 
 def test_words_are_found_each_time_in_lower_case(spark):
     assert_maps(spark, occurrences("text", ["card", "cards"]), {"Card, CARDS; discard card": ["card", "cards", "card"]})
-    assert_maps(spark, letter_runs("text", 3), {"Él pagó $30 to THE bank": ["pagó", "the", "bank"]})
+    pieces = {'Él pagó (twice!),\n"THE  e-mail".': ["él", "pagó", "twice", "the", "e-mail"], " ": [], None: None}
+    assert_maps(spark, words_of("text"), pieces)
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(), max_size=30))
-def test_any_text_survives_as_a_literal(spark, texts):
-    texts = [*texts, "it's", "\\'", "\\u0041", "50\\%", "${system:user.name}", "'); --"]
-    assert spark.sql(f"SELECT array({literals(texts)})").first()[0] == texts
-
-
-def test_other_values_survive_as_literals(spark):
-    given_values = (None, -5, 1e-07, date(2024, 2, 29), datetime(2026, 3, 8, 2, 30, 0, 1))
-    assert tuple(spark.sql(f"SELECT {literals(given_values)}, {one_of('1', [])}").first()) == (*given_values, False)
-    with pytest.raises(TypeError):
-        literal(b"bytes")
+@given(st.datetimes())
+def test_any_day_and_time_survive_as_constants(spark, moment):
+    day = moment.date()
+    constants = spark.range(1).select(day_literal(day).alias("day"), time_literal(moment).cast("string"))
+    stored_day, stored_time, *listed = constants.select(
+        "*", is_one_of_days("day", [date.min, day]), is_one_of_days("day", [])
+    ).first()
+    assert (stored_day, datetime.fromisoformat(stored_time), listed) == (day, moment, [True, False])
 
 
 def test_the_calendar_has_a_start_and_a_greatest_length():
@@ -108,9 +121,9 @@ def test_the_calendar_has_a_start_and_a_greatest_length():
 
 
 def test_spans_follow_the_as_of_date():
-    assert finished_periods(date(2026, 1, 1), months=3).last == date(2025, 12, 31)
-    assert finished_periods(date(2026, 8, 31), months=3).last == date(2026, 6, 30)
-    assert finished_periods(date(2026, 8, 31), months=12).last == date(2025, 12, 31)
+    assert finished_periods(date(2026, 1, 1), "quarter").last == date(2025, 12, 31)
+    assert finished_periods(date(2026, 8, 31), "quarter").last == date(2026, 6, 30)
+    assert finished_periods(date(2026, 8, 31), "year").last == date(2025, 12, 31)
     assert twelve_months_before(date(2024, 3, 15)) == DayRange(date(2023, 3, 1), date(2024, 2, 29))
 
 

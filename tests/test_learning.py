@@ -13,10 +13,11 @@ from plaintmart.functions.calendar import calendar_until
 from plaintmart.learning import queries
 from plaintmart.learning.dispute_risk import DisputeModel
 from plaintmart.learning.forecast import forecast_mortgage_volume, national_forecast
-from plaintmart.learning.segments import k_means
+from plaintmart.learning.segments import segment_markets
 from plaintmart.learning.themes import narrative_themes
 from plaintmart.models.queries import stg_complaints
 from plaintmart.models.staging import enrich, stage
+from plaintmart.operators.frames import literal_rows
 from plaintmart.sources.inputs import read_input
 from plaintmart.verification import plain_sql
 from tests.builders import add_file, complaint, frame, values
@@ -76,14 +77,19 @@ def test_every_market_lies_nearest_to_its_own_segment(spark, data_dir):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_no_cluster_is_empty_and_equal_points_stay_together(seed):
+def test_no_cluster_is_empty_and_equal_points_stay_together(spark, seed):
+    def segments_of(markets: list[tuple]) -> list[int]:
+        profiles = literal_rows(spark, {"zip3": "string", **dict.fromkeys(SHARES, "double")}, markets)
+        return [segment for _, segment in values(segment_markets(profiles, 4, seed), "zip3", "segment")]
+
     draw = np.random.default_rng(seed)
     points = draw.integers(0, 3, (draw.integers(1, 15), 2)) ** 3.0
-    labels = k_means(points, 4, seed)
+    markets = [(f"{number:03}", *point, 0.0, 0.0, 0.0) for number, point in enumerate(points)]
+    labels = segments_of(markets)
     distinct = {tuple(point) for point in points}
-    assert set(labels) == set(range(min(4, len(distinct))))
+    assert set(labels) == set(range(1, min(4, len(distinct)) + 1))
     assert len({(*point, label) for point, label in zip(points, labels, strict=True)}) == len(distinct)
-    assert list(k_means(points[::-1], 4, seed)) == list(labels[::-1])
+    assert segments_of(markets[::-1]) == labels
 
 
 def test_the_backtest_counts_are_exact(spark, data_dir):

@@ -13,7 +13,7 @@ from plaintmart.loading.reload import load_complaints, load_window, preview_load
 from plaintmart.loading.replay import RUN_LOG, replay_runs
 from plaintmart.loading.upsert import CurrentComplaints
 from plaintmart.sources.inputs import RAW_COLUMNS, read_input
-from plaintmart.sources.table import Table
+from plaintmart.storage.table import Table
 from plaintmart.verification import plain_sql
 from tests.builders import complaint, data_files, export_file, frame, values
 from tests.comparison import assert_same_table, run_duckdb
@@ -183,9 +183,9 @@ def test_a_replay_stopped_before_its_log_continues_with_the_unfinished_runs(spar
 
 def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, warehouse, odd_dir):
     stored, exports = read_input(spark, odd_dir, "raw_complaints"), read_input(spark, odd_dir, "api_exports")
-    CurrentComplaints(warehouse).seed(stored).merge(exports.where("run_at > '2026-08-10'"))
-    complaints = CurrentComplaints(restarted(warehouse)).seed(stored)
-    complaints.merge(exports)
+    CurrentComplaints(warehouse).merge(exports.where("run_at > '2026-08-10'"), baseline=stored)
+    complaints = CurrentComplaints(restarted(warehouse))
+    complaints.merge(exports, baseline=stored)
 
     def count(statement: str, condition: str = "true") -> int:
         return run_duckdb(odd_dir, f"{plain_sql(statement)} WHERE {condition}").num_rows

@@ -14,10 +14,10 @@ from plaintmart.operators import lookups
 from plaintmart.operators.frames import literal_rows
 from plaintmart.operators.lookups import Lookup
 from plaintmart.plans.refresh import CHECK_RESULTS, refresh
-from plaintmart.quality import checks
+from plaintmart.quality import checks, failures
 from plaintmart.quality.checks import Check, ChecksFailedError, Kind
-from plaintmart.sources.table import Table
-from plaintmart.sources.warehouse import Warehouse
+from plaintmart.storage.table import Table
+from plaintmart.storage.warehouse import Warehouse
 from plaintmart.verification import plain_sql
 from tests.builders import complaint, export_file, frame, values
 from tests.comparison import assert_same_table, run_duckdb
@@ -114,11 +114,12 @@ def test_warnings_do_not_fail_a_run(faulty_models):
 
 
 def test_the_lists_name_the_faults(faulty_models):
-    nulls = checks.null_rows(faulty_models, FAULT_CHECKS, "id")
+    nulls = failures.null_rows(faulty_models, FAULT_CHECKS, "id")
     assert values(nulls, "model", "column_name") == [*[("child", "id")] * 2, ("child", "state"), ("parent", "key")]
-    assert values(checks.repeated_values(faulty_models, FAULT_CHECKS), "value", "n_records") == [(1, 3)]
-    assert values(checks.unaccepted_values(faulty_models, FAULT_CHECKS), "value", "n_records") == [("", 1), ("GU", 2)]
-    orphans = checks.orphan_rows(faulty_models["child"], {"key": Lookup(faulty_models["parent"].distinct(), 100)}, "id")
+    assert values(failures.repeated_values(faulty_models, FAULT_CHECKS), "value", "n_records") == [(1, 3)]
+    assert values(failures.unaccepted_values(faulty_models, FAULT_CHECKS), "value", "n_records") == [("", 1), ("GU", 2)]
+    parents = {"key": Lookup(faulty_models["parent"].distinct(), 100)}
+    orphans = failures.orphan_rows(faulty_models["child"], parents, "id")
     assert values(orphans, "key_value", "id") == [(8, None), (9, 1), (9, 1)]
 
 

@@ -30,11 +30,11 @@ def test_keys_run_from_one_in_code_point_order_across_many_partitions(spark, con
     rows = [(name, draw.choice(["", "x", "y"])) for name in names * 2] + [("a", "x")] * 2000
     given = literal_rows(spark, {"name": "string", "kind": "string"}, rows).repartition(5)
 
-    numbered = number_members(given, {"pair_key": {"name": "name", "kind": "kind"}, "name_key": {"label": "name"}})
+    numbered = number_members(given, {"pair_key": ["name", "kind"], "name_key": ["name"]})
 
     pairs = sorted({row for row in rows if row[0] is not None})
     assert values(numbered["pair_key"].rows, "pair_key", "name", "kind") == [(k, *p) for k, p in enumerate(pairs, 1)]
-    assert values(numbered["name_key"].rows, "name_key", "label") == list(enumerate(sorted(set(names) - {None}), 1))
+    assert values(numbered["name_key"].rows, "name_key", "name") == list(enumerate(sorted(set(names) - {None}), 1))
     assert numbered["name_key"].rows.rdd.getNumPartitions() == 23
     assert 0 < numbered["name_key"].size_bytes < numbered["pair_key"].size_bytes
 

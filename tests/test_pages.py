@@ -11,7 +11,7 @@ from plaintmart.pages.digest import digest_pages, render_digest
 from plaintmart.pages.search import search_pages
 from plaintmart.pages.snapshot import SNAPSHOT, convert_pages, load_snapshot
 from plaintmart.sources.inputs import read_input
-from plaintmart.sources.table import Table
+from plaintmart.storage.table import Table
 from plaintmart.verification import plain_sql
 from tests.builders import fetch, frame, values
 from tests.comparison import run_duckdb

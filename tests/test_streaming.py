@@ -7,7 +7,7 @@ from plaintmart.catalog import queries_of
 from plaintmart.loading.quarantine import BAD_FILES, REJECTED_HITS
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.sources.inputs import SCHEMAS, stream_input
-from plaintmart.sources.table import Table
+from plaintmart.storage.table import Table
 from plaintmart.streaming import queries
 from plaintmart.streaming.exports import STAGED_HITS, start_staging
 from plaintmart.verification import plain_sql
