@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What separates words, besides the space.
-_SEPARATORS = '\n\r\t.,;:!?"()'
+_SEPARATOR = r'[\n\r\t.,;:!?"()]'
 
 
 def _standing_alone(phrases: Iterable[str]) -> str:
@@ -31,12 +31,9 @@ def occurrences(text: str, words: Iterable[str]) -> Column:
 def words_of(text: str) -> Column:
     """The pieces of ``text`` between white space and punctuation, in lower case and in order.
 
-    Plain replacements and a split on one character cost a fraction of what a regular expression does.
+    Splitting on a single character takes no pattern, which makes this much cheaper than matching each word.
     """
-    spaced, space = F.lower(text), F.lit(" ")
-    for separator in _SEPARATORS:
-        spaced = F.replace(spaced, F.lit(separator), space)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), _SEPARATOR, " "), " "), "")
 
 
 def stop_words() -> Column:

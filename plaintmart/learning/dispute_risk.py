@@ -2,37 +2,74 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintmart.operators.lookups import Lookup
 from plaintmart.session import checkpoint
 
-FEATURES = ["company_response", "product_category", "submitted_via", "timely_response", "has_narrative"]
+FEATURES = ("company_response", "product_category", "submitted_via", "timely_response", "has_narrative")
 
-_HASH_BUCKETS = 1 << 15
-_FEATURE_PENALTY = 1.0
+# The most frequent feature values get a weight of their own. Rarer ones are scored as average.
+MAX_WEIGHTS = 256
+
+_FEATURE_PENALTY = 10.0
 _COMPANY_PENALTY = 5.0
 
-# Every combination of features gets this much weight on both labels, so that neither is ever absent.
+# Every combination of features gets this much weight on both outcomes, so that neither is ever absent.
 _TRACE_WEIGHT = 1e-3
 
 
+@dataclass(frozen=True)
+class LogOdds:
+    """A logistic regression on how a complaint was handled: an intercept, and a weight per feature and value."""
+
+    intercept: float = 0.0
+    weights: Mapping[tuple[str, str], float] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, cells: DataFrame) -> LogOdds:
+        """Fit on the numbers of ``complaints`` and ``disputes`` per combination of features."""
+        tallies = [F.sum(count).alias(count) for count in ("complaints", "disputes")]
+        as_text = [F.col(feature).cast("string").alias(feature) for feature in FEATURES]
+        cells = checkpoint(cells.groupBy(*as_text).agg(*tallies).sortWithinPartitions(*FEATURES))
+        [(complaints,)] = cells.select(F.sum("complaints")).collect()
+        if not complaints:
+            return cls()
+
+        frequent = _frequent_values(cells)
+        indicators = F.array(*(F.col(feature).eqNullSafe(value) for feature, value in frequent)).cast("array<double>")
+        rate = (F.col("disputes") + _TRACE_WEIGHT) / (F.col("complaints") + 2 * _TRACE_WEIGHT)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="complaints", regParam=_FEATURE_PENALTY / complaints
+        )
+        model = regression.fit(cells.withColumns({"features": array_to_vector(indicators), "label": rate}))
+        return cls(model.intercept, dict(zip(frequent, model.coefficients.tolist(), strict=True)))
+
+    def of_complaint(self) -> Column:
+        """The log odds of a dispute. Missing and unseen values simply add nothing."""
+        terms = []
+        for feature in dict.fromkeys(feature for feature, _ in self.weights):
+            own = {value: weight for (name, value), weight in self.weights.items() if name == feature}
+            weight_of = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
+            terms.append(F.zeroifnull(weight_of[F.col(feature).cast("string")]))
+        return sum(terms, F.lit(self.intercept))
+
+
 @dataclass(frozen=True)
 class DisputeModel:
-    """A logistic regression on how a complaint was handled, plus an offset for its company.
+    """The log odds from a complaint's features, plus an offset for its company.
 
     Companies are too many for a coefficient vector, so their offsets are a table. Each is one
     penalised Newton step from the regression, which leaves a rarely seen company near zero.
     """
 
-    regression: PipelineModel | None
+    log_odds: LogOdds
     company_offsets: Lookup
 
     @classmethod
@@ -40,46 +77,32 @@ class DisputeModel:
         """Learn from ``consumer_disputed``. The complaints are read once; the fit iterates over their counts."""
         tallies = [F.count("*").alias("complaints"), F.count_if("consumer_disputed").alias("disputes")]
         cells = checkpoint(enriched.groupBy("company", *FEATURES).agg(*tallies))
-        regression = _fit_regression(cells)
+        log_odds = LogOdds.fit(cells)
 
-        chance = _logistic(F.col("log_odds"))
+        chance = F.col("chance")
         expected = F.col("complaints") * chance
         offset = F.sum(F.col("disputes") - expected) / (F.sum(expected * (1 - chance)) + _COMPANY_PENALTY)
-        companies = _with_log_odds(cells.where(F.isnotnull("company")), regression).groupBy("company")
-        return cls(regression, Lookup.measured(companies.agg(offset.alias("company_offset")), "company"))
+        offsets = (
+            cells.where(F.isnotnull("company"))
+            .withColumn("chance", _logistic(log_odds.of_complaint()))
+            .groupBy("company")
+            .agg(offset.alias("company_offset"))
+        )
+        return cls(log_odds, Lookup.measured(offsets, "company"))
 
     def score(self, enriched: DataFrame) -> DataFrame:
-        """Add ``risk``, between 0 and 1. Missing and unseen values simply add nothing to the odds."""
-        risk = F.round(_logistic(F.col("log_odds") + F.zeroifnull("company_offset")), 9)
-        scored = _with_log_odds(enriched, self.regression).join(self.company_offsets.for_join(), "company", "left")
+        """Add ``risk``, between 0 and 1."""
+        risk = F.round(_logistic(self.log_odds.of_complaint() + F.zeroifnull("company_offset")), 9)
+        scored = enriched.join(self.company_offsets.for_join(), "company", "left")
         return scored.select(*enriched.columns, risk.alias("risk"))
 
 
-def _logistic(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _frequent_values(cells: DataFrame) -> list[tuple[str, str]]:
+    values = cells.unpivot("complaints", list(FEATURES), "feature", "value").dropna()
+    counts = values.groupBy("feature", "value").agg(F.sum("complaints").alias("complaints"))
+    frequent = counts.orderBy(F.desc("complaints"), "feature", "value").limit(MAX_WEIGHTS)
+    return [(row.feature, row.value) for row in frequent.collect()]
 
 
-def _fit_regression(cells: DataFrame) -> PipelineModel | None:
-    """Fit on two weighted examples per combination of features. Without complaints there is no model."""
-    [(complaints,)] = cells.select(F.sum("complaints")).collect()
-    if not complaints:
-        return None
-    by_label = F.array(F.sum("complaints") - F.sum("disputes"), F.sum("disputes"))
-    examples = checkpoint(
-        cells.groupBy(*FEATURES)
-        .agg(by_label.alias("by_label"))
-        .sortWithinPartitions(*FEATURES)
-        .select(*FEATURES, F.posexplode("by_label").alias("label", "weight"))
-        .withColumn("weight", F.col("weight") + _TRACE_WEIGHT)
-    )
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_FEATURE_PENALTY / complaints, standardization=False, tol=1e-5
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
-
-
-def _with_log_odds(rows: DataFrame, regression: PipelineModel | None) -> DataFrame:
-    if regression is None:
-        return rows.withColumn("log_odds", F.lit(0.0))
-    return regression.transform(rows).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

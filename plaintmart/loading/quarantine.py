@@ -18,17 +18,22 @@ REJECTED_HITS = TableSpec("quarantine", "export_hits", {**_ORIGIN, **SCHEMAS["ra
 
 
 def vet_files(warehouse: Warehouse, exports: DataFrame, fault: HitFault | None = None) -> DataFrame:
-    """Judge the export files once and return the verdicts, as ``judge_files`` gives them.
+    """Judge the export files once, ``quarantine`` what is unusable and return the verdicts."""
+    files = checkpoint(judge_files(exports, fault))
+    quarantine(warehouse, files, fault)
+    return files
+
 
-    Bad files go to ``BAD_FILES`` with body and status, and hits with the ``fault`` to
-    ``REJECTED_HITS`` with its reason. Each is kept once, however often it is seen.
+def quarantine(warehouse: Warehouse, files: DataFrame, fault: HitFault | None = None) -> None:
+    """Set aside the bad ones of the judged ``files``, and the hits with the ``fault`` that they were judged for.
+
+    Files go to ``BAD_FILES`` with body and status, and hits to ``REJECTED_HITS`` with the reason.
+    Each is kept once, however often it is seen.
     """
-    files = checkpoint(judge_files(exports, fault))
     writes = [lambda: Table(warehouse, BAD_FILES).append_new(files.where(~is_good_file()), ["file_id"])]
     if fault:
         writes.append(lambda: _quarantine_hits(warehouse, files, fault))
     concurrently(warehouse.spark, *writes)
-    return files
 
 
 def _quarantine_hits(warehouse: Warehouse, files: DataFrame, fault: HitFault) -> None:

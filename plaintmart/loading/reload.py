@@ -9,8 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from plaintmart.functions.calendar import FIRST_DAY, DayRange
-from plaintmart.loading.quarantine import vet_files
+from plaintmart.loading.quarantine import quarantine
 from plaintmart.loading.raw_table import RawTable, latest_day, received_on
+from plaintmart.session import checkpoint, concurrently
 from plaintmart.sources.exports import MISDATED, judge_files, latest_sound_runs, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS
 
@@ -46,8 +47,13 @@ def load_complaints(raw: RawTable, exports: DataFrame, as_of: date) -> LoadOutco
     )
     window = DayRange(date.fromisoformat(start), as_of)
     exports = exports.where(window.covers("request_day"))
-    runs = latest_sound_runs(vet_files(raw.warehouse, exports, MISDATED))
-    raw.replace_days(runs.keys(), source_rows(exports, runs))
+    files = checkpoint(judge_files(exports, MISDATED))
+    runs = latest_sound_runs(files)
+    concurrently(
+        raw.warehouse.spark,
+        lambda: quarantine(raw.warehouse, files, MISDATED),
+        lambda: raw.replace_days(runs.keys(), source_rows(exports, runs)),
+    )
     logger.info("Replaced %d of the %d days from %s through %s.", len(runs), window.length, window.first, window.last)
     return LoadOutcome(window, tuple(sorted(runs)))
 
