@@ -50,24 +50,28 @@ def _element(names: str) -> str:
 # Comments, scripts and styles go in one pass, so that whichever opens first hides the others.
 _UNRENDERED: Rewrite = (rf"<(?:!--.*?(?:-->|\z)|(script|style){_TAG_REST}.*?(?:</\1\s*>|\z))", "")
 
-_PAGE_FURNITURE: tuple[Rewrite, ...] = (
-    (_element("head|title"), ""),
-    *[(_element("nav|footer"), "<p>")] * _MAX_MENU_DEPTH,
-)
+# Each pass takes out the innermost of these elements.
+_PAGE_FURNITURE: tuple[Rewrite, ...] = ((_element("head|title|nav|footer"), "<p>"),) * _MAX_MENU_DEPTH
+
+# Wrappers right after a heading or list tag must not push its text to another line.
+_WRAPPERS = f"(?: |{_opening('p|div')})*+"
+
+# A heading first gets six marks and then keeps one per level, which takes two passes and not six.
+_MARKS_OF_LEVEL = "|".join(f"{level} ({'#' * level})" for level in range(1, 7))
 
 _MARKUP: tuple[Rewrite, ...] = (
     (r"\s{2,}+|[\t\n\f\r]", " "),
     (_element("b|strong"), "**$2**"),
     (_element("i|em"), "*$2*"),
     (rf"<a{_HREF}{_TAG_REST}({_up_to('a')})</a\s*>", "[$4]($1$2$3)"),
-    *((rf"{_opening(f'h{level}')}(?: |{_opening('p|div')})*+", f"\n\n{'#' * level} ") for level in range(1, 7)),
-    (rf"{_opening('li')}(?: |{_opening('p|div')})*+", "\n- "),
+    (_opening("h([1-6])") + _WRAPPERS, "<h$1 ######>"),
+    (f"<h(?:{_MARKS_OF_LEVEL})#*+>", "\n\n$1$2$3$4$5$6 "),
+    (_opening("li") + _WRAPPERS, "\n- "),
     (_either_tag("br"), "\n"),
     (_either_tag(_BLOCKS), "\n\n"),
     (f"(?:{_either_tag('li|td|th')} ?)++", " "),
     (rf"{_either_tag('[a-z][a-z0-9:_-]*+')}|<[!?][^<>]*+>", ""),
-    (r" *+\n *+", "\n"),
-    (r"\n{3,}+", "\n\n"),
+    (r" *+(\n) *+(?:(\n)[ \n]*+)?", "$1$2"),
 )
 
 # The entities that are decoded. The ampersand comes last, so that nothing is decoded twice.

@@ -21,7 +21,7 @@ from plaintmart.loading.raw_table import RawTable, received_period
 from plaintmart.loading.reload import load_complaints
 from plaintmart.loading.replay import replay_runs
 from plaintmart.loading.upsert import CurrentComplaints
-from plaintmart.operators.frames import count_by
+from plaintmart.operators.frames import count_by, spread
 from plaintmart.session import checkpoint
 from plaintmart.sources.exports import EXPORT_KEY, judge_exports, latest_sound_runs, read_hits, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS, read_input
@@ -77,7 +77,7 @@ def scan_date_window(
     landing.land(_exports(spark, data_dir))
     exports = landing.read().where(days.covers("request_day"))
     runs = latest_sound_runs(vet_files(warehouse, exports))
-    return source_rows(exports, runs).selectExpr(*EXPORT_KEY, *RAW_COLUMNS)
+    return source_rows(spread(exports), runs).selectExpr(*EXPORT_KEY, *RAW_COLUMNS)
 
 
 def first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:

@@ -44,6 +44,7 @@ def mart(spark):
         pytest.param(Selection(states=["O'K", "ca"]), [2], id="quotes and case"),
         pytest.param(Selection(["Cards"], [2021, 2022]), [2], id="two lists"),
         pytest.param(Selection(days=DayRange(date(2019, 1, 1), date(2022, 12, 31))), [1, 2], id="date range"),
+        pytest.param(Selection(days=DayRange(date(2023, 1, 1), date(2021, 1, 1))), [], id="empty date range"),
     ],
 )
 def test_raw_and_mart_filter_alike(spark, mart, selection, kept):

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from plaintmart.functions.calendar import calendar_until
+from plaintmart.dashboard.selection import Selection, filter_mart
+from plaintmart.functions.calendar import DayRange, calendar_until
 from plaintmart.loading.raw_table import RawTable
-from plaintmart.models.mart import FACT, build_mart, describe_mart
+from plaintmart.models.mart import FACT, FACT_SCHEMA, build_mart, describe_mart
 from plaintmart.models.publishing import open_mart, run_sql, store_mart
 from plaintmart.models.queries import star_join
 from plaintmart.models.staging import stage
@@ -19,7 +20,7 @@ from plaintmart.quality.checks import Check, ChecksFailedError, Kind
 from plaintmart.storage.table import Table
 from plaintmart.storage.warehouse import Warehouse
 from plaintmart.verification import plain_sql
-from tests.builders import complaint, export_file, frame, values
+from tests.builders import complaint, data_files, export_file, frame, values
 from tests.comparison import assert_same_table, run_duckdb
 from tests.faults import restarted, stopping
 
@@ -61,6 +62,27 @@ def test_readers_meet_one_complete_build_whenever_publishing_stops(spark, wareho
     assert values(spark.table(f"{warehouse.name}_mart.dim_company"), "company_name") == ["Birch"]
 
 
+def test_a_build_without_facts_replaces_an_earlier_one_and_can_be_opened(spark, warehouse):
+    for companies in (["Maple"], ["Alder"], []):
+        store_mart(warehouse, mart_of(spark, *companies))
+    assert spark.table(f"{warehouse.name}_mart.{FACT}").dtypes == list(FACT_SCHEMA.items())
+
+    mart = open_mart(restarted(warehouse))
+    assert mart.fact.dtypes == list(FACT_SCHEMA.items())
+    assert companies_in(mart) == []
+
+
+@pytest.mark.parametrize("selection", [Selection(years=[2021]), Selection(days=DayRange(date(2021, 3, 1), AS_OF))])
+def test_a_dashboard_does_not_read_the_facts_of_other_years(spark, warehouse, location, selection):
+    rows = frame(spark, "raw_complaints", [complaint(1, "2020-05-01"), complaint(2, "2021-05-01"), complaint(3, None)])
+    store_mart(warehouse, build_mart(stage(rows), calendar_until(AS_OF)))
+    selected = filter_mart(open_mart(warehouse), selection)
+    [other_year] = data_files(location / "mart_blue" / FACT / "received_year=2020")
+    other_year.write_text("Deliberately corrupted: reading this file would fail.")
+
+    assert values(selected, "complaint_id") == [2]
+
+
 def test_facts_without_a_dimension_row_are_not_counted_as_linked(spark):
     mixed = mart_of(spark, "Alder", "Birch", None)
     mixed.dimensions.update(dim_company=mart_of(spark, "Alder").dimensions["dim_company"])
@@ -107,6 +129,13 @@ def test_every_kind_of_check_counts_its_faults(faulty_models):
         results.raise_on_error()
 
 
+def test_a_model_can_be_checked_in_the_scan_of_one_that_extends_it(faulty_models):
+    child = faulty_models["child"]
+    models = {**faulty_models, "child": child.where("raise_error('scanned') IS NULL"), "wider": child.selectExpr("*", "1")}
+    shared = checks.run_checks(models, FAULT_CHECKS, extended_by={"child": "wider"})
+    assert shared.rows.collect() == checks.run_checks(faulty_models, FAULT_CHECKS).rows.collect()
+
+
 def test_warnings_do_not_fail_a_run(faulty_models):
     results = checks.run_checks(faulty_models, [check for check in FAULT_CHECKS if check.severity == "warn"])
     assert results.ok

@@ -21,6 +21,7 @@ MARKDOWN = {
     None: "",
     "<H2 class='a'>Rates</H2>Text": "## Rates\n\nText",
     "<h1>\n  <div>Wrapped</div>\n</h1>": "# Wrapped",
+    "<h3>a</h3><h4>#b</h4><h5>c</h5><h6>d</h6><h7>e</h7>": "### a\n\n#### #b\n\n##### c\n\n###### d\n\ne",
     "<p>one<p>two<br/>three</p>": "one\n\ntwo\nthree",
     "<ul>\n<li>one</li>\n<li><p>two</ul>": "- one\n- two",
     """<a data-href="no" href="/a?x=1&amp;y=2">link</a> <A HREF='/b'>two</A>""": "[link](/a?x=1&y=2) [two](/b)",

@@ -14,6 +14,9 @@ from plaintmart.sources.inputs import RAW_COLUMNS
 
 QUERIES = named_queries()
 
+# The JVM only ever interprets a method above this size.
+JIT_METHOD_LIMIT_BYTES = 8000
+
 
 def final_plan(rows) -> str:
     """The plan as it was run, after adaptive execution, without the plans it started from."""
@@ -93,3 +96,11 @@ def test_without_a_broadcast_the_partition_of_a_hot_company_is_split(spark, conf
     plan = final_plan(build_mart(stage(raw), calendar_until(AS_OF)).fact)
 
     assert re.search(r"SortMergeJoin\(skew=true\) \[company_name", plan)
+
+
+@pytest.mark.parametrize("name", ["map_api_fields", "reconcile_source", "star_join", "live_star_rows", "check_not_null"])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, configure, capsys, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, sample_dir).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) < JIT_METHOD_LIMIT_BYTES
