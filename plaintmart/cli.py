@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.catalog import AREAS, named_queries, queries_of
 from plaintmart.dashboard.panels import all_panels
+from plaintmart.dashboard.rollup import DashboardRollup
 from plaintmart.dashboard.selection import Selection, filter_mart
 from plaintmart.functions.calendar import DayRange
 from plaintmart.loading.landing import Landing
 from plaintmart.loading.raw_table import GRAINS, RawTable
-from plaintmart.loading.reload import load_complaints
+from plaintmart.loading.reload import load_complaints, reload_days
 from plaintmart.loading.replay import replay_runs
 from plaintmart.models.publishing import open_mart, run_sql
 from plaintmart.pages.digest import digest_pages, render_digest
@@ -95,6 +96,12 @@ def _load(options: Options) -> None:
     load_complaints(RawTable(warehouse), _exports(warehouse, options), options.as_of)
 
 
+def _backfill(options: Options) -> None:
+    """Reload a date range of the raw table."""
+    warehouse = _warehouse(options)
+    reload_days(RawTable(warehouse), _exports(warehouse, options), DayRange(*options.days))
+
+
 def _replay(options: Options) -> None:
     """Catch up on missed loads, run by run."""
     warehouse = _warehouse(options)
@@ -126,10 +133,20 @@ def _check(options: Options) -> None:
     results.raise_on_error()
 
 
+def _rollup(options: Options) -> None:
+    """Bring the dashboard's rollup up to date with the raw table."""
+    DashboardRollup(RawTable(_warehouse(options))).update(options.as_of)
+
+
 def _dashboard(options: Options) -> None:
-    """Answer all dashboard panels from the published mart."""
+    """Answer all dashboard panels from the published mart, or from the rollup."""
+    warehouse = _warehouse(options)
     selection = Selection(options.categories, options.years, options.states, options.days and DayRange(*options.days))
-    _deliver(all_panels(filter_mart(open_mart(_warehouse(options)), selection)).orderBy("panel", "position"), options)
+    if options.rollup:
+        panels = DashboardRollup(RawTable(warehouse)).panels(selection)
+    else:
+        panels = all_panels(filter_mart(open_mart(warehouse), selection))
+    _deliver(panels.orderBy("panel", "position"), options)
 
 
 def _sql(options: Options) -> None:
@@ -200,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_land, stored).add_argument("responses", help=f"a folder laid out as {LAYOUT}")
     add(_refresh, stored, dated, loading, shown)
     add(_load, stored, dated, loading)
+    add(_backfill, stored, loading).add_argument("--days", required=True, **day_range)
     add(_replay, stored, loading, shown)
     follow = add(_follow, stored)
     follow.add_argument("exports", help="a folder in which Parquet exports arrive")
@@ -207,12 +225,15 @@ def _parser() -> argparse.ArgumentParser:
     add(_delete, stored).add_argument("--days", required=True, **day_range)
     add(_publish, stored, dated)
     add(_check, stored, dated, shown)
+    add(_rollup, stored, dated)
 
     dashboard = add(_dashboard, stored, shown)
     dashboard.add_argument("--categories", nargs="+", default=())
     dashboard.add_argument("--years", nargs="+", type=int, default=())
     dashboard.add_argument("--states", nargs="+", default=())
-    dashboard.add_argument("--days", **day_range)
+    source = dashboard.add_mutually_exclusive_group()
+    source.add_argument("--days", **day_range)
+    source.add_argument("--rollup", action="store_true", help="read the rollup in place of the mart")
     sql = add(_sql, stored, shown)
     sql.add_argument("query", help="SQL text with :name markers")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))

@@ -20,6 +20,8 @@ COVID_LABEL = "COVID Period (Mar 2020 – Jun 2021)"
 RATE_HIKE_LABEL = "Rate Hike Period (Mar 2022 – Jul 2023)"
 OTHER_PERIOD_LABEL = "Other Period"
 
+_FLAGS = ("timely_response", "consumer_disputed")
+
 
 def kpi_summary(star: DataFrame) -> DataFrame:
     """One row: the number of complaints, and the percentages disputed and answered on time."""
@@ -70,26 +72,13 @@ def economic_period_volume(star: DataFrame) -> DataFrame:
     return _largest_first(count_by(star, _period_label().alias("period")), "period")
 
 
-def all_panels(star: DataFrame) -> DataFrame:
-    """The rows of all seven reports, by ``panel`` and ``position``, from a single pass over ``star``."""
-    flags = ["timely_response", "consumer_disputed"]
-    labels = named(
-        kpi_summary=F.lit(None).cast("string"),
-        top_category=F.col("product_category"),
-        monthly_volume=_month_label(),
-        top_products=F.col("product"),
-        complaints_by_state=F.col("state_abbrev"),
-        response_breakdown=F.col("company_response"),
-        economic_period_volume=_period_label(),
-    )
+def all_panels(star: DataFrame, weight: str | None = None) -> DataFrame:
+    """The rows of all seven reports, by ``panel`` and ``position``, from a single pass over ``star``.
+
+    If a row stands for several complaints, ``weight`` names the column with their number.
+    """
     panel, count = F.col("panel"), F.col("complaint_count")
-    counts = (
-        star.select(*flags, *labels)
-        .unpivot(flags, None, "panel", "label")
-        .groupBy("panel", "label")
-        .agg(F.count("*").alias("complaint_count"), *(F.count_if(flag).alias(flag) for flag in flags))
-        .where((panel != "response_breakdown") | F.isnotnull("label"))
-    )
+    counts = _panel_counts(star, F.col(weight) if weight else F.lit(1))
     # The headline always has its rows. These stand-ins sort after any real row and are then cut off.
     stand_ins = literal_rows(
         star.sparkSession, dict(counts.dtypes), [("kpi_summary", None, 0, 0, 0), ("top_category", NO_CATEGORY, 0, 0, 0)]
@@ -101,7 +90,7 @@ def all_panels(star: DataFrame) -> DataFrame:
         .when(panel.isin("top_products", "response_breakdown"), TOP_LIST_LENGTH)
         .otherwise(F.col("position"))
     )
-    pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in flags)
+    pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in _FLAGS)
     return (
         counts.union(stand_ins)
         .select(
@@ -122,6 +111,27 @@ def leading_category() -> Column:
     return F.when(F.count("*") == 0, NO_CATEGORY).otherwise(F.min_by("product_category", order))
 
 
+def _panel_counts(star: DataFrame, weight: Column) -> DataFrame:
+    """Per ``panel`` and ``label``: the complaints, and under each flag's name those that have it."""
+    labels = named(
+        kpi_summary=F.lit(None).cast("string"),
+        top_category=F.col("product_category"),
+        monthly_volume=_month_label(),
+        top_products=F.col("product"),
+        complaints_by_state=F.col("state_abbrev"),
+        response_breakdown=F.col("company_response"),
+        economic_period_volume=_period_label(),
+    )
+    counts = {"complaint_count": weight, **{flag: F.when(F.col(flag), weight).otherwise(0) for flag in _FLAGS}}
+    return (
+        star.select(*named(**counts), *labels)
+        .unpivot(list(counts), None, "panel", "label")
+        .groupBy("panel", "label")
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .where((F.col("panel") != "response_breakdown") | F.isnotnull("label"))
+    )
+
+
 def _percent_with(flag: str) -> Column:
     return percent(F.count_if(flag), F.count("*"))
 

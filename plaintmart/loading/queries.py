@@ -18,7 +18,7 @@ from plaintmart.loading import audits
 from plaintmart.loading.landing import Landing
 from plaintmart.loading.quarantine import vet_files
 from plaintmart.loading.raw_table import RawTable, received_period
-from plaintmart.loading.reload import load_complaints
+from plaintmart.loading.reload import load_complaints, reload_days
 from plaintmart.loading.replay import replay_runs
 from plaintmart.loading.upsert import CurrentComplaints
 from plaintmart.operators.frames import count_by, spread
@@ -28,6 +28,7 @@ from plaintmart.sources.inputs import RAW_COLUMNS, read_input
 from plaintmart.storage.warehouse import Warehouse
 
 SCANNED_DAYS = DayRange(date(2026, 7, 10), date(2026, 8, 20))
+BACKFILLED_DAYS = DayRange(date(2025, 8, 1), date(2026, 7, 28))
 DELETED_DAYS = DayRange(date(2023, 1, 15), date(2023, 4, 10))
 
 
@@ -101,6 +102,18 @@ def incremental_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, lo
     return raw.read()
 
 
+def backfill_window(
+    spark: SparkSession, data_dir: str, days: DayRange = BACKFILLED_DAYS, location: str | None = None
+) -> DataFrame:
+    """Reload a chosen range of older days in the stored raw table, and return the whole table.
+
+    This mends the gaps and missed corrections that ``load_gaps`` and ``reconcile_source`` find.
+    """
+    raw = _stored_raw(spark, data_dir, location)
+    reload_days(raw, _exports(spark, data_dir), days)
+    return raw.read()
+
+
 def delete_window(
     spark: SparkSession, data_dir: str, days: DayRange = DELETED_DAYS, location: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,10 @@ from plaintmart.storage.warehouse import Warehouse
 
 # How many leading characters of a date name its partition.
 GRAINS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
-_UNDATED = "undated"
+
+# The partition column, and its value for rows without a valid date.
+PERIOD = "received_period"
+UNDATED = "undated"
 
 
 def received_day() -> Column:
@@ -31,7 +34,7 @@ def received_period(grain: str) -> Column:
 
 def by_received_period(grain: str) -> Partitioning:
     """Partitions by the month or day received, with one more for rows without a valid date."""
-    return Partitioning("received_period", lambda: F.coalesce(received_period(grain), F.lit(_UNDATED)))
+    return Partitioning(PERIOD, lambda: F.coalesce(received_period(grain), F.lit(UNDATED)))
 
 
 def received_on(days: Collection[date]) -> Column:
@@ -68,9 +71,21 @@ class RawTable:
         """The rows received on the given days."""
         return self._table.read(self._periods(days)).where(received_on(days))
 
+    def period_of(self, day: date) -> str:
+        """The name of the partition that holds a day."""
+        return day.isoformat()[: GRAINS[self.grain]]
+
+    def of_periods(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some partitions, with the name of theirs in ``PERIOD``."""
+        return self._table.read(periods, with_partition=True)
+
+    def fingerprints(self) -> dict[str, int]:
+        """By partition, a number that changes with every write to it."""
+        return self._table.fingerprints()
+
     def latest_day(self) -> date | None:
         """The latest valid received day, found in the newest partition that has rows."""
-        for period in sorted(self._table.partitions() - {_UNDATED}, reverse=True):
+        for period in sorted(self._table.partitions() - {UNDATED}, reverse=True):
             if day := latest_day(self._table.read([period])):
                 return day
         return None
@@ -93,15 +108,12 @@ class RawTable:
 
     def delete(self, window: DayRange) -> None:
         """Remove the rows received in ``window``. Rows without a valid date always stay."""
-        first, last = self._period(window.first), self._period(window.last)
-        periods = {period for period in self._table.partitions() - {_UNDATED} if first <= period <= last}
+        first, last = self.period_of(window.first), self.period_of(window.last)
+        periods = {period for period in self._table.partitions() - {UNDATED} if first <= period <= last}
         if window.length and periods:
             # Partitions inside the window go unread: only the two at its ends can have survivors.
             kept = self._table.read({first, last}).where(~window.covers(received_day()))
             self._table.replace(kept, periods)
 
-    def _period(self, day: date) -> str:
-        return day.isoformat()[: GRAINS[self.grain]]
-
     def _periods(self, days: Collection[date]) -> set[str]:
-        return {self._period(day) for day in days}
+        return {self.period_of(day) for day in days}

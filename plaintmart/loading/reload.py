@@ -38,14 +38,20 @@ def load_window(latest_stored: date | None, as_of: date) -> DayRange:
 def load_complaints(raw: RawTable, exports: DataFrame, as_of: date) -> LoadOutcome:
     """Reload the window of ``raw`` from ``exports``. An empty table gets its whole history.
 
-    Exports are judged before any stored row goes, and a day without a sound export keeps its rows.
-    Bad files and misdated hits are quarantined. The window is fixed when an as-of date is first
-    loaded, so a restart finishes the same window although the load moves the latest stored day.
+    The window is fixed when an as-of date is first loaded, so a restart finishes the same window
+    although the load moves the latest stored day.
     """
     start = raw.warehouse.folder.remember(
         f"load_windows/{as_of}", lambda: load_window(raw.latest_day(), as_of).first.isoformat()
     )
-    window = DayRange(date.fromisoformat(start), as_of)
+    return reload_days(raw, exports, DayRange(date.fromisoformat(start), as_of))
+
+
+def reload_days(raw: RawTable, exports: DataFrame, window: DayRange) -> LoadOutcome:
+    """Replace each day of ``window`` that has a sound export by its source rows. Other days keep theirs.
+
+    Exports are judged before any stored row goes. Bad files and misdated hits are quarantined.
+    """
     exports = exports.where(window.covers("request_day"))
     files = checkpoint(judge_files(exports, MISDATED))
     runs = latest_sound_runs(files)

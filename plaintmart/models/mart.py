@@ -76,7 +76,7 @@ class Mart:
         wide = self.fact
         for name in dimensions:
             wide = wide.join(self.dimensions[name].for_join(), DIMENSION_KEYS[name], "left")
-        return _star_columns(wide, dimensions)
+        return wide.selectExpr(*_star_columns(dimensions))
 
 
 def build_mart(staged: DataFrame, calendar: DayRange) -> Mart:
@@ -92,14 +92,14 @@ def build_mart(staged: DataFrame, calendar: DayRange) -> Mart:
     return Mart(dimensions, fact.selectExpr(*FACT_SCHEMA, FACT_YEAR))
 
 
-def live_star(staged: DataFrame, calendar: DayRange) -> DataFrame:
-    """The rows of ``build_mart(staged, calendar).star()``, without building the mart.
+def live_star(staged: DataFrame, calendar: DayRange, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``build_mart(staged, calendar).star()`` and any ``carry`` columns, without building the mart.
 
     Every attribute follows from the complaint's own values, so a report on raw data needs one
     scan and neither keys nor joins.
     """
     dated = _with_calendar_day(with_members(staged), calendar).withColumns(date_attributes("full_date"))
-    return _star_columns(GEOGRAPHY.describe(PRODUCT.describe(dated)), _STAR_DIMENSIONS)
+    return GEOGRAPHY.describe(PRODUCT.describe(dated)).selectExpr(*carry, *_star_columns(_STAR_DIMENSIONS))
 
 
 def describe_mart(mart: Mart) -> DataFrame:
@@ -133,6 +133,5 @@ def _with_calendar_day(staged: DataFrame, calendar: DayRange) -> DataFrame:
     return staged.withColumn("full_date", F.when(calendar.covers("date_received"), F.col("date_received")))
 
 
-def _star_columns(wide: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    attributes = [column for name in dimensions for column in _STAR_ATTRIBUTES[name]]
-    return wide.selectExpr("complaint_id", *_FACT_DETAILS, *attributes)
+def _star_columns(dimensions: Sequence[str]) -> list[str]:
+    return ["complaint_id", *_FACT_DETAILS, *(column for name in dimensions for column in _STAR_ATTRIBUTES[name])]

@@ -2,7 +2,7 @@
 
 Every statement in it is a sentence of a page and names that page as its source.
 
-- An *entity* is a run of capitalised words inside a sentence.
+- An *entity* is a run of capitalised words inside a sentence, with any legal form that follows.
 - A *theme* is a two-word phrase that a page has both in a heading and in its text. Stock phrases
   do not make it into headings.
 - The *overview* covers all pages together, and the largest sites.
@@ -30,7 +30,7 @@ _HEADING = r"(?m)^#{1,6} .*+"
 _INLINE_MARKUP = r"\[([^\[\]]*+)]\([^()]*+\)|\*\*|`"
 _SENTENCE_BREAK = r"(?:\n|^|(?<=[.!?])\s)\s*+(?:[-*+>] |[0-9]++[.)] )?"
 _STATEMENT = r"^[^\s#]++(?: \S++){5}.*(?<=[.!])\z"
-_ENTITY = r"(?<=[\p{Ll},] )\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)*+"
+_ENTITY = r"(?<=[\p{Ll},] )\p{Lu}\p{L}++(?: (?:& )?\p{Lu}\p{L}++)*+(?:, (?:Inc|LLC|Ltd)\b)?"
 _WORD_PAIR = r"(?<![\p{L}-])(?=(\p{L}[\p{L}-]{2,}+ \p{L}[\p{L}-]{2,}+))"
 
 

@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaintmart.dashboard.queries import LENDING_AND_CARDS
+from plaintmart.dashboard.rollup import DashboardRollup
+from plaintmart.dashboard.selection import Selection
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
 from plaintmart.loading.raw_table import RawTable
-from plaintmart.loading.reload import preview_load
+from plaintmart.loading.reload import load_complaints, preview_load
 from plaintmart.models.dimensions import DIMENSION_KEYS, all_dimensions, member_dimensions
 from plaintmart.models.drift import key_drift
 from plaintmart.models.mart import build_mart
@@ -26,6 +29,10 @@ from plaintmart.sources.inputs import read_input
 from plaintmart.storage.warehouse import Warehouse
 
 
+def _stored_raw(spark: SparkSession, data_dir: str, location: str | None) -> RawTable:
+    return RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
+
+
 def daily_refresh(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -35,19 +42,38 @@ def daily_refresh(
     from the folder's raw table. A check in error is logged and recorded in the warehouse; with
     ``strict`` it also raises ``ChecksFailedError``. The new tables are live either way.
     """
-    raw = RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
+    raw = _stored_raw(spark, data_dir, location)
     run = refresh(raw, read_input(spark, data_dir, "api_exports"), as_of)
     if strict:
         run.checks.raise_on_error()
     return run.summary()
 
 
+def dashboard_after_load(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = LENDING_AND_CARDS,
+    as_of: date = AS_OF,
+    location: str | None = None,
+) -> DataFrame:
+    """Load the exports and answer the whole dashboard from a rollup, without rebuilding the mart.
+
+    The rows are those that ``dashboard_refresh`` would give after the load. Run again in the same
+    warehouse, it counts only the partitions of the raw table that have changed.
+    """
+    raw = _stored_raw(spark, data_dir, location)
+    load_complaints(raw, read_input(spark, data_dir, "api_exports"), as_of)
+    rollup = DashboardRollup(raw)
+    rollup.update(as_of)
+    return rollup.panels(selection)
+
+
 def publish_views(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the staging and enriched models as views that follow the raw table without a rebuild.
 
     One row per view and ``phase``: its figures before, and after all fetched hits are appended to the table.
     """
-    raw = RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
+    raw = _stored_raw(spark, data_dir, location)
     views = publish_staging_views(raw.warehouse, raw.name)
     figures = [
         F.count("*").alias("row_count"),

@@ -74,19 +74,32 @@ class Table:
         """Whether no write to the table has succeeded yet."""
         return not self.warehouse.folder.read_note(f"written/{self._folder}")
 
-    def read(self, partitions: Collection[str | int] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some partitions without touching the others."""
+    def read(self, partitions: Collection[str | int] | None = None, with_partition: bool = False) -> DataFrame:
+        """The rows of the whole table, or of some partitions without touching the others.
+
+        A derived partition column is shown only ``with_partition``.
+        """
         self._finish_replacement()
         rows = self.spark.table(self.name)
         if partitions is not None:
             rows = rows.where(F.col(self._partition).isin(sorted(partitions)))
-        return rows.selectExpr(*self.spec.columns)
+        return rows if with_partition else rows.selectExpr(*self.spec.columns)
 
     def partitions(self) -> set[str]:
         """The partitions that the catalog lists. No file is read."""
         self._finish_replacement()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {unquote(row.partition.split("=", 1)[1]) for row in listed}
+        return {_partition_value(row.partition) for row in listed}
+
+    def fingerprints(self) -> dict[str, int]:
+        """By partition, a hash of its files' names, which no two writes share. The files are listed but not opened."""
+        if not self.partitions():
+            return {}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.warehouse.path(self._folder))
+        folder, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-2, -1))
+        hashes = files.groupBy(folder).agg(F.bit_xor(F.xxhash64(name)))
+        return {_partition_value(partition): files_hash for partition, files_hash in hashes.collect()}
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. Once that has succeeded, further calls do nothing."""
@@ -205,3 +218,7 @@ class Table:
         nulls = ", ".join("NULL" for column in self.spec.columns if column != self._partition)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {partition} SELECT {nulls} WHERE false", {"value": value})
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.split("=", 1)[1])

@@ -58,7 +58,12 @@ def complaint(complaint_id: object, received: str | None = "2024-01-05", **colum
 def export_file(file_id: int, run: str, day: str, body: list[dict] | str | None) -> dict:
     """An export file that holds the given sources as hits, or any text as its body."""
     text = json.dumps([{"_source": source} for source in body]) if isinstance(body, list) else body
-    return {"file_id": file_id, "run_at": datetime.fromisoformat(run), "request_day": date.fromisoformat(day), "body": text}
+    return {
+        "file_id": file_id,
+        "run_at": datetime.fromisoformat(run),
+        "request_day": date.fromisoformat(day),
+        "body": text,
+    }
 
 
 def fetch(fetch_id: int, at: str, url: str, markdown: str | None, title: str | None = None) -> dict:

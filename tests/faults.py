@@ -13,7 +13,9 @@ STOP = "stopped by the test"
 
 
 @contextmanager
-def stopping(owner: object, method: str, when: Callable[..., bool] | None = None, after: bool = False) -> Iterator[None]:
+def stopping(
+    owner: object, method: str, when: Callable[..., bool] | None = None, after: bool = False
+) -> Iterator[None]:
     """Expect the block to die at a call of ``owner.method`` whose arguments satisfy ``when``.
 
     It dies before that call, or just ``after`` it.

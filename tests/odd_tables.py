@@ -87,7 +87,8 @@ def _source(draw: random.Random, row: dict) -> dict:
 
 
 def _api_exports(draw: random.Random, stored: list[dict]) -> list[dict]:
-    runs = ["2026-08-02T06:00", "2026-08-06T06:00", "2026-08-06T06:00:00.000001", "2026-08-20T06:00", "2026-09-01T06:00"]
+    runs = ["2026-08-02T06:00", "2026-08-06T06:00", "2026-08-06T06:00:00.000001"]
+    runs += ["2026-08-20T06:00", "2026-09-01T06:00"]
     days = [date(2019, 12, 31), date(2021, 5, 5), date(2026, 8, 31), date(2026, 9, 1)]
     days += [_LAST_STORED_DAY + timedelta(offset) for offset in range(-9, 4)]
     hitless = iter(HITLESS_BODIES * 10)
@@ -148,7 +149,8 @@ def _filter_selections(draw: random.Random) -> list[dict]:
 
 
 def _lookup_tables(draw: random.Random) -> dict[str, list[dict]]:
-    populations = {"CA": 39_000_000, "TX": 30_000_000, "NY": 30_000_000, "MD": 0, "PR": None, "WY": 500_000, "VT": 600_000}
+    populations = {"CA": 39_000_000, "TX": 30_000_000, "NY": 30_000_000, "MD": 0, "PR": None}
+    populations |= {"WY": 500_000, "VT": 600_000}
     demand = [
         {
             "line_id": number,

@@ -45,16 +45,26 @@ def test_from_saved_responses_to_answers_and_a_failed_check(spark, location, tmp
 
 def test_following_replaying_and_deleting(spark, location, tmp_path):
     data = tmp_path / "data"
+    exports = data / "api_exports.parquet"
     add_file(data, "raw_complaints", [complaint("old", "2023-01-01"), complaint("replaced")])
     add_file(data, "api_exports", [export_file(1, "2024-01-06", "2024-01-05", [complaint("new")])])
 
     assert run("init", location, "--raw-complaints", data / "raw_complaints.parquet") == 0
-    assert run("follow", location, data / "api_exports.parquet") == 0
-    assert run("replay", location, "--exports", data / "api_exports.parquet") == 0
+    assert run("follow", location, exports) == 0
+    assert run("replay", location, "--exports", exports) == 0
+    assert run("backfill", location, "--exports", exports, "--days", "2020-01-01", "2024-12-31") == 0
     assert run("delete", location, "--days", "2023-01-01", "2023-01-01") == 0
     assert values(RawTable(Warehouse(spark, str(location))).read(), "complaint_id") == ["new"]
 
 
+def test_the_dashboard_can_be_answered_from_the_rollup_without_a_mart(spark, location, tmp_path):
+    add_file(tmp_path / "data", "raw_complaints", [complaint(1, **COMPLETE, company_response_to_consumer="Paid")] * 3)
+    assert run("init", location, "--raw-complaints", tmp_path / "data" / "raw_complaints.parquet") == 0
+    assert run("rollup", location, "--as-of", "2024-01-06") == 0
+    assert run("dashboard", location, "--rollup", "--output", tmp_path / "panels") == 0
+    assert values(spark.read.parquet(str(tmp_path / "panels")), "complaint_count") == [3] * 7
+
+
 def test_loading_and_digesting_pages(spark, location, tmp_path, capsys):
     statement = "A lender must answer within fifteen days of a complaint."
     add_file(tmp_path / "data", "scrape_results", [fetch(1, "2024-01-06", "https://a.example/", statement)])

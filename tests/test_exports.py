@@ -14,7 +14,8 @@ from tests.builders import complaint, export_file, frame, values
 from tests.odd_tables import HITLESS_BODIES
 
 BODY = (
-    '[{"_id": "1", "_source": {"complaint_id": 1, "product": "a\\"b\\u00e9]", "tags": ["x", {"y": -1.5}], "new": null}},\n'
+    '[{"_id": "1", "_source": {"complaint_id": 1, "product": "a\\"b\\u00e9]", '
+    '"tags": ["x", {"y": -1.5}], "new": null}},\n'
     ' {"_source": {"timely": true, "zip_code": "0", "state": 0}}]'
 )
 
@@ -49,7 +50,8 @@ def corrupted_bodies() -> list[str | None]:
     edits = []
     for _ in range(3000):
         at = draw.randrange(len(BODY) + 1)
-        edits.append(BODY[:at] + draw.choice(['"', "", *"[]{},:'\\\t0e-", "NaN", "null"]) + BODY[at + draw.randrange(3) :])
+        inserted = draw.choice(['"', "", *"[]{},:'\\\t0e-", "NaN", "null"])
+        edits.append(BODY[:at] + inserted + BODY[at + draw.randrange(3) :])
     cuts = [piece for at in range(len(BODY) + 1) for piece in (BODY[:at], BODY[at:])]
     escapes = ["[],[]", "[],null]}", '[]],"x":[1', "﻿[]", "[{'_source': {}}]", "/**/[]", "\x0c[]", BODY + BODY]
     return [*HITLESS_BODIES, *escapes, *cuts, *edits]

@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column

@@ -149,7 +149,8 @@ def test_dispute_risk_ranks_later_complaints_better_than_the_response_alone(spar
     baseline = by_response.fillna(training.consumer_disputed.mean())
 
     assert sorted(scored.complaint_id) == sorted(rows[rows.date_received >= SPLIT].complaint_id)
-    assert area_under_curve(scored.risk, scored.consumer_disputed) > area_under_curve(baseline, scored.consumer_disputed)
+    disputed = scored.consumer_disputed
+    assert area_under_curve(scored.risk, disputed) > area_under_curve(baseline, disputed)
     assert scored.risk.mean() == pytest.approx(scored.consumer_disputed.mean(), abs=0.02)
 
 
@@ -203,7 +204,8 @@ def test_predictions_read_the_whole_narrative_in_any_case_and_name_a_seen_catego
 def test_planted_themes_are_found_and_followed_over_time(spark):
     # Made-up narratives: four words of one topic, among words that go with any.
     draw = random.Random(0)
-    topics = [[f"{topic}{letter}" for letter in "abcdefghijklmnop"] for topic in ("escrow", "reward", "collect", "wire")]
+    names = ("escrow", "reward", "collect", "wire")
+    topics = [[f"{name}{letter}" for letter in "abcdefghijklmnop"] for name in names]
     filler = [f"any{first}{second}" for first in "abcdef" for second in "abcdefgh"]
     rows = [
         complaint(1, day, consumer_complaint_narrative=" the ".join(draw.sample(topic, 4) + draw.sample(filler, 3)))
@@ -227,6 +229,7 @@ def test_sample_themes_share_out_each_quarter_whatever_the_row_order(spark, samp
     assert values(totals, "total") == pytest.approx([1] * totals.count())
     assert values(themes.select("theme").distinct(), "theme") == list(range(1, 11))
 
-    reordered = narrative_themes(enrich(stg_complaints(spark, sample_dir)).repartition(3, "zip_code"), calendar_until(AS_OF))
+    shuffled = enrich(stg_complaints(spark, sample_dir)).repartition(3, "zip_code")
+    reordered = narrative_themes(shuffled, calendar_until(AS_OF))
     compared = ["theme", "terms", "product_category", "quarter_start", "narratives", "mentions"]
     assert values(reordered, *compared) == values(themes, *compared)

@@ -152,8 +152,8 @@ def replay_row_by_row(data_dir: str) -> tuple[list[tuple], Counter]:
         sound = {file["request_day"] for file in files if file["run_at"] == run and file["export_sound"]}
         days = {day for day in sound if start <= day <= run.date()}
         kept = [row for row in table if row["day"] not in days]
-        own = [{**hit, "day": hit["request_day"]} for hit in hits if hit["run_at"] == run and hit["request_day"] in days]
-        fresh = [hit for hit in own if hit["date_received"].startswith(str(hit["day"]))]
+        own = [{**hit, "day": hit["request_day"]} for hit in hits if hit["run_at"] == run]
+        fresh = [hit for hit in own if hit["day"] in days and hit["date_received"].startswith(str(hit["day"]))]
         log.append((run, start, run.date(), len(days), len(table) - len(kept), len(fresh), len(kept + fresh)))
         table = kept + fresh
     return log, Counter(tuple(row[column] for column in RAW_COLUMNS) for row in table)

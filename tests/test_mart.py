@@ -131,7 +131,8 @@ def test_every_kind_of_check_counts_its_faults(faulty_models):
 
 def test_a_model_can_be_checked_in_the_scan_of_one_that_extends_it(faulty_models):
     child = faulty_models["child"]
-    models = {**faulty_models, "child": child.where("raise_error('scanned') IS NULL"), "wider": child.selectExpr("*", "1")}
+    unreadable = child.where("raise_error('scanned') IS NULL")
+    models = {**faulty_models, "child": unreadable, "wider": child.selectExpr("*", "1")}
     shared = checks.run_checks(models, FAULT_CHECKS, extended_by={"child": "wider"})
     assert shared.rows.collect() == checks.run_checks(faulty_models, FAULT_CHECKS).rows.collect()
 

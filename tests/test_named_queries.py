@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +14,7 @@ from tests.comparison import assert_same_table, run_duckdb
 
 QUERIES = named_queries()
 STREAMS = queries_of("streaming")
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 # Joins that compare all pairs, and any step that hands rows to Python.
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -48,5 +51,12 @@ def test_query_runs_without_pairwise_joins_or_python(name, outcomes):
     assert not [step for step in UNWANTED_STEPS if step in plan]
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_the_columns_that_the_guide_lists(name, outcomes):
+    rows, _ = outcomes[name].result()
+    [listed] = re.findall(rf"### {name}\n.*?- Returns:([^#]*)", QUERY_GUIDE.read_text("utf-8"), re.DOTALL)
+    assert rows.column_names == re.findall(r"\w+", listed)
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -62,7 +62,11 @@ def test_the_title_is_the_first_real_one(spark):
 
 
 def test_huge_pages_of_unclosed_tags_are_converted_whole(spark):
-    pages = ["<b><i><a href='x'><nav>word " * 30_000, "<b>" + "<span>word </span>" * 30_000 + "</b>", "<p word " * 30_000]
+    pages = [
+        "<b><i><a href='x'><nav>word " * 30_000,
+        "<b>" + "<span>word </span>" * 30_000 + "</b>",
+        "<p word " * 30_000,
+    ]
     assert [text.count("word") for text in convert(spark, pages, "markdown").values()] == [30_000] * 3
 
 
@@ -145,3 +149,9 @@ def test_every_statement_of_the_sample_digest_stands_in_its_source(spark, sample
         assert row.statement in pages[row.source_url]
         assert row.section == "overview" or row.subject.lower() in row.statement.lower()
         assert row.supporting_pages <= min(row.page_count, sum(row.statement in text for text in pages.values()))
+
+
+def test_a_legal_form_belongs_to_its_company_and_is_no_entity_of_its_own(spark):
+    text = "Most of our readers have left Alder Loans, Inc.\nSo we put the question to Birch & Co."
+    digest = digest_pages(frame(spark, "scraped_content", [{"url": "https://a.example/", "markdown": text}]))
+    assert values(digest.where("section = 'entity'"), "subject") == ["Alder Loans, Inc", "Birch & Co"]

@@ -98,7 +98,9 @@ def test_without_a_broadcast_the_partition_of_a_hot_company_is_split(spark, conf
     assert re.search(r"SortMergeJoin\(skew=true\) \[company_name", plan)
 
 
-@pytest.mark.parametrize("name", ["map_api_fields", "reconcile_source", "star_join", "live_star_rows", "check_not_null"])
+@pytest.mark.parametrize(
+    "name", ["map_api_fields", "reconcile_source", "star_join", "live_star_rows", "check_not_null"]
+)
 def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, configure, capsys, name):
     configure({"spark.sql.adaptive.enabled": "false"})
     QUERIES[name](spark, sample_dir).explain("codegen")

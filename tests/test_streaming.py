@@ -53,10 +53,10 @@ def test_a_late_bad_file_takes_a_day_back_step_by_step(spark, location, tmp_path
         (export_file(4, "2024-02-01", day, None), ["original"], []),
         (export_file(5, "2024-01-31", day, []), [], []),
     ]
-    for file, ids, monthly_counts in arrivals:
+    for file, ids, counts in arrivals:
         data_dir = add_file(tmp_path / "data", "api_exports", [file])
         assert values(queries.incremental_stream(spark, data_dir, str(location)), "complaint_id") == [*ids, "other day"]
-        assert values(queries.stream_monthly_volume(spark, data_dir, str(location)), "complaint_count") == monthly_counts
+        assert values(queries.stream_monthly_volume(spark, data_dir, str(location)), "complaint_count") == counts
 
 
 def test_a_running_stream_quarantines_what_it_cannot_use_and_goes_on(spark, warehouse, tmp_path):
