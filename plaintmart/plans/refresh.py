@@ -14,7 +14,7 @@ from plaintmart.loading.reload import LoadOutcome, load_complaints
 from plaintmart.models.mart import build_mart
 from plaintmart.models.publishing import open_mart, store_mart
 from plaintmart.models.staging import STAGED, publish_staging_views
-from plaintmart.operators.frames import fill_grid, union_all
+from plaintmart.operators.frames import fill_grid, literal_rows
 from plaintmart.quality.checks import RESULT_COLUMNS, CheckResults, Models
 from plaintmart.quality.suite import run_suite
 from plaintmart.storage.table import Partitioning, Table, TableSpec
@@ -35,10 +35,8 @@ class Refresh:
 
     def summary(self) -> DataFrame:
         """One row per relation with its size and its checks by status, and the verdict on the run."""
-        sizes = union_all(
-            rows.select(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
-            for name, rows in self.relations.items()
-        )
+        spark = self.checks.rows.sparkSession
+        sizes = literal_rows(spark, {"relation": "string", "row_count": "bigint"}, self.checks.row_counts.items())
         statuses = self.checks.rows.groupBy(F.col("model").alias("relation")).agg(
             *(F.count_if(F.col("status") == status).cast("int").alias(name) for name, status in _STATUS_COUNTS.items())
         )

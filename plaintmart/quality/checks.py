@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plaintmart.operators.frames import literal_rows, union_all
@@ -77,10 +77,11 @@ class Check:
 
 @dataclass(frozen=True)
 class CheckResults:
-    """One row of ``RESULT_COLUMNS`` per check, and the names of those in error."""
+    """One row of ``RESULT_COLUMNS`` per check, the names of those in error, and the size of each model."""
 
     rows: DataFrame
     errors: tuple[str, ...]
+    row_counts: Mapping[str, int]
 
     @property
     def ok(self) -> bool:
@@ -94,53 +95,65 @@ class CheckResults:
 
 
 def run_checks(models: Models, checks: Sequence[Check], extended_by: Mapping[str, str] | None = None) -> CheckResults:
-    """Run every check, whatever the others find, in one scan of each model.
+    """Run every check, whatever the others find, and count each model's rows in the same scan.
 
     ``failures`` counts rows for not-null and relationship checks, and distinct values for the others.
     A model that is ``extended_by`` another, which only adds columns to it, is checked in that one's scan.
     """
-    scanned = [replace(check, model=(extended_by or {}).get(check.model, check.model)) for check in checks]
-    counted = _count_failures(models, list(dict.fromkeys(scanned)))
+    scan_of = {name: (extended_by or {}).get(name, name) for name in models}
+    scanned = {check: replace(check, model=scan_of[check.model], parent=scan_of.get(check.parent)) for check in checks}
+    labels = {check: f"check {number}" for number, check in enumerate(scanned.values())}
+    evidence = (_evidence(name, models[name], labels) for name in dict.fromkeys(scan_of.values()))
+    tallies = _tally(union_all(evidence))
+
+    def figure(label: str, name: str) -> int:
+        return tallies[label][name] if label in tallies else 0
 
     rows, errors = [], []
-    for check, failures in zip(checks, map(counted.get, scanned), strict=True):
+    for check in checks:
+        failures = figure(labels[scanned[check]], _FAILURES[check.kind])
         status = check.severity if failures else "pass"
         rows.append((check.model, check.column, check.kind.value, check.severity, failures, status))
         if failures:
             logger.log(logging.ERROR if status == "error" else logging.WARNING, "%s: %d failures", check, failures)
         if status == "error":
             errors.append(str(check))
-    return CheckResults(literal_rows(models[checks[0].model].sparkSession, RESULT_COLUMNS, rows), tuple(errors))
+    spark = next(iter(models.values())).sparkSession
+    row_counts = {name: figure(scan, "unmatched_rows") for name, scan in scan_of.items()}
+    return CheckResults(literal_rows(spark, RESULT_COLUMNS, rows), tuple(errors), row_counts)
 
 
-def _count_failures(models: Models, checks: Sequence[Check]) -> dict[Check, int]:
-    """Tally the suspect values of all checks in a single aggregation. One row per check is collected.
+def _evidence(model: str, rows: DataFrame, labels: Mapping[Check, str]) -> DataFrame:
+    """What the rows of a model hand in, as a ``value`` under a ``label``.
 
-    Parents hand in their keys under the same check, so relationships need no join, and equal values
-    are merged before the shuffle however often they occur.
+    Each row counts once under the model's name, and under the label of each check that suspects
+    it. A parent hands in its keys under its child's check, so relationships need no join.
     """
-    handed_in = []
-    for name, rows in models.items():
-        suspects = {number: _suspect_value(check) for number, check in enumerate(checks) if check.model == name}
-        keys = {number: F.col(check.column) for number, check in enumerate(checks) if check.parent == name}
-        for values, is_parent in [(suspects, False), (keys, True)]:
-            if values:
-                texts = rows.select(*(value.cast("string").alias(str(number)) for number, value in values.items()))
-                handed_in.append(texts.unpivot([], None, "number", "value").withColumn("is_parent", F.lit(is_parent)))
+    own = {label: _suspect_value(check) for check, label in labels.items() if check.model == model}
+    keys = {label: F.col(check.column) for check, label in labels.items() if check.parent == model}
+    return union_all(
+        rows.select(*(value.cast("string").alias(label) for label, value in values.items()))
+        .unpivot([], None, "label", "value")
+        .withColumn("is_parent", F.lit(values is keys))
+        for values in ({model: F.lit(""), **own}, keys)
+        if values
+    )
+
+
+def _tally(evidence: DataFrame) -> dict[str, Row]:
+    """One row of figures per label. Equal values are merged before the shuffle, however often they occur."""
     tallies = (
-        union_all(handed_in)
-        .where(F.isnotnull("value"))
-        .groupBy("number", "value")
+        evidence.where(F.isnotnull("value"))
+        .groupBy("label", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("records"), F.bool_or("is_parent").alias("has_parent"))
-        .groupBy("number")
+        .groupBy("label")
         .agg(
             F.count("*").alias("distinct_values"),
             F.count_if(F.col("records") > 1).alias("repeated_values"),
             F.sum(F.when(F.col("has_parent"), 0).otherwise(F.col("records"))).alias("unmatched_rows"),
         )
     )
-    found = {checks[int(tally.number)]: tally for tally in tallies.collect()}
-    return {check: found[check][_FAILURES[check.kind]] if check in found else 0 for check in checks}
+    return {tally.label: tally for tally in tallies.collect()}
 
 
 def _suspect_value(check: Check) -> Column:

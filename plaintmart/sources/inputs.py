@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.operators.frames import ddl
 
+# A stream works off a backlog in steps of this size, so that a stop loses at most one step.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 # The text columns of a raw complaint, in table order.
 RAW_COLUMNS = (
     "complaint_id",
@@ -73,11 +76,12 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def stream_path(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """Read a folder of Parquet files as a stream with the declared schema of ``table``.
+
+    A batch takes ``files_per_batch`` files, or else up to ``MAX_BATCH_BYTES``.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.schema(ddl(SCHEMAS[table])).options(**limit).parquet(path)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

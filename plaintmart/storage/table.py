@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plaintmart.operators.frames import Columns, ddl
 from plaintmart.operators.ranking import newest_per_key
 from plaintmart.session import cached, concurrently
-from plaintmart.storage.warehouse import Warehouse
+from plaintmart.storage.warehouse import COMPRESSION, Warehouse
 
 
 @dataclass(frozen=True)
@@ -139,7 +139,7 @@ class Table:
                 self.overwrite(rows)
                 return
         with self.warehouse.folder.scratch() as scratch:
-            self._shaped(rows).write.parquet(self.warehouse.path(scratch, "rows"))
+            self._shaped(rows).write.parquet(self.warehouse.path(scratch, "rows"), compression=COMPRESSION)
             self._set_pending({"rows": f"{scratch}/rows", "outgoing": outgoing})
             self._finish_replacement()
 
@@ -166,10 +166,10 @@ class Table:
 
     def _declare(self) -> None:
         has_files = self.warehouse.folder.exists(self._folder)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition})"
+        layout = f"PARTITIONED BY ({self._partition})" if self._partition else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet"
-            f" {layout if self._partition else ''} LOCATION :path",
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet
+                OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') {layout} LOCATION :path""",
             {"path": self.warehouse.path(self._folder)},
         )
         if has_files:

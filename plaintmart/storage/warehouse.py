@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plaintmart.session import shared_folder
 from plaintmart.storage.folder import Folder
 
+# On complaint text this gives much smaller files than the default, and is no slower.
+COMPRESSION = "zstd"
+
 
 class Warehouse:
     """Parquet tables under ``location/namespace/table``, known to the catalog as ``name_namespace.table``.
@@ -54,7 +57,8 @@ class Warehouse:
     def save(self, namespace: str, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Rebuild a derived table from ``rows`` and return it as stored."""
         name, path = f"{self.namespace(namespace)}.{table}", self.path(namespace, table)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=partition_by, path=path)
+        writer = rows.write.options(path=path, compression=COMPRESSION, partitionOverwriteMode="static")
+        writer.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=partition_by)
         return self.spark.table(name)
 
     def load(self, namespace: str, table: str, schema: str | None = None) -> DataFrame:

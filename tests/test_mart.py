@@ -135,6 +135,7 @@ def test_a_model_can_be_checked_in_the_scan_of_one_that_extends_it(faulty_models
     models = {**faulty_models, "child": unreadable, "wider": child.selectExpr("*", "1")}
     shared = checks.run_checks(models, FAULT_CHECKS, extended_by={"child": "wider"})
     assert shared.rows.collect() == checks.run_checks(faulty_models, FAULT_CHECKS).rows.collect()
+    assert shared.row_counts == {"child": 6, "parent": 4, "wider": 6}
 
 
 def test_warnings_do_not_fail_a_run(faulty_models):
