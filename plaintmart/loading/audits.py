@@ -14,7 +14,7 @@ from plaintmart.loading.reload import load_window
 from plaintmart.models.dimensions import date_spine
 from plaintmart.models.staging import has_usable_id
 from plaintmart.operators.frames import count_by, fill_grid, literal_rows
-from plaintmart.operators.ranking import label_runs, newest_per_key
+from plaintmart.operators.ranking import newest_per_key
 from plaintmart.session import checkpoint, concurrently
 from plaintmart.sources.exports import MISDATED, judge_exports, judge_files, latest_sound_runs, read_hits, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS
@@ -63,18 +63,26 @@ def find_gaps(raw: DataFrame, exports: DataFrame, as_of: date) -> DataFrame:
     # The calendar bounds the missing days. Exports of all other days are never parsed.
     refills = _source_days(exports.join(F.broadcast(missing.toDF("request_day")), "request_day", "left_semi"))
     return (
-        label_runs(missing.join(refills, "day", "left"), [], "day", step_days=1)
-        .groupBy("run")
+        _stretches(missing)
+        .toDF("gap_start", "gap_end")
+        .withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
+        .join(refills, "day", "left")
+        .groupBy("gap_start", "gap_end")
         .agg(
-            F.min("day").alias("gap_start"),
-            F.max("day").alias("gap_end"),
             F.count("*").cast("int").alias("gap_days"),
             F.count_if(F.col("source_rows") > 0).cast("int").alias("refillable_days"),
         )
-        .drop("run")
     )
 
 
+def _stretches(days: DataFrame) -> DataFrame:
+    """The first and last ``day`` of each run of consecutive days. The calendar bounds the list."""
+    listed = days.select(F.sort_array(F.collect_list("day")).alias("days"))
+    firsts = F.array_except("days", F.transform("days", lambda day: day + 1))
+    lasts = F.array_except("days", F.transform("days", lambda day: day - 1))
+    return listed.select(F.inline(F.arrays_zip(firsts, lasts)))
+
+
 def reconcile(raw: DataFrame, exports: DataFrame, as_of: date) -> DataFrame:
     """Per day with a sound export: how many ids are missing, withdrawn, changed or unchanged in ``raw``.
 

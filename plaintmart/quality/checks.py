@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -75,6 +76,10 @@ class Check:
         return F.isnotnull(self.column)
 
 
+# What a tally is kept for: a check, or a model whose rows are counted.
+_Subject = Check | str
+
+
 @dataclass(frozen=True)
 class CheckResults:
     """One row of ``RESULT_COLUMNS`` per check, the names of those in error, and the size of each model."""
@@ -102,16 +107,15 @@ def run_checks(models: Models, checks: Sequence[Check], extended_by: Mapping[str
     """
     scan_of = {name: (extended_by or {}).get(name, name) for name in models}
     scanned = {check: replace(check, model=scan_of[check.model], parent=scan_of.get(check.parent)) for check in checks}
-    labels = {check: f"check {number}" for number, check in enumerate(scanned.values())}
-    evidence = (_evidence(name, models[name], labels) for name in dict.fromkeys(scan_of.values()))
-    tallies = _tally(union_all(evidence))
+    scans = {name: models[name] for name in scan_of.values()}
+    tallies = _tally(scans, [*scans, *dict.fromkeys(scanned.values())])
 
-    def figure(label: str, name: str) -> int:
-        return tallies[label][name] if label in tallies else 0
+    def figure(subject: _Subject, name: str) -> int:
+        return tallies[subject][name] if subject in tallies else 0
 
     rows, errors = [], []
     for check in checks:
-        failures = figure(labels[scanned[check]], _FAILURES[check.kind])
+        failures = figure(scanned[check], _FAILURES[check.kind])
         status = check.severity if failures else "pass"
         rows.append((check.model, check.column, check.kind.value, check.severity, failures, status))
         if failures:
@@ -123,37 +127,38 @@ def run_checks(models: Models, checks: Sequence[Check], extended_by: Mapping[str
     return CheckResults(literal_rows(spark, RESULT_COLUMNS, rows), tuple(errors), row_counts)
 
 
-def _evidence(model: str, rows: DataFrame, labels: Mapping[Check, str]) -> DataFrame:
-    """What the rows of a model hand in, as a ``value`` under a ``label``.
-
-    Each row counts once under the model's name, and under the label of each check that suspects
-    it. A parent hands in its keys under its child's check, so relationships need no join.
-    """
-    own = {label: _suspect_value(check) for check, label in labels.items() if check.model == model}
-    keys = {label: F.col(check.column) for check, label in labels.items() if check.parent == model}
-    return union_all(
-        rows.select(*(value.cast("string").alias(label) for label, value in values.items()))
-        .unpivot([], None, "label", "value")
-        .withColumn("is_parent", F.lit(values is keys))
-        for values in ({model: F.lit(""), **own}, keys)
-        if values
-    )
-
-
-def _tally(evidence: DataFrame) -> dict[str, Row]:
-    """One row of figures per label. Equal values are merged before the shuffle, however often they occur."""
+def _tally(models: Models, subjects: Sequence[_Subject]) -> dict[_Subject, Row]:
+    """The figures of all subjects from one aggregation, which merges equal values before the shuffle."""
     tallies = (
-        evidence.where(F.isnotnull("value"))
-        .groupBy("label", "value")
+        union_all(rows.select(_evidence(name, subjects)) for name, rows in models.items())
+        .where(F.isnotnull("value"))
+        .groupBy("subject", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("records"), F.bool_or("is_parent").alias("has_parent"))
-        .groupBy("label")
+        .groupBy("subject")
         .agg(
             F.count("*").alias("distinct_values"),
             F.count_if(F.col("records") > 1).alias("repeated_values"),
             F.sum(F.when(F.col("has_parent"), 0).otherwise(F.col("records"))).alias("unmatched_rows"),
         )
     )
-    return {tally.label: tally for tally in tallies.collect()}
+    return {subjects[tally.subject]: tally for tally in tallies.collect()}
+
+
+def _evidence(model: str, subjects: Sequence[_Subject]) -> Column:
+    """Turns a row of ``model`` into one ``value`` for each subject that it bears on.
+
+    A parent hands in its keys under its child's check, so relationships need no join.
+    """
+    cells = []
+    for number, subject in enumerate(subjects):
+        if subject == model:
+            cells.append((number, False, F.lit("")))
+        if isinstance(subject, Check) and subject.model == model:
+            cells.append((number, False, _suspect_value(subject)))
+        if isinstance(subject, Check) and subject.parent == model:
+            cells.append((number, True, F.col(subject.column)))
+    rows = ((F.lit(number), F.lit(is_parent), value.cast("string")) for number, is_parent, value in cells)
+    return F.stack(F.lit(len(cells)), *chain.from_iterable(rows)).alias("subject", "is_parent", "value")
 
 
 def _suspect_value(check: Check) -> Column:

@@ -28,9 +28,13 @@ class Folder:
         """Whether there is a file or folder at the relative path ``child``."""
         return self._files.exists(self._path(child))
 
-    def is_empty(self) -> bool:
-        """Whether the location is absent or holds nothing."""
-        return not self.exists("") or not self._files.listStatusIterator(self._path("")).hasNext()
+    def is_empty(self, child: str = "") -> bool:
+        """Whether the location, or the folder ``child`` in it, is absent or holds nothing."""
+        return not self.exists(child) or not self._files.listStatusIterator(self._path(child)).hasNext()
+
+    def make(self, child: str) -> None:
+        """Create the folder ``child`` unless it exists."""
+        self._files.mkdirs(self._path(child))
 
     def read_note(self, name: str) -> Any:
         """The value last written under ``name``. A missing or half-written note reads as None."""
@@ -65,10 +69,9 @@ class Folder:
     def scratch(self) -> Iterator[str]:
         """Make a new folder and yield its relative path. It is removed unless the block fails."""
         child = f"_scratch/{uuid.uuid4().hex}"
-        made = self._path(child)
-        self._files.mkdirs(made)
+        self.make(child)
         yield child
-        self._files.delete(made, True)
+        self._files.delete(self._path(child), True)
 
     def _path(self, child: str) -> Any:
         return self._hadoop_path(f"{self.location}/{child}")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -30,19 +31,27 @@ class Partitioning:
     derive: Callable[[], Column] | None = None
 
 
+class Files(Enum):
+    """How a write divides its rows among files."""
+
+    # A small partition is gathered into one file, and a hot one is split over many tasks.
+    BALANCED = auto()
+    # No shuffle, for input that already comes in well-sized splits.
+    AS_READ = auto()
+    # For summaries whose partitions the calendar bounds. Stateful streams run without the adaptive
+    # execution that balancing needs.
+    ONE_PER_PARTITION = auto()
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives and what it holds.
-
-    Writes are rebalanced, which gathers a small partition into one file and splits a hot one over
-    many tasks. A table whose input already comes in well-sized splits can do without that shuffle.
-    """
+    """Where a table lives, what it holds and how it is laid out."""
 
     namespace: str
     name: str
     columns: Columns
     partitioning: Partitioning | None = None
-    rebalance: bool = True
+    files: Files = Files.BALANCED
 
     @property
     def stored_columns(self) -> Columns:
@@ -113,8 +122,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
-        has_files = self.warehouse.folder.exists(self._folder)
-        self.append(rows.join(self.read(), list(key), "left_anti") if has_files else rows)
+        self.append(rows.join(self.read(), list(key), "left_anti") if self._has_files() else rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall in, or all of a table without partitions.
@@ -164,15 +172,19 @@ class Table:
                 unchanged = self.read(touched).join(winners, list(key), "left_anti")
                 self.replace(unchanged.unionByName(winners.selectExpr(*self.spec.columns)), touched)
 
+    def _has_files(self) -> bool:
+        return not self.warehouse.folder.is_empty(self._folder)
+
     def _declare(self) -> None:
-        has_files = self.warehouse.folder.exists(self._folder)
+        # Spark logs a stack trace whenever it meets a table whose folder is missing.
+        self.warehouse.folder.make(self._folder)
         layout = f"PARTITIONED BY ({self._partition})" if self._partition else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet
                 OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') {layout} LOCATION :path""",
             {"path": self.warehouse.path(self._folder)},
         )
-        if has_files:
+        if self._has_files():
             if self._partition:
                 self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(self.name)
@@ -187,8 +199,10 @@ class Table:
         return {str(value) for (value,) in shaped.select(self._partition).distinct().collect()}
 
     def _insert(self, shaped: DataFrame, overwrite: bool) -> None:
-        if self.spec.rebalance:
+        if self.spec.files is Files.BALANCED:
             shaped = shaped.hint("rebalance", self._partition) if self._partition else shaped.hint("rebalance")
+        elif self.spec.files is Files.ONE_PER_PARTITION:
+            shaped = shaped.repartition(self._partition or 1)
         shaped.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
         self.warehouse.folder.remember(f"written/{self._folder}", lambda: True)

@@ -12,7 +12,7 @@ from plaintmart.loading.quarantine import vet_files
 from plaintmart.models.staging import ENRICHED_SCHEMA, enrich, has_usable_id, stage
 from plaintmart.session import concurrently
 from plaintmart.sources.exports import BAD_ID, EXPORT_KEY, MISDATED, is_good_file, read_hits
-from plaintmart.storage.table import Table, TableSpec
+from plaintmart.storage.table import Files, Table, TableSpec
 from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.runner import batch_table, of_batch, start_stream
 
@@ -20,7 +20,10 @@ STAGED_HITS = batch_table("staging", "staged_hits", {"file_id": "bigint", "hit_i
 
 _COUNTS = ("complaint_count", "timely_count", "disputed_count")
 MONTHLY_VOLUME = TableSpec(
-    "summary", "monthly_volume", {"period": "string", "product_category": "string", **dict.fromkeys(_COUNTS, "bigint")}
+    "summary",
+    "monthly_volume",
+    {"period": "string", "product_category": "string", **dict.fromkeys(_COUNTS, "bigint")},
+    files=Files.ONE_PER_PARTITION,
 )
 
 

@@ -18,7 +18,7 @@ from plaintmart.functions.ratios import per_100k
 from plaintmart.models.staging import enrich, stage
 from plaintmart.operators.frames import count_by
 from plaintmart.session import cached
-from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.table import Files, Partitioning, Table, TableSpec
 from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.runner import start_stream
 
@@ -36,6 +36,7 @@ ALERTS = TableSpec(
         "per_100k": "double",
     },
     Partitioning("year", lambda: F.year("week_start")),
+    Files.ONE_PER_PARTITION,
 )
 MARKET_WINDOWS = TableSpec(
     "summary",
@@ -50,6 +51,7 @@ MARKET_WINDOWS = TableSpec(
         "untimely_count": "bigint",
     },
     Partitioning("year", lambda: F.year("window_start")),
+    Files.ONE_PER_PARTITION,
 )
 
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaintmart.operators.frames import Columns
-from plaintmart.storage.table import Partitioning, TableSpec
+from plaintmart.storage.table import Files, Partitioning, TableSpec
 from plaintmart.storage.warehouse import Warehouse
 
+# Each partition of a stream's state writes files in every batch, and the states here are small.
+MAX_STATE_PARTITIONS = 32
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_setting = threading.Lock()
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -24,22 +32,35 @@ def start_stream(
     """Start the stream ``name``, or resume it from its checkpoint.
 
     It ends when it has caught up with the files at hand, unless ``every`` gives an interval such
-    as '5 minutes' at which to look for more.
+    as '5 minutes' at which to look for more. Streams that count use another ``output_mode`` than 'append'.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.queryName(f"{warehouse.name}_{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path("_streams", name))
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    with nullcontext() if output_mode == "append" else _few_state_partitions(rows.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's shuffle partitions when it starts, and keeps that many for its state."""
+    with _changing_setting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def batch_table(namespace: str, name: str, columns: Columns) -> TableSpec:
     """A table with one partition per batch. Written by ``overwrite``, it holds a repeated batch only once."""
-    return TableSpec(namespace, name, {**columns, "batch_id": "bigint"}, Partitioning("batch_id"), rebalance=False)
+    return TableSpec(namespace, name, {**columns, "batch_id": "bigint"}, Partitioning("batch_id"), Files.AS_READ)
 
 
 def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -10,8 +10,9 @@ from plaintmart.sources.inputs import SCHEMAS, stream_input
 from plaintmart.storage.table import Table
 from plaintmart.streaming import queries
 from plaintmart.streaming.exports import STAGED_HITS, start_staging
+from plaintmart.streaming.runner import MAX_STATE_PARTITIONS
 from plaintmart.verification import plain_sql
-from tests.builders import add_file, complaint, export_file, values
+from tests.builders import add_file, complaint, data_files, export_file, values
 from tests.comparison import assert_same_table, run_duckdb
 from tests.faults import restarted, stopping
 
@@ -74,3 +75,13 @@ def test_a_running_stream_quarantines_what_it_cannot_use_and_goes_on(spark, ware
     assert values(Table(warehouse, STAGED_HITS).read(), "file_id", "hit_index", "complaint_id") == [(2, 1, 7)]
     assert values(Table(warehouse, BAD_FILES).read(), "file_id", "status") == [(1, "bad_json")]
     assert values(Table(warehouse, REJECTED_HITS).read(), "complaint_id", "reason") == [("n/a", "bad_id")]
+
+
+def test_a_session_with_many_partitions_gives_few_state_stores_and_files(spark, odd_dir, location, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    queries.stream_market_windows(spark, odd_dir, str(location))
+
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(location.glob("_streams/market_windows/state/0/[0-9]*"))) == MAX_STATE_PARTITIONS
+    files = data_files(location / "summary/market_windows")
+    assert len(files) == len({file.parent for file in files})
