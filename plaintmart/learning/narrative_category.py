@@ -21,7 +21,7 @@ from plaintmart.session import checkpoint
 MAX_VOCABULARY = 1 << 18
 
 _NARRATIVE = "consumer_complaint_narrative"
-_SMOOTHING = 0.1
+SMOOTHING = 0.1
 
 # Weights are whole numbers, so that their sum does not depend on the order of adding.
 _WEIGHT_SCALE = 10_000
@@ -40,27 +40,19 @@ class NarrativeClassifier:
     @classmethod
     def fit(cls, labelled: DataFrame) -> NarrativeClassifier:
         """Learn ``product_category`` from enriched complaints that have a narrative."""
-        words = _words(labelled, F.col("product_category"))
-        is_prior, uses = F.col("word") == F.xxhash64(F.lit(None)), F.col("uses")
-        in_category = (F.sum(F.when(F.col("product_category") == name, uses)).alias(name) for name in CATEGORIES)
-        counts = checkpoint(
-            count_by(words, "word", "product_category", name="uses")
-            .groupBy("word")
-            .agg(F.sum(uses).alias("uses"), *in_category)
-            .orderBy(is_prior.desc(), uses.desc(), "word")
-            .limit(MAX_VOCABULARY)
-            .fillna(0)
-        )
-        smoothed = {name: F.col(name) + F.when(is_prior, 0).otherwise(_SMOOTHING) for name in CATEGORIES}
-        sums = counts.groupBy(is_prior).agg(*(F.sum(count).alias(name) for name, count in smoothed.items()))
-        totals = {row[0]: row.asDict() for row in sums.collect()}
-        narratives, all_words = totals.get(True, {}), totals.get(False, {})
+        counts = checkpoint(_word_counts(labelled))
+        is_prior = _is_null_word()
+        [(narratives, words)] = counts.select(
+            F.struct(*(F.sum(F.when(is_prior, F.col(name))).alias(name) for name in CATEGORIES)),
+            F.struct(*(F.sum(F.when(~is_prior, F.col(name) + SMOOTHING)).alias(name) for name in CATEGORIES)),
+        ).collect()
 
         def weight(category: str) -> Column:
-            total = F.when(is_prior, narratives[category]).otherwise(all_words.get(category))
-            return (F.log(smoothed[category] / total) * _WEIGHT_SCALE).cast("bigint").alias(category)
+            uses = F.col(category)
+            chance = F.when(is_prior, uses / sum(narratives)).otherwise((uses + SMOOTHING) / words[category])
+            return (F.log(chance) * _WEIGHT_SCALE).cast("bigint").alias(category)
 
-        categories = tuple(category for category in CATEGORIES if narratives.get(category))
+        categories = tuple(category for category in CATEGORIES if narratives[category])
         return cls(categories, counts.select("word", *map(weight, categories)))
 
     def predict(self, complaints: DataFrame) -> DataFrame:
@@ -82,6 +74,24 @@ class NarrativeClassifier:
         return predicted.select(*complaints.columns, "predicted_category")
 
 
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """The null word and the most used others, with a column of their uses for each category."""
+    uses = F.col("uses")
+    in_category = (F.sum(F.when(F.col("product_category") == name, uses)).alias(name) for name in CATEGORIES)
+    return (
+        count_by(_words(labelled, F.col("product_category")), "word", "product_category", name="uses")
+        .groupBy("word")
+        .agg(F.sum(uses).alias("uses"), *in_category)
+        .orderBy(_is_null_word().desc(), uses.desc(), "word")
+        .limit(MAX_VOCABULARY)
+        .fillna(0)
+    )
+
+
+def _is_null_word() -> Column:
+    return F.col("word") == F.xxhash64(F.lit(None))
+
+
 def _words(complaints: DataFrame, owner: Column) -> DataFrame:
     """One row with the hashed ``word`` for each word of each narrative, and one for its null word."""
     narratives = spread(complaints.select(owner, _NARRATIVE))

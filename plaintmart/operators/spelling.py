@@ -13,7 +13,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     character, or between two. Forms share a pattern exactly when a replaced, inserted or deleted
     character separates them, so linking each to the least node of the pattern loses no connection.
     A pattern has at most one form per character of the alphabet, plus one, so none can be hot.
-    Patterns are shuffled as 128-bit digests, whatever the length of the form.
+    Patterns are shuffled as two 64-bit hashes, whatever the length of the form.
     """
     kept, hidden = F.col("kept"), F.col("hidden")
     pattern = F.concat(F.left("form", kept), F.lit("?"), F.substr("form", kept + hidden + 1))
@@ -21,7 +21,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
         forms.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("form"))))
         .withColumn("hidden", F.explode(F.lit([0, 1])))
         .where(kept + hidden <= F.length("form"))
-        .select("node", F.unhex(F.md5(pattern)).alias("pattern"))
-        .select(F.min("node").over(Window.partitionBy("pattern")).alias("a"), F.col("node").alias("b"))
+        .select("node", F.xxhash64(pattern).alias("hash"), F.xxhash64(kept, pattern).alias("second_hash"))
+        .select(F.min("node").over(Window.partitionBy("hash", "second_hash")).alias("a"), F.col("node").alias("b"))
         .where("a != b")
     )

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, and starting afresh on what it left."""
+"""Stopping a job at a chosen point, starting afresh on what it left, and losing what executors hold."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from plaintmart.storage.warehouse import Warehouse
 
@@ -43,3 +44,12 @@ def restarted(warehouse: Warehouse) -> Warehouse:
             if not row.isTemporary:
                 spark.sql(f"DROP {'VIEW' if row.tableName in views else 'TABLE'} {database}.{row.tableName}")
     return Warehouse(spark, warehouse.path())
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().removeRdd(cached)

@@ -1,6 +1,8 @@
 """The fitted models: exact solutions where there are any, held-out accuracy elsewhere."""
 
+import math
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,6 +15,7 @@ from plaintmart.functions.calendar import calendar_until
 from plaintmart.learning import queries
 from plaintmart.learning.dispute_risk import DisputeModel
 from plaintmart.learning.forecast import forecast_mortgage_volume, national_forecast
+from plaintmart.learning.narrative_category import SMOOTHING, NarrativeClassifier
 from plaintmart.learning.segments import segment_markets
 from plaintmart.learning.themes import narrative_themes
 from plaintmart.models.queries import stg_complaints
@@ -168,6 +171,22 @@ def test_risk_is_a_chance_that_ignores_the_id_and_the_label(spark, labels):
     assert all(0 <= risk <= 1 for _, risk in risks)
 
 
+def test_risk_recovers_planted_rates_of_a_response_and_a_company(spark):
+    disputes_in_1000 = {("Paid", "Kind"): 50, ("Paid", "Harsh"): 136, ("Denied", "Kind"): 250, ("Denied", "Harsh"): 500}
+    rows = enriched(
+        spark,
+        [
+            complaint(1, company_response_to_consumer=response, company=company, consumer_disputed=label)
+            for (response, company), disputes in disputes_in_1000.items()
+            for label in ["Yes"] * disputes + ["No"] * (1000 - disputes)
+        ],
+    )
+    risks = values(DisputeModel.fit(rows).score(rows), "company_response", "company", "risk")
+    assert {(response, company): 1000 * risk for response, company, risk in risks} == pytest.approx(
+        disputes_in_1000, abs=20
+    )
+
+
 def test_narratives_predict_the_category_better_than_the_majority(spark, sample_dir):
     rows = complaints_in(sample_dir).query("has_narrative")
     is_training = (rows.date_received < SPLIT) & (rows["product"].fillna("") != "")
@@ -201,6 +220,29 @@ def test_predictions_read_the_whole_narrative_in_any_case_and_name_a_seen_catego
     ]
 
 
+def test_predictions_equal_those_of_a_plain_naive_bayes(spark):
+    # Made-up narratives of single letters. Each category favours some of them.
+    draw = random.Random(0)
+    letters = {"Banking": "aaabbcdef", "Cards": "abcccddef", "Debt": "abcdeefff"}
+    training = [(name, draw.choices(letters[name], k=4)) for name in ["Banking"] * 60 + ["Cards"] * 25 + ["Debt"] * 9]
+    unseen = sorted({" ".join(draw.choices("abcdefz", k=draw.randint(1, 5))) for _ in range(200)} | {"z", " "})
+
+    def log_posterior(category: str, text: str) -> float:
+        own = [words for name, words in training if name == category]
+        uses = Counter(word for words in own for word in words)
+        known = [word for word in text.split() if word != "z"]
+        likelihoods = [(uses[word] + SMOOTHING) / (uses.total() + 6 * SMOOTHING) for word in known]
+        return math.log(len(own) / len(training) * math.prod(likelihoods))
+
+    columns = {"product_category": "string", "consumer_complaint_narrative": "string"}
+    classifier = NarrativeClassifier.fit(literal_rows(spark, columns, [(c, " ".join(words)) for c, words in training]))
+    predicted = classifier.predict(literal_rows(spark, columns, [(None, text) for text in unseen + unseen[:50]]))
+
+    assert set(values(predicted, "consumer_complaint_narrative", "predicted_category")) == {
+        (text, max(letters, key=lambda category: log_posterior(category, text))) for text in unseen
+    }
+
+
 def test_planted_themes_are_found_and_followed_over_time(spark):
     # Made-up narratives: four words of one topic, among words that go with any.
     draw = random.Random(0)

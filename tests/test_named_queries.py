@@ -11,6 +11,7 @@ import pytest
 from plaintmart.catalog import named_queries, queries_of
 from plaintmart.verification import plain_sql, statements
 from tests.comparison import assert_same_table, run_duckdb
+from tests.faults import lose_executor_data
 
 QUERIES = named_queries()
 STREAMS = queries_of("streaming")
@@ -58,5 +59,12 @@ def test_query_returns_the_columns_that_the_guide_lists(name, outcomes):
     assert rows.column_names == re.findall(r"\w+", listed)
 
 
+@pytest.mark.parametrize("name", ["fct_complaints", "company_name_groups", "selection_kpis", "validate_exports"])
+def test_a_result_that_rests_on_checkpoints_outlives_the_executors(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    lose_executor_data(spark)
+    assert_same_table(result.toArrow(), run_duckdb(odd_dir, plain_sql(name)))
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
