@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.catalog import AREAS, named_queries, queries_of
 from plaintmart.dashboard.panels import all_panels
-from plaintmart.dashboard.rollup import DashboardRollup
+from plaintmart.dashboard.rollup import rollup_panels, update_rollup
 from plaintmart.dashboard.selection import Selection, filter_mart
 from plaintmart.functions.calendar import DayRange
 from plaintmart.loading.landing import Landing
@@ -27,7 +27,7 @@ from plaintmart.quality.checks import ChecksFailedError
 from plaintmart.session import build_session
 from plaintmart.sources.inputs import read_path, stream_path
 from plaintmart.sources.responses import LAYOUT, read_responses
-from plaintmart.storage.table import Table
+from plaintmart.storage.table import Table, peek
 from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.day_replacement import start_day_replacement
 
@@ -135,7 +135,7 @@ def _check(options: Options) -> None:
 
 def _rollup(options: Options) -> None:
     """Bring the dashboard's rollup up to date with the raw table."""
-    DashboardRollup(RawTable(_warehouse(options))).update(options.as_of)
+    update_rollup(RawTable(_warehouse(options)), options.as_of)
 
 
 def _dashboard(options: Options) -> None:
@@ -143,7 +143,7 @@ def _dashboard(options: Options) -> None:
     warehouse = _warehouse(options)
     selection = Selection(options.categories, options.years, options.states, options.days and DayRange(*options.days))
     if options.rollup:
-        panels = DashboardRollup(RawTable(warehouse)).panels(selection)
+        panels = rollup_panels(warehouse, selection)
     else:
         panels = all_panels(filter_mart(open_mart(warehouse), selection))
     _deliver(panels.orderBy("panel", "position"), options)
@@ -163,7 +163,7 @@ def _pages(options: Options) -> None:
 
 def _digest(options: Options) -> None:
     """Print a Markdown digest of the page snapshot."""
-    print(render_digest(digest_pages(Table(_warehouse(options), SNAPSHOT).read())))
+    print(render_digest(digest_pages(peek(_warehouse(options), SNAPSHOT))))
 
 
 def _list(_: Options) -> None:

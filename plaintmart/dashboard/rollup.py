@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from plaintmart.dashboard.panels import all_panels
 from plaintmart.dashboard.selection import Selection, filter_star
-from plaintmart.functions.calendar import DayRange, calendar_until
+from plaintmart.functions.calendar import calendar_until
 from plaintmart.loading.raw_table import PERIOD, UNDATED, RawTable
 from plaintmart.models.mart import live_star
 from plaintmart.models.staging import stage
 from plaintmart.operators.frames import count_by
-from plaintmart.storage.table import Table, TableSpec
+from plaintmart.storage.table import Table, TableSpec, peek
+from plaintmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,40 +43,31 @@ ROLLUP = TableSpec("summary", "dashboard_rollup", {**_LABELS, "complaints": "big
 _COUNTED_NOTE = "dashboard_rollup/counted"
 
 
-class DashboardRollup:
-    """Counts of a raw table, from which all panels can be answered under any filter on the three facets."""
+def update_rollup(raw: RawTable, as_of: date) -> set[str]:
+    """Count again the partitions of ``raw`` that changed since the last update, and return their names.
 
-    def __init__(self, raw: RawTable):
-        self._raw = raw
-        self._table = Table(raw.warehouse, ROLLUP)
+    A change is told by the partition's files, so it does not matter which job made it. A partition
+    that reaches the end of the calendar also changes when the calendar grows.
+    """
+    table, notes, calendar = Table(raw.warehouse, ROLLUP), raw.warehouse.folder, calendar_until(as_of)
+    last_period = raw.period_of(calendar.last)
+    current = {
+        period: [files, calendar.last.isoformat() if period != UNDATED and period >= last_period else None]
+        for period, files in raw.fingerprints().items()
+    }
+    counted = notes.read_note(_COUNTED_NOTE) or {}
+    stale = {period for period in current.keys() | counted.keys() if current.get(period) != counted.get(period)}
+    if stale:
+        kept = table.read().where(F.col(PERIOD).isin(sorted(current.keys() - stale)))
+        star = live_star(stage(raw.of_periods(stale), carry=[PERIOD]), calendar, carry=[PERIOD])
+        table.replace(kept.unionByName(count_by(star, *_LABELS, name="complaints")))
+        notes.write_note(_COUNTED_NOTE, current)
+    logger.info("Counted %d partitions again; the raw table has %d.", len(stale), len(current))
+    return stale
 
-    def update(self, as_of: date) -> set[str]:
-        """Count again the partitions that changed since the last update, and return their names.
 
-        A change is told by the partition's files, so it does not matter which job made it. A
-        partition that reaches the end of the calendar also changes when the calendar grows.
-        """
-        calendar, notes = calendar_until(as_of), self._raw.warehouse.folder
-        last_period = self._raw.period_of(calendar.last)
-        current = {
-            period: [files, calendar.last.isoformat() if period != UNDATED and period >= last_period else None]
-            for period, files in self._raw.fingerprints().items()
-        }
-        counted = notes.read_note(_COUNTED_NOTE) or {}
-        stale = {period for period in current.keys() | counted.keys() if current.get(period) != counted.get(period)}
-        if stale:
-            self._recount(stale, current.keys() - stale, calendar)
-            notes.write_note(_COUNTED_NOTE, current)
-        logger.info("Counted %d partitions again; the raw table has %d.", len(stale), len(current))
-        return stale
-
-    def panels(self, selection: Selection) -> DataFrame:
-        """The rows of all seven reports, as ``all_panels`` gives them."""
-        if selection.days:
-            raise ValueError("The rollup knows months but not days. Filter a date range on the mart.")
-        return all_panels(filter_star(self._table.read(), selection), weight="complaints")
-
-    def _recount(self, stale: set[str], unchanged: set[str], calendar: DayRange) -> None:
-        star = live_star(stage(self._raw.of_periods(stale), carry=[PERIOD]), calendar, carry=[PERIOD])
-        kept = self._table.read().where(F.col(PERIOD).isin(sorted(unchanged)))
-        self._table.replace(kept.unionByName(count_by(star, *_LABELS, name="complaints")))
+def rollup_panels(warehouse: Warehouse, selection: Selection) -> DataFrame:
+    """The rows of all seven reports, as ``all_panels`` gives them, as of the last update."""
+    if selection.days:
+        raise ValueError("The rollup knows months but not days. Filter a date range on the mart.")
+    return all_panels(filter_star(peek(warehouse, ROLLUP), selection), weight="complaints")

@@ -50,15 +50,17 @@ class CurrentComplaints:
         that history is written once. They carry no version: of several for one id, the greatest stays.
         """
         hits = newest_per_key(_keyed(read_hits(exports)), _KEY, list(_ORIGIN))
-        steps = [lambda: vet_files(self._warehouse, exports, BAD_ID)]
         if baseline is not None and self._table.is_new:
-            kept, unkeyed = _keyed(baseline).withColumn("action", F.lit("kept")), baseline.where(~has_usable_id())
+            self._warehouse.save("quarantine", "unkeyed_complaints", baseline.where(~has_usable_id()).hint("rebalance"))
+            kept = _keyed(baseline).withColumn("action", F.lit("kept"))
             rows = _with_action(hits, kept).unionByName(kept, allowMissingColumns=True)
-            steps.append(lambda: self._warehouse.save("quarantine", "unkeyed_complaints", unkeyed.hint("rebalance")))
         else:
             rows = _with_action(hits, self._table.read().where(F.col("action") != "inserted"))
-        steps.append(lambda: self._table.merge(rows, _KEY, version=list(_ORIGIN), ties=RAW_COLUMNS[1:]))
-        concurrently(self._warehouse.spark, *steps)
+        concurrently(
+            self._warehouse.spark,
+            lambda: vet_files(self._warehouse, exports, BAD_ID),
+            lambda: self._table.merge(rows, _KEY, version=list(_ORIGIN), ties=RAW_COLUMNS[1:]),
+        )
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintmart.dashboard.queries import LENDING_AND_CARDS
-from plaintmart.dashboard.rollup import DashboardRollup
+from plaintmart.dashboard.rollup import rollup_panels, update_rollup
 from plaintmart.dashboard.selection import Selection
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
@@ -63,9 +63,8 @@ def dashboard_after_load(
     """
     raw = _stored_raw(spark, data_dir, location)
     load_complaints(raw, read_input(spark, data_dir, "api_exports"), as_of)
-    rollup = DashboardRollup(raw)
-    rollup.update(as_of)
-    return rollup.panels(selection)
+    update_rollup(raw, as_of)
+    return rollup_panels(raw.warehouse, selection)
 
 
 def publish_views(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

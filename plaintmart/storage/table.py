@@ -53,6 +53,11 @@ class TableSpec:
     partitioning: Partitioning | None = None
     files: Files = Files.BALANCED
 
+    @property
+    def folder(self) -> str:
+        """The table's path within the warehouse."""
+        return f"{self.namespace}/{self.name}"
+
     @property
     def stored_columns(self) -> Columns:
         """The columns as the catalog has them: with the partition column, and that one last."""
@@ -63,25 +68,27 @@ class TableSpec:
 
 
 class Table:
-    """A Parquet table of the warehouse. Opening it creates it if absent and keeps existing rows."""
+    """A Parquet table of the warehouse. Opening it creates it if absent and keeps existing rows.
+
+    Any use finishes a replacement that was cut off, so even reading may write. A job that runs
+    beside the table's writer uses ``peek`` instead.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.spec = spec
         self.name = f"{warehouse.namespace(spec.namespace)}.{spec.name}"
-        self._folder = f"{spec.namespace}/{spec.name}"
         self._partition = spec.partitioning and spec.partitioning.column
         self._derive = spec.partitioning and spec.partitioning.derive
         self._schema = ddl(spec.stored_columns)
         self._declare()
-        self._pending = warehouse.folder.read_note(f"pending/{self._folder}")
         self._finish_replacement()
 
     @property
     def is_new(self) -> bool:
         """Whether no write to the table has succeeded yet."""
-        return not self.warehouse.folder.read_note(f"written/{self._folder}")
+        return not self.warehouse.folder.read_note(f"written/{self.spec.folder}")
 
     def read(self, partitions: Collection[str | int] | None = None, with_partition: bool = False) -> DataFrame:
         """The rows of the whole table, or of some partitions without touching the others.
@@ -105,7 +112,7 @@ class Table:
         if not self.partitions():
             return {}
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self.warehouse.path(self._folder))
+        files = reader.load(self.warehouse.path(self.spec.folder))
         folder, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-2, -1))
         hashes = files.groupBy(folder).agg(F.bit_xor(F.xxhash64(name)))
         return {_partition_value(partition): files_hash for partition, files_hash in hashes.collect()}
@@ -173,16 +180,16 @@ class Table:
                 self.replace(unchanged.unionByName(winners.selectExpr(*self.spec.columns)), touched)
 
     def _has_files(self) -> bool:
-        return not self.warehouse.folder.is_empty(self._folder)
+        return not self.warehouse.folder.is_empty(self.spec.folder)
 
     def _declare(self) -> None:
         # Spark logs a stack trace whenever it meets a table whose folder is missing.
-        self.warehouse.folder.make(self._folder)
+        self.warehouse.folder.make(self.spec.folder)
         layout = f"PARTITIONED BY ({self._partition})" if self._partition else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) USING parquet
                 OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') {layout} LOCATION :path""",
-            {"path": self.warehouse.path(self._folder)},
+            {"path": self.warehouse.path(self.spec.folder)},
         )
         if self._has_files():
             if self._partition:
@@ -205,18 +212,18 @@ class Table:
             shaped = shaped.repartition(self._partition or 1)
         shaped.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
-        self.warehouse.folder.remember(f"written/{self._folder}", lambda: True)
+        self.warehouse.folder.remember(f"written/{self.spec.folder}", lambda: True)
 
     def _set_pending(self, replacement: dict | None) -> None:
-        self.warehouse.folder.write_note(f"pending/{self._folder}", replacement)
-        self._pending = replacement
+        self.warehouse.folder.write_note(f"pending/{self.spec.folder}", replacement)
 
     def _finish_replacement(self) -> None:
         """Copy the rows that were written aside into the table, and drop the partitions left without any."""
-        if not self._pending:
+        pending = _pending_replacement(self.warehouse, self.spec)
+        if not pending:
             return
-        rows = self.spark.read.schema(self._schema).parquet(self.warehouse.path(self._pending["rows"]))
-        outgoing = set(self._pending["outgoing"])
+        rows = self.spark.read.schema(self._schema).parquet(self.warehouse.path(pending["rows"]))
+        outgoing = set(pending["outgoing"])
         _, refilled = concurrently(
             self.spark,
             lambda: self._insert(rows, overwrite=True),
@@ -234,5 +241,16 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
 
 
+def peek(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """The rows of a table without partitions, leaving it untouched. During a replacement these are the new rows."""
+    pending = _pending_replacement(warehouse, spec)
+    folder = pending["rows"] if pending else spec.folder
+    return warehouse.spark.read.schema(ddl(spec.columns)).parquet(warehouse.path(folder))
+
+
+def _pending_replacement(warehouse: Warehouse, spec: TableSpec) -> dict | None:
+    return warehouse.folder.read_note(f"pending/{spec.folder}")
+
+
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.split("=", 1)[1])

@@ -5,14 +5,14 @@ from datetime import date
 import pytest
 
 from plaintmart.dashboard.panels import all_panels
-from plaintmart.dashboard.rollup import ROLLUP, DashboardRollup
+from plaintmart.dashboard.rollup import ROLLUP, rollup_panels, update_rollup
 from plaintmart.dashboard.selection import Selection
 from plaintmart.functions.calendar import DayRange, calendar_until
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.models.mart import live_star
 from plaintmart.models.staging import stage
 from plaintmart.storage.table import Table
-from tests.builders import complaint, frame
+from tests.builders import complaint, data_files, frame
 from tests.comparison import assert_same_table
 from tests.faults import restarted, stopping
 
@@ -29,42 +29,50 @@ STORED = [
 
 
 @pytest.fixture
-def rollup(spark, raw):
-    return DashboardRollup(raw.seed(frame(spark, "raw_complaints", STORED)))
+def raw(spark, raw):
+    return raw.seed(frame(spark, "raw_complaints", STORED))
 
 
-def assert_current(rollup, raw, as_of):
+def assert_current(raw, as_of):
     from_scratch = all_panels(live_star(stage(raw.read()), calendar_until(as_of)))
-    assert_same_table(rollup.panels(Selection()).toArrow(), from_scratch.toArrow())
+    assert_same_table(rollup_panels(raw.warehouse, Selection()).toArrow(), from_scratch.toArrow())
 
 
-def test_only_changed_partitions_are_counted_again(spark, raw, rollup):
-    assert rollup.update(AS_OF) == {"2019-12", "2022-01", "2023-06", "2024-01", "2024-02", "undated"}
-    assert rollup.update(AS_OF) == set()
+def test_only_changed_partitions_are_counted_again(spark, raw):
+    assert update_rollup(raw, AS_OF) == {"2019-12", "2022-01", "2023-06", "2024-01", "2024-02", "undated"}
+    assert update_rollup(raw, AS_OF) == set()
 
     raw.append(frame(spark, "raw_complaints", [complaint(7, "2023-06-02"), complaint(8, "2021-03-03")]))
     raw.delete(DayRange(date(2024, 1, 1), date(2024, 1, 31)))
-    assert rollup.update(AS_OF) == {"2021-03", "2023-06", "2024-01"}
-    assert_current(rollup, raw, AS_OF)
+    assert update_rollup(raw, AS_OF) == {"2021-03", "2023-06", "2024-01"}
+    assert_current(raw, AS_OF)
 
 
-def test_a_complaint_gets_its_month_once_the_calendar_reaches_it(raw, rollup):
-    rollup.update(AS_OF)
-    assert rollup.update(date(2024, 3, 1)) == {"2024-02"}
-    assert rollup.update(date(2024, 3, 2)) == set()
-    assert_current(rollup, raw, date(2024, 3, 2))
+def test_a_complaint_gets_its_month_once_the_calendar_reaches_it(raw):
+    update_rollup(raw, AS_OF)
+    assert update_rollup(raw, date(2024, 3, 1)) == {"2024-02"}
+    assert update_rollup(raw, date(2024, 3, 2)) == set()
+    assert_current(raw, date(2024, 3, 2))
 
 
-def test_a_stopped_update_counts_nothing_twice(warehouse, rollup):
+def test_a_stopped_update_counts_nothing_twice(warehouse, raw):
     with stopping(Table, "replace", lambda table, _: table.spec == ROLLUP, after=True):
-        rollup.update(AS_OF)
+        update_rollup(raw, AS_OF)
 
     raw = RawTable(restarted(warehouse))
-    rollup = DashboardRollup(raw)
-    rollup.update(AS_OF)
-    assert_current(rollup, raw, AS_OF)
+    update_rollup(raw, AS_OF)
+    assert_current(raw, AS_OF)
 
 
-def test_a_date_range_is_refused(raw):
+def test_a_reader_in_the_middle_of_an_update_sees_whole_counts_and_writes_nothing(raw, location):
+    with stopping(Table, "_insert"):
+        update_rollup(raw, AS_OF)
+    files = data_files(location)
+
+    assert_current(raw, AS_OF)
+    assert data_files(location) == files
+
+
+def test_a_date_range_is_refused(warehouse):
     with pytest.raises(ValueError, match="not days"):
-        DashboardRollup(raw).panels(Selection(days=DayRange(AS_OF, AS_OF)))
+        rollup_panels(warehouse, Selection(days=DayRange(AS_OF, AS_OF)))
