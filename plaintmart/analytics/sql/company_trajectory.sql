@@ -3,7 +3,8 @@ SELECT
     *,
     earlier_count / greatest(sum(earlier_count) OVER (), 1) AS earlier_share,
     recent_count / greatest(sum(recent_count) OVER (), 1) AS recent_share,
-    if(earlier_count = 0, 'new', ['improving', 'steady', 'declining'][sign(recent_share - earlier_share) + 2]) AS verdict
+    if(earlier_count = 0, 'new',
+        ['improving', 'steady', 'declining'][sign(recent_share - earlier_share) + 2]) AS verdict
 FROM (
     SELECT
         company,

@@ -13,5 +13,7 @@ WITH counted AS (
 rates AS (
     SELECT *, if(loan_volume_usd > 0, 1000000000 * complaint_count / loan_volume_usd, NULL) AS per_billion FROM counted
 )
-SELECT *, if(per_billion IS NULL, NULL, rank() OVER (PARTITION BY report_year ORDER BY per_billion DESC))::INT AS year_rank
+SELECT
+    *,
+    if(per_billion IS NULL, NULL, rank() OVER (PARTITION BY report_year ORDER BY per_billion DESC))::INT AS year_rank
 FROM rates

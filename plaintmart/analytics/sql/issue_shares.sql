@@ -15,5 +15,6 @@ SELECT
     product, issue, sub_issue, complaint_count,
     complaint_count / of_issue AS share_of_issue,
     of_issue / of_product AS issue_share,
-    (SELECT 1 + count(DISTINCT issue)::INT FROM counts WHERE product = own.product AND of_issue > own.of_issue) AS issue_rank
+    (SELECT 1 + count(DISTINCT issue)::INT FROM counts WHERE product = own.product
+        AND of_issue > own.of_issue) AS issue_rank
 FROM counts AS own

@@ -10,7 +10,8 @@ counted AS (
         CASE WHEN run_at IS NOT NULL
             THEN (SELECT count(*) FROM day_source_rows AS s WHERE s.request_day = load_day) END AS source_rows,
         (
-            SELECT count(DISTINCT v.run_at) FROM validate_exports AS v WHERE v.request_day = load_day AND NOT export_sound
+            SELECT count(DISTINCT v.run_at) FROM validate_exports AS v WHERE v.request_day = load_day
+                AND NOT export_sound
         ) AS unsound_exports
     FROM days
     LEFT JOIN latest_sound_exports ON request_day = load_day

@@ -6,7 +6,9 @@ WITH candidates AS (
 )
 SELECT
     * EXCLUDE (id, run_at, file_id, hit_index) REPLACE (id AS complaint_id),
-    CASE count(file_id) OVER by_id WHEN 0 THEN 'kept' WHEN count(*) OVER by_id THEN 'inserted' ELSE 'updated' END AS action
+    CASE count(file_id) OVER by_id
+        WHEN 0 THEN 'kept' WHEN count(*) OVER by_id THEN 'inserted' ELSE 'updated'
+    END AS action
 FROM candidates
 WINDOW by_id AS (PARTITION BY id)
 QUALIFY 1 = row_number() OVER (

@@ -14,6 +14,7 @@ scores AS (
     JOIN asked USING (word)
     GROUP BY question, url, title
 )
-SELECT question, (rank() OVER (PARTITION BY question ORDER BY round(score, 6) DESC, url))::INT AS position, url, title, score
+SELECT question, (rank() OVER (PARTITION BY question ORDER BY round(score, 6) DESC, url))::INT AS position, url, title,
+    score
 FROM scores
 QUALIFY position <= 10

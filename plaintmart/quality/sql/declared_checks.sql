@@ -1,6 +1,7 @@
 SELECT
     model, column_name, check_name,
-    if(column_name = 'state' OR (model = 'fct_complaints' AND column_name IN ('company_key', 'state_key')), 'warn', 'error')
+    if(column_name = 'state' OR (model = 'fct_complaints' AND column_name IN ('company_key', 'state_key')), 'warn',
+        'error')
         AS severity
 FROM (
     SELECT model, unnest(column_names) AS column_name, check_names

@@ -9,7 +9,9 @@ members AS (
 )
 SELECT
     member,
-    CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END
+    CASE
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind)
+    END
         AS json_type,
     count(*) AS hits,
     min(run_at) AS first_run,

@@ -5,7 +5,8 @@ WITH best AS (
     ORDER BY url, fetched_at DESC, fetch_id DESC
 ),
 supplied AS (
-    SELECT * FROM best ANTI JOIN scraped_content AS stored ON stored.url = best.url AND stored.scraped_at > best.scraped_at
+    SELECT * FROM best ANTI JOIN scraped_content AS stored ON stored.url = best.url
+        AND stored.scraped_at > best.scraped_at
 )
 SELECT * FROM supplied
 UNION ALL
