@@ -1,7 +1,9 @@
-"""HTML to Markdown as a chain of regular expressions.
+"""HTML to Markdown in Spark's own functions.
 
-This converts article-like pages; it is not a full HTML parser. Quantifiers are possessive and stop
-at the next tag of the same kind, so an unclosed tag costs neither stack depth nor repeated scans.
+A page is split once into tokens: the comments, scripts and tags that decide what is visible, and the
+stretches between them. Passes over the tokens follow the nesting, at any depth, to drop menus, footers
+and unpaired emphasis. Patterns then rewrite what is left. Their quantifiers are possessive and stop at
+the next tag of the same kind, so an unclosed tag costs neither stack depth nor repeated scans.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaintmart.functions.arrays import filter_with_state
+
 Rewrite = tuple[str, str]
 
 # What follows a tag's name, through its closing bracket. Quoted values may hold brackets.
@@ -22,10 +26,14 @@ _HREF = rf"""(?=(?:{_QUOTED_VALUE}|(?!\shref\s*=)[^<>])*+\shref\s*=\s*(?:"([^"]*
 
 # Elements whose edges separate words.
 _BLOCKS = (
-    "address|article|aside|blockquote|body|caption|dd|details|div|dl|dt|fieldset|figcaption|figure|form|"
-    "h[1-6]|header|hr|legend|main|ol|option|p|pre|section|summary|table|tr|ul"
+    "address|article|aside|blockquote|body|caption|dd|details|div|dl|dt|fieldset|figcaption|figure|footer|form|"
+    "h[1-6]|header|hr|legend|main|nav|ol|option|p|pre|section|summary|table|tr|ul"
 )
-_MAX_MENU_DEPTH = 3
+
+# Elements that hide their content, and others whose end tag also closes what was left open inside them.
+_FURNITURE = "nav|footer"
+_CONTAINERS = f"{_FURNITURE}|article|aside|blockquote|div|form|header|main|section|table"
+_BOLD, _ITALIC = "b|strong", "i|em"
 
 
 def _opening(names: str) -> str:
@@ -41,17 +49,20 @@ def _up_to(names: str) -> str:
     return rf"(?:[^<]++|<(?!/?(?:{names})[\s/>]))*+"
 
 
-def _element(names: str) -> str:
-    """An innermost paired element. Group 1 is its name and group 2 its content."""
-    content = _up_to(r"\1")
-    return rf"<({names}){_TAG_REST}({content})</\1\s*>"
+def _element(name: str) -> str:
+    """A paired element that holds no other of its kind."""
+    return rf"{_opening(name)}{_up_to(name)}</{name}\s*>"
 
 
-# Comments, scripts and styles go in one pass, so that whichever opens first hides the others.
-_UNRENDERED: Rewrite = (rf"<(?:!--.*?(?:-->|\z)|(script|style){_TAG_REST}.*?(?:</\1\s*>|\z))", "")
+_UNRENDERED = "|".join([r"<!--.*?(?:-->|\z)", *(rf"{_opening(n)}.*?(?:</{n}\s*>|\z)" for n in ("script", "style"))])
+_DECISIVE = rf"!--|/?(?:script|style|title|{_CONTAINERS}|{_BOLD}|{_ITALIC})[\s/>]"
+_PLAIN_TAG = rf"""<(?!{_DECISIVE})(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["'])))*+>"""
+_ANY_TAG = _either_tag("[a-z][a-z0-9:_-]*+")
+_TOKEN = rf"(?is)(?:[^<]++|{_PLAIN_TAG})++|{_UNRENDERED}|{_element('title')}|{_ANY_TAG}|<"
 
-# Each pass takes out the innermost of these elements.
-_PAGE_FURNITURE: tuple[Rewrite, ...] = ((_element("head|title|nav|footer"), "<p>"),) * _MAX_MENU_DEPTH
+# A head ends at its end tag or at the body. Lacking both, it ends before the first thing that a head cannot hold.
+_HEAD_CONTENT = rf"\s++|{_opening('meta|link|base')}|{_element('noscript')}|{_element('template')}"
+_HEAD: Rewrite = (rf"{_opening('head')}(?:{_up_to('head|body')}(?=</head|<body)|(?:{_HEAD_CONTENT})*+)", "")
 
 # Wrappers right after a heading or list tag must not push its text to another line.
 _WRAPPERS = f"(?: |{_opening('p|div')})*+"
@@ -61,8 +72,8 @@ _MARKS_OF_LEVEL = "|".join(f"{level} ({'#' * level})" for level in range(1, 7))
 
 _MARKUP: tuple[Rewrite, ...] = (
     (r"\s{2,}+|[\t\n\f\r]", " "),
-    (_element("b|strong"), "**$2**"),
-    (_element("i|em"), "*$2*"),
+    (_either_tag(_BOLD), "**"),
+    (_either_tag(_ITALIC), "*"),
     (rf"<a{_HREF}{_TAG_REST}({_up_to('a')})</a\s*>", "[$4]($1$2$3)"),
     (_opening("h([1-6])") + _WRAPPERS, "<h$1 ######>"),
     (f"<h(?:{_MARKS_OF_LEVEL})#*+>", "\n\n$1$2$3$4$5$6 "),
@@ -70,7 +81,7 @@ _MARKUP: tuple[Rewrite, ...] = (
     (_either_tag("br"), "\n"),
     (_either_tag(_BLOCKS), "\n\n"),
     (f"(?:{_either_tag('li|td|th')} ?)++", " "),
-    (rf"{_either_tag('[a-z][a-z0-9:_-]*+')}|<[!?][^<>]*+>", ""),
+    (rf"{_ANY_TAG}|<[!?][^<>]*+>", ""),
     (r" *+(\n) *+(?:(\n)[ \n]*+)?", "$1$2"),
 )
 
@@ -91,12 +102,65 @@ def _plain_text(text: Column) -> Column:
     return F.coalesce(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
 
 
+def _tokens(html: str) -> Column:
+    """The rendered tokens: each one's ``text``, and as ``tag`` its name if it is a decisive one, like 'b' or '/nav'."""
+
+    def described(text: Column) -> Column:
+        # A bracket in a quoted value is escaped, so that no later pattern can take it for a tag.
+        escaped = F.when(text.rlike(rf"(?is)^{_ANY_TAG}\z"), F.regexp_replace(text, "(?<!^)<", "&lt;")).otherwise(text)
+        tag = F.regexp_extract(text, rf"(?is)^<(/?(?:{_CONTAINERS}|{_BOLD}|{_ITALIC})){_TAG_REST}\z", 1)
+        return F.struct(escaped.alias("text"), F.lower(tag).alias("tag"))
+
+    tokens = F.regexp_extract_all(html, F.lit(_TOKEN), 0)
+    rendered = F.filter(tokens, lambda text: ~text.rlike(r"(?i)^<(?:!--|(?:script|style|title)[\s/>])"))
+    return F.transform(rendered, described)
+
+
+def _without_furniture(tokens: Column) -> Column:
+    """The state lists the open containers, innermost first, as in '-div -nav +main ', where '-' marks a hidden one."""
+
+    def advance(open_tags: Column, token: Column) -> Column:
+        hides = open_tags.startswith("-") | token.tag.isin(_FURNITURE.split("|"))
+        opened = F.concat(F.when(hides, "-").otherwise("+"), token.tag, F.lit(" "), open_tags)
+        place = F.position(F.concat(F.substr(token.tag, F.lit(2)), F.lit(" ")), open_tags)
+        return (
+            F.when(token.tag.isin(_CONTAINERS.split("|")), opened)
+            .when(token.tag.startswith("/") & (place > 0), F.substr(open_tags, place + F.length(token.tag)))
+            .otherwise(open_tags)
+        )
+
+    return filter_with_state(tokens, F.lit(""), advance, lambda open_tags, _: ~open_tags.startswith("-"))
+
+
+def _without_stray_emphasis(tokens: Column, opens: str, closes: str) -> Column:
+    """Drop each emphasis tag with the prefix ``closes`` that no open one awaits. The state counts both kinds."""
+
+    def changed(depths: Column, token: Column) -> list[Column]:
+        def is_tag(prefix: str, names: str) -> Column:
+            return token.tag.isin([prefix + name for name in names.split("|")]).cast("int")
+
+        kinds = enumerate((_BOLD, _ITALIC))
+        return [depths[kind] + is_tag(opens, names) - is_tag(closes, names) for kind, names in kinds]
+
+    return filter_with_state(
+        tokens,
+        F.lit([0, 0]),
+        lambda depths, token: F.array(*(F.greatest(depth, F.lit(0)) for depth in changed(depths, token))),
+        lambda depths, token: F.least(*changed(depths, token)) >= 0,
+    )
+
+
 def html_title(html: str) -> Column:
     """The text of the first title element, or '' without one."""
-    rendered = _rewrite(F.col(html), [_UNRENDERED])
-    return _plain_text(F.regexp_extract(rendered, f"(?is){_element('title')}", 2))
+    before = rf"(?:[^<]++|{_UNRENDERED}|(?!{_element('title')})(?:{_ANY_TAG}|<))*+"
+    return _plain_text(F.regexp_extract(html, f"(?is)^{before}{_opening('title')}({_up_to('title')})", 1))
 
 
 def html_to_markdown(html: str) -> Column:
-    """The content of a page as Markdown, without its head, menus and footer; '' for null."""
-    return _plain_text(_rewrite(F.col(html), [_UNRENDERED, *_PAGE_FURNITURE, *_MARKUP]))
+    """The content of a page as Markdown, without its head, menus and footer; '' for null.
+
+    As in a browser, a menu or footer that is never closed lasts until the container around it ends.
+    """
+    visible = _without_stray_emphasis(_without_furniture(_tokens(html)), opens="", closes="/")
+    paired = F.reverse(_without_stray_emphasis(F.reverse(visible), opens="/", closes=""))
+    return _plain_text(_rewrite(F.array_join(paired.text, ""), [_HEAD, *_MARKUP]))
