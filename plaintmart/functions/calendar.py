@@ -64,9 +64,8 @@ class DayRange:
         return (F.col(text) >= self.first.isoformat()) & (F.col(text) < after_last)
 
 
-# The first day that is loaded and reported on, and the most days that the calendar holds.
+# The first day that is loaded and reported on.
 FIRST_DAY = date(2020, 1, 1)
-MAX_CALENDAR_DAYS = 3650
 
 # The economic periods that reports compare.
 COVID_PERIOD = DayRange(date(2020, 3, 1), date(2021, 6, 30))
@@ -77,7 +76,7 @@ _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 def calendar_until(as_of: date) -> DayRange:
     """The days of the reporting calendar on ``as_of``."""
-    return DayRange(FIRST_DAY, min(as_of, FIRST_DAY + timedelta(MAX_CALENDAR_DAYS - 1)))
+    return DayRange(FIRST_DAY, as_of)
 
 
 def date_key(day: str) -> Column:

@@ -113,10 +113,10 @@ def test_any_day_and_time_survive_as_constants(spark, moment):
     assert (stored_day, datetime.fromisoformat(stored_time), listed) == (day, moment, [True, False])
 
 
-def test_the_calendar_has_a_start_and_a_greatest_length():
+def test_the_calendar_runs_from_its_start_through_any_as_of_date():
     assert calendar_until(date(2019, 12, 31)).length == 0
     assert calendar_until(date(2026, 8, 31)).length == 2435
-    assert calendar_until(date(2035, 1, 1)) == DayRange(date(2020, 1, 1), date(2029, 12, 28))
+    assert calendar_until(date(2035, 1, 1)) == DayRange(date(2020, 1, 1), date(2035, 1, 1))
 
 
 def test_spans_follow_the_as_of_date():
