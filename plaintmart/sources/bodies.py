@@ -5,6 +5,7 @@ A body is a JSON array of *hits*, each holding one complaint as an object under
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,14 @@ RENAMED_MEMBERS = {
 }
 
 # How true and the falsy JSON values read as text. The same text can also come from a JSON string.
-_AMBIGUOUS_TEXTS = "'true', 'false', '0', '0.0', '-0.0', '[]', '{}'"
+_AMBIGUOUS_TEXTS = "'true', 'false', '0', '[]', '{}'"
+
+# A word that no body can know. It seals the envelope in which bodies are read, and marks numbers in them.
+_SEAL = f"x{uuid.uuid4().hex}"
+
+# Spark reads a number with a fraction or exponent through a double. The second pattern steps over strings to find one.
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE][+-]?\d"
+_NEXT_FRACTION = r'''\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'''
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -37,13 +45,18 @@ def parse_bodies(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Good files are 'ok' or 'empty' (null or no hits). Bad ones are 'no_body', 'bad_json', 'not_array'
     or 'bad_hit' (a hit without a ``_source`` object). Missing, null and falsy members become '', true
-    becomes 'True', and other values that are not strings become their JSON text. Members outside
-    ``columns`` are checked but not decoded, so asking for fewer columns is cheaper.
+    becomes 'True', and other values that are not strings become their JSON text, with fractions as
+    written. Members outside ``columns`` are checked but not decoded, so fewer columns are cheaper.
     """
-    read = files.withColumn("envelope", _read_envelope(_hits_type(columns, "string")))
-    read = read.withColumns({"fits": _is_intact(F.col("envelope")), "sources": F.get("envelope.parts", 0)["_source"]})
+    envelope = F.col("envelope")
+    sealed = F.get(F.get(envelope[_SEAL], 1), 0)["_source"][member_of(columns[0])].eqNullSafe(_SEAL)
+    read = files.withColumn("envelope", _read_envelope(_hits_type(columns, "string"), _sealing_hit(columns[0])))
+    read = read.withColumns({"fits": _is_intact(envelope) & sealed, "sources": F.get(envelope[_SEAL], 0)["_source"]})
+    has_fractions = (F.col("status") == "ok") & F.col("body").rlike(_MAY_HOLD_FRACTION)
+    read = read.withColumn("status", _status())
+    read = read.withColumn("sources", F.when(has_fractions, _sources_as_written(columns)).otherwise(F.col("sources")))
     hits = F.when(F.col("status") == "ok", _raw_texts(columns)).when(F.col("status") == "empty", F.array())
-    return read.withColumn("status", _status()).withColumn("hits", hits).drop("envelope", "fits", "sources")
+    return read.withColumn("hits", hits).drop("envelope", "fits", "sources")
 
 
 def _hits_type(columns: Sequence[str], value_type: str) -> str:
@@ -51,26 +64,30 @@ def _hits_type(columns: Sequence[str], value_type: str) -> str:
     return f"array<struct<_source: struct<{members}>>>"
 
 
-def _read_envelope(body_type: str) -> Column:
-    """Read the body as ``parts[0]`` of an envelope.
+def _sealing_hit(column: str) -> str:
+    return f'[{{"_source":{{"{member_of(column)}":"{_SEAL}"}}}}]'
+
 
-    Spark stops after the first JSON value and ignores what trails it. The end of the envelope can
-    be reached only through exactly one complete value.
+def _read_envelope(body_type: str, seal: str) -> Column:
+    """Read the body as the first of two array elements. The second is the JSON text ``seal``, of the same type.
+
+    Spark stops after the first JSON value and ignores what trails it. The seal comes second only behind
+    exactly one complete value: a body that closes the array early can neither supply it nor name the array again.
     """
-    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',null],"complete":true}'))
-    return F.from_json(envelope, f"parts array<{body_type}>, complete boolean, unreadable string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"{_SEAL} array<{body_type}>, unreadable string", _STRICT_JSON)
 
 
 def _is_intact(envelope: Column) -> Column:
-    has_one_value = F.array_size(envelope["parts"]).eqNullSafe(2)
-    return envelope["unreadable"].isNull() & envelope["complete"].eqNullSafe(True) & has_one_value
+    return envelope["unreadable"].isNull() & F.array_size(envelope[_SEAL]).eqNullSafe(2)
 
 
 def _status() -> Column:
     """A body that fits the declared shape is read once. Only the others are read again, as any JSON."""
     body, fits = F.col("body"), F.col("fits")
-    # Passing the envelope to a lambda reads it once for all three tests.
-    is_json = F.forall(F.array(_read_envelope("string")), _is_intact)
+    # Passing the envelope to a lambda reads it once for all tests.
+    as_text = F.array(_read_envelope("string", f'"{_SEAL}"'))
+    is_json = F.forall(as_text, lambda envelope: _is_intact(envelope) & F.get(envelope[_SEAL], 1).eqNullSafe(_SEAL))
     return (
         F.when(fits & (F.zeroifnull(F.array_size("sources")) == 0), "empty")
         .when(fits & F.forall("sources", F.isnotnull), "ok")
@@ -81,6 +98,15 @@ def _status() -> Column:
     )
 
 
+def _sources_as_written(columns: Sequence[str]) -> Column:
+    """The ``sources`` of a good file, read again with each fraction disguised as a string. A zero becomes ''."""
+    disguised = F.regexp_replace("body", _NEXT_FRACTION, f'$1"{_SEAL}$2"')
+    zero_or_other = rf'^{_SEAL}(?:-?0(?:\.0+)?(?:[eE].*)?\z)?|"{_SEAL}([^"]*)"'
+    restored = ", ".join(f"regexp_replace(text.{m}, r'{zero_or_other}', '$1') AS {m}" for m in map(member_of, columns))
+    sources = F.from_json(disguised, _hits_type(columns, "string"))["_source"]
+    return F.call_function("transform", sources, F.expr(f"text -> struct({restored})"))
+
+
 def _raw_texts(columns: Sequence[str]) -> Column:
     """The ``sources`` of a file as structs of raw columns.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintmart.operators.frames import literal_rows
 from plaintmart.sources.exports import FILE_COLUMNS
 
 LAYOUT = "RUN/REQUEST_DAY/FILE_ID.json, such as 20260809T060000/2026-08-01/17.json"
@@ -21,8 +20,16 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
     read = files.select(*_origin(), F.col("content").cast("string").alias("body"))
-    listed = literal_rows(spark, {"path": "string"}, ([path] for path in files.inputFiles() if path.endswith(".json")))
-    return read.union(listed.select(*_origin(), F.lit("")).join(read, list(FILE_COLUMNS), "left_anti"))
+    unread = _listing(files).select(*_origin(), F.lit("")).join(read, list(FILE_COLUMNS), "left_anti")
+    return read.union(unread)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``path`` of each JSON file, dealt out to the executors straight from the listing that Spark holds."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths = spark._jsc.parallelize(jvm.java.util.Arrays.asList(files._jdf.inputFiles()))
+    listed = spark._jsparkSession.createDataset(paths.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path").where(F.col("path").endswith(".json"))
 
 
 def _origin() -> list[Column]:

@@ -54,6 +54,9 @@ def corrupted_bodies() -> list[str | None]:
         edits.append(BODY[:at] + inserted + BODY[at + draw.randrange(3) :])
     cuts = [piece for at in range(len(BODY) + 1) for piece in (BODY[:at], BODY[at:])]
     escapes = ["[],[]", "[],null]}", '[]],"x":[1', "﻿[]", "[{'_source': {}}]", "/**/[]", "\x0c[]", BODY + BODY]
+    escapes += ['[],null],"complete":true} <html>junk', '[{"_source":{"product":"x"}}]],"parts":[[]', '[],[]],"x":[[]']
+    wrapping = ["[]", "null", '[{"_source":{}}]', *',[]}"', "]}", '"parts":[', '"unreadable":null', '"x":']
+    escapes += ["".join(draw.choices(wrapping, k=draw.randint(1, 7))) for _ in range(3000)]
     return [*HITLESS_BODIES, *escapes, *cuts, *edits]
 
 
@@ -106,7 +109,9 @@ def test_falsy_values_become_blank_but_strings_that_look_like_them_stay(spark):
         '"\\ud83d\\ude00\\n"': "😀\n",
         "true": "True",
         "-12": "-12",
-        "12.0": "12.0",
+        **{number: number for number in ("12.0", "0.0001", "12345678.5", "-0.10", "1e-400", "1E+400")},
+        '{"a": [0.0001, 0.0, "1.50, \\" 2.50"]}': '{"a":[0.0001,0.0,"1.50, \\" 2.50"]}',
+        '"fee: 0.00"': "fee: 0.00",
         "9" * 45: "9" * 45,
         '[ "a b" , 0 ]': '["a b",0]',
         '{"z": 1, "a": {}}': '{"z":1,"a":{}}',
