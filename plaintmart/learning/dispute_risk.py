@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,10 +14,10 @@ from plaintmart.session import checkpoint
 
 FEATURES = ("company_response", "product_category", "submitted_via", "timely_response", "has_narrative")
 
-# The most frequent feature values get a weight of their own. Rarer ones are scored as average.
-MAX_WEIGHTS = 256
+# A feature value is judged as if it had this many more complaints, all with the overall dispute rate.
+_PRIOR_COMPLAINTS = 20.0
 
-_FEATURE_PENALTY = 10.0
+_FEATURE_PENALTY = 1.0
 _COMPANY_PENALTY = 5.0
 
 # Every combination of features gets this much weight on both outcomes, so that neither is ever absent.
@@ -27,38 +26,45 @@ _TRACE_WEIGHT = 1e-3
 
 @dataclass(frozen=True)
 class LogOdds:
-    """A logistic regression on how a complaint was handled: an intercept, and a weight per feature and value."""
+    """A logistic regression on weights of evidence, as in credit scoring.
 
+    ``evidence`` is a table with every ``value`` of every ``feature``, and by how much it shifts the log odds when taken
+    alone. The regression needs only one coefficient per feature, however many values there are.
+    """
+
+    evidence: Lookup
     intercept: float = 0.0
-    weights: Mapping[tuple[str, str], float] = field(default_factory=dict)
+    coefficients: tuple[float, ...] = (0.0,) * len(FEATURES)
 
     @classmethod
     def fit(cls, cells: DataFrame) -> LogOdds:
         """Fit on the numbers of ``complaints`` and ``disputes`` per combination of features."""
-        tallies = [F.sum(count).alias(count) for count in ("complaints", "disputes")]
+        tallies = [F.zeroifnull(F.sum(count)).alias(count) for count in ("complaints", "disputes")]
         as_text = [F.col(feature).cast("string").alias(feature) for feature in FEATURES]
         cells = checkpoint(cells.groupBy(*as_text).agg(*tallies).sortWithinPartitions(*FEATURES))
-        [(complaints,)] = cells.select(F.sum("complaints")).collect()
+        [(complaints, disputes)] = cells.select(*tallies).collect()
+
+        overall = (disputes + 1) / (complaints + 2)
+        own_rate = (F.col("disputes") + _PRIOR_COMPLAINTS * overall) / (F.col("complaints") + _PRIOR_COMPLAINTS)
+        values = cells.unpivot(["complaints", "disputes"], list(FEATURES), "feature", "value").dropna()
+        shifts = values.groupBy("feature", "value").agg(*tallies)
+        shifts = shifts.select("feature", "value", (_logit(own_rate) - _logit(F.lit(overall))).alias("shift"))
+        evidence = Lookup.measured(shifts, "value")
         if not complaints:
-            return cls()
+            return cls(evidence)
 
-        frequent = _frequent_values(cells)
-        indicators = F.array(*(F.col(feature).eqNullSafe(value) for feature, value in frequent)).cast("array<double>")
         rate = (F.col("disputes") + _TRACE_WEIGHT) / (F.col("complaints") + 2 * _TRACE_WEIGHT)
+        training = _with_shifts(cells, evidence).withColumns({"features": array_to_vector("shifts"), "label": rate})
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="complaints", regParam=_FEATURE_PENALTY / complaints
         )
-        model = regression.fit(cells.withColumns({"features": array_to_vector(indicators), "label": rate}))
-        return cls(model.intercept, dict(zip(frequent, model.coefficients.tolist(), strict=True)))
+        model = regression.fit(checkpoint(training))
+        return cls(evidence, model.intercept, tuple(model.coefficients.tolist()))
 
-    def of_complaint(self) -> Column:
-        """The log odds of a dispute. Missing and unseen values simply add nothing."""
-        terms = []
-        for feature in dict.fromkeys(feature for feature, _ in self.weights):
-            own = {value: weight for (name, value), weight in self.weights.items() if name == feature}
-            weight_of = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-            terms.append(F.zeroifnull(weight_of[F.col(feature).cast("string")]))
-        return sum(terms, F.lit(self.intercept))
+    def apply(self, complaints: DataFrame) -> DataFrame:
+        """Add the ``log_odds`` of a dispute. Missing and unseen values simply add nothing."""
+        terms = (coefficient * F.col("shifts")[number] for number, coefficient in enumerate(self.coefficients))
+        return _with_shifts(complaints, self.evidence).withColumn("log_odds", sum(terms, F.lit(self.intercept)))
 
 
 @dataclass(frozen=True)
@@ -83,8 +89,8 @@ class DisputeModel:
         expected = F.col("complaints") * chance
         offset = F.sum(F.col("disputes") - expected) / (F.sum(expected * (1 - chance)) + _COMPANY_PENALTY)
         offsets = (
-            cells.where(F.isnotnull("company"))
-            .withColumn("chance", _logistic(log_odds.of_complaint()))
+            log_odds.apply(cells.where(F.isnotnull("company")))
+            .withColumn("chance", _logistic(F.col("log_odds")))
             .groupBy("company")
             .agg(offset.alias("company_offset"))
         )
@@ -92,16 +98,22 @@ class DisputeModel:
 
     def score(self, enriched: DataFrame) -> DataFrame:
         """Add ``risk``, between 0 and 1."""
-        risk = F.round(_logistic(self.log_odds.of_complaint() + F.zeroifnull("company_offset")), 9)
-        scored = enriched.join(self.company_offsets.for_join(), "company", "left")
+        risk = F.round(_logistic(F.col("log_odds") + F.zeroifnull("company_offset")), 9)
+        scored = self.log_odds.apply(enriched).join(self.company_offsets.for_join(), "company", "left")
         return scored.select(*enriched.columns, risk.alias("risk"))
 
 
-def _frequent_values(cells: DataFrame) -> list[tuple[str, str]]:
-    values = cells.unpivot("complaints", list(FEATURES), "feature", "value").dropna()
-    counts = values.groupBy("feature", "value").agg(F.sum("complaints").alias("complaints"))
-    frequent = counts.orderBy(F.desc("complaints"), "feature", "value").limit(MAX_WEIGHTS)
-    return [(row.feature, row.value) for row in frequent.collect()]
+def _with_shifts(rows: DataFrame, evidence: Lookup) -> DataFrame:
+    """Add ``shifts``: for each of the ``FEATURES``, the weight of evidence of the row's value."""
+    joined = rows
+    for feature in FEATURES:
+        own = evidence.for_join().where(F.col("feature") == feature).selectExpr("value", f"shift AS {feature}_shift")
+        joined = joined.join(own, F.col(feature).cast("string") == F.col("value"), "left").drop("value")
+    return joined.select(*rows.columns, F.array(*(F.zeroifnull(f"{name}_shift") for name in FEATURES)).alias("shifts"))
+
+
+def _logit(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
 
 
 def _logistic(log_odds: Column) -> Column:

@@ -1,34 +1,34 @@
 """Forecasts of each state's mortgage complaints 30 to 60 days ahead.
 
-Most states have too few complaints for a model of their own. So the nation is forecast, from its
-trend and the rate changes that borrowers are about to feel, and divided by the states' usual
-shares. A forecast sees nothing that happened after its origin.
+Most states have too few complaints for a model of their own. So the nation is forecast, by a Poisson
+regression on time, weekends and the rate changes that borrowers are feeling, and divided by the states'
+usual shares. Both use all history up to the origin, recent days weighing most, and nothing after it.
+The regressions of all origins take their Newton steps together, each step one aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintmart.analytics.mortgages import DAYS_AFTER, is_mortgage
-from plaintmart.functions.calendar import DayRange, day_literal, months_before
-from plaintmart.operators.frames import count_by, fill_grid
-from plaintmart.session import checkpoint, concurrently
+from plaintmart.functions.arrays import solve
+from plaintmart.functions.calendar import day_literal, months_before
+from plaintmart.operators.frames import count_by, fill_grid, named
+from plaintmart.session import checkpoint
 
 RECENT_DAYS = 31
 
-_HISTORY_DAYS = 4 * 365
 _HALF_LIFE_DAYS = 365
-_FIT_STEPS = 25
+_NEWTON_STEPS = 5
 _RIDGE = 5.0
+_FEATURES = ("1D", "-age / 365", "int(weekday(day) >= 5)", "rise_bp / 100", "cut_bp / 100")
 
-# A state's share is taken from two years of four-week blocks.
+# A state's bursts are judged in blocks of four weeks.
 _BLOCK_DAYS = 28
-_BLOCKS = 26
 
 
 def month_end_origins(as_of: date, months: int = 24) -> list[date]:
@@ -44,103 +44,132 @@ def forecast_mortgage_volume(
     # Other complaints count under a null state. They only tell how far the data reaches.
     counts = checkpoint(count_by(staged, F.when(is_mortgage(), F.col("state")).alias("state"), "date_received"))
     daily = counts.join(states, "state", "left_semi")
-
-    all_origins = F.array(*map(day_literal, origins))
-    forecasts = F.map_from_arrays(all_origins, F.lit(np.array(_national_forecasts(daily, decisions, origins))))
-    grid = states.select("state", F.explode(forecasts).alias("origin", "national"))
-    by_origin = _state_counts(daily.withColumn("origin", F.explode(all_origins)))
+    grid = states.select("state", _each(origins)).join(national_forecasts(daily, decisions, origins), "origin", "left")
 
     is_known = F.date_add("origin", DAYS_AFTER[-1]) <= counts.select(F.max("date_received")).scalar()
     share = F.col("usual_count") / F.greatest(F.sum("usual_count").over(Window.partitionBy("origin")), F.lit(1))
-    return fill_grid(by_origin, grid, ["state", "origin"]).select(
+    return fill_grid(_state_counts(daily.select("*", _each(origins))), grid, ["state", "origin"]).select(
         "state",
         "origin",
         "recent_count",
         F.when(is_known, F.col("coming_count")).alias("actual_count"),
-        (F.col("national") * share).alias("predicted_count"),
+        (F.zeroifnull("national") * share).alias("predicted_count"),
     )
 
 
-def _national_forecasts(daily: DataFrame, decisions: DataFrame, origins: Sequence[date]) -> list[float]:
-    """One forecast per origin. Both series that it rests on have at most one value per day of ``history``."""
-    history = DayRange(min(origins) - timedelta(_HISTORY_DAYS + DAYS_AFTER[-1]), max(origins))
-    nation, changes = concurrently(
-        daily.sparkSession,
-        daily.where(history.covers("date_received")).groupBy("date_received").sum("complaint_count").collect,
-        decisions.where(history.covers("decided_on")).select("decided_on", "change_bp").collect,
+def national_forecasts(daily: DataFrame, decisions: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """For each ``origin`` with any history, the ``national`` total expected on the days 30 to 60 after it.
+
+    ``daily`` holds ``complaint_count`` by ``date_received``. Days far above the fit are bursts, and count only
+    up to a cap. A fit is one row per origin, so the origins bound its broadcast.
+    """
+    days = checkpoint(_days(daily, decisions, origins).sortWithinPartitions("origin", "age"))
+    past, observed, mean = days.where("age >= 0"), F.col("complaint_count"), F.col("mean")
+    features = [F.col("features")[number] for number in range(len(_FEATURES))]
+    fit = [F.col("fit")[number] for number in range(len(_FEATURES))]
+    expected = F.exp(_clipped(sum(feature * weight for feature, weight in zip(features, fit, strict=True)), 50))
+
+    recency = _recency(F.col("age"))
+    residual = F.least(observed, 2 * mean + 3 * F.sqrt(mean) + 1) - mean
+    equations = []
+    for row, (feature, weight) in enumerate(zip(features, fit, strict=True)):
+        ridge = _RIDGE if row else 1e-9
+        curvature = [F.sum(F.col("curvature") * feature * other) for other in features]
+        curvature[row] += ridge
+        equations.append(F.array(*curvature, F.sum(F.col("residual") * feature) - ridge * weight))
+    improved = F.zip_with("fit", solve(F.col("equations")), lambda weight, step: weight + _clipped(step, 1))
+
+    typical = F.log(F.expm1(F.avg(F.log1p(observed))))
+    fits = past.groupBy("origin").agg(F.array(typical, *[F.lit(0.0)] * (len(fit) - 1)).alias("fit"))
+    for _ in range(_NEWTON_STEPS):
+        fits = (
+            past.join(F.broadcast(fits), "origin")
+            .withColumn("mean", expected)
+            .withColumns({"curvature": recency * mean, "residual": recency * residual})
+            .groupBy("origin", "fit")
+            .agg(F.array(*equations).alias("equations"))
+            .select("origin", improved.alias("fit"))
+        )
+    coming = days.where("age < 0").join(F.broadcast(fits), "origin")
+    return checkpoint(coming.groupBy("origin").agg(F.sum(expected).alias("national")))
+
+
+def _days(daily: DataFrame, decisions: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """Per ``origin``, the ``age``, count and ``features`` of each day observed so far or to be forecast.
+
+    Observed are the days from the first complaint on, in all years that have one, so a stray date brings no
+    empty centuries. The calendar bounds an origin's days, and one task adds them up in a fixed order.
+    """
+    day, origin = F.col("day"), F.col("origin")
+    nation = daily.groupBy(F.col("date_received").alias("day")).agg(F.sum("complaint_count").alias("complaint_count"))
+    known = nation.select("*", _each(origins)).where(day <= origin)
+
+    def observed_days(year: Column) -> Column:
+        return F.sequence(F.greatest(year, "first"), F.least(F.last_day(F.add_months(year, 11)), origin))
+
+    spans = known.groupBy(origin).agg(*named(first=F.min(day), years=F.collect_set(F.trunc(day, "year"))))
+    wanted = F.concat(F.flatten(F.transform("years", observed_days)), _days_after(origin))
+    rows = (
+        spans.select(origin, *named(day=F.explode(wanted), is_wanted=F.lit(1)))
+        .unionByName(known, allowMissingColumns=True)
+        .unionByName(_felt_changes(decisions, origins), allowMissingColumns=True)
     )
-    return [national_forecast(dict(nation), dict(changes), origin) for origin in origins]
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("is_wanted", "complaint_count", "rise_bp", "cut_bp"))
+    days = rows.repartition("origin").groupBy(origin, day).agg(*totals).where("is_wanted > 0")
+    aged = days.withColumn("age", F.datediff(origin, day))
+    return aged.select(origin, "age", "complaint_count", F.array(*map(F.expr, _FEATURES)).alias("features"))
+
+
+def _felt_changes(decisions: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """Per ``origin``, the ``rise_bp`` and ``cut_bp`` of each announcement on every ``day`` on which it is felt.
+
+    The first announcement after the origin is assumed to come at the mean interval and to be average.
+    """
+    change = F.col("change_bp")
+    sizes = named(rise_bp=F.greatest(change, F.lit(0)), cut_bp=F.greatest(-change, F.lit(0)))
+    made = decisions.select(_each(origins), "decided_on", *sizes).where("decided_on <= origin")
+
+    interval = F.try_divide(F.datediff(F.max("decided_on"), F.min("decided_on")), F.count("*") - 1).cast("int")
+    due = F.when(F.count("*") > 1, F.greatest(F.date_add(F.max("decided_on"), interval), F.date_add("origin", 1)))
+    assumed = made.groupBy("origin").agg(due, F.round(F.avg("rise_bp")), F.round(F.avg("cut_bp")))
+    return made.union(assumed).withColumn("day", F.explode(_days_after(F.col("decided_on")))).drop("decided_on")
 
 
 def _state_counts(daily: DataFrame) -> DataFrame:
     """Per state and ``origin``: the recent count, the count to be forecast, and the usual count.
 
-    For the last, each block is capped near three times the median block, so that a past burst
-    does not inflate the state's share for years.
+    For the last, each block is capped near three times the state's overall share of the nation's block, so
+    that a past burst does not inflate its share for years.
     """
     age, count = F.datediff("origin", "date_received"), F.col("complaint_count")
-    median = F.zeroifnull(F.get(F.sort_array("blocks", asc=False), _BLOCKS // 2))
-    usual = F.aggregate("blocks", F.lit(0).cast("bigint"), lambda total, block: total + F.least(block, "cap"))
-    return (
-        daily.where(age.between(-DAYS_AFTER[-1], _BLOCKS * _BLOCK_DAYS - 1))
-        .groupBy("state", "origin", F.floor(age / _BLOCK_DAYS).alias("block"))
-        .agg(
-            F.sum(count).alias("complaint_count"),
-            F.sum(F.when(age.between(0, RECENT_DAYS - 1), count)).alias("recent"),
-            F.sum(F.when(age <= -DAYS_AFTER[0], count)).alias("coming"),
-        )
-        .groupBy("state", "origin")
-        .agg(
-            F.sum("recent").alias("recent_count"),
-            F.sum("coming").alias("coming_count"),
-            F.collect_list(F.when(F.col("block") >= 0, count)).alias("blocks"),
-        )
-        .withColumn("cap", 3 * median + 3)
-        .withColumn("usual_count", usual)
-        .drop("blocks", "cap")
+    blocks = daily.where(age >= -DAYS_AFTER[-1]).groupBy("state", "origin", F.floor(age / _BLOCK_DAYS).alias("block"))
+    counted = blocks.agg(
+        F.sum(F.when(age >= 0, count)).alias("past"),
+        F.sum(F.when(age.between(0, RECENT_DAYS - 1), count)).alias("recent"),
+        F.sum(F.when(age <= -DAYS_AFTER[0], count)).alias("coming"),
     )
 
+    def past_of(*group: str) -> Column:
+        return F.sum("past").over(Window.partitionBy("origin", *group))
 
-def national_forecast(daily: Mapping[date, int], changes: Mapping[date, int], origin: date) -> float:
-    """The expected total of the days 30 to 60 after ``origin``, from ``daily`` counts and rate ``changes``.
+    cap = 3 * past_of("block") * (past_of("state") / past_of()) + 3
+    # Whole numbers add up alike in any order.
+    usual = F.ceil(1000 * _recency(F.col("block") * _BLOCK_DAYS) * F.least("past", cap))
+    totals = named(recent_count=F.sum("recent"), coming_count=F.sum("coming"), usual_count=F.sum("usual"))
+    return counted.repartition("origin").withColumn("usual", usual).groupBy("state", "origin").agg(*totals)
 
-    It is a Poisson regression on time, weekends and the rises and cuts being felt, in which recent
-    days weigh most. Days far above the fit are bursts, and count only up to a cap.
-    """
-    known = {(day - origin).days: n for day, n in daily.items() if 0 <= (origin - day).days < _HISTORY_DAYS}
-    if not known:
-        return 0.0
-    days = np.arange(min(known), DAYS_AFTER[-1] + 1)
-    weekend = (days + origin.weekday()) % 7 >= 5
-    features = np.column_stack([np.ones(len(days)), days / 365, weekend, *_felt_changes(days, changes, origin)])
-
-    past = features[days <= 0]
-    observed = np.array([known.get(day, 0) for day in days[days <= 0]])
-    weights = 0.5 ** (-days[days <= 0] / _HALF_LIFE_DAYS)
-    ridge = np.diag([0.0] + [_RIDGE] * (features.shape[1] - 1))
-    fit = np.zeros(features.shape[1])
-    fit[0] = np.log(np.average(observed, weights=weights))
-    for _ in range(_FIT_STEPS):
-        mean = np.exp(past @ fit)
-        residual = np.minimum(observed, 2 * mean + 3 * np.sqrt(mean) + 1) - mean
-        curvature = (past.T * weights * mean) @ past + ridge
-        fit += np.linalg.solve(curvature, past.T @ (weights * residual) - ridge @ fit).clip(-1, 1)
-    return float(np.exp(features[days >= DAYS_AFTER[0]] @ fit).sum())
-
-
-def _felt_changes(days: np.ndarray, changes: Mapping[date, int], origin: date) -> np.ndarray:
-    """Two rows: the percentage points of rises, and of cuts, that were announced 30 to 60 days before each day.
-
-    The first announcement after the origin is assumed to come at the usual interval and to be average.
-    """
-    made = sorted(
-        ((day - origin).days, max(bp, 0) / 100, max(-bp, 0) / 100)
-        for day, bp in changes.items()
-        if 0 <= (origin - day).days <= _HISTORY_DAYS + DAYS_AFTER[-1]
-    )
-    announced = np.array(made).reshape(-1, 3)
-    if len(announced) > 1:
-        due = max(1, announced[-1, 0] + np.median(np.diff(announced[:, 0])))
-        announced = np.vstack([announced, [due, *announced[:, 1:].mean(axis=0)]])
-    since = days[:, None] - announced[:, 0]
-    return (((since >= DAYS_AFTER[0]) & (since <= DAYS_AFTER[-1])) @ announced[:, 1:]).T
+
+def _each(origins: Sequence[date]) -> Column:
+    return F.explode(F.array(*map(day_literal, origins))).alias("origin")
+
+
+def _days_after(day: Column) -> Column:
+    return F.sequence(F.date_add(day, DAYS_AFTER[0]), F.date_add(day, DAYS_AFTER[-1]))
+
+
+def _recency(age: Column) -> Column:
+    return F.pow(0.5, age / _HALF_LIFE_DAYS)
+
+
+def _clipped(value: Column, bound: int) -> Column:
+    return F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from plaintmart.functions.categories import CATEGORIES
 from plaintmart.functions.words import words_of
 from plaintmart.operators.frames import count_by, spread
+from plaintmart.operators.lookups import ROW_OVERHEAD_BYTES, Lookup
 from plaintmart.session import checkpoint
 
-# The model knows the most used words, each by a 64-bit hash, so its size is bounded whatever the input.
-MAX_VOCABULARY = 1 << 18
-
 _NARRATIVE = "consumer_complaint_narrative"
 SMOOTHING = 0.1
 
@@ -29,20 +27,21 @@ _WEIGHT_SCALE = 10_000
 
 @dataclass(frozen=True)
 class NarrativeClassifier:
-    """The ``categories`` seen in training, and per word its log likelihood in a column for each.
+    """The ``categories`` seen in training, and for every word, by its hash, a log likelihood in each.
 
     Every narrative also holds the null word once, whose weights are the categories' log priors.
     """
 
     categories: tuple[str, ...]
-    weights: DataFrame
+    weights: Lookup
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> NarrativeClassifier:
         """Learn ``product_category`` from enriched complaints that have a narrative."""
         counts = checkpoint(_word_counts(labelled))
         is_prior = _is_null_word()
-        [(narratives, words)] = counts.select(
+        [(size, narratives, words)] = counts.select(
+            F.count("*"),
             F.struct(*(F.sum(F.when(is_prior, F.col(name))).alias(name) for name in CATEGORIES)),
             F.struct(*(F.sum(F.when(~is_prior, F.col(name) + SMOOTHING)).alias(name) for name in CATEGORIES)),
         ).collect()
@@ -53,7 +52,7 @@ class NarrativeClassifier:
             return (F.log(chance) * _WEIGHT_SCALE).cast("bigint").alias(category)
 
         categories = tuple(category for category in CATEGORIES if narratives[category])
-        return cls(categories, counts.select("word", *map(weight, categories)))
+        return cls(categories, Lookup(counts.select("word", *map(weight, categories)), size * ROW_OVERHEAD_BYTES))
 
     def predict(self, complaints: DataFrame) -> DataFrame:
         """Add ``predicted_category``: one seen in training, or null if there was nothing to train on.
@@ -66,7 +65,7 @@ class NarrativeClassifier:
         scores = F.array(*(F.struct(F.sum(name).alias("score"), F.lit(name).alias("name")) for name in self.categories))
         predictions = checkpoint(
             _words(complaints, digest)
-            .join(F.broadcast(self.weights), "word")
+            .join(self.weights.for_join(), "word")
             .groupBy("digest")
             .agg(F.array_max(scores)["name"].alias("predicted_category"))
         )
@@ -75,15 +74,13 @@ class NarrativeClassifier:
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
-    """The null word and the most used others, with a column of their uses for each category."""
+    """The null word and all others, with a column of their uses for each category."""
     uses = F.col("uses")
     in_category = (F.sum(F.when(F.col("product_category") == name, uses)).alias(name) for name in CATEGORIES)
     return (
         count_by(_words(labelled, F.col("product_category")), "word", "product_category", name="uses")
         .groupBy("word")
-        .agg(F.sum(uses).alias("uses"), *in_category)
-        .orderBy(_is_null_word().desc(), uses.desc(), "word")
-        .limit(MAX_VOCABULARY)
+        .agg(*in_category)
         .fillna(0)
     )
 

@@ -80,9 +80,10 @@ def narrative_category_model(spark: SparkSession, data_dir: str, trained_before:
     return classifier.predict(narratives.where(~is_training)).drop("consumer_complaint_narrative")
 
 
-def narrative_themes(spark: SparkSession, data_dir: str, count: int = 10, as_of: date = AS_OF) -> DataFrame:
+def narrative_themes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Discover recurring themes in the narratives, and follow their weight by quarter and category.
 
     One row per theme, category and quarter, with the theme's leading ``terms`` and its share of all mentions there.
+    A ``theme`` is named by its most used word. There are as many as the narratives hold, rare ones too.
     """
-    return themes.narrative_themes(int_complaints_enriched(spark, data_dir), calendar_until(as_of), count)
+    return themes.narrative_themes(int_complaints_enriched(spark, data_dir), calendar_until(as_of))

@@ -1,125 +1,111 @@
 """Themes of the narratives: groups of words that consumers tend to use together.
 
-The cluster counts how words occur together over all narratives. That correlation matrix has a
-fixed size, and its symmetric non-negative factorisation (Ding, He and Simon, SDM 2005) gives the
-themes. Unlike a sampled topic model, this needs no repeated passes and gives the same themes every time.
+Each word is tied to the more used word that it goes with most strongly, if it goes with any far beyond
+chance. The ties form trees, and each tree is a theme (density-peak clustering, Rodriguez and Laio,
+Science 2014). Every word takes part and the data decide the number of themes, so a small new one shows
+as soon as it is unlikely to be chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
-from plaintmart.functions.words import stop_words, words_of
-from plaintmart.operators.frames import count_by, literal_rows, spread
-from plaintmart.session import checkpoint
+from plaintmart.functions.words import stop_words
+from plaintmart.operators.frames import count_by, named, spread
+from plaintmart.operators.lookups import Lookup
+from plaintmart.operators.ranking import top_per_group
+from plaintmart.session import checkpoint, concurrently
+
+# Two words go together if at most so many telling words apart. So a long narrative costs no more per word.
+NEIGHBOURHOOD = 6
 
-MAX_VOCABULARY = 1000
+# A tie needs this many times the meetings that chance would bring about.
+MIN_LIFT = 2.0
 
-# A word must recur to tell anything, and one that a large share of narratives use tells nothing.
-_MIN_NARRATIVES = 3
-_MIN_SHARE = 0.002
-_MAX_SHARE = 0.15
+# The chance that any one of all the ties is spurious.
+FALSE_TIE_RISK = 0.05
 
 _TERMS_SHOWN = 8
-_FACTOR_STEPS = 300
 _CELL = ["product_category", "quarter_start"]
-_THEME_WORDS = {"theme": "int", "terms": "string", "word": "string"}
 
 
-def narrative_themes(enriched: DataFrame, calendar: DayRange, themes: int = 10) -> DataFrame:
+def narrative_themes(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     """One row per theme, category and quarter in which the theme's words occur.
 
-    Themes are numbered from the most used, and ``terms`` lists a theme's leading words. ``mentions``
-    counts its words, each once per narrative. ``weight`` is its share of all mentions in that category
-    and quarter. Narratives outside the ``calendar`` help to find the themes and have a null quarter.
+    A ``theme`` is named by its most used word, and ``terms`` lists its leading words. ``mentions`` counts
+    its words, each once per narrative. ``weight`` is its share of all mentions in that category and
+    quarter. Narratives outside the ``calendar`` help to find the themes and have a null quarter.
     """
     quarter = F.when(calendar.covers("date_received"), F.trunc("date_received", "quarter")).alias("quarter_start")
     texts = spread(enriched.where("has_narrative").select("product_category", quarter, "consumer_complaint_narrative"))
-    narratives = texts.select(*_CELL, F.array_distinct(words_of("consumer_complaint_narrative")).alias("words"))
+    words = F.regexp_extract_all(F.lower("consumer_complaint_narrative"), F.lit(r"\p{L}{3,}+"), 0)
+    narratives = texts.select(*_CELL, F.array_except(words, stop_words()).alias("words"))
 
     # Every narrative also counts under the null word, which so gives the number of narratives.
-    words = narratives.withColumn("word", F.explode_outer(F.array_append("words", None)))
-    counts = checkpoint(count_by(words, *_CELL, "word", name="uses"))
-    sizes = counts.where(F.isnull("word")).drop("word").toDF("category", "quarter", "narratives")
-    [(total,)] = sizes.select(F.zeroifnull(F.sum("narratives"))).collect()
+    uses = narratives.withColumn("word", F.explode_outer(F.array_append("words", None)))
+    counts, members = concurrently(
+        enriched.sparkSession,
+        lambda: checkpoint(count_by(uses, *_CELL, "word", name="uses")),
+        lambda: _climb(_ties(_meetings(narratives))),
+    )
 
-    usage = _vocabulary(counts, total)
-    theme_words = _theme_words(_correlation(narratives, usage, total), usage, themes) if len(usage) > 1 else []
+    leading = top_per_group(members, ["theme"], [F.desc("met"), F.desc("word")], _TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).word
+    terms = leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("terms"))
+    sizes = counts.where(F.isnull("word")).drop("word").toDF("category", "quarter", "narratives")
     same_cell = (F.col("product_category") == F.col("category")) & F.col("quarter_start").eqNullSafe(F.col("quarter"))
     weight = F.col("mentions") / F.sum("mentions").over(Window.partitionBy(*_CELL))
     return (
-        counts.join(F.broadcast(literal_rows(enriched.sparkSession, _THEME_WORDS, theme_words)), "word")
-        .groupBy("theme", "terms", *_CELL)
+        counts.join(members, "word")
+        .groupBy("theme", *_CELL)
         .agg(F.sum("uses").alias("mentions"))
+        .join(terms, "theme")
         .join(sizes, same_cell)
         .select("theme", "terms", *_CELL, "narratives", "mentions", weight.alias("weight"))
     )
 
 
-def _vocabulary(counts: DataFrame, narratives: int) -> dict[str, int]:
-    """The most used telling words, with the number of narratives that use each."""
-    telling = (
-        counts.groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .where(F.col("uses").between(max(_MIN_NARRATIVES, _MIN_SHARE * narratives), _MAX_SHARE * narratives))
-        .where(F.col("word").rlike(r"^\p{L}{3,}+\z") & ~F.array_contains(stop_words(), F.col("word")))
-    )
-    return dict(telling.orderBy(F.desc("uses"), "word").limit(MAX_VOCABULARY).collect())
-
-
-def _correlation(narratives: DataFrame, usage: dict[str, int], total: int) -> np.ndarray:
-    """The correlation of the words' use, from one pass that counts how often any two come together."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(usage), inputCol="words", outputCol="used")
-    vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(narratives).select("used"))
-    together = RowMatrix(vectors, total, len(usage)).computeGramianMatrix().toArray() / total
-    share = together.diagonal()
-    deviation = np.sqrt(share * (1 - share))
-    return (together - np.outer(share, share)) / np.outer(deviation, deviation)
-
-
-def _theme_words(correlation: np.ndarray, usage: dict[str, int], themes: int) -> list[Sequence]:
-    """Rows of ``_THEME_WORDS``: each word that belongs to a theme, under the theme on which it loads most."""
-    vocabulary = list(usage)
-    factors = factorise(word_affinity(correlation), themes)
-    theme_of, loading = factors.argmax(axis=1), factors.max(axis=1)
-    # A word with under a third of the loading of its theme's best word is background.
-    belongs = loading > factors.max(axis=0)[theme_of] / 3
-    members = [np.flatnonzero(belongs & (theme_of == theme)) for theme in np.unique(theme_of[belongs])]
-    members.sort(key=lambda words: -sum(usage[vocabulary[word]] for word in words))
-
-    rows = []
-    for number, words in enumerate(members, start=1):
-        ranked = sorted(words, key=lambda word: -loading[word].round(9))
-        terms = ", ".join(vocabulary[word] for word in ranked[:_TERMS_SHOWN])
-        rows += [(number, terms, vocabulary[word]) for word in ranked]
-    return rows
-
-
-def word_affinity(correlation: np.ndarray) -> np.ndarray:
-    """How much two words belong together, from the correlation of their use.
-
-    Long narratives use more of all words, so the leading common factor is taken out. The words of
-    a stock phrase correlate almost perfectly, so the top is capped, or each phrase would be a theme.
+def _meetings(narratives: DataFrame) -> DataFrame:
+    """For each ``word`` and ``other`` word, both ways round, the number of narratives that have them ``together``."""
+    placed = narratives.select("words", F.posexplode_outer("words").alias("place", "word"))
+    pairs = placed.select("word", F.explode(F.slice("words", F.col("place") + 2, NEIGHBOURHOOD)).alias("other"))
+    ends = named(word=F.least("word", "other"), other=F.greatest("word", "other"))
+    counted = checkpoint(count_by(pairs, *ends, name="together"))
+    return counted.select(F.stack(F.lit(2), "word", "other", "other", "word").alias("word", "other"), "together")
+
+
+def _ties(meetings: DataFrame) -> DataFrame:
+    """Each tied ``word``, how often it ``met`` any other, and under ``theme`` the word that it is tied to.
+
+    The words at the top are tied to themselves.
     """
-    off_diagonal = 1 - np.eye(len(correlation))
-    values, vectors = np.linalg.eigh(correlation * off_diagonal)
-    length_factor = values[-1] * np.abs(np.outer(vectors[:, -1], vectors[:, -1]))
-    affinity = (correlation - length_factor).clip(0) * off_diagonal
-    return affinity.clip(0, np.quantile(affinity[affinity > 0], 0.95)) if affinity.any() else affinity
-
-
-def factorise(affinity: np.ndarray, rank: int) -> np.ndarray:
-    """A non-negative H with at most ``rank`` columns for which H H' is close to ``affinity``."""
-    values, vectors = np.linalg.eigh(affinity)
-    factors = np.abs(vectors[:, -rank:]) * np.sqrt(values[-rank:].clip(0))
-    for _ in range(_FACTOR_STEPS):
-        factors *= 0.5 + 0.5 * (affinity @ factors) / (factors @ (factors.T @ factors) + 1e-12)
-    return factors
+    usage = Lookup.measured(meetings.groupBy("word").agg(F.sum("together").alias("met")), "word")
+    [(words, all_meetings)] = usage.rows.select(F.count("*"), F.sum("met")).collect()
+
+    together, met = F.col("together"), F.col("met")
+    expected = met * (F.col("other_met") / (all_meetings or 1))
+    # Chernoff's bound on the Poisson tail, against the number of pairs that could have stood out.
+    surprise = together * F.log(together / expected) - (together - expected)
+    candidates = (
+        meetings.where(together > 1)
+        .join(usage.for_join(), "word")
+        .join(usage.for_join().toDF("other", "other_met"), "other")
+        .where((F.col("other_met") > met) | ((F.col("other_met") == met) & (F.col("other") > F.col("word"))))
+        .where((together >= MIN_LIFT * expected) & (surprise >= F.log(F.lit(words**2 / FALSE_TIE_RISK))))
+    )
+    ties = top_per_group(candidates, ["word"], [surprise.desc(), "other"], 1)
+    both_ends = F.expr("stack(2, word, met, other, other, other_met, NULL) AS (word, met, theme)")
+    members = ties.select(both_ends).groupBy("word", "met")
+    return checkpoint(members.agg(F.coalesce(F.max("theme"), "word").alias("theme")))
+
+
+def _climb(members: DataFrame) -> DataFrame:
+    """Follow the ties to the top of each tree, twice as far in each step."""
+    while True:
+        above = members.select(F.col("word").alias("theme"), F.col("theme").alias("above"))
+        climbed = checkpoint(members.join(above, "theme"))
+        if climbed.where("above != theme").isEmpty():
+            return members
+        members = climbed.select("word", "met", F.col("above").alias("theme"))

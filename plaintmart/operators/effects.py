@@ -1,42 +1,30 @@
 """Least squares with two crossed factors: free levels, and unit effects that are shrunk towards zero.
 
 The fit minimises sum((outcome - level - effect)^2) + penalty * sum(effect^2). Given the levels, each
-effect has a closed form. Substituting it leaves a linear system in the levels alone, so the units,
-of which there may be any number, never leave the cluster.
+effect has a closed form. Substituting it leaves a linear system in the levels alone, which conjugate
+gradients solve on DataFrames. Neither units nor levels ever leave the cluster.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintmart.operators.frames import literal_rows
 from plaintmart.session import checkpoint
 
-MAX_DIRECT_LEVELS = 1000
-
-_RELATIVE_RESIDUAL = 1e-11
+_RELATIVE_RESIDUAL = 1e-9
 _MAX_STEPS = 1000
 
 
-def shrunken_effects(cells: DataFrame, penalty: float, max_direct_levels: int = MAX_DIRECT_LEVELS) -> DataFrame:
+def shrunken_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """Return ``unit``, ``n``, ``total`` and ``effect`` for ``cells(unit, level, n, total)``.
 
-    A cell holds the number of rows and the sum of their outcomes. Up to ``max_direct_levels`` the
-    normal equations are summed in one pass and solved directly; beyond, by conjugate gradients on DataFrames.
+    A cell holds the number of rows and the sum of their outcomes.
     """
     cells = checkpoint(cells)
-    levels = [row.level for row in cells.select("level").distinct().limit(max_direct_levels + 1).collect()]
-    if len(levels) <= max_direct_levels:
-        values = _solve_directly(cells, sorted(levels), penalty)
-    else:
-        values = _solve_iteratively(cells, penalty)
     unexplained = F.col("total") - F.col("n") * F.col("value")
     return (
-        cells.join(values, "level")
+        cells.join(_solve_levels(cells, penalty), "level")
         .groupBy("unit")
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), _shrunken_mean(unexplained, penalty))
     )
@@ -46,48 +34,15 @@ def _shrunken_mean(amount: Column, penalty: float) -> Column:
     return (F.sum(amount) / (F.sum("n") + penalty)).alias("effect")
 
 
-def _solve_directly(cells: DataFrame, levels: list[str], penalty: float) -> DataFrame:
-    """The ``value`` of each ``level``. A unit has at most one cell per level, which bounds its lists."""
-    spark, size = cells.sparkSession, len(levels)
-    indexes = literal_rows(spark, {"index": "int", "level": "string"}, enumerate(levels))
-    dense_mix = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda index: F.zeroifnull(F.col("mix")[index]))
-    weight = F.col("n") / (F.col("unit_n") + penalty)
-    equations = (
-        cells.join(F.broadcast(indexes), "level")
-        .groupBy("unit")
-        .agg(
-            F.collect_list(F.struct("index", "n", "total")).alias("cells"),
-            F.sum("n").alias("unit_n"),
-            F.sum("total").alias("unit_total"),
-        )
-        .withColumn("mix", F.map_from_arrays("cells.index", "cells.n"))
-        .withColumn("mix", array_to_vector(dense_mix))
-        .select("mix", "unit_n", "unit_total", F.inline("cells"))
-        .groupBy("index")
-        .agg(F.sum("n"), F.sum(F.col("total") - weight * F.col("unit_total")), Summarizer.sum(F.col("mix"), weight))
-    )
-    matrix, target = np.zeros((size, size)), np.zeros(size)
-    for index, level_rows, level_target, shared in equations.collect():
-        matrix[index] = -shared.toArray()
-        matrix[index, index] += level_rows
-        target[index] = level_target
-    solution = zip(levels, np.linalg.solve(matrix, target).tolist(), strict=True)
-    return F.broadcast(literal_rows(spark, {"level": "string", "value": "double"}, solution))
-
-
 def _absorbed(cells: DataFrame, weighted: DataFrame, amount: Column, penalty: float) -> DataFrame:
     """Per level: how much of ``amount``, a value of the ``weighted`` cells, the unit effects take up."""
     effects = weighted.groupBy("unit").agg(_shrunken_mean(amount, penalty))
     return cells.join(effects, "unit").groupBy("level").agg(F.sum(F.col("n") * F.col("effect")).alias("absorbed"))
 
 
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by each level's number of rows."""
+def _solve_levels(cells: DataFrame, penalty: float) -> DataFrame:
+    """The ``value`` of each ``level``, by conjugate gradients preconditioned with each level's number of rows."""
     size, value, residual, direction, response = map(F.col, ["size", "value", "residual", "direction", "response"])
-
-    def total(frame: DataFrame, term: Column) -> float:
-        return frame.select(F.sum(term)).collect()[0][0]
-
     state = checkpoint(
         cells.groupBy("level")
         .agg(F.sum("n").alias("size"), F.sum("total").alias("total"))
@@ -95,16 +50,20 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
         .select("level", "size", F.lit(0.0).alias("value"), (F.col("total") - F.col("absorbed")).alias("residual"))
         .withColumn("direction", residual / size)
     )
-    error = total(state, residual * residual / size)
-    goal = error * _RELATIVE_RESIDUAL**2
+    # These four sums give both the step and the error after it, so a step takes one aggregate.
+    sums = [residual * residual / size, direction * response, residual * response / size, response * response / size]
+    goal = None
     for _ in range(_MAX_STEPS):
-        if error <= goal:
-            return state.select("level", "value")
         directed = cells.join(state.select("level", "direction"), "level")
         state = state.join(_absorbed(cells, directed, F.col("n") * direction, penalty), "level")
         state = checkpoint(state.withColumn("response", size * direction - F.col("absorbed")).drop("absorbed"))
-        step = error / total(state, direction * response)
+        [(error, curvature, crossed, squared)] = state.select(*map(F.sum, sums)).collect()
+        if not error:
+            return state.select("level", "value")
+        goal, step = goal or error * _RELATIVE_RESIDUAL**2, error / curvature
         state = state.withColumns({"value": value + step * direction, "residual": residual - step * response})
-        previous, error = error, total(state, residual * residual / size)
-        state = state.withColumn("direction", residual / size + error / previous * direction)
+        remaining = error - 2 * step * crossed + step * step * squared
+        if remaining <= goal:
+            return state.select("level", "value")
+        state = state.withColumn("direction", residual / size + remaining / error * direction)
     raise RuntimeError(f"The levels did not converge in {_MAX_STEPS} steps.")

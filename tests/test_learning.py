@@ -14,7 +14,7 @@ from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
 from plaintmart.learning import queries
 from plaintmart.learning.dispute_risk import DisputeModel
-from plaintmart.learning.forecast import forecast_mortgage_volume, national_forecast
+from plaintmart.learning.forecast import forecast_mortgage_volume, national_forecasts
 from plaintmart.learning.narrative_category import SMOOTHING, NarrativeClassifier
 from plaintmart.learning.segments import segment_markets
 from plaintmart.learning.themes import narrative_themes
@@ -128,15 +128,29 @@ def test_the_forecast_beats_the_recent_count_without_seeing_the_future(spark, sa
     assert dict(values(blind, "state", "predicted_count")) == sighted
 
 
-def test_the_national_forecast_learns_the_effect_of_hikes_and_ignores_a_burst():
+def national_forecast(spark, daily: dict, changes: dict, origin: date) -> float:
+    counts = literal_rows(spark, {"date_received": "date", "complaint_count": "bigint"}, daily.items())
+    decisions = literal_rows(spark, {"decided_on": "date", "change_bp": "int"}, changes.items())
+    return sum(values(national_forecasts(counts, decisions, [origin]), "national"))
+
+
+def test_the_forecast_learns_from_hikes_of_any_age(spark):
+    origin = date(2025, 1, 31)
+    hikes = {origin - timedelta(age): 50 for age in (0, 1600, 1800)}
+    days = [origin - timedelta(age) for age in range(2000)]
+    daily = {day: 1500 if any(30 <= (day - hike).days <= 60 for hike in hikes) else 1000 for day in days}
+    assert national_forecast(spark, {**daily, date(1900, 1, 1): 1}, hikes, origin) == pytest.approx(31 * 1500, rel=0.02)
+
+
+def test_the_national_forecast_learns_the_effect_of_hikes_and_ignores_a_burst(spark):
     origin = date(2025, 1, 31)
     hikes = {origin - timedelta(age): 50 for age in range(0, 1400, 120)}
     days = [origin - timedelta(age) for age in range(1400)]
     daily = {day: 150 if any(30 <= (day - hike).days <= 60 for hike in hikes) else 100 for day in days}
     daily[origin - timedelta(3)] = 50_000
-    assert national_forecast(daily, hikes, origin) == pytest.approx(31 * 150, rel=0.02)
-    assert national_forecast({}, hikes, origin) == 0
-    assert 0 < national_forecast({origin: 1}, {}, origin) < 100
+    assert national_forecast(spark, daily, hikes, origin) == pytest.approx(31 * 150, rel=0.02)
+    assert national_forecast(spark, {}, hikes, origin) == 0
+    assert 0 < national_forecast(spark, {origin: 1}, {}, origin) < 100
 
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
@@ -187,6 +201,14 @@ def test_risk_recovers_planted_rates_of_a_response_and_a_company(spark):
     )
 
 
+def test_risk_sees_a_signal_in_the_rarest_of_three_hundred_values(spark):
+    common = [(f"channel {number}", label) for number in range(299) for label in ["Yes"] * 4 + ["No"] * 36]
+    outcomes = common + [("rarest", "Yes")] * 27 + [("rarest", "No")] * 3
+    rows = enriched(spark, [complaint(1, submitted_via=via, consumer_disputed=label) for via, label in outcomes])
+    risks = dict(values(DisputeModel.fit(rows).score(rows), "submitted_via", "risk"))
+    assert (risks["channel 0"], risks["rarest"]) == pytest.approx((0.1, 0.9), abs=0.05)
+
+
 def test_narratives_predict_the_category_better_than_the_majority(spark, sample_dir):
     rows = complaints_in(sample_dir).query("has_narrative")
     is_training = (rows.date_received < SPLIT) & (rows["product"].fillna("") != "")
@@ -256,7 +278,7 @@ def test_planted_themes_are_found_and_followed_over_time(spark):
     ]
     rows += [complaint(2, consumer_complaint_narrative=text) for text in (None, "", " ", "😀")]
 
-    themes = to_pandas(narrative_themes(enriched(spark, rows), calendar_until(AS_OF), themes=4))
+    themes = to_pandas(narrative_themes(enriched(spark, rows), calendar_until(AS_OF)))
 
     stems = themes.terms.map(lambda terms: frozenset(term[:-1] for term in terms.split(", ")))
     assert set(stems) == {frozenset([topic[0][:-1]]) for topic in topics}
@@ -265,11 +287,25 @@ def test_planted_themes_are_found_and_followed_over_time(spark):
     assert wires[pd.Timestamp("2024-04-01")] == pytest.approx(0.25, abs=0.05)
 
 
+def test_a_theme_of_very_few_narratives_is_found(spark, sample_dir):
+    # Made-up narratives, fewer than one in five hundred.
+    words = ["crypto", "ledger", "token", "drained", "hacker"]
+    texts = [" and ".join(random.Random(number).sample(words, 4)) for number in range(8)]
+    sample = enrich(stg_complaints(spark, sample_dir))
+    assert len(texts) < 0.002 * sample.where("has_narrative").count()
+
+    planted = enriched(spark, [complaint(1, consumer_complaint_narrative=text) for text in texts])
+    themes = narrative_themes(sample.union(planted), calendar_until(AS_OF))
+
+    assert set(words) in [set(terms.split(", ")) for terms in values(themes, "terms")]
+
+
 def test_sample_themes_share_out_each_quarter_whatever_the_row_order(spark, sample_dir):
     themes = queries.narrative_themes(spark, sample_dir)
     totals = themes.groupBy("product_category", "quarter_start").agg(expr("sum(weight) AS total"))
     assert values(totals, "total") == pytest.approx([1] * totals.count())
-    assert values(themes.select("theme").distinct(), "theme") == list(range(1, 11))
+    named = values(themes.select("theme", "terms").distinct(), "theme", "terms")
+    assert len(named) >= 10 and all(terms.startswith(f"{theme}, ") for theme, terms in named)
 
     shuffled = enrich(stg_complaints(spark, sample_dir)).repartition(3, "zip_code")
     reordered = narrative_themes(shuffled, calendar_until(AS_OF))

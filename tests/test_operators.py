@@ -75,8 +75,7 @@ def test_links_are_one_edit_apart_and_miss_no_connection(spark):
     assert len(groups_of(links)) > 5
 
 
-@pytest.mark.parametrize("max_direct_levels", [1000, 2], ids=["direct", "iterative"])
-def test_effects_equal_a_dense_ridge_regression(spark, max_direct_levels):
+def test_effects_equal_a_dense_ridge_regression(spark):
     draw = np.random.default_rng(0)
     units, levels, penalty = 12, 4, 20.0
     unit = np.minimum(draw.integers(0, 18, 900), units - 1)
@@ -91,7 +90,7 @@ def test_effects_equal_a_dense_ridge_regression(spark, max_direct_levels):
     expected = np.linalg.solve(design.T @ design + np.diag([penalty] * units + [0] * levels), design.T @ outcome)
 
     given = literal_rows(spark, {"unit": "int", "level": "string", "n": "bigint", "total": "bigint"}, cells)
-    effects = values(shrunken_effects(given, penalty, max_direct_levels), "unit", "effect")
+    effects = values(shrunken_effects(given, penalty), "unit", "effect")
 
     assert [effect for _, effect in effects] == pytest.approx(expected[:units], abs=1e-9)
 
