@@ -1,7 +1,8 @@
 """Loading as named queries over a data folder.
 
 Those that store something do so in the warehouse at ``location``, or in a new one without it. A
-warehouse that has no raw table yet takes over the folder's. The terms *file*, *export*, *sound*
+warehouse that has no raw table yet takes over the folder's: its recent days each in a partition of their
+own, and its history by ``grain``, 'month' or 'day'. The terms *file*, *export*, *sound*
 and *source rows* are explained in ``plaintmart.sources.exports``.
 """
 
@@ -18,7 +19,7 @@ from plaintmart.loading import audits
 from plaintmart.loading.landing import Landing
 from plaintmart.loading.quarantine import vet_files
 from plaintmart.loading.raw_table import RawTable, received_period
-from plaintmart.loading.reload import load_complaints, reload_days
+from plaintmart.loading.reload import load_complaints, load_window, reload_days, take_over
 from plaintmart.loading.replay import replay_runs
 from plaintmart.loading.upsert import CurrentComplaints
 from plaintmart.operators.frames import count_by, spread
@@ -40,8 +41,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_complaints")
 
 
-def _stored_raw(spark: SparkSession, data_dir: str, location: str | None) -> RawTable:
-    return RawTable(Warehouse(spark, location)).seed(_raw(spark, data_dir))
+def _stored_raw(spark: SparkSession, data_dir: str, location: str | None, grain: str = "month") -> RawTable:
+    return take_over(Warehouse(spark, location), _raw(spark, data_dir), grain)
 
 
 def validate_exports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -81,35 +82,43 @@ def scan_date_window(
     return source_rows(spread(exports), runs).selectExpr(*EXPORT_KEY, *RAW_COLUMNS)
 
 
-def first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
+def first_load(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Create the raw table and fill it with the whole history that the exports hold.
 
     Returns the table: the source rows of every day from the first day of the calendar through ``as_of``.
     """
-    raw = RawTable(Warehouse(spark, location))
+    raw = RawTable(Warehouse(spark, location), grain, lambda: load_window(as_of, as_of).first)
     load_complaints(raw, _exports(spark, data_dir), as_of)
     return raw.read()
 
 
-def incremental_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Reload the trailing window of the stored raw table, and return the whole table.
 
     The window starts a week before the latest stored day. Each of its days with a sound export is
     replaced, which brings in new, corrected and withdrawn complaints. Older changes are missed.
     """
-    raw = _stored_raw(spark, data_dir, location)
+    raw = _stored_raw(spark, data_dir, location, grain)
     load_complaints(raw, _exports(spark, data_dir), as_of)
     return raw.read()
 
 
 def backfill_window(
-    spark: SparkSession, data_dir: str, days: DayRange = BACKFILLED_DAYS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = BACKFILLED_DAYS,
+    location: str | None = None,
+    grain: str = "month",
 ) -> DataFrame:
     """Reload a chosen range of older days in the stored raw table, and return the whole table.
 
     This mends the gaps and missed corrections that ``load_gaps`` and ``reconcile_source`` find.
     """
-    raw = _stored_raw(spark, data_dir, location)
+    raw = _stored_raw(spark, data_dir, location, grain)
     reload_days(raw, _exports(spark, data_dir), days)
     return raw.read()
 
@@ -166,8 +175,8 @@ def upsert_complaints(spark: SparkSession, data_dir: str, location: str | None =
     The latest hit of an id wins, and any hit beats a raw row. ``action`` says whether the id was
     'inserted', 'updated' or 'kept'.
     """
-    complaints = CurrentComplaints(Warehouse(spark, location))
-    complaints.merge(_exports(spark, data_dir), baseline=_raw(spark, data_dir))
+    complaints = CurrentComplaints(Warehouse(spark, location)).seed(_raw(spark, data_dir))
+    complaints.merge(_exports(spark, data_dir))
     return complaints.read()
 
 

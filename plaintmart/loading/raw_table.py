@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +32,14 @@ def received_period(grain: str) -> Column:
     return F.when(received_day().isNotNull(), F.substring("date_received", 1, GRAINS[grain]))
 
 
-def by_received_period(grain: str) -> Partitioning:
+def _by_received_period(grain: str, daily_from: date) -> Partitioning:
     """Partitions by the month or day received, with one more for rows without a valid date."""
-    return Partitioning(PERIOD, lambda: F.coalesce(received_period(grain), F.lit(UNDATED)))
+
+    def derive() -> Column:
+        width = F.when(F.col("date_received") >= daily_from.isoformat(), GRAINS["day"]).otherwise(GRAINS[grain])
+        return F.when(received_day().isNull(), UNDATED).otherwise(F.left("date_received", width))
+
+    return Partitioning(PERIOD, derive)
 
 
 def received_on(days: Collection[date]) -> Column:
@@ -50,16 +55,18 @@ def latest_day(raw: DataFrame) -> date | None:
 class RawTable:
     """The 18 text columns as the source sent them. Changes rewrite only the partitions of their days.
 
-    The ``grain`` is fixed when the table is created. Months keep files large at modest volume. Once
-    a day fills files of its own, choose 'day': a reload then rewrites no neighbouring day at all.
+    The layout is fixed when the table is created. With the ``grain`` 'day', no change rewrites a neighbouring
+    day. With 'month', files stay large at modest volume. ``daily_from`` combines both: it names the day from
+    which on, where loads will happen, even such a table has a partition for each day.
     """
 
-    def __init__(self, warehouse: Warehouse, grain: str = "month"):
+    def __init__(self, warehouse: Warehouse, grain: str = "month", daily_from: Callable[[], date] = lambda: date.max):
         if grain not in GRAINS:
             raise ValueError(f"The grain is one of {', '.join(GRAINS)}, not {grain!r}.")
         self.grain: str = warehouse.folder.remember("raw_grain", lambda: grain)
-        spec = TableSpec("raw", "complaints", SCHEMAS["raw_complaints"], by_received_period(self.grain))
-        self._table = Table(warehouse, spec)
+        self._daily_from = date.fromisoformat(warehouse.folder.remember("raw_daily_from", lambda: str(daily_from())))
+        by_period = _by_received_period(self.grain, self._daily_from)
+        self._table = Table(warehouse, TableSpec("raw", "complaints", SCHEMAS["raw_complaints"], by_period))
         self.warehouse = warehouse
         self.name = self._table.name
 
@@ -71,9 +78,15 @@ class RawTable:
         """The rows received on the given days."""
         return self._table.read(self._periods(days)).where(received_on(days))
 
+    def outside(self, span: DayRange) -> DataFrame:
+        """The rows received before or after ``span``, or without a valid date. Partitions inside it go unread."""
+        first, last = self.period_of(span.first), self.period_of(span.last)
+        periods = {period for period in self._table.partitions() if not first < period < last}
+        return self._table.read(periods).where(~span.covers(received_day()).eqNullSafe(True))
+
     def period_of(self, day: date) -> str:
         """The name of the partition that holds a day."""
-        return day.isoformat()[: GRAINS[self.grain]]
+        return day.isoformat()[: GRAINS["day" if day >= self._daily_from else self.grain]]
 
     def of_periods(self, periods: Collection[str]) -> DataFrame:
         """The rows of some partitions, with the name of theirs in ``PERIOD``."""

@@ -14,6 +14,7 @@ from plaintmart.loading.raw_table import RawTable, latest_day, received_on
 from plaintmart.session import checkpoint, concurrently
 from plaintmart.sources.exports import MISDATED, judge_files, latest_sound_runs, source_rows
 from plaintmart.sources.inputs import RAW_COLUMNS
+from plaintmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,15 @@ def load_window(latest_stored: date | None, as_of: date) -> DayRange:
     return DayRange(max(latest_stored, date.min + OVERLAP) - OVERLAP, as_of)
 
 
+def take_over(warehouse: Warehouse, rows: DataFrame, grain: str = "month") -> RawTable:
+    """The warehouse's raw table, started from ``rows`` if it is new.
+
+    History is partitioned by ``grain``. From the start of the next load's window on, each day has a partition
+    of its own, so that loads rewrite nothing but their days.
+    """
+    return RawTable(warehouse, grain, lambda: load_window(latest_day(rows), date.max).first).seed(rows)
+
+
 def load_complaints(raw: RawTable, exports: DataFrame, as_of: date) -> LoadOutcome:
     """Reload the window of ``raw`` from ``exports``. An empty table gets its whole history.
 

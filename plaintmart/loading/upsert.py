@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 
 from plaintmart.functions.parsing import parse_id
 from plaintmart.loading.quarantine import vet_files
-from plaintmart.loading.raw_table import by_received_period
 from plaintmart.models.staging import has_usable_id
+from plaintmart.operators.frames import count_by
+from plaintmart.operators.lookups import Lookup
 from plaintmart.operators.ranking import newest_per_key
-from plaintmart.session import concurrently
+from plaintmart.session import checkpoint, concurrently
 from plaintmart.sources.exports import BAD_ID, read_hits
 from plaintmart.sources.inputs import RAW_COLUMNS, SCHEMAS
-from plaintmart.storage.table import Table, TableSpec
+from plaintmart.storage.keyed import KeyedTable
 from plaintmart.storage.warehouse import Warehouse
 
 # Where a row came from. It is null for a row that no hit has replaced, which so loses to any hit.
 _ORIGIN = {"run_at": "timestamp_ntz", "file_id": "bigint", "hit_index": "int"}
-_KEY = ["complaint_id"]
-
-CURRENT_COMPLAINTS = TableSpec(
-    "raw",
-    "current_complaints",
-    {**SCHEMAS["raw_complaints"], "complaint_id": "bigint", "action": "string", **_ORIGIN},
-    by_received_period("month"),
-)
+_KEY = "complaint_id"
+_COLUMNS = {**SCHEMAS["raw_complaints"], _KEY: "bigint", "action": "string", **_ORIGIN}
 
 
 class CurrentComplaints:
@@ -37,36 +32,40 @@ class CurrentComplaints:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = Table(warehouse, CURRENT_COMPLAINTS)
+        self._table = KeyedTable(warehouse, "current_complaints", _COLUMNS, _KEY, version=list(_ORIGIN))
 
     def read(self) -> DataFrame:
         """The current row of each complaint, and its ``action``."""
         return self._table.read().drop(*_ORIGIN)
 
-    def merge(self, exports: DataFrame, baseline: DataFrame | None = None) -> None:
-        """Merge the hits of all good files. Bad files and rows without a usable id are quarantined.
+    def seed(self, raw: DataFrame) -> CurrentComplaints:
+        """Give a new table its baseline. Of several raw rows with one id the greatest stays.
 
-        A new table starts from the raw rows of ``baseline``. They take part in its first merge, so
-        that history is written once. They carry no version: of several for one id, the greatest stays.
+        The id column alone tells which ids are repeated. Only their rows are sorted, and all others pass through.
         """
-        hits = newest_per_key(_keyed(read_hits(exports)), _KEY, list(_ORIGIN))
-        if baseline is not None and self._table.is_new:
-            self._warehouse.save("quarantine", "unkeyed_complaints", baseline.where(~has_usable_id()).hint("rebalance"))
-            kept = _keyed(baseline).withColumn("action", F.lit("kept"))
-            rows = _with_action(hits, kept).unionByName(kept, allowMissingColumns=True)
-        else:
-            rows = _with_action(hits, self._table.read().where(F.col("action") != "inserted"))
+        if self._table.is_new:
+            ids = count_by(_keyed(raw), F.col(_KEY).alias("repeated_id"), name="rows").where("rows > 1").drop("rows")
+            repeated = Lookup.measured(ids, "repeated_id")
+            marked = raw.join(repeated.for_join(), parse_id(_KEY) == F.col("repeated_id"), "left")
+            is_plain = has_usable_id() & F.isnull("repeated_id")
+            exceptions = checkpoint(marked.where(~is_plain))
+            unkeyed = exceptions.where(~has_usable_id()).drop("repeated_id")
+            self._warehouse.save("quarantine", "unkeyed_complaints", unkeyed.hint("rebalance"))
+
+            rows = _keyed(marked.where(is_plain)).union(newest_per_key(_keyed(exceptions), [_KEY], RAW_COLUMNS[1:]))
+            no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN.items()}
+            self._table.seed(rows.withColumns({"action": F.lit("kept"), **no_origin}))
+        return self
+
+    def merge(self, exports: DataFrame) -> None:
+        """Merge the hits of all good files. Bad files and rows without a usable id are quarantined."""
+        in_baseline = self._table.versions().where("action != 'inserted'").select(_KEY).distinct()
+        hits = newest_per_key(_keyed(read_hits(exports)), [_KEY], list(_ORIGIN))
+        rows = hits.join(in_baseline.withColumn("action", F.lit("updated")), _KEY, "left").fillna("inserted", "action")
         concurrently(
-            self._warehouse.spark,
-            lambda: vet_files(self._warehouse, exports, BAD_ID),
-            lambda: self._table.merge(rows, _KEY, version=list(_ORIGIN), ties=RAW_COLUMNS[1:]),
+            self._warehouse.spark, lambda: vet_files(self._warehouse, exports, BAD_ID), lambda: self._table.merge(rows)
         )
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.where(has_usable_id()).withColumn("complaint_id", parse_id("complaint_id"))
-
-
-def _with_action(hits: DataFrame, baseline: DataFrame) -> DataFrame:
-    known = baseline.select(*_KEY).distinct().withColumn("action", F.lit("updated"))
-    return hits.join(known, _KEY, "left").fillna("inserted", "action")

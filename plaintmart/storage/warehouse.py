@@ -65,6 +65,12 @@ class Warehouse:
         """Read a table that ``save`` wrote, in any session. A partitioned one may lack files, so give its schema."""
         return self.spark.read.load(self.path(namespace, table), "parquet", schema)
 
+    def refresh(self, namespace: str, table: str) -> None:
+        """Let the catalog, if it knows the table, see files that were added to it."""
+        name = f"{self.namespace(namespace)}.{table}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+
     def publish_view(self, namespace: str, view: str, query: str) -> str:
         """Create or redefine a view and return its name in the catalog."""
         name = f"{self.namespace(namespace)}.{view}"

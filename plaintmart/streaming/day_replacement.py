@@ -7,7 +7,7 @@ a ledger of verdicts, the files of every export, and each day's original rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,7 +46,7 @@ class DayReplacement:
         self._originals = Table(raw.warehouse, ORIGINAL_ROWS)
 
     def apply(self, exports: DataFrame, batch_id: int) -> None:
-        """Record the files, then rewrite the days that they concern."""
+        """Record the files, then rewrite the days whose winning export they change or add to."""
         concurrently(
             self._warehouse.spark,
             lambda: self._files.overwrite(of_batch(exports, batch_id)),
@@ -54,6 +54,7 @@ class DayReplacement:
         )
         days = self._standings(batch_id)
         self._save_originals([day for day in days if day.first_batch == batch_id], batch_id)
+        days = [day for day in days if day.winner != day.earlier_winner]
         fetched = self._fetched_rows([day for day in days if day.winner])
         restored = self._original_rows([day for day in days if not day.winner])
         self._raw.replace_days([day.request_day for day in days], fetched.unionByName(restored))
@@ -63,16 +64,25 @@ class DayReplacement:
         self._ledger.append(of_batch(judge_exports(vet_files(self._warehouse, exports, MISDATED)), batch_id))
 
     def _standings(self, batch_id: int) -> list[Row]:
-        """Per day of the batch: the batch that first met it, and the run and batches of its winning export."""
+        """Per day of the batch: the batch that first met it, and the run and batches of its winner, now and before."""
+
+        def winner(sound: str, batches: Column) -> Column:
+            return F.max_by(F.struct("run_at", batches.alias("batches")), F.when(F.col(sound), F.col("run_at")))
+
         return (
             self._ledger.read()
             .groupBy(*EXPORT_KEY)
-            .agg(F.bool_and("sound").alias("sound"), F.collect_set("batch_id").alias("batches"))
+            .agg(
+                F.bool_and("sound").alias("sound"),
+                F.bool_and(F.when(F.col("batch_id") < batch_id, F.col("sound"))).alias("was_sound"),
+                F.collect_set("batch_id").alias("batches"),
+            )
             .groupBy("request_day")
             .agg(
                 F.min(F.array_min("batches")).alias("first_batch"),
                 F.max(F.array_max("batches")).alias("last_batch"),
-                F.max_by(F.struct("run_at", "batches"), F.when(F.col("sound"), F.col("run_at"))).alias("winner"),
+                winner("sound", F.col("batches")).alias("winner"),
+                winner("was_sound", F.array_remove("batches", batch_id)).alias("earlier_winner"),
             )
             .where(F.col("last_batch") == batch_id)
             .collect()

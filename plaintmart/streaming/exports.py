@@ -14,7 +14,7 @@ from plaintmart.session import concurrently
 from plaintmart.sources.exports import BAD_ID, EXPORT_KEY, MISDATED, is_good_file, read_hits
 from plaintmart.storage.table import Files, Table, TableSpec
 from plaintmart.storage.warehouse import Warehouse
-from plaintmart.streaming.runner import batch_table, of_batch, start_stream
+from plaintmart.streaming.runner import MAX_STATE_PARTITIONS, batch_table, of_batch, start_stream
 
 STAGED_HITS = batch_table("staging", "staged_hits", {"file_id": "bigint", "hit_index": "int", **ENRICHED_SCHEMA})
 
@@ -42,7 +42,9 @@ def start_staging(warehouse: Warehouse, exports: DataFrame, every: str | None =
     return start_stream(warehouse, "staging", exports, write, every)
 
 
-def start_monthly_volume(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_monthly_volume(
+    warehouse: Warehouse, exports: DataFrame, every: str | None = None, max_state_partitions: int = MAX_STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep ``MONTHLY_VOLUME`` equal to the counts of each day's latest sound export.
 
     The state holds one tally per export and category, not the hits. The summary is derived from
@@ -66,7 +68,7 @@ def start_monthly_volume(warehouse: Warehouse, exports: DataFrame, every: str |
     def write(all_tallies: DataFrame, _: int) -> None:
         table.overwrite(_monthly_volume(all_tallies))
 
-    return start_stream(warehouse, "monthly_volume", tallies, write, every, output_mode="complete")
+    return start_stream(warehouse, "monthly_volume", tallies, write, every, "complete", max_state_partitions)
 
 
 def _monthly_volume(tallies: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from plaintmart.operators.frames import count_by
 from plaintmart.session import cached
 from plaintmart.storage.table import Files, Partitioning, Table, TableSpec
 from plaintmart.storage.warehouse import Warehouse
-from plaintmart.streaming.runner import start_stream
+from plaintmart.streaming.runner import MAX_STATE_PARTITIONS, start_stream
 
 WINDOW_WEEKS = 4
 
@@ -73,7 +73,12 @@ def fired_alerts(weekly_counts: DataFrame, rules: DataFrame, population: DataFra
 
 
 def start_threshold_alerts(
-    warehouse: Warehouse, raw: DataFrame, rules: DataFrame, population: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    rules: DataFrame,
+    population: DataFrame,
+    every: str | None = None,
+    max_state_partitions: int = MAX_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``ALERTS`` current. An alert whose week gains complaints is updated, not repeated."""
     table = Table(warehouse, ALERTS)
@@ -87,10 +92,12 @@ def start_threshold_alerts(
             alerts = fired_alerts(changed, rules, population)
             table.merge(alerts, ["rule_id", "state", "week_start"], version=["complaint_count"])
 
-    return start_stream(warehouse, "threshold_alerts", weekly_counts, write, every, output_mode="update")
+    return start_stream(warehouse, "threshold_alerts", weekly_counts, write, every, "update", max_state_partitions)
 
 
-def start_market_windows(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_market_windows(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, max_state_partitions: int = MAX_STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep ``MARKET_WINDOWS`` current: four-week counts per state and category, starting every Monday."""
     table = Table(warehouse, MARKET_WINDOWS)
     week = F.trunc("date_received", "week")
@@ -110,4 +117,4 @@ def start_market_windows(warehouse: Warehouse, raw: DataFrame, every: str | None
     def write(changed: DataFrame, _: int) -> None:
         table.merge(changed, ["window_start", "state", "product_category"], version=["complaint_count"])
 
-    return start_stream(warehouse, "market_windows", windows, write, every, output_mode="update")
+    return start_stream(warehouse, "market_windows", windows, write, every, "update", max_state_partitions)

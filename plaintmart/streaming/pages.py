@@ -9,23 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from plaintmart.functions.parsing import is_filled
 from plaintmart.pages.snapshot import fetched_pages
 from plaintmart.sources.inputs import SCHEMAS
-from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.keyed import KeyedTable
 from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.runner import start_stream
 
 
 class CurrentPages:
-    """The best known version of each page. A failed or older fetch never overwrites a good page.
+    """The best known version of each page. A failed or older fetch never overwrites a good page."""
 
-    Pages are spread over ``buckets`` partitions by URL, a number that is fixed when the table is
-    created. A batch rewrites only the buckets of its URLs.
-    """
-
-    def __init__(self, warehouse: Warehouse, buckets: int = 16):
-        fixed_buckets = warehouse.folder.remember("page_buckets", lambda: buckets)
+    def __init__(self, warehouse: Warehouse):
         columns = {**SCHEMAS["scraped_content"], "fetch_id": "bigint"}
-        by_url = Partitioning("bucket", lambda: F.pmod(F.xxhash64("url"), fixed_buckets))
-        self._table = Table(warehouse, TableSpec("raw", "current_pages", columns, by_url))
+        self._table = KeyedTable(warehouse, "current_pages", columns, "url", version=["scraped_at", "fetch_id"])
 
     def read(self) -> DataFrame:
         """One row per page."""
@@ -41,6 +35,6 @@ class CurrentPages:
         good = fetched_pages(fetches.where(is_filled("markdown"))).withColumnRenamed("fetched_at", "scraped_at")
 
         def write(batch: DataFrame, _: int) -> None:
-            self._table.merge(batch, ["url"], version=["scraped_at", "fetch_id"])
+            self._table.merge(batch)
 
         return start_stream(self._table.warehouse, "page_upserts", good, write, every)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintmart.loading.raw_table import RawTable
+from plaintmart.loading.reload import take_over
 from plaintmart.sources.inputs import read_input, stream_input
 from plaintmart.storage.table import Table
 from plaintmart.storage.warehouse import Warehouse
@@ -18,13 +18,18 @@ from plaintmart.streaming.pages import CurrentPages
 
 
 def incremental_stream(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    grain: str = "month",
 ) -> DataFrame:
     """Replace days of the stored raw table as their exports land.
 
     Each day with a sound export ends up holding the source rows of its latest one, however old the day is.
+    With the ``grain`` 'day', even an old day is replaced without its month.
     """
-    raw = RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
+    raw = take_over(Warehouse(spark, location), read_input(spark, data_dir, "raw_complaints"), grain)
     start_day_replacement(raw, stream_input(spark, data_dir, "api_exports", files_per_batch)).awaitTermination()
     return raw.read()
 

@@ -28,11 +28,13 @@ def start_stream(
     write_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
+    max_state_partitions: int = MAX_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the stream ``name``, or resume it from its checkpoint.
 
     It ends when it has caught up with the files at hand, unless ``every`` gives an interval such
-    as '5 minutes' at which to look for more. Streams that count use another ``output_mode`` than 'append'.
+    as '5 minutes' at which to look for more. Streams that count use another ``output_mode`` than 'append',
+    and keep their state in the session's shuffle partitions, up to ``max_state_partitions``.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -42,16 +44,16 @@ def start_stream(
         .foreachBatch(write_batch)
         .trigger(**trigger)
     )
-    with nullcontext() if output_mode == "append" else _few_state_partitions(rows.sparkSession):
+    with nullcontext() if output_mode == "append" else _few_state_partitions(rows.sparkSession, max_state_partitions):
         return writer.start()
 
 
 @contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+def _few_state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """A stream copies the session's shuffle partitions when it starts, and keeps that many for its state."""
     with _changing_setting:
         usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), most))
         try:
             yield
         finally:

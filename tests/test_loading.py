@@ -2,10 +2,12 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from plaintmart.functions.calendar import DayRange
+from plaintmart.loading import queries
 from plaintmart.loading.landing import Landing
 from plaintmart.loading.quarantine import BAD_FILES, REJECTED_HITS
 from plaintmart.loading.raw_table import RawTable
@@ -15,7 +17,7 @@ from plaintmart.loading.upsert import CurrentComplaints
 from plaintmart.sources.inputs import RAW_COLUMNS, read_input
 from plaintmart.storage.table import Table
 from plaintmart.verification import plain_sql
-from tests.builders import complaint, data_files, export_file, frame, values
+from tests.builders import add_file, complaint, data_files, export_file, frame, values
 from tests.comparison import assert_same_table, run_duckdb
 from tests.faults import restarted, stopping
 
@@ -86,6 +88,25 @@ def test_a_load_replaces_the_sound_days_of_its_window_and_can_be_repeated(wareho
     assert RawTable(restarted(warehouse)).grain == grain
 
 
+def test_the_named_load_leaves_the_files_of_all_other_days_alone(spark, location, tmp_path):
+    data_dir = add_file(tmp_path / "data", "raw_complaints", STORED)
+    queries.incremental_load(spark, add_file(tmp_path / "data", "api_exports", []), AS_OF, str(location))
+    before = data_files(location / "raw")
+
+    loaded = queries.incremental_load(spark, add_file(Path(data_dir), "api_exports", EXPORTS), AS_OF, str(location))
+
+    assert values(loaded, "complaint_id", "product") == LOADED
+    assert {file.parent.name[-10:] for file in before - data_files(location)} == {"2024-01-29", "2024-02-01"}
+
+
+def test_a_body_that_closes_its_own_envelope_cannot_clear_a_day(spark, raw):
+    # Deliberately corrupted text, made up for the test.
+    forged = export_file(1, RUN, "2024-02-01", '[],null],"complete":true} <html>junk')
+    raw.seed(frame(spark, "raw_complaints", [complaint(1, "2024-02-01")]))
+    load_complaints(raw, frame(spark, "api_exports", [forged]), AS_OF)
+    assert values(raw.read(), "complaint_id") == ["1"]
+
+
 def test_a_preview_shows_the_rows_of_the_load(stored, exports):
     assert values(preview_load(stored, exports, AS_OF), "complaint_id", "product") == LOADED
 
@@ -181,11 +202,13 @@ def test_a_replay_stopped_before_its_log_continues_with_the_unfinished_runs(spar
     assert_replayed(raw, replay_runs(raw, exports), odd_dir)
 
 
-def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, warehouse, odd_dir):
+def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, warehouse, location, odd_dir):
     stored, exports = read_input(spark, odd_dir, "raw_complaints"), read_input(spark, odd_dir, "api_exports")
-    CurrentComplaints(warehouse).merge(exports.where("run_at > '2026-08-10'"), baseline=stored)
-    complaints = CurrentComplaints(restarted(warehouse))
-    complaints.merge(exports, baseline=stored)
+    CurrentComplaints(warehouse).seed(stored).merge(exports.where("run_at > '2026-08-10'"))
+    files = data_files(location / "raw")
+    complaints = CurrentComplaints(restarted(warehouse)).seed(stored)
+    complaints.merge(exports)
+    assert files < data_files(location / "raw")
 
     def count(statement: str, condition: str = "true") -> int:
         return run_duckdb(odd_dir, f"{plain_sql(statement)} WHERE {condition}").num_rows

@@ -1,5 +1,7 @@
 """Streams under several batches, other arrival orders and restarts."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,12 +9,13 @@ from plaintmart.catalog import queries_of
 from plaintmart.loading.quarantine import BAD_FILES, REJECTED_HITS
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.sources.inputs import SCHEMAS, stream_input
+from plaintmart.storage.keyed import KeyedTable
 from plaintmart.storage.table import Table
 from plaintmart.streaming import queries
 from plaintmart.streaming.exports import STAGED_HITS, start_staging
 from plaintmart.streaming.runner import MAX_STATE_PARTITIONS
 from plaintmart.verification import plain_sql
-from tests.builders import add_file, complaint, data_files, export_file, values
+from tests.builders import add_file, complaint, data_files, export_file, fetch, values
 from tests.comparison import assert_same_table, run_duckdb
 from tests.faults import restarted, stopping
 
@@ -23,7 +26,7 @@ STREAMS = {
     "stream_monthly_volume": ("api_exports", Table, "overwrite"),
     "stream_threshold_alerts": ("raw_complaints", Table, "merge"),
     "stream_market_windows": ("raw_complaints", Table, "merge"),
-    "stream_page_upsert": ("scrape_results", Table, "merge"),
+    "stream_page_upsert": ("scrape_results", KeyedTable, "merge"),
 }
 
 
@@ -60,6 +63,34 @@ def test_a_late_bad_file_takes_a_day_back_step_by_step(spark, location, tmp_path
         assert values(queries.stream_monthly_volume(spark, data_dir, str(location)), "complaint_count") == counts
 
 
+def test_a_superseded_export_writes_nothing_and_a_new_one_only_its_day(spark, location, tmp_path):
+    def files_after(*arriving: dict) -> set:
+        data_dir = add_file(tmp_path / "data", "api_exports", arriving)
+        queries.incremental_stream(spark, data_dir, str(location), grain="day")
+        return data_files(location / "raw")
+
+    stored_days = ("2024-01-04", "2024-01-05", "2025-01-01")
+    add_file(tmp_path / "data", "raw_complaints", [complaint(1, day) for day in stored_days])
+    first = files_after(export_file(1, "2024-02-02", "2024-01-05", [complaint(2)]))
+    older, unsound = export_file(2, "2024-02-01", "2024-01-05", []), export_file(3, "2024-02-03", "2024-01-05", "[")
+    assert files_after(older, unsound) == first
+    changed = first ^ files_after(export_file(4, "2024-02-02", "2024-01-05", [complaint(3)]))
+    assert {file.parent.name for file in changed} == {"received_period=2024-01-05"}
+
+
+def test_a_batch_of_pages_leaves_the_stored_files_untouched(spark, location, tmp_path):
+    stored = [{"url": f"u{n}", "title": "", "markdown": "old", "scraped_at": datetime(2026, 1, 2)} for n in range(100)]
+    add_file(tmp_path / "data", "scraped_content", stored)
+    queries.stream_page_upsert(spark, add_file(tmp_path / "data", "scrape_results", []), str(location))
+    before = data_files(location)
+
+    fetches = [fetch(n, f"2026-01-0{1 + n % 3}", f"u{n}", "new") for n in range(70, 130)]
+    pages = queries.stream_page_upsert(spark, add_file(tmp_path / "data", "scrape_results", fetches), str(location))
+
+    assert before < data_files(location)
+    assert values(pages, "markdown") == ["new"] * 50 + ["old"] * 80
+
+
 def test_a_running_stream_quarantines_what_it_cannot_use_and_goes_on(spark, warehouse, tmp_path):
     data_dir = add_file(tmp_path / "data", "api_exports", [export_file(1, "2024-01-06", "2024-01-05", "<html>")])
     stream = start_staging(warehouse, stream_input(spark, data_dir, "api_exports"), every="1 second")
