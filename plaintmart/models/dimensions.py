@@ -59,7 +59,7 @@ def with_members(staged: DataFrame) -> DataFrame:
         detail: F.when(F.isnotnull(main), F.coalesce(detail, F.lit(UNKNOWN)))
         for main, detail in (PRODUCT.natural_key, ISSUE.natural_key)
     }
-    return staged.withColumns(details).withColumnsRenamed({"company": "company_name", "state": "state_abbrev"})
+    return staged.withColumns({**details, "company_name": F.col("company"), "state_abbrev": F.col("state")})
 
 
 def date_spine(spark: SparkSession, days: DayRange, name: str) -> DataFrame:

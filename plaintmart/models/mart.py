@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange, date_attributes, date_key
 from plaintmart.models.dimensions import (
+    COMPANY,
     DIMENSION_KEYS,
     GEOGRAPHY,
     MEMBER_DIMENSIONS,
     PRODUCT,
     all_dimensions,
+    date_dimension,
+    member_dimensions,
     with_members,
 )
 from plaintmart.operators.frames import union_all
@@ -34,7 +37,7 @@ _FACT_DETAILS = {
 }
 FACT_SCHEMA = {"complaint_id": "bigint", **dict.fromkeys(DIMENSION_KEYS.values(), "int"), **_FACT_DETAILS}
 
-# The year of the date key, by which the fact is partitioned in storage.
+# The year of the date key. In a stored fact, it follows from the partition.
 FACT_YEAR = "received_year"
 
 # What each dimension adds to a wide row. Reports don't use the issue dimension.
@@ -80,16 +83,29 @@ class Mart:
 
 
 def build_mart(staged: DataFrame, calendar: DayRange) -> Mart:
-    """Build the dimensions now and declare the fact on them: exactly one row per staged row.
-
-    The date key follows from the date itself, so only four of the five keys take a join.
-    """
+    """Build the dimensions now and declare the fact on them: exactly one row per staged row."""
     dimensions = all_dimensions(staged, calendar)
-    fact = _with_calendar_day(with_members(staged), calendar)
+    fact = resolve_keys(staged, dimensions, calendar)
+    return Mart(dimensions, fact.selectExpr(*FACT_SCHEMA, f"year(full_date) AS {FACT_YEAR}"))
+
+
+def resolve_keys(staged: DataFrame, dimensions: Mapping[str, Lookup], calendar: DayRange) -> DataFrame:
+    """The staged rows with their five keys. The date key follows from the date itself, so it takes no join."""
+    keyed = _with_calendar_day(with_members(staged), calendar).withColumn("date_key", date_key("full_date"))
     for dimension in MEMBER_DIMENSIONS:
-        fact = fact.join(dimensions[dimension.name].for_join(), list(dimension.natural_key), "left")
-    fact = fact.withColumns({"date_key": date_key("full_date"), FACT_YEAR: F.year("full_date")})
-    return Mart(dimensions, fact.selectExpr(*FACT_SCHEMA, FACT_YEAR))
+        keys = dimensions[dimension.name].for_join().select(dimension.key, *dimension.natural_key)
+        keyed = keyed.join(keys, list(dimension.natural_key), "left")
+    return keyed
+
+
+def build_star(staged: DataFrame, calendar: DayRange) -> DataFrame:
+    """The rows of ``build_mart(staged, calendar).star()``, joining each dimension once, by its natural key."""
+    wanted = (PRODUCT, COMPANY, GEOGRAPHY)
+    days = date_dimension(staged.sparkSession, calendar)
+    wide = _with_calendar_day(with_members(staged), calendar).join(days.for_join(), "full_date", "left")
+    for dimension, members in zip(wanted, member_dimensions(staged, wanted).values(), strict=True):
+        wide = wide.join(members.for_join(), list(dimension.natural_key), "left")
+    return wide.selectExpr(*_star_columns(_STAR_DIMENSIONS))
 
 
 def live_star(staged: DataFrame, calendar: DayRange, carry: Sequence[str] = ()) -> DataFrame:

@@ -6,18 +6,26 @@ goes live with one note, so a stop midway leaves the previous build in service.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaintmart.models.mart import FACT, FACT_SCHEMA, FACT_YEAR, TABLE_KEYS, Mart
-from plaintmart.operators.frames import ddl
+from plaintmart.operators.frames import Columns, ddl
 from plaintmart.operators.lookups import Lookup
 from plaintmart.session import concurrently
-from plaintmart.storage.warehouse import Warehouse
+from plaintmart.storage.table import Partitioning, Table, TableSpec
+from plaintmart.storage.warehouse import COMPRESSION, Warehouse
+
+# By how the fact is partitioned: the date key is divided by this to name a partition.
+FACT_GRAINS = {"year": 10_000, "month": 100}
+
+# What stands for a missing date key, and names the partition of such facts.
+UNDATED_PERIOD = 0
 
 _NAMESPACES = ("mart_blue", "mart_green")
 
@@ -27,18 +35,95 @@ class _Build:
     number: int
     namespace: str
     dimension_bytes: dict[str, int]
-
-
-def store_mart(warehouse: Warehouse, mart: Mart) -> Mart:
+    grain: str = "year"
+
+    @property
+    def period(self) -> str:
+        return f"received_{self.grain}"
+
+    @property
+    def fact_columns(self) -> Columns:
+        return {**FACT_SCHEMA, self.period: "int"}
+
+    def with_period(self, fact: DataFrame) -> DataFrame:
+        period = f"int(coalesce(date_key div {FACT_GRAINS[self.grain]}, {UNDATED_PERIOD})) AS {self.period}"
+        return fact.selectExpr(*FACT_SCHEMA, period)
+
+    def with_year(self, stored: DataFrame) -> DataFrame:
+        year = f"int(nullif({self.period}, {UNDATED_PERIOD}) div {10_000 // FACT_GRAINS[self.grain]}) AS {FACT_YEAR}"
+        return stored.selectExpr(*FACT_SCHEMA, year)
+
+
+class LiveBuild:
+    """The build that is in service, for reading it or for the one job that updates it in place."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._build = warehouse, _live_build(warehouse)
+        if self._build is None:
+            raise LookupError(f"No mart has been published in {warehouse.path()}.")
+        self._sizes_note, self._update_note = (f"builds/{self._build.number}/{name}" for name in ("sizes", "update"))
+
+    def open(self) -> Mart:
+        """The tables as they are now."""
+        build, load = self._build, partial(self._warehouse.load, self._build.namespace)
+        sizes = self._warehouse.folder.read_note(self._sizes_note) or build.dimension_bytes
+        dimensions = {name: Lookup(load(name), size_bytes) for name, size_bytes in sizes.items()}
+        return Mart(dimensions, build.with_year(load(FACT, ddl(build.fact_columns))))
+
+    def begin_update(self, describe: Callable[[], Any]) -> Any:
+        """What ``describe`` says of the build now, or said when an update began that has not ended."""
+        return self._warehouse.folder.remember(self._update_note, describe)
+
+    def end_update(self) -> None:
+        """Let the next update start from the build as it is now."""
+        self._warehouse.folder.write_note(self._update_note, None)
+
+    def add_members(self, dimension: str, rows: DataFrame) -> None:
+        """Append rows to a dimension."""
+        warehouse, namespace = self._warehouse, self._build.namespace
+        rows.hint("rebalance").write.parquet(warehouse.path(namespace, dimension), "append", compression=COMPRESSION)
+        warehouse.refresh(namespace, dimension)
+
+    def note_sizes(self, dimension_bytes: Mapping[str, int]) -> None:
+        """Keep the sizes by which joins decide whether to broadcast."""
+        sizes = {name: dimension_bytes[name] for name in self._build.dimension_bytes}
+        self._warehouse.folder.write_note(self._sizes_note, sizes)
+
+    def replace_facts(self, date_keys: Collection[int], facts: DataFrame) -> None:
+        """Let ``facts`` stand in place of those with these date keys, ``UNDATED_PERIOD`` meaning none."""
+        table = self._fact_table()
+        if periods := {key // FACT_GRAINS[self._build.grain] for key in date_keys}:
+            stays = f"coalesce(date_key, {UNDATED_PERIOD}) NOT IN ({', '.join(map(str, sorted(date_keys)))})"
+            kept = table.read(periods).where(stays)
+            table.replace(kept.union(self._build.with_period(facts)), {str(period) for period in periods})
+
+    def settle(self) -> None:
+        """Finish a replacement of facts that was cut off, so that it can never reach a later build."""
+        if self._warehouse.folder.read_note(self._update_note):
+            self._fact_table()
+
+    def _fact_table(self) -> Table:
+        build, warehouse = self._build, self._warehouse
+        # A build declares its tables for being overwritten whole. Declaring one anew leaves its files alone.
+        warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.namespace(build.namespace)}.{FACT}")
+        return Table(warehouse, TableSpec(build.namespace, FACT, build.fact_columns, Partitioning(build.period)))
+
+
+def store_mart(warehouse: Warehouse, mart: Mart, grain: str = "year") -> Mart:
     """Write the five dimensions, then the fact, and make them the live build. Returns it as stored.
 
-    For SQL clients, the views of the ``mart`` namespace point at the live tables.
+    The fact is partitioned by 'year', or by 'month' for a mart that will be updated in place. For SQL
+    clients, the views of the ``mart`` namespace point at the live tables.
     """
-    live = _live_build(warehouse)
+    if grain not in FACT_GRAINS:
+        raise ValueError(f"The grain is one of {', '.join(FACT_GRAINS)}, not {grain!r}.")
+    if live := _live_build(warehouse):
+        LiveBuild(warehouse).settle()
     build = _Build(
         number=live.number + 1 if live else 1,
         namespace=next(name for name in _NAMESPACES if not live or name != live.namespace),
         dimension_bytes={name: lookup.size_bytes for name, lookup in mart.dimensions.items()},
+        grain=grain,
     )
 
     def save_dimension(name: str) -> tuple[str, Lookup]:
@@ -46,24 +131,29 @@ def store_mart(warehouse: Warehouse, mart: Mart) -> Mart:
         return name, Lookup(rows, build.dimension_bytes[name])
 
     dimensions = dict(concurrently(warehouse.spark, *(partial(save_dimension, name) for name in mart.dimensions)))
-    # A split of the raw table spans few years, so the fact gets large files without a shuffle.
-    stored = Mart(dimensions, warehouse.save(build.namespace, FACT, mart.fact_with_year, partition_by=FACT_YEAR))
+    # A split of the raw table spans few periods, so the fact gets large files without a shuffle.
+    fact = warehouse.save(build.namespace, FACT, build.with_period(mart.fact), partition_by=build.period)
 
     warehouse.folder.write_note(f"builds/{build.namespace}", asdict(build))
     for name in TABLE_KEYS:
         columns = ", ".join(FACT_SCHEMA) if name == FACT else "*"
         warehouse.publish_view("mart", name, f"SELECT {columns} FROM {warehouse.namespace(build.namespace)}.{name}")
-    return stored
+    return Mart(dimensions, build.with_year(fact))
+
+
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether a build is live."""
+    return _live_build(warehouse) is not None
 
 
 def open_mart(warehouse: Warehouse) -> Mart:
     """The live build. It stays readable during the next build, and is overwritten by the one after."""
-    build = _live_build(warehouse)
-    if build is None:
-        raise LookupError(f"No mart has been published in {warehouse.path()}.")
-    load = partial(warehouse.load, build.namespace)
-    dimensions = {name: Lookup(load(name), size_bytes) for name, size_bytes in build.dimension_bytes.items()}
-    return Mart(dimensions, load(FACT, ddl({**FACT_SCHEMA, FACT_YEAR: "int"})))
+    return LiveBuild(warehouse).open()
+
+
+def live_or_new_mart(warehouse: Warehouse, build: Callable[[], Mart], grain: str = "year") -> Mart:
+    """The live build. Only if there is none is ``build`` called, and its mart published."""
+    return open_mart(warehouse) if is_published(warehouse) else store_mart(warehouse, build(), grain)
 
 
 def run_sql(mart: Mart, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

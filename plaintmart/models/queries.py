@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
 from plaintmart.models import dimensions
-from plaintmart.models.mart import Mart, build_mart, describe_mart, live_star
-from plaintmart.models.publishing import run_sql, store_mart
+from plaintmart.models.mart import Mart, build_mart, build_star, describe_mart, live_star
+from plaintmart.models.publishing import live_or_new_mart, run_sql, store_mart
 from plaintmart.models.staging import enrich, stage
 from plaintmart.operators.frames import count_by, fill_grid
 from plaintmart.sources.inputs import read_input
@@ -108,7 +108,7 @@ def star_join(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFr
 
     A null key leaves that dimension's columns null, so a complaint without a product has no category.
     """
-    return _mart(spark, data_dir, as_of).star()
+    return build_star(stg_complaints(spark, data_dir), calendar_until(as_of))
 
 
 def live_star_rows(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -132,5 +132,9 @@ def query_mart(
     as_of: date = AS_OF,
     location: str | None = None,
 ) -> DataFrame:
-    """Store the mart and run parameterised SQL on it: by default, issues by region within a date range."""
-    return run_sql(store_mart(Warehouse(spark, location), _mart(spark, data_dir, as_of)), query, parameters)
+    """Run parameterised SQL on the published mart: by default, issues by region within a date range.
+
+    The mart is built first only if none is live at ``location``.
+    """
+    mart = live_or_new_mart(Warehouse(spark, location), lambda: _mart(spark, data_dir, as_of))
+    return run_sql(mart, query, parameters)

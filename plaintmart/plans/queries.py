@@ -13,12 +13,14 @@ from plaintmart.dashboard.selection import Selection
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
 from plaintmart.loading.raw_table import RawTable
-from plaintmart.loading.reload import load_complaints, preview_load
+from plaintmart.loading.reload import load_complaints, preview_load, take_over
 from plaintmart.models.dimensions import DIMENSION_KEYS, all_dimensions, member_dimensions
 from plaintmart.models.drift import key_drift
 from plaintmart.models.mart import build_mart
+from plaintmart.models.publishing import live_or_new_mart
 from plaintmart.models.queries import stg_complaints
 from plaintmart.models.staging import publish_staging_views, stage
+from plaintmart.models.updating import update_mart
 from plaintmart.operators.frames import union_all
 from plaintmart.operators.lookups import Lookup
 from plaintmart.plans.refresh import refresh
@@ -29,26 +31,42 @@ from plaintmart.sources.inputs import read_input
 from plaintmart.storage.warehouse import Warehouse
 
 
-def _stored_raw(spark: SparkSession, data_dir: str, location: str | None) -> RawTable:
-    return RawTable(Warehouse(spark, location)).seed(read_input(spark, data_dir, "raw_complaints"))
+def _stored_raw(spark: SparkSession, data_dir: str, location: str | None, grain: str = "month") -> RawTable:
+    return take_over(Warehouse(spark, location), read_input(spark, data_dir, "raw_complaints"), grain)
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    location: str | None = None,
+    strict: bool = False,
+    grain: str = "month",
 ) -> DataFrame:
     """Run the scheduled job: load the exports, rebuild the models and run the checks.
 
     One row per relation, with its size, its checks by status and ``run_ok``. A new warehouse starts
     from the folder's raw table. A check in error is logged and recorded in the warehouse; with
-    ``strict`` it also raises ``ChecksFailedError``. The new tables are live either way.
+    ``strict`` it also raises ``ChecksFailedError``, which carries these rows. The new tables are live either way.
     """
-    raw = _stored_raw(spark, data_dir, location)
+    raw = _stored_raw(spark, data_dir, location, grain)
     run = refresh(raw, read_input(spark, data_dir, "api_exports"), as_of)
     if strict:
-        run.checks.raise_on_error()
+        run.checks.raise_on_error(run.summary())
     return run.summary()
 
 
+def incremental_mart(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
+    """Load the exports and carry them into the published mart without rebuilding it. Returns the stored fact.
+
+    Members keep their keys, and new ones follow the highest. A warehouse without a mart publishes one first.
+    """
+    raw = _stored_raw(spark, data_dir, location)
+    live_or_new_mart(raw.warehouse, lambda: build_mart(stage(raw.read()), calendar_until(as_of)), grain="month")
+    load = load_complaints(raw, read_input(spark, data_dir, "api_exports"), as_of)
+    return update_mart(raw, load.days_replaced, as_of).fact
+
+
 def dashboard_after_load(
     spark: SparkSession,
     data_dir: str,
@@ -58,10 +76,11 @@ def dashboard_after_load(
 ) -> DataFrame:
     """Load the exports and answer the whole dashboard from a rollup, without rebuilding the mart.
 
-    The rows are those that ``dashboard_refresh`` would give after the load. Run again in the same
-    warehouse, it counts only the partitions of the raw table that have changed.
+    The rows are those that ``dashboard_refresh`` would give after the load. The rollup is brought up to
+    date before the load too, so that afterwards only the reloaded days are counted.
     """
     raw = _stored_raw(spark, data_dir, location)
+    update_rollup(raw, as_of)
     load_complaints(raw, read_input(spark, data_dir, "api_exports"), as_of)
     update_rollup(raw, as_of)
     return rollup_panels(raw.warehouse, selection)

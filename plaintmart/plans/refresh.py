@@ -55,10 +55,10 @@ def refresh(raw: RawTable, exports: DataFrame, as_of: date) -> Refresh:
     return Refresh(load, models, check_models(raw.warehouse, models, as_of))
 
 
-def publish_models(raw: RawTable, as_of: date) -> Models:
+def publish_models(raw: RawTable, as_of: date, fact_grain: str = "year") -> Models:
     """Publish both views and a new build of the mart. Returns them by name, with the raw table."""
     sources = _sources_of_mart(raw)
-    mart = store_mart(raw.warehouse, build_mart(sources[STAGED], calendar_until(as_of)))
+    mart = store_mart(raw.warehouse, build_mart(sources[STAGED], calendar_until(as_of)), fact_grain)
     return {**sources, **mart.tables}
 
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from enum import StrEnum
-from itertools import chain
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintmart.operators.frames import literal_rows, union_all
+from plaintmart.operators.frames import count_by, literal_rows, union_all
+from plaintmart.session import concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,11 @@ RESULT_COLUMNS = {
 
 
 class ChecksFailedError(RuntimeError):
-    """At least one check of severity 'error' found failures."""
+    """At least one check of severity 'error' found failures. ``report`` holds the rows that the job would return."""
+
+    def __init__(self, errors: Sequence[str], report: DataFrame):
+        super().__init__(f"Data checks failed: {', '.join(errors)}")
+        self.report = report
 
 
 class Kind(StrEnum):
@@ -40,15 +45,6 @@ class Kind(StrEnum):
     RELATIONSHIPS = "relationships"
 
 
-# Which figure of a check's tally is its number of failures.
-_FAILURES = {
-    Kind.NOT_NULL: "unmatched_rows",
-    Kind.UNIQUE: "repeated_values",
-    Kind.ACCEPTED_VALUES: "distinct_values",
-    Kind.RELATIONSHIPS: "unmatched_rows",
-}
-
-
 @dataclass(frozen=True)
 class Check:
     """One demand on one column. With ``severity`` 'warn' a failure does not fail the run.
@@ -76,10 +72,6 @@ class Check:
         return F.isnotnull(self.column)
 
 
-# What a tally is kept for: a check, or a model whose rows are counted.
-_Subject = Check | str
-
-
 @dataclass(frozen=True)
 class CheckResults:
     """One row of ``RESULT_COLUMNS`` per check, the names of those in error, and the size of each model."""
@@ -93,74 +85,117 @@ class CheckResults:
         """Whether the run may count as successful. Warnings don't matter here."""
         return not self.errors
 
-    def raise_on_error(self) -> None:
-        """Fail the job, for its scheduler to see, if a check is in error."""
+    def raise_on_error(self, report: DataFrame | None = None) -> None:
+        """Fail the job, for its scheduler to see, if a check is in error. The error carries ``report``, or the rows."""
         if self.errors:
-            raise ChecksFailedError(f"Data checks failed: {', '.join(self.errors)}")
+            raise ChecksFailedError(self.errors, self.rows if report is None else report)
+
+
+def share_scans(models: Models, checks: Iterable[Check], same_rows: Collection[str] = ()) -> dict[str, list[Check]]:
+    """The checks by the model whose scan serves them.
+
+    The models in ``same_rows`` differ only in their columns. The first of them that has all the columns which
+    their checks read serves those checks together.
+    """
+    checks = list(checks)
+    needed = {check.column for check in checks if check.model in same_rows}
+    shared = next((name for name in same_rows if name in models and needed <= set(models[name].columns)), None)
+    by_scan: dict[str, list[Check]] = {}
+    for check in checks:
+        by_scan.setdefault(shared if shared and check.model in same_rows else check.model, []).append(check)
+    return by_scan
 
 
-def run_checks(models: Models, checks: Sequence[Check], extended_by: Mapping[str, str] | None = None) -> CheckResults:
-    """Run every check, whatever the others find, and count each model's rows in the same scan.
+def run_checks(models: Models, checks: Sequence[Check], same_rows: Collection[str] = ()) -> CheckResults:
+    """Run every check, whatever the others find, and count each model's rows.
 
-    ``failures`` counts rows for not-null and relationship checks, and distinct values for the others.
-    A model that is ``extended_by`` another, which only adds columns to it, is checked in that one's scan.
+    ``failures`` counts rows for not-null and relationship checks, and distinct values for the others. Three
+    aggregates run side by side: one judges rows by themselves, one finds repeated values, and one keys
+    without a parent. Values keep their types, and each scan reads only the columns of its own checks.
     """
-    scan_of = {name: (extended_by or {}).get(name, name) for name in models}
-    scanned = {check: replace(check, model=scan_of[check.model], parent=scan_of.get(check.parent)) for check in checks}
-    scans = {name: models[name] for name in scan_of.values()}
-    tallies = _tally(scans, [*scans, *dict.fromkeys(scanned.values())])
 
-    def figure(subject: _Subject, name: str) -> int:
-        return tallies[subject][name] if subject in tallies else 0
+    def scans(*kinds: Kind) -> dict[str, list[Check]]:
+        return share_scans(models, (check for check in checks if check.kind in kinds), same_rows)
+
+    by_row = scans(Kind.NOT_NULL, Kind.ACCEPTED_VALUES)
+    shared = next((name for name in by_row if name in same_rows), None)
+    counted_as = {name: shared if shared and name in same_rows else name for name in models}
+    spark = next(iter(models.values())).sparkSession
+    tallies = concurrently(
+        spark,
+        partial(_judge_rows, models, {name: [] for name in counted_as.values()} | by_row),
+        partial(_count_repeats, models, scans(Kind.UNIQUE)),
+        partial(_count_orphans, models, scans(Kind.RELATIONSHIPS)),
+    )
+    figures = {subject: figure for tally in tallies for subject, figure in tally.items()}
 
     rows, errors = [], []
     for check in checks:
-        failures = figure(scanned[check], _FAILURES[check.kind])
+        failures = figures.get(check, 0)
         status = check.severity if failures else "pass"
         rows.append((check.model, check.column, check.kind.value, check.severity, failures, status))
         if failures:
             logger.log(logging.ERROR if status == "error" else logging.WARNING, "%s: %d failures", check, failures)
         if status == "error":
             errors.append(str(check))
-    spark = next(iter(models.values())).sparkSession
-    row_counts = {name: figure(scan, "unmatched_rows") for name, scan in scan_of.items()}
+    row_counts = {name: figures[scan] for name, scan in counted_as.items()}
     return CheckResults(literal_rows(spark, RESULT_COLUMNS, rows), tuple(errors), row_counts)
 
 
-def _tally(models: Models, subjects: Sequence[_Subject]) -> dict[_Subject, Row]:
-    """The figures of all subjects from one aggregation, which merges equal values before the shuffle."""
-    tallies = (
-        union_all(rows.select(_evidence(name, subjects)) for name, rows in models.items())
-        .where(F.isnotnull("value"))
-        .groupBy("subject", "value")
-        .agg(F.count_if(~F.col("is_parent")).alias("records"), F.bool_or("is_parent").alias("has_parent"))
-        .groupBy("subject")
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.count_if(F.col("records") > 1).alias("repeated_values"),
-            F.sum(F.when(F.col("has_parent"), 0).otherwise(F.col("records"))).alias("unmatched_rows"),
-        )
-    )
-    return {subjects[tally.subject]: tally for tally in tallies.collect()}
-
-
-def _evidence(model: str, subjects: Sequence[_Subject]) -> Column:
-    """Turns a row of ``model`` into one ``value`` for each subject that it bears on.
-
-    A parent hands in its keys under its child's check, so relationships need no join.
-    """
-    cells = []
-    for number, subject in enumerate(subjects):
-        if subject == model:
-            cells.append((number, False, F.lit("")))
-        if isinstance(subject, Check) and subject.model == model:
-            cells.append((number, False, _suspect_value(subject)))
-        if isinstance(subject, Check) and subject.parent == model:
-            cells.append((number, True, F.col(subject.column)))
-    rows = ((F.lit(number), F.lit(is_parent), value.cast("string")) for number, is_parent, value in cells)
-    return F.stack(F.lit(len(cells)), *chain.from_iterable(rows)).alias("subject", "is_parent", "value")
-
-
-def _suspect_value(check: Check) -> Column:
-    """What a row hands in for a check, or null if it cannot fail it."""
-    return F.when(check.is_suspect(), F.lit("") if check.kind is Kind.NOT_NULL else F.col(check.column))
+def _judge_rows(models: Models, scans: Mapping[str, Sequence[Check]]) -> dict[Check | str, int]:
+    """Each model's number of rows under its name, and the nulls or distinct unaccepted values under each check."""
+
+    def tally(name: str) -> DataFrame:
+        strays, nulls, totals = [], [], [F.sum("rows")]
+        for number, check in enumerate(scans[name]):
+            if check.kind is Kind.NOT_NULL:
+                nulls.append(F.count_if(check.is_suspect()).alias(f"found_{number}"))
+                totals.append(F.sum(f"found_{number}"))
+            else:
+                strays.append(F.when(check.is_suspect(), F.col(check.column)).alias(f"found_{number}"))
+                totals.append(F.count_distinct(f"found_{number}"))
+        counted = models[name].groupBy(*strays).agg(F.count("*").alias("rows"), *nulls)
+        return counted.select(F.lit(name), F.array(*map(F.zeroifnull, totals))).toDF("name", "figures")
+
+    figures: dict[Check | str, int] = {}
+    for name, own in union_all(map(tally, scans)).collect():
+        figures.update(zip([name, *scans[name]], own, strict=True))
+    return figures
+
+
+def _count_repeats(models: Models, scans: Mapping[str, Sequence[Check]]) -> dict[Check, int]:
+    """The checks of one column in one scan share their tally, and all columns of one type share a shuffle."""
+    figures = {}
+    for alike in _by_type(models, scans):
+        subject_of = {check: (name, check.column) for name, own in alike.items() for check in own}
+        subjects = list(dict.fromkeys(subject_of.values()))
+        counts = count_by(_numbered_columns(models, subjects).dropna(), "subject", "value", name="rows")
+        repeats = dict(count_by(counts.where("rows > 1"), "subject").collect())
+        figures |= {check: repeats.get(subjects.index(subject), 0) for check, subject in subject_of.items()}
+    return figures
+
+
+def _count_orphans(models: Models, scans: Mapping[str, Sequence[Check]]) -> dict[Check, int]:
+    """A scan counts its rows by key, and only these counts meet the parents."""
+    figures = {}
+    for name, own in (scan for alike in _by_type(models, scans) for scan in alike.items()):
+        keys = models[name].select(F.posexplode(F.array(*(check.column for check in own))).alias("subject", "value"))
+        parents = _numbered_columns(models, [(check.parent, check.column) for check in own])
+        orphans = count_by(keys.dropna(), *keys.columns, name="rows").join(parents, keys.columns, "left_anti")
+        figures |= {own[subject]: rows for subject, rows in orphans.groupBy("subject").sum("rows").collect()}
+    return figures
+
+
+def _numbered_columns(models: Models, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Columns of several models below each other as ``value``, each with its place in the list as ``subject``."""
+    parts = (models[name].select(F.lit(number), column) for number, (name, column) in enumerate(columns))
+    return union_all(part.toDF("subject", "value") for part in parts)
+
+
+def _by_type(models: Models, scans: Mapping[str, Sequence[Check]]) -> Iterable[dict[str, list[Check]]]:
+    """The ``scans``, split by the type of the checked column."""
+    split: dict[str, dict[str, list[Check]]] = {}
+    for name, own in scans.items():
+        for check in own:
+            split.setdefault(dict(models[name].dtypes)[check.column], {}).setdefault(name, []).append(check)
+    return split.values()

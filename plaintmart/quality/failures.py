@@ -2,41 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintmart.operators.frames import count_by, union_all
 from plaintmart.operators.lookups import Lookup
-from plaintmart.quality.checks import Check, Kind, Models
+from plaintmart.quality.checks import Check, Kind, Models, share_scans
 
 
-def null_rows(models: Models, checks: Iterable[Check], row_id: str) -> DataFrame:
+def null_rows(models: Models, checks: Iterable[Check], row_id: str, same_rows: Collection[str] = ()) -> DataFrame:
     """One row per not-null check and failing row, traced by ``row_id`` where the model has that column."""
-    not_null = [check for check in checks if check.kind is Kind.NOT_NULL]
     failing = []
-    for model in dict.fromkeys(check.model for check in not_null):
-        rows, own = models[model], [check for check in not_null if check.model == model]
-        cells = [cell for check in own for cell in (F.lit(check.column), F.lit(check.severity), check.is_suspect())]
-        failing.append(
-            rows.where(F.array_contains(F.array(*(check.is_suspect() for check in own)), True)).select(
-                F.lit(model).alias("model"),
-                F.stack(F.lit(len(own)), *cells).alias("column_name", "severity", "fails"),
-                row_id if row_id in rows.columns else F.lit(None).alias(row_id),
-            )
-        )
-    return union_all(failing).where("fails").drop("fails")
-
-
-def repeated_values(models: Models, checks: Iterable[Check]) -> DataFrame:
+    for name, own in share_scans(models, (check for check in checks if check.kind is Kind.NOT_NULL), same_rows).items():
+        described = (F.when(check.is_suspect(), F.lit([check.model, check.column, check.severity])) for check in own)
+        traced = F.col(row_id) if row_id in models[name].columns else F.lit(None)
+        rows = models[name].where(reduce(or_, (check.is_suspect() for check in own)))
+        failing.append(rows.select(F.explode(F.array(*described)).alias("check"), traced.alias(row_id)))
+    named = (F.col("check")[n].alias(name) for n, name in enumerate(("model", "column_name", "severity")))
+    return union_all(failing).where(F.isnotnull("check")).select(*named, row_id)
+
+
+def repeated_values(models: Models, checks: Iterable[Check], same_rows: Collection[str] = ()) -> DataFrame:
     """One row per unique check and value that occurs more than once."""
-    return _suspect_counts(models, checks, Kind.UNIQUE).where(F.col("n_records") > 1)
+    return _suspect_counts(models, checks, Kind.UNIQUE, same_rows).where(F.col("n_records") > 1)
 
 
 def unaccepted_values(models: Models, checks: Iterable[Check]) -> DataFrame:
     """One row per accepted-values check and value outside its list."""
-    return _suspect_counts(models, checks, Kind.ACCEPTED_VALUES)
+    return _suspect_counts(models, checks, Kind.ACCEPTED_VALUES, ())
 
 
 def orphan_rows(child: DataFrame, parents: Mapping[str, Lookup], row_id: str) -> DataFrame:
@@ -50,11 +47,13 @@ def orphan_rows(child: DataFrame, parents: Mapping[str, Lookup], row_id: str) ->
     return used.join(known.for_join(), used_key, "left_anti")
 
 
-def _suspect_counts(models: Models, checks: Iterable[Check], kind: Kind) -> DataFrame:
-    return union_all(
-        count_by(models[check.model].where(check.is_suspect()), check.column)
-        .select(F.lit(check.model), F.lit(check.column), "*")
-        .toDF("model", "column_name", "value", "n_records")
-        for check in checks
-        if check.kind is kind
-    )
+def _suspect_counts(models: Models, checks: Iterable[Check], kind: Kind, same_rows: Collection[str]) -> DataFrame:
+    """The same demand on several models with the same rows is counted once, and listed for each."""
+    lists = []
+    for name, own in share_scans(models, (check for check in checks if check.kind is kind), same_rows).items():
+        for demand in dict.fromkeys((check.column, check.accepted) for check in own):
+            alike = [check for check in own if (check.column, check.accepted) == demand]
+            counts = count_by(models[name].where(alike[0].is_suspect()), alike[0].column)
+            listed = counts.select(F.explode(F.lit([check.model for check in alike])), F.lit(alike[0].column), "*")
+            lists.append(listed.toDF("model", "column_name", "value", "n_records"))
+    return union_all(lists)

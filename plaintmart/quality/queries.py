@@ -8,28 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
-from plaintmart.models.mart import build_mart
 from plaintmart.models.queries import stg_complaints
 from plaintmart.models.staging import rejects
 from plaintmart.quality import failures, profile
 from plaintmart.quality.checks import Models
-from plaintmart.quality.suite import MODEL_CHECKS, checked_models, run_suite
+from plaintmart.quality.suite import MODEL_CHECKS, VIEWS_AND_UNSTORED_FACT, run_suite, unstored_models, view_models
 from plaintmart.sources.inputs import read_input
 from plaintmart.storage.warehouse import Warehouse
 
 
 def _models(spark: SparkSession, data_dir: str, as_of: date) -> Models:
-    staged = stg_complaints(spark, data_dir)
-    return checked_models(staged, build_mart(staged, calendar_until(as_of)))
+    return unstored_models(stg_complaints(spark, data_dir), calendar_until(as_of))
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, strict: bool = False) -> DataFrame:
     """Run all declared checks on the models and say which pass, warn or fail.
 
     One row per check, with its number of ``failures``. Errors are logged. With ``strict`` they also
-    raise ``ChecksFailedError``, once all checks have run; warnings never do.
+    raise ``ChecksFailedError``, which carries these rows; warnings never do.
     """
-    results = run_suite(_models(spark, data_dir, as_of))
+    results = run_suite(_models(spark, data_dir, as_of), VIEWS_AND_UNSTORED_FACT)
     if strict:
         results.raise_on_error()
     return results.rows
@@ -37,17 +35,17 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, stri
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the rows that fail a not-null check, with their complaint id. A row appears once per failed check."""
-    return failures.null_rows(_models(spark, data_dir, as_of), MODEL_CHECKS, "complaint_id")
+    return failures.null_rows(_models(spark, data_dir, as_of), MODEL_CHECKS, "complaint_id", VIEWS_AND_UNSTORED_FACT)
 
 
 def check_unique(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the key values that occur more than once in a model, with their number of rows."""
-    return failures.repeated_values(_models(spark, data_dir, as_of), MODEL_CHECKS)
+    return failures.repeated_values(_models(spark, data_dir, as_of), MODEL_CHECKS, VIEWS_AND_UNSTORED_FACT)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the state codes and categories outside their allowed lists, with their number of rows."""
-    return failures.unaccepted_values(checked_models(stg_complaints(spark, data_dir)), MODEL_CHECKS)
+    return failures.unaccepted_values(view_models(stg_complaints(spark, data_dir)), MODEL_CHECKS)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:

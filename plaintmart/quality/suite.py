@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from plaintmart.functions.calendar import DayRange
 from plaintmart.functions.categories import CATEGORIES
 from plaintmart.functions.states import STATE_NAMES
-from plaintmart.models.mart import FACT, Mart
+from plaintmart.models.dimensions import all_dimensions
+from plaintmart.models.mart import FACT, resolve_keys
 from plaintmart.models.staging import ENRICHED, STAGED, enrich
 from plaintmart.quality.checks import Check, CheckResults, Kind, Models, run_checks
 
@@ -48,12 +52,23 @@ MODEL_CHECKS = (
     *_foreign_key("issue_key", "dim_issue"),
 )
 
+# Models that differ only in their columns, narrowest first. A stored fact is a table of its own, and is read as such.
+VIEWS = (STAGED, ENRICHED)
+VIEWS_AND_UNSTORED_FACT = (*VIEWS, FACT)
+
+
+def view_models(staged: DataFrame) -> Models:
+    """The staging and enriched models under the names that the checks use."""
+    return {STAGED: staged, ENRICHED: enrich(staged)}
+
 
-def checked_models(staged: DataFrame, mart: Mart | None = None) -> Models:
-    """The staging and enriched models, and the tables of ``mart``, under the names that the checks use."""
-    return {STAGED: staged, ENRICHED: enrich(staged), **(mart.tables if mart else {})}
+def unstored_models(staged: DataFrame, calendar: DayRange) -> Models:
+    """All models as a build would make them. The fact keeps the views' columns, so that its scan can serve them."""
+    dimensions = all_dimensions(staged, calendar)
+    tables = {name: lookup.rows for name, lookup in dimensions.items()}
+    return {**view_models(staged), **tables, FACT: resolve_keys(enrich(staged), dimensions, calendar)}
 
 
-def run_suite(models: Models) -> CheckResults:
-    """Run all ``MODEL_CHECKS``. Both views are checked in one scan of the raw table."""
-    return run_checks(models, MODEL_CHECKS, extended_by={STAGED: ENRICHED})
+def run_suite(models: Models, same_rows: Collection[str] = VIEWS) -> CheckResults:
+    """Run all ``MODEL_CHECKS``."""
+    return run_checks(models, MODEL_CHECKS, same_rows)

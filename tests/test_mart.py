@@ -8,9 +8,10 @@ from plaintmart.dashboard.selection import Selection, filter_mart
 from plaintmart.functions.calendar import DayRange, calendar_until
 from plaintmart.loading.raw_table import RawTable
 from plaintmart.models.mart import FACT, FACT_SCHEMA, build_mart, describe_mart
-from plaintmart.models.publishing import open_mart, run_sql, store_mart
+from plaintmart.models.publishing import LiveBuild, open_mart, run_sql, store_mart
 from plaintmart.models.queries import star_join
 from plaintmart.models.staging import stage
+from plaintmart.models.updating import update_mart
 from plaintmart.operators import lookups
 from plaintmart.operators.frames import literal_rows
 from plaintmart.operators.lookups import Lookup
@@ -83,6 +84,42 @@ def test_a_dashboard_does_not_read_the_facts_of_other_years(spark, warehouse, lo
     assert values(selected, "complaint_id") == [2]
 
 
+def test_a_complaint_gets_its_date_key_however_late_the_as_of_date(spark):
+    staged = stage(frame(spark, "raw_complaints", [complaint(1, "2030-06-01")]))
+    assert values(build_mart(staged, calendar_until(date(2030, 6, 1))).star(["dim_date"]), "year") == [2030]
+
+
+@pytest.mark.parametrize("grain", ["month", "year"])
+def test_an_update_keeps_keys_and_history_through_any_stop(spark, warehouse, location, raw, grain):
+    def rows(*complaints):
+        return frame(spark, "raw_complaints", [complaint(n, day, company=company) for n, day, company in complaints])
+
+    raw.seed(rows((1, "2021-05-01", "Maple"), (2, "2024-01-04", "Oak"), (3, "2024-02-01", "Pine"), (4, None, "Maple")))
+    store_mart(warehouse, build_mart(stage(raw.read()), calendar_until(AS_OF)), grain)
+    history = {file: file.read_bytes() for file in data_files(location) if "=2021" in file.parent.name}
+    for file in history:
+        file.write_text("Deliberately corrupted: reading this file would fail.")
+    days, as_of = [date(2024, 1, 4), date(2024, 2, 2)], date(2024, 2, 2)
+    raw.replace_days(days, rows((5, "2024-02-02", "Birch"), (6, "2024-02-02", "Alder")))
+
+    for owner, step in ((LiveBuild, "add_members"), (Table, "_insert")):
+        with stopping(owner, step, after=True):
+            update_mart(RawTable(restarted(warehouse)), days, as_of)
+    for _ in range(2):
+        update_mart(RawTable(restarted(warehouse)), days, as_of)
+
+    assert len(history) == 2 and history.keys() < data_files(location)
+    for file, content in history.items():
+        file.write_bytes(content)
+    mart = open_mart(warehouse)
+    companies = values(mart.dimensions["dim_company"].rows, "company_key", "company_name")
+    assert companies == list(enumerate(["Maple", "Oak", "Pine", "Alder", "Birch"], 1))
+    assert mart.dimensions["dim_date"].rows.count() == calendar_until(as_of).length
+    facts = [(1, 20210501, 1), (3, 20240201, 3), (4, None, 1), (5, 20240202, 5), (6, 20240202, 4)]
+    assert values(mart.fact, "complaint_id", "date_key", "company_key") == facts
+    assert values(filter_mart(mart, Selection(years=[2024])), "complaint_id") == [3, 5, 6]
+
+
 def test_facts_without_a_dimension_row_are_not_counted_as_linked(spark):
     mixed = mart_of(spark, "Alder", "Birch", None)
     mixed.dimensions.update(dim_company=mart_of(spark, "Alder").dimensions["dim_company"])
@@ -133,7 +170,7 @@ def test_a_model_can_be_checked_in_the_scan_of_one_that_extends_it(faulty_models
     child = faulty_models["child"]
     unreadable = child.where("raise_error('scanned') IS NULL")
     models = {**faulty_models, "child": unreadable, "wider": child.selectExpr("*", "1")}
-    shared = checks.run_checks(models, FAULT_CHECKS, extended_by={"child": "wider"})
+    shared = checks.run_checks(models, FAULT_CHECKS, same_rows=["wider", "child"])
     assert shared.rows.collect() == checks.run_checks(faulty_models, FAULT_CHECKS).rows.collect()
     assert shared.row_counts == {"child": 6, "parent": 4, "wider": 6}
 
