@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintmart.dashboard.panels import NO_CATEGORY, leading_category
+from plaintmart.dashboard.panels import COUNTS, NO_CATEGORY, leading_category, panel_counts, rank_panels, summed_counts
 from plaintmart.dashboard.selection import FACET_COLUMNS
 from plaintmart.functions.ratios import percent
 from plaintmart.session import checkpoint
 
 _LISTS = ("categories", "years", "states")
 _FLAGS = ("all_categories", "all_years", "all_states")
-_COUNTS = ("complaint_count", "disputed_count", "timely_count")
+_FACETS = list(FACET_COLUMNS.values())
 
 # What stands in a join key for a facet that is summed over. The flags keep it apart from real values.
 _ANY_YEAR, _ANY_STATE = 0, ""
@@ -23,14 +25,17 @@ def facet_cube(star: DataFrame) -> DataFrame:
 
     The finest cells are counted first, so the eightfold expansion touches cells, not complaints.
     """
-    facets = list(FACET_COLUMNS.values())
-    cells = star.groupBy(*facets).agg(
+    cells = star.groupBy(*_FACETS).agg(
         F.count("*").alias("complaint_count"),
         F.count_if("consumer_disputed").alias("disputed_count"),
         F.count_if("timely_response").alias("timely_count"),
     )
-    flags = [(F.grouping(facet) == 1).alias(flag) for flag, facet in zip(_FLAGS, facets, strict=True)]
-    return cells.cube(*facets).agg(*flags, *_summed_counts()).select(*_FLAGS, *facets, *_COUNTS)
+    return _with_subtotals(cells)
+
+
+def panel_cube(star: DataFrame) -> DataFrame:
+    """The rows of ``facet_cube`` for each ``panel`` and ``label`` of the dashboard."""
+    return _with_subtotals(panel_counts(star, by=_FACETS), "panel", "label")
 
 
 def answer_selections(cube: DataFrame, selections: DataFrame) -> DataFrame:
@@ -38,10 +43,7 @@ def answer_selections(cube: DataFrame, selections: DataFrame) -> DataFrame:
 
     Equal settings are answered once, under a digest of their lists.
     """
-    as_sets = {name: F.sort_array(F.array_distinct(F.array_compact(F.coalesce(name, F.array())))) for name in _LISTS}
-    requests = selections.withColumns(as_sets).withColumn("setting", F.sha2(F.to_json(F.struct(*_LISTS)), 256))
-    settings = checkpoint(_resolve(requests.select("setting", *_LISTS).distinct(), cube))
-
+    requests, settings = _settings(selections, cube)
     active_filters = sum((~F.col(flag)).cast("int") for flag in _FLAGS)
     answers = (
         settings.select("setting", active_filters.alias("active_filters"))
@@ -52,8 +54,26 @@ def answer_selections(cube: DataFrame, selections: DataFrame) -> DataFrame:
     return requests.select("selection_id", "setting").join(checkpoint(answers), "setting").drop("setting")
 
 
-def _summed_counts() -> list[Column]:
-    return [F.sum(count).alias(count) for count in _COUNTS]
+def answer_panels(cube: DataFrame, selections: DataFrame) -> DataFrame:
+    """The rows of all seven panels for every row of ``selections``, from a stored or checkpointed ``panel_cube``."""
+    requests, settings = _settings(selections, cube.where("panel = 'kpi_summary'"))
+    counts = _matching_cells(settings, cube).groupBy("setting", "panel", "label").agg(*summed_counts())
+    answers = checkpoint(rank_panels(counts, settings.select("setting")))
+    return requests.select("selection_id", "setting").join(answers, "setting").drop("setting")
+
+
+def _with_subtotals(cells: DataFrame, *kept: str) -> DataFrame:
+    subsets = [[*kept, *facets] for size in range(len(_FACETS) + 1) for facets in combinations(_FACETS, size)]
+    flags = [(F.grouping(facet) == 1).alias(flag) for flag, facet in zip(_FLAGS, _FACETS, strict=True)]
+    subtotals = cells.groupingSets(subsets, *kept, *_FACETS).agg(*flags, *summed_counts())
+    return subtotals.select(*_FLAGS, *_FACETS, *kept, *COUNTS)
+
+
+def _settings(selections: DataFrame, cube: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The selections with the digest of their lists as ``setting``, and each distinct setting resolved."""
+    as_sets = {name: F.sort_array(F.array_distinct(F.array_compact(F.coalesce(name, F.array())))) for name in _LISTS}
+    requests = selections.withColumns(as_sets).withColumn("setting", F.sha2(F.to_json(F.struct(*_LISTS)), 256))
+    return requests, checkpoint(_resolve(requests.select("setting", *_LISTS).distinct(), cube))
 
 
 def _resolve(settings: DataFrame, cube: DataFrame) -> DataFrame:
@@ -86,8 +106,8 @@ def _resolve(settings: DataFrame, cube: DataFrame) -> DataFrame:
     return settings.join(ticked_states, "setting", "left").withColumns(flags).withColumns(keys).drop("offered_states")
 
 
-def _figures(settings: DataFrame, cube: DataFrame) -> DataFrame:
-    """The figures of each setting that matches a complaint.
+def _matching_cells(settings: DataFrame, cube: DataFrame) -> DataFrame:
+    """Each setting with the cells, by category, that pass it.
 
     A setting looks up its years and states in the cube by key, so it never meets cells that it does not need.
     """
@@ -97,12 +117,17 @@ def _figures(settings: DataFrame, cube: DataFrame) -> DataFrame:
         "state_abbrev": F.when(F.col("all_states"), _ANY_STATE).otherwise(F.col("state_abbrev")),
     }
     cells = cube.where(~F.col("all_categories")).drop("all_categories").withColumns(keys)
+    met = wanted.join(cells, ["all_years", "year", "all_states", "state_abbrev"])
+    return met.where(F.col("all_categories") | F.array_contains("categories", F.col("product_category")))
+
+
+def _figures(settings: DataFrame, cube: DataFrame) -> DataFrame:
+    """The headline figures of each setting that matches a complaint."""
     total = F.sum("complaint_count")
     return (
-        wanted.join(cells, ["all_years", "year", "all_states", "state_abbrev"])
-        .where(F.col("all_categories") | F.array_contains("categories", F.col("product_category")))
+        _matching_cells(settings, cube)
         .groupBy("setting", "product_category")
-        .agg(*_summed_counts())
+        .agg(*summed_counts())
         .groupBy("setting")
         .agg(
             total.alias("total_complaints"),

@@ -5,12 +5,14 @@ Null is a group like any other. Ties in a top list go to the label that sorts fi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintmart.functions.ratios import percent
 from plaintmart.functions.states import state_name
-from plaintmart.operators.frames import count_by, literal_rows, named
+from plaintmart.operators.frames import count_by, named
 
 TOP_LIST_LENGTH = 10
 NO_CATEGORY = "N/A"
@@ -20,7 +22,7 @@ COVID_LABEL = "COVID Period (Mar 2020 – Jun 2021)"
 RATE_HIKE_LABEL = "Rate Hike Period (Mar 2022 – Jul 2023)"
 OTHER_PERIOD_LABEL = "Other Period"
 
-_FLAGS = ("timely_response", "consumer_disputed")
+COUNTS = ("complaint_count", "disputed_count", "timely_count")
 
 
 def kpi_summary(star: DataFrame) -> DataFrame:
@@ -77,12 +79,49 @@ def all_panels(star: DataFrame, weight: str | None = None) -> DataFrame:
 
     If a row stands for several complaints, ``weight`` names the column with their number.
     """
-    panel, count = F.col("panel"), F.col("complaint_count")
-    counts = _panel_counts(star, F.col(weight) if weight else F.lit(1))
-    # The headline always has its rows. These stand-ins sort after any real row and are then cut off.
-    stand_ins = literal_rows(
-        star.sparkSession, dict(counts.dtypes), [("kpi_summary", None, 0, 0, 0), ("top_category", NO_CATEGORY, 0, 0, 0)]
+    return rank_panels(panel_counts(star, weight), star.sparkSession.range(1, numPartitions=1).select())
+
+
+def panel_counts(star: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The ``COUNTS`` per ``panel``, ``label`` and combination of the columns ``by``.
+
+    The finest cells are counted first, so the sevenfold expansion touches cells, not complaints.
+    """
+    labels = named(
+        top_category=F.col("product_category"),
+        monthly_volume=_month_label(),
+        top_products=F.col("product"),
+        complaints_by_state=F.col("state_abbrev"),
+        response_breakdown=F.col("company_response"),
+        economic_period_volume=_period_label(),
+    )
+    complaints = F.col(weight) if weight else F.lit(1)
+    counts = named(
+        complaint_count=F.sum(complaints),
+        disputed_count=F.sum(F.when(F.col("consumer_disputed"), complaints).otherwise(0)),
+        timely_count=F.sum(F.when(F.col("timely_response"), complaints).otherwise(0)),
     )
+    return (
+        star.groupBy(*by, *labels)
+        .agg(*counts, F.lit(None).cast("string").alias("kpi_summary"))
+        .unpivot([*by, *COUNTS], None, "panel", "label")
+        .groupBy(*by, "panel", "label")
+        .agg(*summed_counts())
+        .where((F.col("panel") != "response_breakdown") | F.isnotnull("label"))
+    )
+
+
+def summed_counts() -> list[Column]:
+    """Aggregates that add up the ``COUNTS``."""
+    return [F.sum(count).alias(count) for count in COUNTS]
+
+
+def rank_panels(counts: DataFrame, dashboards: DataFrame) -> DataFrame:
+    """Number and cut the ``panel_counts`` of several ``dashboards``, whose columns tell them apart."""
+    panel, count, keys = F.col("panel"), F.col("complaint_count"), dashboards.columns
+    # The headline always has its rows. These stand-ins sort after any real row and are then cut off.
+    headline = F.stack(*map(F.lit, (2, "kpi_summary", None, "top_category", NO_CATEGORY))).alias("panel", "label")
+    stand_ins = dashboards.select(*keys, headline, *(F.lit(0).alias(name) for name in COUNTS))
 
     order = [F.when(panel != "monthly_volume", count).desc(), F.asc_nulls_last("label")]
     length = (
@@ -90,12 +129,13 @@ def all_panels(star: DataFrame, weight: str | None = None) -> DataFrame:
         .when(panel.isin("top_products", "response_breakdown"), TOP_LIST_LENGTH)
         .otherwise(F.col("position"))
     )
-    pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in _FLAGS)
+    pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in ("timely_count", "disputed_count"))
     return (
-        counts.union(stand_ins)
+        counts.unionByName(stand_ins)
         .select(
+            *keys,
             panel,
-            F.row_number().over(Window.partitionBy(panel).orderBy(*order)).alias("position"),
+            F.row_number().over(Window.partitionBy(*keys, panel).orderBy(*order)).alias("position"),
             "label",
             count,
             F.when(panel.isin("kpi_summary", "response_breakdown"), pct_timely).alias("pct_timely"),
@@ -111,27 +151,6 @@ def leading_category() -> Column:
     return F.when(F.count("*") == 0, NO_CATEGORY).otherwise(F.min_by("product_category", order))
 
 
-def _panel_counts(star: DataFrame, weight: Column) -> DataFrame:
-    """Per ``panel`` and ``label``: the complaints, and under each flag's name those that have it."""
-    labels = named(
-        kpi_summary=F.lit(None).cast("string"),
-        top_category=F.col("product_category"),
-        monthly_volume=_month_label(),
-        top_products=F.col("product"),
-        complaints_by_state=F.col("state_abbrev"),
-        response_breakdown=F.col("company_response"),
-        economic_period_volume=_period_label(),
-    )
-    counts = {"complaint_count": weight, **{flag: F.when(F.col(flag), weight).otherwise(0) for flag in _FLAGS}}
-    return (
-        star.select(*named(**counts), *labels)
-        .unpivot(list(counts), None, "panel", "label")
-        .groupBy("panel", "label")
-        .agg(*(F.sum(count).alias(count) for count in counts))
-        .where((F.col("panel") != "response_breakdown") | F.isnotnull("label"))
-    )
-
-
 def _percent_with(flag: str) -> Column:
     return percent(F.count_if(flag), F.count("*"))
 

@@ -1,22 +1,32 @@
 """The dashboard's reports as named queries over a data folder.
 
-They count the wide rows of the star join, repeats included, that pass a ``Selection``. A single
-report derives those rows straight from the raw table, which is cheaper than building a mart for it.
+They count the wide rows of the star join, repeats included, that pass a ``Selection``. Where a mart is
+live at ``location``, they read it as it was published and no raw row. Without one, a single report derives
+its rows straight from the raw table, which is cheaper than building a mart for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaintmart.dashboard import panels
-from plaintmart.dashboard.cube import answer_selections, facet_cube
-from plaintmart.dashboard.selection import Selection, filter_mart, filter_star, offered_values
+from plaintmart.dashboard.cube import answer_panels, answer_selections, facet_cube, panel_cube
+from plaintmart.dashboard.selection import (
+    PANEL_DIMENSIONS,
+    Selection,
+    filter_mart,
+    filter_star,
+    mart_offer,
+    offered_values,
+)
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
-from plaintmart.models.mart import build_mart
-from plaintmart.models.publishing import store_mart
+from plaintmart.models.mart import Mart, build_mart
+from plaintmart.models.publishing import is_published, live_or_new_mart, open_mart
 from plaintmart.models.queries import live_star_rows, stg_complaints
 from plaintmart.session import checkpoint
 from plaintmart.sources.inputs import read_input
@@ -27,23 +37,47 @@ BANKING_AND_DEBT = Selection(categories=("Banking", "Debt"), states=("CA", "FL",
 LENDING_AND_CARDS = Selection(categories=("Lending", "Cards"), years=(2021, 2022, 2023, 2024))
 
 
-def _selected(spark: SparkSession, data_dir: str, selection: Selection, as_of: date) -> DataFrame:
+def _live_mart(spark: SparkSession, location: str | None) -> Mart | None:
+    warehouse = location and Warehouse(spark, location)
+    return open_mart(warehouse) if warehouse and is_published(warehouse) else None
+
+
+def _published_mart(spark: SparkSession, data_dir: str, as_of: date, location: str | None) -> Mart:
+    warehouse = Warehouse(spark, location)
+    return live_or_new_mart(warehouse, lambda: build_mart(stg_complaints(spark, data_dir), calendar_until(as_of)))
+
+
+def _selected(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection,
+    as_of: date,
+    location: str | None,
+    dimensions: Sequence[str] = PANEL_DIMENSIONS,
+) -> DataFrame:
+    if mart := _live_mart(spark, location):
+        return filter_mart(mart, selection, dimensions)
     return filter_star(live_star_rows(spark, data_dir, as_of), selection)
 
 
-def filter_options(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
     """List the values on offer for the category, year and state filters.
 
     One row per ``facet`` and non-null ``value`` that has a complaint, numbered in ascending order.
     """
-    return offered_values(live_star_rows(spark, data_dir, as_of))
+    mart = _live_mart(spark, location)
+    return offered_values(mart_offer(mart) if mart else live_star_rows(spark, data_dir, as_of))
 
 
 def facet_filter(
-    spark: SparkSession, data_dir: str, selection: Selection = BANKING_AND_DEBT, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = BANKING_AND_DEBT,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """List the complaints behind a filter setting."""
-    return _selected(spark, data_dir, selection, as_of).select(
+    return _selected(spark, data_dir, selection, as_of, location, (*PANEL_DIMENSIONS, "dim_company")).select(
         "complaint_id",
         "full_date",
         "year",
@@ -55,54 +89,84 @@ def facet_filter(
     )
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
+) -> DataFrame:
     """Give the headline: total complaints, and the percentages disputed and answered on time.
 
     Percentages are rounded half up to one decimal, and are null when there is no complaint.
     """
-    return panels.kpi_summary(_selected(spark, data_dir, selection, as_of))
+    return panels.kpi_summary(_selected(spark, data_dir, selection, as_of, location))
 
 
 def top_category(
-    spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """Name the category with the most complaints, or N/A when there are none."""
-    return panels.top_category(_selected(spark, data_dir, selection, as_of))
+    return panels.top_category(_selected(spark, data_dir, selection, as_of, location))
 
 
 def monthly_volume(
-    spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """Count complaints per calendar month. Empty months are absent, and undated complaints form a null month."""
-    return panels.monthly_volume(_selected(spark, data_dir, selection, as_of))
+    return panels.monthly_volume(_selected(spark, data_dir, selection, as_of, location))
 
 
 def top_products(
-    spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """List the ten products with the most complaints."""
-    return panels.top_products(_selected(spark, data_dir, selection, as_of))
+    return panels.top_products(_selected(spark, data_dir, selection, as_of, location))
 
 
 def complaints_by_state(
-    spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """Count complaints per state code, for the map. Those without a state form a row of nulls."""
-    return panels.complaints_by_state(_selected(spark, data_dir, selection, as_of))
+    return panels.complaints_by_state(_selected(spark, data_dir, selection, as_of, location))
 
 
 def response_breakdown(
-    spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """List the ten most frequent company responses and how often each came on time."""
-    return panels.response_breakdown(_selected(spark, data_dir, selection, as_of))
+    return panels.response_breakdown(_selected(spark, data_dir, selection, as_of, location))
 
 
 def economic_period_volume(
-    spark: SparkSession, data_dir: str, selection: Selection = NO_FILTER, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = NO_FILTER,
+    as_of: date = AS_OF,
+    location: str | None = None,
 ) -> DataFrame:
     """Count the complaints of the pandemic, of the rate hikes and of all other times."""
-    return panels.economic_period_volume(_selected(spark, data_dir, selection, as_of))
+    return panels.economic_period_volume(_selected(spark, data_dir, selection, as_of, location))
 
 
 def dashboard_refresh(
@@ -112,12 +176,25 @@ def dashboard_refresh(
     as_of: date = AS_OF,
     location: str | None = None,
 ) -> DataFrame:
-    """Store the mart and answer all seven panels from it for one filter setting.
+    """Answer all seven panels for one filter setting from the mart, which is published first if none is live.
 
     One row per ``panel`` and ``position``, with its ``label``, its count and any percentages that the panel shows.
     """
-    mart = build_mart(stg_complaints(spark, data_dir), calendar_until(as_of))
-    return panels.all_panels(filter_mart(store_mart(Warehouse(spark, location), mart), selection))
+    return panels.all_panels(filter_mart(_published_mart(spark, data_dir, as_of, location), selection))
+
+
+def serve_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:
+    """Serve the filter options, and all seven panels for every setting that users sent, from one published mart.
+
+    The mart is published first if none is live. The options have a null ``selection_id``, and stand in the
+    panels 'category_options', 'year_options' and 'state_options'.
+    """
+    mart = _published_mart(spark, data_dir, as_of, location)
+    cube = checkpoint(panel_cube(mart.star(PANEL_DIMENSIONS)))
+    answers = answer_panels(cube, read_input(spark, data_dir, "filter_selections"))
+    panel = F.concat("facet", F.lit("_options")).alias("panel")
+    options = offered_values(mart_offer(mart)).select(panel, "position", F.col("value").alias("label"))
+    return answers.unionByName(options, allowMissingColumns=True)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF, location: str | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
@@ -14,6 +14,12 @@ from plaintmart.models.mart import FACT_YEAR, Mart
 # The column of the wide rows behind each facet.
 FACET_COLUMNS = {"category": "product_category", "year": "year", "state": "state_abbrev"}
 
+# No panel reads the company or the issue.
+PANEL_DIMENSIONS = ("dim_date", "dim_product", "dim_geography")
+
+# An unticked value among so many rows shows that a list is not the whole offer, which spares the full scan.
+_GLANCE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -29,36 +35,38 @@ class Selection:
     states: Collection[str] = ()
     days: DayRange | None = None
 
-    def active_filters(self, offers: Mapping[str, DataFrame]) -> dict[str, list]:
-        """The lists that do filter, by column. ``offers`` holds, by column, rows with its values on offer."""
+    def ticked(self) -> dict[str, list]:
+        """The lists that are not empty, by column."""
         lists = zip(FACET_COLUMNS.values(), (self.categories, self.years, self.states), strict=True)
-        ticked = {column: sorted(set(values) - {None}) for column, values in lists}
-        return {
-            column: values
-            for column, values in ticked.items()
-            if values and not _is_whole_offer(values, offers[column], column)
-        }
+        return {column: sorted(values) for column, listed in lists if (values := set(listed) - {None})}
 
 
 def filter_star(star: DataFrame, selection: Selection) -> DataFrame:
     """The wide rows that pass ``selection``. On offer are the values that occur in ``star``."""
-    return _keep(star, selection.active_filters(dict.fromkeys(FACET_COLUMNS.values(), star)), selection.days)
+    ticked = selection.ticked()
+    seem_whole = {column: ticked[column] for column in _covering(ticked, star.limit(_GLANCE_ROWS))}
+    whole = _whole_offers(seem_whole, star)
+    return _keep(star, {column: values for column, values in ticked.items() if column not in whole}, selection.days)
 
 
-def filter_mart(mart: Mart, selection: Selection) -> DataFrame:
-    """The wide rows of a mart that pass ``selection``, without the company, which no panel reads."""
-    filters = selection.active_filters(
-        {
-            "product_category": mart.dimensions["dim_product"].rows,
-            "year": mart.fact_with_year.withColumnRenamed(FACT_YEAR, "year"),
-            "state_abbrev": mart.dimensions["dim_geography"].rows,
-        }
-    )
+def mart_offer(mart: Mart) -> DataFrame:
+    """Rows that hold the values on offer, from two dimensions and the fact's partitions. No fact column is read."""
+    categories = mart.dimensions["dim_product"].rows.select("product_category")
+    states = mart.dimensions["dim_geography"].rows.select("state_abbrev")
+    years = mart.fact_with_year.select(F.col(FACT_YEAR).alias("year"))
+    return categories.unionByName(years, allowMissingColumns=True).unionByName(states, allowMissingColumns=True)
+
+
+def filter_mart(mart: Mart, selection: Selection, dimensions: Sequence[str] = PANEL_DIMENSIONS) -> DataFrame:
+    """The wide rows of a mart that pass ``selection``, with the columns of ``dimensions``."""
+    ticked = selection.ticked()
+    whole = _whole_offers(ticked, mart_offer(mart))
+    filters = {column: values for column, values in ticked.items() if column not in whole}
     if years := filters.pop("year", None):
         mart = mart.of_years(years)
     if selection.days:
         mart = mart.of_years(selection.days.years)
-    return _keep(mart.star(["dim_date", "dim_product", "dim_geography"]), filters, selection.days)
+    return _keep(mart.star(dimensions), filters, selection.days)
 
 
 def offered_values(star: DataFrame) -> DataFrame:
@@ -74,10 +82,19 @@ def offered_values(star: DataFrame) -> DataFrame:
     )
 
 
-def _is_whole_offer(values: list, rows: DataFrame, column: str) -> bool:
-    offered = rows.select(column).dropna()
-    # The search for an unticked value usually ends within the first file.
-    return offered.where(~F.col(column).isin(values)).isEmpty() and offered.distinct().count() == len(values)
+def _covering(ticked: Mapping[str, list], rows: DataFrame) -> dict[str, int]:
+    """From one aggregate: the columns in which ``rows`` hold no unticked value, and how many ticked ones."""
+
+    def tally(column: str) -> Column:
+        is_ticked = F.col(column).isin(ticked[column])
+        return F.when(F.count_if(~is_ticked) == 0, F.size(F.collect_set(F.when(is_ticked, F.col(column)))))
+
+    found = rows.select(*ticked).distinct().select(*map(tally, ticked)).collect()[0] if ticked else ()
+    return {column: count for column, count in zip(ticked, found, strict=True) if count is not None}
+
+
+def _whole_offers(ticked: Mapping[str, list], rows: DataFrame) -> set[str]:
+    return {column for column, found in _covering(ticked, rows).items() if found == len(ticked[column])}
 
 
 def _keep(star: DataFrame, filters: Mapping[str, list], days: DayRange | None) -> DataFrame:

@@ -1,25 +1,9 @@
--- uses: offered_lists
-WITH sets AS (
-    SELECT selection_id, nullif(list_sort(list_distinct(COLUMNS(['categories', 'years', 'states']))), []) AS "\0"
-    FROM filter_selections
-),
-filters AS (
-    SELECT
-        selection_id,
-        nullif(categories, (SELECT categories FROM offered_lists)) AS categories,
-        nullif(years, (SELECT years FROM offered_lists)) AS years,
-        nullif(states, (SELECT states FROM offered_lists)) AS states
-    FROM sets
-),
-by_category AS (
+-- uses: selected_rows
+WITH by_category AS (
     SELECT
         selection_id, product_category,
         count(*) AS n, sum(consumer_disputed::INT) AS disputed, sum(timely_response::INT) AS timely
-    FROM filters
-    JOIN star_join
-        ON (categories IS NULL OR list_contains(categories, product_category))
-        AND (years IS NULL OR list_contains(years, year))
-        AND (states IS NULL OR list_contains(states, state_abbrev))
+    FROM selected_rows
     GROUP BY ALL
 )
 SELECT
@@ -29,6 +13,6 @@ SELECT
     floor(1000 * sum(disputed) / sum(n) + 0.5) / 10 AS pct_disputed,
     floor(1000 * sum(timely) / sum(n) + 0.5) / 10 AS pct_timely,
     if(count(n) = 0, 'N/A', first(product_category ORDER BY n DESC, product_category NULLS LAST)) AS top_category
-FROM filters
+FROM selection_filters
 LEFT JOIN by_category USING (selection_id)
 GROUP BY selection_id, active_filters

@@ -6,14 +6,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plaintmart.catalog import named_queries
 from plaintmart.dashboard import panels
 from plaintmart.dashboard.selection import Selection, filter_mart, filter_star
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import DayRange, calendar_until
 from plaintmart.models.mart import build_mart, live_star
-from plaintmart.models.queries import live_star_rows
+from plaintmart.models.queries import live_star_rows, publish_mart
 from plaintmart.models.staging import stage
+from plaintmart.verification import plain_sql
 from tests.builders import complaint, frame, values
+from tests.comparison import assert_same_table, run_duckdb
 
 CALENDAR = calendar_until(AS_OF)
 COMPLAINTS = [
@@ -89,3 +92,13 @@ def test_the_single_pass_gives_the_rows_of_the_separate_charts(spark, odd_dir):
     for panel, label in labels.items():
         alone = [(row[label], row.complaint_count) for row in getattr(panels, panel)(star).collect()]
         assert [(row.label, row.complaint_count) for row in together if row.panel == panel] == alone
+
+
+def test_a_published_mart_serves_options_and_reports_without_the_raw_table(spark, odd_dir, location, tmp_path):
+    publish_mart(spark, odd_dir, location=str(location))
+    (tmp_path / "filter_selections.parquet").symlink_to(f"{odd_dir}/filter_selections.parquet")
+    served = """filter_options facet_filter kpi_summary top_category monthly_volume top_products complaints_by_state
+        response_breakdown economic_period_volume dashboard_refresh serve_dashboard query_mart"""
+    for name in served.split():
+        rows = named_queries()[name](spark, str(tmp_path), location=str(location))
+        assert_same_table(rows.toArrow(), run_duckdb(odd_dir, plain_sql(name)))

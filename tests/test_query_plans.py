@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaintmart.catalog import named_queries
+from plaintmart.dashboard.selection import Selection, filter_star
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
-from plaintmart.models.mart import build_mart
+from plaintmart.models.mart import build_mart, live_star
 from plaintmart.models.staging import stage
 from plaintmart.operators import lookups
+from plaintmart.quality.suite import VIEWS_AND_UNSTORED_FACT, run_suite, unstored_models
 from plaintmart.sources.inputs import RAW_COLUMNS
+from tests.builders import complaint, frame
 
 QUERIES = named_queries()
 
@@ -77,6 +81,41 @@ def test_export_bodies_are_not_parsed_again_for_a_filter(plan_of):
         assert not [line for line in plan_of(name).splitlines() if "Filter" in line and "from_json" in line]
 
 
+@pytest.mark.parametrize(("name", "joins"), [("star_join", 4), ("check_not_null", 4), ("check_unique", 0)])
+def test_only_the_dimensions_that_are_read_are_joined(plan_of, name, joins):
+    plan = plan_of(name)
+    assert (len(scans_of(plan, "raw_complaints")), len(re.findall(r"Join \[", plan))) == (1, joins)
+
+
+@pytest.fixture
+def watched(spark):
+    """One staged complaint, and a count of how often it has been scanned."""
+    scans = spark.sparkContext.accumulator(0)
+
+    def noted() -> bool:
+        scans.add(1)
+        return True
+
+    staged = stage(frame(spark, "raw_complaints", [complaint(1, product="Mortgage", state="CA")]))
+    return staged.where(F.udf(noted, "boolean").asNondeterministic()()), scans
+
+
+def test_all_checks_take_three_scans_after_that_for_the_dimensions(watched):
+    staged, scans = watched
+    run_suite(unstored_models(staged, calendar_until(AS_OF)), VIEWS_AND_UNSTORED_FACT)
+    assert scans.value == 1 + 3
+
+
+@pytest.mark.parametrize(
+    ("selection", "expected"),
+    [(Selection(), 0), (Selection(states=["TX"]), 1), (Selection(["Lending"], [2024], ["CA"]), 2)],
+)
+def test_ticking_everything_costs_one_aggregate_after_a_glance(watched, selection, expected):
+    staged, scans = watched
+    filter_star(live_star(staged, calendar_until(AS_OF)), selection)
+    assert scans.value == expected
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_companies_by_product"))
 
