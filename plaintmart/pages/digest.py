@@ -1,8 +1,10 @@
 """An extractive digest of the scraped pages: overview, key entities and themes.
 
-Every statement in it is a sentence of a page and names that page as its source.
+Subjects are counted over whole pages. Every statement is quoted from a page and names it as its source.
+It is a full sentence, unless its subject occurs in none.
 
-- An *entity* is a run of capitalised words inside a sentence, with any legal form that follows.
+- An *entity* is a run of capitalised words inside a sentence, or of several that open a list item, with
+  any legal form that follows.
 - A *theme* is a two-word phrase that a page has both in a heading and in its text. Stock phrases
   do not make it into headings.
 - The *overview* covers all pages together, and the largest sites.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plaintmart.functions.parsing import is_filled
 from plaintmart.functions.words import stop_words
-from plaintmart.operators.frames import count_by, spread
+from plaintmart.operators.frames import count_by
 from plaintmart.operators.ranking import top_per_group
 from plaintmart.session import checkpoint
 
@@ -30,7 +32,9 @@ _HEADING = r"(?m)^#{1,6} .*+"
 _INLINE_MARKUP = r"\[([^\[\]]*+)]\([^()]*+\)|\*\*|`"
 _SENTENCE_BREAK = r"(?:\n|^|(?<=[.!?])\s)\s*+(?:[-*+>] |[0-9]++[.)] )?"
 _STATEMENT = r"^[^\s#]++(?: \S++){5}.*(?<=[.!])\z"
-_ENTITY = r"(?<=[\p{Ll},] )\p{Lu}\p{L}++(?: (?:& )?\p{Lu}\p{L}++)*+(?:, (?:Inc|LLC|Ltd)\b)?"
+_CAPITALISED = r"\p{Lu}\p{L}++"
+_ENTITY_START = rf"(?<=[\p{{Ll}},] )|(?<=^ {{0,8}}(?:[-*+]|[0-9]{{1,9}}[.)]) )(?={_CAPITALISED} (?:& )?\p{{Lu}})"
+_ENTITY = rf"(?m)(?=\p{{Lu}})(?:{_ENTITY_START}){_CAPITALISED}(?: (?:& )?{_CAPITALISED})*+(?:, (?:Inc|LLC|Ltd)\b)?"
 _WORD_PAIR = r"(?<![\p{L}-])(?=(\p{L}[\p{L}-]{2,}+ \p{L}[\p{L}-]{2,}+))"
 
 
@@ -40,7 +44,7 @@ def digest_pages(pages: DataFrame, subjects_per_section: int = 15, statements_pe
     Subjects rank by ``page_count``, and a subject's statements by ``supporting_pages``: how many
     of its pages make them.
     """
-    read = checkpoint(_read_pages(spread(pages.where(is_filled("markdown")))))
+    read = checkpoint(_read_pages(pages.where(is_filled("markdown"))))
     mentions = read.select("url", "statements", F.inline("subjects"))
     by_reach = [F.desc("page_count"), F.col("subject") != ALL_PAGES, "subject"]
     page_counts = count_by(mentions, *_SUBJECT, name="page_count")
@@ -55,7 +59,10 @@ def digest_pages(pages: DataFrame, subjects_per_section: int = 15, statements_pe
         .groupBy(*_SUBJECT, "page_count", F.col("position").alias("subject_rank"), statement)
         .agg(F.count("*").alias("supporting_pages"), F.min("url").alias("source_url"))
     )
-    return top_per_group(statements, _SUBJECT, [F.desc("supporting_pages"), statement], statements_per_subject).select(
+    is_sentence = statement.rlike(_STATEMENT)
+    best_first = [is_sentence.desc(), F.desc("supporting_pages"), statement]
+    cited = top_per_group(statements, _SUBJECT, best_first, statements_per_subject)
+    return cited.where(is_sentence | (F.col("position") == 1)).select(
         section,
         "subject_rank",
         "subject",
@@ -69,20 +76,17 @@ def digest_pages(pages: DataFrame, subjects_per_section: int = 15, statements_pe
 
 def _read_pages(pages: DataFrame) -> DataFrame:
     """Per page: its distinct ``statements`` and the distinct ``subjects`` that it covers."""
-    sentences = F.array_distinct(F.split(F.regexp_replace("markdown", _INLINE_MARKUP, "$1"), _SENTENCE_BREAK))
-    headings = F.array_join(_matches("markdown", _HEADING), ".")
-    phrases = F.array_intersect(*(_matches(F.lower(text), _WORD_PAIR, group=1) for text in (headings, "prose")))
+    sentences = F.array_except(F.split("text", _SENTENCE_BREAK), F.lit([""]))
+    headings, body = F.array_join(_matches("text", _HEADING), "."), F.regexp_replace("text", _HEADING, "")
+    phrases = F.array_intersect(*(_matches(F.lower(text), _WORD_PAIR, group=1) for text in (headings, body)))
     site = F.lower(F.try_parse_url("url", F.lit("HOST")))
     subjects = F.concat(
         _in_section("overview", F.array_compact(F.array(F.lit(ALL_PAGES), site))),
-        _in_section("entity", F.array_distinct(_matches("prose", _ENTITY))),
+        _in_section("entity", F.array_distinct(_matches("text", _ENTITY))),
         _in_section("theme", F.filter(phrases, lambda phrase: ~F.arrays_overlap(F.split(phrase, " "), stop_words()))),
     )
-    return (
-        pages.withColumn("statements", F.filter(sentences, lambda sentence: sentence.rlike(_STATEMENT)))
-        .withColumn("prose", F.array_join("statements", " "))
-        .select("url", "statements", subjects.alias("subjects"))
-    )
+    plain = pages.withColumn("text", F.regexp_replace("markdown", _INLINE_MARKUP, "$1"))
+    return plain.select("url", sentences.alias("statements"), subjects.alias("subjects"))
 
 
 def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:

@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plaintmart.defaults import SCRAPED_AT
+from plaintmart.models.queries import stg_complaints
 from plaintmart.operators.frames import spread
 from plaintmart.pages import snapshot
 from plaintmart.pages.digest import digest_pages
+from plaintmart.pages.mentions import company_mentions
 from plaintmart.pages.search import search_pages
 from plaintmart.sources.inputs import read_input
 from plaintmart.storage.table import Table
@@ -23,6 +25,12 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "scrape_results")
 
 
+def _stored_snapshot(spark: SparkSession, data_dir: str, location: str | None) -> Table:
+    table = Table(Warehouse(spark, location), snapshot.SNAPSHOT)
+    table.seed(read_input(spark, data_dir, "scraped_content"))
+    return table
+
+
 def pages_to_markdown(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Convert stored HTML pages to a title and a Markdown body, and store them.
 
@@ -40,12 +48,23 @@ def page_snapshot_load(
 
     One row per fetched URL, from its latest fetch even if that failed. A missing title or body is ''.
     """
-    table = Table(Warehouse(spark, location), snapshot.SNAPSHOT)
-    table.seed(read_input(spark, data_dir, "scraped_content"))
+    table = _stored_snapshot(spark, data_dir, location)
     snapshot.load_snapshot(table, _fetches(spark, data_dir), scraped_at)
     return table.read()
 
 
+def page_refresh(
+    spark: SparkSession, data_dir: str, scraped_at: datetime = SCRAPED_AT, location: str | None = None
+) -> DataFrame:
+    """Replace the stored page snapshot by the converted HTML pages, and return the table.
+
+    One row per URL, from its page with the highest id. The commands ``search`` and ``digest`` read this table.
+    """
+    table = _stored_snapshot(spark, data_dir, location)
+    snapshot.load_html(table, read_input(spark, data_dir, "pages"), scraped_at)
+    return table.read()
+
+
 def page_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each scraped page's body length and title start, and the number of pages."""
     return snapshot.load_summary(_fetches(spark, data_dir))
@@ -64,6 +83,15 @@ def page_search(spark: SparkSession, data_dir: str, questions: Sequence[str] = R
     return search_pages(spread(_fetches(spark, data_dir)), questions)
 
 
+def company_page_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the scraped pages that name each company, as evidence beside its number of complaints.
+
+    One row per company and URL. Letter case, punctuation and line breaks in a name don't matter.
+    """
+    pages = snapshot.latest_fetches(_fetches(spark, data_dir), "title", "markdown")
+    return company_mentions(stg_complaints(spark, data_dir), pages)
+
+
 def knowledge_digest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Condense the scraped pages into an overview, key entities and themes that cite their sources.
 

@@ -15,25 +15,27 @@ from plaintmart.pages.snapshot import latest_fetches
 from plaintmart.session import checkpoint
 
 
-def search_pages(fetches: DataFrame, questions: Sequence[str], limit: int = 10) -> DataFrame:
+def search_pages(source: DataFrame, questions: Sequence[str], limit: int = 10) -> DataFrame:
     """The best pages for each question. Words are runs of ASCII letters and digits, in any case.
 
     A page scores (1 + ln t) * ln(1 + N / d) for each word of the question that it holds t times,
     when d of the N pages hold it. Scores that agree to six decimals tie, and go by URL. Only the
-    words asked for leave the scan.
+    words asked for leave the scan. ``source`` is a page snapshot, or the fetches of a scrape.
     """
     asked = sorted({(question, word) for question in questions for word in re.findall("[a-z0-9]+", question.lower())})
     if not asked:
         raise ValueError("At least one question must hold a word.")
     found = occurrences("markdown", sorted({word for _, word in asked}))
-    pages = checkpoint(latest_fetches(fetches, "title", found.alias("found")))
+    columns = ["title", found.alias("found")]
+    is_scrape = "fetch_id" in source.columns
+    pages = checkpoint(latest_fetches(source, *columns) if is_scrape else source.select("url", *columns))
 
     counts = count_by(pages.withColumn("word", F.explode("found")), "url", "title", "word", name="times")
     rarity = F.log(1 + pages.select(F.count("*")).scalar() / F.col("pages_with_word"))
     weights = (
         count_by(counts, "word", name="pages_with_word")
         .select("word", rarity.alias("rarity"))
-        .join(literal_rows(fetches.sparkSession, {"question": "string", "word": "string"}, asked), "word")
+        .join(literal_rows(source.sparkSession, {"question": "string", "word": "string"}, asked), "word")
     )
     # The weights have one row per word of a question, however many pages there are.
     scores = (

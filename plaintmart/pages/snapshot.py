@@ -49,7 +49,20 @@ def page_snapshot(fetches: DataFrame, scraped_at: datetime) -> DataFrame:
 
 def load_snapshot(table: Table, fetches: DataFrame, scraped_at: datetime) -> int:
     """Replace the stored snapshot by that of ``fetches``, and return the number of rows loaded."""
-    table.replace(page_snapshot(fetches, scraped_at))
+    return _replace(table, page_snapshot(fetches, scraped_at))
+
+
+def load_html(table: Table, pages: DataFrame, scraped_at: datetime) -> int:
+    """Replace the stored snapshot by the converted ``pages``, and return the number of rows loaded.
+
+    Pages without a URL are left out. Of several with one URL only that with the highest id is converted.
+    """
+    latest = newest_per_key(pages.where(F.isnotnull("url")), ["url"], ["page_id"])
+    return _replace(table, convert_pages(latest).withColumn("scraped_at", time_literal(scraped_at)))
+
+
+def _replace(table: Table, rows: DataFrame) -> int:
+    table.replace(rows)
     loaded = table.read().count()
     logger.info("Loaded %d pages into %s.", loaded, table.name)
     return loaded

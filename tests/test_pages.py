@@ -13,7 +13,7 @@ from plaintmart.pages.snapshot import SNAPSHOT, convert_pages, load_snapshot
 from plaintmart.sources.inputs import read_input
 from plaintmart.storage.table import Table
 from plaintmart.verification import plain_sql
-from tests.builders import fetch, frame, values
+from tests.builders import add_file, complaint, fetch, frame, values
 from tests.comparison import run_duckdb
 from tests.faults import restarted, stopping
 
@@ -35,6 +35,13 @@ MARKDOWN = {
     """a<script>var s = "</p><!--";</script>b<!-- <script> -->c""": "abc",
     "shown<script>never closed <p>hidden": "shown",
     "a<nav>b<nav>c</nav>d</nav>e<footer>f<nav>g</nav></footer>": "a\n\ne",
+    '<p>before <img alt="<!--"> after</p><p>more</p>': "before  after\n\nmore",
+    """a<input value="<script>">b<img alt='> <nav> <b>'>c</b>""": "abc",
+    "a" + "<nav>b" * 10 + "c</nav>" * 10 + "d": "a\n\nd",
+    "a</nav>b<div><nav>c</div>d<nav><div>e</NAV>f": "a\n\nb\n\nd\n\nf",
+    "kept<footer><p>never closed": "kept",
+    "<head><noscript>hidden</noscript>stray<body>shown": "shown",
+    "<b>a <b>b</b> c</b> </i><i><em>d</em></i>": "**a **b** c** **d**",
     "<table><tr><td>one</td><td>two</td></tr></table>": "one two",
     "1 < 2 > 0 &lt;b&gt; &amp;lt; &quot;&copy;&middot; &nbsp;": '1 < 2 > 0 <b> &lt; "©· &nbsp;',
     "<!DOCTYPE html><p>Straße ÉTÉ 😀 $1 \\n": "Straße ÉTÉ 😀 $1 \\n",
@@ -42,6 +49,7 @@ MARKDOWN = {
 TITLES = {
     None: "",
     "<p>No title</p>": "",
+    '<meta content="<title>No</title> <!--"><title>Yes</title>': "Yes",
     "<TITLE lang='en'>\n A &amp;amp;  B </Title><title>Second</title>": "A &amp;  B",
     "<!-- <title>Old</title> --><script>'<title>No</title>'</script><title>1 < 2</title>": "1 < 2",
 }
@@ -63,11 +71,12 @@ def test_the_title_is_the_first_real_one(spark):
 
 def test_huge_pages_of_unclosed_tags_are_converted_whole(spark):
     pages = [
-        "<b><i><a href='x'><nav>word " * 30_000,
+        "<b><i><a href='x'><div>word " * 30_000,
+        "word " * 30_000 + "<b><i><a href='x'><nav>word " * 30_000,
         "<b>" + "<span>word </span>" * 30_000 + "</b>",
         "<p word " * 30_000,
     ]
-    assert [text.count("word") for text in convert(spark, pages, "markdown").values()] == [30_000] * 3
+    assert [text.count("word") for text in convert(spark, pages, "markdown").values()] == [30_000] * 4
 
 
 class VisibleWords(HTMLParser):
@@ -109,6 +118,35 @@ def test_a_snapshot_survives_a_stop_and_counts_its_pages(spark, warehouse):
     assert values(Table(restarted(warehouse), SNAPSHOT).read(), "url", "scraped_at") == [("c", now)]
 
 
+def test_converted_pages_replace_the_snapshot_and_reach_the_search(spark, tmp_path):
+    now = datetime(2026, 8, 31, 6)
+    pages = [(1, "a", "<title>Old</title>"), (3, "a", "<title>Fees</title><h1>Late fees"), (4, None, ""), (5, "b", "x")]
+    add_file(tmp_path, "scraped_content", [{"url": "gone", "title": "", "markdown": "fees", "scraped_at": now}])
+    rows = [dict(zip(("page_id", "url", "html"), page, strict=True)) for page in [*pages, (6, "b", None)]]
+
+    stored = queries.page_refresh(spark, add_file(tmp_path, "pages", rows))
+
+    assert values(stored, *stored.columns) == [("a", "Fees", "# Late fees", now), ("b", "", "", now)]
+    assert values(search_pages(stored, ["fees"]), "url") == ["a"]
+
+
+def test_mentions_overlap_and_ignore_punctuation_but_never_match_part_of_a_word(spark, tmp_path):
+    names = ["Oak Bank", "OAK-BANK.", "Oak Bank Oak", "Oak", "Éco", "?!", None, "Absent"]
+    unstaged = complaint("junk", company="Oak")
+    add_file(tmp_path, "raw_complaints", [*(complaint(1, company=name) for name in names), unstaged])
+    text = "éco Oaks oak\nbank, Oak Bank oak"
+    fetches = [fetch(1, "2026-08-30", "a", "Absent"), fetch(2, "2026-08-31", "a", text, "T")]
+    found = queries.company_page_mentions(spark, add_file(tmp_path, "scrape_results", fetches))
+    expected = [("oak", "a", "T", 3, 1), ("oak bank", "a", "T", 2, 2), ("oak bank oak", "a", "T", 2, 1)]
+    assert values(found, *found.columns) == expected
+
+
+def test_an_entity_that_only_list_items_and_questions_name_is_counted(spark):
+    pages = [{"url": "a", "markdown": "Lenders:\n- **Alder Loans**"}, {"url": "b", "markdown": "Who owns Alder Loans?"}]
+    digest = digest_pages(frame(spark, "scraped_content", pages)).where("section = 'entity'")
+    assert values(digest, "subject", "page_count", "statement") == [("Alder Loans", 2, "Alder Loans")]
+
+
 def test_a_search_needs_a_word(spark):
     with pytest.raises(ValueError, match="word"):
         search_pages(frame(spark, "scrape_results", []), ["?!"])
