@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintmart.analytics import companies, consumers, estimates, markets, mortgages, trends
+from plaintmart.analytics import companies, consumers, demand, estimates, markets, mortgages, trends
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import DayRange, calendar_until, finished_periods, twelve_months_before
 from plaintmart.models.queries import int_complaints_enriched, live_star_rows, stg_complaints
@@ -155,6 +155,15 @@ def campaign_signals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     )
 
 
+def complaint_demand_lead(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Test whether searches for competing offers follow a market's complaints, up to 13 weeks later.
+
+    One row per state, category and lag, with the correlation of the weekly changes in both.
+    """
+    enriched = int_complaints_enriched(spark, data_dir)
+    return demand.demand_lead(enriched, read_input(spark, data_dir, "search_demand"), calendar_until(as_of))
+
+
 def rate_decision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by state how mortgage complaints moved after each rate announcement.
 
