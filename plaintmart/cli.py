@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from plaintmart.catalog import AREAS, named_queries, queries_of
 from plaintmart.dashboard.panels import all_panels
 from plaintmart.dashboard.rollup import rollup_panels, update_rollup
-from plaintmart.dashboard.selection import Selection, filter_mart
+from plaintmart.dashboard.selection import Selection, filter_mart, mart_offer, offered_values
 from plaintmart.functions.calendar import DayRange
 from plaintmart.loading.landing import Landing
 from plaintmart.loading.raw_table import GRAINS, RawTable
-from plaintmart.loading.reload import load_complaints, reload_days
+from plaintmart.loading.reload import load_complaints, load_window, reload_days, take_over
 from plaintmart.loading.replay import replay_runs
-from plaintmart.models.publishing import open_mart, run_sql
+from plaintmart.models.publishing import FACT_GRAINS, open_mart, run_sql
+from plaintmart.models.updating import update_mart
 from plaintmart.pages.digest import digest_pages, render_digest
-from plaintmart.pages.snapshot import SNAPSHOT, load_snapshot
+from plaintmart.pages.search import search_pages
+from plaintmart.pages.snapshot import SNAPSHOT, load_html, load_snapshot
 from plaintmart.plans.refresh import check_models, live_models, publish_models, refresh
 from plaintmart.quality.checks import ChecksFailedError
 from plaintmart.session import build_session
@@ -71,9 +73,10 @@ def _deliver(rows: DataFrame, options: Options) -> None:
 def _init(options: Options) -> None:
     """Create a warehouse and its raw table."""
     warehouse = Warehouse(_spark(options), options.warehouse, options.name)
-    raw = RawTable(warehouse, options.grain)
     if options.raw_complaints:
-        raw.seed(read_path(warehouse.spark, options.raw_complaints, "raw_complaints"))
+        take_over(warehouse, read_path(warehouse.spark, options.raw_complaints, "raw_complaints"), options.grain)
+    else:
+        RawTable(warehouse, options.grain, lambda: load_window(options.as_of, options.as_of).first)
 
 
 def _land(options: Options) -> None:
@@ -96,6 +99,14 @@ def _load(options: Options) -> None:
     load_complaints(RawTable(warehouse), _exports(warehouse, options), options.as_of)
 
 
+def _update(options: Options) -> None:
+    """Load, and carry the reloaded days into the published mart with its keys unchanged."""
+    warehouse = _warehouse(options)
+    raw = RawTable(warehouse)
+    load = load_complaints(raw, _exports(warehouse, options), options.as_of)
+    update_mart(raw, load.days_replaced, options.as_of)
+
+
 def _backfill(options: Options) -> None:
     """Reload a date range of the raw table."""
     warehouse = _warehouse(options)
@@ -122,7 +133,7 @@ def _delete(options: Options) -> None:
 
 def _publish(options: Options) -> None:
     """Rebuild the views and the mart."""
-    publish_models(RawTable(_warehouse(options)), options.as_of)
+    publish_models(RawTable(_warehouse(options)), options.as_of, options.grain)
 
 
 def _check(options: Options) -> None:
@@ -138,6 +149,11 @@ def _rollup(options: Options) -> None:
     update_rollup(RawTable(_warehouse(options)), options.as_of)
 
 
+def _options(options: Options) -> None:
+    """List the values on offer for the dashboard's filters, from the published mart."""
+    _deliver(offered_values(mart_offer(open_mart(_warehouse(options)))).orderBy("facet", "position"), options)
+
+
 def _dashboard(options: Options) -> None:
     """Answer all dashboard panels from the published mart, or from the rollup."""
     warehouse = _warehouse(options)
@@ -161,6 +177,18 @@ def _pages(options: Options) -> None:
     load_snapshot(Table(warehouse, SNAPSHOT), fetches, options.scraped_at)
 
 
+def _convert(options: Options) -> None:
+    """Replace the page snapshot by stored HTML pages, converted to Markdown."""
+    warehouse = _warehouse(options)
+    load_html(Table(warehouse, SNAPSHOT), read_path(warehouse.spark, options.pages, "pages"), options.scraped_at)
+
+
+def _search(options: Options) -> None:
+    """Rank the pages of the snapshot for some questions."""
+    found = search_pages(peek(_warehouse(options), SNAPSHOT), options.questions)
+    _deliver(found.orderBy("question", "position"), options)
+
+
 def _digest(options: Options) -> None:
     """Print a Markdown digest of the page snapshot."""
     print(render_digest(digest_pages(peek(_warehouse(options), SNAPSHOT))))
@@ -186,7 +214,11 @@ def _run(options: Options) -> None:
         raise SystemExit(f"{options.query} takes no {' or '.join(sorted(refused))}.")
     if "strict" in accepted:
         given["strict"] = True
-    _deliver(query(_spark(options), options.data_dir, **given), options)
+    try:
+        _deliver(query(_spark(options), options.data_dir, **given), options)
+    except ChecksFailedError as failure:
+        _deliver(failure.report, options)
+        raise
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -210,23 +242,26 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    init = add(_init, stored)
+    init = add(_init, stored, dated)
     init.add_argument("--name", help="the prefix of its namespaces in the catalog")
-    init.add_argument("--grain", choices=GRAINS, default="month", help="how the raw table is partitioned")
+    init.add_argument("--grain", choices=GRAINS, default="month", help="how history is partitioned")
     init.add_argument("--raw-complaints", help="an existing raw table, in Parquet, to start from")
     add(_land, stored).add_argument("responses", help=f"a folder laid out as {LAYOUT}")
     add(_refresh, stored, dated, loading, shown)
     add(_load, stored, dated, loading)
+    add(_update, stored, dated, loading)
     add(_backfill, stored, loading).add_argument("--days", required=True, **day_range)
     add(_replay, stored, loading, shown)
     follow = add(_follow, stored)
     follow.add_argument("exports", help="a folder in which Parquet exports arrive")
     follow.add_argument("--every", help="keep running and look again at this interval, such as '5 minutes'")
     add(_delete, stored).add_argument("--days", required=True, **day_range)
-    add(_publish, stored, dated)
+    publish = add(_publish, stored, dated)
+    publish.add_argument("--grain", choices=FACT_GRAINS, default="year", help="month suits a mart that is updated")
     add(_check, stored, dated, shown)
     add(_rollup, stored, dated)
 
+    add(_options, stored, shown)
     dashboard = add(_dashboard, stored, shown)
     dashboard.add_argument("--categories", nargs="+", default=())
     dashboard.add_argument("--years", nargs="+", type=int, default=())
@@ -238,9 +273,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query", help="SQL text with :name markers")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    pages = add(_pages, stored)
-    pages.add_argument("fetches", help="the scrape's results, in Parquet")
-    pages.add_argument("--scraped-at", type=datetime.fromisoformat, default=now, help="default: now in UTC")
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--scraped-at", type=datetime.fromisoformat, default=now, help="default: now in UTC")
+    add(_pages, stored, timed).add_argument("fetches", help="the scrape's results, in Parquet")
+    add(_convert, stored, timed).add_argument("pages", help="the pages with their HTML, in Parquet")
+    add(_search, stored, shown).add_argument("questions", nargs="+")
     add(_digest, stored)
 
     add(_list)

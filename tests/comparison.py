@@ -8,17 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from plaintmart.sources.inputs import SCHEMAS
-
 
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` with the folder's input tables as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -38,6 +38,10 @@ def test_from_saved_responses_to_answers_and_a_failed_check(spark, location, tmp
 
     save_response(responses, 2, "20240107T060000", "2024-01-06", [2])
     assert run("land", location, responses) == 0
+    assert run("update", location, "--as-of", "2024-01-07") == 0
+    assert run("check", location, "--as-of", "2024-01-07") == 1
+    assert run("options", location, "--output", tmp_path / "options") == 0
+    assert values(spark.read.parquet(str(tmp_path / "options")), "value") == ["2024", "CA", "Lending"]
     assert run("load", location, "--as-of", "2024-01-07") == 0
     assert run("publish", location, "--as-of", "2024-01-07") == 0
     assert run("check", location, "--as-of", "2024-01-07") == 1
@@ -72,14 +76,20 @@ def test_loading_and_digesting_pages(spark, location, tmp_path, capsys):
     assert run("digest", location) == 0
     assert statement in capsys.readouterr().out
 
+    add_file(tmp_path / "data", "pages", [{"page_id": 1, "url": "https://b.example/", "html": "<p>Escrow rules"}])
+    assert run("convert", location, tmp_path / "data" / "pages.parquet") == 0
+    assert run("search", location, "escrow") == 0
+    assert "https://b.example/" in capsys.readouterr().out
+
 
-def test_named_queries_can_be_listed_and_run(spark, odd_dir, capsys):
+def test_named_queries_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert run("list") == 0
     assert set(named_queries()) <= set(capsys.readouterr().out.split())
     assert run("run", "monthly_volume", odd_dir, "--as-of", "2020-02-29") == 0
     printed = capsys.readouterr().out
     assert "2020-02" in printed and "2020-03" not in printed
-    assert run("run", "quality_report", odd_dir) == 1
+    assert run("run", "quality_report", odd_dir, "--output", tmp_path / "report") == 1
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 36
 
     with pytest.raises(SystemExit, match="no query"):
         run("run", "nonsense", odd_dir)
