@@ -26,11 +26,6 @@ def with_fields(frame: DataFrame, struct: Column, names: Iterable[str]) -> DataF
     return others.select("*", *(F.col(held)[name].alias(name) for name in names)).drop(held)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running_totals(values: Column) -> Column:
     """The cumulative sums of an array. The reach doubles in each step, so a long array costs n log n."""
     last_step = F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
@@ -69,7 +64,9 @@ def lookup(frame: DataFrame) -> DataFrame:
     return Lookup(rows, count * ROW_OVERHEAD_BYTES).for_join()
 
 
-def choose_rows(frame: DataFrame, inputs: Iterable[Column | str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def choose_rows(
+    frame: DataFrame, inputs: Iterable[Column | str], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The rows that ``choose`` keeps or repeats, with all their columns as they were. It decides by ``inputs``."""
     held = spare_name()
     return choose(frame.select(F.struct("*").alias(held), *inputs)).select(f"{held}.*")

@@ -6,11 +6,14 @@ import math
 import string
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintmart.llm.frames import bounded_sample, let
+from plaintmart.functions.arrays import let
+from plaintmart.llm.frames import bounded_sample
 
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(CHARACTER_CLASSES)
@@ -47,8 +50,11 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, text: Column) -> Column:
         """How many bits likelier ``text`` is as a random string than as an identifier."""
-        table = F.split(F.lit(",".join(map(str, self.bits))), ",").cast("array<double>")
-        return F.aggregate(_transitions(text), F.lit(0.0), lambda total, transition: total + table[transition])
+        return F.aggregate(_transitions(text), F.lit(0.0), lambda total, transition: total + self._table[transition])
+
+    @cached_property
+    def _table(self) -> Column:
+        return F.lit(np.array(self.bits))
 
 
 def _transitions(text: Column) -> Column:

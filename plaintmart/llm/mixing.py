@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintmart.llm.frames import let, settle, spare_name, with_fields
+from plaintmart.functions.arrays import let
+from plaintmart.llm.frames import settle, spare_name, with_fields
 from plaintmart.operators.frames import named
 from plaintmart.operators.lookups import Lookup
 from plaintmart.operators.numbering import number_members
@@ -71,7 +72,8 @@ def mix_sources(
     sources, _ = settle(_summarise(sized, weights))
     sources = sources.withColumn("target", _target(sources, budget_ratio, max_copies))
     duals = _solve_class_duals(sources.where("target > 0"), max_copies)
-    plans = sources.select("source", "source_size", "target", F.inline(_rounded(_tilted(duals, max_copies), max_copies)))
+    cell_plans = _rounded(_tilted(duals, max_copies), max_copies)
+    plans = sources.select("source", "source_size", "target", F.inline(cell_plans))
 
     held = spare_name()
     plan = F.col(held)
@@ -139,7 +141,7 @@ def _tilted(duals: np.ndarray, max_copies: int) -> Column:
     for each choice of the most tilted cell that is still below the cap. So the factor that meets the
     target is the largest of the pieces' solutions.
     """
-    tilts = F.split(F.lit(",".join(map(repr, np.exp(duals).tolist()))), ",").cast("array<double>")
+    tilts = F.lit(np.exp(duals))
 
     def with_rates(cells: Column) -> Column:
         def solution(last_free: Column) -> Column:

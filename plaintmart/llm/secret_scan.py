@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintmart.llm.frames import bounded_sample, let, running_totals
-from plaintmart.llm.markov import RandomnessModel
+from plaintmart.functions.arrays import let
+from plaintmart.llm.frames import bounded_sample, running_totals
+from plaintmart.llm.markov import ALPHABET, RandomnessModel
 from plaintmart.operators.frames import named
 from plaintmart.session import checkpoint
 
@@ -72,8 +73,8 @@ def label_samples(docs: DataFrame, max_documents: int = 1000, max_phrases: int =
     """Labelled ``text`` and ``is_random`` for a corpus that has none, to fit a ``RandomnessModel`` on.
 
     At most ``max_phrases`` distinct phrases of at most ``max_documents`` documents are each spelled as one
-    kind of identifier, so that the corpus's own words count as ordinary. The digest of each phrase, in
-    one of the usual key alphabets, is its random counterpart.
+    kind of identifier, so that the corpus's own words count as ordinary, or masked by a repeated character.
+    The digest of each phrase, in one of the usual key alphabets, is its random counterpart.
     """
     sampled = bounded_sample(docs.select("doc_id", "text"), F.col("doc_id"), max_documents)
     found = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z]{1,40}(?: [A-Za-z]{1,40}){0,2}(?![^\s.,])"), 0)
@@ -90,14 +91,14 @@ def label_samples(docs: DataFrame, max_documents: int = 1000, max_phrases: int =
         F.translate(F.upper(phrase), " ", "_"),
         F.translate(F.concat_ws(" ", phrase, lot % 9973, lot % 13), " ", "-"),
         F.translate(F.concat_ws(" ", lot, phrase), " ", "/"),
+        F.repeat(F.substr(F.lit(ALPHABET), F.pmod(F.hash(lot), len(ALPHABET)) + 1, F.lit(1)), 8),
     ]
     digest = F.sha2(phrase, 256)
     base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
     plain = F.translate(base64, "+/", "")
     keys = [base64, F.translate(base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain), digest, F.upper(digest)]
-    one_of_each = F.stack(
-        F.lit(2), F.array(*identifiers)[lot % len(identifiers)], F.lit(False), F.array(*keys)[lot % len(keys)], F.lit(True)
-    )
+    ordinary, random = (F.array(*spellings)[lot % len(spellings)] for spellings in (identifiers, keys))
+    one_of_each = F.stack(F.lit(2), ordinary, F.lit(False), random, F.lit(True))
     return checkpoint(bounded_sample(phrases, phrase, max_phrases).select(one_of_each.alias("text", "is_random")))
 
 
