@@ -58,7 +58,7 @@ class LanguageModel:
         """
         ship_sources(labelled.sparkSession)
         usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-        usable = usable.where(_has_letter(F.col("text")))
+        usable = usable.where(has_letter(F.col("text")))
         sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
@@ -68,7 +68,7 @@ class LanguageModel:
         texts_of_language = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
         drawn = usable.where(draw("text") * texts_of_language < passages_per_language + 20)
         cut = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0))
-        passages = drawn.select("lang", cut.alias("text")).where(_has_letter(F.col("text"))).distinct()
+        passages = drawn.select("lang", cut.alias("text")).where(has_letter(F.col("text"))).distinct()
         rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.hash("text"), "text"))
         sample = passages.withColumn("rank", rank).where(F.col("rank") <= passages_per_language)
         built = sorted(sample.groupBy("lang").applyInArrow(_build, "lang string, size int, automaton binary").collect())
@@ -89,11 +89,11 @@ class LanguageModel:
         bits = phrases * self.phrase_bits[:, None]
         best = bits.argmin(axis=0)
         odds = np.exp2((bits.min(axis=0) - bits) / BITS_PER_DOUBLING)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         return structs(
-            lang_pred=names.take(np.where(has_letter, best, len(self.languages))),
-            score=has_letter / odds.sum(axis=0),
-            match_length=has_letter * np.diff(bounds) / np.maximum(phrases[best, np.arange(len(texts))], 1),
+            lang_pred=names.take(np.where(lettered, best, len(self.languages))),
+            score=lettered / odds.sum(axis=0),
+            match_length=lettered * np.diff(bounds) / np.maximum(phrases[best, np.arange(len(texts))], 1),
         )
 
 
@@ -110,12 +110,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_fields(docs, "text", _FIELDS, lambda texts: shared.value.predict(texts), 2 * 1024 * 1024)
 
 
-def is_identified(min_score: float = 0.5, min_match_length: float = 1.5) -> Column:
+def is_identified(min_score: float = 0.5, min_match_length: float = 1.2) -> Column:
     """Over the columns of ``identify_language``: whether the text is clearly in one learned language."""
     return (F.col("score") > min_score) & (F.col("match_length") >= min_match_length)
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether ``text`` holds a letter of any script."""
     return text.rlike(r"\p{L}")
 
 

@@ -41,12 +41,13 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle holds at least one word, and percent is above 0 and at most 100.")
-    texts = docs.select("doc_id", text_hash().alias("text_hash"), "text")
-    sketches = checkpoint(_sketch(texts, shingle_words, forest.trees).withColumn("row", F.monotonically_increasing_id()))
+    texts = docs.select("doc_id", _text_hash().alias("text_hash"), "text")
+    sketches = _sketch(texts, shingle_words, forest.trees)
 
     first_row = F.min_by(F.struct("doc_id", "text_hash", "labels"), "row")
     classes = sketches.where("n_shingles > 0").groupBy("fingerprint")
-    nodes, _ = settle(classes.agg(*named(node=F.min("row"), least_id=F.min("doc_id"), rows=F.count("*"), first=first_row)))
+    summary = named(node=F.min("row"), least_id=F.min("doc_id"), rows=F.count("*"), first=first_row)
+    nodes, _ = settle(classes.agg(*summary))
     pairs, _ = settle(forest.candidates(nodes.select("node", "first.labels")))
 
     proposed = nodes.join(lookup(_ends(pairs)), "node").select("node", "first.doc_id", "first.text_hash")
@@ -66,7 +67,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, unchanged. Of rows with the same id and text, one stays."""
     groups = group_near_duplicates(docs, shingle_words, percent, forest)
-    held, identity = spare_name(), F.struct(F.col("doc_id"), text_hash().alias("text_hash"))
+    held, identity = spare_name(), F.struct(F.col("doc_id"), _text_hash().alias("text_hash"))
     tally = groups.groupBy(F.struct("doc_id", "text_hash").alias("identity"), "kept").count()
     exceptions = lookup(tally.where("NOT kept OR count > 1").select(F.struct("identity", "kept").alias(held)))
 
@@ -77,19 +78,22 @@ def drop_near_duplicates(
     return ordinary.union(once.select(f"{held}.*"))
 
 
-def text_hash() -> Column:
+def _text_hash() -> Column:
     """With ``doc_id``, it tells apart rows that share an id."""
     return F.xxhash64(F.col("text").cast("string"))
 
 
 def _sketch(texts: DataFrame, shingle_words: int, trees: int) -> DataFrame:
+    """Each text's set size, fingerprint and labels, stored under a distinct ``row`` number."""
+
     def compute(block: pa.Array) -> pa.StructArray:
         sets = shingle_sets(block, shingle_words)
         sizes = sets.value_lengths().cast(pa.int64())
         return structs(n_shingles=sizes, fingerprint=fingerprints(sets), labels=forest_labels(sets, trees))
 
     fields = {"n_shingles": "bigint", "fingerprint": "binary", "labels": "array<bigint>"}
-    return with_text_fields(texts, "text", fields, compute).drop("text")
+    sketches = with_text_fields(texts, "text", fields, compute).drop("text")
+    return checkpoint(sketches.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _sets(texts: DataFrame, proposed: DataFrame, shingle_words: int) -> DataFrame:

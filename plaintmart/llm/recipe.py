@@ -53,7 +53,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
 def url_rules(spark: SparkSession) -> DataFrame:
     """``URL_RULES`` as a table."""
     cells = [F.lit(value) for rule in URL_RULES for value in rule]
-    return spark.range(1, numPartitions=1).select(F.stack(F.lit(len(URL_RULES)), *cells).alias("host", "path", "verdict"))
+    rules = F.stack(F.lit(len(URL_RULES)), *cells).alias("host", "path", "verdict")
+    return spark.range(1, numPartitions=1).select(rules)
 
 
 def fold() -> Column:

@@ -67,9 +67,10 @@ def _moves(reference: bytes) -> list[dict[int, int]]:
 
 
 def _interleave(moves: list[dict[int, int]]) -> list[int]:
-    """Distinct offsets at which no two states' moves collide. The start comes first, and the state without moves last."""
+    """Distinct offsets at which no two states' moves collide: the start first, and the state without moves last."""
     offsets, taken, offset = [0] * len(moves), set(), 0
-    for state in [0, *sorted(range(1, len(moves)), key=lambda state: (-len(moves[state]), min(moves[state], default=0)))]:
+    busiest_first = sorted(range(1, len(moves)), key=lambda state: (-len(moves[state]), min(moves[state], default=0)))
+    for state in [0, *busiest_first]:
         while any(offset + byte in taken for byte in moves[state]):
             offset += 1
         taken.update(offset + byte for byte in moves[state])

@@ -101,7 +101,8 @@ def read_documents(spark: SparkSession, path: str, doc_ids: Collection[int] | No
                 chosen = np.flatnonzero(pc.is_in(held, wanted))
                 ids = pa.array([grammar.decode(*bounds[at : at + 2]).tobytes() for at in chosen], pa.binary())
             starts = shard["start"].as_py() + bounds[chosen]
-            yield pa.record_batch([held.take(chosen), starts, lengths[chosen], ids], ["doc_id", "start", "n_tokens", "ids"])
+            places = {"doc_id": held.take(chosen), "start": starts, "n_tokens": lengths[chosen]}
+            yield pa.record_batch({**places, "ids": ids})
 
     return shards.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
