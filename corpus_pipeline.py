@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plaintmart.llm import recipe
 from plaintmart.llm.decontamination import find_contamination
 from plaintmart.llm.frames import choose_rows
-from plaintmart.llm.language import identify_language, is_identified
+from plaintmart.llm.language import has_letter, identify_language, is_identified
 from plaintmart.llm.mixing import repeat_copies
 from plaintmart.llm.near_duplicates import drop_near_duplicates
 from plaintmart.llm.words import SPACED
@@ -22,9 +22,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents that are not clearly in one of the languages that ``docs`` are labelled with.
 
     Null texts and texts without a letter go. A null or wrong label is no reason to go. If there is no
-    label to learn from, nothing can be identified and nothing stays.
+    label to learn from, all texts with a letter stay.
     """
     model = recipe.language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter(docs["text"]))
     return choose_rows(docs, ["text"], lambda rows: identify_language(rows, model).where(is_identified()))
 
 
