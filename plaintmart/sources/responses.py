@@ -5,31 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintmart.sources.exports import FILE_COLUMNS
-
 LAYOUT = "RUN/REQUEST_DAY/FILE_ID.json, such as 20260809T060000/2026-08-01/17.json"
 
 _PATH = r"/(\d{8}T\d{6})/(\d{4}-\d\d-\d\d)/(\d+)\.json$"
 
+_WHOLE_FILES = ("org.apache.spark.input.WholeTextFileInputFormat", *["org.apache.hadoop.io.Text"] * 2)
+_READER_SETTINGS = {
+    "mapreduce.input.fileinputformat.input.dir.recursive": "true",
+    "mapreduce.input.fileinputformat.split.maxsize": str(128 * 1024 * 1024),
+}
+
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One export row per JSON file under ``folder``, whose paths follow ``LAYOUT``. Bodies are not parsed here.
 
-    Spark lists a file of zero bytes but gives no row for it. Its export would then pass as sound,
-    so such a file is added from the listing, with an empty body.
+    Spark's DataFrame readers give no row for a file of zero bytes, and its export would then pass as sound.
+    The input format behind ``wholeTextFiles`` gives one with an empty body, so the files are read through that.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
-    read = files.select(*_origin(), F.col("content").cast("string").alias("body"))
-    unread = _listing(files).select(*_origin(), F.lit("")).join(read, list(FILE_COLUMNS), "left_anti")
-    return read.union(unread)
-
-
-def _listing(files: DataFrame) -> DataFrame:
-    """The ``path`` of each JSON file, dealt out to the executors straight from the listing that Spark holds."""
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    paths = spark._jsc.parallelize(jvm.java.util.Arrays.asList(files._jdf.inputFiles()))
-    listed = spark._jsparkSession.createDataset(paths.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path").where(F.col("path").endswith(".json"))
+    files = spark.sparkContext.newAPIHadoopFile(folder, *_WHOLE_FILES, conf=_READER_SETTINGS)
+    responses = files.toDF("path string, body string").where(F.col("path").endswith(".json"))
+    return responses.select(*_origin(), "body")
 
 
 def _origin() -> list[Column]:
