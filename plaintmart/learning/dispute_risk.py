@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -33,7 +35,7 @@ class LogOdds:
     """
 
     evidence: Lookup
-    intercept: float = 0.0
+    intercept: float
     coefficients: tuple[float, ...] = (0.0,) * len(FEATURES)
 
     @classmethod
@@ -50,16 +52,22 @@ class LogOdds:
         shifts = values.groupBy("feature", "value").agg(*tallies)
         shifts = shifts.select("feature", "value", (_logit(own_rate) - _logit(F.lit(overall))).alias("shift"))
         evidence = Lookup.measured(shifts, "value")
-        if not complaints:
-            return cls(evidence)
+
+        # A feature that never varies would make the regression singular.
+        training = checkpoint(_with_shifts(cells, evidence))
+        columns = [F.col("shifts")[number] for number in range(len(FEATURES))]
+        [varies] = training.select(*(F.min(column) < F.max(column) for column in columns)).collect()
+        if not any(varies):
+            return cls(evidence, math.log(overall / (1 - overall)))
 
         rate = (F.col("disputes") + _TRACE_WEIGHT) / (F.col("complaints") + 2 * _TRACE_WEIGHT)
-        training = _with_shifts(cells, evidence).withColumns({"features": array_to_vector("shifts"), "label": rate})
+        features = array_to_vector(F.array(*compress(columns, varies)))
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="complaints", regParam=_FEATURE_PENALTY / complaints
         )
-        model = regression.fit(checkpoint(training))
-        return cls(evidence, model.intercept, tuple(model.coefficients.tolist()))
+        model = regression.fit(training.withColumns({"features": features, "label": rate}))
+        fitted = iter(model.coefficients.tolist())
+        return cls(evidence, model.intercept, tuple(next(fitted) if is_used else 0.0 for is_used in varies))
 
     def apply(self, complaints: DataFrame) -> DataFrame:
         """Add the ``log_odds`` of a dispute. Missing and unseen values simply add nothing."""

@@ -97,18 +97,22 @@ def national_forecasts(daily: DataFrame, decisions: DataFrame, origins: Sequence
 def _days(daily: DataFrame, decisions: DataFrame, origins: Sequence[date]) -> DataFrame:
     """Per ``origin``, the ``age``, count and ``features`` of each day observed so far or to be forecast.
 
-    Observed are the days from the first complaint on, in all years that have one, so a stray date brings no
-    empty centuries. The calendar bounds an origin's days, and one task adds them up in a fixed order.
+    Observation begins with the first complaint, and anew after a calendar year without any, so a stray date
+    brings no empty centuries. The calendar bounds an origin's days, and one task adds them up in a fixed order.
     """
     day, origin = F.col("day"), F.col("origin")
     nation = daily.groupBy(F.col("date_received").alias("day")).agg(F.sum("complaint_count").alias("complaint_count"))
     known = nation.select("*", _each(origins)).where(day <= origin)
 
-    def observed_days(year: Column) -> Column:
-        return F.sequence(F.greatest(year, "first"), F.least(F.last_day(F.add_months(year, 11)), origin))
+    def observed_days(first: Column) -> Column:
+        new_year = F.trunc(first, "year")
+        continues = F.exists("firsts", lambda other: F.year(other) == F.year(first) - 1)
+        last = F.least(F.last_day(F.add_months(new_year, 11)), origin)
+        return F.sequence(F.when(continues, new_year).otherwise(first), last)
 
-    spans = known.groupBy(origin).agg(*named(first=F.min(day), years=F.collect_set(F.trunc(day, "year"))))
-    wanted = F.concat(F.flatten(F.transform("years", observed_days)), _days_after(origin))
+    years = known.groupBy(origin, F.year(day)).agg(F.min(day).alias("first"))
+    spans = years.groupBy(origin).agg(F.collect_list("first").alias("firsts"))
+    wanted = F.concat(F.flatten(F.transform("firsts", observed_days)), _days_after(origin))
     rows = (
         spans.select(origin, *named(day=F.explode(wanted), is_wanted=F.lit(1)))
         .unionByName(known, allowMissingColumns=True)
