@@ -22,7 +22,7 @@ SYLLABLES = {
 }
 
 _VERY_LONG = ["x" * 70_000, "so " * 30_000]
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "12 34 !?", "😀 😀 😀 😀", "É é\x00x\x85y", *_VERY_LONG]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "12 34 !?", "😀 😀 😀 😀", "É\u00a0é\x00x\x85y", *_VERY_LONG]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -44,7 +44,7 @@ def model(spark, sample_dir):
 
 def test_known_shapes_are_found_at_their_code_points(spark, model):
     draw = random.Random(0)
-    names = ["ToKen", "toKen", "api_key", "secret"]
+    names = ["ToKen", "to\u212aen", "api_key", "secret"]
     pieces = [*names, *"=:\"' \n😀é", "AKIA", "0123456789", "abcdef", "ABCDEFG", "x.y"]
     texts = [*ODD_TEXTS, "token=secret: abcdefghijklmn", "😀 0123456789abcdef" * 5000]
     texts += ["".join(draw.choices(pieces, k=60)) for _ in range(1500)]
