@@ -8,6 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -54,6 +55,11 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
 def structs(**fields: object) -> pa.StructArray:
     """One struct for each position of the equally long ``fields``."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from plaintmart.llm.arrays import bounds_of, ranges
+from plaintmart.llm.arrays import bounds_of, hashes_of, ranges
 from plaintmart.llm.words import SPACED_FOLDED
 
 # A label is this many digits of one byte, each from a MinHash function of its own.
@@ -21,8 +21,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
     """Each text's distinct runs of words as sorted 64-bit hashes. Fewer words are one shingle, and none are none."""
     words = SPACED_FOLDED.split(texts)
-    distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.ids]
+    word_hashes = hashes_of(words.vocabulary)[words.ids]
     hashes = word_hashes.copy()
     for extra in range(1, shingle_words):
         hashes = scramble(hashes)
