@@ -42,11 +42,11 @@ def find_contamination(
 
     - ``n_words``: its runs of letters and digits, which are compared with A-Z in lower case.
     - ``spans``: ``first_word``, ``end_word`` (from 0, the end excluded), ``item_id`` as text and the best
-      ``containment``, in order. An item's windows that touch are one span.
+      ``containment``, in order. Windows of one benchmark text that touch are one span.
     - ``n_hit``: the words inside any span.
 
-    Null and empty texts have no words and match nothing, on either side. Benchmark rows that share an
-    id are one item, and a null id reads as ``''``. An empty benchmark leaves every document clean.
+    Null and empty texts have no words and match nothing, on either side. Repeated benchmark rows count
+    once, several texts may share an id, and a null id reads as ``''``. An empty benchmark leaves all clean.
     """
     ship_sources(docs.sparkSession)
     blocks = _blocks(benchmark, block_bytes)
@@ -66,17 +66,17 @@ def find_contamination(
         return F.struct((seen.words + added).alias("words"), F.greatest(seen.end_word, span.end_word).alias("end_word"))
 
     nothing = F.struct(F.lit(0), F.lit(0)).cast("struct<words: bigint, end_word: bigint>")
-    in_order = scanned.withColumn("spans", F.sort_array("spans"))
+    in_order = scanned.withColumn("spans", F.sort_array(F.array_distinct("spans")))
     return in_order.withColumn("n_hit", F.aggregate("spans", nothing, count_new_words).words)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, dealt by id into at least one block and into so many that each holds about ``block_bytes``."""
+    """The distinct items, dealt into at least one block and into so many that each holds about ``block_bytes``."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item_id"), F.col("text").cast("string")).where("text != ''")
+    items = benchmark.select(item_id.alias("item_id"), F.col("text").cast("string")).where("text != ''").distinct()
     [(total,)] = items.select(F.sum(F.octet_length("item_id") + F.octet_length("text"))).collect()
     count = max(1, math.ceil((total or 0) / block_bytes))
-    return (items.where(F.pmod(F.xxhash64("item_id"), count) == block).toArrow() for block in range(count))
+    return (items.where(F.pmod(F.xxhash64("*"), count) == block).toArrow() for block in range(count))
 
 
 def _spans_by_text(docs: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
@@ -89,7 +89,7 @@ def _spans_by_text(docs: DataFrame, items: pa.Table, matching: Matching) -> Data
 def _with_spans(docs: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     shingles = Shingles(ALPHANUMERIC.split(items["text"].combine_chunks()), matching.shingle_words)
     index = PassageIndex(shingles, _corpus_frequency(docs, shingles), matching)
-    shared = docs.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks().dictionary_encode()))
+    shared = docs.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
     fields = {"n_words": "bigint", "spans": _SPANS}
     return with_text_fields(docs, "text", fields, lambda texts: _find_spans(texts, *shared.value))
 
@@ -114,17 +114,16 @@ def _corpus_frequency(docs: DataFrame, shingles: Shingles) -> np.ndarray:
     return frequency
 
 
-def _find_spans(texts: pa.Array, index: PassageIndex, item_ids: pa.DictionaryArray) -> pa.StructArray:
+def _find_spans(texts: pa.Array, index: PassageIndex, item_ids: pa.Array) -> pa.StructArray:
     words = ALPHANUMERIC.split(texts)
-    id_of_row = item_ids.indices.to_numpy()
-    found = [_merged(part._replace(item=id_of_row[part.item]), words.texts) for part in index.matches(words)]
+    found = [_merged(part, words.texts) for part in index.matches(words)]
     none = Matches(*np.zeros((3, 0), np.int64), np.zeros(0))
     item, start, stop, containment = _merged(Matches(*map(np.concatenate, zip(none, *found))), words.texts)
     text, order = words.texts[start], np.argsort(start, kind="stable")
     spans = structs(
         first_word=start - words.bounds[text],
         end_word=stop - words.bounds[text],
-        item_id=item_ids.dictionary.take(item),
+        item_id=item_ids.take(item),
         containment=containment,
     )
     return structs(n_words=words.counts, spans=lists(spans.take(order), text[order], len(texts)))

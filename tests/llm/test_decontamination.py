@@ -47,7 +47,7 @@ def test_spans_cover_exactly_the_words_of_matching_windows(spark, matching, bloc
     def text(length: int) -> str:
         return "".join(draw.choice(["a", "A", "b", "É", "é"]) + draw.choice(" ,\n") for _ in range(length))
 
-    items = [(str(number % 12), text(length)) for number, length in enumerate([0, 2, 3, 4, 5, 7, *range(9, 20)])]
+    items = [(str(number), text(length)) for number, length in enumerate([0, 2, 3, 4, 5, 7, *range(9, 20)])]
     texts = [text(draw.randrange(30)) + draw.choice(items)[1][draw.randrange(8) :] + text(3) for _ in range(120)]
     texts += [item[:cut] for _, item in items for cut in (-4, None)]
 
@@ -80,10 +80,15 @@ def test_equal_shingles_in_another_order_are_no_verbatim_copy(spark):
 
 
 def test_odd_texts_and_items(spark):
-    items = benchmark(spark, [(None, "SO " * 25), ("empty", ""), ("null", None), ("marks", "?!"), ("one", "a")])
+    items = benchmark(spark, [(None, "SO " * 25), ("empty", ""), ("null", None), ("marks", "?!")])
+    items = items.union(benchmark(spark, [("one", "a"), ("one", "a"), ("one", "A."), ("one", "34")]))
     found = in_order(find_contamination(documents(spark, ODD_TEXTS), items))
     spans = {row.text: [tuple(span) for span in row.spans] for row in found if row.n_hit}
-    assert spans == {"a": [(0, 1, "one", 1.0)], "so " * 30_000: [(0, 30_000, "", 1.0)]}
+    assert spans == {
+        "a": [(0, 1, "one", 1.0)],
+        "12 34 !?": [(1, 2, "one", 1.0)],
+        "so " * 30_000: [(0, 30_000, "", 1.0)],
+    }
     assert not any(row.n_hit for row in find_contamination(documents(spark, ODD_TEXTS), items.limit(0)).collect())
 
 
