@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plaintmart.functions.ratios import percent
 from plaintmart.functions.states import state_name
 from plaintmart.operators.frames import count_by, named
+from plaintmart.operators.ranking import top_per_group
 
 TOP_LIST_LENGTH = 10
 NO_CATEGORY = "N/A"
@@ -124,24 +125,21 @@ def rank_panels(counts: DataFrame, dashboards: DataFrame) -> DataFrame:
     stand_ins = dashboards.select(*keys, headline, *(F.lit(0).alias(name) for name in COUNTS))
 
     order = [F.when(panel != "monthly_volume", count).desc(), F.asc_nulls_last("label")]
-    length = (
-        F.when(panel.isin("kpi_summary", "top_category"), 1)
-        .when(panel.isin("top_products", "response_breakdown"), TOP_LIST_LENGTH)
-        .otherwise(F.col("position"))
-    )
+    is_headline = panel.isin("kpi_summary", "top_category")
+    is_cut = is_headline | panel.isin("top_products", "response_breakdown")
+    cut = top_per_group(counts.where(is_cut).unionByName(stand_ins), [*keys, "panel"], order, TOP_LIST_LENGTH)
+    position = F.row_number().over(Window.partitionBy(*keys, panel).orderBy(*order))
+    whole = counts.where(~is_cut).withColumn("position", position)
+
     pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in ("timely_count", "disputed_count"))
-    return (
-        counts.unionByName(stand_ins)
-        .select(
-            *keys,
-            panel,
-            F.row_number().over(Window.partitionBy(*keys, panel).orderBy(*order)).alias("position"),
-            "label",
-            count,
-            F.when(panel.isin("kpi_summary", "response_breakdown"), pct_timely).alias("pct_timely"),
-            F.when(panel == "kpi_summary", pct_disputed).alias("pct_disputed"),
-        )
-        .where(F.col("position") <= length)
+    return whole.unionByName(cut.where(~is_headline | (F.col("position") == 1))).select(
+        *keys,
+        panel,
+        "position",
+        "label",
+        count,
+        F.when(panel.isin("kpi_summary", "response_breakdown"), pct_timely).alias("pct_timely"),
+        F.when(panel == "kpi_summary", pct_disputed).alias("pct_disputed"),
     )
 
 

@@ -120,6 +120,12 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_companies_by_product"))
 
 
+def test_all_panels_share_one_scan_of_the_fact_and_cut_their_top_lists_early(plan_of):
+    plan = plan_of("dashboard_refresh")
+    assert len(re.findall(r"FileScan .*fct_complaints", plan)) == 1
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_without_a_broadcast_the_partition_of_a_hot_company_is_split(spark, configure, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100_000)
     configure(
