@@ -3,7 +3,8 @@
 An article's paragraphs share a path from the root, and that path carries long, punctuated text. Menus
 and teasers spread short text over other paths. For each page:
 
-1. Text length and punctuation are summed per path, without link text, and set against its number of blocks.
+1. Text length and punctuation are summed per path, without link text, and set against the number of
+   blocks and containers that they are scattered over.
 2. Both ratios are smoothed along the tree of paths, which lifts an article's headings and short lists.
 3. They are fused into one score, and the paths that come near the page's best are selected.
 """
@@ -34,9 +35,14 @@ OUTWARD_DECAY = 0.3
 # Where a page marks its article or main part, text elsewhere counts this much.
 UNMARKED_WEIGHT = 0.1
 
+# Text counts this much outside the innermost container that holds the title and more text than a tagline has.
+UNTITLED_WEIGHT = 0.3
+MIN_TITLED_CHARS = 150
+
 MAX_LINK_SHARE = 0.6
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؛؟।]")
+_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(slots=True)
@@ -46,7 +52,8 @@ class _Tally:
     link_chars: int = 0
     marks: int = 0
     chars_within: int = 0
-    has_title: bool = False
+    holds_main: bool = False
+    is_titled: bool = False
     is_marked: bool = False
     in_article: bool = False
     in_header: bool = False
@@ -72,10 +79,11 @@ def _main_text(page: Page, threshold: float) -> str:
     tallies = _tally(page)
     eligible = {path: tally for path, tally in tallies.items() if _may_be_content(path, tally)}
     any_marked = any(tally.is_marked for tally in eligible.values())
-    scale = {
-        path: (UNMARKED_WEIGHT if any_marked and not tally.is_marked else 1) / math.sqrt(tally.blocks)
-        for path, tally in eligible.items()
-    }
+    scale = {}
+    for path, tally in eligible.items():
+        scattering = tally.blocks * min(tally.blocks, (path.parent or path).elements)
+        weight = UNMARKED_WEIGHT if any_marked and not tally.is_marked else 1
+        scale[path] = weight * (1 if tally.is_titled else UNTITLED_WEIGHT) / math.sqrt(scattering)
     text = _smoothed({path: (tally.chars + 1) * scale[path] for path, tally in eligible.items()}, tallies)
     punctuation = _smoothed({path: (tally.marks + 1) * scale[path] for path, tally in eligible.items()}, tallies)
     fused = {path: math.sqrt(text[path] * punctuation[path]) for path in eligible}
@@ -87,7 +95,7 @@ def _main_text(page: Page, threshold: float) -> str:
 
 
 def _tally(page: Page) -> dict[TagPath, _Tally]:
-    tallies = {path: _Tally(has_title=path.tag in ("h1", "main")) for path in page.paths}
+    tallies = {path: _Tally(holds_main=path.tag == "main") for path in page.paths}
     for path, text, link_chars in page.blocks:
         tally = tallies[path]
         tally.blocks += 1
@@ -99,20 +107,33 @@ def _tally(page: Page) -> dict[TagPath, _Tally]:
         tallies[path].chars_within += tallies[path].chars
         if path.parent:
             tallies[path.parent].chars_within += tallies[path].chars_within
-            tallies[path.parent].has_title |= tallies[path].has_title
+            tallies[path.parent].holds_main |= tallies[path].holds_main
+    _note_surroundings(tallies)
+    return tallies
 
-    root, *below = page.paths
+
+def _note_surroundings(tallies: dict[TagPath, _Tally]) -> None:
+    """Hand down to each path what the containers around it say about it."""
+    root, *below = tallies
+    titled = [
+        path
+        for path in below
+        if path.has_title and (path.tag == "article" or tallies[path].chars_within >= MIN_TITLED_CHARS)
+    ]
+    innermost = set(titled) - {path.parent for path in titled}
     for path in below:
-        own, outer = tallies[path], tallies[path.parent]
-        is_header = path.tag == "header" or "header" in path.names
-        suspect = path.tag == "form" or bool(path.names & FURNITURE_NAMES) or (is_header and not outer.is_marked)
+        own, outer, names = tallies[path], tallies[path.parent], {name.lower() for name in _NAME.findall(path.label)}
+        is_header = path.tag == "header" or "header" in names
+        suspect = path.tag == "form" or bool(names & FURNITURE_NAMES) or (is_header and not outer.is_marked)
         # A form or a "with-sidebar" layout around the title and most of the text is the page itself.
-        wraps_page = own.has_title and 2 * own.chars_within > tallies[root].chars_within and not is_header
-        own.is_furniture = outer.is_furniture or (suspect and not wraps_page)
+        wraps_page = own.holds_main or (path.has_title and 2 * own.chars_within > tallies[root].chars_within)
+        # An article within an article is a comment on it.
+        is_comment = path.tag == "article" and outer.in_article and not path.has_title
+        own.is_furniture = outer.is_furniture or is_comment or (suspect and (is_header or not wraps_page))
         own.in_article = outer.in_article or path.tag == "article"
         own.is_marked = outer.is_marked or path.tag in ("article", "main")
+        own.is_titled = outer.is_titled or path in innermost
         own.in_header = outer.in_header or is_header
-    return tallies
 
 
 def _may_be_content(path: TagPath, tally: _Tally) -> bool:
@@ -125,7 +146,7 @@ def _smoothed(ratios: dict[TagPath, float], tallies: dict[TagPath, _Tally]) -> d
     smooth = {path: ratios.get(path, 0.0) for path in tallies}
     _, *below = tallies
     for path in reversed(below):
-        is_part = path.tag in PROSE or path.elements > path.parent.elements > 0 or tallies[path.parent].in_article
+        is_part = path.tag in PROSE or path.elements > path.parent.elements or tallies[path.parent].in_article
         smooth[path.parent] = max(smooth[path.parent], smooth[path] * (1 if is_part else OUTWARD_DECAY))
     for path in below:
         smooth[path] = max(smooth[path], smooth[path.parent])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -47,12 +48,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """One step of a path: a tag with the words of its class and id. ``elements`` counts how often it opens."""
+    """One step of a path: a tag, its class and id as ``label``, and whether it holds a first-level heading.
+
+    It stands for all ``elements`` that are alike in these and lie on the same path.
+    """
 
     parent: TagPath | None
     tag: str
-    names: frozenset[str] = frozenset()
-    elements: int = 0
+    label: str = ""
+    has_title: bool = False
+    elements: int = 1
 
 
 class Block(NamedTuple):
@@ -71,12 +76,11 @@ class _Open(NamedTuple):
     is_muted: bool
 
 
-@dataclass
-class Page:
+class Page(NamedTuple):
     """The ``paths`` of a page, parents first, and its ``blocks`` in page order."""
 
-    paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "body")])
-    blocks: list[Block] = field(default_factory=list)
+    paths: list[TagPath]
+    blocks: list[Block]
 
 
 def read_page(html: str) -> Page:
@@ -90,15 +94,26 @@ def read_page(html: str) -> Page:
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.end_block()
-    return reader.page
+    return _merge_alike(reader.page)
+
+
+def _merge_alike(page: Page) -> Page:
+    """Turn a page with one path for each element into one with a path for each kind of element."""
+    root, *elements = page.paths
+    path_of, known = {root: root}, {}
+    for element in elements:
+        element.parent = path_of[element.parent]
+        path = known.setdefault((element.parent, element.tag, element.label, element.has_title), element)
+        path.elements += path is not element
+        path_of[element] = path
+    return Page([root, *known.values()], [block._replace(path=path_of[block.path]) for block in page.blocks])
 
 
 class _Reader:
     def __init__(self) -> None:
-        self.page = Page()
+        self.page = Page([TagPath(None, "body")], [])
         self._stack = [_Open("", self.page.paths[0], 0, False, False)]
         self._open_tags: Counter[str] = Counter()
-        self._known_paths: dict[tuple, TagPath] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -145,14 +160,15 @@ class _Reader:
             self._open_tags[self._stack.pop().tag] -= 1
 
     def _enter(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        named = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        names = frozenset(name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", named))
-        key = (parent, attributes["role"] if attributes.get("role") in ("main", "article") else tag, names)
-        if key not in self._known_paths:
-            self._known_paths[key] = TagPath(*key)
-            self.page.paths.append(self._known_paths[key])
-        self._known_paths[key].elements += 1
-        return self._known_paths[key]
+        # Numbered ids tell a layout's boxes apart, but not the sections or paragraphs of one text.
+        own_id = attributes.get("id", "") if tag in ("div", "td") else attributes.get("id", "").rstrip(string.digits)
+        role, label = attributes.get("role"), f"{attributes.get('class', '')} {own_id}"
+        element = TagPath(parent, role if role in ("main", "article") else tag, label)
+        self.page.paths.append(element)
+        holder = element if tag == "h1" else None
+        while holder and not holder.has_title:
+            holder.has_title, holder = True, holder.parent
+        return element
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -36,8 +36,8 @@ def group_near_duplicates(
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
 
     A null or blank text has no shingles, is linked with nothing, and is kept. Rows are linked by their texts
-    alone, so rows that share an id may lie in different groups. A null id is kept only in a group that has no
-    other. The forest's defaults suit 80 percent and more; lower values need a smaller ``min_depth``.
+    alone, so rows that share an id may lie in different groups. A null id is kept, under a null
+    ``component_id``, only in a group that has no other id. The forest's defaults suit 80 percent and more.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle holds at least one word, and percent is above 0 and at most 100.")

@@ -15,6 +15,7 @@ BODY = f"<p>{FIRST}</p><h2>Reactions</h2><p>{SECOND}<p>Yes.<ul><li>Cost<li>Time<
 ARTICLE = "\n\n".join(["Bridge", FIRST, "Reactions", SECOND, "Yes.", "Cost", "Time"])
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News, sport and weather.</a></ul>"
 CHATTER = "<p>I was there, and I must say, nobody asked us. Not once, not ever, and that is a fact.</p>" * 6
+REMARKS = CHATTER.replace("<p>", "<div><b>A reader</b><p>").replace("</p>", "</div>") * 3
 
 LAYOUTS = {
     "landmarks": f"""<!DOCTYPE html><head><title>Bridge | Paper</title><body><header><h1>Paper</h1></header>
@@ -29,6 +30,12 @@ LAYOUTS = {
         <div class="e"><h1>Bridge</h1>{BODY}</div><div class="r"><h3>More</h3>{MENU}</div>
         <div class="t">© Paper.</div>""",
     "no names": f"<div>{MENU}</div><div><div><h1>Bridge</h1>{BODY}</div></div><div>© Paper, 2024.</div>",
+    "numbered boxes": f"""<div id=b1><p>We use cookies, of course.</div><div id=b2><h1>Bridge</h1>{BODY}</div>
+        <div id=b3>{REMARKS}</div><div id=b4><p>© Paper, 2024.</div>""",
+    "boxes that are all alike": f"""<div><p>We use cookies, of course.</div><div><h1>Bridge</h1>{BODY}</div>
+        <div>{REMARKS}</div><div><p>© Paper, 2024.</div>""",
+    "unnamed comments": f"""<main><article><h1>Bridge</h1>{BODY}<article>{CHATTER}</article></article>
+        <section><h2>Your say</h2>{REMARKS}</section></main>""",
     "a form around everything": f"<form><div>{MENU}</div><div id='x'><h1>Bridge</h1>{BODY}</div></form>",
     "table": f"<table><tr><td class=l>{MENU}<td class=m><h1>Bridge</h1>{BODY}<tr><td class=f>© Paper.</table>",
 }
@@ -46,6 +53,7 @@ MARKUP = {
     "<p>shown<span hidden>no</span><span style='display: none'>no</span><script>never closed": "shown",
     "<h1>Mismatched</h2><p>Ends.": "Mismatched\n\nEnds.",
     "<p>&#" + "9" * 5000 + ";": "�",
+    f"<div><div><p>{FIRST}</div><div><p>Yes.</div></div><div class=x>No.": f"{FIRST}\n\nYes.",
     "<p>same<p>same<p>same": "same\n\nsame\n\nsame",
 }
 

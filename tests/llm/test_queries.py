@@ -20,7 +20,7 @@ WITHOUT_SHUFFLE = (
     "url_verdicts",
     "language_predictions",
 )
-MAY_BE_NULL = {"doc_id", "page_id", "url", "source", "peers", "first_word", "last_word", "rule"}
+MAY_BE_NULL = {"doc_id", "component_id", "page_id", "url", "source", "peers", "first_word", "last_word", "rule"}
 
 
 @pytest.fixture(scope="module")
