@@ -12,7 +12,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plaintmart.models.mart import FACT, FACT_SCHEMA, FACT_YEAR, TABLE_KEYS, Mart
 from plaintmart.operators.frames import Columns, ddl

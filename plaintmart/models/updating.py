@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +17,32 @@ from plaintmart.models.mart import Mart, resolve_keys
 from plaintmart.models.publishing import UNDATED_PERIOD, LiveBuild
 from plaintmart.models.staging import stage
 from plaintmart.operators.frames import union_all
-from plaintmart.operators.lookups import Lookup
+from plaintmart.operators.lookups import ROW_OVERHEAD_BYTES, Lookup
 from plaintmart.operators.numbering import number_members
 from plaintmart.session import concurrently
 
 
+class _Extent(NamedTuple):
+    members: int
+    highest_key: int
+    size_bytes: int
+
+
 def update_mart(raw: RawTable, days: Collection[date], as_of: date) -> Mart:
     """Let the live mart hold what ``raw`` now has for ``days``, and extend its calendar through ``as_of``.
 
     Every member keeps its key, even if no complaint uses it any more. New members follow the highest key,
     in their natural order, and are stored before the facts. Only the fact's partitions around ``days`` are read
-    and rewritten, and its undated rows if the calendar grew. After a stop, call it again with the same arguments.
+    and rewritten, and its undated rows if the calendar grew. The next call finishes an update that was stopped.
     """
     build = LiveBuild(raw.warehouse)
     published = build.open()
-    before = build.begin_update(lambda: _extent(published))
+    now = _extents(published)
+    began = build.begin_update(lambda: {"extents": now, "days": sorted(map(str, days))})
+    before = {name: _Extent(*extent) for name, extent in began["extents"].items()}
+    days = {*days, *map(date.fromisoformat, began["days"])}
 
-    first_new_day = FIRST_DAY + timedelta(before["members"].get("dim_date", 0))
+    first_new_day = FIRST_DAY + timedelta(before["dim_date"].members)
     calendar = calendar_until(max(as_of, first_new_day - timedelta(1)))
     new_days = DayRange(first_new_day, calendar.last)
     dated = {day for day in days if day in calendar} | {first_new_day + timedelta(n) for n in range(new_days.length)}
@@ -42,11 +52,13 @@ def update_mart(raw: RawTable, days: Collection[date], as_of: date) -> Mart:
 
     def extend(name: str, added: Lookup) -> tuple[str, int]:
         build.add_members(name, added.rows.join(published.dimensions[name].rows, DIMENSION_KEYS[name], "left_anti"))
-        return name, before["bytes"][name] + added.size_bytes
+        return name, now[name].size_bytes + added.size_bytes
 
     def extend_members(dimension: Dimension) -> tuple[str, int]:
-        stored, highest_key = published.dimensions[dimension.name].rows, before["members"].get(dimension.name, 0)
-        return extend(dimension.name, _new_members(staged, dimension, stored, highest_key))
+        name = dimension.name
+        # Gaps among the keys are those of an append that was cut off, so its numbering is done again.
+        settled = now[name] if now[name].members == now[name].highest_key else before[name]
+        return extend(name, _new_members(staged, dimension, published.dimensions[name].rows, settled.highest_key))
 
     extensions = [partial(extend_members, dimension) for dimension in MEMBER_DIMENSIONS]
     extensions.append(partial(extend, "dim_date", date_dimension(staged.sparkSession, new_days)))
@@ -59,13 +71,14 @@ def update_mart(raw: RawTable, days: Collection[date], as_of: date) -> Mart:
     return build.open()
 
 
-def _extent(mart: Mart) -> dict[str, dict[str, int]]:
-    """The ``members`` and ``bytes`` of each dimension. Keys have no gaps, so the former is also the highest key."""
-    names = union_all(lookup.rows.select(F.lit(name).alias("name")) for name, lookup in mart.dimensions.items())
-    return {
-        "members": dict(names.groupBy("name").count().collect()),
-        "bytes": {name: lookup.size_bytes for name, lookup in mart.dimensions.items()},
-    }
+def _extents(mart: Mart) -> dict[str, _Extent]:
+    size = F.octet_length(F.to_csv(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    members = union_all(
+        lookup.rows.select(F.lit(name), DIMENSION_KEYS[name], size).toDF("name", "key", "size")
+        for name, lookup in mart.dimensions.items()
+    )
+    measured = members.groupBy("name").agg(F.count("*"), F.max("key"), F.sum("size")).collect()
+    return dict.fromkeys(mart.dimensions, _Extent(0, 0, 0)) | {name: _Extent(*figures) for name, *figures in measured}
 
 
 def _new_members(staged: DataFrame, dimension: Dimension, stored: DataFrame, highest_key: int) -> Lookup:

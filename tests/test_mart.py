@@ -120,6 +120,16 @@ def test_an_update_keeps_keys_and_history_through_any_stop(spark, warehouse, loc
     assert values(filter_mart(mart, Selection(years=[2024])), "complaint_id") == [3, 5, 6]
 
 
+def test_a_later_update_finishes_a_stopped_one(spark, warehouse, raw):
+    store_mart(warehouse, mart_of(spark), "month")
+    raw.append(frame(spark, "raw_complaints", [complaint(1, "2024-01-04", company="Maple")]))
+    with stopping(LiveBuild, "replace_facts"):
+        update_mart(raw, [date(2024, 1, 4)], AS_OF)
+
+    raw.append(frame(spark, "raw_complaints", [complaint(2, "2024-01-05", company="Alder")]))
+    assert values(update_mart(raw, [date(2024, 1, 5)], AS_OF).fact, "complaint_id", "company_key") == [(1, 1), (2, 2)]
+
+
 def test_facts_without_a_dimension_row_are_not_counted_as_linked(spark):
     mixed = mart_of(spark, "Alder", "Birch", None)
     mixed.dimensions.update(dim_company=mart_of(spark, "Alder").dimensions["dim_company"])
