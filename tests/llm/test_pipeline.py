@@ -5,7 +5,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpora import spaced_words, stored_rows
+from tests.builders import values
+from tests.llm.corpora import documents, spaced_words, stored_rows
 
 
 def ids(rows: list[dict]) -> Counter:
@@ -31,6 +32,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_as_they_are(spark, o
     assert ids(index) == ids(mixed)
 
 
+def test_without_any_label_the_language_stage_drops_only_texts_without_letters(spark, odd_corpus):
+    docs = documents(spark, ["words", "123", "", None], lang=[None] * 4)
+    assert values(corpus_pipeline.keep_identified_languages(spark, docs, odd_corpus), "text") == ["words"]
+
+
 def test_an_empty_corpus_gives_an_empty_store(spark, empty_corpus):
     index = corpus_pipeline.run(spark, empty_corpus)
     assert index.isEmpty() and index.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
