@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plaintmart.llm.arrays import Words, flat_bytes, owners, run_totals, structs
 from plaintmart.llm.tasks import with_text_fields
-from plaintmart.llm.vocabularies import REMEMBERED_WORDS, Vocabulary, load_vocabulary
+from plaintmart.llm.vocabularies import MEMORY_BYTES, Vocabulary, load_vocabulary
 from plaintmart.llm.words import SPACED
 from plaintmart.operators.lookups import Lookup
 from plaintmart.session import checkpoint
@@ -60,8 +60,8 @@ def measure_fertility(docs: DataFrame, tokenizer_files: Sequence[str | Path]) ->
       of what the text's length allows): each the mean over the tokenizers. Words are encoded one by one,
       so that layout doesn't count.
     """
-    remembered = REMEMBERED_WORDS // len(tokenizer_files)
-    shared = docs.sparkSession.sparkContext.broadcast([load_vocabulary(file, remembered) for file in tokenizer_files])
+    memory_each = MEMORY_BYTES // len(tokenizer_files)
+    shared = docs.sparkSession.sparkContext.broadcast([load_vocabulary(file, memory_each) for file in tokenizer_files])
     return with_text_fields(docs, "text", _FIELDS, lambda texts: _measure(texts, shared.value))
 
 

@@ -9,13 +9,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from threading import Lock
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import plaintmart
-from plaintmart.llm.arrays import flat_bytes, portions
+from plaintmart.llm.arrays import portions
 from plaintmart.llm.frames import with_fields
 from plaintmart.operators.frames import Columns, ddl
 from plaintmart.session import shared_folder
@@ -29,7 +29,9 @@ _shipping = Lock()
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cover ``texts`` with blocks of whole texts. A text longer than ``block_bytes`` is a block of its own."""
-    return portions(np.diff(flat_bytes(texts)[1]) + 1, block_bytes)
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, block_bytes)
+    # Workers outlive their tasks, and Arrow would keep what the blocks needed for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_fields(

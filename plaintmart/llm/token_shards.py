@@ -28,7 +28,7 @@ from plaintmart.llm.vocabularies import JsonVocabulary
 SHARD_TOKENS = 400_000
 
 # Larger blocks of text hold fewer distinct words for their size, so they are cheaper to encode.
-ENCODING_BLOCK_BYTES = 3 * 1024 * 1024
+ENCODING_BLOCK_BYTES = 2 * 1024 * 1024
 
 _SHARDS = (
     "part int, start_in_part bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint, "

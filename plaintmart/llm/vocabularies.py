@@ -10,21 +10,21 @@ import codecs
 import json
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
 
-from plaintmart.llm.arrays import Words, binaries, bounds_of, flat_bytes, hashes_of, ranges
+from plaintmart.llm.arrays import Words, binaries, flat_bytes
+from plaintmart.llm.word_memory import WordMemory
 
-# A remembered word takes about 60 bytes of a worker's memory.
-REMEMBERED_WORDS = 1_500_000
+# What a worker spends on remembering words. This holds about a million.
+MEMORY_BYTES = 48 * 1024 * 1024
 
 # How byte-level vocabularies split text before they merge bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,57 +34,17 @@ _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).i
 _BYTE_SPELLING = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
-class _WordMemory:
-    """The token ids of up to ``capacity`` words, in flat arrays. A word is found by its hash and then compared."""
-
-    def __init__(self, capacity: int):
-        self._capacity = capacity
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
-        self._sorted_hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-    def recall(self, distinct: pa.Array, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> pa.LargeListArray:
-        """The ids of each word. Those that are not known yet come from ``encode``."""
-        hashes = hashes_of(distinct)
-        order = np.argsort(hashes)
-        slots, places = np.searchsorted(self._sorted_hashes, hashes[order]), np.full(len(distinct), -1)
-        if len(self._places):
-            guessed = self._places.take(slots, mode="clip")
-            places[order] = np.where(pc.equal(self._words.take(guessed), distinct.take(order)), guessed, -1)
-
-        is_new = places[order] < 0
-        new, new_words = order[is_new], distinct.take(order[is_new])
-        places[new] = len(self._words) + np.arange(len(new))
-        new_ids = encode([word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False)])
-        self._ids = pa.concat_arrays([self._ids, pa.array(list(new_ids), self._ids.type)])
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._sorted_hashes = np.insert(self._sorted_hashes, slots[is_new], hashes[new])
-        self._places = np.insert(self._places, slots[is_new], places[new])
-
-        recalled = self._ids.take(places)
-        if len(self._words) > self._capacity:
-            self._keep_earliest(self._capacity // 2)
-        return recalled
-
-    def _keep_earliest(self, count: int) -> None:
-        """Frequent words are met early, so the latest are the ones to forget."""
-        stays = self._places < count
-        self._words, self._ids = self._words[:count], self._ids[:count]
-        self._sorted_hashes, self._places = self._sorted_hashes[stays], self._places[stays]
-
-
 class Vocabulary(ABC):
     """A tokenizer with a bounded memory of the words that it has encoded. The memory never changes a result."""
 
-    def __init__(self, content: bytes, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, content: bytes, memory_bytes: int = MEMORY_BYTES):
         self._content = content
-        self._memory = _WordMemory(remembered_words)
+        self._memory = WordMemory(memory_bytes)
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words, each encoded by itself, and every text's bounds among these ids."""
-        encoded = self._memory.recall(words.vocabulary, self._encode)
-        ids, id_bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        counts = np.diff(id_bounds)[words.ids]
-        return ids[ranges(id_bounds[words.ids], counts)], bounds_of(counts)[words.bounds]
+        ids, bounds = self._memory.recall(words.vocabulary, self._encode).take(words.ids)
+        return ids, bounds[words.bounds]
 
     @cached_property
     def is_fallback(self) -> np.ndarray:
@@ -176,12 +136,12 @@ class JsonVocabulary(Vocabulary):
 _KINDS = {".model": PieceVocabulary, ".tiktoken": RankVocabulary, ".json": JsonVocabulary}
 
 
-def load_vocabulary(path: str | Path, remembered_words: int = REMEMBERED_WORDS) -> Vocabulary:
+def load_vocabulary(path: str | Path, memory_bytes: int = MEMORY_BYTES) -> Vocabulary:
     """Read a ``.model``, ``.tiktoken`` or ``.json`` tokenizer file."""
     path = Path(path)
     if path.suffix not in _KINDS:
         raise ValueError(f"A tokenizer file ends in one of {', '.join(_KINDS)}, unlike {path}.")
-    return _KINDS[path.suffix](path.read_bytes(), remembered_words)
+    return _KINDS[path.suffix](path.read_bytes(), memory_bytes)
 
 
 def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
