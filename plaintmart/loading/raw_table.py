@@ -63,8 +63,12 @@ class RawTable:
     def __init__(self, warehouse: Warehouse, grain: str = "month", daily_from: Callable[[], date] = lambda: date.max):
         if grain not in GRAINS:
             raise ValueError(f"The grain is one of {', '.join(GRAINS)}, not {grain!r}.")
-        self.grain: str = warehouse.folder.remember("raw_grain", lambda: grain)
-        self._daily_from = date.fromisoformat(warehouse.folder.remember("raw_daily_from", lambda: str(daily_from())))
+        notes = warehouse.folder
+        # A table that was laid out by its grain alone stays that way.
+        is_laid_out = notes.read_note("raw_grain") is not None
+        first_daily = notes.remember("raw_daily_from", lambda: str(date.max if is_laid_out else daily_from()))
+        self._daily_from = date.fromisoformat(first_daily)
+        self.grain: str = notes.remember("raw_grain", lambda: grain)
         by_period = _by_received_period(self.grain, self._daily_from)
         self._table = Table(warehouse, TableSpec("raw", "complaints", SCHEMAS["raw_complaints"], by_period))
         self.warehouse = warehouse
