@@ -117,11 +117,18 @@ class RawTable:
         self._table.append(rows)
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
-        """Let the ``days`` hold exactly those of ``rows`` that were received on them."""
+        """Let the ``days`` hold exactly those of ``rows`` that were received on them. After a stop, call it again.
+
+        Where the days share no partition with others, no stored row is read and the new ones are written once.
+        """
         periods, replaced = self._periods(days), received_on(days)
-        if periods:
-            kept = self._table.read(periods & self._table.partitions()).where(~replaced)
-            self._table.replace(kept.union(rows.where(replaced).selectExpr(*RAW_COLUMNS)), periods)
+        if not periods:
+            return
+        fresh, stored = rows.where(replaced).selectExpr(*RAW_COLUMNS), periods & self._table.partitions()
+        if stored <= {day.isoformat() for day in days}:
+            self._table.overwrite(fresh, cleared=stored)
+        else:
+            self._table.replace(self._table.read(stored).where(~replaced).union(fresh), periods)
 
     def delete(self, window: DayRange) -> None:
         """Remove the rows received in ``window``. Rows without a valid date always stay."""

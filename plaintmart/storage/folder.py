@@ -32,6 +32,12 @@ class Folder:
         """Whether the location, or the folder ``child`` in it, is absent or holds nothing."""
         return not self.exists(child) or not self._files.listStatusIterator(self._path(child)).hasNext()
 
+    def any_data_file(self, child: str) -> str | None:
+        """The relative path of some Parquet file in the folder ``child``, or None if it has none."""
+        entries = self._files.listStatus(self._path(child)) if self.exists(child) else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return next((f"{child}/{name}" for name in names if name.endswith(".parquet")), None)
+
     def make(self, child: str) -> None:
         """Create the folder ``child`` unless it exists."""
         self._files.mkdirs(self._path(child))

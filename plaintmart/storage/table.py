@@ -131,13 +131,19 @@ class Table:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
         self.append(rows.join(self.read(), list(key), "left_anti") if self._has_files() else rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, cleared: Collection[str] = ()) -> None:
         """Overwrite the partitions that ``rows`` fall in, or all of a table without partitions.
 
-        A stop can leave them incomplete, so use ``replace`` unless a rerun can produce ``rows`` again.
+        Those of the ``cleared`` partitions that get no row are dropped. A stop can leave partitions
+        incomplete, so use ``replace`` unless a rerun can produce ``rows`` again.
         """
         self._finish_replacement()
+        folder = self.warehouse.folder
+        old_files = {name: folder.any_data_file(f"{self.spec.folder}/{self._partition}={name}") for name in cleared}
         self._insert(self._shaped(rows), overwrite=True)
+        for name, old_file in old_files.items():
+            if old_file and folder.exists(old_file):
+                self._drop_partition(name)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table, safely against a stop.
