@@ -144,22 +144,32 @@ def run_checks(models: Models, checks: Sequence[Check], same_rows: Collection[st
 
 def _judge_rows(models: Models, scans: Mapping[str, Sequence[Check]]) -> dict[Check | str, int]:
     """Each model's number of rows under its name, and the nulls or distinct unaccepted values under each check."""
-
-    def tally(name: str) -> DataFrame:
-        strays, nulls, totals = [], [], [F.sum("rows")]
-        for number, check in enumerate(scans[name]):
-            if check.kind is Kind.NOT_NULL:
-                nulls.append(F.count_if(check.is_suspect()).alias(f"found_{number}"))
-                totals.append(F.sum(f"found_{number}"))
-            else:
-                strays.append(F.when(check.is_suspect(), F.col(check.column)).alias(f"found_{number}"))
-                totals.append(F.count_distinct(f"found_{number}"))
-        counted = models[name].groupBy(*strays).agg(F.count("*").alias("rows"), *nulls)
-        return counted.select(F.lit(name), F.array(*map(F.zeroifnull, totals))).toDF("name", "figures")
-
-    figures: dict[Check | str, int] = {}
-    for name, own in union_all(map(tally, scans)).collect():
-        figures.update(zip([name, *scans[name]], own, strict=True))
+    by_kind = {
+        kind: {name: [check for check in own if check.kind is kind] for name, own in scans.items()}
+        for kind in (Kind.NOT_NULL, Kind.ACCEPTED_VALUES)
+    }
+    # All models meet in one aggregate. The nth check of a kind has the same slot in each of them.
+    slots = {(kind, n): f"{kind}_{n}" for kind, lists in by_kind.items() for n in range(max(map(len, lists.values())))}
+
+    def evidence(name: str, kind: Kind, number: int) -> Column:
+        if number >= len(by_kind[kind][name]):
+            return F.lit(None)
+        check = by_kind[kind][name][number]
+        return check.is_suspect() if kind is Kind.NOT_NULL else F.when(check.is_suspect(), F.col(check.column))
+
+    rows = union_all(
+        models[name].select(F.lit(name), *(evidence(name, *slot) for slot in slots)).toDF("name", *slots.values())
+        for name in scans
+    )
+    nulls, strays = ([column for slot, column in slots.items() if slot[0] is kind] for kind in by_kind)
+    counted = rows.groupBy("name", *strays).agg(F.count("*").alias("rows"), *(F.count_if(n).alias(n) for n in nulls))
+    tallies = counted.groupBy("name").agg(F.sum("rows"), *map(F.sum, nulls), *map(F.count_distinct, strays))
+
+    figures: dict[Check | str, int] = dict.fromkeys(scans, 0)
+    for name, size, *found in tallies.collect():
+        in_slot = dict(zip(slots, found, strict=True))
+        figures[name] = size
+        figures |= {check: in_slot[kind, n] for kind in by_kind for n, check in enumerate(by_kind[kind][name])}
     return figures
 
 

@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates some hundred classes, many of them repeatedly, and has its session to itself.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Listing some years of monthly partitions takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
 
 
