@@ -9,6 +9,7 @@ import base64
 import codecs
 import json
 import os
+import string
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -29,7 +30,10 @@ MEMORY_BYTES = 48 * 1024 * 1024
 # How byte-level vocabularies split text before they merge bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# They spell a visible Latin-1 byte as itself, and the other bytes, in order, as the characters from U+0100.
+# Punctuation that text is cut at. The rest is left to special tokens such as <|endoftext|>.
+_CUTTING_MARKS = "".join(mark for mark in string.punctuation if mark not in "<|>_")
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others, in order, from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_SPELLING = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
@@ -148,22 +152,26 @@ def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
     """Mark places in UTF-8 where ``BYTE_LEVEL_PATTERN`` splits, whatever stands further left or right.
 
     They lie before a space or line feed that follows a visible character, after such a line feed if a
-    capital follows, and before a comma or full stop that follows a lower-case letter.
+    capital follows, and before punctuation that follows an ASCII letter.
     """
     previous, following = data[:-1], data[1:]
     after_ink = (previous > 0x20) & (previous < 0x7F)
     # Beyond ASCII, white space has the lead bytes 0xC2 (two bytes) and 0xE1 to 0xE3 (three bytes) only.
     after_ink[1:] |= (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
     after_ink[2:] |= (data[:-3] == 0xE0) | ((data[:-3] > 0xE3) & (data[:-3] < 0xF0))
-    after_letter = (previous >= ord("a")) & (previous <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = after_ink & ((following == ord(" ")) | (following == ord("\n")))
-    cuts[1:-1] |= after_letter & ((following == ord(",")) | (following == ord(".")))
+    cuts[1:-1] |= _is_one_of(previous, string.ascii_letters) & _is_one_of(following, _CUTTING_MARKS)
     cuts[1:-1] |= cuts[:-2] & (previous == ord("\n")) & (following >= ord("A")) & (following <= ord("Z"))
     return cuts
 
 
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
 def _survives_cuts(added_token: dict) -> bool:
     """Whether an added token is found alike in a whole text and in its pieces."""
     looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return not looks_around and not added_token["content"].isalpha() and set(" \n,.").isdisjoint(added_token["content"])
+    content = added_token["content"]
+    return not looks_around and not content.isalpha() and set(f" \n{_CUTTING_MARKS}").isdisjoint(content)

@@ -60,7 +60,7 @@ def test_a_damaged_grammar_is_refused():
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_remembered_words_equals_encoding_whole_texts(name):
     draw = random.Random(0)
-    characters = " \n\t\r.,'\x00\x1c\x85\u00a0\u2003\u3000éßя中क😀1½As"
+    characters = " \n\t\r.,!_'\x00\x1c\x85\u00a0\u2003\u3000éßя中क😀1½As"
     pieces = [*characters, "  ", " the", "'ll", "e\u0301", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000))]
     tokenizer, vocabulary = Tokenizer.from_file(str(tokenizer_file(name))), load_vocabulary(tokenizer_file(name), 50_000)
