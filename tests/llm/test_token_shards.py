@@ -63,7 +63,8 @@ def test_encoding_by_remembered_words_equals_encoding_whole_texts(name):
     characters = " \n\t\r.,!_'\x00\x1c\x85\u00a0\u2003\u3000éßя中क😀1½As"
     pieces = [*characters, "  ", " the", "'ll", "e\u0301", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000))]
-    tokenizer, vocabulary = Tokenizer.from_file(str(tokenizer_file(name))), load_vocabulary(tokenizer_file(name), 50_000)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    vocabulary = load_vocabulary(tokenizer_file(name), memory_bytes=50_000)
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
     for _ in range(2):
