@@ -10,22 +10,34 @@ from plaintmart.functions.categories import category_of
 from plaintmart.functions.parsing import is_yes
 from plaintmart.loading.quarantine import vet_files
 from plaintmart.models.staging import ENRICHED_SCHEMA, enrich, has_usable_id, stage
-from plaintmart.session import concurrently
+from plaintmart.session import cached, concurrently
 from plaintmart.sources.exports import BAD_ID, EXPORT_KEY, MISDATED, is_good_file, read_hits
-from plaintmart.storage.table import Files, Table, TableSpec
+from plaintmart.storage.table import Files, Partitioning, Table, TableSpec
 from plaintmart.storage.warehouse import Warehouse
 from plaintmart.streaming.runner import MAX_STATE_PARTITIONS, batch_table, of_batch, start_stream
 
 STAGED_HITS = batch_table("staging", "staged_hits", {"file_id": "bigint", "hit_index": "int", **ENRICHED_SCHEMA})
 
 _COUNTS = ("complaint_count", "timely_count", "disputed_count")
+_TALLY_KEY = {"request_day": "date", "run_at": "timestamp_ntz", "product_category": "string"}
+EXPORT_TALLIES = TableSpec(
+    "stream",
+    "export_tallies",
+    {**_TALLY_KEY, "all_good": "boolean", **dict.fromkeys(_COUNTS, "bigint")},
+    Partitioning("year", lambda: F.date_format("request_day", "yyyy")),
+    Files.ONE_PER_PARTITION,
+)
 MONTHLY_VOLUME = TableSpec(
     "summary",
     "monthly_volume",
     {"period": "string", "product_category": "string", **dict.fromkeys(_COUNTS, "bigint")},
-    files=Files.ONE_PER_PARTITION,
+    Partitioning("year", lambda: F.substring_index("period", "-", 1)),
+    Files.ONE_PER_PARTITION,
 )
 
+# The category under which files without hits, and hits that don't count, are tallied.
+_UNCOUNTED = ""
+
 
 def start_staging(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append every usable hit to ``STAGED_HITS``, typed and categorised, and quarantine the rest."""
@@ -47,16 +59,16 @@ def start_monthly_volume(
 ) -> StreamingQuery:
     """Keep ``MONTHLY_VOLUME`` equal to the counts of each day's latest sound export.
 
-    The state holds one tally per export and category, not the hits. The summary is derived from
-    the tallies anew, which takes back the counts of an export that is superseded or voided.
+    The state holds one tally per export and category, not the hits. A batch merges the tallies that it
+    changed into ``EXPORT_TALLIES``, where the higher count is the newer row. It then derives their years of
+    the summary anew, which takes back the counts of an export that is superseded or voided.
     """
-    table = Table(warehouse, MONTHLY_VOLUME)
+    stored, summary = Table(warehouse, EXPORT_TALLIES), Table(warehouse, MONTHLY_VOLUME)
     needed = ["complaint_id", "date_received", "product", "timely_response", "consumer_disputed"]
-    # Files without hits, and hits that don't count, are tallied under a null category.
     category = F.when(~MISDATED.in_hit() & has_usable_id(), category_of("product"))
     tallies = (
-        read_hits(exports, needed, keep_hitless=True)
-        .groupBy(*EXPORT_KEY, category.alias("product_category"))
+        read_hits(exports.dropna(subset=EXPORT_KEY), needed, keep_hitless=True)
+        .groupBy(*EXPORT_KEY, F.coalesce(category, F.lit(_UNCOUNTED)).alias("product_category"))
         .agg(
             F.bool_and(is_good_file()).alias("all_good"),
             F.count("*").alias("complaint_count"),
@@ -65,10 +77,13 @@ def start_monthly_volume(
         )
     )
 
-    def write(all_tallies: DataFrame, _: int) -> None:
-        table.overwrite(_monthly_volume(all_tallies))
+    def write(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            years = {year for (year,) in changed.select(EXPORT_TALLIES.partitioning.derive()).distinct().collect()}
+            stored.merge(changed, list(_TALLY_KEY), version=["complaint_count"])
+        summary.overwrite(_monthly_volume(stored.read(years)), cleared=years)
 
-    return start_stream(warehouse, "monthly_volume", tallies, write, every, "complete", max_state_partitions)
+    return start_stream(warehouse, "monthly_volume", tallies, write, every, "update", max_state_partitions)
 
 
 def _monthly_volume(tallies: DataFrame) -> DataFrame:
@@ -76,7 +91,7 @@ def _monthly_volume(tallies: DataFrame) -> DataFrame:
         tallies.withColumn("sound", F.bool_and("all_good").over(Window.partitionBy(*EXPORT_KEY)))
         .where("sound")
         .withColumn("latest_run", F.max("run_at").over(Window.partitionBy("request_day")))
-        .where((F.col("run_at") == F.col("latest_run")) & F.isnotnull("product_category"))
+        .where((F.col("run_at") == F.col("latest_run")) & (F.col("product_category") != _UNCOUNTED))
         .groupBy(F.date_format("request_day", "yyyy-MM").alias("period"), "product_category")
         .agg(*(F.sum(count).alias(count) for count in _COUNTS))
     )

@@ -78,6 +78,24 @@ def test_a_superseded_export_writes_nothing_and_a_new_one_only_its_day(spark, lo
     assert {file.parent.name for file in changed} == {"received_period=2024-01-05"}
 
 
+def test_a_batch_of_exports_rewrites_only_its_own_years_of_the_monthly_volume(spark, location, tmp_path):
+    def volume_after(*arriving: dict) -> list:
+        data_dir = add_file(tmp_path / "data", "api_exports", arriving)
+        return values(queries.stream_monthly_volume(spark, data_dir, str(location)), "period", "complaint_count")
+
+    def files() -> set:
+        return data_files(location / "summary") | data_files(location / "stream")
+
+    days = ("2023-05-01", "2024-01-05", "2024-02-05")
+    volume_after(*(export_file(n, "2024-03-01", day, [complaint(n, day)]) for n, day in enumerate(days, 1)))
+    before = files()
+
+    volume = volume_after(export_file(4, "2024-03-02", "2024-01-05", [complaint(4), complaint(5)]))
+
+    assert volume == [("2023-05", 1), ("2024-01", 2), ("2024-02", 1)]
+    assert {file.parent.name for file in before ^ files()} == {"year=2024"}
+
+
 def test_a_batch_of_pages_leaves_the_stored_files_untouched(spark, location, tmp_path):
     stored = [{"url": f"u{n}", "title": "", "markdown": "old", "scraped_at": datetime(2026, 1, 2)} for n in range(100)]
     add_file(tmp_path / "data", "scraped_content", stored)
