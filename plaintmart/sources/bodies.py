@@ -28,6 +28,9 @@ _SEAL = f"x{uuid.uuid4().hex}"
 _MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE][+-]?\d"
 _NEXT_FRACTION = r'''\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'''
 
+# How a member reads as text if it is such a number, one too large for a double, or an array or object.
+_MAY_BE_REWRITTEN = r'^(?:-?\d++[.eE][\d.eE+-]++\z|["\[{])'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,21 +43,23 @@ def member_of(column: str) -> str:
     return RENAMED_MEMBERS.get(column, column)
 
 
-def parse_bodies(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_bodies(files: DataFrame, columns: Sequence[str], exact_fractions: bool = True) -> DataFrame:
     """Add each file's ``status`` and, for a good one, its ``hits``: an array of structs of the raw ``columns``.
 
     Good files are 'ok' or 'empty' (null or no hits). Bad ones are 'no_body', 'bad_json', 'not_array'
     or 'bad_hit' (a hit without a ``_source`` object). Missing, null and falsy members become '', true
     becomes 'True', and other values that are not strings become their JSON text, with fractions as
     written. Members outside ``columns`` are checked but not decoded, so fewer columns are cheaper.
+    Without ``exact_fractions``, these are spelled as doubles, which spares a search of every body.
     """
     envelope = F.col("envelope")
     sealed = F.get(F.get(envelope[_SEAL], 1), 0)["_source"][member_of(columns[0])].eqNullSafe(_SEAL)
     read = files.withColumn("envelope", _read_envelope(_hits_type(columns, "string"), _sealing_hit(columns[0])))
     read = read.withColumns({"fits": _is_intact(envelope) & sealed, "sources": F.get(envelope[_SEAL], 0)["_source"]})
-    has_fractions = (F.col("status") == "ok") & F.col("body").rlike(_MAY_HOLD_FRACTION)
     read = read.withColumn("status", _status())
-    read = read.withColumn("sources", F.when(has_fractions, _sources_as_written(columns)).otherwise(F.col("sources")))
+    if exact_fractions:
+        as_written = F.when(_may_hold_fractions(columns), _sources_as_written(columns))
+        read = read.withColumn("sources", as_written.otherwise(F.col("sources")))
     hits = F.when(F.col("status") == "ok", _raw_texts(columns)).when(F.col("status") == "empty", F.array())
     return read.withColumn("hits", hits).drop("envelope", "fits", "sources")
 
@@ -98,6 +103,18 @@ def _status() -> Column:
     )
 
 
+def _all_texts(columns: Sequence[str]) -> str:
+    """SQL for one array of all the texts in a file's ``sources``."""
+    texts = ", ".join(f"sources.{member_of(column)}" for column in columns)
+    return f"concat({texts})"
+
+
+def _may_hold_fractions(columns: Sequence[str]) -> Column:
+    """Times of day, narratives and dropped members hold fractions too, so the decoded texts have the last word."""
+    in_members = F.expr(f"exists({_all_texts(columns)}, text -> text RLIKE r'{_MAY_BE_REWRITTEN}')")
+    return (F.col("status") == "ok") & F.col("body").rlike(_MAY_HOLD_FRACTION) & in_members
+
+
 def _sources_as_written(columns: Sequence[str]) -> Column:
     """The ``sources`` of a good file, read again with each fraction disguised as a string. A zero becomes ''."""
     disguised = F.regexp_replace("body", _NEXT_FRACTION, f'$1"{_SEAL}$2"')
@@ -120,10 +137,9 @@ def _raw_texts(columns: Sequence[str]) -> Column:
                coalesce(text.{member}, '')) AS {column}"""
         for column, member in members.items()
     )
-    all_texts = ", ".join(f"sources.{member}" for member in members.values())
     typed_sources = f"coalesce(from_json(body, '{_hits_type(columns, 'variant')}')._source, array())"
     return F.expr(
-        f"""if(arrays_overlap(concat({all_texts}), array({_AMBIGUOUS_TEXTS})),
+        f"""if(arrays_overlap({_all_texts(columns)}, array({_AMBIGUOUS_TEXTS})),
                zip_with(sources, {typed_sources}, (text, typed) -> struct({by_type})),
                transform(sources, text -> struct({plain})))"""
     )

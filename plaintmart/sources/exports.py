@@ -58,7 +58,7 @@ def judge_files(exports: DataFrame, fault: HitFault | None = None) -> DataFrame:
 
     The counts are null for a bad file. Only a bad file, or one with a faulty hit, keeps its ``body``.
     """
-    parsed = parse_bodies(exports, [fault.column if fault else RAW_COLUMNS[0]])
+    parsed = parse_bodies(exports, [fault.column if fault else RAW_COLUMNS[0]], exact_fractions=False)
     faulty_hits = fault.count_in_file() if fault else F.when(is_good_file(), 0)
     return parsed.withColumn("faulty_hits", faulty_hits).select(
         *FILE_COLUMNS,
@@ -94,7 +94,7 @@ def read_members(exports: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return (
-        parse_bodies(exports, RAW_COLUMNS[:1])
+        parse_bodies(exports, RAW_COLUMNS[:1], exact_fractions=False)
         .select(*FILE_COLUMNS, F.explode_outer(F.when(F.col("status") == "ok", sources)).alias("source"))
         .select(*FILE_COLUMNS, F.explode("source").alias("member", "value"))
         .withColumn("spark_type", spark_type)
