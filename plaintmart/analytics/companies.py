@@ -112,7 +112,7 @@ def per_loan_volume(staged: DataFrame, volumes: DataFrame) -> DataFrame:
     return (
         fill_grid(count_by(staged, "company", F.year("date_received").alias("report_year")), lent, key)
         .withColumn("per_billion", F.when(volume > 0, 1e9 * F.col("complaint_count") / volume))
-        .withColumn("year_rank", rank_known("per_billion", "report_year"))
+        .withColumn("year_rank", rank_known("per_billion", "report_year", "company"))
     )
 
 

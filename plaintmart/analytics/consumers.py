@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange, received_in
@@ -15,6 +15,9 @@ from plaintmart.operators.frames import count_by
 
 PAIN_POINTS = ("rewards", "interest rate", "refinance", "foreclosure", "at work")
 
+# No real tag is empty, so this one can stand for all complaints.
+_EVERYONE = ""
+
 
 def keyword_trends(enriched: DataFrame, calendar: DayRange, keywords: Sequence[str] = PAIN_POINTS) -> DataFrame:
     """Per category, quarter and keyword: the share of narratives that mention it."""
@@ -33,18 +36,19 @@ def keyword_trends(enriched: DataFrame, calendar: DayRange, keywords: Sequence[s
 def tagged_group_mix(raw: DataFrame) -> DataFrame:
     """Each product's share among the complaints with a tag, against its share among all.
 
-    Tag lists are split after counting, once per distinct list. The null tag stands for everyone.
+    Tag lists are split after counting, once per distinct list.
     """
     pieces = F.transform(F.split(F.coalesce("tags", F.lit("")), ","), lambda piece: F.trim(piece))
     tags = F.array_remove(F.array_distinct(pieces), "")
     count, share = F.col("complaint_count"), F.col("group_share")
-    return (
+    counts = (
         count_by(raw.where(is_filled("product") & has_usable_id()), "tags", "product")
-        .withColumn("tag", F.explode(F.array_append(tags, None)))
+        .withColumn("tag", F.explode(F.array_append(tags, _EVERYONE)))
         .groupBy("tag", "product")
         .agg(F.sum(count).alias("complaint_count"))
-        .withColumn("group_share", count / F.sum(count).over(Window.partitionBy("tag")))
-        .withColumn("overall_share", F.max(F.when(F.isnull("tag"), share)).over(Window.partitionBy("product")))
-        .where(F.isnotnull("tag"))
-        .withColumn("lift", share / F.col("overall_share"))
     )
+    totals = counts.groupBy("tag").agg(F.sum(count).alias("total"))
+    shares = counts.join(totals, "tag").select(*counts.columns, (count / F.col("total")).alias("group_share"))
+    overall = shares.where(F.col("tag") == _EVERYONE).select("product", share.alias("overall_share"))
+    compared = shares.where(F.col("tag") != _EVERYONE).join(overall, "product")
+    return compared.select(*shares.columns, "overall_share", (share / F.col("overall_share")).alias("lift"))

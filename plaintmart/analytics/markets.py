@@ -28,7 +28,7 @@ def rates_per_capita(staged: DataFrame, population: DataFrame, calendar: DayRang
         count_by(counted, "state", F.year("date_received").alias("year"))
         .join(population, "state", "left")
         .withColumn("per_100k", per_100k("complaint_count", "population"))
-        .withColumn("rate_rank", rank_known("per_100k", "year"))
+        .withColumn("rate_rank", rank_known("per_100k", "year", "state"))
     )
 
 

@@ -13,6 +13,7 @@ from plaintmart.functions.parsing import is_filled
 from plaintmart.models.dimensions import with_members
 from plaintmart.models.staging import received_within
 from plaintmart.operators.frames import count_by, fill_grid, literal_rows
+from plaintmart.operators.ranking import rank_by_count
 from plaintmart.session import checkpoint
 
 _QUARTERS = (1, 2, 3, 4)
@@ -103,14 +104,12 @@ def seasonal_index(staged: DataFrame, whole_years: DayRange) -> DataFrame:
 def issue_shares(staged: DataFrame) -> DataFrame:
     """Each sub-issue's share of its issue, and each issue's share and rank within its product."""
     known = with_members(staged).where(F.isnotnull("product") & F.isnotnull("issue"))
-    counts = count_by(known, "product", "issue", "sub_issue")
-    issue_count, of_product = F.col("issue_count"), Window.partitionBy("product")
-    issues = (
-        counts.groupBy("product", "issue")
-        .agg(F.sum("complaint_count").alias("issue_count"))
-        .withColumn("issue_share", issue_count / F.sum(issue_count).over(of_product))
-        .withColumn("issue_rank", F.rank().over(of_product.orderBy(issue_count.desc())))
-    )
-    return counts.join(issues, ["product", "issue"]).select(
-        *counts.columns, (F.col("complaint_count") / issue_count).alias("share_of_issue"), "issue_share", "issue_rank"
+    counts, issue_count = count_by(known, "product", "issue", "sub_issue"), F.col("issue_count")
+    issues = counts.groupBy("product", "issue").agg(F.sum("complaint_count").alias("issue_count"))
+    ranked = rank_by_count(issues, ["product"], "issue_count", "issue_rank", total="product_count")
+    return counts.join(ranked, ["product", "issue"]).select(
+        *counts.columns,
+        (F.col("complaint_count") / issue_count).alias("share_of_issue"),
+        (issue_count / F.col("product_count")).alias("issue_share"),
+        "issue_rank",
     )

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintmart.functions.ratios import percent
 from plaintmart.functions.states import state_name
 from plaintmart.operators.frames import count_by, named
+from plaintmart.operators.numbering import number_rows
 from plaintmart.operators.ranking import top_per_group
 
 TOP_LIST_LENGTH = 10
@@ -128,11 +129,10 @@ def rank_panels(counts: DataFrame, dashboards: DataFrame) -> DataFrame:
     is_headline = panel.isin("kpi_summary", "top_category")
     is_cut = is_headline | panel.isin("top_products", "response_breakdown")
     cut = top_per_group(counts.where(is_cut).unionByName(stand_ins), [*keys, "panel"], order, TOP_LIST_LENGTH)
-    position = F.row_number().over(Window.partitionBy(*keys, panel).orderBy(*order))
-    whole = counts.where(~is_cut).withColumn("position", position)
+    shown = counts.where(~is_cut).unionByName(cut.where(~is_headline | (F.col("position") == 1)).drop("position"))
 
     pct_timely, pct_disputed = (percent(F.col(flag), count) for flag in ("timely_count", "disputed_count"))
-    return whole.unionByName(cut.where(~is_headline | (F.col("position") == 1))).select(
+    return number_rows(shown, [*keys, "panel"], order).select(
         *keys,
         panel,
         "position",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintmart.functions.calendar import DayRange
 from plaintmart.models.mart import FACT_YEAR, Mart
+from plaintmart.operators.numbering import number_rows
 
 # The column of the wide rows behind each facet.
 FACET_COLUMNS = {"category": "product_category", "year": "year", "state": "state_abbrev"}
@@ -71,15 +72,13 @@ def filter_mart(mart: Mart, selection: Selection, dimensions: Sequence[str] = PA
 
 def offered_values(star: DataFrame) -> DataFrame:
     """One row per ``facet`` and ``value`` that occurs, with its ``position`` in the facet's list."""
-    return (
-        star.select(*FACET_COLUMNS.values())
-        .distinct()
-        .select(*(F.col(column).cast("string").alias(facet) for facet, column in FACET_COLUMNS.items()))
+    offered = (
+        star.select(*(F.col(column).cast("string").alias(facet) for facet, column in FACET_COLUMNS.items()))
         .unpivot([], None, "facet", "value")
         .dropna()
         .distinct()
-        .withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("value")))
     )
+    return number_rows(offered, ["facet"], ["value"])
 
 
 def _covering(ticked: Mapping[str, list], rows: DataFrame) -> dict[str, int]:

@@ -1,14 +1,15 @@
-"""Gapless surrogate keys in natural-key order, without sorting in a single task."""
+"""Gapless surrogate keys and list positions, without sorting in a single task."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from plaintmart.operators.lookups import ROW_OVERHEAD_BYTES, Lookup
+from plaintmart.operators.ranking import Order
 from plaintmart.session import checkpoint
 
 NaturalKeys = Mapping[str, Sequence[str]]
@@ -24,11 +25,7 @@ def number_members(frame: DataFrame, natural_keys: NaturalKeys) -> dict[str, Loo
     each within its slice. Only the slices' sizes are collected, to turn positions into keys.
     """
     parts = [f"part_{index}" for index in range(max(map(len, natural_keys.values())))]
-    ordered = checkpoint(
-        _distinct_members(frame, natural_keys, parts)
-        .orderBy("key_name", *parts)
-        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    )
+    ordered = _sorted_slices(_distinct_members(frame, natural_keys, parts), ["key_name", *parts])
     slices = (
         ordered.groupBy("key_name", "slice")
         .agg(
@@ -48,6 +45,26 @@ def number_members(frame: DataFrame, natural_keys: NaturalKeys) -> dict[str, Loo
     return numbered
 
 
+def number_rows(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``position``, which counts the rows of each group from 1 under ``order``. Keys are not null.
+
+    ``row_number()`` would sort each group in one task. Here a large group spreads over the slices of
+    a range sort, and only their sizes are added up in order.
+    """
+    ordered, size = _sorted_slices(frame, [*group, *order]), F.col("size")
+    slices = ordered.groupBy(*group, "slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+    ahead = F.sum(size).over(Window.partitionBy(*group).orderBy("slice")) - size
+    shifts = slices.select(*group, "slice", (ahead + 1 - F.col("first_place")).alias("shift"))
+    position = (F.col("place") + F.col("shift")).cast("int")
+    return ordered.join(shifts, [*group, "slice"]).select(*frame.columns, position.alias("position"))
+
+
+def _sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
+    """The rows with their ``slice`` of a range sort, and a ``place`` that counts up within it. Both are final."""
+    placed = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return checkpoint(frame.orderBy(*order).withColumns(placed))
+
+
 def _distinct_members(frame: DataFrame, natural_keys: NaturalKeys, parts: Sequence[str]) -> DataFrame:
     """The members of all dimensions below each other, as ``key_name`` and the ``parts`` of the natural key."""
     cells = []

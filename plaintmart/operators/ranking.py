@@ -27,19 +27,27 @@ def newest_per_key(frame: DataFrame, key: Sequence[str], version: Sequence[str])
     return top_per_group(frame, key, [F.desc(column) for column in version], 1).drop("position")
 
 
-def rank_known(value: str, group: str) -> Column:
-    """1 plus the number of rows of a small group with a higher ``value``; null where the value is null."""
-    return F.when(F.isnotnull(value), F.rank().over(Window.partitionBy(group).orderBy(F.desc(value))))
+def rank_known(value: str, group: str, member: str) -> Column:
+    """1 plus the number of members of the group with a higher ``value``; null where the value is null.
+
+    It is meant for values that a small lookup table provides. Members without one are not sorted with their group.
+    """
+    known = Window.partitionBy(group, F.when(F.isnull(value), F.col(member)))
+    return F.when(F.isnotnull(value), F.rank().over(known.orderBy(F.desc(value))))
 
 
-def rank_by_count(frame: DataFrame, group: Sequence[str], count: str, name: str) -> DataFrame:
+def rank_by_count(frame: DataFrame, group: Sequence[str], count: str, name: str, total: str = "") -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the group with a higher ``count``. Keys are not null.
 
     ``rank()`` would sort each group in one task. This sorts only its distinct counts, of which
-    a group that sums to n has at most sqrt(2n), and joins their ranks back.
+    a group that sums to n has at most sqrt(2n), and joins their ranks back. ``total`` names a
+    further column for that sum.
     """
-    ahead = F.sum("tied").over(Window.partitionBy(*group).orderBy(F.desc(count))) - F.col("tied")
-    ranks = count_by(frame, *group, count, name="tied").select(*group, count, (ahead + 1).cast("int").alias(name))
+    of_group, tied = Window.partitionBy(*group), F.col("tied")
+    added = {name: (F.sum(tied).over(of_group.orderBy(F.desc(count))) - tied + 1).cast("int")}
+    if total:
+        added[total] = F.sum(tied * F.col(count)).over(of_group)
+    ranks = count_by(frame, *group, count, name="tied").withColumns(added).drop("tied")
     return frame.join(ranks, [*group, count])
 
 

@@ -5,12 +5,13 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plaintmart.operators.components import connected_components
 from plaintmart.operators.effects import shrunken_effects
 from plaintmart.operators.frames import fill_grid, literal_rows, spread
-from plaintmart.operators.numbering import number_members
-from plaintmart.operators.ranking import rank_by_count
+from plaintmart.operators.numbering import number_members, number_rows
+from plaintmart.operators.ranking import rank_by_count, rank_known
 from plaintmart.operators.spelling import one_edit_links
 from tests.builders import values
 
@@ -106,3 +107,22 @@ def test_only_input_with_few_splits_is_spread(spark):
     wide = spark.range(0, 100, numPartitions=cores + 1)
     assert spread(wide) is wide
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_positions_run_through_a_group_that_spans_many_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"})
+    sizes = {"a": 1, "hot": 3000, "small": 40, "z": 200}
+    rows = [(group, value) for group, size in sizes.items() for value in range(size)]
+    shuffled = literal_rows(spark, {"list": "string", "value": "bigint"}, random.Random(0).sample(rows, len(rows)))
+
+    numbered = number_rows(shuffled, ["list"], [F.desc("value")])
+
+    assert values(numbered, "list", "value", "position") == [(group, n, sizes[group] - n) for group, n in rows]
+    assert number_rows(shuffled.limit(0), ["list"], ["value"]).isEmpty()
+
+
+def test_members_without_a_value_get_no_rank_and_take_none(spark):
+    rows = [(1, "a", 5.0), (1, "b", None), (1, "c", 5.0), (1, "d", 2.0), (1, None, None), (2, "a", 1.0)]
+    rates = literal_rows(spark, {"year": "bigint", "state": "string", "rate": "double"}, rows)
+    ranked = rates.withColumn("rank", rank_known("rate", "year", "state"))
+    assert {row[:3]: row.rank for row in ranked.collect()} == dict(zip(rows, [1, None, 1, 3, None, 1], strict=True))

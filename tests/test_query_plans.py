@@ -12,6 +12,7 @@ from plaintmart.functions.calendar import calendar_until
 from plaintmart.models.mart import build_mart, live_star
 from plaintmart.models.staging import stage
 from plaintmart.operators import lookups
+from plaintmart.operators.numbering import number_rows
 from plaintmart.quality.suite import VIEWS_AND_UNSTORED_FACT, run_suite, unstored_models
 from plaintmart.sources.inputs import RAW_COLUMNS
 from tests.builders import complaint, frame
@@ -35,9 +36,18 @@ def final_plan(rows) -> str:
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, configure):
+def plan_of(spark, sample_dir, configure, monkeypatch):
+    """The plan of a named query. That of a numbered list also has the steps before its rows were stored."""
     configure({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"})
-    return lambda name: final_plan(QUERIES[name](spark, sample_dir))
+    lists = []
+
+    def noted(rows, *arguments):
+        lists.append(rows)
+        return number_rows(rows, *arguments)
+
+    for module in ("panels", "selection"):
+        monkeypatch.setattr(f"plaintmart.dashboard.{module}.number_rows", noted)
+    return lambda name: "\n".join(map(final_plan, [QUERIES[name](spark, sample_dir), *lists]))
 
 
 def scans_of(plan: str, table: str) -> list[str]:
