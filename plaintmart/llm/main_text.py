@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,13 +27,18 @@ from plaintmart.llm.tasks import with_text_fields
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination sidebar aside widget footer foot masthead cookie cookies consent notice "
-    "newsletter subscribe signup login share social related popup modal comment comments reply replies".split()
+    "newsletter subscribe signup login share social related popup modal comment comments reply replies respond "
+    "disqus gdpr adsbygoogle".split()
 )
 
+# After one of these words, a class tells what its element has or is about, as in "has-sidebar" or "tag-cookies".
+QUALIFIERS = frozenset("with without has no category tag topic".split())
+
 # What is left of a ratio when it passes from a container to the one around it.
 OUTWARD_DECAY = 0.3
 
-# Where a page marks its article or main part, text elsewhere counts this much.
+# Where a page marks its article or main part, text elsewhere counts this much, and not at all if that part
+# has the title and a body.
 UNMARKED_WEIGHT = 0.1
 
 # Text counts this much outside the innermost container that holds the title and more text than a tagline has.
@@ -43,6 +49,7 @@ MAX_LINK_SHARE = 0.6
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؛؟।]")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_BOX_ENDING = re.compile("(?:list|box|slot|unit|area|form|block|wrap|wrapper|container|section)$")
 
 
 @dataclass(slots=True)
@@ -52,6 +59,7 @@ class _Tally:
     link_chars: int = 0
     marks: int = 0
     chars_within: int = 0
+    link_chars_within: int = 0
     holds_main: bool = False
     is_titled: bool = False
     is_marked: bool = False
@@ -78,11 +86,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def _main_text(page: Page, threshold: float) -> str:
     tallies = _tally(page)
     eligible = {path: tally for path, tally in tallies.items() if _may_be_content(path, tally)}
-    any_marked = any(tally.is_marked for tally in eligible.values())
-    scale = {}
+    unmarked_weight, scale = _unmarked_weight(eligible), {}
     for path, tally in eligible.items():
         scattering = tally.blocks * min(tally.blocks, (path.parent or path).elements)
-        weight = UNMARKED_WEIGHT if any_marked and not tally.is_marked else 1
+        weight = 1 if tally.is_marked else unmarked_weight
         scale[path] = weight * (1 if tally.is_titled else UNTITLED_WEIGHT) / math.sqrt(scattering)
     text = _smoothed({path: (tally.chars + 1) * scale[path] for path, tally in eligible.items()}, tallies)
     punctuation = _smoothed({path: (tally.marks + 1) * scale[path] for path, tally in eligible.items()}, tallies)
@@ -90,10 +97,25 @@ def _main_text(page: Page, threshold: float) -> str:
 
     bar = threshold * max(fused.values(), default=0)
     # The title often stands one container further out than the body.
-    selected = {path for path, score in fused.items() if score >= bar * (OUTWARD_DECAY if path.tag == "h1" else 1)}
+    selected = {path for path in fused if fused[path] >= bar * (OUTWARD_DECAY if _is_title(path, tallies) else 1)}
     return "\n\n".join(block.text for block in page.blocks if block.path in selected)
 
 
+def _unmarked_weight(eligible: dict[TagPath, _Tally]) -> float:
+    marked = [path for path, tally in eligible.items() if tally.is_marked]
+    titled_tags = {path.tag for path in marked if eligible[path].is_titled}
+    if "h1" in titled_tags and titled_tags - HEADINGS:
+        return 0
+    return UNMARKED_WEIGHT if marked else 1
+
+
+def _is_title(path: TagPath, tallies: dict[TagPath, _Tally]) -> bool:
+    """A first-level heading, unless it has only a menu beside it, as the name of a site does."""
+    around = tallies[path.parent or path]
+    in_masthead = not around.is_marked and around.chars_within < min(MIN_TITLED_CHARS, around.link_chars_within / 2)
+    return path.tag == "h1" and not in_masthead
+
+
 def _tally(page: Page) -> dict[TagPath, _Tally]:
     tallies = {path: _Tally(holds_main=path.tag == "main") for path in page.paths}
     for path, text, link_chars in page.blocks:
@@ -104,14 +126,24 @@ def _tally(page: Page) -> dict[TagPath, _Tally]:
         tally.marks += len(_PUNCTUATION.findall(text))
 
     for path in reversed(page.paths):
-        tallies[path].chars_within += tallies[path].chars
-        if path.parent:
-            tallies[path.parent].chars_within += tallies[path].chars_within
-            tallies[path.parent].holds_main |= tallies[path].holds_main
+        own = tallies[path]
+        own.chars_within += own.chars
+        own.link_chars_within += own.link_chars
+        if outer := tallies.get(path.parent):
+            outer.chars_within += own.chars_within
+            outer.link_chars_within += own.link_chars_within
+            outer.holds_main |= own.holds_main
     _note_surroundings(tallies)
     return tallies
 
 
+def _names(label: str) -> frozenset[str]:
+    """The words by which classes and an id say what their element is: "commentlist no-ads" gives "comment"."""
+    names = (map(str.lower, _NAME.findall(name)) for name in label.split())
+    words = (word for name in names for word in takewhile(lambda word: word not in QUALIFIERS, name))
+    return frozenset(_BOX_ENDING.sub("", word) for word in words)
+
+
 def _note_surroundings(tallies: dict[TagPath, _Tally]) -> None:
     """Hand down to each path what the containers around it say about it."""
     root, *below = tallies
@@ -121,12 +153,15 @@ def _note_surroundings(tallies: dict[TagPath, _Tally]) -> None:
         if path.has_title and (path.tag == "article" or tallies[path].chars_within >= MIN_TITLED_CHARS)
     ]
     innermost = set(titled) - {path.parent for path in titled}
+    only_article = next((path for path in innermost if path.tag == "article" and len(innermost) == 1), None)
     for path in below:
-        own, outer, names = tallies[path], tallies[path.parent], {name.lower() for name in _NAME.findall(path.label)}
+        own, outer, names = tallies[path], tallies[path.parent], _names(path.label)
         is_header = path.tag == "header" or "header" in names
         suspect = path.tag == "form" or bool(names & FURNITURE_NAMES) or (is_header and not outer.is_marked)
-        # A form or a "with-sidebar" layout around the title and most of the text is the page itself.
-        wraps_page = own.holds_main or (path.has_title and 2 * own.chars_within > tallies[root].chars_within)
+        # A form or a "sidebar-left" layout is the page itself if it has the title and most of the text, and so
+        # is the only article with a title, whatever its name.
+        holds_most = 2 * own.chars_within > tallies[root].chars_within
+        wraps_page = own.holds_main or (path.has_title and holds_most) or path is only_article
         # An article within an article is a comment on it.
         is_comment = path.tag == "article" and outer.in_article and not path.has_title
         own.is_furniture = outer.is_furniture or is_comment or (suspect and (is_header or not wraps_page))

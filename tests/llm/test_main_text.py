@@ -36,6 +36,14 @@ LAYOUTS = {
         <div>{REMARKS}</div><div><p>© Paper, 2024.</div>""",
     "unnamed comments": f"""<main><article><h1>Bridge</h1>{BODY}<article>{CHATTER}</article></article>
         <section><h2>Your say</h2>{REMARKS}</section></main>""",
+    "classes that name topics": f"""<div class="wrap no-ads"><div class="post category-social tag-cookies">
+        <h1>Bridge</h1>{BODY}</div></div><div class="comments">{CHATTER}</div>""",
+    "a sponsored article": f"""<article class=sponsored><h1>Bridge</h1>{BODY}</article><div id=comments>{CHATTER}""",
+    "a layout without a title": f"""<div class="layout-with-sidebar"><div class="story"><h2>Bridge</h2>{BODY}</div>
+        <div class="sidebar"><p>About us, in brief.</div></div>""",
+    "names run together": f"""<article><h1>Bridge</h1>{BODY}<div class="adslot">Buy now, pay later.</div>
+        <ol class="commentlist"><li>{CHATTER}</ol><div id="respond"><p>Have your say.</div></article>""",
+    "the site's name as title": f"<div id=top><h1>Paper</h1>{MENU}</div><div class=entry><h2>Bridge</h2>{BODY}</div>",
     "a form around everything": f"<form><div>{MENU}</div><div id='x'><h1>Bridge</h1>{BODY}</div></form>",
     "table": f"<table><tr><td class=l>{MENU}<td class=m><h1>Bridge</h1>{BODY}<tr><td class=f>© Paper.</table>",
 }
@@ -54,6 +62,8 @@ MARKUP = {
     "<h1>Mismatched</h2><p>Ends.": "Mismatched\n\nEnds.",
     "<p>&#" + "9" * 5000 + ";": "�",
     f"<div><div><p>{FIRST}</div><div><p>Yes.</div></div><div class=x>No.": f"{FIRST}\n\nYes.",
+    f"<article><h1>Brief</h1><p>Shut</article><div><p>{FIRST * 6}</div>": "Brief\n\nShut",
+    f"<article><h1>Brief</h1></article><div><p>{FIRST * 6}</div>": f"Brief\n\n{FIRST * 6}",
     "<p>same<p>same<p>same": "same\n\nsame\n\nsame",
 }
 
