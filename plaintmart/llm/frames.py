@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -26,13 +27,16 @@ def with_fields(frame: DataFrame, struct: Column, names: Iterable[str]) -> DataF
     return others.select("*", *(F.col(held)[name].alias(name) for name in names)).drop(held)
 
 
-def running_totals(values: Column) -> Column:
-    """The cumulative sums of an array. The reach doubles in each step, so a long array costs n log n."""
+def running_totals(values: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The cumulative sums of an array, under any associative ``add`` for which 0 is neutral.
+
+    The reach doubles in each step, so a long array costs n log n.
+    """
     last_step = F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
 
     def add_from_behind(totals: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - reach), F.lit(0)))
+        return F.transform(totals, lambda total, index: add(total, F.coalesce(F.get(totals, index - reach), F.lit(0))))
 
     return F.aggregate(F.sequence(F.lit(0), last_step), values, add_from_behind)
 

@@ -34,6 +34,7 @@ KNOWN_SHAPES = {
 RANDOM = "random"
 CANDIDATE = Shape("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}", 0, 16)
 
+_CANDIDATE_PART = f"[A-Za-z0-9]{{{CANDIDATE.min_length},}}"
 _KINDS = [*KNOWN_SHAPES, RANDOM]
 
 
@@ -46,18 +47,23 @@ def find_secrets(
     assigned to. They are ordered by start, then by kind. ``bits`` is the model's log-likelihood ratio.
 
     Each of ``KNOWN_SHAPES`` is searched by itself, leftmost and without overlaps, and always counts.
-    Any other run of key characters is of the kind ``random`` if its bits reach both bounds and the span
-    before it doesn't cover it. Null and empty texts have no secrets.
+    Any other run of key characters is of the kind ``random`` if no earlier span covers it and its bits reach
+    both bounds. So is a path or name with such a part, as in the address of a webhook. Null and empty texts
+    have no secrets.
     """
 
     def looks_random(value: Column) -> Column:
         return model.log_likelihood_ratio(value) >= F.greatest(F.lit(min_bits), min_bits_per_char * F.length(value))
 
+    def holds_random(value: Column) -> Column:
+        parts = F.array_remove(F.regexp_extract_all(value, F.lit(_CANDIDATE_PART), 0), value)
+        return looks_random(value) | F.exists(parts, looks_random)
+
     def uncovered(spans: Column) -> Column:
-        def is_new(span: Column, at: Column) -> Column:
-            return (span.kind < len(KNOWN_SHAPES)) | (span.end > F.coalesce(F.get(spans, at - 1).end, F.lit(0)))
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: (span.kind < len(KNOWN_SHAPES)) | (span.end > reach[at]))
 
-        return F.filter(spans, is_new)
+        return let(running_totals(F.array_prepend(spans.end, 0), F.greatest), beyond)
 
     def described(span: Column) -> Column:
         bits = model.log_likelihood_ratio(span.value)
@@ -65,7 +71,7 @@ def find_secrets(
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     known = [_spans(text, kind, shape) for kind, shape in KNOWN_SHAPES.items()]
-    spans = F.sort_array(F.concat(*known, _spans(text, RANDOM, CANDIDATE, looks_random)))
+    spans = F.sort_array(F.concat(*known, _spans(text, RANDOM, CANDIDATE, holds_random)))
     return docs.withColumn("secrets", F.transform(let(spans, uncovered), described))
 
 

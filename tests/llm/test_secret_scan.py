@@ -74,6 +74,17 @@ def test_a_known_secret_is_not_reported_again_as_random(spark, model):
     assert spans_of(spark, model, ["password = 'q8Zr3LxT0vBn5KdW2mYp7HsC'"]) == [[("assign", 12, 36)]]
 
 
+def test_no_piece_of_an_assigned_token_is_reported_again(spark, model):
+    token = "q8Zr3LxT0vBn5KdW2mYp7HsC.Xk4Jw9QzV1bN6tGf8RyM3cLp.Hd7Wq2ZxK9vB4nTj6YmR1sFg"
+    assert spans_of(spark, model, [f"token={token}"]) == [[("assign", 6, 80)]]
+
+
+def test_a_key_is_found_behind_a_long_ordinary_path(spark, model):
+    path = "services/incoming/notifications/channels/general/announcements/"
+    texts = [f"{path}SCtDbxAlg3FmLYbbjSjRQHn8", f"{path}internationalization"]
+    assert spans_of(spark, model, texts) == [[("random", 0, len(texts[0]))], []]
+
+
 def test_the_models_learn_from_the_given_labels(spark):
     def ratios(samples: list[tuple]) -> list[float]:
         fitted = RandomnessModel.fit(literal_rows(spark, {"text": "string", "is_random": "boolean"}, samples))
