@@ -57,7 +57,8 @@ def _element(name: str) -> str:
 _UNRENDERED = "|".join([r"<!--.*?(?:-->|\z)", *(rf"{_opening(n)}.*?(?:</{n}\s*>|\z)" for n in ("script", "style"))])
 _DECISIVE = rf"!--|/?(?:script|style|title|{_CONTAINERS}|{_BOLD}|{_ITALIC})[\s/>]"
 _PLAIN_TAG = rf"""<(?!{_DECISIVE})(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["'])))*+>"""
-_ANY_TAG = _either_tag("[a-z][a-z0-9:_-]*+")
+_ANY_NAME = "[a-z][a-z0-9:_-]*+"
+_ANY_TAG = _either_tag(_ANY_NAME)
 _TOKEN = rf"(?is)(?:[^<]++|{_PLAIN_TAG})++|{_UNRENDERED}|{_element('title')}|{_ANY_TAG}|<"
 
 # A head ends at its end tag or at the body. Lacking both, it ends before the first thing that a head cannot hold.
@@ -70,8 +71,11 @@ _WRAPPERS = f"(?: |{_opening('p|div')})*+"
 # A heading first gets six marks and then keeps one per level, which takes two passes and not six.
 _MARKS_OF_LEVEL = "|".join(f"{level} ({'#' * level})" for level in range(1, 7))
 
+_CELL_EDGE = f"{_either_tag('li|td|th')} ?"
+
+# Each pattern opens with one character and no choice, which makes it cheap to try at every place.
 _MARKUP: tuple[Rewrite, ...] = (
-    (r"\s{2,}+|[\t\n\f\r]", " "),
+    (r"\s(?:\s++|(?<=[\t\n\f\r]))", " "),
     (_either_tag(_BOLD), "**"),
     (_either_tag(_ITALIC), "*"),
     (rf"<a{_HREF}{_TAG_REST}({_up_to('a')})</a\s*>", "[$4]($1$2$3)"),
@@ -80,9 +84,9 @@ _MARKUP: tuple[Rewrite, ...] = (
     (_opening("li") + _WRAPPERS, "\n- "),
     (_either_tag("br"), "\n"),
     (_either_tag(_BLOCKS), "\n\n"),
-    (f"(?:{_either_tag('li|td|th')} ?)++", " "),
-    (rf"{_ANY_TAG}|<[!?][^<>]*+>", ""),
-    (r" *+(\n) *+(?:(\n)[ \n]*+)?", "$1$2"),
+    (f"{_CELL_EDGE}(?:{_CELL_EDGE})*+", " "),
+    (rf"<(?:/?{_ANY_NAME}{_TAG_REST}|[!?][^<>]*+>)", ""),
+    (r"[ \n](?>(?<=\n)| *+\n) *+(?:(\n)[ \n]*+)?", "\n$1"),
 )
 
 # The entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
