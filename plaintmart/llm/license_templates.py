@@ -71,18 +71,43 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
     THIS SOFTWARE IS PROVIDED BY {holder} "AS IS" AND ANY {express:1} OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
     LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
 
-_NO_ENDORSEMENT = """{bullet:1} Neither the name of {holder} nor the names of its contributors may be used to endorse
-    or promote products derived from this software without specific prior written permission."""
+_NO_ENDORSEMENT = """{bullet:1} %s be used to endorse or promote products derived from this software without specific
+    prior written permission."""
+
+# Licenses of many pages are known by how they open.
+_GNU_OPENING = """GNU %s License, Version %s. Copyright {years:6} Free Software Foundation, Inc. {address:14}
+    Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not
+    allowed."""
 
 _TERMS = [
+    ("agpl-3.0", _GNU_OPENING % ("Affero General Public", "3, 19 November 2007")),
+    (
+        "apache-2.0",
+        """Apache License, Version 2.0, January 2004 {address:8} TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND
+        DISTRIBUTION [1.] Definitions. "License" shall mean the terms and conditions for use, reproduction, and
+        distribution as defined by Sections 1 through 9 of this document.""",
+    ),
     ("bsd-2-clause", _BSD % ""),
-    ("bsd-3-clause", _BSD % _NO_ENDORSEMENT),
+    ("bsd-3-clause", _BSD % (_NO_ENDORSEMENT % "Neither the name of {holder} nor the names of its contributors may")),
+    ("bsd-3-clause", _BSD % (_NO_ENDORSEMENT % "The name of {holder} may not")),
+    (
+        "cc0-1.0",
+        """Statement of Purpose. The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)""",
+    ),
+    ("gfdl-1.2", _GNU_OPENING % ("Free Documentation", "1.2, November 2002")),
+    ("gfdl-1.3", _GNU_OPENING % ("Free Documentation", "1.3, 3 November 2008")),
+    ("gpl-2.0", _GNU_OPENING % ("General Public", "2, June 1991")),
+    ("gpl-3.0", _GNU_OPENING % ("General Public", "3, 29 June 2007")),
     (
         "isc",
         """Permission to use, copy, modify, and[/or] distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
         THE SOFTWARE IS PROVIDED "AS IS" AND {holder} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE""",
     ),
+    ("lgpl-2.0", _GNU_OPENING % ("Library General Public", "2, June 1991")),
+    ("lgpl-2.1", _GNU_OPENING % ("Lesser General Public", "2.1, February 1999")),
+    ("lgpl-3.0", _GNU_OPENING % ("Lesser General Public", "3, 29 June 2007")),
     (
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of {software} (the

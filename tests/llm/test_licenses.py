@@ -76,6 +76,16 @@ def test_replaceable_wording_is_free_and_mandatory_wording_is_not(spark):
     assert not any(row.licenses for row in found[1:])
 
 
+def test_a_license_file_without_a_notice_is_known_by_its_opening(spark):
+    opening = """GNU LESSER GENERAL PUBLIC LICENSE
+        Version 3, 29 June 2007
+        Copyright © 2007 Free Software Foundation, Inc. <https://fsf.org/>
+        Everyone is permitted to copy and distribute verbatim copies
+        of this license document, but changing it is not allowed."""
+    found = in_order(find_licenses(documents(spark, [opening, opening.replace("is not allowed", "is allowed")])))
+    assert [[place[2:4] for place in row.licenses] for row in found] == [[("lgpl-3.0", "terms")], []]
+
+
 def test_sample_documents_list_their_mentions_and_the_licenses_that_they_apply(spark, sample_dir):
     rows = {row.doc_id: row for row in queries.license_labels(spark, sample_dir).collect()}
     for document in stored_rows(sample_dir, "documents"):
