@@ -4,6 +4,9 @@ Each word is tied to the more used word that it goes with most strongly, if it g
 chance. The ties form trees, and each tree is a theme (density-peak clustering, Rodriguez and Laio,
 Science 2014). Every word takes part and the data decide the number of themes, so a small new one shows
 as soon as it is unlikely to be chance.
+
+Words go together when they share a narrative, however far apart they stand in it. The counts are exact,
+so the work on a narrative grows with the square of its distinct words that other narratives use too.
 """
 
 from __future__ import annotations
@@ -16,10 +19,7 @@ from plaintmart.functions.words import stop_words
 from plaintmart.operators.frames import count_by, named, spread
 from plaintmart.operators.lookups import Lookup
 from plaintmart.operators.ranking import top_per_group
-from plaintmart.session import checkpoint, concurrently
-
-# Two words go together if at most so many telling words apart. So a long narrative costs no more per word.
-NEIGHBOURHOOD = 6
+from plaintmart.session import checkpoint
 
 # A tie needs this many times the meetings that chance would bring about.
 MIN_LIFT = 2.0
@@ -41,20 +41,20 @@ def narrative_themes(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     quarter = F.when(calendar.covers("date_received"), F.trunc("date_received", "quarter")).alias("quarter_start")
     texts = spread(enriched.where("has_narrative").select("product_category", quarter, "consumer_complaint_narrative"))
     words = F.regexp_extract_all(F.lower("consumer_complaint_narrative"), F.lit(r"\p{L}{3,}+"), 0)
-    narratives = texts.select(*_CELL, F.array_except(words, stop_words()).alias("words"))
+    numbered = named(narrative=F.monotonically_increasing_id(), words=F.array_except(words, stop_words()))
+    narratives = checkpoint(texts.select(*_CELL, *numbered)).withColumn("others", F.size("words") - 1)
 
     # Every narrative also counts under the null word, which so gives the number of narratives.
     uses = narratives.withColumn("word", F.explode_outer(F.array_append("words", None)))
-    counts, members = concurrently(
-        enriched.sparkSession,
-        lambda: checkpoint(count_by(uses, *_CELL, "word", name="uses")),
-        lambda: _climb(_ties(_meetings(narratives))),
-    )
+    counts = checkpoint(uses.groupBy(*_CELL, "word").agg(*named(uses=F.count("*"), met=F.sum("others"))))
+    totals = counts.where(F.isnotnull("word")).groupBy("word").agg(*named(used=F.sum("uses"), met=F.sum("met")))
+    usage = Lookup.measured(totals.withColumn("id", F.monotonically_increasing_id()), "word")
+    members = _climb(_ties(_meetings(uses, usage), usage))
 
-    leading = top_per_group(members, ["theme"], [F.desc("met"), F.desc("word")], _TERMS_SHOWN)
+    leading = top_per_group(members, ["theme"], [F.desc("used"), F.desc("word")], _TERMS_SHOWN)
     in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).word
     terms = leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("terms"))
-    sizes = counts.where(F.isnull("word")).drop("word").toDF("category", "quarter", "narratives")
+    sizes = counts.where(F.isnull("word")).drop("word", "met").toDF("category", "quarter", "narratives")
     same_cell = (F.col("product_category") == F.col("category")) & F.col("quarter_start").eqNullSafe(F.col("quarter"))
     weight = F.col("mentions") / F.sum("mentions").over(Window.partitionBy(*_CELL))
     return (
@@ -67,37 +67,41 @@ def narrative_themes(enriched: DataFrame, calendar: DayRange) -> DataFrame:
     )
 
 
-def _meetings(narratives: DataFrame) -> DataFrame:
-    """For each ``word`` and ``other`` word, both ways round, the number of narratives that have them ``together``."""
-    placed = narratives.select("words", F.posexplode_outer("words").alias("place", "word"))
-    pairs = placed.select("word", F.explode(F.slice("words", F.col("place") + 2, NEIGHBOURHOOD)).alias("other"))
-    ends = named(word=F.least("word", "other"), other=F.greatest("word", "other"))
-    counted = checkpoint(count_by(pairs, *ends, name="together"))
-    return counted.select(F.stack(F.lit(2), "word", "other", "other", "word").alias("word", "other"), "together")
+def _meetings(uses: DataFrame, usage: Lookup) -> DataFrame:
+    """For each word's ``id`` and a more used word's ``other_id``, how many narratives have them ``together``.
+
+    Of equally used words, the later in the alphabet counts as more used. A tie takes more than one
+    meeting, so words of a single narrative need no pairs.
+    """
+    recurring = uses.join(usage.for_join(), "word").where(F.col("used") > 1)
+    rarest_first = F.sort_array(F.collect_list(F.struct("used", "word", "id"))).id
+    narratives = recurring.groupBy("narrative").agg(rarest_first.alias("ids"))
+    placed = narratives.select("ids", F.posexplode_outer("ids").alias("place", "id"))
+    pairs = placed.select("id", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("other_id"))
+    return count_by(pairs, "id", "other_id", name="together")
 
 
-def _ties(meetings: DataFrame) -> DataFrame:
-    """Each tied ``word``, how often it ``met`` any other, and under ``theme`` the word that it is tied to.
+def _ties(meetings: DataFrame, usage: Lookup) -> DataFrame:
+    """Each tied ``word``, how many narratives ``used`` it, and under ``theme`` the word that it is tied to.
 
     The words at the top are tied to themselves.
     """
-    usage = Lookup.measured(meetings.groupBy("word").agg(F.sum("together").alias("met")), "word")
-    [(words, all_meetings)] = usage.rows.select(F.count("*"), F.sum("met")).collect()
+    [(words, all_uses)] = usage.rows.select(F.count("*"), F.sum("used")).collect()
 
-    together, met = F.col("together"), F.col("met")
-    expected = met * (F.col("other_met") / (all_meetings or 1))
+    together = F.col("together")
+    # By chance, the other word has its usual share of all that the word met. So long narratives alone tie nothing.
+    expected = F.col("met") * F.try_divide("other_used", F.lit(all_uses or 0) - F.col("used"))
     # Chernoff's bound on the Poisson tail, against the number of pairs that could have stood out.
     surprise = together * F.log(together / expected) - (together - expected)
     candidates = (
         meetings.where(together > 1)
-        .join(usage.for_join(), "word")
-        .join(usage.for_join().toDF("other", "other_met"), "other")
-        .where((F.col("other_met") > met) | ((F.col("other_met") == met) & (F.col("other") > F.col("word"))))
+        .join(usage.for_join(), "id")
+        .join(usage.for_join().drop("met").toDF("other", "other_used", "other_id"), "other_id")
         .where((together >= MIN_LIFT * expected) & (surprise >= F.log(F.lit(words**2 / FALSE_TIE_RISK))))
     )
     ties = top_per_group(candidates, ["word"], [surprise.desc(), "other"], 1)
-    both_ends = F.expr("stack(2, word, met, other, other, other_met, NULL) AS (word, met, theme)")
-    members = ties.select(both_ends).groupBy("word", "met")
+    both_ends = F.expr("stack(2, word, used, other, other, other_used, NULL) AS (word, used, theme)")
+    members = ties.select(both_ends).groupBy("word", "used")
     return checkpoint(members.agg(F.coalesce(F.max("theme"), "word").alias("theme")))
 
 
@@ -108,4 +112,4 @@ def _climb(members: DataFrame) -> DataFrame:
         climbed = checkpoint(members.join(above, "theme"))
         if climbed.where("above != theme").isEmpty():
             return members
-        members = climbed.select("word", "met", F.col("above").alias("theme"))
+        members = climbed.select("word", "used", F.col("above").alias("theme"))

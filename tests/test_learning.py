@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -300,6 +301,36 @@ def test_a_theme_of_very_few_narratives_is_found(spark, sample_dir):
     assert set(words) in [set(terms.split(", ")) for terms in values(themes, "terms")]
 
 
+def terms_of_themes(spark, texts: list[str]) -> set[frozenset[str]]:
+    rows = [complaint(1, consumer_complaint_narrative=text) for text in texts]
+    themes = narrative_themes(enriched(spark, rows), calendar_until(AS_OF))
+    return {frozenset(terms.split(", ")) for terms in values(themes, "terms")}
+
+
+@pytest.mark.parametrize("gap", [8, 20])
+def test_a_rare_theme_is_found_when_its_words_lie_far_apart(spark, gap):
+    # Made-up narratives. Eight have a sentence of ``gap`` unrelated words after each word of the theme.
+    draw = random.Random(0)
+    words = ["crypto", "ledger", "token", "drained", "hacker"]
+    filler = ["any" + "".join(letters) for letters in product("abcdefgh", repeat=3)]
+    texts = [" ".join(draw.sample(filler, 25)) for _ in range(5000)]
+    for number in range(8):
+        chosen = random.Random(number).sample(words, 4)
+        texts.append(". ".join(" ".join([word, *draw.sample(filler, gap)]) for word in chosen))
+
+    assert terms_of_themes(spark, texts) == {frozenset(words)}
+
+
+def test_the_two_ends_of_a_long_narrative_meet_and_length_alone_makes_no_theme(spark):
+    # Made-up narratives of unrelated words, short and long. Twenty long ones open and close alike.
+    draw = random.Random(0)
+    filler = ["any" + "".join(letters) for letters in product("abcdefghij", repeat=3)]
+    texts = [" ".join(draw.sample(filler, length)) for length in [10] * 5000 + [400] * 100]
+    texts += [" ".join(["crypto", *draw.sample(filler, 400), "hacker"]) for _ in range(20)]
+
+    assert terms_of_themes(spark, texts) == {frozenset(["crypto", "hacker"])}
+
+
 def test_sample_themes_share_out_each_quarter_whatever_the_row_order(spark, sample_dir):
     themes = queries.narrative_themes(spark, sample_dir)
     totals = themes.groupBy("product_category", "quarter_start").agg(expr("sum(weight) AS total"))
