@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
-# The kinds of evidence: a license is named, it is applied by a notice, or its terms are given.
-MENTION, NOTICE, TERMS = "mention", "notice", "terms"
+# The kinds of evidence: a license is named, its opening is given, it is applied by a notice, or its terms are given.
+MENTION, OPENING, NOTICE, TERMS = "mention", "opening", "notice", "terms"
 
 
 class LicenseTemplate(NamedTuple):
@@ -74,12 +75,12 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
 _NO_ENDORSEMENT = """{bullet:1} %s be used to endorse or promote products derived from this software without specific
     prior written permission."""
 
-# Licenses of many pages are known by how they open.
+# An opening tells which license a text sets out to be, but not that its terms follow unchanged.
 _GNU_OPENING = """GNU %s License, Version %s. Copyright {years:6} Free Software Foundation, Inc. {address:14}
     Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not
     allowed."""
 
-_TERMS = [
+_OPENINGS = [
     ("agpl-3.0", _GNU_OPENING % ("Affero General Public", "3, 19 November 2007")),
     (
         "apache-2.0",
@@ -87,9 +88,6 @@ _TERMS = [
         DISTRIBUTION [1.] Definitions. "License" shall mean the terms and conditions for use, reproduction, and
         distribution as defined by Sections 1 through 9 of this document.""",
     ),
-    ("bsd-2-clause", _BSD % ""),
-    ("bsd-3-clause", _BSD % (_NO_ENDORSEMENT % "Neither the name of {holder} nor the names of its contributors may")),
-    ("bsd-3-clause", _BSD % (_NO_ENDORSEMENT % "The name of {holder} may not")),
     (
         "cc0-1.0",
         """Statement of Purpose. The laws of most jurisdictions throughout the world automatically confer exclusive
@@ -99,15 +97,28 @@ _TERMS = [
     ("gfdl-1.3", _GNU_OPENING % ("Free Documentation", "1.3, 3 November 2008")),
     ("gpl-2.0", _GNU_OPENING % ("General Public", "2, June 1991")),
     ("gpl-3.0", _GNU_OPENING % ("General Public", "3, 29 June 2007")),
+    ("lgpl-2.0", _GNU_OPENING % ("Library General Public", "2, June 1991")),
+    ("lgpl-2.1", _GNU_OPENING % ("Lesser General Public", "2.1, February 1999")),
+    ("lgpl-3.0", _GNU_OPENING % ("Lesser General Public", "3, 29 June 2007")),
+]
+
+# What follows an opening, to the end of the terms. The advice on applying a license is no part of them.
+# List items may have their letter, a number or neither.
+_CONTINUATIONS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8") for file in (files(__package__) / "license_terms").iterdir()
+}
+
+_TERMS = [
+    *((label, f"{opening} {_CONTINUATIONS[label]}") for label, opening in _OPENINGS if label in _CONTINUATIONS),
+    ("bsd-2-clause", _BSD % ""),
+    ("bsd-3-clause", _BSD % (_NO_ENDORSEMENT % "Neither the name of {holder} nor the names of its contributors may")),
+    ("bsd-3-clause", _BSD % (_NO_ENDORSEMENT % "The name of {holder} may not")),
     (
         "isc",
         """Permission to use, copy, modify, and[/or] distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
         THE SOFTWARE IS PROVIDED "AS IS" AND {holder} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE""",
     ),
-    ("lgpl-2.0", _GNU_OPENING % ("Library General Public", "2, June 1991")),
-    ("lgpl-2.1", _GNU_OPENING % ("Lesser General Public", "2.1, February 1999")),
-    ("lgpl-3.0", _GNU_OPENING % ("Lesser General Public", "3, 29 June 2007")),
     (
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of {software} (the
@@ -122,9 +133,12 @@ _TERMS = [
     ),
 ]
 
+_LABELS = list(dict(_NOTICES + _OPENINGS + _TERMS))
+
 LICENSE_TEMPLATES = (
     *(LicenseTemplate(label, MENTION, wording) for label, wording in _MENTIONS.items()),
+    *(LicenseTemplate(label, OPENING, wording) for label, wording in _OPENINGS),
     *(LicenseTemplate(label, NOTICE, wording) for label, wording in _NOTICES),
     *(LicenseTemplate(label, TERMS, wording) for label, wording in _TERMS),
-    *(LicenseTemplate(label, NOTICE, f"SPDX-License-Identifier: {label}") for label in dict(_NOTICES + _TERMS)),
+    *(LicenseTemplate(label, NOTICE, f"SPDX-License-Identifier: {label}") for label in _LABELS),
 )

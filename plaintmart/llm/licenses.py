@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plaintmart.llm.arrays import lists, owners, structs
-from plaintmart.llm.license_templates import LICENSE_TEMPLATES, MENTION, NOTICE, TERMS, LicenseTemplate
+from plaintmart.llm.license_templates import LICENSE_TEMPLATES, MENTION, NOTICE, OPENING, TERMS, LicenseTemplate
 from plaintmart.llm.tasks import with_text_fields
 from plaintmart.llm.templates import Automaton
 from plaintmart.llm.words import ALPHANUMERIC
 
 # How surely each kind of evidence puts a text under the license.
-CERTAINTY = {MENTION: 0.5, NOTICE: 0.9, TERMS: 1.0}
+CERTAINTY = {MENTION: 0.5, OPENING: 0.6, NOTICE: 0.9, TERMS: 1.0}
 
 _FIELDS = {
     "n_words": "bigint",

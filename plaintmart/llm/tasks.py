@@ -61,7 +61,7 @@ def ship_sources(spark: SparkSession) -> None:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(root.rglob("*.py")):
+            for source in sorted([*root.rglob("*.py"), *root.rglob("*.txt")]):
                 archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
         path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/sources-{uuid.uuid4().hex}/{_ARCHIVE}")
         files = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -8,13 +8,25 @@ import pytest
 
 from plaintmart.llm import queries
 from plaintmart.llm.license_templates import LICENSE_TEMPLATES
-from plaintmart.llm.licenses import find_licenses
+from plaintmart.llm.licenses import CERTAINTY, find_licenses
 from plaintmart.llm.templates import Automaton
 from plaintmart.llm.words import ALPHANUMERIC
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, plain_words, stored_rows
 
 FAMILIES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+LAST_WORDS = {
+    "apache-2.0": "accepting any such warranty or additional liability",
+    "cc0-1.0": "with respect to this cc0 or use of the work",
+    "gfdl-1.2": "not as a draft by the free software foundation",
+    "gfdl-1.3": "provided the mmc is eligible for relicensing",
+    "gpl-2.0": "advised of the possibility of such damages",
+    "gpl-3.0": "a copy of the program in return for a fee",
+    "lgpl-2.0": "advised of the possibility of such damages",
+    "lgpl-2.1": "advised of the possibility of such damages",
+    "lgpl-3.0": "to choose that version for the library",
+}
+
 ISC = """// Copyright (c) 2031 Nobody
 // Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby
 // granted, provided that the above copyright notice and this permission notice appear in all copies.
@@ -83,7 +95,30 @@ def test_a_license_file_without_a_notice_is_known_by_its_opening(spark):
         Everyone is permitted to copy and distribute verbatim copies
         of this license document, but changing it is not allowed."""
     found = in_order(find_licenses(documents(spark, [opening, opening.replace("is not allowed", "is allowed")])))
-    assert [[place[2:4] for place in row.licenses] for row in found] == [[("lgpl-3.0", "terms")], []]
+    assert [[place[2:4] for place in row.licenses] for row in found] == [[("lgpl-3.0", "opening")], []]
+
+
+def test_an_opening_with_other_terms_is_weak_evidence(spark):
+    # The opening of CC0, and terms that are made up for the test.
+    text = """Statement of Purpose. The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator and subsequent owner(s). Nobody may copy this."""
+    [row] = in_order(find_licenses(documents(spark, [text])))
+    [place] = row.licenses
+    assert place[2:4] == ("cc0-1.0", "opening") and place.score < CERTAINTY["notice"]
+
+
+@pytest.mark.parametrize(("label", "last_words"), LAST_WORDS.items())
+def test_the_terms_of_a_long_license_are_compared_to_their_last_word(spark, label, last_words):
+    [wording] = [template.wording for template in LICENSE_TEMPLATES if template[:2] == (label, "terms")]
+    words = plain_words(re.sub(r"\{.*?}", "somebody", wording))
+    # Altered copies, made up for the test: cut short, and with a word added, changed or left out in the middle.
+    front, back = words[: len(words) // 2], words[len(words) // 2 :]
+    altered = [words[:-1], [*front, "never", *back], [*front, "never", *back[1:]], front + back[1:]]
+    found = in_order(find_licenses(documents(spark, [" ".join(text) for text in [words, *altered]])))
+
+    assert " ".join(words).endswith(last_words)
+    assert [[place.label for place in row.licenses if place.kind == "terms"] for row in found] == [[label]] + [[]] * 4
+    assert all((label, "opening") in [place[2:4] for place in row.licenses] for row in found)
 
 
 def test_sample_documents_list_their_mentions_and_the_licenses_that_they_apply(spark, sample_dir):
