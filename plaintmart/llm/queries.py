@@ -55,7 +55,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds assigned credentials, access keys, hex strings and other random strings."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_secrets(docs, RandomnessModel.fit(label_samples(docs)))
+    found = find_secrets(docs, RandomnessModel.fit(label_samples(docs)), whole_matches=True)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -39,12 +39,17 @@ _KINDS = [*KNOWN_SHAPES, RANDOM]
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_bits: float = 20.0, min_bits_per_char: float = 0.75
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_bits: float = 20.0,
+    min_bits_per_char: float = 0.75,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in ``text``, and its ``bits``.
 
     Positions are code points from 0, the end excluded, and cover the secret without the name it is
     assigned to. They are ordered by start, then by kind. ``bits`` is the model's log-likelihood ratio.
+    With ``whole_matches`` the span of an assignment starts at its name; its bits are still those of the value.
 
     Each of ``KNOWN_SHAPES`` is searched by itself, leftmost and without overlaps, and always counts.
     Any other run of key characters is of the kind ``random`` if no earlier span covers it and its bits reach
@@ -70,7 +75,7 @@ def find_secrets(
         return F.struct(*named(kind=F.lit(_KINDS)[span.kind], start=span.start, end=span.end, bits=bits))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    known = [_spans(text, kind, shape) for kind, shape in KNOWN_SHAPES.items()]
+    known = [_spans(text, kind, shape, whole=whole_matches) for kind, shape in KNOWN_SHAPES.items()]
     spans = F.sort_array(F.concat(*known, _spans(text, RANDOM, CANDIDATE, holds_random)))
     return docs.withColumn("secrets", F.transform(let(spans, uncovered), described))
 
@@ -108,20 +113,31 @@ def label_samples(docs: DataFrame, max_documents: int = 1000, max_phrases: int =
     return checkpoint(bounded_sample(phrases, phrase, max_phrases).select(one_of_each.alias("text", "is_random")))
 
 
-def _spans(text: Column, kind: str, shape: Shape, accepts: Callable[[Column], Column] | None = None) -> Column:
-    """``start``, ``kind`` (as its rank), ``end`` and ``value`` of the matches that count."""
+def _spans(
+    text: Column, kind: str, shape: Shape, accepts: Callable[[Column], Column] | None = None, whole: bool = False
+) -> Column:
+    """``start``, ``kind`` (as its rank), ``end`` and ``value`` of the matches that count.
 
-    def counted(value: Column) -> Column:
-        return F.when((F.length(value) >= shape.min_length) & (accepts(value) if accepts else F.lit(True)), value)
+    The start is that of the value, or of the ``whole`` match.
+    """
+
+    def value_of(match: Column) -> Column:
+        return F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+
+    def counted(match: Column) -> Column:
+        value = value_of(match)
+        return F.when((F.length(value) >= shape.min_length) & (accepts(value) if accepts else F.lit(True)), match)
 
-    def span(value: Column, end: Column) -> Column:
-        return F.struct(*named(start=end - F.length(value), kind=F.lit(_KINDS.index(kind)), end=end, value=value))
+    def span(match: Column, end: Column) -> Column:
+        value = value_of(match)
+        start = end - F.length(match if whole else value)
+        return F.struct(*named(start=start, kind=F.lit(_KINDS.index(kind)), end=end, value=value))
 
-    def located(values: Column) -> Column:
+    def located(matches: Column) -> Column:
         # Each piece runs from the end of one match to the end of the next, so their lengths add up to the ends.
         pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{shape.pattern})"), 0)
         ends = let(F.transform(pieces, lambda piece: F.length(piece)), running_totals)
-        spans = F.filter(F.zip_with(values, ends, span), lambda found: found.value.isNotNull())
-        return F.when(F.exists(values, lambda value: value.isNotNull()), spans).otherwise(F.array())
+        spans = F.filter(F.zip_with(matches, ends, span), lambda found: found.value.isNotNull())
+        return F.when(F.exists(matches, lambda match: match.isNotNull()), spans).otherwise(F.array())
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(shape.pattern), shape.group), counted), located)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(shape.pattern), 0), counted), located)

@@ -23,9 +23,9 @@ IDENTIFIERS = """getUserAccountBalance AbstractSingletonProxyFactoryBean MAX_RET
     XMLHttpRequestUpload ------------------------ 2024/03/15/annual-report NumberFormatException""".split()
 
 
-def known_spans(text: str | None) -> list[tuple[str, int, int]]:
+def known_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -96,10 +96,28 @@ def test_the_models_learn_from_the_given_labels(spark):
     assert ratios([("xy", True)]) == ratios([]) == [0, 0, 0]
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        '😀 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "my_apikey':AKIAABCDEFGHIJKLMN": "assign:3:29,access:11:29",
+        "passwd=token=abcdef secret:abcdefghijkl": "assign:0:19,assign:20:39",
+        "password = abcdefghijk": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+
+    rows = in_order(queries.secret_spans(spark, str(tmp_path)))
+
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in expected.values()
+    ]
+
+
 def test_sample_secrets_are_listed_and_prose_is_left_alone(spark, sample_dir):
     rows = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for document in stored_rows(sample_dir, "documents"):
-        row, spans = rows[document["doc_id"]], known_spans(document["text"])
+        row, spans = rows[document["doc_id"]], known_spans(document["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind, *_ in SHAPES]
