@@ -9,7 +9,7 @@ from plaintmart.functions.parsing import parse_id
 from plaintmart.loading.quarantine import vet_files
 from plaintmart.models.staging import has_usable_id
 from plaintmart.operators.frames import count_by
-from plaintmart.operators.lookups import Lookup
+from plaintmart.operators.lookups import split_by_keys
 from plaintmart.operators.ranking import newest_per_key
 from plaintmart.session import checkpoint, concurrently
 from plaintmart.sources.exports import BAD_ID, read_hits
@@ -41,18 +41,19 @@ class CurrentComplaints:
     def seed(self, raw: DataFrame) -> CurrentComplaints:
         """Give a new table its baseline. Of several raw rows with one id the greatest stays.
 
-        The id column alone tells which ids are repeated. Only their rows are sorted, and all others pass through.
+        The id column alone tells which ids are repeated or unusable. Only rows that may have such an id are set
+        aside and sorted, and all others pass through.
         """
         if self._table.is_new:
-            ids = count_by(_keyed(raw), F.col(_KEY).alias("repeated_id"), name="rows").where("rows > 1").drop("rows")
-            repeated = Lookup.measured(ids, "repeated_id")
-            marked = raw.join(repeated.for_join(), parse_id(_KEY) == F.col("repeated_id"), "left")
-            is_plain = has_usable_id() & F.isnull("repeated_id")
-            exceptions = checkpoint(marked.where(~is_plain))
-            unkeyed = exceptions.where(~has_usable_id()).drop("repeated_id")
+            parsed = raw.withColumn("parsed_id", parse_id(_KEY))
+            ids = count_by(parsed, "parsed_id", name="rows").where("rows > 1 OR parsed_id IS NULL").drop("rows")
+            suspects, plain = split_by_keys(parsed, checkpoint(ids), "parsed_id")
+            exceptions = checkpoint(suspects.drop("parsed_id"))
+            unkeyed = exceptions.where(~has_usable_id())
             self._warehouse.save("quarantine", "unkeyed_complaints", unkeyed.hint("rebalance"))
 
-            rows = _keyed(marked.where(is_plain)).union(newest_per_key(_keyed(exceptions), [_KEY], RAW_COLUMNS[1:]))
+            greatest = newest_per_key(_keyed(exceptions), [_KEY], RAW_COLUMNS[1:])
+            rows = plain.withColumn(_KEY, F.col("parsed_id")).drop("parsed_id").union(greatest)
             no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN.items()}
             self._table.seed(rows.withColumns({"action": F.lit("kept"), **no_origin}))
         return self

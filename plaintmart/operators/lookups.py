@@ -14,6 +14,10 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # What a row takes in a hash table besides the text of its key.
 ROW_OVERHEAD_BYTES = 96
 
+# In a Bloom filter, a key sets one bit in each 64-bit word of its block. About 0.3% of other keys then pass too.
+_KEYS_PER_BLOCK = 40
+_WORDS = [f"bloom_word_{number}" for number in range(8)]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -36,3 +40,22 @@ class Lookup:
         splits the partitions of hot keys, null included, over many tasks.
         """
         return self.rows.hint("broadcast" if self.size_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may occur in ``keys``, and those whose key surely does not. Null counts as a key.
+
+    ``rows`` are never shuffled: they meet a Bloom filter of at most ``MAX_BROADCAST_BYTES``. With more keys than
+    that has room for, more rows fall in the first part needlessly. The column has the same type on both sides.
+    """
+    most_blocks = MAX_BROADCAST_BYTES // (ROW_OVERHEAD_BYTES + 8 * len(_WORDS))
+    blocks = max(min(keys.count() // _KEYS_PER_BLOCK, most_blocks), 1)
+    hashes = {"bloom_block": F.pmod(F.hash(key), F.lit(blocks)), "bloom_hash": F.xxhash64(key)}
+    bits = {word: f"shiftleft(1L, int(shiftright(bloom_hash, {6 * at}) & 63))" for at, word in enumerate(_WORDS)}
+
+    # Hashes are shuffled before they are combined, or each task would send its own copy of most blocks.
+    by_block = keys.withColumns(hashes).select(*hashes).repartition("bloom_block").groupBy("bloom_block")
+    bloom = by_block.agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()))
+    probed = rows.withColumns(hashes).join(F.broadcast(bloom), "bloom_block", "left")
+    passes = F.expr(" AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())).eqNullSafe(True)
+    return probed.where(passes).drop(*hashes, *bits), probed.where(~passes).drop(*hashes, *bits)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintmart.operators.frames import Columns, count_by
+from plaintmart.operators.lookups import split_by_keys
 from plaintmart.operators.ranking import newest_per_key
 from plaintmart.storage.table import Files, Partitioning, Table, TableSpec
 from plaintmart.storage.warehouse import Warehouse
@@ -28,7 +29,7 @@ class KeyedTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Columns, key: str, version: Sequence[str]):
-        spec = TableSpec("raw", name, {**columns, "layer": "string"}, Partitioning("layer"), Files.AS_READ)
+        spec = TableSpec("raw", name, {**columns, "layer": "string"}, Partitioning("layer"), Files.UNSORTED)
         self.warehouse, self._table = warehouse, Table(warehouse, spec)
         self._columns, self._key, self._version = list(columns), key, list(version)
         self._merges_note = f"merges/{spec.folder}"
@@ -47,16 +48,17 @@ class KeyedTable:
         return self._table.read().drop("layer")
 
     def read(self) -> DataFrame:
-        """The current rows. The layers meet by key and version alone, and only the changes are sorted."""
-        base, version = self._table.read([_BASE]), F.struct(*self._version)
-        changes = newest_per_key(self._table.read([_CHANGES]), [self._key], self._version)
+        """The current rows. Only the changes, and the base rows that they may replace, are shuffled and sorted."""
+        merged, version = self._table.read([_CHANGES]), F.struct(*self._version)
+        contested, untouched = split_by_keys(self._table.read([_BASE]), merged, self._key)
+        changes = newest_per_key(merged, [self._key], self._version)
 
         def against(rows: DataFrame, rivals: DataFrame) -> DataFrame:
-            return rows.join(rivals.select(self._key, version.alias("rival")), self._key, "left")
+            return rows.join(rivals.select(self._key, version.alias("rival")).hint("merge"), self._key, "left")
 
-        standing = against(base, changes).where(F.isnull("rival") | (version >= F.col("rival")))
-        winning = against(changes, base).where(F.isnull("rival") | (version > F.col("rival")))
-        return standing.unionByName(winning).selectExpr(*self._columns)
+        standing = against(contested, changes).where(F.isnull("rival") | (version >= F.col("rival")))
+        winning = against(changes, contested).where(F.isnull("rival") | (version > F.col("rival")))
+        return standing.unionByName(winning).drop("rival").unionByName(untouched).selectExpr(*self._columns)
 
     def merge(self, rows: DataFrame) -> None:
         """Take in ``rows``. Merges may come in any order, and a repeated one changes no current row."""

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from plaintmart.operators.frames import Columns, ddl
 from plaintmart.operators.ranking import newest_per_key
-from plaintmart.session import cached, concurrently
+from plaintmart.session import cached, concurrently, configured
 from plaintmart.storage.warehouse import COMPRESSION, Warehouse
 
+# Spark sorts each task's rows by partition, even if they share one, unless the task may open a further file.
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -38,6 +41,8 @@ class Files(Enum):
     BALANCED = auto()
     # No shuffle, for input that already comes in well-sized splits.
     AS_READ = auto()
+    # Neither a shuffle nor a sort, for writes whose rows all go to one partition.
+    UNSORTED = auto()
     # For summaries whose partitions the calendar bounds. Stateful streams run without the adaptive
     # execution that balancing needs.
     ONE_PER_PARTITION = auto()
@@ -216,7 +221,8 @@ class Table:
             shaped = shaped.hint("rebalance", self._partition) if self._partition else shaped.hint("rebalance")
         elif self.spec.files is Files.ONE_PER_PARTITION:
             shaped = shaped.repartition(self._partition or 1)
-        shaped.write.insertInto(self.name, overwrite)
+        with configured(shaped.sparkSession, _WITHOUT_SORT if self.spec.files is Files.UNSORTED else {}):
+            shaped.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
         self.warehouse.folder.remember(f"written/{self.spec.folder}", lambda: True)
 

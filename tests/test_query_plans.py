@@ -3,19 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plaintmart.catalog import named_queries
 from plaintmart.dashboard.selection import Selection, filter_star
 from plaintmart.defaults import AS_OF
 from plaintmart.functions.calendar import calendar_until
+from plaintmart.loading.upsert import CurrentComplaints
 from plaintmart.models.mart import build_mart, live_star
 from plaintmart.models.staging import stage
 from plaintmart.operators import lookups
 from plaintmart.operators.numbering import number_rows
 from plaintmart.quality.suite import VIEWS_AND_UNSTORED_FACT, run_suite, unstored_models
 from plaintmart.sources.inputs import RAW_COLUMNS
-from tests.builders import complaint, frame
+from tests.builders import complaint, export_file, frame
 
 QUERIES = named_queries()
 
@@ -153,6 +155,59 @@ def test_without_a_broadcast_the_partition_of_a_hot_company_is_split(spark, conf
     assert re.search(r"SortMergeJoin\(skew=true\) \[company_name", plan)
 
 
+def upserted(spark, warehouse) -> CurrentComplaints:
+    """5,000 stored ids, ten of them repeated, after a merge that updates one and inserts another."""
+    stored = frame(spark, "raw_complaints", [complaint(number % 5000) for number in range(5010)])
+    fetched = export_file(1, "2024-02-06T06:00", "2024-01-05", [complaint(7), complaint(5000)])
+    complaints = CurrentComplaints(warehouse).seed(stored)
+    complaints.merge(frame(spark, "api_exports", [fetched]))
+    return complaints
+
+
+def test_storing_current_complaints_does_not_sort_the_history(spark, warehouse, monkeypatch):
+    plans, insert, settings = [], DataFrameWriter.insertInto, spark.conf.getAll
+
+    def explained(writer, table, overwrite):
+        if table.endswith("current_complaints"):
+            plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}", rows=writer._df).first().plan)
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 200)
+    upserted(spark, warehouse)
+
+    base, changes = plans
+    assert "WriteFiles" in base and "WriteFiles" in changes
+    assert "Sort [layer" not in base + changes
+    assert "SortMergeJoin" not in base
+    assert spark.conf.getAll == settings
+
+
+def test_reading_current_complaints_shuffles_only_contested_rows(spark, warehouse, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    current = upserted(spark, warehouse).read()
+
+    actions = sorted((row.complaint_id, row.action) for row in current.collect())
+    current.explain("formatted")
+
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert actions == [(number, {7: "updated", 5000: "inserted"}.get(number, "kept")) for number in range(5001)]
+    assert 0 < max(map(float, shuffled)) < 50
+
+
+@pytest.mark.parametrize(("room", "most_needless"), [(lookups.MAX_BROADCAST_BYTES, 200), (1000, 18_000)])
+def test_a_split_by_keys_misses_no_key_and_loses_no_row(spark, monkeypatch, room, most_needless):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", room)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 10000, 0) AS key")
+
+    parts = lookups.split_by_keys(rows, rows.where("id % 10 = 0 AND id < 10000"), "key")
+
+    possible, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(possible + others) == list(range(20_000))
+    assert all(number % 10 for number in others)
+    assert len(possible) <= 2000 + most_needless
+
+
 @pytest.mark.parametrize(
     "name", ["map_api_fields", "reconcile_source", "star_join", "live_star_rows", "check_not_null"]
 )
